@@ -1,6 +1,6 @@
 """Ways of putting tables together that several operators share."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 from faultscope.functions.arithmetic import named
 
 
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """Put tables one below the other, matching columns by name; a missing one is null."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
+
+
 def stack(tables: Mapping[str, DataFrame], label: str = "log_name") -> DataFrame:
     """Put tables one below the other, with each one's name in a first column ``label``."""
-    labelled = [rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items()]
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), labelled)
+    return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())
 
 
 def with_group_value(rows: DataFrame, keys: Sequence[str], name: str, aggregate: str) -> DataFrame:

@@ -11,6 +11,7 @@ from faultscope.functions.clock import clock_floor, in_compared_periods
 from faultscope.settings import DEFAULTS, ERROR_STATUS, HISTORY_WEEKS, Settings
 from faultscope.sources.tables import LOG_KEYS, LOG_MEASURES
 
+HAS_KEYS = " AND ".join(f"{key} IS NOT NULL" for key in LOG_KEYS)
 IS_ERROR = f"status >= {ERROR_STATUS}"
 STATUS_CLASS = f"if({IS_ERROR}, 'error', 'normal')"
 IS_TARGET = "weeks_back = 0"
@@ -30,10 +31,8 @@ def usable_rows(log: DataFrame) -> DataFrame:
         for column in log.columns
         if column in (*LOG_KEYS, *LOG_MEASURES, "log_name", "loaded_at")
     ]
-    keyed = log.where(" AND ".join(f"{key} IS NOT NULL" for key in LOG_KEYS))
-    return with_outcome(
-        keyed.selectExpr(*columns, "date(ts) AS log_date", f"{clock_floor('ts')} AS bucket_start")
-    )
+    columns += ["date(ts) AS log_date", f"{clock_floor('ts')} AS bucket_start"]
+    return with_outcome(log.where(HAS_KEYS).selectExpr(*columns))
 
 
 def with_outcome(rows: DataFrame) -> DataFrame:

@@ -81,9 +81,7 @@ def prepared_series(spark: SparkSession, data_dir: str) -> DataFrame:
 PREPARED_SERIES_SQL = f"""
     SELECT instance, request_type, bucket_start, status,
            printf('%02d', 7 * weeks_back) AS period_label,
-           if(status >= 400, 'error', 'normal') AS status_class,
-           sum(request_count)::BIGINT AS request_count, sum(time_sum) AS time_sum,
-           sum(size_sum) AS size_sum
+           if(status >= 400, 'error', 'normal') AS status_class, {sql.MEASURES}
     FROM {sql.active_rows("pfe_log")} GROUP BY ALL"""
 
 

@@ -44,13 +44,16 @@ def run_report(
     return publish_report(report, output_dir, file_format)
 
 
-def publish_report(report: Report, output_dir: str, file_format: str = "parquet") -> Edition:
+def publish_report(
+    report: Report, output_dir: str, file_format: str = "parquet", **attachments: DataFrame
+) -> Edition:
     """Publish a report; its control sum's verdict is logged and kept in the edition's notes."""
     if report.control_ok:
         logger.info("control sum holds: every history volume equals the mean of its periods")
     else:
         logger.warning("control sum fails: a history volume differs from the mean of its periods")
-    return publish(report.datasets(), output_dir, file_format, control_ok=report.control_ok)
+    datasets = report.datasets() | attachments
+    return publish(datasets, output_dir, file_format, control_ok=report.control_ok)
 
 
 def _report_on_folder(

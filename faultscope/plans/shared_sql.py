@@ -3,6 +3,10 @@
 SERIES = "instance, request_type"
 ERRORS = "CASE WHEN status >= 400 THEN request_count ELSE 0 END"
 TRAFFIC = f"sum(request_count)::BIGINT AS requests, sum({ERRORS})::BIGINT AS errors"
+MEASURES = """sum(request_count)::BIGINT AS request_count, sum(time_sum) AS time_sum,
+    sum(size_sum) AS size_sum"""
+SCORE = """count(anomaly_adj) AS significant, count(*) FILTER (anomaly_adj = 1) AS flagged,
+    avg(anomaly_adj) AS score"""
 DETAIL_METRICS = ("total", "total_time", "success_time", "error_rate", "avg_size")
 
 
@@ -25,6 +29,7 @@ def compared(log: str, incident_day: str = "latest_day") -> str:
         FROM {usable(log)} WHERE day_offset BETWEEN 0 AND 57 AND day_offset - 7 * weeks_back < 2)"""
 
 
+LATEST_DAY = f"(SELECT max(log_date) FROM {usable('simple_log')})"
 BOTH_LOGS = f"""(
     SELECT 'simple' AS log_name, * FROM {usable("simple_log")}
     UNION ALL SELECT 'pfe', * FROM {usable("pfe_log")})"""
@@ -189,3 +194,36 @@ def summary(
                           bool_or({indicator("biweek_state::VARCHAR")}) AS biweek_state
                    FROM {states} GROUP BY ALL) USING ({parent})
         LEFT JOIN {customers} USING (instance)"""
+
+
+def split_lines(feeds: str) -> str:
+    """The distinct raw lines of some feeds, decoded; ``fields`` is null if quoting is broken."""
+    field = '"(?:[^"]|"")*"|[^",][^,]*|'
+    return f"""(
+        SELECT *, CASE WHEN regexp_full_match(line_text || ',', '(?:(?:{field}),)+') THEN [
+                   nullif(if(part[1] = '"', replace(part[2:-2], '""', '"'), part), '')
+                   FOR part IN regexp_extract_all(line_text || ',', '({field}),', 1)] END AS fields
+        FROM (SELECT file_name, line_no, feed,
+                     regexp_replace(coalesce(array_to_string(
+                         [chr(('0x' || code)::INT) FOR code IN regexp_extract_all(digits, '..')],
+                         ''), ''), '\\r$', '') AS line_text
+              FROM (SELECT DISTINCT file_name, line_no, feed, hex(raw_line) AS digits
+                    FROM export_lines WHERE feed IN ({feeds}))))"""
+
+
+LOG_LINES = f"""(
+    SELECT file_name, line_no, feed, line_text, fields[1] AS dc,
+           try_strptime(fields[2], '%Y-%m-%d %H:%M:%S') AS ts,
+           fields[3] AS instance, fields[4] AS request_type,
+           try_cast(fields[5] AS INT) AS status, try_cast(fields[6] AS BIGINT) AS request_count,
+           try_cast(fields[7] AS DOUBLE) AS time_sum, try_cast(fields[8] AS DOUBLE) AS size_sum,
+           CASE WHEN len(fields) IS DISTINCT FROM 8 THEN 'shape'
+                WHEN strftime(ts, '%Y-%m-%d %H:%M:%S') IS DISTINCT FROM fields[2] THEN 'ts'
+                WHEN NOT regexp_full_match(fields[5], '-?[0-9]+([.]0+)?')
+                    OR fields[5] IS NOT NULL AND status IS NULL THEN 'status'
+                WHEN NOT regexp_full_match(fields[6], '-?[0-9]+([.]0+)?')
+                    OR fields[6] IS NOT NULL AND request_count IS NULL THEN 'request_count'
+                WHEN NOT regexp_full_match(fields[7], '-?[0-9]+([.][0-9]+)?') THEN 'time_sum'
+                WHEN NOT regexp_full_match(fields[8], '-?[0-9]+([.][0-9]+)?') THEN 'size_sum'
+           END AS reason
+    FROM {split_lines("'simple', 'pfe'")})"""

@@ -62,28 +62,34 @@ class StoredTable:
         rows, found = checkpoint_with(rows, touched=f"collect_set({path or repr('')})")
         return rows, set(found["touched"])
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+    def append(self, rows: DataFrame, *batches: Batch) -> None:
         """Add rows."""
-        self._write(self._folder.last_commit(), rows, (), batch)
+        self._write(self._folder.last_commit(), rows, (), batches)
 
     def replace(
         self, rows: DataFrame, *batches: Batch, partitions: Collection[str] | None = None
     ) -> None:
         """Make ``rows`` the content of the table, or only of ``partitions``."""
-        self._write(self._folder.last_commit(), rows, partitions, *batches)
+        self._write(self._folder.last_commit(), rows, partitions, batches)
 
     def merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: Batch
-    ) -> set[str]:
-        """Upsert ``rows`` and return the partitions that they touch; no other is rewritten.
+        self,
+        rows: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        *batches: Batch,
+        partitions: Collection[str] | None = None,
+    ) -> None:
+        """Upsert ``rows``, rewriting only the partitions that they fall into.
 
-        ``combine`` reduces stored and new rows, given together, to one row per key.
+        ``combine`` reduces stored and new rows, given together, to one row per key. A caller that
+        has run :meth:`locate` already passes what it found as ``partitions``.
         """
         current = self._folder.last_commit()
-        rows, touched = self.locate(rows.select(*self._empty.columns))
-        merged = combine(self._read(current, touched).unionByName(rows))
-        self._write(current, merged, touched, batch)
-        return touched
+        rows = rows.select(*self._empty.columns)
+        if partitions is None and current.content.get("partitions"):
+            rows, partitions = self.locate(rows)
+        merged = combine(self._read(current, partitions).union(rows))
+        self._write(current, merged, partitions, batches)
 
     def insert_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose keys are not stored yet. A key must stay in its partition."""
@@ -91,7 +97,7 @@ class StoredTable:
         if current.content.get("partitions"):
             rows, touched = self.locate(rows)
             rows = rows.join(self._read(current, touched), list(keys), "left_anti")
-        self._write(current, rows, ())
+        self._write(current, rows, (), ())
 
     def _read(self, commit: Commit, partitions: Collection[str] | None) -> DataFrame:
         paths = [
@@ -110,9 +116,8 @@ class StoredTable:
         current: Commit,
         rows: DataFrame,
         replaced: Collection[str] | None,
-        *batches: Batch | None,
+        batches: Sequence[Batch],
     ) -> None:
-        batches = [batch for batch in batches if batch is not None]
         if batches and all(_applied(current, batch) for batch in batches):
             return
         write = f"write_id=w{uuid.uuid4().hex}"

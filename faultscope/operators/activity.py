@@ -1,11 +1,11 @@
 """The activity filter, which keeps rarely seen request types out of a log's statistics."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultscope.functions.arithmetic import named, reaches
 from faultscope.functions.clock import period_label
-from faultscope.operators.combine import with_group_value
+from faultscope.operators.combine import with_group_value, with_rank
 from faultscope.operators.prepare import IS_HISTORY, STATUS_CLASS, status_buckets
 from faultscope.runtime import checkpoint
 from faultscope.settings import ACTIVE_SHARE_OF_LOG, ACTIVE_SHARE_OF_PARENT, DEFAULTS, Settings
@@ -34,17 +34,10 @@ def mark_active(series: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 
 def rank_by_activity(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """List every series that has history with its activity, verdict and rank in the log.
-
-    Ranks come from the number of series at each activity. There are no more activities than
-    history buckets times statuses, so the series themselves are never sorted in one task.
-    """
+    """List every series that has history with its activity, verdict and rank in the log."""
     series = checkpoint(series_activity(rows, settings))
-    busier = Window.orderBy(F.desc("activity")).rowsBetween(Window.unboundedPreceding, -1)
-    rank = 1 + F.coalesce(F.sum("count").over(busier), F.lit(0))
-    ranks = series.groupBy("activity").count().select("activity", rank.alias("activity_rank"))
     marked = mark_active(series, settings)
-    return marked.join(ranks, "activity").select(*marked.columns, "activity_rank")
+    return with_rank(marked, "activity", "activity_rank")
 
 
 def active_buckets(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -38,3 +38,14 @@ def with_scope_value(rows: DataFrame, scope: Sequence[str], name: str, aggregate
     if scope:
         return rows.join(F.broadcast(values), list(scope))
     return rows.withColumn(name, values.scalar())
+
+
+def with_rank(rows: DataFrame, value: str, name: str) -> DataFrame:
+    """Rank rows from the largest ``value`` down, ties sharing a rank.
+
+    Only the number of rows at each distinct value is sorted in one task, never the rows, so this
+    suits values that repeat, such as small counts.
+    """
+    ahead = f"sum(count) OVER (ORDER BY {value} DESC) - count"
+    ranks = rows.groupBy(value).count().selectExpr(value, f"1 + {ahead} AS {name}")
+    return rows.join(ranks, value).select(*rows.columns, name)

@@ -16,6 +16,7 @@ CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 # None of these changes a result: every job also runs in a session built elsewhere.
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -41,9 +42,14 @@ def shared_folder(spark: SparkSession) -> str:
     return configured or context.getCheckpointDir()
 
 
+def unique_name(purpose: str) -> str:
+    """Make a file name that no other run uses."""
+    return f"{purpose}-{uuid.uuid4().hex}"
+
+
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """Name a folder under the shared one that no other run uses."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark).rstrip('/')}/{unique_name(purpose)}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -59,6 +65,19 @@ def checkpoint_with(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict
     return saved, observation.get
 
 
+def materialize(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Like :func:`checkpoint_with`, but as a Parquet table, and always counting ``rows``.
+
+    This suits the state of a loop. A checkpoint inherits the planner's size estimate, which every
+    pass of joins inflates; a table has a true size, which Spark checks before it broadcasts.
+    """
+    spark = rows.sparkSession
+    path = fresh_folder(spark, "step")
+    observation = Observation()
+    rows.observe(observation, *named(rows="count(*)", **aggregates)).write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path), observation.get
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps at once, so that one's last tasks leave no cores idle.
 

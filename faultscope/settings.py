@@ -33,6 +33,10 @@ BIG_RISE_PCT = 100
 NOTABLE_LATENCY = 1
 NOTABLE_ERROR_RATE = 0.01
 
+# A bucket is failing from the first share of errors and healthy below the second.
+FAILING_ERROR_SHARE = Fraction(1, 10)
+HEALTHY_ERROR_SHARE = Fraction(1, 100)
+
 SERIES_KEYS = ("instance", "request_type")
 
 

@@ -1,27 +1,30 @@
 """Five-minute bucket tables: a log's sums at the finest grain that any report needs."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from faultscope.functions.arithmetic import named, sums
-from faultscope.operators.prepare import status_buckets, usable_rows
+from faultscope.operators.combine import stack
+from faultscope.operators.prepare import usable_rows
 from faultscope.sources.tables import LOG_MEASURES
 
-_PLACE = ("log_date", "dc", "instance", "request_type")
-BUCKET_KEYS = (*_PLACE, "bucket_start", "status")
+BUCKET_KEYS = ("bucket_start", "dc", "instance", "request_type", "status", "log_date")
 BUCKET_SCHEMA = (
     "bucket_start timestamp_ntz, dc string, instance string, request_type string, status int,"
     " log_date date, request_count bigint, time_sum double, size_sum double"
 )
 
 
-def log_buckets(log: DataFrame) -> DataFrame:
-    """Sum a log's usable rows per bucket, datacenter, series and status."""
-    return status_buckets(usable_rows(log), _PLACE)
+def single_row_buckets(logs: Mapping[str, DataFrame]) -> DataFrame:
+    """Shape each usable log row as a bucket of its own, ready for :func:`add_buckets`."""
+    rows = usable_rows(stack(logs))
+    return rows.selectExpr("log_name", *BUCKET_KEYS, *LOG_MEASURES, "1L AS source_rows")
 
 
 def add_buckets(buckets: DataFrame) -> DataFrame:
-    """Add up :func:`log_buckets` of several parts of a log."""
-    return buckets.groupBy(*BUCKET_KEYS).agg(*sums(*LOG_MEASURES, "source_rows"))
+    """Add up the buckets that have the same log and key."""
+    return buckets.groupBy("log_name", *BUCKET_KEYS).agg(*sums(*LOG_MEASURES, "source_rows"))
 
 
 def delivered_buckets(rows: DataFrame) -> DataFrame:
@@ -37,8 +40,3 @@ def add_deliveries(buckets: DataFrame) -> DataFrame:
         *sums(*LOG_MEASURES),
         *named(deliveries="int(sum(deliveries))", last_loaded_at="max(last_loaded_at)"),
     )
-
-
-def as_log(buckets: DataFrame) -> DataFrame:
-    """Read buckets as a log, which gives the same report as the rows that they were summed from."""
-    return buckets.withColumnRenamed("bucket_start", "ts")

@@ -16,10 +16,14 @@ def ever_true(work_state: DataFrame, keys: Sequence[str]) -> DataFrame:
     return work_state.dropna(subset=list(keys)).groupBy(*keys).agg(*named(**indicators))
 
 
-def daily_states(work_state: DataFrame) -> DataFrame:
-    """Give one row per instance and ``state_day``, leaving out dates that cannot be read."""
-    dated = work_state.selectExpr("*", f"{as_date('state_date')} AS state_day")
-    return ever_true(dated, ["instance", "state_day"])
+def dated_states(work_state: DataFrame) -> DataFrame:
+    """Type the day and the two states of each row that has an instance and a readable date."""
+    typed = work_state.selectExpr(
+        "instance",
+        f"{as_date('state_date')} AS state_day",
+        *(f"{as_indicator(f'string({name})')} AS {name}" for name in ("day_state", "biweek_state")),
+    )
+    return typed.where("instance IS NOT NULL AND state_day IS NOT NULL")
 
 
 def traffic_with_state(rows: DataFrame, work_state: DataFrame, max_age_days: int = 3) -> DataFrame:
@@ -27,7 +31,9 @@ def traffic_with_state(rows: DataFrame, work_state: DataFrame, max_age_days: int
 
     Every state is offered to the few days it can speak for, which makes the join an equi-join.
     """
-    ages = daily_states(work_state).selectExpr("*", f"explode(sequence(0, {max_age_days})) AS age")
+    days = dated_states(work_state).groupBy("instance", "state_day")
+    days = days.agg(*named(day_state="bool_or(day_state)"))
+    ages = days.selectExpr("*", f"explode(sequence(0, {max_age_days})) AS age")
     newest = ages.groupBy("instance", *named(log_date="state_day + age")).agg(
         *named(state_day="max(state_day)", day_state="max_by(day_state, state_day)")
     )

@@ -1,54 +1,27 @@
 """Tables that are kept from run to run: five-minute buckets and the history of scores."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faultscope.functions.clock import compared_days
 from faultscope.operators import buckets
-from faultscope.operators.combine import stack
 from faultscope.operators.prepare import latest_day, usable_rows
 from faultscope.operators.variants import scores_by_day
 from faultscope.plans import shared_sql as sql
 from faultscope.runtime import fresh_folder
+from faultscope.sinks.bucket_store import BucketStore
 from faultscope.sinks.table import Batch, StoredTable
 from faultscope.sources.tables import read_logs, read_table
 
 
-def bucket_table(spark: SparkSession, path: str) -> StoredTable:
-    """Open the bucket table of both logs, which is divided by log and day."""
-    schema = f"log_name string, {buckets.BUCKET_SCHEMA}, source_rows bigint"
-    return StoredTable(spark, path, schema, ["log_name", "log_date"])
-
-
-def build_buckets(table: StoredTable, logs: Mapping[str, DataFrame]) -> None:
-    """Make the buckets of ``logs`` the whole content of a :func:`bucket_table`."""
-    table.replace(stack({name: buckets.log_buckets(log) for name, log in logs.items()}))
-
-
-def stored_log(table: StoredTable, log_name: str, incident_day: date | None = None) -> DataFrame:
-    """Read from a :func:`bucket_table` only the days that a report on one log compares.
-
-    The result stands in for the log. The latest day comes from the partitions' names, not a scan.
-    """
-    prefix = table.partition(log_name, "")
-    stored_days = [
-        date.fromisoformat(name.removeprefix(prefix))
-        for name in table.partitions()
-        if name.startswith(prefix)
-    ]
-    days = compared_days(incident_day or max(stored_days)) if stored_days else []
-    return buckets.as_log(table.read({table.partition(log_name, day) for day in days}))
-
-
 def bucket_table_build(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store both logs as five-minute buckets, replacing what was there, and return the table."""
-    table = bucket_table(spark, output_dir or fresh_folder(spark, "buckets"))
-    build_buckets(table, read_logs(spark, data_dir))
-    return table.read()
+    store = BucketStore(spark, output_dir or fresh_folder(spark, "buckets"))
+    store.rebuild(read_logs(spark, data_dir))
+    return store.table.read()
 
 
 BUCKET_TABLE_BUILD_SQL = f"""

@@ -1,6 +1,5 @@
 """Publish several datasets as one edition: readers get all of them or the edition before."""
 
-import uuid
 from collections.abc import Mapping
 from functools import partial
 from typing import Any
@@ -8,7 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from faultscope.runtime import run_together
+from faultscope.runtime import run_together, unique_name
 from faultscope.sinks.commits import Folder
 
 _CSV_DIALECT = {
@@ -46,6 +45,11 @@ class Edition:
         return reader.schema(schema).load(f"{self.path}/{name}")
 
 
+def is_published(spark: SparkSession, path: str) -> bool:
+    """Tell whether a folder has an edition."""
+    return bool(Folder(spark, path).last_commit().content)
+
+
 def publish(
     datasets: Mapping[str, DataFrame], path: str, file_format: str = "parquet", **notes: Any
 ) -> Edition:
@@ -58,7 +62,7 @@ def publish(
     spark = next(iter(datasets.values())).sparkSession
     folder = Folder(spark, path)
     previous = folder.last_commit()
-    edition = f"edition-{previous.number + 1:06d}-{uuid.uuid4().hex[:12]}"
+    edition = unique_name(f"edition-{previous.number + 1}")
 
     def write(name: str) -> None:
         writer = datasets[name].write.format(file_format).options(**_WRITE_OPTIONS[file_format])

@@ -1,12 +1,12 @@
 """Parquet tables that change one whole batch at a time."""
 
-import uuid
 from collections.abc import Callable, Collection, Sequence
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faultscope.runtime import checkpoint_with
+from faultscope.runtime import unique_name
 from faultscope.sinks.commits import Commit, Folder
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -37,13 +37,21 @@ class StoredTable:
 
     def partition(self, *values: object) -> str:
         """Name the partition with these values of the partition columns."""
-        pairs = zip(self._partition_by, values, strict=True)
-        return "/".join(f"{column}={value}" for column, value in pairs)
+        return "/".join(
+            f"{column}={_NULL_PARTITION if value is None else value}"
+            for column, value in zip(self._partition_by, values, strict=True)
+        )
 
     def partitions(self) -> list[str]:
-        """List the partitions that hold rows, in name order."""
+        """List the stored partitions in name order."""
         return sorted(self._folder.last_commit().content.get("partitions", {}))
 
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """Name the partitions that ``rows`` fall into."""
+        if not self._partition_by:
+            return {self.partition()}
+        return {self.partition(*row) for row in rows.select(self._partition_by).distinct().collect()}
+
     def pending(self, *batches: Batch) -> list[Batch]:
         """Return those of ``batches`` that have not been applied."""
         current = self._folder.last_commit()
@@ -53,15 +61,6 @@ class StoredTable:
         """Read the table, or only ``partitions``, as it is now; later commits do not show."""
         return self._read(self._folder.last_commit(), partitions)
 
-    def locate(self, rows: DataFrame) -> tuple[DataFrame, set[str]]:
-        """Checkpoint ``rows`` and name the partitions that they fall into."""
-        path = " || '/' || ".join(
-            f"'{column}=' || coalesce(string({column}), '{_NULL_PARTITION}')"
-            for column in self._partition_by
-        )
-        rows, found = checkpoint_with(rows, touched=f"collect_set({path or repr('')})")
-        return rows, set(found["touched"])
-
     def append(self, rows: DataFrame, *batches: Batch) -> None:
         """Add rows."""
         self._write(self._folder.last_commit(), rows, (), batches)
@@ -82,21 +81,19 @@ class StoredTable:
         """Upsert ``rows``, rewriting only the partitions that they fall into.
 
         ``combine`` reduces stored and new rows, given together, to one row per key. A caller that
-        has run :meth:`locate` already passes what it found as ``partitions``.
+        knows :meth:`partitions_of` these rows already passes them as ``partitions``.
         """
         current = self._folder.last_commit()
-        rows = rows.select(*self._empty.columns)
         if partitions is None and current.content.get("partitions"):
-            rows, partitions = self.locate(rows)
-        merged = combine(self._read(current, partitions).union(rows))
-        self._write(current, merged, partitions, batches)
+            partitions = self.partitions_of(rows)
+        both = self._read(current, partitions).union(rows.selectExpr(*self._empty.columns))
+        self._write(current, combine(both), partitions, batches)
 
     def insert_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose keys are not stored yet. A key must stay in its partition."""
         current = self._folder.last_commit()
         if current.content.get("partitions"):
-            rows, touched = self.locate(rows)
-            rows = rows.join(self._read(current, touched), list(keys), "left_anti")
+            rows = rows.join(self._read(current, self.partitions_of(rows)), list(keys), "left_anti")
         self._write(current, rows, (), ())
 
     def _read(self, commit: Commit, partitions: Collection[str] | None) -> DataFrame:
@@ -109,7 +106,7 @@ class StoredTable:
         if not paths:
             return self._empty
         reader = self._spark.read.schema(self._empty.schema).option("basePath", self._folder.path)
-        return reader.parquet(*paths).select(*self._empty.columns)
+        return reader.parquet(*paths).selectExpr(*self._empty.columns)
 
     def _write(
         self,
@@ -120,10 +117,12 @@ class StoredTable:
     ) -> None:
         if batches and all(_applied(current, batch) for batch in batches):
             return
-        write = f"write_id=w{uuid.uuid4().hex}"
-        # Rebalancing gathers small partitions into few files and splits large ones over tasks.
-        balanced = rows.select(*self._empty.columns).hint("rebalance", *self._partition_by)
-        balanced.write.partitionBy(*self._partition_by).parquet(f"{self._folder.path}/{write}")
+        rows = rows.selectExpr(*self._empty.columns)
+        if self._partition_by:
+            # Rebalancing gives a small partition one file and splits a large one over tasks.
+            rows = rows.hint("rebalance", *self._partition_by)
+        write = f"write={unique_name(f'v{current.number + 1}')}"
+        rows.write.partitionBy(self._partition_by).parquet(f"{self._folder.path}/{write}")
 
         partitions = {
             partition: writes
@@ -137,5 +136,10 @@ class StoredTable:
         self._folder.commit(current, {"partitions": partitions, "applied": applied})
 
 
+def partition_day(partition: str) -> date:
+    """Read the date that a partition's name ends with."""
+    return date.fromisoformat(partition.rpartition("=")[2])
+
+
 def _applied(commit: Commit, batch: Batch) -> bool:
     return commit.content.get("applied", {}).get(batch.source, -1) >= batch.number

@@ -9,7 +9,7 @@ so a request type that only looks bad inside a failing datacenter is not blamed
 from pyspark.sql import DataFrame
 
 from faultscope.functions.arithmetic import named, sums
-from faultscope.operators.combine import stack, union_all, with_rank, with_scope_value
+from faultscope.operators.combine import stack, union_all, with_rank, with_variant_value
 from faultscope.operators.impact import interface_names
 from faultscope.runtime import checkpoint, checkpoint_with, materialize
 
@@ -36,7 +36,7 @@ def rank_root_causes(
 
     members, _ = materialize(_memberships(judged, customers, interfaces))
     candidates = members.groupBy(*_CAUSE).agg(*sums(series="1", flagged="anomaly_adj"))
-    candidates = checkpoint(with_scope_value(candidates, ["cause_kind"], "cost", "ln(count(*))"))
+    candidates = checkpoint(with_variant_value(candidates, "cause_kind", "cost", "ln(count(*))"))
 
     passes, explained = [], 0
     while True:

@@ -1,13 +1,12 @@
 """The activity filter, which keeps rarely seen request types out of a log's statistics."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from faultscope.functions.arithmetic import named, reaches
 from faultscope.functions.clock import period_label
 from faultscope.operators.combine import with_group_value, with_rank
 from faultscope.operators.prepare import IS_HISTORY, STATUS_CLASS, status_buckets
-from faultscope.runtime import checkpoint
+from faultscope.runtime import checkpoint_with
 from faultscope.settings import ACTIVE_SHARE_OF_LOG, ACTIVE_SHARE_OF_PARENT, DEFAULTS, Settings
 from faultscope.sources.tables import LOG_MEASURES
 
@@ -19,15 +18,13 @@ def series_activity(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
 
 
 def mark_active(series: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Add ``activity_share`` and ``active`` to a table of series with their ``activity``."""
-    series_and_parent = with_group_value(
-        series, settings.parent_keys, "parent_activity", "max(activity)"
-    )
+    """Checkpoint a table of series with their ``activity``; add ``activity_share`` and ``active``."""
+    series, largest = checkpoint_with(series, activity="coalesce(max(activity), 0)")
     in_parent = reaches("activity", ACTIVE_SHARE_OF_PARENT, "parent_activity")
-    in_log = reaches("activity", ACTIVE_SHARE_OF_LOG, "log_activity")
-    log_activity = series.agg(F.max("activity")).scalar()
-    return series_and_parent.withColumn("log_activity", log_activity).selectExpr(
-        *series.columns,
+    in_log = reaches("activity", ACTIVE_SHARE_OF_LOG, f"{largest['activity']}L")
+    compared = with_group_value(series, settings.parent_keys, "parent_activity", "max(activity)")
+    return compared.selectExpr(
+        "* EXCEPT (parent_activity)",
         "activity / parent_activity AS activity_share",
         f"{in_parent} AND {in_log} AS active",
     )
@@ -35,15 +32,14 @@ def mark_active(series: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 def rank_by_activity(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """List every series that has history with its activity, verdict and rank in the log."""
-    series = checkpoint(series_activity(rows, settings))
-    marked = mark_active(series, settings)
+    marked = mark_active(series_activity(rows, settings), settings)
     return with_rank(marked, "activity", "activity_rank")
 
 
 def active_buckets(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Sum the compared rows of active series by bucket and status, labelled by period."""
     keys = settings.series_keys
-    active = mark_active(checkpoint(series_activity(rows, settings)), settings).where("active")
+    active = mark_active(series_activity(rows, settings), settings).where("active")
     buckets = status_buckets(rows, [*keys, "weeks_back"]).join(active, keys, "left_semi")
     return buckets.selectExpr(
         *keys,

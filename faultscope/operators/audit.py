@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 
 from faultscope.functions.arithmetic import named, sums
 from faultscope.functions.clock import is_compared, period_label
-from faultscope.operators.combine import stack, union_all, with_scope_value
+from faultscope.operators.bands import with_full_depth
+from faultscope.operators.combine import stack, union_all
 from faultscope.operators.detail import ACTIVE_ONLY_LOGS, CONTROL_OK, reported_profile
 from faultscope.operators.prepare import (
     HAS_KEYS,
@@ -18,7 +19,7 @@ from faultscope.operators.prepare import (
     traffic,
     usable_rows,
 )
-from faultscope.runtime import checkpoint, run_together
+from faultscope.runtime import run_together
 from faultscope.settings import DEFAULTS, SERIES_KEYS, Settings
 from faultscope.sources.tables import LOG_KEYS, LOG_MEASURES
 
@@ -73,7 +74,7 @@ def history_coverage(rows: DataFrame) -> DataFrame:
             target=f"max(if({IS_TARGET}, requests, NULL))",
         )
     )
-    return with_scope_value(checkpoint(series), [], "full_depth", "max(depth)").selectExpr(
+    return with_full_depth(series).selectExpr(
         *SERIES_KEYS,
         "weeks AS weeks_back",
         "depth",

@@ -4,24 +4,26 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from faultscope.operators.combine import with_scope_value
 from faultscope.operators.metrics import ERROR_RATE, Metric
 from faultscope.operators.prepare import compared_rows
 from faultscope.operators.profile import series_profile
-from faultscope.runtime import checkpoint
+from faultscope.runtime import checkpoint_with
 from faultscope.settings import BIG_RISE_PCT, DEFAULTS, Settings
 
 
-def with_bands(
-    profile: DataFrame, metrics: Sequence[Metric], sigmas: float | str, scope: Sequence[str] = ()
-) -> DataFrame:
+def with_full_depth(profile: DataFrame) -> DataFrame:
+    """Checkpoint a series profile and add ``full_depth``, the largest depth of any series in it."""
+    profile, largest = checkpoint_with(profile, depth="coalesce(max(depth), 0)")
+    return profile.selectExpr("*", f"{largest['depth']} AS full_depth")
+
+
+def with_bands(profile: DataFrame, metrics: Sequence[Metric], sigmas: float | str) -> DataFrame:
     """Add ``_min``, ``_max`` and ``_delta_pct`` for each metric of a series profile.
 
     A band reaches ``sigmas`` (a number or a column) standard deviations to either side of the
-    history value. Only series with as much history as any in their scope get a real lower edge:
-    one that skips weeks anyway is not anomalous for being quiet.
+    history value. Only a series whose depth is the ``full_depth`` gets a real lower edge: one
+    that skips weeks anyway is not anomalous for being quiet.
     """
-    profile = with_scope_value(profile, scope, "full_depth", "max(depth)")
     edges = [edge for metric in metrics for edge in _edges(metric, sigmas)]
     return profile.selectExpr("*", *edges).selectExpr("*", *map(_deviation, metrics))
 
@@ -38,7 +40,7 @@ def metric_bands(
             {name}_delta_pct AS delta_pct)"""
         for name in (metric.name for metric in metrics)
     )
-    banded = with_bands(checkpoint(profile), metrics, settings.band_sigmas)
+    banded = with_bands(with_full_depth(profile), metrics, settings.band_sigmas)
     return banded.selectExpr(*keys, f"inline(array({per_metric}))")
 
 

@@ -28,16 +28,13 @@ def with_group_value(rows: DataFrame, keys: Sequence[str], name: str, aggregate:
     return rows.join(rows.groupBy(*keys).agg(*named(**{name: aggregate})), list(keys))
 
 
-def with_scope_value(rows: DataFrame, scope: Sequence[str], name: str, aggregate: str) -> DataFrame:
-    """Give each row an aggregate of the whole table, or of its scope.
+def with_variant_value(rows: DataFrame, variant: str, name: str, aggregate: str) -> DataFrame:
+    """Give each row an aggregate of all rows with its ``variant``.
 
-    ``scope`` columns tell apart analyses that share one pass, such as two logs or seven incident
-    days. The caller enumerates their values, so what is broadcast does not grow with the data.
+    The caller enumerates the variants, so what is broadcast does not grow with the data.
     """
-    values = rows.groupBy(*scope).agg(*named(**{name: aggregate}))
-    if scope:
-        return rows.join(F.broadcast(values), list(scope))
-    return rows.withColumn(name, values.scalar())
+    values = rows.groupBy(variant).agg(*named(**{name: aggregate}))
+    return rows.join(F.broadcast(values), variant)
 
 
 def with_rank(rows: DataFrame, value: str, name: str) -> DataFrame:

@@ -6,13 +6,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from faultscope.operators.activity import mark_active
-from faultscope.operators.bands import with_bands
+from faultscope.operators.bands import with_bands, with_full_depth
 from faultscope.operators.combine import stack
 from faultscope.operators.flags import with_flags, with_significance
 from faultscope.operators.metrics import REPORTED_METRICS
 from faultscope.operators.prepare import compared_rows
 from faultscope.operators.profile import series_profile
-from faultscope.runtime import checkpoint, run_together
+from faultscope.runtime import run_together
 from faultscope.settings import DEFAULTS, Settings
 
 # The logs with so many rare request types that only their active series are judged.
@@ -57,23 +57,26 @@ def judge_logs(logs: Mapping[str, DataFrame], settings: Settings = DEFAULTS) ->
 
 
 def reported_profile(log: DataFrame, settings: Settings, active_only: bool) -> DataFrame:
-    """Profile the series of a log that the report covers.
+    """Profile the series of a log that the report covers, in one pass over the compared days.
 
-    The profile is checkpointed because the maxima that follow would each scan the log again.
-    No series' profile depends on another, so the activity filter can wait until after it.
+    No series' profile depends on another's, so the activity filter waits until the log is down
+    to one row per series. It must come before the full depth, which only active series decide.
     """
-    profile = checkpoint(
-        series_profile(
-            compared_rows(log, settings),
-            settings.series_keys,
-            percent=settings.percentile,
-            count_activity=active_only,
-        )
+    profile = series_profile(
+        compared_rows(log, settings),
+        settings.series_keys,
+        percent=settings.percentile,
+        count_activity=active_only,
     )
-    return mark_active(profile, settings).where("active") if active_only else profile
+    if active_only:
+        profile = mark_active(profile, settings).where("active")
+    return with_full_depth(profile)
 
 
 def judge(profile: DataFrame, settings: Settings, scope: Sequence[str] = ()) -> DataFrame:
-    """Add significance, bands, deviations and flags to a profile, separately per ``scope``."""
+    """Add significance, bands, deviations and flags to a profile that has its full depth.
+
+    ``scope`` columns keep apart analyses that share the table, such as two logs.
+    """
     profile = with_significance(profile, [*scope, *settings.parent_keys])
-    return with_flags(with_bands(profile, REPORTED_METRICS, settings.band_sigmas, scope))
+    return with_flags(with_bands(profile, REPORTED_METRICS, settings.band_sigmas))

@@ -97,6 +97,29 @@ def worst_hit_customers(detail: DataFrame, customers: DataFrame, top: int = 100)
     return leaders.select("customer_id", place, "hit_instances", *losses)
 
 
+def score_calibration(scores: DataFrame, reviews: DataFrame, steps: int = 10) -> DataFrame:
+    """Give the precision and recall, against operators' verdicts, of alarming at each score.
+
+    ``scores`` has a score per instance and incident day. Every verdict on one of those counts.
+    """
+    verdicts = reviews.groupBy("instance", *named(incident_day="review_day")).agg(
+        *named(verdicts="count(impacted)", impacted="count_if(impacted)")
+    )
+    reviewed = scores.where("significant > 0").join(verdicts, ["instance", "incident_day"])
+    alarm = f"flagged * {steps} >= step * significant"
+    thresholds = reviewed.selectExpr("*", f"explode(sequence(0, {steps})) AS step").groupBy("step")
+    thresholds = thresholds.agg(
+        *sums("impacted", alarms=f"if({alarm}, verdicts, 0)", confirmed=f"if({alarm}, impacted, 0)")
+    )
+    return thresholds.selectExpr(
+        f"step / {steps} AS min_score",
+        "alarms",
+        "confirmed",
+        f"{ratio_or_null('confirmed', 'alarms')} AS precision",
+        f"{ratio_or_null('confirmed', 'impacted')} AS recall",
+    )
+
+
 def log_agreement(details: DataFrame) -> DataFrame:
     """Tell per request type how often the two logs reach the same verdict on a series."""
     verdicts = details.where("total_in_stat").groupBy(*SERIES_KEYS)

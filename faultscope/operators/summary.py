@@ -39,19 +39,20 @@ def build_report(
         rows = details.where(f"log_name = '{log_name}'")
         return rows.selectExpr(*settings.series_keys, *DETAIL_COLUMNS).sort(*settings.series_keys)
 
-    summary = summarize(details, work_state, customers, settings.parent_keys)
+    summary = summarize(details, work_state, customers, settings)
     return Report(
         summary.sort(*settings.parent_keys), detail_of("simple"), detail_of("pfe"), **verdict
     )
 
 
 def summarize(
-    details: DataFrame, work_state: DataFrame, customers: DataFrame, parent_keys: Sequence[str]
+    details: DataFrame, work_state: DataFrame, customers: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Give each instance's share of flagged series per log, its work state and home datacenter.
 
     Reading the result fails, naming the instance, if the register lists a reported one twice.
     """
+    parent_keys = settings.parent_keys
     scores = details.groupBy(*parent_keys).agg(
         *named(
             anomaly_adj_simple="avg(if(log_name = 'simple', anomaly_adj, NULL))",
@@ -63,7 +64,7 @@ def summarize(
     )
     complaint = "'the customer register lists instance \"' || instance || '\" more than once'"
     return (
-        scores.join(ever_true(work_state, parent_keys), list(parent_keys), "left")
+        scores.join(ever_true(work_state, parent_keys), parent_keys, "left")
         .join(register, "instance", "left")
         .selectExpr(
             *parent_keys,

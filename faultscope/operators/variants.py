@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from faultscope.functions.arithmetic import named, sums
 from faultscope.functions.clock import is_compared
-from faultscope.operators.bands import with_bands
-from faultscope.operators.combine import stack
+from faultscope.operators.bands import with_bands, with_full_depth
+from faultscope.operators.combine import stack, with_variant_value
 from faultscope.operators.detail import anomaly_detail, judge
 from faultscope.operators.flags import with_flags, with_significance
 from faultscope.operators.metrics import REPORTED_METRICS
@@ -22,6 +22,12 @@ from faultscope.runtime import checkpoint, run_together
 from faultscope.settings import DEFAULTS, SERIES_KEYS, Settings
 
 
+def last_days(log: DataFrame, days: int) -> list[date]:
+    """List the calendar dates that end on a log's latest day, newest first."""
+    last = latest_day(usable_rows(log))
+    return [last - timedelta(days=back) for back in range(days)]
+
+
 def scores_by_day(
     log: DataFrame, incident_days: Sequence[date], settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -108,8 +114,8 @@ def sensitivity_sweep(
         REPORTED_METRICS,
         "latency_percentile",
     )
-    widths = with_significance(checkpoint(profile), settings.parent_keys).select("*", each_width)
-    flagged = with_flags(with_bands(widths, REPORTED_METRICS, "band_sigmas"))
+    series = with_significance(with_full_depth(profile), settings.parent_keys)
+    flagged = with_flags(with_bands(series.select("*", each_width), REPORTED_METRICS, "band_sigmas"))
     per_instance = flagged.groupBy(*grid, "instance").agg(
         *sums(series="1", raw_flags="anomaly", adjusted_flags="anomaly_adj")
     )
@@ -126,4 +132,5 @@ def _with_incident_day(log: DataFrame, settings: Settings) -> Settings:
 
 def _judge_variants(rows: DataFrame, variant: str, settings: Settings) -> DataFrame:
     profile = series_profile(rows, [variant, *settings.series_keys], percent=settings.percentile)
-    return judge(checkpoint(profile), settings, scope=[variant])
+    profile = with_variant_value(checkpoint(profile), variant, "full_depth", "max(depth)")
+    return judge(profile, settings, scope=[variant])

@@ -166,3 +166,20 @@ SCORE_RESTATEMENT_SQL = f"""
     FROM {sql.SIMPLE_DETAIL} AS whole
     LEFT JOIN {sql.detail("on_time")} AS early USING (instance, request_type)
     LEFT JOIN late USING (instance) GROUP BY ALL"""
+
+
+def score_calibration(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """Hold the last days' scores against operators' verdicts, to choose an alarm threshold."""
+    log = read_table(spark, data_dir, "simple_log")
+    scores = variants.scores_by_day(log, variants.last_days(log, days))
+    return impact.score_calibration(scores, read_table(spark, data_dir, "impact_reviews"))
+
+
+SCORE_CALIBRATION_SQL = f"""
+    SELECT min_score, count(impacted) FILTER (score >= min_score) AS alarms,
+           count(*) FILTER (impacted AND score >= min_score) AS confirmed,
+           confirmed / nullif(alarms, 0) AS "precision",
+           confirmed / nullif(count(*) FILTER (impacted), 0) AS recall
+    FROM (SELECT *, incident_day AS review_day, unnest(range(11)) / 10 AS min_score
+          FROM ({sql.WEEK_OF_SCORES}) WHERE score IS NOT NULL)
+    JOIN impact_reviews USING (instance, review_day) GROUP BY min_score"""

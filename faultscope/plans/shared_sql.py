@@ -169,6 +169,11 @@ def detail(rows: str, parent: str = "instance", percent: int = 75, sigmas: int =
 
 SIMPLE_ROWS = compared("simple_log")
 SIMPLE_DETAIL = detail(SIMPLE_ROWS)
+WEEK_OF_SCORES = " UNION ALL ".join(
+    f"""SELECT {LATEST_DAY} - {back} AS incident_day, instance, count(*) AS series, {SCORE}
+        FROM {detail(compared("simple_log", f"latest_day - {back}"))} GROUP BY instance"""
+    for back in range(7)
+)
 
 
 def both_details(parent: str = "instance", simple: str = "simple_log", pfe: str = "pfe_log") -> str:

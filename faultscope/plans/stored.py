@@ -1,13 +1,15 @@
 """Tables that are kept from run to run: five-minute buckets and the history of scores."""
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from faultscope.operators import buckets
-from faultscope.operators.prepare import latest_day, usable_rows
-from faultscope.operators.variants import scores_by_day
+from faultscope.operators.detail import judge_logs
+from faultscope.operators.prepare import usable_rows
+from faultscope.operators.summary import summarize
+from faultscope.operators.variants import last_days, scores_by_day
 from faultscope.plans import shared_sql as sql
 from faultscope.runtime import fresh_folder
 from faultscope.sinks.bucket_store import BucketStore
@@ -30,6 +32,24 @@ BUCKET_TABLE_BUILD_SQL = f"""
     FROM {sql.BOTH_LOGS} GROUP BY ALL"""
 
 
+def incident_report_from_buckets(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Give the report's summary from the 18 compared days of a bucket table, built if missing."""
+    store = BucketStore(spark, output_dir or fresh_folder(spark, "buckets"))
+    logs = read_logs(spark, data_dir)
+    if not store.table.partitions():
+        store.rebuild(logs)
+    return summarize(
+        judge_logs({name: store.as_log(name) for name in logs}),
+        read_table(spark, data_dir, "work_state"),
+        read_table(spark, data_dir, "customer_instances"),
+    )
+
+
+INCIDENT_REPORT_FROM_BUCKETS_SQL = sql.summary(sql.both_details())
+
+
 def delivery_table(spark: SparkSession, path: str) -> StoredTable:
     """Open a bucket table of one log that is divided by day and fed one delivery at a time."""
     schema = f"{buckets.BUCKET_SCHEMA}, deliveries int, last_loaded_at timestamp_ntz"
@@ -102,13 +122,8 @@ def score_history_backfill(
     """Score each of the Simple log's last ``days`` as the incident day and return the history."""
     log = read_table(spark, data_dir, "simple_log")
     history = score_history(spark, output_dir or fresh_folder(spark, "scores"))
-    last = latest_day(usable_rows(log))
-    backfill_scores(history, log, [last - timedelta(days=back) for back in range(days)])
+    backfill_scores(history, log, last_days(log, days))
     return history.read()
 
 
-SCORE_HISTORY_BACKFILL_SQL = " UNION ALL ".join(
-    f"""SELECT {sql.LATEST_DAY} - {back} AS incident_day, instance, count(*) AS series, {sql.SCORE}
-        FROM {sql.detail(sql.compared("simple_log", f"latest_day - {back}"))} GROUP BY instance"""
-    for back in range(7)
-)
+SCORE_HISTORY_BACKFILL_SQL = sql.WEEK_OF_SCORES

@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from tests.odd_tables import odd_tables, write_tables
 from tests.support import local_session
 
 
@@ -15,6 +16,16 @@ def data_root():
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def data_dirs(data_root, tmp_path_factory):
+    """Three data folders: a realistic one, an awkward one and one without rows."""
+    return {
+        "sample": f"{data_root}/sf0.01",
+        "odd": write_tables(tmp_path_factory.mktemp("odd"), **odd_tables()),
+        "empty": write_tables(tmp_path_factory.mktemp("empty")),
+    }
+
+
 @pytest.fixture
 def folder(tmp_path):
     return str(tmp_path / "output")

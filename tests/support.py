@@ -1,18 +1,27 @@
 """Helpers that build small inputs and compare results."""
 
-import importlib
 import math
-import pkgutil
-from datetime import datetime
+import sys
+from contextlib import contextmanager
+from datetime import datetime, timedelta
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import pyarrow as pa
+import pytest
 
-from faultscope import plans
+from faultscope.cli import folder_jobs
 from faultscope.runtime import session_builder
-from faultscope.sources.tables import SCHEMAS, table_path
+from faultscope.sinks.commits import Folder
+from faultscope.sources.tables import LOADED_LOG_SCHEMA, SCHEMAS, table_path
 
-DUCKDB_TYPES = {
+INCIDENT = datetime(2024, 3, 12)
+
+_ARROW_TYPES = {"int": pa.int32(), "bigint": pa.int64(), "timestamp_ntz": pa.timestamp("us")}
+_ARROW_TYPES["date"] = pa.date32()
+_DUCKDB_TYPES = {
     "string": "VARCHAR",
     "int": "INTEGER",
     "timestamp_ntz": "TIMESTAMP",
@@ -27,6 +36,8 @@ def local_session():
         session_builder()
         .master("local[*]")
         .config("spark.driver.memory", "6g")
+        # The tests are thousands of tiny jobs, which the optimising compiler only slows down.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.ui.showConsoleProgress", "false")
@@ -36,16 +47,66 @@ def local_session():
     return spark
 
 
+def arrow_table(rows, schema):
+    """Build an Arrow table from tuples and a flat schema such as 'a int, b string'."""
+    fields = [field.split() for field in schema.split(",")]
+    arrow_schema = pa.schema([(name, _ARROW_TYPES.get(kind, kind)) for name, kind in fields])
+    return pa.Table.from_pylist(
+        [dict(zip(arrow_schema.names, row, strict=True)) for row in rows], arrow_schema
+    )
+
+
+def frame(spark, rows, schema=LOADED_LOG_SCHEMA):
+    return spark.createDataFrame(arrow_table(rows, schema), schema)
+
+
+def log_row(days_back, count=10, *, minute=600, time=None, size=None, **fields):
+    """A log row some days before INCIDENT, with a latency of 2 and a size of 100 by default."""
+    ts = INCIDENT + timedelta(days=-days_back, minutes=minute)
+    row = {
+        "dc": "d1",
+        "ts": ts,
+        "instance": "A",
+        "request_type": "get",
+        "status": 200,
+        "request_count": count,
+        "time_sum": 2 * count if time is None else time,
+        "size_sum": 100 * count if size is None else size,
+        "loaded_at": ts + timedelta(hours=1),
+    }
+    return tuple((row | fields).values())
+
+
+def by(result, *keys):
+    """Index a result's rows by a key that must be unique."""
+    rows = result.collect()
+    indexed = {row[keys[0]] if len(keys) == 1 else tuple(row[k] for k in keys): row for row in rows}
+    assert len(indexed) == len(rows)
+    return indexed
+
+
+@contextmanager
+def stopped_at_commit(number):
+    """Stop the enclosed run at its ``number``-th commit, after that commit's data is written."""
+    commit, calls = Folder.commit, count(1)
+
+    def commit_or_stop(*arguments):
+        if next(calls) == number:
+            raise RuntimeError("stopped for the test")
+        commit(*arguments)
+
+    with patch.object(Folder, "commit", commit_or_stop):
+        with pytest.raises(Exception, match="stopped for the test"):
+            yield
+
+
 def jobs_with_sql():
     """Map the name of every job that has a SQL statement beside it to both."""
-    found = {}
-    for info in pkgutil.iter_modules(plans.__path__):
-        members = vars(importlib.import_module(f"{plans.__name__}.{info.name}"))
-        for constant, statement in members.items():
-            if constant.endswith("_SQL") and not constant.startswith("_"):
-                name = constant.removesuffix("_SQL").lower()
-                found[name] = (members[name], statement)
-    return found
+    return {
+        name: (job, statement)
+        for name, job in folder_jobs().items()
+        if (statement := getattr(sys.modules[job.__module__], f"{name.upper()}_SQL", None))
+    }
 
 
 def run_sql(statement, data_dir):
@@ -62,35 +123,27 @@ def run_sql(statement, data_dir):
 
 def assert_matches_sql(result, statement, data_dir):
     columns, expected = run_sql(statement, data_dir)
-    actual = [(name, DUCKDB_TYPES.get(kind, kind.upper())) for name, kind in result.dtypes]
+    actual = [(name, _DUCKDB_TYPES.get(kind, kind.upper())) for name, kind in result.dtypes]
     assert actual == columns, f"columns {actual} instead of {columns}"
     assert_rows(result, expected)
 
 
-def assert_rows(result, expected):
+def assert_rows(result, expected, tolerance=1e-9):
     """Compare two tables or lists of rows in any order, allowing for rounding in doubles."""
-    actual, expected = _sorted_rows(result), _sorted_rows(expected)
-    for got, wanted in zip(actual, expected, strict=False):
-        same = len(got) == len(wanted) and all(map(_same, got, wanted))
-        assert same, f"got {got} instead of {wanted}"
-    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
+    def same(got, wanted):
+        if isinstance(got, float) and isinstance(wanted, float | int):
+            return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=tolerance)
+        return got == wanted
 
-def at(text):
-    return datetime.fromisoformat(text)
-
-
-def _sorted_rows(table):
-    rows = table if isinstance(table, list) else table.collect()
+    actual, expected = (rows if isinstance(rows, list) else rows.collect() for rows in (result, expected))
+    doubles = {at for row in actual for at, value in enumerate(row) if isinstance(value, float)}
 
     def order(row):
-        exact = [repr(value) for value in row if not isinstance(value, float)]
-        return exact, [value for value in row if isinstance(value, float)]
-
-    return sorted(map(tuple, rows), key=order)
+        exact = [repr(value) for at, value in enumerate(row) if at not in doubles]
+        return exact, [math.inf if row[at] is None else row[at] for at in sorted(doubles)]
 
-
-def _same(got, wanted):
-    if isinstance(got, float) and isinstance(wanted, float | int):
-        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)
-    return got == wanted
+    for got, wanted in zip(sorted(actual, key=order), sorted(expected, key=order), strict=False):
+        matches = len(got) == len(wanted) and all(map(same, got, wanted))
+        assert matches, f"got {tuple(got)} instead of {tuple(wanted)}"
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"

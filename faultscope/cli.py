@@ -18,6 +18,7 @@ from faultscope.runtime import session_builder
 from faultscope.settings import DEFAULTS, Settings
 from faultscope.sinks.datasets import FILE_FORMATS, publish
 from faultscope.sources.csv_tables import read_csv
+from faultscope.streaming.live import LIVE_JOBS, start_live
 
 _REPORT_RUNNERS = {
     "parquet": run_report,
@@ -76,6 +77,13 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--data", required=True, help="the folder of tables")
     run.add_argument("--output", required=True, help="the folder for the result and job state")
 
+    stream = commands.add_parser("stream", help="keep a job's tables current from arriving files")
+    stream.set_defaults(command=_stream)
+    stream.add_argument("job", choices=LIVE_JOBS)
+    stream.add_argument("--inbox", required=True, nargs="+", help="where Parquet files arrive")
+    stream.add_argument("--output", required=True, help="the folder for tables and progress")
+    stream.add_argument("--every", help="such as '1 minute'; by default, stop once caught up")
+
     commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
     return parser
 
@@ -104,6 +112,11 @@ def _run(options: argparse.Namespace) -> None:
     print(f"{edition.path}/{options.job}")
 
 
+def _stream(options: argparse.Namespace) -> None:
+    spark = session_builder().getOrCreate()
+    start_live(spark, options.job, options.inbox, options.output, options.every).awaitTermination()
+
+
 def _list_jobs(_: argparse.Namespace) -> None:
     for name, job in sorted(folder_jobs().items()):
         print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")

@@ -15,7 +15,12 @@ def clock_floor(moment: str, minutes: int = BUCKET_MINUTES) -> str:
 
 def minutes_between(earlier: str, later: str) -> str:
     """The whole minutes of the clock from ``earlier`` to ``later``."""
-    return f"CAST(CAST({later} - {earlier} AS INTERVAL MINUTE) AS BIGINT)"
+    return f"CAST(CAST(({later}) - ({earlier}) AS INTERVAL MINUTE) AS BIGINT)"
+
+
+def minute_number(moment: str) -> str:
+    """The whole minutes of the clock since 1970."""
+    return minutes_between("TIMESTAMP_NTZ '1970-01-01'", moment)
 
 
 def is_compared(day_offset: str) -> str:
@@ -26,12 +31,12 @@ def is_compared(day_offset: str) -> str:
     )
 
 
-def in_compared_periods(moment: str, incident_day: date, weeks: int = HISTORY_WEEKS) -> str:
-    """Whether ``moment`` lies in the target or in ``weeks`` of history, as ranges for the scan."""
+def in_compared_periods(day: str, incident_day: date, weeks: int = HISTORY_WEEKS) -> str:
+    """Whether ``day`` lies in the target or in ``weeks`` of history, as ranges for the scan."""
     last_days = [incident_day - timedelta(weeks=week) for week in range(weeks + 1)]
     return " OR ".join(
-        f"({moment} >= DATE '{day}' - {PERIOD_DAYS - 1} AND {moment} < DATE '{day}' + 1)"
-        for day in last_days
+        f"({day} >= DATE '{last}' - {PERIOD_DAYS - 1} AND {day} <= DATE '{last}')"
+        for last in last_days
     )
 
 

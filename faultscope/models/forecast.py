@@ -4,9 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from faultscope.functions.arithmetic import named
-from faultscope.functions.samples import percentile
-from faultscope.operators.prepare import traffic
+from faultscope.functions.arithmetic import named, sums
+from faultscope.functions.samples import percentile, sorted_sample
 
 FLAT_WEEKS = 4
 
@@ -21,35 +20,34 @@ def backtest_week(
     last ``rhythm_weeks``. ``flat_forecast``, the mean day of four weeks, is the yardstick.
     """
     weeks_read = max(level_weeks, rhythm_weeks, FLAT_WEEKS)
-    # Days older than the model reads fall into one, which only shows that the instance existed.
-    days_back = f"least(datediff(DATE '{last_day}', log_date), {7 * (weeks_read + 1)})"
-    days = traffic(rows.selectExpr("*", f"{days_back} AS days_back"), "instance", "days_back")
-    instances = days.where("days_back >= 0").groupBy("instance")
-    instances = instances.agg(
+    days_back = f"datediff(DATE '{last_day}', log_date)"
+    # Week 0 is held out. Weeks older than the model reads fall into one, which shows only that the
+    # instance existed. day_0 is the weekday of the last day, day_1 the one before, and so on.
+    week = f"least({days_back} div 7, {weeks_read + 1})"
+    days = {f"day_{day}": f"if(mod({days_back}, 7) = {day}, request_count, 0)" for day in range(7)}
+    weeks = rows.where(f"log_date <= DATE '{last_day}'").groupBy("instance", *named(week=week))
+    weeks = weeks.agg(*sums(**days, total="request_count"))
+
+    shows_rhythm = f"week BETWEEN 1 AND {rhythm_weeks} AND total > 0"
+    weekdays = ", ".join(
+        f"""struct({day} AS days_back, sum(if(week = 0, day_{day}, 0)) AS actual,
+            {sorted_sample(f"if({shows_rhythm}, day_{day} / total, NULL)")} AS shares)"""
+        for day in range(7)
+    )
+    totals = ", ".join(f"sum(if(week = {at}, total, 0))" for at in range(1, level_weeks + 1))
+    instances = weeks.groupBy("instance").agg(
         *named(
-            age_weeks="int(max(days_back) div 7)",
-            seen="map_from_entries(collect_list(struct(days_back, requests)))",
+            # A silent week counts as 0, but not one before the instance first appeared.
+            levels=f"sort_array(slice(array({totals}), 1, int(max(week))))",
+            flat_forecast=f"sum(if(week BETWEEN 1 AND {FLAT_WEEKS}, total, 0)) / {7 * FLAT_WEEKS}",
+            weekdays=f"array({weekdays})",
         )
     )
-    # weeks[w][d] is the day 7 * w + d days before the last, so weeks[0] is the held-out week.
-    weeks = f"""transform(sequence(0, {weeks_read}), week ->
-        transform(sequence(0, 6), day -> coalesce(try_element_at(seen, 7 * week + day), 0L)))"""
-    totals = "transform(weeks, week -> aggregate(week, 0L, (so_far, day) -> so_far + day))"
-    levels = f"sort_array(slice(totals, 2, least(age_weeks, {level_weeks})))"
-    shares = f"""sort_array(transform(filter(sequence(1, {rhythm_weeks}), week -> totals[week] > 0),
-                                      week -> weeks[week][days_back] / totals[week]))"""
-    flat = f"aggregate(slice(totals, 2, {FLAT_WEEKS}), 0L, (so_far, week) -> so_far + week)"
-    return (
-        instances.where("age_weeks > 0")
-        .selectExpr("*", f"{weeks} AS weeks")
-        .selectExpr("*", f"{totals} AS totals")
-        .selectExpr("*", f"{levels} AS levels", "explode(sequence(0, 6)) AS days_back")
-        .selectExpr("*", f"{shares} AS shares")
-        .selectExpr(
-            "instance",
-            f"DATE '{last_day}' - days_back AS log_date",
-            "weeks[0][days_back] AS actual",
-            f"{flat} / {7 * FLAT_WEEKS} AS flat_forecast",
-            f"greatest({percentile('levels', 50)} * {percentile('shares', 50)}, 0D) AS forecast",
-        )
+    held_out = instances.where("size(levels) > 0").selectExpr("*", "inline(weekdays)")
+    return held_out.selectExpr(
+        "instance",
+        f"DATE '{last_day}' - days_back AS log_date",
+        "actual",
+        "flat_forecast",
+        f"greatest({percentile('levels', 50)} * {percentile('shares', 50)}, 0D) AS forecast",
     )

@@ -68,7 +68,7 @@ def train(reviews: DataFrame) -> LogisticRegressionModel:
     prior = reviews.sparkSession.range(0, 2, numPartitions=1).selectExpr(
         f"array_repeat(0D, {len(FEATURES)}) AS features", "double(id) AS label"
     )
-    judged = reviews.where("impacted IS NOT NULL").selectExpr("features", "double(impacted) AS label")
+    judged = reviews.selectExpr("features", "double(impacted) AS label").dropna()
     examples = judged.union(prior).withColumn("features", array_to_vector("features"))
     return LogisticRegression(regParam=0.01, tol=1e-4).fit(examples)
 

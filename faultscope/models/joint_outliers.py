@@ -24,7 +24,9 @@ def joint_outlier_scores(
     Every instance has its own mean and all share one covariance matrix, learnt from the days
     before the target. The distance is null if that matrix is singular.
     """
-    days = rows.groupBy("instance", "log_date").agg(*sums("request_count", "error_count", "time_sum"))
+    days = rows.groupBy("instance", "log_date").agg(
+        *sums("request_count", "error_count", "time_sum")
+    )
     vectors = days.where("request_count > 0 AND time_sum > 0").selectExpr(
         "instance",
         "log_date",

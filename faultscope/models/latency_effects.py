@@ -31,7 +31,8 @@ def latency_effects(rows: DataFrame, tolerance: float = 0.0009, max_passes: int
     cells = cells.selectExpr("instance", *_SEARCHED, f"ln(latency) - {overall} AS centred")
 
     searched = _conjugate_gradients(cells, tolerance, max_passes)
-    rest = _with_member_sum(cells, searched, "effect").withColumn("value", F.expr("centred - value"))
+    explained = _with_member_sum(cells, searched, "effect")
+    rest = explained.selectExpr("instance", "centred - value AS value")
     instances = rest.groupBy(*named(factor="'instance'", member_name="instance")).agg(
         *named(cells="count(*)", effect=_INSTANCE_EFFECT)
     )
@@ -79,7 +80,8 @@ def _with_member_sum(cells: DataFrame, members: DataFrame, column: str) -> DataF
     """Give each cell, as ``value``, the sum of ``column`` over its searched members."""
     for factor in _SEARCHED:
         of_factor = members.where(f"factor = '{factor}'")
-        cells = cells.join(of_factor.select("member_name", column).toDF(factor, f"of_{factor}"), factor)
+        of_factor = of_factor.selectExpr(f"member_name AS {factor}", f"{column} AS of_{factor}")
+        cells = cells.join(of_factor, factor)
     return cells.withColumn("value", F.expr(" + ".join(f"of_{factor}" for factor in _SEARCHED)))
 
 

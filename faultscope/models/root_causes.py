@@ -12,6 +12,7 @@ from faultscope.functions.arithmetic import named, sums
 from faultscope.operators.combine import stack, union_all, with_rank, with_variant_value
 from faultscope.operators.impact import interface_names
 from faultscope.runtime import checkpoint, checkpoint_with, materialize
+from faultscope.settings import SERIES_KEYS
 
 _CAUSE = ["cause_kind", "cause"]
 
@@ -28,7 +29,7 @@ def rank_root_causes(
     flagged ones credited to it, each to one row only, and ``explained_share`` adds up to 1.
     """
     judged = details_by_dc.where("total_in_stat").selectExpr(
-        "monotonically_increasing_id() AS series_id", "dc", "instance", "request_type", "anomaly_adj"
+        "monotonically_increasing_id() AS series_id", "dc", *SERIES_KEYS, "anomaly_adj"
     )
     judged, fleet = checkpoint_with(judged, series="count(*)", flagged="count_if(anomaly_adj = 1)")
     # Smoothed and capped, so that a fleet flagged throughout still counts as unusual.
@@ -52,7 +53,9 @@ def rank_root_causes(
 
     causes = union_all(passes).join(candidates, _CAUSE)
     rest = members.sparkSession.range(1).selectExpr(
-        "'unexplained' AS cause_kind", f"{fleet['flagged'] - explained}L AS explained", "0D AS plausibility"
+        "'unexplained' AS cause_kind",
+        f"{fleet['flagged'] - explained}L AS explained",
+        "0D AS plausibility",
     )
     ranked = with_rank(union_all([causes, rest.where("explained > 0")]), "plausibility", "place")
     return ranked.join(_labels(customers, datacenters), _CAUSE, "left").selectExpr(

@@ -68,6 +68,7 @@ def _with_distances(shapes: DataFrame, means: Mapping[int, Sequence[float]]) ->
         return f"aggregate({squares}, 0D, (so_far, square) -> so_far + square)"
 
     distances = ", ".join(
-        f"struct({distance_to(mean)} AS distance, {cluster} AS id)" for cluster, mean in means.items()
+        f"struct({distance_to(mean)} AS distance, {cluster} AS id)"
+        for cluster, mean in means.items()
     )
     return shapes.selectExpr("*", f"array({distances}) AS distances")

@@ -1,7 +1,6 @@
 """Checks of the input, to run before a report is trusted."""
 
 from collections.abc import Mapping
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,9 +14,9 @@ from faultscope.operators.prepare import (
     HAS_KEYS,
     IS_HISTORY,
     IS_TARGET,
-    latest_day,
+    stacked_rows,
     traffic,
-    usable_rows,
+    with_incident_day,
 )
 from faultscope.runtime import run_together
 from faultscope.settings import DEFAULTS, SERIES_KEYS, Settings
@@ -39,7 +38,7 @@ def log_calendar(logs: Mapping[str, DataFrame], strict: bool = False) -> DataFra
 
     With ``strict``, reading the result fails on an unused date.
     """
-    per_instance = usable_rows(stack(logs)).groupBy("log_name", "log_date", "instance")
+    per_instance = stacked_rows(logs).groupBy("log_name", "log_date", "instance")
     days = (
         per_instance.agg(*sums(row_count="1", requests="request_count"))
         .groupBy("log_name", "log_date")
@@ -88,7 +87,7 @@ def history_coverage(rows: DataFrame) -> DataFrame:
 def series_catalog(logs: Mapping[str, DataFrame]) -> DataFrame:
     """List every series with its lifetime, its run-together label and how many share that label."""
     presence = [f"in_{name}" for name in logs]
-    days = usable_rows(stack(logs)).groupBy(*SERIES_KEYS, "log_date")
+    days = stacked_rows(logs).groupBy(*SERIES_KEYS, "log_date")
     days = days.agg(
         *named(**{f"in_{name}": f"bool_or(log_name = '{name}')" for name in logs}),
         *named(first_ts="min(ts)", last_ts="max(ts)"),
@@ -144,11 +143,11 @@ def request_accounts(logs: Mapping[str, DataFrame], settings: Settings = DEFAULT
 
 def _request_account(log: DataFrame, settings: Settings, active_only: bool) -> DataFrame:
     """Hold the report's profile against sums taken from the raw log on a path of their own."""
-    incident_day = settings.incident_day or latest_day(usable_rows(log))
+    settings = with_incident_day(log, settings)
     keys = settings.series_keys
-    reported = reported_profile(log, replace(settings, incident_day=incident_day), active_only)
+    reported = reported_profile(log, settings, active_only)
 
-    offset = f"datediff(DATE '{incident_day}', date(ts))"
+    offset = f"datediff(DATE '{settings.incident_day}', date(ts))"
     weeks_back = f"if({HAS_KEYS} AND {is_compared(offset)}, {offset} div 7, NULL)"
     periods = log.groupBy(*keys, *named(has_keys=HAS_KEYS, weeks_back=weeks_back)).agg(
         *sums(requests="coalesce(request_count, 0)")

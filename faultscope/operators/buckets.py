@@ -5,8 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from faultscope.functions.arithmetic import named, sums
-from faultscope.operators.combine import stack
-from faultscope.operators.prepare import usable_rows
+from faultscope.operators.prepare import stacked_rows
 from faultscope.sources.tables import LOG_MEASURES
 
 BUCKET_KEYS = ("bucket_start", "dc", "instance", "request_type", "status", "log_date")
@@ -18,7 +17,7 @@ BUCKET_SCHEMA = (
 
 def single_row_buckets(logs: Mapping[str, DataFrame]) -> DataFrame:
     """Shape each usable log row as a bucket of its own, ready for :func:`add_buckets`."""
-    rows = usable_rows(stack(logs))
+    rows = stacked_rows(logs)
     return rows.selectExpr("log_name", *BUCKET_KEYS, *LOG_MEASURES, "1L AS source_rows")
 
 

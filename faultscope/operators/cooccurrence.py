@@ -1,12 +1,14 @@
 """Request types that turn anomalous in the same instances, which hints at a shared dependency.
 
 The judged types of an instance are never paired. Only flagged ones are, and each such pair is a
-row of the result; its counts then come from intersecting two bitmaps of instances.
+row of the result. Its counts come from intersecting two bitmaps of instances, starting from the
+rarer type, so a type that is everywhere costs each of its partners only that partner's own size.
 """
 
 from pyspark.sql import DataFrame
 
 from faultscope.functions.arithmetic import named, sums
+from faultscope.operators.combine import with_group_value
 from faultscope.runtime import checkpoint
 from faultscope.settings import SERIES_KEYS
 
@@ -20,41 +22,46 @@ def flagged_together(detail: DataFrame, types_per_task: int = 500) -> DataFrame:
     instances = judged.groupBy("instance").agg(*sums(flagged_types="anomaly_adj"))
     # The checkpoint fixes the numbering, which a recomputed partition would not repeat.
     instances = checkpoint(instances.selectExpr("*", "monotonically_increasing_id() AS number"))
-    numbered = judged.join(instances, "instance")
+    judged = with_group_value(judged, ["request_type"], "reach", "count(*)")
+    judged = checkpoint(judged.join(instances, "instance"))
 
     bit = "shiftleft(1L, int(number & 63))"
-    bitmaps = numbered.groupBy("request_type", *named(word="shiftright(number, 6)")).agg(
+    bitmaps = judged.groupBy("request_type", *named(word="shiftright(number, 6)")).agg(
         *named(judged=f"bit_or({bit})", flagged=f"bit_or(if(anomaly_adj = 1, {bit}, 0))")
     )
-    side_a, side_b = (
-        bitmaps.toDF(f"type_{side}", "word", f"judged_{side}", f"flagged_{side}") for side in "ab"
-    )
     counts = (
-        _flagged_pairs(numbered, types_per_task)
-        .join(side_a, "type_a")
-        .join(side_b, ["type_b", "word"])
-        .groupBy("type_a", "type_b")
+        _flagged_pairs(judged, types_per_task)
+        .join(bitmaps.toDF("rare", "word", "rare_judged", "rare_flagged"), "rare")
+        .join(bitmaps.toDF("common", "word", "common_judged", "common_flagged"), ["common", "word"])
+        .groupBy("rare", "common")
         .agg(
             *sums(
-                judged_both="bit_count(judged_a & judged_b)",
-                flagged_a="bit_count(flagged_a & judged_b)",
-                flagged_b="bit_count(judged_a & flagged_b)",
-                flagged_both="bit_count(flagged_a & flagged_b)",
+                judged_both="bit_count(rare_judged & common_judged)",
+                rare_flags="bit_count(rare_flagged & common_judged)",
+                common_flags="bit_count(rare_judged & common_flagged)",
+                flagged_both="bit_count(rare_flagged & common_flagged)",
             )
         )
     )
-    lift = "double(flagged_both) * judged_both / (double(flagged_a) * flagged_b)"
-    return counts.selectExpr("*", f"{lift} AS lift")
+    return counts.selectExpr(
+        "least(rare, common) AS type_a",
+        "greatest(rare, common) AS type_b",
+        "judged_both",
+        "if(rare < common, rare_flags, common_flags) AS flagged_a",
+        "if(rare < common, common_flags, rare_flags) AS flagged_b",
+        "flagged_both",
+        "double(flagged_both) * judged_both / (double(rare_flags) * common_flags) AS lift",
+    )
 
 
-def _flagged_pairs(numbered: DataFrame, types_per_task: int) -> DataFrame:
-    flagged = numbered.where("anomaly_adj = 1 AND flagged_types > 1")
-    salts = f"ceil(flagged_types / {types_per_task})"
-    left = flagged.selectExpr(
-        "instance", "request_type AS type_a", f"pmod(xxhash64(request_type), {salts}) AS salt"
+def _flagged_pairs(judged: DataFrame, types_per_task: int) -> DataFrame:
+    flagged = judged.where("anomaly_adj = 1 AND flagged_types > 1")
+    salts, by_reach = f"ceil(flagged_types / {types_per_task})", "struct(reach, request_type)"
+    rare = flagged.selectExpr(
+        "instance", f"{by_reach} AS rare", f"pmod(xxhash64(request_type), {salts}) AS salt"
     )
-    right = flagged.selectExpr(
-        "instance", "request_type AS type_b", f"explode(sequence(0, {salts} - 1)) AS salt"
+    common = flagged.selectExpr(
+        "instance", f"{by_reach} AS common", f"explode(sequence(0, {salts} - 1)) AS salt"
     )
-    pairs = left.join(right, ["instance", "salt"]).where("type_a < type_b")
-    return pairs.select("type_a", "type_b").distinct()
+    pairs = rare.join(common, ["instance", "salt"]).where("rare < common")
+    return pairs.selectExpr("rare.request_type AS rare", "common.request_type AS common").distinct()

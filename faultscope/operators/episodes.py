@@ -45,9 +45,10 @@ def outage_clusters(rows: DataFrame, max_gap_minutes: int = MAX_GAP_MINUTES) ->
     instance whose next failing cell lies in another spell, which stands for all its close pairs.
     """
     cells = checkpoint(failing_cells(rows))
-    spells = _with_chain_start(cells.select("dc", "bucket_start").distinct(), ["dc"], max_gap_minutes)
+    dc_buckets = cells.select("dc", "bucket_start").distinct()
+    spells = _with_chain_start(dc_buckets, ["dc"], max_gap_minutes)
     spells = spells.selectExpr("dc", "bucket_start", "struct(started_at, dc) AS node")
-    cells = cells.join(spells, ["dc", "bucket_start"])
+    cells = checkpoint(cells.join(spells, ["dc", "bucket_start"]))
 
     in_time_order = "OVER (PARTITION BY instance ORDER BY bucket_start, dc)"
     steps = cells.selectExpr(
@@ -80,4 +81,5 @@ def _with_chain_start(buckets: DataFrame, keys: Sequence[str], max_gap_minutes:
     in_time_order = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY bucket_start)"
     gap = minutes_between(f"lag(bucket_start) {in_time_order}", "bucket_start")
     start = f"max(if(gap_minutes <= {max_gap_minutes}, NULL, bucket_start)) {in_time_order}"
-    return buckets.selectExpr("*", f"{gap} AS gap_minutes").selectExpr("*", f"{start} AS started_at")
+    spaced = buckets.selectExpr("*", f"{gap} AS gap_minutes")
+    return spaced.selectExpr("*", f"{start} AS started_at")

@@ -65,7 +65,8 @@ def peer_outliers(rows: DataFrame, min_peers: int = 5) -> DataFrame:
         ranks[f"below_{quarters}"] = f"(total - 1) * {quarters} div 4 + 1"
         ranks[f"above_{quarters}"] = f"((total - 1) * {quarters} + 3) div 4 + 1"
     lower, median, upper = (
-        f"(below_{q} + (above_{q} - below_{q}) * (mod((total - 1) * {q}, 4) / 4))" for q in (1, 2, 3)
+        f"(below_{q} + (above_{q} - below_{q}) * (mod((total - 1) * {q}, 4) / 4))"
+        for q in (1, 2, 3)
     )
     latencies = series.selectExpr("request_type", "latency AS value", "1L AS weight")
     fences = order_statistics(latencies, ["request_type"], ranks).selectExpr(

@@ -29,33 +29,33 @@ def order_statistics(
     wanted = ", ".join(
         f"struct('{name}' AS name, bigint({rank}) AS rank)" for name, rank in ranks.items()
     )
-    bins = _histogram(values, keys, _LOGARITHMIC_BIN)
+    values = values.selectExpr("*", f"{_LOGARITHMIC_BIN} AS first_bin")
+    bins = _histogram(values, keys, "first_bin")
     bins = bins.selectExpr("*", f"sum(weight) OVER (PARTITION BY {', '.join(keys)}) AS total")
-    found = _bin_at_rank(bins.selectExpr("*", f"inline(array({wanted}))"), keys)
+    search = [*keys, "first_bin", "name", "total"]
+    found = _bin_at_rank(bins.selectExpr("*", f"inline(array({wanted}))"), search)
     finer_bin = f"""if(members <= {max_bins}, value,
-                       floor((value - low) / (high - low) * {max_bins}))"""
+                       floor((value - low) / (high - low) * {max_bins})) AS finer_bin"""
     while True:
         found, progress = materialize(found, wide="count_if(low < high)")
         if not progress["wide"]:
             break
-        inside = values.join(found.where("low < high"), list(keys))
-        inside = inside.where("value BETWEEN low AND high")
-        bins = _histogram(inside, [*keys, "name", "total", "rank"], finer_bin)
-        found = found.where("low = high").unionByName(_bin_at_rank(bins, keys))
+        inside = values.join(found.where("low < high"), [*keys, "first_bin"])
+        inside = inside.where("value BETWEEN low AND high").selectExpr("*", finer_bin)
+        bins = _histogram(inside, [*search, "rank"], "finer_bin")
+        found = found.where("low = high").union(_bin_at_rank(bins, search))
     by_name = {name: f"max(if(name = '{name}', low, NULL))" for name in ranks}
     return found.groupBy(*keys, "total").agg(*named(**by_name))
 
 
-def _histogram(values: DataFrame, group: Sequence[str], bin_of_value: str) -> DataFrame:
-    bins = values.groupBy(*group, *named(bin=bin_of_value)).agg(
+def _histogram(values: DataFrame, group: Sequence[str], bin_column: str) -> DataFrame:
+    bins = values.groupBy(*group, bin_column).agg(
         *named(weight="sum(weight)", members="count(*)", low="min(value)", high="max(value)")
     )
-    running = f"sum(weight) OVER (PARTITION BY {', '.join(group)} ORDER BY bin)"
+    running = f"sum(weight) OVER (PARTITION BY {', '.join(group)} ORDER BY {bin_column})"
     return bins.selectExpr("*", f"{running} - weight AS weight_below")
 
 
-def _bin_at_rank(bins: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _bin_at_rank(bins: DataFrame, search: Sequence[str]) -> DataFrame:
     holding = bins.where("rank - weight_below BETWEEN 1 AND weight")
-    return holding.selectExpr(
-        *keys, "name", "total", "rank - weight_below AS rank", "members", "low", "high"
-    )
+    return holding.selectExpr(*search, "rank - weight_below AS rank", "members", "low", "high")

@@ -1,10 +1,11 @@
 """Validate raw CSV lines against their feed's schema.
 
-Every parser returns all the lines it is given, with ``line_text``, the typed fields and a
-``reason`` that is null for an accepted line. Nothing is trimmed and only an empty field is null.
+Every parser picks its own feed's lines and returns their typed fields with a ``reason``, which is
+null for an accepted line, 'empty' for an empty one and 'shape' for broken quotes or a wrong number
+of fields. The others keep their ``line_text``. Nothing is trimmed; only an empty field is null.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,17 +17,15 @@ from faultscope.sources.tables import (
     INDICATORS,
     LOG_KEYS,
     LOG_MEASURES,
+    LOG_NAMES,
     WORK_STATE_KEYS,
 )
 
 LINE_KEYS = ("file_name", "line_no")
-LOG_FEEDS = ("simple", "pfe")
 
-IS_EMPTY = "line_text = ''"
 IS_ACCEPTED = "reason IS NULL"
-IS_REJECTED = f"reason IS NOT NULL AND NOT {IS_EMPTY}"
-
-_LINE_COLUMNS = (*LINE_KEYS, "feed", "line_text")
+IS_EMPTY = "reason = 'empty'"
+IS_REJECTED = "reason != 'empty'"
 
 # The log fields that can be malformed, from left to right.
 _TYPED_LOG_FIELDS = {
@@ -38,47 +37,33 @@ _TYPED_LOG_FIELDS = {
 }
 
 
-def feed_lines(raw_lines: DataFrame, *feeds: str) -> DataFrame:
-    """Keep the lines of ``feeds``, each once however often it was delivered."""
-    return raw_lines.where(F.col("feed").isin(*feeds)).distinct()
-
-
 def parse_log_lines(lines: DataFrame) -> DataFrame:
-    """Type request-log lines. ``reason`` is 'shape' or names the leftmost malformed field."""
+    """Type request-log lines. The leftmost malformed field gives its name as the reason."""
     names = (*LOG_KEYS, *LOG_MEASURES)
-    typed = _by_position(lines, names).selectExpr(
+    typed = _by_position(lines.where(F.col("feed").isin(*LOG_NAMES)), names).selectExpr(
         "*", *(f"{value} AS typed_{name}" for name, value in _TYPED_LOG_FIELDS.items())
     )
-    malformed = " ".join(
-        f"WHEN {name} IS NOT NULL AND typed_{name} IS NULL THEN '{name}'"
-        for name in _TYPED_LOG_FIELDS
-    )
-    return typed.selectExpr(
-        *(column for column in lines.columns if column != "raw_line"),
-        "line_text",
-        *(f"typed_{name} AS {name}" if name in _TYPED_LOG_FIELDS else name for name in names),
-        "date(typed_ts) AS log_date",
-        f"CASE WHEN NOT well_shaped THEN 'shape' {malformed} END AS reason",
-    )
+    faults = {"shape": "NOT well_shaped"}
+    faults |= {name: f"{name} IS NOT NULL AND typed_{name} IS NULL" for name in _TYPED_LOG_FIELDS}
+    fields = [f"typed_{name} AS {name}" if name in _TYPED_LOG_FIELDS else name for name in names]
+    return _verdicts(lines, typed, [*fields, "date(typed_ts) AS log_date"], faults)
 
 
 def parse_work_state_lines(lines: DataFrame) -> DataFrame:
-    """Type work-state lines, turning indicators into booleans. ``reason`` can only be 'shape'."""
-    return _by_position(lines, (*WORK_STATE_KEYS, *INDICATORS)).selectExpr(
-        *_LINE_COLUMNS,
-        *WORK_STATE_KEYS,
-        *(f"{text.as_indicator(name)} AS {name}" for name in INDICATORS),
-        "if(well_shaped, NULL, 'shape') AS reason",
-    )
+    """Type work-state lines, turning the indicators into booleans."""
+    split = _by_position(lines.where("feed = 'work_state'"), (*WORK_STATE_KEYS, *INDICATORS))
+    indicators = [f"{text.as_indicator(name)} AS {name}" for name in INDICATORS]
+    return _verdicts(lines, split, [*WORK_STATE_KEYS, *indicators], {"shape": "NOT well_shaped"})
 
 
 def parse_customer_lines(lines: DataFrame) -> DataFrame:
     """Read the lines below each customer file's header by the names in that header.
 
-    ``reason`` is 'header' if the header lacks a required name, else 'shape' or 'instance'.
+    The reason is 'header' if that lacks a required name, and 'instance' for a line without one.
     """
+    split = _with_fields(lines.where("feed = 'customers'"))
     names = f"transform(fields, field -> {text.unquoted('field')})"
-    headers = _with_fields(lines.where("line_no = 1")).selectExpr(
+    headers = split.where("line_no = 1").selectExpr(
         "file_name",
         "array_size(fields) AS width",
         *(
@@ -90,15 +75,13 @@ def parse_customer_lines(lines: DataFrame) -> DataFrame:
         f"{text.unquoted(f'try_element_at(fields, {name}_position)')} AS {name}"
         for name in CUSTOMER_HEADERS
     )
-    body = _with_fields(lines.where("line_no > 1")).join(headers, "file_name", "left")
-    return body.selectExpr("*", *values).selectExpr(
-        *_LINE_COLUMNS,
-        *CUSTOMER_HEADERS,
-        """CASE WHEN instance_position IS NULL OR dc_origin_position IS NULL THEN 'header'
-                WHEN NOT array_size(fields) <=> width THEN 'shape'
-                WHEN instance IS NULL THEN 'instance'
-           END AS reason""",
-    )
+    body = split.where("line_no > 1").join(headers, "file_name", "left").selectExpr("*", *values)
+    faults = {
+        "header": "instance_position IS NULL OR dc_origin_position IS NULL",
+        "shape": "NOT array_size(fields) <=> width",
+        "instance": "instance IS NULL",
+    }
+    return _verdicts(lines, body, list(CUSTOMER_HEADERS), faults)
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
@@ -123,3 +106,17 @@ def _by_position(lines: DataFrame, names: Sequence[str]) -> DataFrame:
         f"array_size(fields) <=> {len(names)} AS well_shaped",
         *(f"{text.unquoted(f'get(fields, {at})')} AS {name}" for at, name in enumerate(names)),
     )
+
+
+def _verdicts(
+    lines: DataFrame, split: DataFrame, fields: Sequence[str], faults: Mapping[str, str]
+) -> DataFrame:
+    """Give the columns of ``lines``, with ``fields`` and the first fault in place of the bytes."""
+    cases = " ".join(f"WHEN {fault} THEN '{reason}'" for reason, fault in faults.items())
+    judged = split.selectExpr("*", f"CASE WHEN line_text = '' THEN 'empty' {cases} END AS reason")
+    return judged.selectExpr(
+        *(column for column in lines.columns if column != "raw_line"),
+        *fields,
+        "reason",
+        f"if({IS_ACCEPTED}, NULL, line_text) AS line_text",
+    )

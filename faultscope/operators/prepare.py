@@ -1,13 +1,15 @@
 """From a request log to the rows that the statistics see."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultscope.functions.arithmetic import named, sums
+from faultscope.functions.arithmetic import sums
 from faultscope.functions.clock import clock_floor, in_compared_periods
+from faultscope.operators.combine import stack
 from faultscope.settings import DEFAULTS, ERROR_STATUS, HISTORY_WEEKS, Settings
 from faultscope.sources.tables import LOG_KEYS, LOG_MEASURES
 
@@ -24,17 +26,25 @@ _ANY_DAY = date(1970, 1, 1)
 def usable_rows(log: DataFrame) -> DataFrame:
     """Drop the rows that lack a key and count missing measures as 0.
 
-    Adds each row's ``log_date``, its ``bucket_start`` and the columns of :func:`with_outcome`.
+    Adds each row's ``bucket_start``, the columns of :func:`with_outcome` and ``log_date``, the
+    date of ``ts``. A log that is partitioned by ``log_date`` keeps its own, so that filters on it
+    skip whole days.
     """
     columns = [
-        f"coalesce({column}, 0) AS {column}" if column in LOG_MEASURES else f"`{column}`"
-        for column in log.columns
-        if column in (*LOG_KEYS, *LOG_MEASURES, "log_name", "loaded_at")
+        *LOG_KEYS,
+        *(f"coalesce({measure}, 0) AS {measure}" for measure in LOG_MEASURES),
+        *(["loaded_at"] if "loaded_at" in log.columns else []),
+        "log_date" if "log_date" in log.columns else "date(ts) AS log_date",
+        f"{clock_floor('ts')} AS bucket_start",
     ]
-    columns += ["date(ts) AS log_date", f"{clock_floor('ts')} AS bucket_start"]
     return with_outcome(log.where(HAS_KEYS).selectExpr(*columns))
 
 
+def stacked_rows(logs: Mapping[str, DataFrame]) -> DataFrame:
+    """Give the :func:`usable_rows` of several logs as one table, with ``log_name``."""
+    return stack({name: usable_rows(log) for name, log in logs.items()})
+
+
 def with_outcome(rows: DataFrame) -> DataFrame:
     """Split the measures by outcome, so that plain sums keep errors and successes apart.
 
@@ -54,6 +64,11 @@ def latest_day(rows: DataFrame) -> date:
     return rows.agg(F.max("ts").cast("date")).collect()[0][0] or _ANY_DAY
 
 
+def with_incident_day(log: DataFrame, settings: Settings = DEFAULTS) -> Settings:
+    """Fill in the log's latest day unless ``settings`` name an incident day."""
+    return replace(settings, incident_day=settings.incident_day or latest_day(usable_rows(log)))
+
+
 def compared_rows(
     log: DataFrame, settings: Settings = DEFAULTS, weeks: int = HISTORY_WEEKS
 ) -> DataFrame:
@@ -63,7 +78,7 @@ def compared_rows(
     """
     rows = usable_rows(log)
     incident_day = settings.incident_day or latest_day(rows)
-    compared = in_compared_periods("ts", incident_day, weeks)
+    compared = in_compared_periods("log_date", incident_day, weeks)
     if settings.strict_days:
         stray = rows.where(f"NOT ({compared})").select("log_date").first()
         if stray:
@@ -73,10 +88,8 @@ def compared_rows(
 
 
 def status_buckets(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Sum the measures per ``keys``, bucket and status; ``source_rows`` counts what was summed."""
-    return rows.groupBy(*keys, "bucket_start", "status").agg(
-        *sums(*LOG_MEASURES), *named(source_rows="count(*)")
-    )
+    """Sum the measures per ``keys``, bucket and status."""
+    return rows.groupBy(*keys, "bucket_start", "status").agg(*sums(*LOG_MEASURES))
 
 
 def traffic(rows: DataFrame, *keys: str) -> DataFrame:

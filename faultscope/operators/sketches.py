@@ -60,7 +60,10 @@ def affected_instances(sketches: DataFrame) -> DataFrame:
 
 
 def top_error_series(
-    rows: DataFrame, min_share: Fraction = Fraction(1, 500), counters: int = 1 << 14, stages: int = 3
+    rows: DataFrame,
+    min_share: Fraction = Fraction(1, 500),
+    counters: int = 16_384,
+    stages: int = 3,
 ) -> DataFrame:
     """Find the series that hold ``min_share`` of all errors, without a count for every series.
 

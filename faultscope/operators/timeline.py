@@ -13,7 +13,7 @@ from faultscope.settings import BUCKET_MINUTES, HEALTHY_ERROR_SHARE, PERIOD_BUCK
 def incident_timeline(rows: DataFrame, incident_day: date) -> DataFrame:
     """Give each datacenter's target buckets, silent ones too, beside the same of earlier weeks."""
     target_start = f"CAST(DATE '{incident_day}' - {PERIOD_DAYS - 1} AS TIMESTAMP_NTZ)"
-    in_target = minutes_between(target_start, "(bucket_start + INTERVAL 7 DAYS * weeks_back)")
+    in_target = minutes_between(target_start, "bucket_start + INTERVAL 7 DAYS * weeks_back")
     buckets = traffic(rows, "dc", "weeks_back", "bucket_start")
     steps = buckets.groupBy("dc", *named(step=f"int({in_target} div {BUCKET_MINUTES})")).agg(
         *sums(
@@ -26,7 +26,9 @@ def incident_timeline(rows: DataFrame, incident_day: date) -> DataFrame:
     )
     entry = "struct(step, struct(requests, errors, past_requests, past_errors))"
     datacenters = steps.groupBy("dc").agg(
-        *named(depth="bit_count(bit_or(week_bits))", seen=f"map_from_entries(collect_list({entry}))")
+        *named(
+            depth="bit_count(bit_or(week_bits))", seen=f"map_from_entries(collect_list({entry}))"
+        )
     )
     grid = datacenters.selectExpr("*", f"explode(sequence(0, {PERIOD_BUCKETS - 1})) AS step")
     return grid.selectExpr("*", "try_element_at(seen, step) AS sums").selectExpr(

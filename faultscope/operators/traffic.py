@@ -54,13 +54,14 @@ def failover_traffic(rows: DataFrame, customers: DataFrame, datacenters: DataFra
         .join(sites, ["dc", "dc_origin"], "left")
     )
     away = {side: f"sum(if(at_home, 0, {side}_requests))" for side in ("target", "history")}
+    away_in_target = "at_home IS NULL AND target_row_count > 0"
     instances = served.groupBy("instance", "dc_origin").agg(
         *sums("target_row_count", requests="target_requests"),
         *named(
             away_requests=away["target"],
             target_away_share=ratio_or_null(away["target"], "sum(target_requests)"),
             history_away_share=ratio_or_null(away["history"], "sum(history_requests)"),
-            top_away_dc="min(if(at_home OR target_row_count = 0, NULL, struct(-target_requests, dc))).dc",
+            top_away_dc=f"min(if({away_in_target}, struct(-target_requests, dc), NULL)).dc",
         ),
     )
     return instances.where("target_row_count > 0").drop("target_row_count")
@@ -76,7 +77,8 @@ def status_mix_shift(rows: DataFrame) -> DataFrame:
         "sum(history_requests) OVER (PARTITION BY instance) AS history_total",
     )
     # The gain in share times both totals: a whole number, in the same order as the gains.
-    gain = f"{exact('target_requests')} * history_total - {exact('history_requests')} * target_total"
+    now, before = exact("target_requests"), exact("history_requests")
+    gain = f"{now} * history_total - {before} * target_total"
     shares = statuses.where("target_total > 0 AND history_total > 0").selectExpr(
         "instance",
         "status",
@@ -108,7 +110,8 @@ def error_hotspots(rows: DataFrame, min_error_share: Fraction = Fraction(1, 100)
         errors="coalesce(sum(target_errors), 0)",
     )
     slices = cells.cube(*axes).agg(
-        *sums("history_requests", "history_errors", requests="target_requests", errors="target_errors")
+        *sums("history_requests", "history_errors"),
+        *sums(requests="target_requests", errors="target_errors"),
     )
     doubled = f"{exact('errors')} * history_requests >= 2 * {exact('history_errors')} * requests"
     history_rate = ratio("history_errors", "history_requests")

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultscope.functions.arithmetic import named, sums
-from faultscope.functions.clock import is_compared
+from faultscope.functions.clock import compared_days, is_compared
 from faultscope.operators.bands import with_bands, with_full_depth
 from faultscope.operators.combine import stack, with_variant_value
 from faultscope.operators.detail import anomaly_detail, judge
 from faultscope.operators.flags import with_flags, with_significance
 from faultscope.operators.metrics import REPORTED_METRICS
-from faultscope.operators.prepare import compared_rows, latest_day, usable_rows
+from faultscope.operators.prepare import compared_rows, latest_day, usable_rows, with_incident_day
 from faultscope.operators.profile import period_sums, profile_periods, series_profile
 from faultscope.operators.summary import instance_scores
 from faultscope.runtime import checkpoint, run_together
@@ -36,9 +36,11 @@ def scores_by_day(
     A row goes to the incident days that compare its date, which is two in any week.
     """
     days = ", ".join(f"DATE '{day}'" for day in sorted(set(incident_days)))
+    oldest = min(compared_days(min(incident_days)))
     offset = "datediff(incident_day, log_date)"
     rows = (
         usable_rows(log)
+        .where(f"log_date >= DATE '{oldest}' AND log_date <= DATE '{max(incident_days)}'")
         .selectExpr("*", f"explode(array({days})) AS incident_day")
         .where(is_compared(offset))
         .selectExpr("*", f"int({offset} div 7) AS weeks_back")
@@ -49,7 +51,7 @@ def scores_by_day(
 
 def restated_scores(log: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Compare each score as it stood when the incident day closed with the score from all rows."""
-    settings = _with_incident_day(log, settings)
+    settings = with_incident_day(log, settings)
     rows = compared_rows(log, settings)
     is_late = f"loaded_at > DATE '{settings.incident_day}' + 1"
     runs = f"explode(if({is_late}, array('final'), array('early', 'final'))) AS run"
@@ -74,7 +76,7 @@ def restated_scores(log: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 def masked_anomalies(log: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Hold each series' flag with datacenters merged against its flags in single datacenters."""
-    settings = _with_incident_day(log, settings)
+    settings = with_incident_day(log, settings)
     merged, local = run_together(
         log.sparkSession,
         partial(anomaly_detail, log, replace(settings, by_dc=False)),
@@ -115,7 +117,8 @@ def sensitivity_sweep(
         "latency_percentile",
     )
     series = with_significance(with_full_depth(profile), settings.parent_keys)
-    flagged = with_flags(with_bands(series.select("*", each_width), REPORTED_METRICS, "band_sigmas"))
+    widths = series.select("*", each_width)
+    flagged = with_flags(with_bands(widths, REPORTED_METRICS, "band_sigmas"))
     per_instance = flagged.groupBy(*grid, "instance").agg(
         *sums(series="1", raw_flags="anomaly", adjusted_flags="anomaly_adj")
     )
@@ -126,10 +129,6 @@ def sensitivity_sweep(
     return combinations.join(counts, grid, "left").fillna(0)
 
 
-def _with_incident_day(log: DataFrame, settings: Settings) -> Settings:
-    return replace(settings, incident_day=settings.incident_day or latest_day(usable_rows(log)))
-
-
 def _judge_variants(rows: DataFrame, variant: str, settings: Settings) -> DataFrame:
     profile = series_profile(rows, [variant, *settings.series_keys], percent=settings.percentile)
     profile = with_variant_value(checkpoint(profile), variant, "full_depth", "max(depth)")

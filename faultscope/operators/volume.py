@@ -45,7 +45,7 @@ def baseline_shifts(rows: DataFrame, incident_day: date, min_weeks: int = 2) ->
     first_day = f"(DATE '{incident_day}' - {PERIOD_DAYS - 1 + 7 * n})"
     week = f"datediff(log_date, {first_day}) div 7"
     weeks = {f"week_{at}": f"if({week} = {at}, request_count, 0)" for at in range(n)}
-    in_weeks = rows.where(f"ts >= {first_day} AND ts < {first_day} + {7 * n}")
+    in_weeks = rows.where(f"log_date >= {first_day} AND log_date < {first_day} + {7 * n}")
     series = in_weeks.groupBy(*SERIES_KEYS).agg(*sums(**weeks, total="request_count"))
 
     splits = range(min_weeks, n - min_weeks + 1)

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from faultscope.operators import audit
 from faultscope.operators.prepare import compared_rows
 from faultscope.plans import shared_sql as sql
-from faultscope.sources.tables import read_logs, read_table
+from faultscope.sources.tables import LOG_KEYS, read_logs, read_table
 
-_LACKS_KEY = "dc IS NULL OR ts IS NULL OR instance IS NULL OR request_type IS NULL OR status IS NULL"
+_LACKS_KEY = " OR ".join(f"{key} IS NULL" for key in LOG_KEYS)
 
 
 def log_calendar(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:

@@ -14,24 +14,18 @@ from faultscope.settings import DEFAULTS, Settings
 from faultscope.sinks.datasets import Edition
 from faultscope.sinks.landing import Landing, customer_landing, log_landing, work_state_landing
 from faultscope.sources.raw_lines import read_raw_lines
-from faultscope.sources.tables import INDICATORS, read_table
+from faultscope.sources.tables import INDICATORS, LOG_NAMES, read_table
 
 
-def _parsed_logs(raw_lines: DataFrame) -> DataFrame:
-    return parsing.parse_log_lines(parsing.feed_lines(raw_lines, *parsing.LOG_FEEDS))
-
-
-def _parsed_work_state(raw_lines: DataFrame) -> DataFrame:
-    return parsing.parse_work_state_lines(parsing.feed_lines(raw_lines, "work_state"))
-
-
-def _parsed_customers(raw_lines: DataFrame) -> DataFrame:
-    return parsing.parse_customer_lines(parsing.feed_lines(raw_lines, "customers"))
+def _distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read a drop of raw files with each line once, however often it was delivered."""
+    return read_table(spark, data_dir, "export_lines").distinct()
 
 
 def _load_logs(spark: SparkSession, data_dir: str, output_dir: str | None) -> Landing:
     landing = log_landing(spark, output_dir or fresh_folder(spark, "ingest"))
-    return landing.load(_parsed_logs(read_table(spark, data_dir, "export_lines")))
+    landing.load(parsing.parse_log_lines(_distinct_lines(spark, data_dir)))
+    return landing
 
 
 def request_log_ingest(
@@ -62,7 +56,7 @@ def work_state_ingest(
 ) -> DataFrame:
     """Load work-state lines into a table with boolean indicators and return it."""
     landing = work_state_landing(spark, output_dir or fresh_folder(spark, "ingest"))
-    landing.load(_parsed_work_state(read_table(spark, data_dir, "export_lines")))
+    landing.load(parsing.parse_work_state_lines(_distinct_lines(spark, data_dir)))
     return landing.accepted.read()
 
 
@@ -78,7 +72,7 @@ WORK_STATE_INGEST_SQL = f"""
 def customer_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load customer files by their headers and show how often each instance is listed."""
     landing = customer_landing(spark, output_dir or fresh_folder(spark, "ingest"))
-    landing.load(_parsed_customers(read_table(spark, data_dir, "export_lines")))
+    landing.load(parsing.parse_customer_lines(_distinct_lines(spark, data_dir)))
     return parsing.with_listings(landing.accepted.read())
 
 
@@ -124,10 +118,14 @@ def run_report_from_lines(
     file_format: str = "parquet",
 ) -> Edition:
     """Report on the readable lines of all four feeds; the others are published as 'Quarantine'."""
-    parsed = [parse(raw_lines) for parse in (_parsed_logs, _parsed_work_state, _parsed_customers)]
-    parsed = run_together(raw_lines.sparkSession, *(partial(checkpoint, feed) for feed in parsed))
+    feeds = (
+        parsing.parse_log_lines(raw_lines),
+        parsing.parse_work_state_lines(raw_lines),
+        parsing.parse_customer_lines(raw_lines),
+    )
+    parsed = run_together(raw_lines.sparkSession, *(partial(checkpoint, feed) for feed in feeds))
     log_rows, work_state, customers = (feed.where(parsing.IS_ACCEPTED) for feed in parsed)
-    logs = {name: log_rows.where(f"feed = '{name}'") for name in parsing.LOG_FEEDS}
+    logs = {name: log_rows.where(f"feed = '{name}'") for name in LOG_NAMES}
     report = build_report(logs, work_state, customers, settings)
     quarantine = union_all(map(parsing.rejected, parsed))
     return publish_report(report, output_dir, file_format, Quarantine=quarantine)
@@ -137,7 +135,7 @@ def incident_report_from_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Run the whole job on a drop of raw files that is stored line by line."""
-    raw_lines = read_table(spark, data_dir, "export_lines")
+    raw_lines = _distinct_lines(spark, data_dir)
     edition = run_report_from_lines(raw_lines, output_dir or fresh_folder(spark, "report"))
     return edition.read("Statistic")
 

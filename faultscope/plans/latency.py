@@ -68,7 +68,7 @@ PEER_LATENCY_OUTLIERS_SQL = f"""
 def clipped_latency_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a latency baseline per series from the days before the target, less past incidents."""
     rows = usable_rows(read_table(spark, data_dir, "simple_log"))
-    before_target = f"ts < DATE '{latest_day(rows)}' - {PERIOD_DAYS - 1}"
+    before_target = f"log_date <= DATE '{latest_day(rows)}' - {PERIOD_DAYS}"
     return latency.clipped_baseline(rows.where(before_target))
 
 

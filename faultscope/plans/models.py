@@ -55,7 +55,8 @@ JOINT_OUTLIER_SCORES_SQL = f"""
                      avg(w) AS mw
               FROM vectors WHERE trains GROUP BY ALL HAVING count(*) >= 7) USING (instance)),
     moments AS (
-        SELECT *, avg(x * x) FILTER (trains) OVER () AS xx, avg(x * y) FILTER (trains) OVER () AS xy,
+        SELECT *,
+               avg(x * x) FILTER (trains) OVER () AS xx, avg(x * y) FILTER (trains) OVER () AS xy,
                avg(x * z) FILTER (trains) OVER () AS xz, avg(y * y) FILTER (trains) OVER () AS yy,
                avg(y * z) FILTER (trains) OVER () AS yz, avg(z * z) FILTER (trains) OVER () AS zz
         FROM centred)
@@ -88,7 +89,8 @@ def impact_classifier(
     scored = classifier.score(LogisticRegressionModel.load(model_path), reviews.where(held_out))
     area = classifier.area_under_curve(scored)
     logger.info("area under the ROC curve of the held-out reviews: %s", area)
-    return publish({"Scores": scored}, output_dir, model=model_path, held_out_auc=area).read("Scores")
+    edition = publish({"Scores": scored}, output_dir, model=model_path, held_out_auc=area)
+    return edition.read("Scores")
 
 
 def root_cause_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

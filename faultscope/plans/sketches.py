@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from faultscope.operators import sketches
-from faultscope.operators.combine import stack
-from faultscope.operators.prepare import usable_rows
+from faultscope.operators.prepare import stacked_rows, usable_rows
 from faultscope.plans import shared_sql as sql
 from faultscope.runtime import fresh_folder
 from faultscope.sinks.datasets import publish
@@ -27,13 +26,13 @@ def approx_affected_instances(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store who saw server errors per datacenter and day, and estimate daily and weekly counts."""
-    daily = sketches.daily_instance_sketches(usable_rows(stack(read_logs(spark, data_dir))))
+    daily = sketches.daily_instance_sketches(stacked_rows(read_logs(spark, data_dir)))
     return sketches.affected_instances(_stored(daily, "instance_sketches", output_dir))
 
 
 def approx_top_error_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the series that produce at least 0.2 percent of both logs' errors."""
-    return sketches.top_error_series(usable_rows(stack(read_logs(spark, data_dir))))
+    return sketches.top_error_series(stacked_rows(read_logs(spark, data_dir)))
 
 
 APPROX_TOP_ERROR_SERIES_SQL = f"""

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from faultscope.operators import buckets
 from faultscope.operators.detail import judge_logs
@@ -11,7 +12,7 @@ from faultscope.operators.prepare import usable_rows
 from faultscope.operators.summary import summarize
 from faultscope.operators.variants import last_days, scores_by_day
 from faultscope.plans import shared_sql as sql
-from faultscope.runtime import fresh_folder
+from faultscope.runtime import checkpoint, fresh_folder
 from faultscope.sinks.bucket_store import BucketStore
 from faultscope.sinks.table import Batch, StoredTable
 from faultscope.sources.tables import read_logs, read_table
@@ -64,11 +65,14 @@ def merge_deliveries(table: StoredTable, log: DataFrame, load_dates: Sequence[da
     """
     new = table.pending(*(Batch(str(day)) for day in load_dates))
     if new:
-        loaded_then = ", ".join(f"DATE '{batch.source}'" for batch in new)
-        rows = usable_rows(log).where(f"date(loaded_at) IN ({loaded_then})")
+        rows = usable_rows(_loaded_on(log, [date.fromisoformat(batch.source) for batch in new]))
         table.merge(buckets.delivered_buckets(rows), buckets.add_deliveries, *new)
 
 
+def _loaded_on(log: DataFrame, load_dates: Sequence[date]) -> DataFrame:
+    return log.where(F.col("loaded_at").cast("date").isin(*load_dates))
+
+
 def bucket_table_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, recent: int = 3
 ) -> DataFrame:
@@ -78,8 +82,9 @@ def bucket_table_merge(
     (load_dates,) = usable_rows(log).selectExpr("sort_array(collect_set(date(loaded_at)))").first()
     older = max(len(load_dates) - recent, 0)
     merge_deliveries(table, log, load_dates[:older])
+    recent_rows = checkpoint(_loaded_on(log, load_dates[older:]))
     for day in load_dates[older:]:
-        merge_deliveries(table, log, [day])
+        merge_deliveries(table, recent_rows, [day])
     return table.read().drop("log_date")
 
 
@@ -117,12 +122,15 @@ def backfill_scores(
 
 
 def score_history_backfill(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, days: int = 7
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    incident_days: Sequence[date] | None = None,
 ) -> DataFrame:
-    """Score each of the Simple log's last ``days`` as the incident day and return the history."""
+    """Score past incident days, by default the Simple log's last seven, into a history table."""
     log = read_table(spark, data_dir, "simple_log")
     history = score_history(spark, output_dir or fresh_folder(spark, "scores"))
-    backfill_scores(history, log, last_days(log, days))
+    backfill_scores(history, log, incident_days or last_days(log, 7))
     return history.read()
 
 

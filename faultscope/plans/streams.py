@@ -152,7 +152,8 @@ def stream_alert_state(
 
 STREAM_ALERT_STATE_SQL = f"""
     WITH steps AS MATERIALIZED (
-        SELECT *, count(*) FILTER (errors * 10 >= requests) OVER (own ROWS 1 PRECEDING) = 2 AS opens,
+        SELECT *,
+               count(*) FILTER (errors * 10 >= requests) OVER (own ROWS 1 PRECEDING) = 2 AS opens,
                count(*) FILTER (errors * 100 < requests) OVER (own ROWS 2 PRECEDING) = 3 AS closes
         FROM (SELECT instance, bucket_start, {sql.TRAFFIC} FROM {sql.usable("simple_log")}
               GROUP BY ALL HAVING requests > 0)

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from faultscope.operators import episodes, timeline
-from faultscope.operators.prepare import compared_rows, latest_day, usable_rows
+from faultscope.operators.prepare import compared_rows, usable_rows, with_incident_day
 from faultscope.plans import shared_sql as sql
-from faultscope.settings import Settings
 from faultscope.sources.tables import read_table
 
 _FAILING_CELLS = f"""(
@@ -16,8 +15,8 @@ _FAILING_CELLS = f"""(
 def incident_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw each datacenter's incident days in five-minute steps beside its usual course."""
     log = read_table(spark, data_dir, "simple_log")
-    day = latest_day(usable_rows(log))
-    return timeline.incident_timeline(compared_rows(log, Settings(incident_day=day)), day)
+    settings = with_incident_day(log)
+    return timeline.incident_timeline(compared_rows(log, settings), settings.incident_day)
 
 
 INCIDENT_TIMELINE_SQL = f"""

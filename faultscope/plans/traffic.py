@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from faultscope.operators import traffic, volume
-from faultscope.operators.combine import stack
-from faultscope.operators.prepare import compared_rows, latest_day, usable_rows
+from faultscope.operators.prepare import compared_rows, latest_day, stacked_rows, usable_rows
 from faultscope.operators.work_state import ever_true, traffic_with_state
 from faultscope.plans import shared_sql as sql
 from faultscope.sources.tables import INDICATORS, read_logs, read_table
@@ -15,7 +14,7 @@ _DAILY_TRAFFIC = f"""(
 
 def daily_traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total both logs per day by datacenter and status class, with subtotals, for dashboards."""
-    return traffic.daily_rollup(usable_rows(stack(read_logs(spark, data_dir))))
+    return traffic.daily_rollup(stacked_rows(read_logs(spark, data_dir)))
 
 
 DAILY_TRAFFIC_ROLLUP_SQL = f"""

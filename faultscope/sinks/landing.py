@@ -24,7 +24,7 @@ class Landing:
         self.accepted = StoredTable(spark, f"{path}/accepted", schema, partition_by)
         self.quarantine = StoredTable(spark, f"{path}/quarantine", _QUARANTINE_SCHEMA)
 
-    def load(self, parsed: DataFrame) -> "Landing":
+    def load(self, parsed: DataFrame) -> None:
         """Store the parsed lines that are not stored yet; empty ones go nowhere."""
         parsed = checkpoint(parsed)
         run_together(
@@ -32,7 +32,6 @@ class Landing:
             partial(self.accepted.insert_new, parsed.where(IS_ACCEPTED), LINE_KEYS),
             partial(self.quarantine.insert_new, rejected(parsed), LINE_KEYS),
         )
-        return self
 
 
 def log_landing(spark: SparkSession, folder: str) -> Landing:

@@ -32,7 +32,7 @@ class StoredTable:
     ) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._empty = spark.read.schema(schema).parquet().limit(0)
+        self._empty = spark.createDataFrame([], schema).limit(0)
         self._partition_by = list(partition_by)
 
     def partition(self, *values: object) -> str:
@@ -50,7 +50,8 @@ class StoredTable:
         """Name the partitions that ``rows`` fall into."""
         if not self._partition_by:
             return {self.partition()}
-        return {self.partition(*row) for row in rows.select(self._partition_by).distinct().collect()}
+        values = rows.select(self._partition_by).distinct().collect()
+        return {self.partition(*value) for value in values}
 
     def pending(self, *batches: Batch) -> list[Batch]:
         """Return those of ``batches`` that have not been applied."""

@@ -13,12 +13,14 @@ _DIALECT = {"encoding": "ISO-8859-1", "escape": '"', "mode": "FAILFAST"}
 
 
 def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read the CSV export of one of the report's four input tables."""
+    """Read the CSV export of an input table."""
     readers = {
         "simple_log": read_log_csv,
         "pfe_log": read_log_csv,
         "work_state": read_work_state_csv,
         "customer_instances": read_customers_csv,
+        "datacenters": read_list_csv,
+        "interfaces": read_list_csv,
     }
     return readers[table](spark, path)
 
@@ -43,10 +45,15 @@ def read_work_state_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.csv(path, WORK_STATE_SCHEMA, **_DIALECT)
 
 
+def read_list_csv(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
+    """Read a hand-kept list as text by its header, which all of its files must share."""
+    options = _DIALECT | {"encoding": encoding}
+    return spark.read.csv(path, header=True, enforceSchema=False, **options)
+
+
 def read_customers_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read ``instance`` and ``dc_origin`` from customer files that share one header."""
-    customers = spark.read.csv(path, header=True, enforceSchema=False, **_DIALECT)
-    return customers.select(
+    """Read ``instance`` and ``dc_origin`` from the customer list."""
+    return read_list_csv(spark, path, _DIALECT["encoding"]).select(
         *(F.col(header).alias(name) for name, header in CUSTOMER_HEADERS.items())
     )
 

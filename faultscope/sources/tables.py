@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+LOG_NAMES = ("simple", "pfe")
 LOG_KEYS = ("dc", "ts", "instance", "request_type", "status")
 LOG_MEASURES = ("request_count", "time_sum", "size_sum")
 LOG_SCHEMA = (
@@ -50,4 +51,4 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def read_logs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """Read both request logs of a data folder, keyed by log name."""
-    return {name: read_table(spark, data_dir, f"{name}_log") for name in ("simple", "pfe")}
+    return {name: read_table(spark, data_dir, f"{name}_log") for name in LOG_NAMES}

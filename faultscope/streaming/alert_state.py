@@ -65,7 +65,9 @@ def alerts_of(marks: DataFrame) -> DataFrame:
     """Give one row per alert from the last mark that it covers."""
     alerts = marks.where("opened_at IS NOT NULL").groupBy("instance", "opened_at")
     return alerts.agg(
-        *named(closed_at="max(if(closes, bucket_start, NULL))", errors="max_by(errors, bucket_start)")
+        *named(
+            closed_at="max(if(closes, bucket_start, NULL))", errors="max_by(errors, bucket_start)"
+        )
     )
 
 
@@ -79,7 +81,8 @@ class AlertStateJob(StreamJob):
         )
         self.marks = self._table("marks", f"{_BUCKET_SCHEMA}, {_STATE_SCHEMA}", ["log_date"])
         self.alerts = self._table(
-            "alerts", "instance string, opened_at timestamp_ntz, closed_at timestamp_ntz, errors bigint"
+            "alerts",
+            "instance string, opened_at timestamp_ntz, closed_at timestamp_ntz, errors bigint",
         )
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Check the target's buckets against stored bands while their rows are still arriving."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from faultscope.functions.arithmetic import sums
 from faultscope.functions.clock import in_compared_periods
 from faultscope.operators.detail import anomaly_detail
-from faultscope.operators.prepare import latest_day, usable_rows
-from faultscope.settings import NOTABLE_ERROR_RATE, NOTABLE_LATENCY, SERIES_KEYS, Settings
+from faultscope.operators.prepare import usable_rows, with_incident_day
+from faultscope.settings import DEFAULTS, NOTABLE_ERROR_RATE, NOTABLE_LATENCY, SERIES_KEYS, Settings
 from faultscope.sinks.datasets import Edition, is_published, publish
 from faultscope.sinks.table import Batch
 from faultscope.streaming.job import StreamJob
@@ -47,18 +48,18 @@ class BandAlertsJob(StreamJob):
         self.buckets = self._table("buckets", f"{_BUCKET_SCHEMA}, {sums_schema}", ["log_date"])
         self.alerts = self._table("alerts", f"{_BUCKET_SCHEMA}, {alert_schema}", ["log_date"])
 
-    def store_bands(self, log: DataFrame, incident_day: date | None = None) -> None:
-        """Fix the target, by default the log's last days, and its bands, unless that is done."""
+    def store_bands(self, log: DataFrame, settings: Settings = DEFAULTS) -> None:
+        """Fix the target and its bands, with datacenters merged, unless that has been done."""
         if is_published(self.spark, self._bands_path):
             return
-        incident_day = incident_day or latest_day(usable_rows(log))
-        detail = anomaly_detail(log, Settings(incident_day=incident_day))
+        settings = with_incident_day(log, replace(settings, by_dc=False))
+        detail = anomaly_detail(log, settings)
         bands = detail.select(*SERIES_KEYS, "total_time_max", "error_rate_max")
-        publish({"Bands": bands}, self._bands_path, incident_day=str(incident_day))
+        publish({"Bands": bands}, self._bands_path, incident_day=str(settings.incident_day))
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         incident_day = Edition(self.spark, self._bands_path).notes["incident_day"]
-        in_target = in_compared_periods("ts", date.fromisoformat(incident_day), weeks=0)
+        in_target = in_compared_periods("log_date", date.fromisoformat(incident_day), weeks=0)
         return usable_rows(arrivals).where(in_target).select(*_BUCKET, *_MEASURES)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:

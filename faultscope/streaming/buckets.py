@@ -49,7 +49,8 @@ class InstanceScoresJob(BucketTableJob):
         self.settings = settings
         parent = ", ".join(f"{key} string" for key in settings.parent_keys)
         self.scores = self._table(
-            "scores", f"{parent}, incident_day date, significant bigint, flagged bigint, score double"
+            "scores",
+            f"{parent}, incident_day date, significant bigint, flagged bigint, score double",
         )
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:

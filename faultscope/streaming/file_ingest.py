@@ -10,15 +10,16 @@ from faultscope.operators import parsing
 from faultscope.runtime import checkpoint, run_together
 from faultscope.sinks.landing import log_landing
 from faultscope.sinks.table import Batch
+from faultscope.sources.tables import LOG_NAMES
 from faultscope.streaming.job import StreamJob
 
 _LEDGER_COUNTS = {
-    "distinct_lines": "int(is_new)",
-    "redelivered": "arrivals - int(is_new)",
-    "empty_lines": f"int(is_new AND {parsing.IS_EMPTY})",
-    "accepted": f"int(is_new AND {parsing.IS_ACCEPTED})",
-    "rejected": f"int(is_new AND {parsing.IS_REJECTED})",
-    "requests": f"if(is_new AND {parsing.IS_ACCEPTED}, coalesce(request_count, 0), 0)",
+    "distinct_lines": "count_if(is_new)",
+    "redelivered": "sum(arrivals) - count_if(is_new)",
+    "empty_lines": f"count_if(is_new AND {parsing.IS_EMPTY})",
+    "accepted": f"count_if(is_new AND {parsing.IS_ACCEPTED})",
+    "rejected": f"count_if(is_new AND {parsing.IS_REJECTED})",
+    "requests": f"coalesce(sum(request_count) FILTER (WHERE is_new AND {parsing.IS_ACCEPTED}), 0)",
 }
 
 
@@ -38,7 +39,7 @@ class FileIngestJob(StreamJob):
         self.ledger = self._table("ledger", schema, ["shard"])
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return arrivals.where(F.col("feed").isin(*parsing.LOG_FEEDS)).selectExpr(
+        return arrivals.where(F.col("feed").isin(*LOG_NAMES)).selectExpr(
             *parsing.LINE_KEYS,
             "feed",
             "raw_line",
@@ -65,7 +66,7 @@ class FileIngestJob(StreamJob):
         )
         # The ledger commits last, so that a retried batch finds the same lines to be new.
         entries = lines.groupBy("shard", "file_name", "feed", "word").agg(
-            *named(seen="bit_or(bit)"), *sums(**_LEDGER_COUNTS)
+            *named(seen="bit_or(bit)", **_LEDGER_COUNTS)
         )
         self.ledger.append(entries, batch)
 

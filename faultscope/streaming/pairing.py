@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultscope.functions.arithmetic import named, sums
-from faultscope.functions.clock import minutes_between
-from faultscope.operators.combine import stack, union_all
-from faultscope.operators.prepare import usable_rows
+from faultscope.functions.clock import minute_number
+from faultscope.operators.combine import union_all
+from faultscope.operators.prepare import stacked_rows
 from faultscope.settings import SERVER_ERROR_STATUS
 from faultscope.sinks.table import Batch, partition_day
 from faultscope.streaming.job import StreamJob
@@ -30,8 +30,7 @@ def pair_errors(errors: DataFrame) -> DataFrame:
     """
 
     def block(moment: str) -> str:
-        minute = minutes_between("TIMESTAMP_NTZ '1970-01-01'", f"({moment})")
-        return f"{minute} div {3 * REACH_MINUTES}"
+        return f"{minute_number(moment)} div {3 * REACH_MINUTES}"
 
     start, end = f"ts - {_REACH}", f"ts + {_REACH}"
     partners = errors.where("log_name = 'simple'").selectExpr(
@@ -43,7 +42,9 @@ def pair_errors(errors: DataFrame) -> DataFrame:
         "errors AS partner_errors",
     )
     probes = errors.where("log_name = 'pfe'").selectExpr(
-        "*", f"{block('ts')} AS block", f"stack(2, {end}, 'end', {start}, 'start') AS (moment, role)"
+        "*",
+        f"{block('ts')} AS block",
+        f"stack(2, {end}, 'end', {start}, 'start') AS (moment, role)",
     )
     # At one moment the roles sort as end, partner, start, which includes both ends of the range.
     backwards = f"OVER (PARTITION BY {', '.join(_PLACE)}, block ORDER BY moment DESC, role)"
@@ -76,7 +77,7 @@ class PairingJob(StreamJob):
         self.pairs = self._table("pairs", f"{_MOMENT_SCHEMA}, {pair_schema}", ["log_date"])
 
     def prepare(self, pfe: DataFrame, simple: DataFrame) -> DataFrame:
-        rows = usable_rows(stack({"pfe": pfe, "simple": simple}))
+        rows = stacked_rows({"pfe": pfe, "simple": simple})
         failed = rows.where(f"status >= {SERVER_ERROR_STATUS}")
         return failed.selectExpr(
             *_PLACE, "ts", "log_date", "log_name", "1L AS row_count", "request_count AS errors"
@@ -87,7 +88,9 @@ class PairingJob(StreamJob):
         reached = f"explode(array(date(ts - {_REACH}), date(ts + {_REACH}))) AS log_date"
         changed = self.pairs.partitions_of(rows.selectExpr(reached))
         days = [partition_day(name) for name in changed]
-        nearby = {self.errors.partition(day + timedelta(step)) for day in days for step in (-1, 0, 1)}
+        nearby = {
+            self.errors.partition(day + timedelta(step)) for day in days for step in (-1, 0, 1)
+        }
         pairs = pair_errors(self.errors.read(nearby)).where(F.col("log_date").isin(days))
         self.pairs.replace(pairs, batch, partitions=changed)
 

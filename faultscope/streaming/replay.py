@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from faultscope.functions.clock import minutes_between
+from faultscope.functions.clock import minute_number
 from faultscope.operators.combine import stack
 from faultscope.runtime import unique_name
 from faultscope.sinks.commits import Folder
@@ -18,7 +18,8 @@ def replay(job: StreamJob, *tables: DataFrame, batches: int = 3) -> DataFrame:
     """
     folder = Folder(job.spark, f"{job.folder}/replay")
     if not folder.last_commit().content:
-        _stage(stack({str(at): table for at, table in enumerate(tables)}, "stream"), folder, batches)
+        rows = stack({str(at): table for at, table in enumerate(tables)}, "stream")
+        _stage(rows, folder, batches)
 
     def catch_up() -> None:
         streams = [
@@ -39,7 +40,7 @@ def replay(job: StreamJob, *tables: DataFrame, batches: int = 3) -> DataFrame:
 def _stage(rows: DataFrame, folder: Folder, batches: int) -> None:
     """Write every row, unchanged, into the folder of the delivery that will bring it."""
     if "loaded_at" in rows.columns:
-        minute = minutes_between("TIMESTAMP_NTZ '1970-01-01'", "loaded_at")
+        minute = minute_number("loaded_at")
         first, last = rows.selectExpr(f"nvl(min({minute}), 0)", f"nvl(max({minute}), 0)").first()
         delivery = f"({minute} - ({first})) * {batches} div {last - first + 1}"
     else:

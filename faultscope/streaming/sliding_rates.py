@@ -44,4 +44,5 @@ class SlidingRatesJob(StreamJob):
 
 
 def _add_windows(windows: DataFrame) -> DataFrame:
-    return windows.groupBy("dc", "window_start", "week").agg(*sums("requests", "errors", "time_sum"))
+    totals = sums("requests", "errors", "time_sum")
+    return windows.groupBy("dc", "window_start", "week").agg(*totals)

@@ -13,6 +13,7 @@ from faultscope.sources.tables import SCHEMAS, table_path
 from tests.support import INCIDENT, arrow_table
 
 DCS = ["d1", "d2", "NA", "Ünlisted"]
+ORIGINS = ["Site", "Other", "site", None]
 INSTANCES = ["a", "ab", "A", "a ", 'o"quote, inc', "Zürich", "null", ""]
 REQUEST_TYPES = ["bc", "c", "get", "größe.prüfen", "null", " lead", "back\\slash", "#tag"]
 INDICATOR_TEXTS = ["0", "00", "0.0", " 0", "-0.00", "FALSE", "false ", "", None] * 4
@@ -34,14 +35,11 @@ def odd_tables(seed=0):
         "pfe_log": log_rows(rng, 2500),
         "work_state": work_state_rows(rng, 60),
         "customer_instances": [
-            (instance, rng.choice(["Site", "Other", "site", None]), rng.choice([1, 2, 3, None]), "Co")
+            (instance, rng.choice(ORIGINS), rng.choice([1, 2, 3, None]), "Co")
             for instance in [*INSTANCES[1:], "idle"]
         ],
         "export_lines": export_lines(rng),
-        "impact_reviews": [
-            (number, *_with_nulls(rng, (rng.choice(INSTANCES), _day(rng).date(), rng.random() < 0.3)))
-            for number in range(120)
-        ],
+        "impact_reviews": [(number, *_with_nulls(rng, _review(rng))) for number in range(120)],
         "datacenters": [
             ("d1", "Site", "west"),
             ("d1", "Site", "west"),
@@ -67,13 +65,15 @@ def log_rows(rng, size):
     for _ in range(size):
         ts = _day(rng) + timedelta(minutes=rng.choice(MINUTES), microseconds=rng.choice([0, 0, 1]))
         instance, request_type = _skewed(rng, INSTANCES), _skewed(rng, REQUEST_TYPES)
-        in_trouble = ts >= INCIDENT - timedelta(days=1) and len(instance + request_type) in (3, 4, 7)
+        in_target = ts >= INCIDENT - timedelta(days=1)
+        in_trouble = in_target and len(instance + request_type) in (3, 4, 7)
         failing = rng.random() < (0.8 if in_trouble else 0.2)
         status = rng.choice([400, 500, 500, 503, 700] if failing else [0, 200, 200, 399])
         count = rng.choice([-2, 0, 1, 1, 2, 3, 9, 10, 10, 50, 99])
         latency = rng.choice([-1, 0, 0.25, 0.5, 1, 1, 2, 2, 2, 64]) * (8 if in_trouble else 1)
         fields = (_skewed(rng, DCS), ts, instance, request_type, status, count)
-        fields = _with_nulls(rng, (*fields, max(count, 1) * latency, rng.choice([-1, 0, 8 * count])))
+        size_sum = rng.choice([-1, 0, 8 * count])
+        fields = _with_nulls(rng, (*fields, max(count, 1) * latency, size_sum))
         for _ in range(rng.choice([1] * 15 + [2, 3])):
             delay = timedelta(hours=rng.choice([1] * 10 + [-3, 0, 2, 3, 24, 25, 900]))
             rows.append((*fields, ts.replace(minute=0, microsecond=0) + delay))
@@ -92,7 +92,7 @@ def work_state_rows(rng, size):
 
 def export_lines(rng):
     files = {
-        ("customers", "plain.csv"): ["Instance Name,Datacenter Label", "a,Zürich", ",x", "", "idle,"],
+        ("customers", "plain.csv"): ["Instance Name,Datacenter Label", "a,Köln", ",x", "", "idle,"],
         ("customers", "turned.csv"): [
             'Customer Id,"Datacenter Label",Instance Name\r',
             '7,"Hall ""B"", east",ab\r',
@@ -132,6 +132,10 @@ def _damaged(rng, values):
     return rng.choice([line] * 15 + [f"{line}\r"] * 5 + damage)
 
 
+def _review(rng):
+    return rng.choice(INSTANCES), _day(rng).date(), rng.random() < 0.3
+
+
 def _day(rng):
     compared = 7 * rng.choice([0, *range(9)]) + rng.randrange(2)
     return INCIDENT - timedelta(days=rng.choice([compared, compared, 2, rng.randrange(66)]))

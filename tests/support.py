@@ -19,8 +19,15 @@ from faultscope.sources.tables import LOADED_LOG_SCHEMA, SCHEMAS, table_path
 
 INCIDENT = datetime(2024, 3, 12)
 
-_ARROW_TYPES = {"int": pa.int32(), "bigint": pa.int64(), "timestamp_ntz": pa.timestamp("us")}
-_ARROW_TYPES["date"] = pa.date32()
+# The tests are thousands of tiny jobs, which the optimising compiler only slows down.
+_QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
+_ARROW_TYPES = {
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "date": pa.date32(),
+    "timestamp_ntz": pa.timestamp("us"),
+}
 _DUCKDB_TYPES = {
     "string": "VARCHAR",
     "int": "INTEGER",
@@ -36,8 +43,7 @@ def local_session():
         session_builder()
         .master("local[*]")
         .config("spark.driver.memory", "6g")
-        # The tests are thousands of tiny jobs, which the optimising compiler only slows down.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.driver.extraJavaOptions", _QUICK_START_JVM)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.ui.showConsoleProgress", "false")
@@ -136,7 +142,9 @@ def assert_rows(result, expected, tolerance=1e-9):
             return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=tolerance)
         return got == wanted
 
-    actual, expected = (rows if isinstance(rows, list) else rows.collect() for rows in (result, expected))
+    actual, expected = (
+        rows if isinstance(rows, list) else rows.collect() for rows in (result, expected)
+    )
     doubles = {at for row in actual for at, value in enumerate(row) if isinstance(value, float)}
 
     def order(row):

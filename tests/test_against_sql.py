@@ -17,7 +17,8 @@ def comparisons(request, spark, data_dirs):
         job, statement = JOBS[name]
         assert_matches_sql(job(spark, data_dirs[data]), statement, data_dirs[data])
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    items = request.session.items
+    selected = [item.callspec.params for item in items if item.module is request.module]
     with ThreadPoolExecutor(4) as pool:
         yield {(case["name"], case["data"]): pool.submit(compare, **case) for case in selected}
         pool.shutdown(cancel_futures=True)

@@ -122,7 +122,8 @@ def test_the_forecast_ignores_the_held_out_week_and_a_past_incident(spark):
 
 
 def test_a_log_without_errors_has_no_joint_distance(spark):
-    rows = usable_rows(frame(spark, [log_row(day, 10 + day, time=day * day + 1) for day in range(9)]))
+    log = frame(spark, [log_row(day, 10 + day, time=day * day + 1) for day in range(9)])
+    rows = usable_rows(log)
     result = joint_outlier_scores(rows, INCIDENT.date()).select("training_days", "distance")
     assert_rows(result, [(7, None), (7, None)])
 
@@ -173,8 +174,11 @@ def test_planted_causes_are_found_and_their_shadows_are_not(spark):
         # Only the failing datacenter serves 'local', so that type looks just as bad.
         for kind in ["pay", "refund", "list", "view", "edit", *(["local"] if dc == "d0" else [])]:
             broken = dc == "d0" or kind in ("pay", "refund") or 100 <= number < 110
-            series.append((dc, f"i{number}", kind, int(rng.random() < (0.95 if broken else 0.02)), True))
-    schema = "dc string, instance string, request_type string, anomaly_adj int, total_in_stat boolean"
+            flagged = rng.random() < (0.95 if broken else 0.02)
+            series.append((dc, f"i{number}", kind, int(flagged), True))
+    schema = (
+        "dc string, instance string, request_type string, anomaly_adj int, total_in_stat boolean"
+    )
     owners = [(f"i{n}", None, n // 10, f"Customer {n // 10}") for n in range(195)]
     interfaces = [("pay", "billing"), ("pay", "billing"), ("refund", "billing"), ("list", None)]
 

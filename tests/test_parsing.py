@@ -19,7 +19,7 @@ ACCEPTED = {
     f"NA,{TS},Zürich ,null,200.0,007,-1,0.5\r": ("NA", MOMENT, "Zürich ", "null", 200, 7, -1, 0.5),
     f'"d,1","{TS}","""",a"b,"404",1,2,""': ("d,1", MOMENT, '"', 'a"b', 404, 1, 2, None),
     ",,,,,,,": (None,) * 8,
-    f"\x85,,,,-2147483648,{2**63 - 1},,": ("\x85", None, None, None, -(2**31), 2**63 - 1, None, None),
+    f"\x85,,,,{-(2**31)},{2**63 - 1},0,0": ("\x85", None, None, None, -(2**31), 2**63 - 1, 0, 0),
     ',,,"' + 'x"",' * 50_000 + '",,,,': (None, None, None, 'x",' * 50_000, None, None, None, None),
 }
 REJECTED = {
@@ -44,9 +44,9 @@ REJECTED = {
 }
 
 
-def raw_lines(spark, **files):
+def raw_lines(spark, feed, **files):
     rows = [
-        (name, number, "feed", text.encode("latin-1"))
+        (name, number, feed, text.encode("latin-1"))
         for name, texts in files.items()
         for number, text in enumerate(texts, start=1)
         if text is not None
@@ -55,12 +55,13 @@ def raw_lines(spark, **files):
 
 
 def test_well_formed_log_lines_are_typed(spark):
-    parsed = parsing.parse_log_lines(raw_lines(spark, log=ACCEPTED)).where(parsing.IS_ACCEPTED)
+    lines = raw_lines(spark, "pfe", log=ACCEPTED)
+    parsed = parsing.parse_log_lines(lines).where(parsing.IS_ACCEPTED)
     assert_rows(parsed.select(*LOG_KEYS, *LOG_MEASURES), list(ACCEPTED.values()))
 
 
 def test_other_log_lines_are_rejected_for_their_first_fault(spark):
-    parsed = parsing.parse_log_lines(raw_lines(spark, log=["", "\r", *REJECTED]))
+    parsed = parsing.parse_log_lines(raw_lines(spark, "pfe", log=["", "\r", *REJECTED]))
     expected = [(line.removesuffix("\r"), reason) for line, reason in REJECTED.items()]
     assert_rows(parsing.rejected(parsed).select("line_text", "reason"), expected)
 
@@ -68,13 +69,15 @@ def test_other_log_lines_are_rejected_for_their_first_fault(spark):
 def test_customer_lines_follow_their_own_header(spark):
     lines = raw_lines(
         spark,
+        "customers",
         usual=["Instance Name,Datacenter Label", "a,x", ",x", "a,x,y", "b,"],
         turned=['"Datacenter Label",Id,Instance Name\r', "y,1,a\r"],
         misnamed=["Instance Name,datacenter label", "a,x"],
         headless=[None, "a,x"],
     )
     parsed = parsing.parse_customer_lines(lines)
-    accepted = parsing.with_listings(parsed.where(parsing.IS_ACCEPTED).select("instance", "dc_origin"))
+    listed = parsing.with_listings(parsed.where(parsing.IS_ACCEPTED))
+    accepted = listed.select("instance", "dc_origin", "listings")
     assert_rows(accepted, [("a", "x", 2), ("a", "y", 2), ("b", None, 1)])
     assert_rows(
         parsing.rejected(parsed).select("file_name", "reason"),

@@ -6,12 +6,12 @@ import pytest
 
 from faultscope import Settings
 from faultscope.operators.metrics import VOLUME
-from faultscope.operators.parsing import feed_lines, parse_log_lines
+from faultscope.operators.parsing import parse_log_lines
 from faultscope.operators.prepare import compared_rows
 from faultscope.operators.profile import series_profile
 from faultscope.settings import SERIES_KEYS
-from faultscope.sources.tables import read_table
-from tests.support import INCIDENT
+from faultscope.sources.tables import read_parquet, read_table
+from tests.support import INCIDENT, frame, log_row
 
 
 @pytest.fixture
@@ -50,9 +50,17 @@ def test_one_band_reads_only_its_columns_and_days(plan_of, rows):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(ts,2024-03-11", plan)
 
 
+def test_a_log_partitioned_by_day_is_pruned_to_the_compared_days(plan_of, spark, folder):
+    log = frame(spark, [log_row(back) for back in range(10)])
+    log.selectExpr("*", "date(ts) AS log_date").write.partitionBy("log_date").parquet(folder)
+    rows = compared_rows(read_parquet(spark, folder, "simple_log"))
+    assert re.search("PartitionFilters: .*2024-03-11", plan_of(rows))
+    assert rows.count() == 4
+
+
 def test_lines_are_split_once_and_after_redeliveries_are_gone(plan_of, spark, data_dirs):
-    lines = feed_lines(read_table(spark, data_dirs["sample"], "export_lines"), "pfe")
+    lines = read_table(spark, data_dirs["sample"], "export_lines").distinct()
     plan = plan_of(parse_log_lines(lines))
     assert plan.count("regexp_extract_all") == 1
     assert len(shuffle_keys(plan)) == 1
-    assert re.search(r"PushedFilters: .*EqualTo\(feed,pfe\)", plan)
+    assert re.search(r"PushedFilters: .*In\(feed, ", plan)

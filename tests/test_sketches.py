@@ -7,8 +7,7 @@ from fractions import Fraction
 import pytest
 
 from faultscope.operators import sketches
-from faultscope.operators.combine import stack
-from faultscope.operators.prepare import usable_rows
+from faultscope.operators.prepare import stacked_rows
 from faultscope.plans import shared_sql as sql
 from faultscope.plans.sketches import (
     APPROX_TOP_ERROR_SERIES_SQL,
@@ -92,6 +91,6 @@ def test_affected_instances_are_within_five_percent(spark, dirs, folder, data):
 
 
 def test_heavy_series_are_exact_even_when_counters_collide(spark, data_dirs):
-    rows = usable_rows(stack(read_logs(spark, data_dirs["sample"])))
+    rows = stacked_rows(read_logs(spark, data_dirs["sample"]))
     found = sketches.top_error_series(rows, Fraction(1, 500), counters=8)
     assert_matches_sql(found, APPROX_TOP_ERROR_SERIES_SQL, data_dirs["sample"])

@@ -63,7 +63,8 @@ def test_the_slower_of_two_writers_fails(spark, folder):
 
 
 def test_text_survives_publishing_as_csv(spark, folder):
-    texts = [None, "", " ", " a ", "NA", "null", 'é,"x"', "a\\", '\\"', "#x", "a\nb", "a\r\nb", "\r", '""']
+    texts = [None, "", " ", " a ", "NA", "null", 'é,"x"', '""', "a\\", '\\"', "#x"]
+    texts += ["a\nb", "a\r\nb", "\r"]
     rows = [(text, number / 3 if text else None, text) for number, text in enumerate(texts)]
     written = frame(spark, rows, "first string, number double, last string")
     assert_rows(publish({"Texts": written}, folder, "csv").read("Texts"), rows)

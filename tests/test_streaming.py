@@ -5,6 +5,7 @@ from datetime import timedelta
 
 import pytest
 
+from faultscope import Settings
 from faultscope.plans import streams
 from faultscope.sinks.table import Batch
 from faultscope.sources.tables import RAW_LINES_SCHEMA, WORK_STATE_SCHEMA
@@ -65,7 +66,8 @@ def test_a_stream_resumes_from_a_half_committed_batch(spark, shuffled_dir, folde
 
 
 def deliver(job, number, *tables, **schema):
-    job.apply(job.prepare(*(frame(job.spark, rows, **schema) for rows in tables)), Batch("test", number))
+    arrivals = [frame(job.spark, rows, **schema) for rows in tables]
+    job.apply(job.prepare(*arrivals), Batch("test", number))
     return job.result()
 
 
@@ -94,9 +96,10 @@ def test_a_late_partner_reaches_across_midnight_and_both_ends_count(spark, folde
 
 def test_an_alert_that_later_rows_overturn_is_withdrawn(spark, folder):
     job = BandAlertsJob(spark, folder)
-    job.store_bands(frame(spark, [log_row(7)]), INCIDENT.date())
+    job.store_bands(frame(spark, [log_row(7)]), Settings(incident_day=INCIDENT.date()))
     alerts = deliver(job, 0, [log_row(0, 1, time=4, status=500)])
-    assert_rows(alerts.select("metric", "observed", "band_max"), [("total_time", 4, 2), ("error_rate", 1, 0)])
+    expected = [("total_time", 4, 2), ("error_rate", 1, 0)]
+    assert_rows(alerts.select("metric", "observed", "band_max"), expected)
     assert deliver(job, 1, [log_row(0, 200, minute=604)]).count() == 0
 
 

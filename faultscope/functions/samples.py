@@ -10,6 +10,11 @@ def sorted_sample(value: str) -> str:
     return f"sort_array(collect_list({value}))"
 
 
+def pooled_sample(sample: str) -> str:
+    """Aggregate a group's samples into one."""
+    return f"sort_array(flatten(collect_list({sample})))"
+
+
 def percentile(sample: str, percent: int | str) -> str:
     """The exact, linearly interpolated percentile; null for an empty sample."""
     hundredths = f"((size({sample}) - 1) * {percent})"

@@ -27,6 +27,11 @@ class Metric:
     short_floor: float = 0.0
     cap: float | None = None
 
+    @property
+    def sample(self) -> str:
+        """The column that holds a period's sorted bucket values."""
+        return f"{self.name}_sample"
+
 
 VOLUME = Metric("total", "request_count")
 LATENCY = Metric("total_time", "time_sum", "request_count", by_bucket=True, floor=BAND_FLOOR)

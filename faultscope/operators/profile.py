@@ -11,7 +11,12 @@ from pyspark.sql import DataFrame
 
 from faultscope.functions.arithmetic import named, ratio, sums
 from faultscope.functions.clock import period_label
-from faultscope.functions.samples import percentile, sorted_sample, standard_deviation
+from faultscope.functions.samples import (
+    percentile,
+    pooled_sample,
+    sorted_sample,
+    standard_deviation,
+)
 from faultscope.operators.metrics import LATENCY, REPORTED_METRICS, SUCCESS_LATENCY, Metric
 from faultscope.operators.prepare import (
     IS_ERROR,
@@ -39,26 +44,31 @@ def series_profile(
 
 
 def period_sums(
-    rows: DataFrame, keys: Sequence[str], metrics: Sequence[Metric], count_activity: bool = False
+    rows: DataFrame,
+    keys: Sequence[str],
+    metrics: Sequence[Metric],
+    count_activity: bool = False,
+    period: str = "weeks_back",
 ) -> DataFrame:
-    """Sum compared rows per series and period, with a sorted sample for each bucket metric.
+    """Sum rows per series and ``period``, with a sorted sample for each bucket metric.
 
     ``count_activity`` adds ``activity``, the number of distinct pairs of bucket and status.
     """
-    period = [*keys, "weeks_back"]
     measures = list(_MEASURES)
     if count_activity:
-        by_status = status_buckets(rows, period).repartition(*keys)
+        by_status = status_buckets(rows, [*keys, period]).repartition(*keys)
         rows = with_outcome(by_status).selectExpr("*", "1L AS activity")
         measures.append("activity")
-    samples = {
-        f"{metric.name}_sample": sorted_sample(bucket_value(metric))
-        for metric in metrics
-        if metric.by_bucket
-    }
+    samples = {m.sample: sorted_sample(bucket_value(m)) for m in metrics if m.by_bucket}
     if samples:
-        rows = rows.groupBy(*period, "bucket_start").agg(*sums(*measures)).repartition(*keys)
-    return rows.groupBy(*period).agg(*sums(*measures), *named(**samples))
+        rows = rows.groupBy(*keys, period, "bucket_start").agg(*sums(*measures)).repartition(*keys)
+    return rows.groupBy(*keys, period).agg(*sums(*measures), *named(**samples))
+
+
+def pool_periods(parts: DataFrame, keys: Sequence[str], metrics: Sequence[Metric]) -> DataFrame:
+    """Put :func:`period_sums` of single days together into those of each ``weeks_back``."""
+    samples = {m.sample: pooled_sample(m.sample) for m in metrics if m.by_bucket}
+    return parts.groupBy(*keys, "weeks_back").agg(*sums(*_MEASURES), *named(**samples))
 
 
 def profile_periods(
@@ -138,12 +148,12 @@ def _in_history(value: str) -> str:
 
 def _period_value(metric: Metric, percent: int | str) -> str:
     if metric.by_bucket:
-        return percentile(f"{metric.name}_sample", percent)
+        return percentile(metric.sample, percent)
     return ratio(metric.amount, metric.per) if metric.per else f"double({metric.amount})"
 
 
 def _pooled_history(metric: Metric) -> str:
     """Pool a metric's history: one sample, or raw sums divided once so equal rates are equal."""
     if metric.by_bucket:
-        return f"sort_array(flatten(collect_list({_in_history(f'{metric.name}_sample')})))"
+        return pooled_sample(_in_history(metric.sample))
     return ratio(f"sum({_in_history(metric.amount)})", f"sum({_in_history(metric.per or '1')})")

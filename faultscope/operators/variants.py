@@ -1,4 +1,4 @@
-"""The report under other days, cutoffs and parameters. Variants share one pass over the log."""
+"""The report under other days, cutoffs and parameters."""
 
 from collections.abc import Sequence
 from dataclasses import replace
@@ -16,7 +16,7 @@ from faultscope.operators.detail import anomaly_detail, judge
 from faultscope.operators.flags import with_flags, with_significance
 from faultscope.operators.metrics import REPORTED_METRICS
 from faultscope.operators.prepare import compared_rows, latest_day, usable_rows, with_incident_day
-from faultscope.operators.profile import period_sums, profile_periods, series_profile
+from faultscope.operators.profile import period_sums, pool_periods, profile_periods, series_profile
 from faultscope.operators.summary import instance_scores
 from faultscope.runtime import checkpoint, run_together
 from faultscope.settings import DEFAULTS, SERIES_KEYS, Settings
@@ -33,19 +33,22 @@ def scores_by_day(
 ) -> DataFrame:
     """Score every instance once for each incident day; later rows play no role in a day's score.
 
-    A row goes to the incident days that compare its date, which is two in any week.
+    The log is summed once per series and day. Only those sums are then handed to the incident
+    days that compare them, two in any week, and that needs no further shuffle.
     """
-    days = ", ".join(f"DATE '{day}'" for day in sorted(set(incident_days)))
-    oldest = min(compared_days(min(incident_days)))
+    keys, variant_keys = settings.series_keys, ["incident_day", *settings.series_keys]
+    oldest, newest = min(compared_days(min(incident_days))), max(incident_days)
+    rows = usable_rows(log).where(F.col("log_date").between(oldest, newest))
     offset = "datediff(incident_day, log_date)"
-    rows = (
-        usable_rows(log)
-        .where(f"log_date >= DATE '{oldest}' AND log_date <= DATE '{max(incident_days)}'")
-        .selectExpr("*", f"explode(array({days})) AS incident_day")
+    days = (
+        period_sums(rows, keys, REPORTED_METRICS, period="log_date")
+        .withColumn("incident_day", F.explode(F.lit(sorted(set(incident_days)))))
         .where(is_compared(offset))
-        .selectExpr("*", f"int({offset} div 7) AS weeks_back")
+        .selectExpr("*", f"{offset} div 7 AS weeks_back")
     )
-    judged = _judge_variants(rows, "incident_day", settings)
+    periods = pool_periods(days, variant_keys, REPORTED_METRICS)
+    profile = profile_periods(periods, variant_keys, REPORTED_METRICS, settings.percentile)
+    judged = _judge_variants(profile, "incident_day", settings)
     return instance_scores(judged, ["incident_day", *settings.parent_keys])
 
 
@@ -55,7 +58,10 @@ def restated_scores(log: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     rows = compared_rows(log, settings)
     is_late = f"loaded_at > DATE '{settings.incident_day}' + 1"
     runs = f"explode(if({is_late}, array('final'), array('early', 'final'))) AS run"
-    judged = _judge_variants(rows.selectExpr("*", runs), "run", settings)
+    profile = series_profile(
+        rows.selectExpr("*", runs), ["run", *settings.series_keys], percent=settings.percentile
+    )
+    judged = _judge_variants(profile, "run", settings)
     flags = judged.groupBy(*settings.series_keys).agg(
         *named(
             early="max(if(run = 'early', anomaly_adj, NULL))",
@@ -129,7 +135,7 @@ def sensitivity_sweep(
     return combinations.join(counts, grid, "left").fillna(0)
 
 
-def _judge_variants(rows: DataFrame, variant: str, settings: Settings) -> DataFrame:
-    profile = series_profile(rows, [variant, *settings.series_keys], percent=settings.percentile)
+def _judge_variants(profile: DataFrame, variant: str, settings: Settings) -> DataFrame:
+    """Judge each variant's share of a profile against its own full depth and largest volumes."""
     profile = with_variant_value(checkpoint(profile), variant, "full_depth", "max(depth)")
     return judge(profile, settings, scope=[variant])

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faultscope.functions.clock import compared_days
 from faultscope.operators import buckets
-from faultscope.sinks.table import Batch, StoredTable, partition_day
+from faultscope.sinks.table import Batch, StoredTable
 
 
 class BucketStore:
@@ -29,7 +29,7 @@ class BucketStore:
         """Find a log's last day from the partitions' names, without reading a row."""
         prefix = self.table.partition(log_name, "")
         stored = (name for name in self.table.partitions() if name.startswith(prefix))
-        return max(map(partition_day, stored), default=None)
+        return max((date.fromisoformat(name.removeprefix(prefix)) for name in stored), default=None)
 
     def as_log(self, log_name: str, incident_day: date | None = None) -> DataFrame:
         """Read only the days that a report compares. They give the same report as the raw log."""

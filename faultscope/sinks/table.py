@@ -1,10 +1,10 @@
 """Parquet tables that change one whole batch at a time."""
 
 from collections.abc import Callable, Collection, Sequence
-from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from faultscope.runtime import unique_name
 from faultscope.sinks.commits import Commit, Folder
@@ -48,10 +48,12 @@ class StoredTable:
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """Name the partitions that ``rows`` fall into."""
-        if not self._partition_by:
-            return {self.partition()}
-        values = rows.select(self._partition_by).distinct().collect()
-        return {self.partition(*value) for value in values}
+        distinct = rows.select(self._partition_by).distinct()
+        return {name for (name,) in distinct.select(self._partition_name()).collect()}
+
+    def within(self, rows: DataFrame, partitions: Collection[str]) -> DataFrame:
+        """Keep the rows that fall into ``partitions``."""
+        return rows.where(self._partition_name().isin(*partitions))
 
     def pending(self, *batches: Batch) -> list[Batch]:
         """Return those of ``batches`` that have not been applied."""
@@ -97,6 +99,13 @@ class StoredTable:
             rows = rows.join(self._read(current, self.partitions_of(rows)), list(keys), "left_anti")
         self._write(current, rows, (), ())
 
+    def _partition_name(self) -> Column:
+        levels = (
+            F.expr(f"'{column}=' || coalesce(string({column}), '{_NULL_PARTITION}')")
+            for column in self._partition_by
+        )
+        return F.concat_ws("/", *levels)
+
     def _read(self, commit: Commit, partitions: Collection[str] | None) -> DataFrame:
         paths = [
             f"{self._folder.path}/{write}/{partition}"
@@ -137,10 +146,5 @@ class StoredTable:
         self._folder.commit(current, {"partitions": partitions, "applied": applied})
 
 
-def partition_day(partition: str) -> date:
-    """Read the date that a partition's name ends with."""
-    return date.fromisoformat(partition.rpartition("=")[2])
-
-
 def _applied(commit: Commit, batch: Batch) -> bool:
     return commit.content.get("applied", {}).get(batch.source, -1) >= batch.number

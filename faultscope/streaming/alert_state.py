@@ -7,7 +7,7 @@ from faultscope.operators.combine import union_all
 from faultscope.operators.prepare import usable_rows
 from faultscope.runtime import materialize
 from faultscope.settings import FAILING_ERROR_SHARE, HEALTHY_ERROR_SHARE
-from faultscope.sinks.table import Batch, partition_day
+from faultscope.sinks.table import Batch
 from faultscope.streaming.job import StreamJob
 
 _BUCKET = ("instance", "bucket_start", "log_date")
@@ -100,8 +100,7 @@ class AlertStateJob(StreamJob):
         redone = self.buckets.read(days).join(rewinds, "instance").where("log_date >= rewind_to")
         marks = self.marks.read().join(rewinds, "instance", "left")
         walked = walk_buckets(redone, marks.where("log_date < rewind_to"))
-        kept = marks.where(f"log_date >= DATE '{partition_day(min(touched))}'")
-        kept = kept.where("rewind_to IS NULL OR log_date < rewind_to")
+        kept = self.marks.within(marks, days).where("rewind_to IS NULL OR log_date < rewind_to")
         self.marks.replace(union_all([kept, walked]), batch, partitions=days)
         self.alerts.replace(alerts_of(self.marks.read()), batch)
 

@@ -1,16 +1,14 @@
 """Pair the server errors of the PFE log with those that the Simple log saw at about that time."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from faultscope.functions.arithmetic import named, sums
 from faultscope.functions.clock import minute_number
 from faultscope.operators.combine import union_all
 from faultscope.operators.prepare import stacked_rows
+from faultscope.runtime import checkpoint
 from faultscope.settings import SERVER_ERROR_STATUS
-from faultscope.sinks.table import Batch, partition_day
+from faultscope.sinks.table import Batch
 from faultscope.streaming.job import StreamJob
 
 REACH_MINUTES = 5
@@ -84,15 +82,14 @@ class PairingJob(StreamJob):
         )
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
+        # Server errors are a small part of a batch, so it pays to pick them out only once.
+        rows = checkpoint(rows)
         self.errors.merge(rows, _add_errors, batch)
-        reached = f"explode(array(date(ts - {_REACH}), date(ts + {_REACH}))) AS log_date"
-        changed = self.pairs.partitions_of(rows.selectExpr(reached))
-        days = [partition_day(name) for name in changed]
-        nearby = {
-            self.errors.partition(day + timedelta(step)) for day in days for step in (-1, 0, 1)
-        }
-        pairs = pair_errors(self.errors.read(nearby)).where(F.col("log_date").isin(days))
-        self.pairs.replace(pairs, batch, partitions=changed)
+        days = rows.selectExpr(f"explode(array(date(ts - {_REACH}), date(ts + {_REACH}))) AS day")
+        changed = self.pairs.partitions_of(days.selectExpr("day AS log_date"))
+        neighbours = days.selectExpr("explode(array(day - 1, day, day + 1)) AS log_date")
+        pairs = pair_errors(self.errors.read(self.errors.partitions_of(neighbours)))
+        self.pairs.replace(self.pairs.within(pairs, changed), batch, partitions=changed)
 
     def result(self) -> DataFrame:
         return self.pairs.read().drop("log_date")

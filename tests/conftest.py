@@ -1,26 +1,25 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
+from unittest.mock import patch
 
 import pytest
 
+from faultscope.sinks.commits import Folder
 from tests.odd_tables import odd_tables, write_tables
-from tests.support import local_session
+from tests.support import local_session, stoppable
 
 
 @pytest.fixture(scope="session")
 def spark():
-    return local_session()
+    with patch.object(Folder, "commit", stoppable(Folder.commit)):
+        yield local_session()
 
 
 @pytest.fixture(scope="session")
-def data_root():
-    return os.environ["TEST_DATA_DIR"]
-
-
-@pytest.fixture(scope="session")
-def data_dirs(data_root, tmp_path_factory):
+def data_dirs(tmp_path_factory):
     """Three data folders: a realistic one, an awkward one and one without rows."""
     return {
-        "sample": f"{data_root}/sf0.01",
+        "sample": f"{os.environ['TEST_DATA_DIR']}/sf0.01",
         "odd": write_tables(tmp_path_factory.mktemp("odd"), **odd_tables()),
         "empty": write_tables(tmp_path_factory.mktemp("empty")),
     }
@@ -29,3 +28,27 @@ def data_dirs(data_root, tmp_path_factory):
 @pytest.fixture
 def folder(tmp_path):
     return str(tmp_path / "output")
+
+
+@pytest.fixture(scope="module")
+def running_cases():
+    with ThreadPoolExecutor(5) as pool:
+        yield pool, {}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def side_by_side(request, running_cases):
+    """Run ``check(**parameters)`` for a parametrized test, several of its cases at a time.
+
+    No single case can keep Spark busy. The first one starts all, and each waits for its own.
+    """
+    pool, cases = running_cases
+
+    def run(check):
+        for item in request.session.items:
+            if item.function is request.function and item not in cases:
+                cases[item] = pool.submit(check, **item.callspec.params)
+        cases[request.node].result()
+
+    return run

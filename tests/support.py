@@ -6,7 +6,6 @@ from contextlib import contextmanager
 from datetime import datetime, timedelta
 from itertools import count
 from pathlib import Path
-from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -14,11 +13,12 @@ import pytest
 
 from faultscope.cli import folder_jobs
 from faultscope.runtime import session_builder
-from faultscope.sinks.commits import Folder
 from faultscope.sources.tables import LOADED_LOG_SCHEMA, SCHEMAS, table_path
 
 INCIDENT = datetime(2024, 3, 12)
 
+_STOPS = {}
+
 # The tests are thousands of tiny jobs, which the optimising compiler only slows down.
 _QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
@@ -92,18 +92,27 @@ def by(result, *keys):
 
 
 @contextmanager
-def stopped_at_commit(number):
-    """Stop the enclosed run at its ``number``-th commit, after that commit's data is written."""
-    commit, calls = Folder.commit, count(1)
-
-    def commit_or_stop(*arguments):
-        if next(calls) == number:
-            raise RuntimeError("stopped for the test")
-        commit(*arguments)
-
-    with patch.object(Folder, "commit", commit_or_stop):
+def stopped_at_commit(folder, number):
+    """Stop the enclosed run at its ``number``-th commit in ``folder``, with the data written."""
+    calls = count(1)
+    _STOPS[folder] = lambda: next(calls) == number
+    try:
         with pytest.raises(Exception, match="stopped for the test"):
             yield
+    finally:
+        del _STOPS[folder]
+
+
+def stoppable(commit):
+    """Wrap ``Folder.commit`` so that it obeys :func:`stopped_at_commit`."""
+
+    def commit_or_stop(folder, *arguments):
+        for path, is_due in list(_STOPS.items()):
+            if folder.path.startswith(path) and is_due():
+                raise RuntimeError("stopped for the test")
+        commit(folder, *arguments)
+
+    return commit_or_stop
 
 
 def jobs_with_sql():

@@ -1,7 +1,5 @@
 """Every job that has a SQL statement returns the same columns, types and rows as it."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from tests.support import assert_matches_sql, jobs_with_sql
@@ -9,22 +7,11 @@ from tests.support import assert_matches_sql, jobs_with_sql
 JOBS = jobs_with_sql()
 
 
-@pytest.fixture(scope="module")
-def comparisons(request, spark, data_dirs):
-    """Run the selected comparisons a few at a time, since no single one can keep Spark busy."""
-
-    def compare(name, data):
+@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("data", ["sample", "odd", "empty"])
+def test_job_matches_its_sql(spark, data_dirs, side_by_side, name, data):
+    def check(name, data):
         job, statement = JOBS[name]
         assert_matches_sql(job(spark, data_dirs[data]), statement, data_dirs[data])
 
-    items = request.session.items
-    selected = [item.callspec.params for item in items if item.module is request.module]
-    with ThreadPoolExecutor(4) as pool:
-        yield {(case["name"], case["data"]): pool.submit(compare, **case) for case in selected}
-        pool.shutdown(cancel_futures=True)
-
-
-@pytest.mark.parametrize("name", JOBS)
-@pytest.mark.parametrize("data", ["sample", "odd", "empty"])
-def test_job_matches_its_sql(comparisons, name, data):
-    comparisons[name, data].result()
+    side_by_side(check)

@@ -82,7 +82,7 @@ def test_readers_see_the_earlier_edition_until_every_dataset_is_written(spark, f
 
 
 def test_the_report_finishes_after_a_stop_with_headers_and_in_key_order(spark, data_dirs, folder):
-    with stopped_at_commit(1):
+    with stopped_at_commit(folder, 1):
         report.report_publish(spark, data_dirs["odd"], folder)
     result = report.report_publish(spark, data_dirs["odd"], folder)
 
@@ -98,7 +98,7 @@ def test_the_report_finishes_after_a_stop_with_headers_and_in_key_order(spark, d
 
 def test_ingesting_again_adds_only_what_a_stop_left_out(spark, data_dirs, folder):
     data_dir = data_dirs["odd"]
-    with stopped_at_commit(2):
+    with stopped_at_commit(folder, 2):
         ingest.request_log_ingest(spark, data_dir, folder)
     accepted = ingest.request_log_ingest(spark, data_dir, folder)
     assert_matches_sql(accepted, ingest.REQUEST_LOG_INGEST_SQL, data_dir)
@@ -127,7 +127,7 @@ def test_deliveries_merge_once_and_leave_other_days_alone(spark, folder):
     stored.merge_deliveries(table, log, [day(2), day(1)])
     untouched = files_of(table, day(1))
 
-    with stopped_at_commit(1):
+    with stopped_at_commit(folder, 1):
         stored.merge_deliveries(table, log, [day(0)])
     stored.merge_deliveries(table, log, [day(1), day(0)])
     stored.merge_deliveries(table, log, [day(0)])
@@ -140,7 +140,7 @@ def test_deliveries_merge_once_and_leave_other_days_alone(spark, folder):
 def test_a_backfill_continues_after_a_stop_and_a_rerun_replaces_one_day(spark, folder):
     log = frame(spark, [log_row(back) for back in (0, 1, 2, 7, 8, 9)])
     history = stored.score_history(spark, folder)
-    with stopped_at_commit(2):
+    with stopped_at_commit(folder, 2):
         stored.backfill_scores(history, log, [day(0), day(1)], days_per_pass=1)
     finished = files_of(history, day(0))
 

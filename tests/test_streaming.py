@@ -56,13 +56,16 @@ def shuffled_dir(tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", COMMITS)
-def test_a_stream_resumes_from_a_half_committed_batch(spark, shuffled_dir, folder, name):
-    per_batch, before = COMMITS[name]
-    job = getattr(streams, name)
-    with stopped_at_commit(before + 2 * per_batch):
-        job(spark, shuffled_dir, folder)
-    result = job(spark, shuffled_dir, folder)
-    assert_matches_sql(result, getattr(streams, f"{name.upper()}_SQL"), shuffled_dir)
+def test_a_stream_resumes_from_a_half_committed_batch(spark, shuffled_dir, side_by_side, name):
+    def check(name):
+        per_batch, before = COMMITS[name]
+        job, folder = getattr(streams, name), f"{shuffled_dir}/{name}"
+        with stopped_at_commit(folder, before + 2 * per_batch):
+            job(spark, shuffled_dir, folder)
+        result = job(spark, shuffled_dir, folder)
+        assert_matches_sql(result, getattr(streams, f"{name.upper()}_SQL"), shuffled_dir)
+
+    side_by_side(check)
 
 
 def deliver(job, number, *tables, **schema):

@@ -1,6 +1,6 @@
 """Checks of the input, to run before a report is trusted."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -131,6 +131,23 @@ def quality_profile(logs: Mapping[str, DataFrame], customers: DataFrame) -> Data
     )
 
 
+def arrival_completeness(
+    logs: Mapping[str, DataFrame], waits: Sequence[int] = (0, 1, 3, 6, 12, 24, 72, 168)
+) -> DataFrame:
+    """Give the share of each datacenter's requests that is in, ``waits`` hours after their day."""
+    arrived = {
+        f"by_{hours}": f"if(loaded_at <= day_end + INTERVAL {hours} HOURS, request_count, 0)"
+        for hours in waits
+    }
+    rows = stacked_rows(logs).where("request_count > 0")
+    rows = rows.selectExpr("*", "CAST(log_date + 1 AS TIMESTAMP_NTZ) AS day_end")
+    totals = rows.groupBy("log_name", "dc").agg(*sums(**arrived, requests="request_count"))
+    per_wait = ", ".join(
+        f"struct({hours} AS wait_hours, by_{hours} / requests AS arrived_share)" for hours in waits
+    )
+    return totals.selectExpr("log_name", "dc", "requests", f"inline(array({per_wait}))")
+
+
 def request_accounts(logs: Mapping[str, DataFrame], settings: Settings = DEFAULTS) -> DataFrame:
     """Account, per log, for every request between the raw rows and the report's volumes."""
     spark = next(iter(logs.values())).sparkSession

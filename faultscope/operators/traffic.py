@@ -1,12 +1,15 @@
 """Where requests and errors went: daily totals, and shifts between history and the target."""
 
+from datetime import date
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultscope.functions.arithmetic import exact, named, ratio, ratio_or_null, reaches, sums
-from faultscope.operators.prepare import STATUS_CLASS, side_sums, traffic
+from faultscope.functions.clock import is_compared
+from faultscope.operators.prepare import IS_HISTORY, STATUS_CLASS, side_sums, traffic
+from faultscope.operators.work_state import ever_true
 from faultscope.runtime import checkpoint_with
 from faultscope.sources.tables import LOG_MEASURES
 
@@ -67,6 +70,30 @@ def failover_traffic(rows: DataFrame, customers: DataFrame, datacenters: DataFra
     return instances.where("target_row_count > 0").drop("target_row_count")
 
 
+def silent_instances(rows: DataFrame, work_state: DataFrame, incident_day: date) -> DataFrame:
+    """Find the instances that served requests in history and none in the target.
+
+    With a short history they score 0 in the report, although they may be the worst hit of all.
+    The last request and the work state help to tell an outage from a customer who has left.
+    """
+    offset = f"datediff(DATE '{incident_day}', log_date)"
+    served = rows.where(f"request_count > 0 AND log_date <= DATE '{incident_day}'")
+    periods = served.groupBy(
+        "instance", *named(weeks_back=f"if({is_compared(offset)}, {offset} div 7, NULL)")
+    ).agg(*named(requests="sum(request_count)", last_ts="max(ts)"))
+    instances = periods.groupBy("instance").agg(
+        *named(
+            newest_period="min(weeks_back)",
+            depth=f"int(count_if({IS_HISTORY}))",
+            usual_requests=f"avg(requests) FILTER (WHERE {IS_HISTORY})",
+            last_request_at="max(last_ts)",
+        )
+    )
+    states = ever_true(work_state, ["instance"]).selectExpr("instance", "biweek_state AS in_use")
+    silent = instances.where("newest_period > 0").drop("newest_period")
+    return silent.join(states, "instance", "left")
+
+
 def status_mix_shift(rows: DataFrame) -> DataFrame:
     """Measure how far each instance's mix of statuses moved, and name the one that gained most."""
     statuses = side_sums(

@@ -1,4 +1,4 @@
-"""Volume baselines that one odd week cannot distort."""
+"""How good a baseline the earlier weeks are for a series' volume."""
 
 import math
 from datetime import date
@@ -6,9 +6,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from faultscope.functions.arithmetic import exact, named, ratio, ratio_or_null, sums
-from faultscope.functions.samples import percentile, sorted_sample
+from faultscope.functions.samples import mean, percentile, sorted_sample, standard_deviation
+from faultscope.operators.bands import with_bands, with_full_depth
+from faultscope.operators.flags import ADJUSTED_RULES
+from faultscope.operators.metrics import VOLUME
 from faultscope.operators.prepare import IS_HISTORY, IS_TARGET, traffic
-from faultscope.settings import HISTORY_WEEKS, PERIOD_DAYS, SERIES_KEYS
+from faultscope.settings import DEFAULTS, HISTORY_WEEKS, PERIOD_DAYS, SERIES_KEYS, Settings
 
 # Scales a median absolute deviation to the standard deviation of a normal distribution.
 MAD_TO_SIGMA = 1.4826
@@ -35,6 +38,33 @@ def robust_scores(rows: DataFrame, min_depth: int = 3) -> DataFrame:
     )
 
 
+def band_backtest(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Count how often an ordinary week would have left the volume band, by depth of history.
+
+    Each history period takes the place of the target in turn, against a band from the others.
+    """
+    history = traffic(rows.where(IS_HISTORY), *settings.series_keys, "weeks_back")
+    series = history.groupBy(*settings.series_keys).agg(
+        *named(volumes=sorted_sample("double(requests)"), depth="int(count(*)) - 1")
+    )
+    trials = (
+        with_full_depth(series.where("depth > 0"))
+        .selectExpr("*", "posexplode(volumes) AS (left_out, total_target)")
+        .selectExpr("*", "filter(volumes, (_, position) -> position != left_out) AS others")
+        .select("*", *named(total_history=mean("others"), total_sigma=standard_deviation("others")))
+    )
+    judged = with_bands(trials, [VOLUME], settings.band_sigmas)
+    return judged.groupBy("depth").agg(
+        *named(
+            trials="count(*)",
+            above_band="count_if(total_delta_pct > 0)",
+            below_band="count_if(total_delta_pct < 0)",
+            flagged=f"count_if({ADJUSTED_RULES[VOLUME.name]})",
+            false_alarm_rate=f"count_if({ADJUSTED_RULES[VOLUME.name]}) / count(*)",
+        )
+    )
+
+
 def baseline_shifts(rows: DataFrame, incident_day: date, min_weeks: int = 2) -> DataFrame:
     """Split the weeks before the target into the two levels that fit each series' volume best.
 

@@ -84,6 +84,19 @@ LOG_QUALITY_PROFILE_SQL = f"""
     GROUP BY ALL"""
 
 
+def arrival_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how complete a day is some hours after it ends, to choose when to run the report."""
+    return audit.arrival_completeness(read_logs(spark, data_dir))
+
+
+ARRIVAL_COMPLETENESS_SQL = f"""
+    SELECT log_name, dc, sum(request_count)::BIGINT AS requests, wait_hours,
+           sum(if(loaded_at <= log_date + to_hours(24 + wait_hours), request_count, 0)) / requests
+               AS arrived_share
+    FROM (SELECT *, unnest([0, 1, 3, 6, 12, 24, 72, 168]) AS wait_hours FROM {sql.BOTH_LOGS})
+    WHERE request_count > 0 GROUP BY log_name, dc, wait_hours"""
+
+
 def control_sum_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every request between the raw logs and the report, and check the control sum."""
     return audit.request_accounts(read_logs(spark, data_dir))

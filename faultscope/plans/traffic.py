@@ -148,6 +148,52 @@ ROBUST_VOLUME_SCORES_SQL = f"""
     GROUP BY instance, request_type HAVING depth >= 3"""
 
 
+def volume_band_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the volume band's false alarms by judging each history week against the others."""
+    return volume.band_backtest(compared_rows(read_table(spark, data_dir, "simple_log")))
+
+
+VOLUME_BAND_BACKTEST_SQL = f"""
+    WITH weekly AS (SELECT instance, request_type, weeks_back, sum(request_count) AS v
+                    FROM {sql.SIMPLE_ROWS} WHERE weeks_back > 0 GROUP BY ALL),
+    trials AS (
+        SELECT own.v AS target, count(*)::INT AS depth, avg(other.v) AS history,
+               sqrt((depth * sum(other.v * other.v) - sum(other.v) * sum(other.v))
+                    / greatest(depth * (depth - 1), 1)) AS sigma
+        FROM weekly AS own JOIN weekly AS other USING (instance, request_type)
+        WHERE own.weeks_back <> other.weeks_back
+        GROUP BY instance, request_type, own.weeks_back, own.v),
+    judged AS (
+        SELECT *, history + 2 * sigma AS high,
+               if(depth = max(depth) OVER (), greatest(history - 2 * sigma, 0), 0) AS low,
+               history > 0 AND target > high AS above, low > 0 AND target < low AS below
+        FROM trials)
+    SELECT depth, count(*) AS trials, count(*) FILTER (above) AS above_band,
+           count(*) FILTER (below) AS below_band,
+           count(*) FILTER (above AND target >= 2 * high OR below AND target <= low / 2) AS flagged,
+           flagged / count(*) AS false_alarm_rate
+    FROM judged GROUP BY depth"""
+
+
+def silent_instances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List instances that usually work on the incident's weekdays and served nothing this time."""
+    rows = usable_rows(read_table(spark, data_dir, "simple_log"))
+    work_state = read_table(spark, data_dir, "work_state")
+    return traffic.silent_instances(rows, work_state, latest_day(rows))
+
+
+SILENT_INSTANCES_SQL = f"""
+    SELECT instance, depth, usual_requests, last_request_at, in_use
+    FROM (SELECT instance, count(DISTINCT weeks_back)::INT AS depth,
+                 sum(request_count) / depth AS usual_requests
+          FROM {sql.SIMPLE_ROWS} WHERE request_count > 0
+          GROUP BY instance HAVING min(weeks_back) > 0)
+    JOIN (SELECT instance, max(ts) AS last_request_at FROM {sql.usable("simple_log")}
+          WHERE request_count > 0 GROUP BY ALL) USING (instance)
+    LEFT JOIN (SELECT instance, bool_or({sql.indicator("biweek_state")}) AS in_use FROM work_state
+               GROUP BY ALL) USING (instance)"""
+
+
 def baseline_shift_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the week in which each series' volume stepped, making older history a poor baseline."""
     rows = usable_rows(read_table(spark, data_dir, "simple_log"))

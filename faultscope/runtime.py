@@ -16,9 +16,12 @@ CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 # None of these changes a result: every job also runs in a session built elsewhere.
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Split the join of a hot key even where that costs the next step a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A report generates about 140 classes, which the default of 100 would compile for every batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

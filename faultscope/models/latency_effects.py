@@ -42,7 +42,11 @@ def latency_effects(rows: DataFrame, tolerance: float = 0.0009, max_passes: int
 
 
 def _conjugate_gradients(cells: DataFrame, tolerance: float, max_passes: int) -> DataFrame:
-    """Solve for the searched effects, preconditioned by each member's number of cells."""
+    """Solve for the searched effects, preconditioned by each member's number of cells.
+
+    A member's ``gradient`` is its cells' summed residual less its effect, and its ``response`` is
+    how fast that falls as all effects move along ``direction``.
+    """
     gradients = _left_by_instances(cells.withColumnRenamed("centred", "value")).groupBy(*_MEMBER)
     state, _ = materialize(gradients.agg(*sums(cells="1", gradient="leftover")))
     state = state.selectExpr("*", "0D AS effect", "gradient / (cells + 1) AS direction")

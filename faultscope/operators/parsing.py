@@ -85,8 +85,9 @@ def parse_customer_lines(lines: DataFrame) -> DataFrame:
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
-    """List the parsed lines that belong in a quarantine."""
-    return parsed.where(IS_REJECTED).select(*LINE_KEYS, "feed", "reason", "line_text")
+    """List the parsed lines that belong in a quarantine, gathered so as to fill few files."""
+    lines = parsed.where(IS_REJECTED).select(*LINE_KEYS, "feed", "reason", "line_text")
+    return lines.hint("rebalance")
 
 
 def with_listings(customers: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ def incident_timeline(rows: DataFrame, incident_day: date) -> DataFrame:
         ),
         *named(week_bits=f"bit_or(if({IS_HISTORY}, shiftleft(1, weeks_back), 0))"),
     )
+    # Holding a datacenter's 576 steps in one row fills the gaps without a second scan of the log.
     entry = "struct(step, struct(requests, errors, past_requests, past_errors))"
     datacenters = steps.groupBy("dc").agg(
         *named(
@@ -47,6 +48,7 @@ def incident_window(rows: DataFrame) -> DataFrame:
     The best run that ends in a bucket starts where the running excess was lowest. Excess is kept
     as a whole number, multiplied by the instance's history requests, so that ties are real ties.
     """
+    # All of an instance's history falls into one row without a bucket.
     in_target = rows.selectExpr("*", f"if({IS_TARGET}, bucket_start, NULL) AS bucket")
     buckets = side_sums(
         in_target, ["instance", "bucket"], requests="request_count", errors="error_count"

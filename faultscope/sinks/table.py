@@ -44,7 +44,7 @@ class StoredTable:
 
     def partitions(self) -> list[str]:
         """List the stored partitions in name order."""
-        return sorted(self._folder.last_commit().content.get("partitions", {}))
+        return sorted(_partitions(self._folder.last_commit()))
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """Name the partitions that ``rows`` fall into."""
@@ -87,7 +87,7 @@ class StoredTable:
         knows :meth:`partitions_of` these rows already passes them as ``partitions``.
         """
         current = self._folder.last_commit()
-        if partitions is None and current.content.get("partitions"):
+        if partitions is None and _partitions(current):
             partitions = self.partitions_of(rows)
         both = self._read(current, partitions).union(rows.selectExpr(*self._empty.columns))
         self._write(current, combine(both), partitions, batches)
@@ -95,10 +95,39 @@ class StoredTable:
     def insert_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose keys are not stored yet. A key must stay in its partition."""
         current = self._folder.last_commit()
-        if current.content.get("partitions"):
+        if _partitions(current):
             rows = rows.join(self._read(current, self.partitions_of(rows)), list(keys), "left_anti")
         self._write(current, rows, (), ())
 
+    def compact(self) -> None:
+        """Rewrite the partitions that appends have spread over several folders."""
+        current = self._folder.last_commit()
+        spread = {name for name, writes in _partitions(current).items() if len(writes) > 1}
+        if spread:
+            self._write(current, self._read(current, spread), spread, ())
+
+    def unused_folders(self) -> list[str]:
+        """List the folders that the last commit does not name; ask while no job is writing."""
+        used = set(self._paths(self._folder.last_commit(), None))
+        written = (self._path(*entry) for entry in self._written("write=*"))
+        return [path for path in written if path not in used]
+
+    def _written(self, write: str) -> list[tuple[str, str]]:
+        """List the pairs of write and partition on disk; ``write`` may be a glob."""
+        found = self._folder.find(write + "/*=*" * len(self._partition_by))
+        return [(name, partition) for name, _, partition in (path.partition("/") for path in found)]
+
+    def _path(self, write: str, partition: str) -> str:
+        return f"{self._folder.path}/{write}/{partition}"
+
+    def _paths(self, commit: Commit, partitions: Collection[str] | None) -> list[str]:
+        return [
+            self._path(write, partition)
+            for partition, writes in _partitions(commit).items()
+            if partitions is None or partition in partitions
+            for write in writes
+        ]
+
     def _partition_name(self) -> Column:
         levels = (
             F.expr(f"'{column}=' || coalesce(string({column}), '{_NULL_PARTITION}')")
@@ -107,12 +136,7 @@ class StoredTable:
         return F.concat_ws("/", *levels)
 
     def _read(self, commit: Commit, partitions: Collection[str] | None) -> DataFrame:
-        paths = [
-            f"{self._folder.path}/{write}/{partition}"
-            for partition, writes in commit.content.get("partitions", {}).items()
-            if partitions is None or partition in partitions
-            for write in writes
-        ]
+        paths = self._paths(commit, partitions)
         if not paths:
             return self._empty
         reader = self._spark.read.schema(self._empty.schema).option("basePath", self._folder.path)
@@ -136,15 +160,19 @@ class StoredTable:
 
         partitions = {
             partition: writes
-            for partition, writes in current.content.get("partitions", {}).items()
+            for partition, writes in _partitions(current).items()
             if replaced is not None and partition not in replaced
         }
-        for path in self._folder.find(write + "/*=*" * len(self._partition_by)):
-            partition = path.partition("/")[2]
+        for _, partition in self._written(write):
             partitions[partition] = [*partitions.get(partition, []), write]
         applied = current.content.get("applied", {}) | dict(batches)
         self._folder.commit(current, {"partitions": partitions, "applied": applied})
 
 
+def _partitions(commit: Commit) -> dict[str, list[str]]:
+    """Map each partition to the writes that hold its rows."""
+    return commit.content.get("partitions", {})
+
+
 def _applied(commit: Commit, batch: Batch) -> bool:
     return commit.content.get("applied", {}).get(batch.source, -1) >= batch.number

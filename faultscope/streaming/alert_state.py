@@ -28,6 +28,7 @@ def walk_buckets(buckets: DataFrame, earlier_marks: DataFrame) -> DataFrame:
                       WHEN {reaches("errors", HEALTHY_ERROR_SHARE, "requests")} THEN 'neither'
                       ELSE 'good' END"""
     steps = buckets.where("requests > 0").selectExpr(*_BUCKET, "errors", f"{health} AS health")
+    # The last earlier mark joins the walk as a first bucket without a date.
     last_mark = f"max_by(struct(bucket_start, {', '.join(_STATE)}), bucket_start)"
     seeds = earlier_marks.groupBy("instance").agg(*named(mark=last_mark))
     seeds = seeds.selectExpr(

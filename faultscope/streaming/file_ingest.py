@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from faultscope.functions.arithmetic import named, sums
 from faultscope.operators import parsing
-from faultscope.runtime import checkpoint, run_together
+from faultscope.runtime import checkpoint, materialize, run_together
 from faultscope.sinks.landing import log_landing
 from faultscope.sinks.table import Batch
 from faultscope.sources.tables import LOG_NAMES
@@ -49,7 +49,9 @@ class FileIngestJob(StreamJob):
         )
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        earlier = self.ledger.read(self.ledger.partitions_of(rows))
+        files, _ = materialize(rows.select("shard", "file_name").distinct())
+        earlier = self.ledger.read(self.ledger.partitions_of(files))
+        earlier = earlier.join(files, "file_name", "left_semi")
         seen = earlier.groupBy("file_name", "word").agg(*named(seen="bit_or(seen)"))
         lines = (
             rows.groupBy(*rows.columns)

@@ -1,11 +1,13 @@
 """Raw lines and CSV files. All lines, the damaged ones included, are made up for the tests."""
 
+import csv
 import gzip
 from datetime import datetime
+from itertools import product
 
 import pytest
 
-from faultscope.functions.text import as_indicator
+from faultscope.functions.text import as_indicator, csv_fields, unquoted
 from faultscope.operators import parsing
 from faultscope.sources.csv_tables import read_customers_csv, read_log_csv
 from faultscope.sources.raw_lines import read_raw_lines
@@ -66,6 +68,20 @@ def test_other_log_lines_are_rejected_for_their_first_fault(spark):
     assert_rows(parsing.rejected(parsed).select("line_text", "reason"), expected)
 
 
+def test_every_short_line_splits_as_the_standard_library_splits_it(spark):
+    def fields_of(line):
+        try:
+            return [field or None for field in next(csv.reader([line], strict=True))]
+        except csv.Error:
+            return None
+
+    lines = ["".join(chars) for size in range(1, 8) for chars in product('a",', repeat=size)]
+    split = frame(spark, [(line,) for line in lines], "line string").selectExpr(
+        "line", f"transform({csv_fields('line')}, field -> {unquoted('field')})"
+    )
+    assert_rows(split, [(line, fields_of(line)) for line in lines])
+
+
 def test_customer_lines_follow_their_own_header(spark):
     lines = raw_lines(
         spark,

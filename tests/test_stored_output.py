@@ -53,6 +53,21 @@ def test_a_table_takes_each_batch_once_and_readers_keep_their_snapshot(spark, fo
     assert files_of(table, 2) == untouched
 
 
+def test_compacting_keeps_rows_and_applied_batches_and_frees_folders(spark, folder):
+    schema = "part int, amount bigint"
+    table = StoredTable(spark, folder, schema, ["part"])
+    table.append(frame(spark, [(1, 1), (2, 2)], schema), Batch("test", 0))
+    table.append(frame(spark, [(1, 3)], schema), Batch("test", 1))
+    assert table.unused_folders() == []
+
+    table.compact()
+    table.append(frame(spark, [(1, 3)], schema), Batch("test", 1))
+
+    assert_rows(table.read(), [(1, 1), (1, 3), (2, 2)])
+    assert len(files_of(table, 1)) == 1
+    assert [Path(path).name for path in table.unused_folders()] == ["part=1", "part=1"]
+
+
 def test_the_slower_of_two_writers_fails(spark, folder):
     shared = Folder(spark, folder)
     start = shared.last_commit()

@@ -5,9 +5,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from faultscope.functions.arithmetic import named
+from faultscope.functions.clock import clock_floor
 from faultscope.operators.combine import stack
 from faultscope.operators.prepare import usable_rows
-from faultscope.runtime import run_together
+from faultscope.runtime import checkpoint, run_together
 from faultscope.sinks.table import Batch
 from faultscope.sources.tables import LOADED_LOG_SCHEMA, LOG_KEYS, LOG_MEASURES
 from faultscope.streaming.job import StreamJob
@@ -55,7 +56,18 @@ class LateRowsJob(StreamJob):
 
 
 def _load_frontiers(loads: DataFrame) -> DataFrame:
-    """Reduce to one row per load, 24 a day whatever their size, and run the maximum over them."""
-    earlier = "OVER (ORDER BY loaded_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    newest = loads.groupBy("loaded_at").agg(*named(newest_ts="max(newest_ts)"))
-    return newest.selectExpr("*", f"max(newest_ts) {earlier} AS frontier")
+    """Reduce to one row per load and give it the newest time of all earlier loads.
+
+    The maximum runs within each hour of loading and then over the hours, so that no task sorts
+    all loads even if every row is stamped on its own.
+    """
+    newest = named(newest_ts="max(newest_ts)")
+    loads = loads.groupBy("loaded_at").agg(*newest)
+    loads = checkpoint(loads.selectExpr("*", f"{clock_floor('loaded_at', 60)} AS load_hour"))
+    earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    before_hour = f"max(newest_ts) OVER (ORDER BY load_hour {earlier})"
+    within_hour = f"max(newest_ts) OVER (PARTITION BY load_hour ORDER BY loaded_at {earlier})"
+    hours = loads.groupBy("load_hour").agg(*newest).select("load_hour", *named(carried=before_hour))
+    return loads.join(hours, "load_hour").select(
+        "*", *named(frontier=f"greatest(carried, {within_hour})")
+    )

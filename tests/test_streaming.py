@@ -48,7 +48,7 @@ def shuffled_dir(tmp_path_factory):
     rng, tables = random.Random(3), odd_tables(seed=3)
     for name in ("simple_log", "pfe_log"):
         tables[name] = [
-            (*row[:-1], INCIDENT + timedelta(hours=rng.randrange(500)))
+            (*row[:-1], INCIDENT + timedelta(minutes=20 * rng.randrange(500)))
             for row in tables[name]
             if row[1] is None or row[1] > INCIDENT - timedelta(days=16)
         ]

@@ -1,5 +1,6 @@
 import os
 from concurrent.futures import ThreadPoolExecutor
+from inspect import signature
 from unittest.mock import patch
 
 import pytest
@@ -8,6 +9,8 @@ from faultscope.sinks.commits import Folder
 from tests.odd_tables import odd_tables, write_tables
 from tests.support import local_session, stoppable
 
+OUTCOME = pytest.StashKey()
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -31,24 +34,43 @@ def folder(tmp_path):
 
 
 @pytest.fixture(scope="module")
-def running_cases():
-    with ThreadPoolExecutor(5) as pool:
-        yield pool, {}
-        pool.shutdown(cancel_futures=True)
+def pool():
+    with ThreadPoolExecutor(6) as threads:
+        yield threads
+        threads.shutdown(cancel_futures=True)
 
 
-@pytest.fixture
-def side_by_side(request, running_cases):
-    """Run ``check(**parameters)`` for a parametrized test, several of its cases at a time.
+@pytest.fixture(autouse=True)
+def start_side_by_side(request, pool, tmp_path_factory):
+    """Let the first ``side_by_side`` test of a module start all of them.
 
-    No single case can keep Spark busy. The first one starts all, and each waits for its own.
+    No single test can keep Spark busy. Such tests may use ``folder``, ``tmp_path`` and fixtures
+    that the module or the session shares.
     """
-    pool, cases = running_cases
 
-    def run(check):
-        for item in request.session.items:
-            if item.function is request.function and item not in cases:
-                cases[item] = pool.submit(check, **item.callspec.params)
-        cases[request.node].result()
+    def argument(item, name):
+        if hasattr(item, "callspec") and name in item.callspec.params:
+            return item.callspec.params[name]
+        if name in ("folder", "tmp_path"):
+            path = tmp_path_factory.mktemp("test")
+            return path if name == "tmp_path" else str(path / "output")
+        return request.getfixturevalue(name)
+
+    for item in request.session.items:
+        is_due = item.module is request.module and item.get_closest_marker("side_by_side")
+        if is_due and OUTCOME not in item.stash:
+            arguments = [argument(item, name) for name in signature(item.function).parameters]
+            item.stash[OUTCOME] = pool.submit(item.function, *arguments)
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    """Wait for a test that has been started already instead of calling it."""
+    if OUTCOME not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[OUTCOME].result()
+    return True
+
 
-    return run
+def pytest_configure(config):
+    config.addinivalue_line("markers", "side_by_side: runs in a thread beside its module's others")

@@ -45,6 +45,7 @@ def local_session():
         .config("spark.driver.memory", "6g")
         .config("spark.driver.extraJavaOptions", _QUICK_START_JVM)
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "1000")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

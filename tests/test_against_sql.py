@@ -4,14 +4,13 @@ import pytest
 
 from tests.support import assert_matches_sql, jobs_with_sql
 
+pytestmark = pytest.mark.side_by_side
+
 JOBS = jobs_with_sql()
 
 
 @pytest.mark.parametrize("name", JOBS)
 @pytest.mark.parametrize("data", ["sample", "odd", "empty"])
-def test_job_matches_its_sql(spark, data_dirs, side_by_side, name, data):
-    def check(name, data):
-        job, statement = JOBS[name]
-        assert_matches_sql(job(spark, data_dirs[data]), statement, data_dirs[data])
-
-    side_by_side(check)
+def test_job_matches_its_sql(spark, data_dirs, name, data):
+    job, statement = JOBS[name]
+    assert_matches_sql(job(spark, data_dirs[data]), statement, data_dirs[data])

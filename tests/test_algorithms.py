@@ -3,6 +3,8 @@
 import random
 from itertools import combinations, pairwise
 
+import pytest
+
 from faultscope.operators.components import connected_components
 from faultscope.operators.cooccurrence import flagged_together
 from faultscope.operators.latency import clipped_baseline
@@ -12,6 +14,8 @@ from faultscope.operators.timeline import incident_window
 from faultscope.operators.traffic import status_mix_shift
 from tests.support import assert_rows, frame, log_row
 
+pytestmark = pytest.mark.side_by_side
+
 
 def test_order_statistics_split_crowded_bins_until_they_are_exact(spark):
     rng = random.Random(0)

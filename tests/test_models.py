@@ -19,6 +19,8 @@ from faultscope.sources.tables import SCHEMAS
 from tests.odd_tables import odd_tables, write_tables
 from tests.support import INCIDENT, assert_matches_sql, assert_rows, by, frame, log_row, run_sql
 
+pytestmark = pytest.mark.side_by_side
+
 ROWS = sql.usable("simple_log")
 on_all_data = pytest.mark.parametrize("data", ["sample", "odd", "empty"])
 

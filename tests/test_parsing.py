@@ -14,6 +14,8 @@ from faultscope.sources.raw_lines import read_raw_lines
 from faultscope.sources.tables import LOG_KEYS, LOG_MEASURES, RAW_LINES_SCHEMA
 from tests.support import assert_rows, by, frame
 
+pytestmark = pytest.mark.side_by_side
+
 TS = "2024-03-10 02:30:00"
 MOMENT = datetime.fromisoformat(TS)
 

@@ -18,6 +18,8 @@ from faultscope.sinks.datasets import Edition
 from faultscope.sources.tables import read_logs, table_path
 from tests.support import assert_matches_sql, by, run_sql
 
+pytestmark = pytest.mark.side_by_side
+
 DATA = ["sample", "odd", "empty", "wide"]
 
 

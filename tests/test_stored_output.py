@@ -23,6 +23,8 @@ from tests.support import (
     stopped_at_commit,
 )
 
+pytestmark = pytest.mark.side_by_side
+
 
 def day(days_back):
     return INCIDENT.date() - timedelta(days=days_back)

@@ -6,6 +6,8 @@ from faultscope.cli import main
 from faultscope.sinks.datasets import Edition
 from tests.support import assert_rows, by
 
+pytestmark = pytest.mark.side_by_side
+
 # Made up for the test. The incident day is 2024-01-30 and the full depth is 3.
 LOG = """\
 d1,2024-01-23 10:00:00,A,login,200,81,81,810
@@ -114,30 +116,25 @@ DETAIL = {
 }
 
 
-@pytest.fixture
-def report(spark, tmp_path, folder):
+def report(spark, directory, *options, **extra_lines):
     files = {
         "simple": LOG,
         "pfe": "".join(line for line in LOG.splitlines(keepends=True) if ",A," in line),
         "work-state": "d1,2024-01-29,A,1,0,0,0,0,0,0\r\nd1,2024-01-30,A,0,0,0,0,0,1,0\r\n",
         "customers": "Datacenter Label,Customer Id,Instance Name\nZürich,1,A\n",
     }
-
-    def run(*options, **extra_lines):
-        arguments = ["report", "--output", folder, *options]
-        for name, text in files.items():
-            path = tmp_path / f"{name}.csv"
-            path.write_bytes((text + extra_lines.get(name, "")).encode("latin-1"))
-            arguments += [f"--{name}", str(path)]
-        main(arguments)
-        return Edition(spark, folder)
-
-    return run
+    arguments = ["report", "--output", str(directory / "report"), *options]
+    for name, text in files.items():
+        path = directory / f"{name}.csv"
+        path.write_bytes((text + extra_lines.get(name, "")).encode("latin-1"))
+        arguments += [f"--{name}", str(path)]
+    main(arguments)
+    return Edition(spark, str(directory / "report"))
 
 
 @pytest.mark.parametrize("formats", [("csv", "parquet"), ("trusted-csv", "csv")])
-def test_report_matches_the_hand_calculation(report, formats):
-    edition = report("--input-format", formats[0], "--output-format", formats[1])
+def test_report_matches_the_hand_calculation(spark, tmp_path, formats):
+    edition = report(spark, tmp_path, "--input-format", formats[0], "--output-format", formats[1])
 
     expected = [sum(parts, key) for key, parts in DETAIL.items()]
     assert_rows(edition.read("Simple"), expected, tolerance=1e-6)
@@ -149,8 +146,8 @@ def test_report_matches_the_hand_calculation(report, formats):
     assert edition.notes == {"control_ok": True}
 
 
-def test_a_datacenter_seen_only_in_the_target_is_not_reported(report):
-    edition = report("--input-format", "trusted-csv", "--by-dc")
+def test_a_datacenter_seen_only_in_the_target_is_not_reported(spark, tmp_path):
+    edition = report(spark, tmp_path, "--input-format", "trusted-csv", "--by-dc")
 
     detail = by(edition.read("Simple"), "dc", "instance", "request_type")
     assert ("d2", "A", "search") not in detail
@@ -159,8 +156,10 @@ def test_a_datacenter_seen_only_in_the_target_is_not_reported(report):
     assert (search.total_time_target, search.anomaly, search.anomaly_adj) == (1, 1, 1)
 
 
-def test_unreadable_lines_and_unreported_doubles_do_no_harm(report):
+def test_unreadable_lines_and_unreported_doubles_do_no_harm(spark, tmp_path):
     edition = report(
+        spark,
+        tmp_path,
         "--input-format",
         "csv",
         simple="d1,2024-02-30 10:00:00,A,login,200,1,1,1\n\n",
@@ -172,8 +171,8 @@ def test_unreadable_lines_and_unreported_doubles_do_no_harm(report):
     assert_rows(quarantine, [("simple", 32, "ts"), ("customers", 5, "shape")])
 
 
-def test_a_reported_instance_listed_twice_stops_the_job(spark, report, folder):
+def test_a_reported_instance_listed_twice_stops_the_job(spark, tmp_path):
     with pytest.raises(Exception, match='lists instance "A" more than once'):
-        report("--input-format", "csv", customers="Oslo,2,A\n")
+        report(spark, tmp_path, "--input-format", "csv", customers="Oslo,2,A\n")
     with pytest.raises(FileNotFoundError):
-        Edition(spark, folder)
+        Edition(spark, str(tmp_path / "report"))

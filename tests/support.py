@@ -93,10 +93,10 @@ def by(result, *keys):
 
 
 @contextmanager
-def stopped_at_commit(folder, number):
-    """Stop the enclosed run at its ``number``-th commit in ``folder``, with the data written."""
-    calls = count(1)
-    _STOPS[folder] = lambda: next(calls) == number
+def stopped_at_commit(folder, number, after=False):
+    """Stop the enclosed run just before, or ``after``, its ``number``-th commit in ``folder``."""
+    moments = count(1)
+    _STOPS[folder] = lambda: next(moments) == (2 * number if after else 2 * number - 1)
     try:
         with pytest.raises(Exception, match="stopped for the test"):
             yield
@@ -107,13 +107,17 @@ def stopped_at_commit(folder, number):
 def stoppable(commit):
     """Wrap ``Folder.commit`` so that it obeys :func:`stopped_at_commit`."""
 
-    def commit_or_stop(folder, *arguments):
+    def stop_if_due(folder):
         for path, is_due in list(_STOPS.items()):
             if folder.path.startswith(path) and is_due():
                 raise RuntimeError("stopped for the test")
+
+    def commit_between_stops(folder, *arguments):
+        stop_if_due(folder)
         commit(folder, *arguments)
+        stop_if_due(folder)
 
-    return commit_or_stop
+    return commit_between_stops
 
 
 def jobs_with_sql():

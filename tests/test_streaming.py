@@ -63,6 +63,9 @@ def test_a_stream_resumes_from_a_half_committed_batch(spark, shuffled_dir, folde
     job = getattr(streams, name)
     with stopped_at_commit(folder, before + 2 * per_batch):
         job(spark, shuffled_dir, folder)
+    # Now every table has the second batch, but Spark does not know yet and will offer it again.
+    with stopped_at_commit(folder, 1, after=True):
+        job(spark, shuffled_dir, folder)
     result = job(spark, shuffled_dir, folder)
     assert_matches_sql(result, getattr(streams, f"{name.upper()}_SQL"), shuffled_dir)
 

@@ -143,7 +143,7 @@ FIRES = {
 
 
 def detail(rows: str, parent: str = "instance", percent: int = 75, sigmas: int = 2) -> str:
-    """The detail table of compared rows."""
+    """The detail table of compared rows. Volumes times 840 are whole at every depth up to 8."""
     keys = f"{parent}, request_type"
     bands = " NATURAL JOIN ".join(
         f"""(SELECT {keys}, history AS {metric}_history, target AS {metric}_target,

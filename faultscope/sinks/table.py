@@ -149,7 +149,11 @@ class StoredTable:
         replaced: Collection[str] | None,
         batches: Sequence[Batch],
     ) -> None:
-        if batches and all(_applied(current, batch) for batch in batches):
+        """Commit ``rows`` in place of the ``replaced`` partitions, where None means all."""
+        repeated = [batch for batch in batches if _applied(current, batch)]
+        if repeated and len(repeated) < len(batches):
+            raise ValueError(f"new batches are mixed with {repeated}, which the table has already")
+        if repeated:
             return
         rows = rows.selectExpr(*self._empty.columns)
         if self._partition_by:

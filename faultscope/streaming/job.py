@@ -13,7 +13,8 @@ class StreamJob(ABC):
     """Folds a stream into tables that lie in one folder, together with the stream's progress.
 
     After a stop Spark offers the unfinished batch again. Each table remembers the batches that it
-    has taken, so only those that had not committed do the work a second time.
+    has taken, so only those that had not committed do the work a second time. Batch numbers come
+    from the progress, so starting over needs a new folder, not just new progress.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:

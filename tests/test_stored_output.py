@@ -64,6 +64,8 @@ def test_compacting_keeps_rows_and_applied_batches_and_frees_folders(spark, fold
 
     table.compact()
     table.append(frame(spark, [(1, 3)], schema), Batch("test", 1))
+    with pytest.raises(ValueError, match="new batches are mixed"):
+        table.append(frame(spark, [(1, 3), (1, 4)], schema), Batch("test", 1), Batch("test", 2))
 
     assert_rows(table.read(), [(1, 1), (1, 3), (2, 2)])
     assert len(files_of(table, 1)) == 1

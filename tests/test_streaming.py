@@ -8,12 +8,13 @@ import pytest
 from faultscope import Settings
 from faultscope.plans import streams
 from faultscope.sinks.table import Batch
-from faultscope.sources.tables import RAW_LINES_SCHEMA, WORK_STATE_SCHEMA
+from faultscope.sources.tables import RAW_LINES_SCHEMA, WORK_STATE_SCHEMA, read_table, table_path
 from faultscope.streaming.alert_state import AlertStateJob
 from faultscope.streaming.band_alerts import BandAlertsJob
 from faultscope.streaming.buckets import InstanceScoresJob
 from faultscope.streaming.file_ingest import FileIngestJob
 from faultscope.streaming.late_rows import LateRowsJob
+from faultscope.streaming.live import LIVE_JOBS, start_live
 from faultscope.streaming.pairing import PairingJob
 from faultscope.streaming.sessions import SessionsJob
 from faultscope.streaming.work_state import WorkStateJob
@@ -70,6 +71,29 @@ def test_a_stream_resumes_from_a_half_committed_batch(spark, shuffled_dir, folde
     assert_matches_sql(result, getattr(streams, f"{name.upper()}_SQL"), shuffled_dir)
 
 
+@pytest.mark.parametrize("name", LIVE_JOBS)
+def test_a_running_job_picks_up_files_as_they_arrive(spark, shuffled_dir, tmp_path, folder, name):
+    job_type, tables = LIVE_JOBS[name]
+    job = job_type(spark, folder)
+    if job_type is BandAlertsJob:
+        job.store_bands(read_table(spark, shuffled_dir, "simple_log"))
+    for table in tables:
+        (tmp_path / table).mkdir()
+
+    inboxes = [str(tmp_path / table) for table in tables]
+    query = start_live(spark, name, inboxes, folder, every="1 second")
+    try:
+        for table in tables:
+            (tmp_path / table / "load.parquet").hardlink_to(table_path(shuffled_dir, table))
+        # The first wait may end on a look into the inbox that began before the files were there.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+    assert_matches_sql(job.result(), getattr(streams, f"STREAM_{name.upper()}_SQL"), shuffled_dir)
+
+
 def deliver(job, number, *tables, **schema):
     arrivals = [frame(job.spark, rows, **schema) for rows in tables]
     job.apply(job.prepare(*arrivals), Batch("test", number))

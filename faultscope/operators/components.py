@@ -9,16 +9,17 @@ from faultscope.runtime import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map each ``node`` of the edges ``(a, b)`` to a ``component``, which is one of its nodes.
 
-    In each pass every node joins the neighbour with the least hash, and the graph shrinks to the
-    links between those leaders. A new hash each time makes the passes logarithmic in number, even
-    for one long chain, and no pass gathers a component or a node's neighbours in one place.
+    In each pass every node joins its least neighbour, and the graph shrinks to the links between
+    those leaders. Every other pass orders nodes by a new hash, which makes the passes logarithmic
+    in number even for one long chain. The rest use their own order, which folds a star around its
+    least node at once. No pass gathers a component or a node's neighbours in one place.
     """
     both_ways = "inline(array(struct(a, b), struct(b AS a, a AS b)))"
     links, size = materialize(edges.where("a != b").selectExpr(both_ways).distinct())
     components = links.toDF("node", "component").limit(0)
     passes = []
     while size["rows"]:
-        leaders = _leaders(links, seed=len(passes))
+        leaders, _ = materialize(_leaders(links, number=len(passes)))
         passes.append(leaders)
         contracted = links.join(leaders.toDF("a", "leader_a"), "a")
         contracted = contracted.join(leaders.toDF("b", "leader_b"), "b")
@@ -32,7 +33,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def _leaders(links: DataFrame, seed: int) -> DataFrame:
+def _leaders(links: DataFrame, number: int) -> DataFrame:
     candidates = links.selectExpr("a AS node", "explode(array(a, b)) AS candidate")
-    least = f"min(struct(xxhash64({seed}, candidate) AS priority, candidate)).candidate"
+    least = f"min_by(candidate, xxhash64({number}, candidate))" if number % 2 else "min(candidate)"
     return candidates.groupBy("node").agg(*named(leader=least))

@@ -49,12 +49,15 @@ class Folder:
         if not in_name_order:
             return Commit(0, {})
         newest = in_name_order[len(in_name_order) - 1].getPath()
-        stream = self._files.open(newest)
+        return self.read_commit(int(newest.getName().removesuffix(".json")))
+
+    def read_commit(self, number: int) -> Commit:
+        """Read one commit by its number."""
+        stream = self._files.open(self._at(f"_commits/{number:012d}.json"))
         try:
-            content = json.loads(bytes(stream.readAllBytes()))
+            return Commit(number, json.loads(bytes(stream.readAllBytes())))
         finally:
             stream.close()
-        return Commit(int(newest.getName().removesuffix(".json")), content)
 
     def commit(self, after: Commit, content: dict[str, Any]) -> None:
         """Add the commit that follows ``after``; fail if that one exists already."""

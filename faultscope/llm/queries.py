@@ -1,16 +1,52 @@
-"""The corpus operators with production parameters, as jobs on a folder of tables."""
+"""The corpus operators with production parameters, as jobs on a folder of tables.
+
+Where DuckDB can state a result, or its leading columns, the SQL stands beside the job.
+"""
 
 import hashlib
 from itertools import pairwise
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultscope.llm import bpe
+from faultscope.llm import bpe, chat, pii
 from faultscope.llm.batches import offsets_of, with_computed
+from faultscope.llm.html_extraction import extract_main_text
 from faultscope.llm.language_id import fit_languages, identify_languages
+from faultscope.llm.mixing import mix_sources
+from faultscope.llm.pii_candidates import CERTAIN_KINDS
+from faultscope.llm.pii_examples import planted_examples
+from faultscope.llm.sharding import balance_slots, with_positions
+from faultscope.llm.simhash import near_duplicate_groups
 from faultscope.llm.tables import read_corpus
+from faultscope.llm.top_k import quantize, top_inner_products
+from faultscope.runtime import fresh_folder, materialize
+
+SHARDS = 24
+RECORD_OVERHEAD_BYTES = 8
+NEIGHBOURS = 5
+QUERY_EVERY = 50
+VECTOR_SCALE = 256
+
+BEST_MATCHES_SQL = f"""
+WITH vectors AS (
+    SELECT vec_id, [floor({VECTOR_SCALE} * x::DOUBLE) FOR x IN embedding] AS vector FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding))
+SELECT q.vec_id AS query_id,
+       row_number() OVER (
+           PARTITION BY q.vec_id ORDER BY list_dot_product(q.vector, c.vector) DESC, c.vec_id
+       )::INTEGER AS rank,
+       c.vec_id, list_dot_product(q.vector, c.vector)::BIGINT AS score
+FROM vectors q JOIN vectors c ON q.vec_id % {QUERY_EVERY} = 0 AND q.vec_id != c.vec_id
+QUALIFY rank <= {NEIGHBOURS}
+"""
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every page."""
+    extracted = extract_main_text(read_corpus(spark, data_dir, "pages"))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,10 +62,53 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _digest_ids(ids: pa.ListArray) -> list[list[str]]:
-    packed = ids.flatten().to_numpy().astype("<u4")
-    bounds = pairwise(offsets_of(ids.value_lengths().to_numpy()))
-    return [[hashlib.sha256(packed[start:end]).hexdigest() for start, end in bounds]]
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format text-only conversations and digest what can be read back from the result."""
+    # The digests need each conversation in one task, so one shuffle serves every step.
+    typed = turns.repartition("conv_id").withColumn("parts", chat.text_parts("text"))
+    return chat.read_back(chat.format_conversations(typed, bpe.Vocabulary.load()))
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flatten the mix of the documents' sources, keeping the number of words."""
+    return mix_sources(read_corpus(spark, data_dir, "documents"))
+
+
+def document_shards(spark: SparkSession, data_dir: str, map_dir: str | None = None) -> DataFrame:
+    """Put the documents into shards of near-equal bytes, equal texts together.
+
+    ``slot`` is a document's place in its shard. Giving the ``map_dir`` of an earlier run edits that
+    run's map. Shards follow the bytes and not the ids, so there is no ``grown_shard`` to foresee.
+    """
+    text = F.coalesce("text", F.lit(""))
+    records, _ = materialize(
+        read_corpus(spark, data_dir, "documents").select(
+            "doc_id",
+            (F.octet_length(text).cast("long") + RECORD_OVERHEAD_BYTES).alias("size"),
+            F.crc32(text.cast("binary")).alias("text_crc32"),
+            F.xxhash64(text).alias("text_hash"),
+        )
+    )
+    map_dir = map_dir or fresh_folder(spark, "slot-map")
+    slot_map = balance_slots(records, map_dir, SHARDS, group_col="text_hash")
+    return with_positions(records, slot_map).selectExpr(
+        "doc_id",
+        "size",
+        "text_crc32",
+        "'bytes' AS law",
+        "shard",
+        "position AS slot",
+        "CAST(NULL AS INT) AS grown_shard",
+        "virtual_slot",
+        f"{slot_map.version} AS map_version",
+    )
+
+
+def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find, for every fiftieth embedding, the five others with the highest inner product."""
+    embeddings = read_corpus(spark, data_dir, "embeddings")
+    vectors = embeddings.withColumn("embedding", quantize(embeddings.embedding, VECTOR_SCALE))
+    return top_inner_products(vectors.where(vectors.vec_id % QUERY_EVERY == 0), vectors, NEIGHBOURS)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,3 +123,36 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select(
         "doc_id", held_out.eqNullSafe(True).alias("held_out"), "lang_pred", "score", "coverage"
     )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every document's personal data, with counts and a digest of the certain spans."""
+    docs = read_corpus(spark, data_dir, "documents")
+    found = pii.find_personal_data(docs, pii.fit_detector(planted_examples(docs)))
+    certain = F.filter("spans", lambda span: span.is_certain)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span.kind == kind)).cast("long")
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end))
+        return F.array_join(entries, ",")
+
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in CERTAIN_KINDS),
+        F.sha2(listed(certain), 256).alias("base_sha256"),
+        listed(found.spans).alias("spans"),
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its SimHash fingerprint and the least id of its group."""
+    groups = near_duplicate_groups(read_corpus(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def _digest_ids(ids: pa.ListArray) -> list[list[str]]:
+    packed = ids.flatten().to_numpy().astype("<u4")
+    bounds = pairwise(offsets_of(ids.value_lengths().to_numpy()))
+    return [[hashlib.sha256(packed[start:end]).hexdigest() for start, end in bounds]]

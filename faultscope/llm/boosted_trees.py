@@ -26,7 +26,12 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, rows: np.ndarray, labels: np.ndarray, trees: int = 50, depth: int = 6, rate: float = 0.5
+        cls,
+        rows: np.ndarray,
+        labels: np.ndarray,
+        trees: int = 50,
+        depth: int = 6,
+        rate: float = 0.5,
     ) -> "BoostedTrees":
         """Minimise the logistic loss, each tree taking one Newton step."""
         edges = np.quantile(rows, np.linspace(0, 1, _BINS), axis=0, method="lower").T

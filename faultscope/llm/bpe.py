@@ -87,7 +87,8 @@ class Vocabulary:
                 for first, last in pairwise([0, *steps[:-1], len(cuts) - 1])
             ]
         )
-        return pa.ListArray.from_arrays(ids.offsets.take(cuts.searchsorted(text_offsets)), ids.values)
+        first_fragments = cuts.searchsorted(text_offsets)
+        return pa.ListArray.from_arrays(ids.offsets.take(first_fragments), ids.values)
 
     def decode(self, ids: pa.ListArray) -> list[str]:
         """Turn each list of known token ids into its text."""
@@ -219,7 +220,7 @@ def _without_overlaps(places: np.ndarray) -> np.ndarray:
 
 
 def _byte_alphabet() -> dict[str, int]:
-    """Map the characters that spell tokens to bytes: visible Latin-1 as is, the rest from U+0100."""
+    """Map the characters of tokens to bytes: visible Latin-1 as is, the rest from U+0100."""
     visible = [byte for byte in range(256) if chr(byte).isprintable() and chr(byte) != " "]
     hidden = [byte for byte in range(256) if byte not in visible]
     return {chr(byte): byte for byte in visible} | {chr(256 + n): b for n, b in enumerate(hidden)}

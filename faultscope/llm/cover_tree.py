@@ -50,9 +50,10 @@ class CoverTree:
                 nodes += zip([centre, *own[others]], bounds[:-1], bounds[1:], strict=True)
             first_child.append(len(nodes))
         table = np.array(nodes)
+        narrowest = np.min_scalar_type(~int(max(points.max(initial=0), ~points.min(initial=0))))
         return cls(
             ids=ids[order],
-            points=points[order].astype(np.min_scalar_type(-int(np.abs(points).max(initial=0)) - 1)),
+            points=points[order].astype(narrowest),
             centres=order.argsort()[table[:, 0]],
             radii=np.array(radii),
             spans=table[:, 1:],

@@ -53,7 +53,8 @@ class LineBlocks:
         containers = [stretch.lines[0].container for stretch in stretches]
         own = containers[main]
         parts = [at for at, container in enumerate(containers) if container == own]
-        parts += [at for at in surges if containers[at].style == own.style and _is_styled(own.style)]
+        if _is_styled(own.style):
+            parts += [at for at in surges if containers[at].style == own.style]
         first, last = min(parts), max(parts)
         if not any(first <= at <= last for at in headlines) and not own.is_article:
             first = min([first, *(at for at in headlines if at == first - 1)])
@@ -99,7 +100,10 @@ class LineBlocks:
 
 
 def extract_main_text(
-    pages: DataFrame, html_col: str = "html", text_col: str = "text", rule: LineBlocks = LineBlocks()
+    pages: DataFrame,
+    html_col: str = "html",
+    text_col: str = "text",
+    rule: LineBlocks = LineBlocks(),
 ) -> DataFrame:
     """Add the article of each whole page, its blocks joined by blank lines, without a shuffle.
 

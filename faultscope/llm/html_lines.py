@@ -130,8 +130,8 @@ class _Reader:
             self.add_text(" ")
             self._after_break = True
         if tag not in _VOID and not (tag == "svg" and attributes.endswith("/")):
-            named = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
-            self._push(tag, named, position)
+            pairs = _ATTRIBUTE.findall(attributes)
+            self._push(tag, {key.lower(): value.strip("\"'") for key, value in pairs}, position)
 
     def close(self, tag: str) -> None:
         if tag in _BLOCKS:

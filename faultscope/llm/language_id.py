@@ -41,7 +41,8 @@ class NgramHashing:
             size = min(_WINDOW_CHARS, offsets[-1] - start)
             window = joined[start : start + size + self.longest]
             chars = np.frombuffer(window.encode("utf-32-le"), np.uint32)
-            rows = slice(offsets.searchsorted(start, "right") - 1, offsets.searchsorted(start + size))
+            first = offsets.searchsorted(start, "right") - 1
+            rows = slice(first, offsets.searchsorted(start + size))
             row_starts, row_ends = (offsets[rows] - start).clip(0), offsets[1:][rows] - start
             hashes, overruns = np.ones(size, np.uint32), np.zeros(size, bool)
             for extra in range(self.longest):

@@ -110,7 +110,8 @@ class OrderMinHash:
 
         def hash_tuple(entry: Column, owners: Column) -> Column:
             first = F.greatest(F.array_position(owners, entry).cast("int"), F.lit(1))
-            own = F.filter(F.slice(least, first, self.tuple_size), lambda d: self._entry(d) == entry)
+            nearby = F.slice(least, first, self.tuple_size)
+            own = F.filter(nearby, lambda dart: self._entry(dart) == entry)
             in_text_order = F.sort_array(F.transform(own, position_first))
             identities = F.transform(in_text_order, lambda k: k.bitwiseAND(2**_IDENTITY_BITS - 1))
             # The rare entry that no dart hit must not make unrelated texts agree.

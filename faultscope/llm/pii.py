@@ -115,7 +115,8 @@ def redact(docs: DataFrame, detector: Detector, text_col: str = "text") -> DataF
     """
 
     def redact_batch(texts: pa.Array) -> tuple[list, list]:
-        spans = [_merged(Span(*span[:3]) for span in own) for own in detector.find(texts.fill_null(""))]
+        found = detector.find(texts.fill_null(""))
+        spans = [_merged(Span(*span[:3]) for span in own) for own in found]
         return list(map(_with_markers, texts.to_pylist(), spans)), list(map(len, spans))
 
     schema = f"`{text_col}` string, n_redactions int"

@@ -59,7 +59,11 @@ _FORMATS = {
         "(0N#) #######",
     ],
     "national_id": ["N##-##-####", "N## ## ####"],
-    "iban": ["de## #### #### #### #### ##", "es######################", "fr## #### #### #### #### ###"],
+    "iban": [
+        "de## #### #### #### #### ##",
+        "es######################",
+        "fr## #### #### #### #### #### ###",
+    ],
     None: [
         "Y-M-D",
         "D.M.Y",
@@ -105,8 +109,8 @@ def planted_examples(
     """
     text = whole_text(text_col)
     middles = docs.select(F.substring(text, (F.length(text) / 2).cast("int"), _PASSAGE_CHARS))
-    sampled = (row.middle.split() for row in bounded_sample(middles.toDF("middle"), passages).collect())
-    words = [word for passage in sampled for word in passage if word.rstrip(".,").isalpha()]
+    sampled = bounded_sample(middles.toDF("middle"), passages).collect()
+    words = [word for row in sampled for word in row.middle.split() if word.rstrip(".,").isalpha()]
 
     def plant(numbers: pa.Array) -> tuple[list, list]:
         made = [_example(random.Random(n), words or ["and"]) for n in numbers.to_pylist()]

@@ -106,7 +106,7 @@ def balance_slots(
 
 
 def assign_shards(records: DataFrame, slot_map: SlotMap) -> DataFrame:
-    """Add each record's ``virtual_slot`` and ``shard``, replacing such columns, without a shuffle."""
+    """Add or replace each record's ``virtual_slot`` and ``shard``, without a shuffle."""
     shard = long_array(slot_map.shard_of_slot)[slot_map.slot].cast("int")
     return records.withColumns({"virtual_slot": slot_map.slot, "shard": shard})
 
@@ -121,7 +121,7 @@ def with_positions(records: DataFrame, slot_map: SlotMap) -> DataFrame:
     lane, start = scratch_name(), scratch_name()
     placed = assign_shards(records, slot_map)
     own_lane = hash_bucket(_LANES_PER_SLOT, F.lit("lane"), slot_map.id_col)
-    placed = placed.withColumn(lane, F.col("virtual_slot").cast("long") * _LANES_PER_SLOT + own_lane)
+    placed = placed.withColumn(lane, placed.virtual_slot.cast("long") * _LANES_PER_SLOT + own_lane)
     before = F.sum("count").over(Window.partitionBy("shard").orderBy(lane)) - F.col("count")
     starts = placed.groupBy("shard", lane).count().select(lane, before.alias(start))
     in_lane = Window.partitionBy(lane).orderBy(slot_map.id_col, F.xxhash64(slot_map.group_col))

@@ -70,7 +70,8 @@ def near_duplicate_groups(
 
     components = connected_components(near_links(distinct.select("fingerprint"), radius))
     members = distinct.join(components.toDF("fingerprint", "component"), "fingerprint", "left")
-    members, _ = materialize(members.withColumn("component", F.coalesce("component", "fingerprint")))
+    own_if_alone = F.coalesce("component", "fingerprint")
+    members, _ = materialize(members.withColumn("component", own_if_alone))
     least = members.groupBy("component").agg(F.min("id").alias("component_id"))
     labels = salted_lookup(members.drop("id"), least, "component", F.col("fingerprint"))
     labelled = salted_lookup(signed, labels.drop("component"), "fingerprint", F.col("id"))

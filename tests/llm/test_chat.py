@@ -15,7 +15,8 @@ from faultscope.llm.tables import SCHEMAS
 from tests.llm.support import ODD_TEXTS, prose, table
 
 TYPED_SCHEMA = """conv_id int, turn int, role string, formatted int, parts array<struct<
-    type: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int>>"""
+    type: string, text: string, uri: string, width: int, height: int,
+    seconds: double, pages: int>>"""
 
 hostile = st.lists(st.sampled_from([*"<|\\>\n%a", "<|im_end|>\n", "<|im_start|>"])).map("".join)
 
@@ -61,7 +62,8 @@ def test_placeholders_expand_by_their_measures(part, kind, tokens):
 @pytest.mark.side_by_side
 def test_typed_parts_become_ordered_placeholders(spark, vocabulary):
     picture = {"type": "image", "uri": "a.png", "width": 56, "height": 28}
-    asked = [{"type": "text", "text": "See <|image|>"}, picture, None, {"type": "audio", "seconds": 2}]
+    clip = {"type": "audio", "seconds": 2}
+    asked = [{"type": "text", "text": "See <|image|>"}, picture, None, clip]
     answered = [{"text": "é😀"}, {"type": "document", "uri": "b.pdf", "pages": 2}, {"text": "Done"}]
     rows = [(1, 1, "assistant", 0, answered), (1, 0, "user", 0, asked), (1, 2, None, 0, None)]
     (row,) = format_conversations(table(spark, rows, TYPED_SCHEMA), vocabulary).collect()
@@ -84,7 +86,8 @@ def test_a_long_conversation_comes_in_bounded_segments(spark, vocabulary):
     numbers = [*range(-5, 30), *[30] * 25, *[None] * 12]
     turns = [("assistant", f"text {n:03}") for n in range(len(numbers))]
     rows = [(1, number, *turn) for number, turn in zip(numbers, turns)]
-    typed = table(spark, rows[::-1], SCHEMAS["conversations"]).withColumn("parts", text_parts("text"))
+    plain = table(spark, rows[::-1], SCHEMAS["conversations"])
+    typed = plain.withColumn("parts", text_parts("text"))
     segments = format_conversations(typed, vocabulary, segment_turns=8)
     assert max(len(read_turns(row.formatted)) for row in segments.collect()) == 8
     assert [row[1:5] for row in read_back(segments).collect()] == [digests(turns)]

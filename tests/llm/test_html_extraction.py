@@ -38,7 +38,8 @@ LAYOUTS = {
     "wrapped_in_a_form": f'<form><div class="sidebar-layout"><nav>{NOISE}</nav>{BODY}</div></form>',
     "replies_as_articles": f"<article>{BODY}<section><article><p>{RANT}</article></section>",
     "article_header": f'<article><header><h1><a href="/">{TITLE}</a></h1></header>{PARAGRAPHS}',
-    "unseen": f"""<head><title>{RANT}</title><style>p>b{{}}</style></head><script>"<p>{RANT}"</script>
+    "unseen": f"""<head><title>{RANT}</title><style>p>b{{}}</style></head>
+        <script>"<p>{RANT}"</script>
         <!-- <p>{RANT} --><P HIDDEN>{RANT}</P>{BODY}<div style="display: none">{RANT}</div>""",
 }
 
@@ -75,7 +76,8 @@ def test_endless_broken_markup_takes_no_time(piece):
 def test_odd_pages_and_a_clashing_column(spark):
     long = [prose(seed, 100) for seed in range(1000)]
     pages = [None, "", "no markup", "no markup", "<p>".join(long)]
-    rows = table(spark, [(n, page, 7) for n, page in enumerate(pages)], "id int, html string, text int")
+    schema = "id int, html string, text int"
+    rows = table(spark, [(n, page, 7) for n, page in enumerate(pages)], schema)
     texts = column(extract_main_text(rows), "text", order="id")
     assert texts == ["", "", "no markup", "no markup", "\n\n".join(long)]
     assert extract_main_text(rows.limit(0)).collect() == []

@@ -59,7 +59,8 @@ def test_only_the_seed_changes_the_choice(spark):
         return sorted(mix_sources(docs, **options).select("doc_id", "epoch").collect())
 
     docs = corpus(spark)
-    assert chosen(docs.repartition(5), max_broadcast_blocks=0) == chosen(docs) != chosen(docs, seed=1)
+    shuffled = chosen(docs.repartition(5), max_broadcast_blocks=0)
+    assert shuffled == chosen(docs) != chosen(docs, seed=1)
 
 
 @pytest.mark.side_by_side

@@ -16,7 +16,8 @@ WORDS = [f"w{n}" for n in range(2000)]
 
 
 def likenesses(spark, pairs, shape=OrderMinHash(entries=512)):
-    rows = table(spark, [(n, *pair) for n, pair in enumerate(pairs)], "doc_id int, a string, b string")
+    schema = "doc_id int, a string, b string"
+    rows = table(spark, [(n, *pair) for n, pair in enumerate(pairs)], schema)
     both = with_fingerprint(with_fingerprint(rows, "a", "a", shape), "b", "b", shape)
     return column(both.select("doc_id", likeness(both.a, both.b).alias("likeness")), "likeness")
 
@@ -37,7 +38,8 @@ def plain_tuples(text, entries=64):
         seen[kmer] += 1
         for volley in range(-(8 * entries // -len(kmers))):
             priority = chained_hash(volley, numbered) // 2**30 % 2**18
-            darts[chained_hash(numbered, volley) % entries].append((volley, priority, numbered, position))
+            entry = chained_hash(numbered, volley) % entries
+            darts[entry].append((volley, priority, numbered, position))
     least = (sorted(darts[entry])[:2] for entry in range(entries))
     return [[kmers[at] for at in sorted(dart[-1] for dart in own)] or text for own in least]
 
@@ -67,7 +69,8 @@ def test_swaps_and_repeats_show_although_the_kmers_are_the_same(spark):
 
 def test_characters_serve_texts_without_spaces(spark):
     text = prose(1, 200).replace(" ", "")
-    assert 0.8 < likenesses(spark, [(text, text[:-20])], OrderMinHash(5, 2, 256, "character"))[0] < 1
+    shape = OrderMinHash(k=5, entries=256, unit="character")
+    assert 0.8 < likenesses(spark, [(text, text[:-20])], shape)[0] < 1
 
 
 def test_odd_and_long_texts_and_a_clashing_column(spark):

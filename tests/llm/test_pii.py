@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from faultscope.llm import pii
 from faultscope.llm.boosted_trees import BoostedTrees
-from faultscope.llm.pii_candidates import certain_spans
+from faultscope.llm.pii_candidates import CERTAIN_KINDS, certain_spans
 from faultscope.llm.pii_examples import EXAMPLES, planted_examples
 from faultscope.llm.queries import personal_data_spans
 from tests.llm.support import ODD_TEXTS, column, documents, prose, run_sql, sample_dir, table
@@ -23,14 +23,14 @@ def plain_spans(text):
     def digits(value):
         return [int(char) for char in value if char.isdigit()]
 
-    def passes_luhn(numbers):
+    def is_card(numbers):
         steps = (n * (1 + at % 2) for at, n in enumerate(reversed(numbers)))
-        return sum(n - 9 * (n > 9) for n in steps) % 10 == 0
+        return 12 < len(numbers) < 20 and sum(n - 9 * (n > 9) for n in steps) % 10 == 0
 
     rules = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
         "ip": (r"[0-9]+(\.[0-9]+){3}", lambda v: max(map(int, v.split("."))) <= 255),
-        "card": (r"[0-9]([ -]?[0-9])+", lambda v: 12 < len(digits(v)) < 20 and passes_luhn(digits(v))),
+        "card": (r"[0-9]([ -]?[0-9])+", lambda v: is_card(digits(v))),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda v: 9 <= len(digits(v)) <= 15),
     }
     return [
@@ -73,7 +73,7 @@ def test_trees_learn_an_interaction_and_calibrate_it():
         ("pay DE89 3704 0044 0532 0130 00 now", ["DE89 3704 0044 0532 0130 00"]),
         ("on +1 (269) 555-0196 4111111111111111 and", ["4111111111111111", "+1 (269) 555-0196"]),
         ("on +1 (608) 555-0180 192.0.2.161 in", ["192.0.2.161", "+1 (608) 555-0180"]),
-        ("so 192.0.2.42 4111111111111111 it", ["192.0.2.42", "4111111111111111"]),
+        ("so 192.0.2.41 4111111111111111 it", ["192.0.2.41", "4111111111111111"]),
         ("on 2024-03-12 10:30, order 58213374 cost 1 250 000 under version 2.0.", []),
         ("isbn 978-3-161-48410-0, from 1999-2004, pi is 3.1415926", []),
     ],
@@ -124,6 +124,6 @@ def test_the_spans_of_the_sample(spark):
     for row in rows:
         spans = plain_spans(texts[row.doc_id])
         listed = [":".join(map(str, span)) for span in spans]
-        counts = [sum(span[0] == kind for span in spans) for kind in ("email", "ip", "card", "phone")]
+        counts = [sum(span[0] == kind for span in spans) for kind in CERTAIN_KINDS]
         assert list(row[1:6]) == [*counts, hashlib.sha256(",".join(listed).encode()).hexdigest()]
         assert set(listed) <= set(row.spans.split(",")) if spans else row.spans == ""

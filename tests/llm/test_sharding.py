@@ -5,7 +5,13 @@ from collections import Counter, defaultdict
 import pytest
 
 from faultscope.llm.queries import SHARDS, document_shards
-from faultscope.llm.sharding import SlotMap, assign_shards, balance_slots, with_positions, write_shards
+from faultscope.llm.sharding import (
+    SlotMap,
+    assign_shards,
+    balance_slots,
+    with_positions,
+    write_shards,
+)
 from tests.llm.support import run_sql, sample_dir, table
 
 pytestmark = pytest.mark.side_by_side
@@ -44,7 +50,8 @@ def test_a_removed_shard_and_uneven_growth_are_evened_out(spark, folder):
     data = records(spark, 20_000)
     first = balance_slots(data, folder, 6)
     swollen = data.union(assign_shards(data, first).where("shard = 0").select(*data.columns))
-    assert_even_and_gapless(with_positions(swollen, balance_slots(swollen, folder, 5)).collect(), 5, 0.01)
+    rows = with_positions(swollen, balance_slots(swollen, folder, 5)).collect()
+    assert_even_and_gapless(rows, 5, within=0.01)
 
 
 def test_copies_stay_together_unless_they_would_swamp_a_shard(spark, folder):

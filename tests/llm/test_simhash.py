@@ -1,4 +1,5 @@
 import random
+import re
 from itertools import combinations
 
 import numpy as np
@@ -14,7 +15,7 @@ from tests.llm.support import ODD_TEXTS, documents, prose, run_sql, sample_dir,
 
 def plain_simhash(text):
     lowered = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "")
-    words = [word for word in lowered.translate(dict.fromkeys(range(9, 14), " ")).split(" ") if word]
+    words = re.findall(r"[^ \t-\r]+", lowered)
     shingles = [" ".join(words[at : at + 3]) for at in range(max(len(words) - 2, bool(words)))]
     hashes = [f"{xxhash.xxh64_intdigest(shingle.encode(), 42):064b}" for shingle in shingles]
     return int("0" + "".join("01"[2 * bits.count("1") > len(bits)] for bits in zip(*hashes)), 2)
@@ -60,7 +61,7 @@ def test_a_tree_finds_exactly_the_near_pairs_and_skips_most_others(radius, monke
 @pytest.mark.parametrize(
     ("radius", "shard_size", "max_broadcast_nodes"), [(2, 4096, 10**6), (2, 32, 0), (3, 64, 0)]
 )
-def test_links_survive_crowded_cells_and_either_join(spark, radius, shard_size, max_broadcast_nodes):
+def test_no_link_is_lost_in_crowded_cells(spark, radius, shard_size, max_broadcast_nodes):
     values = clustered_fingerprints(500)
     fingerprints = table(spark, [(value,) for value in values], "fingerprint bigint")
     links = near_links(fingerprints, radius, shard_size, max_broadcast_nodes).collect()

@@ -69,13 +69,15 @@ def test_scores_that_could_overflow_are_refused():
 def test_many_blocks_merge_to_one_ranking(spark):
     points = point_sets()["tied"]
     data = table(spark, list(enumerate(points.tolist())), SCHEMA)
-    best = top_inner_products(data.where("vec_id % 10 = 0"), data, 4, query_block=40, data_block=300)
+    queries = data.where("vec_id % 10 = 0")
+    best = top_inner_products(queries, data, 4, query_block=40, data_block=300)
     assert sorted(best.collect()) == brute_force(points, range(0, len(points), 10), 4)
 
 
 @pytest.mark.side_by_side
 def test_odd_vectors_and_clashing_columns(spark):
-    vectors = [[1.0, 0.5], None, [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [-0.3], [], [1.0] * 3]
+    unusable = [None, [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
+    vectors = [[1.0, 0.5], *unusable, [-0.3], [], [1.0] * 3]
     rows = [(n, vector, "x") for n, vector in [*enumerate(vectors), (5, [-0.3]), (None, [9.0])]]
     data = table(spark, rows, "vec_id int, embedding array<float>, score string")
     data = data.withColumn("embedding", quantize(data.embedding, 2))

@@ -6,8 +6,10 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -18,6 +20,8 @@ from faultscope.runtime import session_builder
 from faultscope.settings import DEFAULTS, Settings
 from faultscope.sinks.datasets import FILE_FORMATS, publish
 from faultscope.sources.csv_tables import read_csv
+from faultscope.sources.tables import read_parquet
+from faultscope.streaming.band_alerts import BandAlertsJob
 from faultscope.streaming.live import LIVE_JOBS, start_live
 
 _REPORT_RUNNERS = {
@@ -65,17 +69,20 @@ def _parser() -> argparse.ArgumentParser:
         help="csv quarantines unreadable lines; trusted-csv is faster and stops at the first",
     )
     report.add_argument("--output-format", choices=FILE_FORMATS, default="parquet")
-    report.add_argument("--by-dc", action="store_true", help="score per datacenter")
-    report.add_argument("--percentile", type=int, default=DEFAULTS.percentile, help="of latency")
-    report.add_argument("--band-sigmas", type=float, default=DEFAULTS.band_sigmas)
-    report.add_argument("--incident-day", type=date.fromisoformat, help="default: a log's last")
-    report.add_argument("--strict-days", action="store_true", help="stop on a day not compared")
+    _add_settings(report)
 
     run = commands.add_parser("run", help="run one job on a folder of Parquet tables")
     run.set_defaults(command=_run)
     run.add_argument("job", choices=folder_jobs(), metavar="JOB", help="see the jobs command")
     run.add_argument("--data", required=True, help="the folder of tables")
     run.add_argument("--output", required=True, help="the folder for the result and job state")
+    _add_settings(run)
+
+    bands = commands.add_parser("store-bands", help="give the band_alerts stream a day's bands")
+    bands.set_defaults(command=_store_bands)
+    bands.add_argument("--log", required=True, help="the Simple request log, as Parquet")
+    bands.add_argument("--output", required=True, help="the stream's folder")
+    _add_settings(bands)
 
     stream = commands.add_parser("stream", help="keep a job's tables current from arriving files")
     stream.set_defaults(command=_stream)
@@ -88,14 +95,22 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_settings(command: argparse.ArgumentParser) -> None:
+    add = partial(command.add_argument, default=argparse.SUPPRESS)
+    add("--by-dc", action="store_true", help="score per datacenter")
+    add("--percentile", type=int, help=f"of latency; default: {DEFAULTS.percentile}")
+    add("--band-sigmas", type=float, help=f"default: {DEFAULTS.band_sigmas}")
+    add("--incident-day", type=date.fromisoformat, help="default: a log's last")
+    add("--strict-days", action="store_true", help="stop on a day not compared")
+
+
+def _given_settings(options: argparse.Namespace) -> dict[str, Any]:
+    names = {field.name for field in fields(Settings)}
+    return {name: value for name, value in vars(options).items() if name in names}
+
+
 def _report(options: argparse.Namespace) -> None:
-    settings = Settings(
-        by_dc=options.by_dc,
-        percentile=options.percentile,
-        band_sigmas=options.band_sigmas,
-        incident_day=options.incident_day,
-        strict_days=options.strict_days,
-    )
+    settings = Settings(**_given_settings(options))
     inputs = (options.simple, options.pfe, options.work_state, options.customers)
     edition = _REPORT_RUNNERS[options.input_format](
         session_builder().getOrCreate(), *inputs, options.output, settings, options.output_format
@@ -105,13 +120,26 @@ def _report(options: argparse.Namespace) -> None:
 
 def _run(options: argparse.Namespace) -> None:
     job = folder_jobs()[options.job]
-    if "output_dir" in inspect.signature(job).parameters:
-        job = partial(job, output_dir=f"{options.output}/stored")
-    result = job(session_builder().getOrCreate(), options.data)
+    parameters, arguments = inspect.signature(job).parameters, _given_settings(options)
+    if "settings" in parameters:
+        arguments = {"settings": Settings(**arguments)}
+    if "incident_days" in parameters and "incident_day" in arguments:
+        arguments["incident_days"] = [arguments.pop("incident_day")]
+    if "output_dir" in parameters:
+        arguments["output_dir"] = f"{options.output}/stored"
+    for name in arguments.keys() - parameters.keys():
+        raise SystemExit(f"{options.job} does not take --{name.replace('_', '-')}")
+    result = job(session_builder().getOrCreate(), options.data, **arguments)
     edition = publish({options.job: result}, f"{options.output}/result")
     print(f"{edition.path}/{options.job}")
 
 
+def _store_bands(options: argparse.Namespace) -> None:
+    spark, settings = session_builder().getOrCreate(), Settings(**_given_settings(options))
+    log = read_parquet(spark, options.log, "simple_log")
+    BandAlertsJob(spark, options.output).store_bands(log, settings.require_merged())
+
+
 def _stream(options: argparse.Namespace) -> None:
     spark = session_builder().getOrCreate()
     start_live(spark, options.job, options.inbox, options.output, options.every).awaitTermination()

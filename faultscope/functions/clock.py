@@ -1,5 +1,6 @@
 """Buckets, days and compared periods. Times have no zone, whatever the session's is."""
 
+from collections.abc import Iterable
 from datetime import date, timedelta
 
 from faultscope.settings import BUCKET_MINUTES, HISTORY_WEEKS, PERIOD_DAYS
@@ -40,15 +41,20 @@ def in_compared_periods(day: str, incident_day: date, weeks: int = HISTORY_WEEKS
     )
 
 
-def compared_days(incident_day: date) -> list[date]:
-    """List the target and history days of an incident day."""
+def compared_days(incident_day: date, weeks: int = HISTORY_WEEKS) -> list[date]:
+    """List the days of an incident day's target and ``weeks`` of history, newest first."""
     return [
         incident_day - timedelta(weeks=week, days=day)
-        for week in range(HISTORY_WEEKS + 1)
+        for week in range(weeks + 1)
         for day in range(PERIOD_DAYS)
     ]
 
 
+def date_array(days: Iterable[date | str]) -> str:
+    """A constant array of dates in ascending order, which may be empty."""
+    return f"CAST(array({', '.join(repr(str(day)) for day in sorted(days))}) AS ARRAY<DATE>)"
+
+
 def period_label(weeks_back: str) -> str:
     """'00' for the target, and '07', '14' and so on for the history periods."""
     return f"lpad(string(7 * ({weeks_back})), 2, '0')"

@@ -6,10 +6,13 @@ from all candidates of its kind. Causes are chosen greedily, and each takes its
 so a request type that only looks bad inside a failing datacenter is not blamed as well.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 
 from faultscope.functions.arithmetic import named, sums
 from faultscope.operators.combine import stack, union_all, with_rank, with_variant_value
+from faultscope.operators.flags import IS_CHRONIC
 from faultscope.operators.impact import interface_names
 from faultscope.runtime import checkpoint, checkpoint_with, materialize
 from faultscope.settings import SERIES_KEYS
@@ -18,20 +21,30 @@ _CAUSE = ["cause_kind", "cause"]
 
 # One flag is an anecdote: it fits its request type and its customer equally well.
 MIN_FLAGS = 2
+# Nor is a cause worth naming unless it makes its flags three times as likely as chance does.
+MIN_PLAUSIBILITY = math.log(3)
 
 
 def rank_root_causes(
     details_by_dc: DataFrame, customers: DataFrame, datacenters: DataFrame, interfaces: DataFrame
 ) -> DataFrame:
-    """Rank the chosen causes, followed by one 'unexplained' row for the flags that fit none.
+    """Rank the chosen causes, followed by a 'chronic' and an 'unexplained' row for the other flags.
 
+    Chronic series fail throughout in history as well, so no cause of this incident is theirs.
     ``series`` and ``flagged`` count all judged series under a cause. ``explained`` counts the
     flagged ones credited to it, each to one row only, and ``explained_share`` adds up to 1.
     """
+    is_chronic = f"{IS_CHRONIC} AS is_chronic"
     judged = details_by_dc.where("total_in_stat").selectExpr(
-        "monotonically_increasing_id() AS series_id", "dc", *SERIES_KEYS, "anomaly_adj"
+        "monotonically_increasing_id() AS series_id", "dc", *SERIES_KEYS, "anomaly_adj", is_chronic
+    )
+    judged, fleet = checkpoint_with(
+        judged,
+        series="count_if(NOT is_chronic)",
+        flagged="count_if(anomaly_adj = 1 AND NOT is_chronic)",
+        chronic="count_if(is_chronic)",
     )
-    judged, fleet = checkpoint_with(judged, series="count(*)", flagged="count_if(anomaly_adj = 1)")
+    judged = judged.where("NOT is_chronic")
     # Smoothed and capped, so that a fleet flagged throughout still counts as unusual.
     usual_rate = min((fleet["flagged"] + 1) / (fleet["series"] + 2), 0.5)
 
@@ -53,11 +66,13 @@ def rank_root_causes(
 
     causes = union_all(passes).join(candidates, _CAUSE)
     rest = members.sparkSession.range(1).selectExpr(
-        "'unexplained' AS cause_kind",
-        f"{fleet['flagged'] - explained}L AS explained",
+        f"""stack(2, 'chronic', {fleet["chronic"]}L, 'unexplained', {fleet["flagged"] - explained}L)
+            AS (cause_kind, explained)""",
         "0D AS plausibility",
     )
-    ranked = with_rank(union_all([causes, rest.where("explained > 0")]), "plausibility", "place")
+    # Places go by two decimals, so that only a short list of different values is sorted together.
+    listed = union_all([causes, rest.where("explained > 0")])
+    ranked = with_rank(listed.selectExpr("*", "round(plausibility, 2) AS level"), "level", "place")
     return ranked.join(_labels(customers, datacenters), _CAUSE, "left").selectExpr(
         "place",
         *_CAUSE,
@@ -65,7 +80,7 @@ def rank_root_causes(
         "series",
         "flagged",
         "explained",
-        f"explained / {max(fleet['flagged'], 1)} AS explained_share",
+        f"explained / {max(fleet['flagged'] + fleet['chronic'], 1)} AS explained_share",
         "plausibility",
     )
 
@@ -107,7 +122,8 @@ def _plausible(causes: DataFrame, hits: str, usual_rate: float) -> DataFrame:
     evidence = f"""{hits} * ln({rate} / {usual})
         + if(misses > 0, misses * ln((1 - {rate}) / (1 - {usual})), 0)"""
     raised = causes.where(f"{hits} >= {MIN_FLAGS} AND {rate} > {usual}")
-    return raised.selectExpr("*", f"{evidence} - cost AS plausibility").where("plausibility > 0")
+    weighed = raised.selectExpr("*", f"{evidence} - cost AS plausibility")
+    return weighed.where(f"plausibility > {MIN_PLAUSIBILITY}D")
 
 
 def _labels(customers: DataFrame, datacenters: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from faultscope.functions.arithmetic import named, reaches
 from faultscope.functions.clock import period_label
 from faultscope.operators.combine import with_group_value, with_rank
 from faultscope.operators.prepare import IS_HISTORY, STATUS_CLASS, status_buckets
-from faultscope.runtime import checkpoint_with
+from faultscope.runtime import checkpoint, checkpoint_with
 from faultscope.settings import ACTIVE_SHARE_OF_LOG, ACTIVE_SHARE_OF_PARENT, DEFAULTS, Settings
 from faultscope.sources.tables import LOG_MEASURES
 
@@ -39,9 +39,10 @@ def rank_by_activity(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFram
 def active_buckets(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Sum the compared rows of active series by bucket and status, labelled by period."""
     keys = settings.series_keys
-    active = mark_active(series_activity(rows, settings), settings).where("active")
-    buckets = status_buckets(rows, [*keys, "weeks_back"]).join(active, keys, "left_semi")
-    return buckets.selectExpr(
+    buckets = checkpoint(status_buckets(rows, [*keys, "weeks_back"]))
+    activity = buckets.where(IS_HISTORY).groupBy(*keys).agg(*named(activity="count(*)"))
+    active = mark_active(activity, settings).where("active")
+    return buckets.join(active, keys, "left_semi").selectExpr(
         *keys,
         "bucket_start",
         "status",

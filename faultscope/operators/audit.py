@@ -1,7 +1,6 @@
 """Checks of the input, to run before a report is trusted."""
 
 from collections.abc import Mapping, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -9,7 +8,7 @@ from faultscope.functions.arithmetic import named, sums
 from faultscope.functions.clock import is_compared, period_label
 from faultscope.operators.bands import with_full_depth
 from faultscope.operators.combine import stack, union_all
-from faultscope.operators.detail import ACTIVE_ONLY_LOGS, CONTROL_OK, reported_profile
+from faultscope.operators.detail import for_each_log, reported_profile
 from faultscope.operators.prepare import (
     HAS_KEYS,
     IS_HISTORY,
@@ -18,7 +17,6 @@ from faultscope.operators.prepare import (
     traffic,
     with_incident_day,
 )
-from faultscope.runtime import run_together
 from faultscope.settings import DEFAULTS, SERIES_KEYS, Settings
 from faultscope.sources.tables import LOG_KEYS, LOG_MEASURES
 
@@ -32,6 +30,9 @@ ROW_FAULTS = {
 }
 _IS_LATE = "loaded_at > ts + INTERVAL 24 HOURS"
 
+# Every series' history volume is the mean of its history periods.
+CONTROL_OK = "coalesce(bool_and(abs(total_history - period_mean_requests) < 0.000001D), true)"
+
 
 def log_calendar(logs: Mapping[str, DataFrame], strict: bool = False) -> DataFrame:
     """Label each date of each log as target, history or unused, with its traffic.
@@ -134,28 +135,45 @@ def quality_profile(logs: Mapping[str, DataFrame], customers: DataFrame) -> Data
 def arrival_completeness(
     logs: Mapping[str, DataFrame], waits: Sequence[int] = (0, 1, 3, 6, 12, 24, 72, 168)
 ) -> DataFrame:
-    """Give the share of each datacenter's requests that is in, ``waits`` hours after their day."""
+    """Estimate the share of each datacenter's requests that is in, ``waits`` hours after their day.
+
+    Recent days still lack their late rows, so no day's total is trusted. Instead the growth from
+    each wait to the next is measured on the days old enough for both, and those steps are chained,
+    as for claims that are reported late. ``days`` counts the days old enough for a wait; without
+    any, its share is null. Rows that take longer than the log is old cannot be known.
+    """
+    waits = sorted(set(waits))
     arrived = {
         f"by_{hours}": f"if(loaded_at <= day_end + INTERVAL {hours} HOURS, request_count, 0)"
         for hours in waits
     }
     rows = stacked_rows(logs).where("request_count > 0")
     rows = rows.selectExpr("*", "CAST(log_date + 1 AS TIMESTAMP_NTZ) AS day_end")
-    totals = rows.groupBy("log_name", "dc").agg(*sums(**arrived, requests="request_count"))
+    days = rows.groupBy("log_name", "dc", "day_end").agg(
+        *sums(**arrived, requests="request_count"), *named(last_load="max(loaded_at)")
+    )
+    days = days.selectExpr("*", "max(last_load) OVER (PARTITION BY log_name) - day_end AS age")
     per_wait = ", ".join(
-        f"struct({hours} AS wait_hours, by_{hours} / requests AS arrived_share)" for hours in waits
+        f"""struct({hours} AS wait_hours, by_{hours} AS arrived,
+            if(age >= INTERVAL {hours} HOURS, requests, NULL) AS so_far,
+            if(age >= INTERVAL {later} HOURS AND {later > hours}, by_{later}, NULL) AS by_next)"""
+        for hours, later in zip(waits, [*waits[1:], waits[-1]], strict=True)
+    )
+    # Where no day has lived to the next wait, the step leads to all that has arrived so far.
+    step = """coalesce(try_divide(sum(arrived) FILTER (WHERE by_next >= 0), sum(by_next)),
+                       try_divide(sum(arrived) FILTER (WHERE so_far >= 0), sum(so_far)))"""
+    steps = days.selectExpr("log_name", "dc", f"inline(array({per_wait}))")
+    steps = steps.groupBy("log_name", "dc", "wait_hours").agg(
+        *named(days="count(so_far)", requests="coalesce(sum(so_far), 0)", step=step)
     )
-    return totals.selectExpr("log_name", "dc", "requests", f"inline(array({per_wait}))")
+    onwards = "collect_list(step) OVER (PARTITION BY log_name, dc ORDER BY wait_hours DESC)"
+    chained = f"if(days > 0, reduce({onwards}, 1D, (share, next) -> share * next), NULL)"
+    return steps.selectExpr("* EXCEPT (step)", f"{chained} AS arrived_share")
 
 
 def request_accounts(logs: Mapping[str, DataFrame], settings: Settings = DEFAULTS) -> DataFrame:
     """Account, per log, for every request between the raw rows and the report's volumes."""
-    spark = next(iter(logs.values())).sparkSession
-    steps = [
-        partial(_request_account, log, settings, name in ACTIVE_ONLY_LOGS)
-        for name, log in logs.items()
-    ]
-    return stack(dict(zip(logs, run_together(spark, *steps), strict=True)))
+    return stack(for_each_log(_request_account, logs, settings))
 
 
 def _request_account(log: DataFrame, settings: Settings, active_only: bool) -> DataFrame:

@@ -1,6 +1,7 @@
 """Five-minute bucket tables: a log's sums at the finest grain that any report needs."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -21,21 +22,32 @@ def single_row_buckets(logs: Mapping[str, DataFrame]) -> DataFrame:
     return rows.selectExpr("log_name", *BUCKET_KEYS, *LOG_MEASURES, "1L AS source_rows")
 
 
-def add_buckets(buckets: DataFrame) -> DataFrame:
+def add_buckets(buckets: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
     """Add up the buckets that have the same log and key."""
-    return buckets.groupBy("log_name", *BUCKET_KEYS).agg(*sums(*LOG_MEASURES, "source_rows"))
+    groups = buckets.groupBy("log_name", *BUCKET_KEYS, *also_by)
+    return groups.agg(*sums(*LOG_MEASURES, "source_rows"))
+
+
+def with_age_grain(buckets: DataFrame, oldest_kept: Mapping[str, date]) -> DataFrame:
+    """Move the buckets before their log's ``oldest_kept`` day to midnight, with the grain 'day'."""
+    limits = ", ".join(f"'{name}', DATE '{day}'" for name, day in oldest_kept.items())
+    is_old = f"log_date < map({limits})[log_name]"
+    return buckets.selectExpr(
+        "* EXCEPT (bucket_start, grain)",
+        f"if({is_old}, CAST(log_date AS TIMESTAMP_NTZ), bucket_start) AS bucket_start",
+        f"if({is_old}, 'day', 'bucket') AS grain",
+    )
 
 
 def delivered_buckets(rows: DataFrame) -> DataFrame:
-    """Sum usable rows per bucket key and delivery, which is one day of loading."""
-    return rows.groupBy(*BUCKET_KEYS, *named(load_date="date(loaded_at)")).agg(
-        *sums(*LOG_MEASURES), *named(deliveries="1", last_loaded_at="max(loaded_at)")
-    )
+    """Shape each usable row as a bucket that knows when it was loaded."""
+    loading = ("array(date(loaded_at)) AS load_dates", "loaded_at AS last_loaded_at")
+    return rows.selectExpr(*BUCKET_KEYS, *LOG_MEASURES, *loading)
 
 
 def add_deliveries(buckets: DataFrame) -> DataFrame:
-    """Add up :func:`delivered_buckets` of different deliveries."""
+    """Add up :func:`delivered_buckets`; a delivery that comes in several parts is listed once."""
+    load_dates = "array_compact(array_distinct(flatten(collect_set(load_dates))))"
     return buckets.groupBy(*BUCKET_KEYS).agg(
-        *sums(*LOG_MEASURES),
-        *named(deliveries="int(sum(deliveries))", last_loaded_at="max(last_loaded_at)"),
+        *sums(*LOG_MEASURES), *named(load_dates=load_dates, last_loaded_at="max(last_loaded_at)")
     )

@@ -1,16 +1,19 @@
 """From a request log to its detail table: bands, deviations and flags for every series."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from functools import partial
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
+from faultscope.functions.arithmetic import named
 from faultscope.operators.activity import mark_active
 from faultscope.operators.bands import with_bands, with_full_depth
 from faultscope.operators.combine import stack
 from faultscope.operators.flags import with_flags, with_significance
 from faultscope.operators.metrics import REPORTED_METRICS
-from faultscope.operators.prepare import compared_rows
+from faultscope.operators.prepare import compared_rows, history_requests
 from faultscope.operators.profile import series_profile
 from faultscope.runtime import run_together
 from faultscope.settings import DEFAULTS, Settings
@@ -30,9 +33,6 @@ DETAIL_COLUMNS = (
     "total_in_stat",
 )
 
-# The control sum: every series' history volume is the mean of its history periods.
-CONTROL_OK = "coalesce(bool_and(abs(total_history - period_mean_requests) < 0.000001D), true)"
-
 
 def anomaly_detail(
     log: DataFrame, settings: Settings = DEFAULTS, active_only: bool = False
@@ -47,27 +47,42 @@ def judge_logs(logs: Mapping[str, DataFrame], settings: Settings = DEFAULTS) ->
 
     The result has ``log_name``, the detail columns and the profile behind them.
     """
+    return judge(stack(for_each_log(reported_profile, logs, settings)), settings, ["log_name"])
+
+
+def judge_logs_checked(logs: Mapping[str, DataFrame], settings: Settings) -> tuple[DataFrame, bool]:
+    """Like :func:`judge_logs`, and say whether the control sum of every log holds.
+
+    It holds if the history volumes of all series, times their depths, add up to the requests that
+    a plain sum over the log's history days gives.
+    """
+    checked = for_each_log(_checked_profile, logs, settings)
+    profiles = stack({name: profile for name, (profile, _) in checked.items()})
+    return judge(profiles, settings, ["log_name"]), all(holds for _, holds in checked.values())
+
+
+def for_each_log(
+    step: Callable[[DataFrame, Settings, bool], Any],
+    logs: Mapping[str, DataFrame],
+    settings: Settings,
+) -> dict[str, Any]:
+    """Run a step on all logs at once, telling it whether only active series are judged."""
     spark = next(iter(logs.values())).sparkSession
-    steps = [
-        partial(reported_profile, log, settings, name in ACTIVE_ONLY_LOGS)
-        for name, log in logs.items()
-    ]
-    profiles = dict(zip(logs, run_together(spark, *steps), strict=True))
-    return judge(stack(profiles), settings, scope=["log_name"])
+    steps = [partial(step, log, settings, name in ACTIVE_ONLY_LOGS) for name, log in logs.items()]
+    return dict(zip(logs, run_together(spark, *steps), strict=True))
 
 
 def reported_profile(log: DataFrame, settings: Settings, active_only: bool) -> DataFrame:
-    """Profile the series of a log that the report covers, in one pass over the compared days.
+    """Profile the series of a log that the report covers, in one pass over the compared days."""
+    return reported_series(_whole_profile(log, settings, active_only), settings, active_only)
+
+
+def reported_series(profile: DataFrame, settings: Settings, active_only: bool) -> DataFrame:
+    """Keep the series of a whole log's profile that the report covers, with their full depth.
 
     No series' profile depends on another's, so the activity filter waits until the log is down
     to one row per series. It must come before the full depth, which only active series decide.
     """
-    profile = series_profile(
-        compared_rows(log, settings),
-        settings.series_keys,
-        percent=settings.percentile,
-        count_activity=active_only,
-    )
     if active_only:
         profile = mark_active(profile, settings).where("active")
     return with_full_depth(profile)
@@ -80,3 +95,18 @@ def judge(profile: DataFrame, settings: Settings, scope: Sequence[str] = ()) ->
     """
     profile = with_significance(profile, [*scope, *settings.parent_keys])
     return with_flags(with_bands(profile, REPORTED_METRICS, settings.band_sigmas))
+
+
+def _whole_profile(log: DataFrame, settings: Settings, count_activity: bool) -> DataFrame:
+    rows, keys = compared_rows(log, settings), settings.series_keys
+    return series_profile(rows, keys, percent=settings.percentile, count_activity=count_activity)
+
+
+def _checked_profile(
+    log: DataFrame, settings: Settings, active_only: bool
+) -> tuple[DataFrame, bool]:
+    incident_day, expected = history_requests(log, settings)
+    settings, observed = replace(settings, incident_day=incident_day), Observation()
+    rebuilt = named(requests="coalesce(sum(bigint(round(total_history * depth))), 0)")
+    profile = _whole_profile(log, settings, active_only).observe(observed, *rebuilt)
+    return reported_series(profile, settings, active_only), observed.get["requests"] == expected

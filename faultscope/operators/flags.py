@@ -37,6 +37,11 @@ ADJUSTED_RULES = RAW_RULES | {
     ),
 }
 
+# A series that is flagged only for failing every request, as it always has.
+IS_CHRONIC = "error_rate_target = 1 AND error_rate_history = 1 AND " + " AND ".join(
+    f"({rule}) IS NOT TRUE" for metric, rule in ADJUSTED_RULES.items() if metric != "error_rate"
+)
+
 
 def with_significance(profile: DataFrame, parent_keys: Sequence[str]) -> DataFrame:
     """Add ``parent_max_total`` and ``total_in_stat``: is the series big enough to be scored?"""

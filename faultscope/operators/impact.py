@@ -97,22 +97,31 @@ def worst_hit_customers(detail: DataFrame, customers: DataFrame, top: int = 100)
     return leaders.select("customer_id", place, "hit_instances", *losses)
 
 
+def usable_reviews(reviews: DataFrame) -> DataFrame:
+    """Keep the reviews that give a verdict on a named instance and day."""
+    return reviews.dropna(subset=["instance", "review_day", "impacted"])
+
+
 def score_calibration(scores: DataFrame, reviews: DataFrame, steps: int = 10) -> DataFrame:
     """Give the precision and recall, against operators' verdicts, of alarming at each score.
 
-    ``scores`` has a score per instance and incident day. Every verdict on one of those counts.
+    ``scores`` has a score per instance and incident day. Every verdict that names an instance and
+    a day counts; one that is ``unscored`` raises no alarm at any level, and so lowers the recall.
     """
-    verdicts = reviews.groupBy("instance", *named(incident_day="review_day")).agg(
-        *named(verdicts="count(impacted)", impacted="count_if(impacted)")
-    )
-    reviewed = scores.where("significant > 0").join(verdicts, ["instance", "incident_day"])
+    verdicts = usable_reviews(reviews).groupBy("instance", *named(incident_day="review_day"))
+    verdicts = verdicts.agg(*named(verdicts="count(*)", impacted="count_if(impacted)"))
+    reviewed = verdicts.join(scores.where("significant > 0"), ["instance", "incident_day"], "left")
     alarm = f"flagged * {steps} >= step * significant"
     thresholds = reviewed.selectExpr("*", f"explode(sequence(0, {steps})) AS step").groupBy("step")
     thresholds = thresholds.agg(
-        *sums("impacted", alarms=f"if({alarm}, verdicts, 0)", confirmed=f"if({alarm}, impacted, 0)")
+        *sums("verdicts", "impacted", unscored="if(significant IS NULL, verdicts, 0)"),
+        *sums(alarms=f"if({alarm}, verdicts, 0)", confirmed=f"if({alarm}, impacted, 0)"),
     )
     return thresholds.selectExpr(
         f"step / {steps} AS min_score",
+        "verdicts",
+        "impacted",
+        "unscored",
         "alarms",
         "confirmed",
         f"{ratio_or_null('confirmed', 'alarms')} AS precision",

@@ -1,5 +1,6 @@
 """From a request log to the rows that the statistics see."""
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import date
@@ -8,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultscope.functions.arithmetic import sums
-from faultscope.functions.clock import clock_floor, in_compared_periods
+from faultscope.functions.clock import clock_floor, compared_days, in_compared_periods
 from faultscope.operators.combine import stack
-from faultscope.settings import DEFAULTS, ERROR_STATUS, HISTORY_WEEKS, Settings
+from faultscope.settings import DEFAULTS, ERROR_STATUS, HISTORY_WEEKS, PERIOD_DAYS, Settings
 from faultscope.sources.tables import LOG_KEYS, LOG_MEASURES
 
 HAS_KEYS = " AND ".join(f"{key} IS NOT NULL" for key in LOG_KEYS)
@@ -59,14 +60,37 @@ def with_outcome(rows: DataFrame) -> DataFrame:
     )
 
 
-def latest_day(rows: DataFrame) -> date:
-    """Find the last day on which :func:`usable_rows` has any."""
-    return rows.agg(F.max("ts").cast("date")).collect()[0][0] or _ANY_DAY
+def latest_day(log: DataFrame) -> date:
+    """Find the last day on which a log has a usable row.
+
+    A log that is partitioned by ``log_date`` is probed from its newest partition down, and only as
+    far as its first usable row. Any other needs a scan of its key columns.
+    """
+    days = usable_rows(log).select("log_date")
+    probed = (day for day in _partition_days(log) if days.where(days.log_date == day).take(1))
+    if found := next(probed, None):
+        # This reads nothing new, unless the log has rows beside those partitions.
+        days = days.where(days.log_date > found)
+    return days.agg(F.max("log_date")).collect()[0][0] or found or _ANY_DAY
+
+
+def history_requests(log: DataFrame, settings: Settings = DEFAULTS) -> tuple[date, int]:
+    """Give a log's incident day and the plain sum of the requests of its history days.
+
+    A log that has to be scanned for its latest day gives both in that one scan.
+    """
+    rows = usable_rows(log)
+    day = settings.incident_day or (latest_day(log) if _partition_days(log) else None)
+    if day:
+        rows = rows.where(in_compared_periods("log_date", day))
+    requests = dict(rows.groupBy("log_date").sum("request_count").collect())
+    day = day or max(requests, default=_ANY_DAY)
+    return day, sum(requests.get(past, 0) for past in compared_days(day)[PERIOD_DAYS:])
 
 
 def with_incident_day(log: DataFrame, settings: Settings = DEFAULTS) -> Settings:
     """Fill in the log's latest day unless ``settings`` name an incident day."""
-    return replace(settings, incident_day=settings.incident_day or latest_day(usable_rows(log)))
+    return replace(settings, incident_day=settings.incident_day or latest_day(log))
 
 
 def compared_rows(
@@ -77,7 +101,7 @@ def compared_rows(
     Adds ``weeks_back``, which is 0 in the target. The days reach the scan as literal ranges.
     """
     rows = usable_rows(log)
-    incident_day = settings.incident_day or latest_day(rows)
+    incident_day = settings.incident_day or latest_day(log)
     compared = in_compared_periods("log_date", incident_day, weeks)
     if settings.strict_days:
         stray = rows.where(f"NOT ({compared})").select("log_date").first()
@@ -105,3 +129,10 @@ def side_sums(rows: DataFrame, keys: Sequence[str], **measures: str) -> DataFram
         for name, measure in measures.items()
     }
     return rows.groupBy(*keys).agg(*sums(**terms))
+
+
+def _partition_days(log: DataFrame) -> list[date]:
+    """List the days that name the folders of a log's files, newest first."""
+    files = "\n".join(log.inputFiles()) if "log_date" in log.columns else ""
+    days = set(re.findall(r"/log_date=(\d{4}-\d\d-\d\d)/", files))
+    return sorted(map(date.fromisoformat, days), reverse=True)

@@ -83,7 +83,6 @@ def profile_periods(
     aggregates = {
         "depth": f"int(count_if({IS_HISTORY}))",
         "history_requests": f"sum({_in_history('request_count')})",
-        "period_mean_requests": f"avg({_in_history('request_count')})",
     }
     if "activity" in periods.columns:
         aggregates["activity"] = f"sum({_in_history('activity')})"
@@ -104,6 +103,18 @@ def profile_periods(
     return series.where("depth > 0").selectExpr(*columns)
 
 
+def with_new_targets(
+    profile: DataFrame, target_rows: DataFrame, keys: Sequence[str], percent: int
+) -> DataFrame:
+    """Renew the ``_target`` values of the series in ``target_rows``, which has all their target."""
+    values = {f"{m.name}_target": _period_value(m, percent) for m in REPORTED_METRICS}
+    targets = period_sums(target_rows, keys, REPORTED_METRICS).selectExpr(
+        *keys, *(f"coalesce({value}, 0D) AS new_{name}" for name, value in values.items())
+    )
+    columns = (f"coalesce(new_{c}, {c}) AS {c}" if c in values else c for c in profile.columns)
+    return profile.join(targets, list(keys), "left").selectExpr(*columns)
+
+
 def bucket_value(metric: Metric) -> str:
     """A metric in one bucket: 0 if its rows count no requests, null if it has no such rows."""
     return f"if({metric.per} = 0, 0D, {metric.amount} / {metric.per})"

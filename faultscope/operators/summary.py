@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from faultscope.functions.arithmetic import named
-from faultscope.operators.detail import CONTROL_OK, DETAIL_COLUMNS, judge_logs
+from faultscope.operators.detail import DETAIL_COLUMNS, judge_logs_checked
 from faultscope.operators.work_state import ever_true
-from faultscope.runtime import checkpoint_with
+from faultscope.runtime import checkpoint
 from faultscope.settings import DEFAULTS, Settings
 
 
@@ -33,7 +33,8 @@ def build_report(
     settings: Settings = DEFAULTS,
 ) -> Report:
     """Judge the logs 'simple' and 'pfe' and score every instance that either one reports."""
-    details, verdict = checkpoint_with(judge_logs(logs, settings), control_ok=CONTROL_OK)
+    details, control_ok = judge_logs_checked(logs, settings)
+    details = checkpoint(details)
 
     def detail_of(log_name: str) -> DataFrame:
         rows = details.where(f"log_name = '{log_name}'")
@@ -41,7 +42,7 @@ def build_report(
 
     summary = summarize(details, work_state, customers, settings)
     return Report(
-        summary.sort(*settings.parent_keys), detail_of("simple"), detail_of("pfe"), **verdict
+        summary.sort(*settings.parent_keys), detail_of("simple"), detail_of("pfe"), control_ok
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultscope.functions.arithmetic import named, sums
-from faultscope.functions.clock import compared_days, is_compared
+from faultscope.functions.clock import compared_days, date_array, is_compared
 from faultscope.operators.bands import with_bands, with_full_depth
 from faultscope.operators.combine import stack, with_variant_value
 from faultscope.operators.detail import anomaly_detail, judge
@@ -24,32 +24,44 @@ from faultscope.settings import DEFAULTS, SERIES_KEYS, Settings
 
 def last_days(log: DataFrame, days: int) -> list[date]:
     """List the calendar dates that end on a log's latest day, newest first."""
-    last = latest_day(usable_rows(log))
+    last = latest_day(log)
     return [last - timedelta(days=back) for back in range(days)]
 
 
+def days_with_rows(log: DataFrame) -> list[date]:
+    """List the dates on which a log has usable rows, oldest first."""
+    return sorted(day for (day,) in usable_rows(log).select("log_date").distinct().collect())
+
+
 def scores_by_day(
     log: DataFrame, incident_days: Sequence[date], settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Score every instance once for each incident day; later rows play no role in a day's score.
+    """Score every instance once for each incident day."""
+    judged = details_by_day(log, incident_days, settings)
+    return instance_scores(judged, ["incident_day", *settings.parent_keys])
+
+
+def details_by_day(
+    log: DataFrame, incident_days: Sequence[date], settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Judge every series once for each ``incident_day``; later rows play no role in a day's flags.
 
     The log is summed once per series and day. Only those sums are then handed to the incident
     days that compare them, two in any week, and that needs no further shuffle.
     """
     keys, variant_keys = settings.series_keys, ["incident_day", *settings.series_keys]
-    oldest, newest = min(compared_days(min(incident_days))), max(incident_days)
-    rows = usable_rows(log).where(F.col("log_date").between(oldest, newest))
+    needed = date_array({day for own in incident_days for day in compared_days(own)})
+    rows = usable_rows(log).where(f"log_date BETWEEN array_min({needed}) AND array_max({needed})")
     offset = "datediff(incident_day, log_date)"
     days = (
         period_sums(rows, keys, REPORTED_METRICS, period="log_date")
-        .withColumn("incident_day", F.explode(F.lit(sorted(set(incident_days)))))
+        .withColumn("incident_day", F.explode(F.expr(date_array(set(incident_days)))))
         .where(is_compared(offset))
         .selectExpr("*", f"{offset} div 7 AS weeks_back")
     )
     periods = pool_periods(days, variant_keys, REPORTED_METRICS)
     profile = profile_periods(periods, variant_keys, REPORTED_METRICS, settings.percentile)
-    judged = _judge_variants(profile, "incident_day", settings)
-    return instance_scores(judged, ["incident_day", *settings.parent_keys])
+    return _judge_variants(profile, "incident_day", settings)
 
 
 def restated_scores(log: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

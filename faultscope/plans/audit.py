@@ -1,10 +1,13 @@
 """Jobs that check the logs and the report's bookkeeping."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from faultscope.operators import audit
-from faultscope.operators.prepare import compared_rows
 from faultscope.plans import shared_sql as sql
+from faultscope.plans.inputs import simple_rows
+from faultscope.settings import DEFAULTS, Settings
 from faultscope.sources.tables import LOG_KEYS, read_logs, read_table
 
 _LACKS_KEY = " OR ".join(f"{key} IS NULL" for key in LOG_KEYS)
@@ -27,9 +30,11 @@ LOG_CALENDAR_SQL = f"""
           FROM {sql.BOTH_LOGS} GROUP BY ALL)"""
 
 
-def history_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_coverage(
+    spark: SparkSession, data_dir: str, incident_day: date | None = None
+) -> DataFrame:
     """Show how much history backs each series, with the new and the vanished ones."""
-    return audit.history_coverage(compared_rows(read_table(spark, data_dir, "simple_log")))
+    return audit.history_coverage(simple_rows(spark, data_dir, incident_day))
 
 
 HISTORY_COVERAGE_SQL = f"""
@@ -90,16 +95,32 @@ def arrival_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ARRIVAL_COMPLETENESS_SQL = f"""
-    SELECT log_name, dc, sum(request_count)::BIGINT AS requests, wait_hours,
-           sum(if(loaded_at <= log_date + to_hours(24 + wait_hours), request_count, 0)) / requests
-               AS arrived_share
-    FROM (SELECT *, unnest([0, 1, 3, 6, 12, 24, 72, 168]) AS wait_hours FROM {sql.BOTH_LOGS})
-    WHERE request_count > 0 GROUP BY log_name, dc, wait_hours"""
-
-
-def control_sum_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    WITH waits AS (
+        SELECT wait_hours, lead(wait_hours) OVER (ORDER BY wait_hours) AS next_hours
+        FROM (SELECT unnest([0, 1, 3, 6, 12, 24, 72, 168]) AS wait_hours)),
+    timed AS (
+        SELECT *, log_date + to_hours(24 + wait_hours) AS due,
+               log_date + to_hours(24 + next_hours) AS next_due,
+               max(loaded_at) OVER (PARTITION BY log_name) AS last_load
+        FROM {sql.BOTH_LOGS}, waits WHERE request_count > 0),
+    steps AS (
+        SELECT log_name, dc, wait_hours, count(DISTINCT log_date) FILTER (due <= last_load) AS days,
+               sum(if(due <= last_load, request_count, 0))::BIGINT AS requests,
+               coalesce(
+                   sum(if(loaded_at <= due AND next_due <= last_load, request_count, 0))
+                       / sum(request_count) FILTER (next_due BETWEEN loaded_at AND last_load),
+                   sum(if(due BETWEEN loaded_at AND last_load, request_count, 0))
+                       / nullif(requests, 0)) AS step
+        FROM timed GROUP BY log_name, dc, wait_hours)
+    SELECT * EXCLUDE (step), if(days > 0, product(step) OVER onwards, NULL) AS arrived_share
+    FROM steps WINDOW onwards AS (PARTITION BY log_name, dc ORDER BY wait_hours DESC)"""
+
+
+def control_sum_audit(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Account for every request between the raw logs and the report, and check the control sum."""
-    return audit.request_accounts(read_logs(spark, data_dir))
+    return audit.request_accounts(read_logs(spark, data_dir), settings)
 
 
 _FATES = ", ".join(

@@ -1,5 +1,7 @@
 """The steps of the report one at a time: activity, buckets, periods and each metric's band."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from faultscope.operators import metrics, profile
@@ -7,40 +9,44 @@ from faultscope.operators.activity import active_buckets, rank_by_activity
 from faultscope.operators.bands import metric_bands
 from faultscope.operators.prepare import compared_rows, usable_rows
 from faultscope.plans import shared_sql as sql
+from faultscope.plans.inputs import simple_rows
+from faultscope.settings import DEFAULTS, Settings
 from faultscope.sources.tables import read_table
 
 
-def _simple_bands(spark: SparkSession, data_dir: str, *chosen: metrics.Metric) -> DataFrame:
-    return metric_bands(read_table(spark, data_dir, "simple_log"), chosen)
+def _simple_bands(
+    spark: SparkSession, data_dir: str, settings: Settings, *chosen: metrics.Metric
+) -> DataFrame:
+    return metric_bands(read_table(spark, data_dir, "simple_log"), chosen, settings)
 
 
-def volume_band(spark: SparkSession, data_dir: str) -> DataFrame:
+def volume_band(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compare each series' request volume with the same weekdays of earlier weeks."""
-    return _simple_bands(spark, data_dir, metrics.VOLUME).drop("metric")
+    return _simple_bands(spark, data_dir, settings, metrics.VOLUME).drop("metric")
 
 
 VOLUME_BAND_SQL = f"SELECT * FROM {sql.band(sql.SIMPLE_ROWS, 'total')}"
 
 
-def error_rate_band(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_rate_band(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compare each series' error rate with its band; first-ever errors count as a doubling."""
-    return _simple_bands(spark, data_dir, metrics.ERROR_RATE).drop("metric")
+    return _simple_bands(spark, data_dir, settings, metrics.ERROR_RATE).drop("metric")
 
 
 ERROR_RATE_BAND_SQL = f"SELECT * FROM {sql.band(sql.SIMPLE_ROWS, 'error_rate')}"
 
 
-def size_band(spark: SparkSession, data_dir: str) -> DataFrame:
+def size_band(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compare each series' mean response size with its band."""
-    return _simple_bands(spark, data_dir, metrics.SIZE).drop("metric")
+    return _simple_bands(spark, data_dir, settings, metrics.SIZE).drop("metric")
 
 
 SIZE_BAND_SQL = f"SELECT * FROM {sql.band(sql.SIMPLE_ROWS, 'avg_size')}"
 
 
-def latency_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+def latency_bands(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compare each series' percentile latency, overall and of successes, with its bands."""
-    return _simple_bands(spark, data_dir, metrics.LATENCY, metrics.SUCCESS_LATENCY)
+    return _simple_bands(spark, data_dir, settings, metrics.LATENCY, metrics.SUCCESS_LATENCY)
 
 
 LATENCY_BANDS_SQL = " UNION ALL ".join(
@@ -50,10 +56,12 @@ LATENCY_BANDS_SQL = " UNION ALL ".join(
 )
 
 
-def mean_latency_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+def mean_latency_bands(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Give the bands of mean latency, which weighs every request alike but raises no flag."""
-    bands = _simple_bands(spark, data_dir, metrics.MEAN_LATENCY, metrics.MEAN_SUCCESS_LATENCY)
-    return bands.drop("delta_pct")
+    means = (metrics.MEAN_LATENCY, metrics.MEAN_SUCCESS_LATENCY)
+    return _simple_bands(spark, data_dir, settings, *means).drop("delta_pct")
 
 
 MEAN_LATENCY_BANDS_SQL = " UNION ALL ".join(
@@ -63,9 +71,10 @@ MEAN_LATENCY_BANDS_SQL = " UNION ALL ".join(
 )
 
 
-def active_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_series(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rank the PFE log's series by activity and show which pass the activity filter."""
-    return rank_by_activity(compared_rows(read_table(spark, data_dir, "pfe_log")))
+    rows = compared_rows(read_table(spark, data_dir, "pfe_log"), settings)
+    return rank_by_activity(rows, settings)
 
 
 ACTIVE_SERIES_SQL = f"""
@@ -73,9 +82,10 @@ ACTIVE_SERIES_SQL = f"""
     FROM {sql.activity(sql.compared("pfe_log"))}"""
 
 
-def prepared_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepared_series(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show the PFE log's active series summed by bucket and status and labelled by period."""
-    return active_buckets(compared_rows(read_table(spark, data_dir, "pfe_log")))
+    rows = compared_rows(read_table(spark, data_dir, "pfe_log"), settings)
+    return active_buckets(rows, settings)
 
 
 PREPARED_SERIES_SQL = f"""
@@ -85,9 +95,11 @@ PREPARED_SERIES_SQL = f"""
     FROM {sql.active_rows("pfe_log")} GROUP BY ALL"""
 
 
-def period_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def period_metrics(
+    spark: SparkSession, data_dir: str, incident_day: date | None = None
+) -> DataFrame:
     """Show the sums and metrics, period by period, that each series' bands are built from."""
-    return profile.period_metrics(compared_rows(read_table(spark, data_dir, "simple_log")))
+    return profile.period_metrics(simple_rows(spark, data_dir, incident_day))
 
 
 PERIOD_METRICS_SQL = f"""

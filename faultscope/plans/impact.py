@@ -1,18 +1,23 @@
 """Jobs that explain the report's flags and show where an incident was felt."""
 
+from dataclasses import replace
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from faultscope.operators import cooccurrence, impact, variants
+from faultscope.operators import cooccurrence, impact, precedents, variants
 from faultscope.operators.detail import anomaly_detail, judge_logs
 from faultscope.operators.flags import flag_reasons
+from faultscope.operators.prepare import latest_day
 from faultscope.plans import shared_sql as sql
-from faultscope.settings import SERIES_KEYS, Settings
+from faultscope.settings import DEFAULTS, Settings
 from faultscope.sources.tables import read_logs, read_table
 
 
-def anomaly_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+def anomaly_reasons(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Explain every flagged series: which metrics fired, which way and against which edge."""
-    return flag_reasons(judge_logs(read_logs(spark, data_dir)), ["log_name", *SERIES_KEYS])
+    details = judge_logs(read_logs(spark, data_dir), settings)
+    return flag_reasons(details, ["log_name", *settings.series_keys])
 
 
 ANOMALY_REASONS_SQL = f"WITH details AS MATERIALIZED {sql.both_details()}" + " UNION ALL ".join(
@@ -26,9 +31,11 @@ ANOMALY_REASONS_SQL = f"WITH details AS MATERIALIZED {sql.both_details()}" + " U
 )
 
 
-def datacenter_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def datacenter_impact(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Show where an incident is concentrated: by datacenter, by region and over the fleet."""
-    details = judge_logs(read_logs(spark, data_dir), Settings(by_dc=True))
+    details = judge_logs(read_logs(spark, data_dir), replace(settings, by_dc=True))
     return impact.datacenter_impact(details, read_table(spark, data_dir, "datacenters"))
 
 
@@ -43,9 +50,11 @@ DATACENTER_IMPACT_SQL = f"""
     WHERE score IS NOT NULL GROUP BY ROLLUP (dc_region, dc) HAVING count(*) > 0"""
 
 
-def interface_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def interface_impact(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Show which product interfaces were hit, and the request type hit most widely in each."""
-    details = judge_logs(read_logs(spark, data_dir))
+    details = judge_logs(read_logs(spark, data_dir), settings.require_merged())
     return impact.interface_impact(details, read_table(spark, data_dir, "interfaces"))
 
 
@@ -66,9 +75,11 @@ INTERFACE_IMPACT_SQL = f"""
     GROUP BY ALL"""
 
 
-def worst_hit_customers(spark: SparkSession, data_dir: str, top: int = 100) -> DataFrame:
+def worst_hit_customers(
+    spark: SparkSession, data_dir: str, top: int = 100, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Rank the customers who lost the most requests, so support knows whom to call first."""
-    detail = anomaly_detail(read_table(spark, data_dir, "simple_log"))
+    detail = anomaly_detail(read_table(spark, data_dir, "simple_log"), settings.require_merged())
     customers = read_table(spark, data_dir, "customer_instances")
     return impact.worst_hit_customers(detail, customers, top)
 
@@ -87,9 +98,9 @@ WORST_HIT_CUSTOMERS_SQL = f"""
     QUALIFY place <= 100"""
 
 
-def log_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_agreement(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Tell per request type whether the two logs agree on which instances were anomalous."""
-    return impact.log_agreement(judge_logs(read_logs(spark, data_dir)))
+    return impact.log_agreement(judge_logs(read_logs(spark, data_dir), settings.require_merged()))
 
 
 LOG_AGREEMENT_SQL = f"""
@@ -103,9 +114,12 @@ LOG_AGREEMENT_SQL = f"""
     USING (instance, request_type) GROUP BY ALL"""
 
 
-def flagged_together(spark: SparkSession, data_dir: str) -> DataFrame:
+def flagged_together(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Find pairs of request types that turn anomalous in the same instances."""
-    return cooccurrence.flagged_together(anomaly_detail(read_table(spark, data_dir, "simple_log")))
+    detail = anomaly_detail(read_table(spark, data_dir, "simple_log"), settings.require_merged())
+    return cooccurrence.flagged_together(detail)
 
 
 FLAGGED_TOGETHER_SQL = f"""
@@ -118,9 +132,11 @@ FLAGGED_TOGETHER_SQL = f"""
     GROUP BY 1, 2 HAVING flagged_both > 0"""
 
 
-def masked_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def masked_anomalies(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Find trouble that merging datacenters hides, and flags that only the merged view raises."""
-    return variants.masked_anomalies(read_table(spark, data_dir, "simple_log"))
+    return variants.masked_anomalies(read_table(spark, data_dir, "simple_log"), settings)
 
 
 MASKED_ANOMALIES_SQL = f"""
@@ -135,9 +151,12 @@ MASKED_ANOMALIES_SQL = f"""
     WHERE anomaly_adj = 1 OR flagged_dcs <> []"""
 
 
-def sensitivity_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensitivity_sweep(
+    spark: SparkSession, data_dir: str, incident_day: date | None = None
+) -> DataFrame:
     """Show how the number of alarms changes with band width and latency percentile."""
-    return variants.sensitivity_sweep(read_table(spark, data_dir, "simple_log"))
+    log = read_table(spark, data_dir, "simple_log")
+    return variants.sensitivity_sweep(log, settings=Settings(incident_day=incident_day))
 
 
 SENSITIVITY_SWEEP_SQL = f"WITH swept AS MATERIALIZED {sql.SIMPLE_ROWS}" + " UNION ALL ".join(
@@ -151,9 +170,11 @@ SENSITIVITY_SWEEP_SQL = f"WITH swept AS MATERIALIZED {sql.SIMPLE_ROWS}" + " UNIO
 )
 
 
-def score_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_restatement(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Compare the scores known when the incident day closed with those after late rows came in."""
-    return variants.restated_scores(read_table(spark, data_dir, "simple_log"))
+    return variants.restated_scores(read_table(spark, data_dir, "simple_log"), settings)
 
 
 SCORE_RESTATEMENT_SQL = f"""
@@ -168,18 +189,60 @@ SCORE_RESTATEMENT_SQL = f"""
     LEFT JOIN late USING (instance) GROUP BY ALL"""
 
 
-def score_calibration(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
-    """Hold the last days' scores against operators' verdicts, to choose an alarm threshold."""
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold the score of every reviewed day against its verdicts, to choose an alarm threshold."""
     log = read_table(spark, data_dir, "simple_log")
-    scores = variants.scores_by_day(log, variants.last_days(log, days))
-    return impact.score_calibration(scores, read_table(spark, data_dir, "impact_reviews"))
+    reviews = read_table(spark, data_dir, "impact_reviews")
+    logged = impact.usable_reviews(reviews).where(f"review_day <= DATE '{latest_day(log)}'")
+    days = [day for (day,) in logged.select("review_day").distinct().collect()]
+    return impact.score_calibration(variants.scores_by_day(log, days), reviews)
 
 
+_REVIEWED_DAYS = f"""
+    SELECT DISTINCT review_day FROM impact_reviews WHERE review_day <= {sql.LATEST_DAY}"""
 SCORE_CALIBRATION_SQL = f"""
-    SELECT min_score, count(impacted) FILTER (score >= min_score) AS alarms,
-           count(*) FILTER (impacted AND score >= min_score) AS confirmed,
-           confirmed / nullif(alarms, 0) AS "precision",
-           confirmed / nullif(count(*) FILTER (impacted), 0) AS recall
-    FROM (SELECT *, incident_day AS review_day, unnest(range(11)) / 10 AS min_score
-          FROM ({sql.WEEK_OF_SCORES}) WHERE score IS NOT NULL)
-    JOIN impact_reviews USING (instance, review_day) GROUP BY min_score"""
+    SELECT min_score, count(*) AS verdicts, count(*) FILTER (is_hit) AS impacted,
+           count(*) - count(score) AS unscored, count(*) FILTER (score >= min_score) AS alarms,
+           count(*) FILTER (is_hit AND score >= min_score) AS confirmed,
+           confirmed / nullif(alarms, 0) AS "precision", confirmed / nullif(impacted, 0) AS recall
+    FROM (SELECT instance, review_day, impacted AS is_hit, unnest(range(11)) / 10 AS min_score
+          FROM impact_reviews WHERE COLUMNS(* EXCLUDE review_id) IS NOT NULL)
+    LEFT JOIN (SELECT instance, incident_day AS review_day, avg(anomaly_adj) AS score
+               FROM {sql.details_by_day(_REVIEWED_DAYS)} GROUP BY ALL) USING (instance, review_day)
+    GROUP BY min_score"""
+
+
+def similar_incidents(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Find the earlier days whose symptoms were most like each datacenter's current ones."""
+    log = read_table(spark, data_dir, "simple_log")
+    days = variants.days_with_rows(log)
+    today = settings.incident_day or max(days, default=date.today())
+    details = variants.details_by_day(log, [*days, today], replace(settings, by_dc=True))
+    return precedents.similar_incidents(details, today)
+
+
+_SYMPTOMS = " UNION ALL ".join(
+    f"""SELECT dc, incident_day, (request_type, '{metric}', coalesce({metric}_delta_pct < 0, false))
+               AS symptom
+        FROM details WHERE anomaly_adj = 1 AND {fires}"""
+    for metric, fires in sql.FIRES.items()
+)
+_LOGGED_DAYS = f"SELECT DISTINCT log_date FROM {sql.usable('simple_log')}"
+SIMILAR_INCIDENTS_SQL = f"""
+    WITH details AS MATERIALIZED {sql.details_by_day(_LOGGED_DAYS, "dc, instance")},
+    profiles AS (
+        SELECT *, series / sqrt(sum(series * series) OVER (PARTITION BY dc, incident_day)) AS weight
+        FROM (SELECT dc, incident_day, symptom, count(*) AS series
+              FROM ({_SYMPTOMS}) GROUP BY ALL)),
+    matches AS (
+        SELECT today.dc, past.dc AS past_dc, past.incident_day AS past_day,
+               count(*) AS shared_symptoms, sum(today.weight * past.weight) AS similarity
+        FROM profiles AS today JOIN profiles AS past USING (symptom)
+        WHERE today.incident_day = {sql.LATEST_DAY} AND past.incident_day <= today.incident_day - 2
+        GROUP BY ALL)
+    SELECT dc, row_number() OVER best_first::INT AS place, * EXCLUDE (dc) FROM matches
+    WINDOW best_first AS (
+        PARTITION BY dc ORDER BY round(similarity, 9) DESC, past_day DESC, past_dc)
+    QUALIFY place <= 5"""

@@ -13,7 +13,7 @@ from faultscope.runtime import checkpoint, fresh_folder, run_together
 from faultscope.settings import DEFAULTS, Settings
 from faultscope.sinks.datasets import Edition
 from faultscope.sinks.landing import Landing, customer_landing, log_landing, work_state_landing
-from faultscope.sources.raw_lines import read_raw_lines
+from faultscope.sources.raw_lines import read_raw_lines, scan_lines, with_line_numbers
 from faultscope.sources.tables import INDICATORS, LOG_NAMES, read_table
 
 
@@ -98,46 +98,62 @@ def run_report_from_files(
     settings: Settings = DEFAULTS,
     file_format: str = "parquet",
 ) -> Edition:
-    """Run the whole job on four CSV locations, each a file, a folder or a glob."""
-    paths = {
-        "simple": simple_path,
-        "pfe": pfe_path,
-        "work_state": work_state_path,
-        "customers": customers_path,
-    }
-    feeds = run_together(
-        spark, *(partial(read_raw_lines, spark, path, feed) for feed, path in paths.items())
+    """Run the whole job on four CSV locations, each a file, a folder or a glob.
+
+    The logs are read once and stored once, parsed. Only their rejected lines get line numbers.
+    """
+    log_lines = scan_lines(spark, simple_path, "simple").union(scan_lines(spark, pfe_path, "pfe"))
+    lists = run_together(
+        spark,
+        partial(read_raw_lines, spark, work_state_path, "work_state"),
+        partial(read_raw_lines, spark, customers_path, "customers"),
     )
-    return run_report_from_lines(union_all(feeds), output_dir, settings, file_format)
+    return run_report_from_lines(log_lines, union_all(lists), output_dir, settings, file_format)
 
 
 def run_report_from_lines(
-    raw_lines: DataFrame,
+    log_lines: DataFrame,
+    list_lines: DataFrame,
     output_dir: str,
     settings: Settings = DEFAULTS,
     file_format: str = "parquet",
 ) -> Edition:
-    """Report on the readable lines of all four feeds; the others are published as 'Quarantine'."""
-    feeds = (
-        parsing.parse_log_lines(raw_lines),
-        parsing.parse_work_state_lines(raw_lines),
-        parsing.parse_customer_lines(raw_lines),
+    """Report on the readable lines of the logs and of the work-state and customer lists.
+
+    The others are published as 'Quarantine'.
+    """
+    parsed, *lists = run_together(
+        log_lines.sparkSession,
+        partial(_store_by_feed_and_day, parsing.parse_log_lines(log_lines)),
+        partial(checkpoint, parsing.parse_work_state_lines(list_lines)),
+        partial(checkpoint, parsing.parse_customer_lines(list_lines)),
     )
-    parsed = run_together(raw_lines.sparkSession, *(partial(checkpoint, feed) for feed in feeds))
-    log_rows, work_state, customers = (feed.where(parsing.IS_ACCEPTED) for feed in parsed)
-    logs = {name: log_rows.where(f"feed = '{name}'") for name in LOG_NAMES}
-    report = build_report(logs, work_state, customers, settings)
-    quarantine = union_all(map(parsing.rejected, parsed))
+    logs = {name: parsed.where(f"feed = '{name}' AND {parsing.IS_ACCEPTED}") for name in LOG_NAMES}
+    report = build_report(logs, *(rows.where(parsing.IS_ACCEPTED) for rows in lists), settings)
+    unreadable = parsed.where(parsing.IS_REJECTED)
+    if "line_no" not in parsed.columns:
+        unreadable = with_line_numbers(unreadable, parsed)
+    quarantine = union_all(map(parsing.rejected, [unreadable, *lists]))
     return publish_report(report, output_dir, file_format, Quarantine=quarantine)
 
 
+def _store_by_feed_and_day(parsed: DataFrame) -> DataFrame:
+    """Store parsed log lines so that readers skip the feeds, days and columns that they don't need.
+
+    Days are a sort order and not folders: without a shuffle, each task would write a file per day.
+    """
+    spark, path = parsed.sparkSession, fresh_folder(parsed.sparkSession, "parsed")
+    parsed.sortWithinPartitions("feed", "log_date").write.partitionBy("feed").parquet(path)
+    return spark.read.schema(parsed.schema).parquet(path)
+
+
 def incident_report_from_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Run the whole job on a drop of raw files that is stored line by line."""
     raw_lines = _distinct_lines(spark, data_dir)
-    edition = run_report_from_lines(raw_lines, output_dir or fresh_folder(spark, "report"))
-    return edition.read("Statistic")
+    output_dir = output_dir or fresh_folder(spark, "report")
+    return run_report_from_lines(raw_lines, raw_lines, output_dir, settings).read("Statistic")
 
 
 INCIDENT_REPORT_FROM_FILES_SQL = f"""

@@ -1,17 +1,22 @@
 """Jobs that look at latency in ways that the report's bands cannot."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from faultscope.operators import latency
-from faultscope.operators.prepare import compared_rows, latest_day, usable_rows
+from faultscope.operators.prepare import usable_rows
 from faultscope.plans import shared_sql as sql
+from faultscope.plans.inputs import simple_rows, simple_rows_until
 from faultscope.settings import PERIOD_DAYS
 from faultscope.sources.tables import read_table
 
 
-def latency_change_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def latency_change_split(
+    spark: SparkSession, data_dir: str, incident_day: date | None = None
+) -> DataFrame:
     """Tell requests that got slower from traffic that moved to slower request types."""
-    return latency.latency_change_split(compared_rows(read_table(spark, data_dir, "simple_log")))
+    return latency.latency_change_split(simple_rows(spark, data_dir, incident_day))
 
 
 LATENCY_CHANGE_SPLIT_SQL = f"""
@@ -49,9 +54,11 @@ WEIGHTED_LATENCY_PERCENTILES_SQL = f"""
     GROUP BY request_type, total"""
 
 
-def peer_latency_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def peer_latency_outliers(
+    spark: SparkSession, data_dir: str, incident_day: date | None = None
+) -> DataFrame:
     """Judge incident latency against other instances, which needs no history of the series."""
-    return latency.peer_outliers(compared_rows(read_table(spark, data_dir, "simple_log"), weeks=0))
+    return latency.peer_outliers(simple_rows(spark, data_dir, incident_day, weeks=0))
 
 
 PEER_LATENCY_OUTLIERS_SQL = f"""
@@ -65,10 +72,12 @@ PEER_LATENCY_OUTLIERS_SQL = f"""
     WHERE peers >= 5"""
 
 
-def clipped_latency_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+def clipped_latency_baseline(
+    spark: SparkSession, data_dir: str, incident_day: date | None = None
+) -> DataFrame:
     """Build a latency baseline per series from the days before the target, less past incidents."""
-    rows = usable_rows(read_table(spark, data_dir, "simple_log"))
-    before_target = f"log_date <= DATE '{latest_day(rows)}' - {PERIOD_DAYS}"
+    rows, last_day = simple_rows_until(spark, data_dir, incident_day)
+    before_target = f"log_date <= DATE '{last_day}' - {PERIOD_DAYS}"
     return latency.clipped_baseline(rows.where(before_target))
 
 
@@ -91,9 +100,11 @@ CLIPPED_LATENCY_BASELINE_SQL = f"""
     FROM clipping QUALIFY rounds = max(rounds) OVER (PARTITION BY instance, request_type)"""
 
 
-def latency_load_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def latency_load_model(
+    spark: SparkSession, data_dir: str, incident_day: date | None = None
+) -> DataFrame:
     """Tell how much of each series' incident latency its load explains."""
-    return latency.load_model(compared_rows(read_table(spark, data_dir, "simple_log")))
+    return latency.load_model(simple_rows(spark, data_dir, incident_day))
 
 
 LATENCY_LOAD_MODEL_SQL = f"""

@@ -1,18 +1,20 @@
 """Jobs that fit a model to the logs."""
 
 import logging
+from dataclasses import replace
+from datetime import date
 
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
 from faultscope.models import forecast, joint_outliers, root_causes, traffic_shapes
-from faultscope.models import impact_classifier as classifier
-from faultscope.models import latency_effects as effects
+from faultscope.models import impact_classifier as classifier, latency_effects as effects
 from faultscope.operators.detail import judge_logs
-from faultscope.operators.prepare import latest_day, usable_rows
+from faultscope.operators.prepare import usable_rows
 from faultscope.plans import shared_sql as sql
+from faultscope.plans.inputs import simple_rows_until
 from faultscope.runtime import checkpoint_with, fresh_folder, unique_name
-from faultscope.settings import Settings
+from faultscope.settings import DEFAULTS, Settings
 from faultscope.sinks.datasets import publish
 from faultscope.sources.tables import read_logs, read_table
 
@@ -30,16 +32,20 @@ def traffic_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic_shapes.cluster_shapes(traffic_shapes.traffic_shapes(rows))
 
 
-def volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def volume_forecast(
+    spark: SparkSession, data_dir: str, incident_day: date | None = None
+) -> DataFrame:
     """Forecast each instance's daily requests for the log's last week from the weeks before."""
-    rows = usable_rows(read_table(spark, data_dir, "simple_log"))
-    return forecast.backtest_week(rows, latest_day(rows))
+    rows, last_day = simple_rows_until(spark, data_dir, incident_day)
+    return forecast.backtest_week(rows, last_day)
 
 
-def joint_outlier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def joint_outlier_scores(
+    spark: SparkSession, data_dir: str, incident_day: date | None = None
+) -> DataFrame:
     """Score each instance's incident days on volume, latency and errors together."""
-    rows = usable_rows(read_table(spark, data_dir, "simple_log"))
-    return joint_outliers.joint_outlier_scores(rows, latest_day(rows))
+    rows, last_day = simple_rows_until(spark, data_dir, incident_day)
+    return joint_outliers.joint_outlier_scores(rows, last_day)
 
 
 JOINT_OUTLIER_SCORES_SQL = f"""
@@ -93,10 +99,12 @@ def impact_classifier(
     return edition.read("Scores")
 
 
-def root_cause_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def root_cause_ranking(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Propose the few datacenters, interfaces, request types and customers behind the flags."""
     return root_causes.rank_root_causes(
-        judge_logs(read_logs(spark, data_dir), Settings(by_dc=True)),
+        judge_logs(read_logs(spark, data_dir), replace(settings, by_dc=True)),
         read_table(spark, data_dir, "customer_instances"),
         read_table(spark, data_dir, "datacenters"),
         read_table(spark, data_dir, "interfaces"),

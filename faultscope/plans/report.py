@@ -2,6 +2,8 @@
 
 import logging
 from collections.abc import Callable
+from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,9 +51,9 @@ def publish_report(
 ) -> Edition:
     """Publish a report; its control sum's verdict is logged and kept in the edition's notes."""
     if report.control_ok:
-        logger.info("control sum holds: every history volume equals the mean of its periods")
+        logger.info("control sum holds: the history volumes add up to the logs' requests")
     else:
-        logger.warning("control sum fails: a history volume differs from the mean of its periods")
+        logger.warning("control sum fails: the history volumes do not add up to the logs' requests")
     datasets = report.datasets() | attachments
     return publish(datasets, output_dir, file_format, control_ok=report.control_ok)
 
@@ -68,27 +70,31 @@ def _report_on_folder(
     return run_report(spark, *paths, output_dir, settings, file_format)
 
 
-def incident_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def incident_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Score each instance by its share of anomalous request types in both logs."""
-    return _report_on_folder(spark, data_dir, output_dir).read("Statistic")
+    return _report_on_folder(spark, data_dir, output_dir, settings).read("Statistic")
 
 
 INCIDENT_REPORT_SQL = sql.summary(sql.both_details())
 
 
 def incident_report_by_dc(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Score each instance separately in every datacenter that served it."""
-    return _report_on_folder(spark, data_dir, output_dir, Settings(by_dc=True)).read("Statistic")
+    return incident_report(spark, data_dir, output_dir, replace(settings, by_dc=True))
 
 
 INCIDENT_REPORT_BY_DC_SQL = sql.summary(sql.both_details("dc, instance"), "dc, instance")
 
 
-def report_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def report_publish(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Publish the report as three CSV datasets and list the keys and scores read back."""
-    edition = _report_on_folder(spark, data_dir, output_dir, file_format="csv")
+    edition = _report_on_folder(spark, data_dir, output_dir, settings.require_merged(), "csv")
     published = {
         name: edition.read(name).selectExpr(*SERIES_KEYS, "double(anomaly_adj) AS score")
         for name in ("Simple", "PFE")
@@ -115,10 +121,10 @@ def _published_detail(detail: DataFrame, name: str, output_dir: str | None) -> D
 
 
 def anomaly_detail_simple(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Write the Simple log's detail table: five metrics per series, with both flags."""
-    detail = anomaly_detail(read_table(spark, data_dir, "simple_log"))
+    detail = anomaly_detail(read_table(spark, data_dir, "simple_log"), settings)
     return _published_detail(detail, "Simple", output_dir)
 
 
@@ -126,19 +132,21 @@ ANOMALY_DETAIL_SIMPLE_SQL = f"SELECT * FROM {sql.SIMPLE_DETAIL}"
 
 
 def anomaly_detail_pfe(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Write the PFE log's detail table, which leaves out rarely seen request types."""
-    detail = anomaly_detail(read_table(spark, data_dir, "pfe_log"), active_only=True)
+    detail = anomaly_detail(read_table(spark, data_dir, "pfe_log"), settings, active_only=True)
     return _published_detail(detail, "PFE", output_dir)
 
 
 ANOMALY_DETAIL_PFE_SQL = f"SELECT * FROM {sql.detail(sql.active_rows('pfe_log'))}"
 
 
-def anomaly_detail_by_dc(spark: SparkSession, data_dir: str) -> DataFrame:
+def anomaly_detail_by_dc(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Give both detail tables with bands and flags for each datacenter's share of a series."""
-    settings = Settings(by_dc=True)
+    settings = replace(settings, by_dc=True)
     details = judge_logs(read_logs(spark, data_dir), settings)
     return details.selectExpr("log_name", *settings.series_keys, *DETAIL_COLUMNS)
 
@@ -146,9 +154,11 @@ def anomaly_detail_by_dc(spark: SparkSession, data_dir: str) -> DataFrame:
 ANOMALY_DETAIL_BY_DC_SQL = f"SELECT * FROM {sql.both_details('dc, instance')}"
 
 
-def anomaly_detail_p95(spark: SparkSession, data_dir: str, percentile: int = 95) -> DataFrame:
+def anomaly_detail_p95(
+    spark: SparkSession, data_dir: str, percentile: int = 95, incident_day: date | None = None
+) -> DataFrame:
     """Give the Simple log's detail table with tail latency in place of the usual percentile."""
-    settings = Settings(percentile=percentile)
+    settings = Settings(percentile=percentile, incident_day=incident_day)
     return anomaly_detail(read_table(spark, data_dir, "simple_log"), settings)
 
 

@@ -79,6 +79,7 @@ def band(rows: str, metric: str, keys: str = SERIES, percent: int = 75, sigmas:
     """One metric's depth, history, sigma, target, band edges and deviation per series."""
     requests = "sum(request_count)"
     source = rows
+    scope = "PARTITION BY incident_day" if "incident_day" in keys else ""
     value = {
         "total": f"{requests} / count(DISTINCT weeks_back)",
         "error_rate": ratio(f"sum({ERRORS})", requests),
@@ -109,7 +110,7 @@ def band(rows: str, metric: str, keys: str = SERIES, percent: int = 75, sigmas:
                     WHEN target < band_min THEN (target - band_min) / nullif(band_min, 0) * 100
                     ELSE 0 END AS delta_pct
         FROM (
-            SELECT {keys}, depth, requests, depth = max(depth) OVER () AS is_full,
+            SELECT {keys}, depth, requests, depth = max(depth) OVER ({scope}) AS is_full,
                    coalesce(pooled, 0) AS history, coalesce(spread, 0) AS sigma,
                    coalesce(latest, 0) AS target
             FROM (SELECT {keys}, count(DISTINCT weeks_back)::INT AS depth, {requests} AS requests
@@ -169,11 +170,12 @@ def detail(rows: str, parent: str = "instance", percent: int = 75, sigmas: int =
 
 SIMPLE_ROWS = compared("simple_log")
 SIMPLE_DETAIL = detail(SIMPLE_ROWS)
-WEEK_OF_SCORES = " UNION ALL ".join(
-    f"""SELECT {LATEST_DAY} - {back} AS incident_day, instance, count(*) AS series, {SCORE}
-        FROM {detail(compared("simple_log", f"latest_day - {back}"))} GROUP BY instance"""
-    for back in range(7)
-)
+
+
+def details_by_day(days: str, parent: str = "instance") -> str:
+    """The Simple log's detail table for each ``incident_day`` that the query ``days`` returns."""
+    rows = compared(f"simple_log, ({days}) AS days (incident_day)", "incident_day")
+    return detail(rows, f"incident_day, {parent}")
 
 
 def both_details(parent: str = "instance", simple: str = "simple_log", pfe: str = "pfe_log") -> str:

@@ -2,20 +2,22 @@
 
 from collections.abc import Sequence
 from datetime import date
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from faultscope.operators import buckets
+from faultscope.operators.deliveries import Deliveries, in_steps
 from faultscope.operators.detail import judge_logs
 from faultscope.operators.prepare import usable_rows
 from faultscope.operators.summary import summarize
 from faultscope.operators.variants import last_days, scores_by_day
 from faultscope.plans import shared_sql as sql
 from faultscope.runtime import checkpoint, fresh_folder
-from faultscope.sinks.bucket_store import BucketStore
-from faultscope.sinks.table import Batch, StoredTable
-from faultscope.sources.tables import read_logs, read_table
+from faultscope.settings import DEFAULTS, Settings
+from faultscope.sinks.bucket_store import AgeingBucketStore, BucketStore, compare_logs
+from faultscope.sinks.table import StoredTable
+from faultscope.sources.tables import LOG_MEASURES, read_logs, read_table
 
 
 def bucket_table_build(
@@ -34,17 +36,20 @@ BUCKET_TABLE_BUILD_SQL = f"""
 
 
 def incident_report_from_buckets(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Give the report's summary from the 18 compared days of a bucket table, built if missing."""
+    """Bring a bucket table up to date and give the report's summary from its 18 compared days."""
     store = BucketStore(spark, output_dir or fresh_folder(spark, "buckets"))
     logs = read_logs(spark, data_dir)
-    if not store.table.partitions():
-        store.rebuild(logs)
+    store.catch_up(logs)
     return summarize(
-        judge_logs({name: store.as_log(name) for name in logs}),
+        judge_logs({name: store.as_log(name, settings.incident_day) for name in logs}, settings),
         read_table(spark, data_dir, "work_state"),
         read_table(spark, data_dir, "customer_instances"),
+        settings,
     )
 
 
@@ -53,39 +58,36 @@ INCIDENT_REPORT_FROM_BUCKETS_SQL = sql.summary(sql.both_details())
 
 def delivery_table(spark: SparkSession, path: str) -> StoredTable:
     """Open a bucket table of one log that is divided by day and fed one delivery at a time."""
-    schema = f"{buckets.BUCKET_SCHEMA}, deliveries int, last_loaded_at timestamp_ntz"
-    return StoredTable(spark, path, schema, ["log_date"])
+    schema = f"{buckets.BUCKET_SCHEMA}, load_dates array<date>, last_loaded_at timestamp_ntz"
+    return StoredTable(spark, path, schema, ["log_date"], buckets.add_deliveries)
 
 
-def merge_deliveries(table: StoredTable, log: DataFrame, load_dates: Sequence[date]) -> None:
-    """Add the rows loaded on ``load_dates`` to a :func:`delivery_table`, in one commit.
+def merge_deliveries(table: StoredTable, log: DataFrame, recent: int = 3) -> None:
+    """Add the loads that a :func:`delivery_table` lacks, the ``recent`` deliveries one by one.
 
-    Deliveries that it holds already are skipped, so offer only days whose loading has ended.
-    Days that no new row belongs to keep their files.
+    A delivery that was still open in an earlier run is continued after its last merged load. Days
+    that no new row belongs to keep their files.
     """
-    new = table.pending(*(Batch(str(day)) for day in load_dates))
-    if new:
-        rows = usable_rows(_loaded_on(log, [date.fromisoformat(batch.source) for batch in new]))
-        table.merge(buckets.delivered_buckets(rows), buckets.add_deliveries, *new)
-
-
-def _loaded_on(log: DataFrame, load_dates: Sequence[date]) -> DataFrame:
-    return log.where(F.col("loaded_at").cast("date").isin(*load_dates))
+    offered = Deliveries(log, table.notes().get("receipts", {}))
+    for step, days in enumerate(in_steps(offered.pending, recent)):
+        write = table.replace if offered.starts_over and step == 0 else table.append
+        new = buckets.delivered_buckets(usable_rows(offered.rows(days)))
+        write(new, notes={"receipts": offered.receipts(through=days[-1])})
+        if step == 0:
+            offered.set_aside(after=days[-1])
 
 
 def bucket_table_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, recent: int = 3
 ) -> DataFrame:
     """Start the PFE bucket table from older deliveries, then merge the ``recent`` ones in turn."""
-    log = read_table(spark, data_dir, "pfe_log")
     table = delivery_table(spark, output_dir or fresh_folder(spark, "buckets"))
-    (load_dates,) = usable_rows(log).selectExpr("sort_array(collect_set(date(loaded_at)))").first()
-    older = max(len(load_dates) - recent, 0)
-    merge_deliveries(table, log, load_dates[:older])
-    recent_rows = checkpoint(_loaded_on(log, load_dates[older:]))
-    for day in load_dates[older:]:
-        merge_deliveries(table, recent_rows, [day])
-    return table.read().drop("log_date")
+    merge_deliveries(table, read_table(spark, data_dir, "pfe_log"), recent)
+    return table.read().selectExpr(
+        "* EXCEPT (log_date, load_dates, last_loaded_at)",
+        "size(load_dates) AS deliveries",
+        "last_loaded_at",
+    )
 
 
 BUCKET_TABLE_MERGE_SQL = f"""
@@ -94,6 +96,43 @@ BUCKET_TABLE_MERGE_SQL = f"""
     FROM {sql.usable("pfe_log")} GROUP BY ALL"""
 
 
+def bucket_table_retention(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, recent: int = 2
+) -> DataFrame:
+    """Keep a bucket table in which days older than a report looks are folded into daily sums.
+
+    The older deliveries that it lacks are added together and the ``recent`` ones in turn. Each
+    step folds the days that have aged out and expires the run's superseded versions.
+    """
+    store = AgeingBucketStore(spark, output_dir or fresh_folder(spark, "buckets"))
+    offered = compare_logs(read_logs(spark, data_dir), store.table.notes()).items()
+    pending = {day for _, log in offered for day in log.pending}
+    for step, days in enumerate(in_steps(pending, recent)):
+        store.add(
+            {name: log.rows(days) for name, log in offered},
+            notes={name: log.receipts(through=days[-1]) for name, log in offered},
+            anew=[name for name, log in offered if log.starts_over and step == 0],
+        )
+        for _, log in offered if step == 0 else ():
+            log.set_aside(after=days[-1])
+    return store.table.read().selectExpr(
+        "log_name",
+        "bucket_start AS starts_at",
+        *buckets.BUCKET_KEYS[1:],
+        "grain",
+        *LOG_MEASURES,
+        "source_rows",
+    )
+
+
+BUCKET_TABLE_RETENTION_SQL = f"""
+    SELECT log_name, if(latest_day - log_date < 58, bucket_start, log_date::TIMESTAMP) AS starts_at,
+           dc, instance, request_type, status, log_date,
+           if(latest_day - log_date < 58, 'bucket', 'day') AS grain, {sql.MEASURES},
+           count(*) AS source_rows
+    FROM {sql.BOTH_LOGS} GROUP BY ALL"""
+
+
 def score_history(spark: SparkSession, path: str) -> StoredTable:
     """Open the table of instance scores, which is divided by incident day."""
     schema = (
@@ -103,22 +142,26 @@ def score_history(spark: SparkSession, path: str) -> StoredTable:
     return StoredTable(spark, path, schema, ["incident_day"])
 
 
-def score_days(history: StoredTable, log: DataFrame, incident_days: Sequence[date]) -> None:
-    """Score ``incident_days`` in one pass, replacing those days of the history and no others."""
-    history.replace(
-        scores_by_day(log, incident_days),
-        *history.pending(*(Batch(str(day)) for day in incident_days)),
-        partitions={history.partition(day) for day in incident_days},
-    )
-
-
 def backfill_scores(
     history: StoredTable, log: DataFrame, incident_days: Sequence[date], days_per_pass: int = 7
 ) -> None:
-    """Score those of ``incident_days`` that are not finished. A stop costs one pass at most."""
-    unfinished = [day for day in incident_days if history.pending(Batch(str(day)))]
-    for start in range(0, len(unfinished), days_per_pass):
-        score_days(history, log, unfinished[start : start + days_per_pass])
+    """Score ``incident_days`` anew, replacing those days of the history and no others.
+
+    One pass over the log serves several days, but each is committed alone. If a run for the same
+    days and the same log was stopped, only the days that it left unfinished are scored.
+    """
+    totals = log.selectExpr("count(*)", "sum(request_count)", "string(max(loaded_at))").first()
+    request = {"days": sorted({str(day) for day in incident_days}), "log": list(totals)}
+    notes = history.notes()
+    unfinished = notes.get("request") == request and notes["unfinished"] or request["days"]
+    for days in batched(unfinished, days_per_pass):
+        scores = checkpoint(scores_by_day(log, [date.fromisoformat(day) for day in days]))
+        for day in days:
+            history.replace(
+                scores.where(f"incident_day = DATE '{day}'"),
+                partitions={history.partition(day)},
+                notes={"request": request, "unfinished": [d for d in unfinished if d > day]},
+            )
 
 
 def score_history_backfill(
@@ -134,4 +177,6 @@ def score_history_backfill(
     return history.read()
 
 
-SCORE_HISTORY_BACKFILL_SQL = sql.WEEK_OF_SCORES
+SCORE_HISTORY_BACKFILL_SQL = f"""
+    SELECT incident_day, instance, count(*) AS series, {sql.SCORE}
+    FROM {sql.details_by_day(f"SELECT {sql.LATEST_DAY} - unnest(range(7))::INT")} GROUP BY ALL"""

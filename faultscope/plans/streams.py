@@ -68,8 +68,7 @@ def stream_band_alerts(
     """Check live buckets against stored bands and keep a table of latency and error alerts."""
     log = read_table(spark, data_dir, "simple_log")
     job = BandAlertsJob(spark, output_dir or fresh_folder(spark, "stream"))
-    job.store_bands(log)
-    return replay(job, log)
+    return replay(job, log, set_up=lambda: job.store_bands(log))
 
 
 STREAM_BAND_ALERTS_SQL = f"""

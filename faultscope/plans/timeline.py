@@ -1,10 +1,14 @@
 """Jobs that place errors in time."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from faultscope.operators import episodes, timeline
 from faultscope.operators.prepare import compared_rows, usable_rows, with_incident_day
 from faultscope.plans import shared_sql as sql
+from faultscope.plans.inputs import simple_rows
+from faultscope.settings import Settings
 from faultscope.sources.tables import read_table
 
 _FAILING_CELLS = f"""(
@@ -12,10 +16,12 @@ _FAILING_CELLS = f"""(
     GROUP BY ALL HAVING requests > 0 AND errors * 10 >= requests)"""
 
 
-def incident_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+def incident_timeline(
+    spark: SparkSession, data_dir: str, incident_day: date | None = None
+) -> DataFrame:
     """Draw each datacenter's incident days in five-minute steps beside its usual course."""
     log = read_table(spark, data_dir, "simple_log")
-    settings = with_incident_day(log)
+    settings = with_incident_day(log, Settings(incident_day=incident_day))
     return timeline.incident_timeline(compared_rows(log, settings), settings.incident_day)
 
 
@@ -34,9 +40,11 @@ INCIDENT_TIMELINE_SQL = f"""
     FROM grid LEFT JOIN moved USING (dc, bucket_start) GROUP BY ALL"""
 
 
-def incident_window(spark: SparkSession, data_dir: str) -> DataFrame:
+def incident_window(
+    spark: SparkSession, data_dir: str, incident_day: date | None = None
+) -> DataFrame:
     """Find when each instance's error trouble began and ended within the incident days."""
-    return timeline.incident_window(compared_rows(read_table(spark, data_dir, "simple_log")))
+    return timeline.incident_window(simple_rows(spark, data_dir, incident_day))
 
 
 INCIDENT_WINDOW_SQL = f"""

@@ -1,11 +1,14 @@
 """Jobs on the volume of requests and errors, and on who was there to feel them."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from faultscope.operators import traffic, volume
-from faultscope.operators.prepare import compared_rows, latest_day, stacked_rows, usable_rows
+from faultscope.operators.prepare import stacked_rows, usable_rows
 from faultscope.operators.work_state import ever_true, traffic_with_state
 from faultscope.plans import shared_sql as sql
+from faultscope.plans.inputs import simple_rows, simple_rows_until
 from faultscope.sources.tables import INDICATORS, read_logs, read_table
 
 _DAILY_TRAFFIC = f"""(
@@ -44,10 +47,12 @@ ROLLING_AVAILABILITY_SQL = f"""
     GROUP BY 1, 2, 3, 4"""
 
 
-def failover_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+def failover_traffic(
+    spark: SparkSession, data_dir: str, incident_day: date | None = None
+) -> DataFrame:
     """Show which instances were served away from home in the incident, against their usual."""
     return traffic.failover_traffic(
-        compared_rows(read_table(spark, data_dir, "simple_log")),
+        simple_rows(spark, data_dir, incident_day),
         read_table(spark, data_dir, "customer_instances"),
         read_table(spark, data_dir, "datacenters"),
     )
@@ -69,9 +74,11 @@ FAILOVER_TRAFFIC_SQL = f"""
     GROUP BY instance, dc_origin HAVING count(now) > 0"""
 
 
-def status_mix_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_mix_shift(
+    spark: SparkSession, data_dir: str, incident_day: date | None = None
+) -> DataFrame:
     """Measure how far each instance's mix of status codes moved, and which code gained most."""
-    return traffic.status_mix_shift(compared_rows(read_table(spark, data_dir, "simple_log")))
+    return traffic.status_mix_shift(simple_rows(spark, data_dir, incident_day))
 
 
 STATUS_MIX_SHIFT_SQL = f"""
@@ -88,9 +95,11 @@ STATUS_MIX_SHIFT_SQL = f"""
     QUALIFY row_number() OVER (own ORDER BY now * all_past - past * all_now DESC, status) = 1"""
 
 
-def error_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_hotspots(
+    spark: SparkSession, data_dir: str, incident_day: date | None = None
+) -> DataFrame:
     """Find the slices of the fleet that hold many of the incident's errors at twice their rate."""
-    return traffic.error_hotspots(compared_rows(read_table(spark, data_dir, "simple_log")))
+    return traffic.error_hotspots(simple_rows(spark, data_dir, incident_day))
 
 
 ERROR_HOTSPOTS_SQL = f"""
@@ -132,9 +141,11 @@ TRAFFIC_BY_WORK_STATE_SQL = f"""
     GROUP BY ALL"""
 
 
-def robust_volume_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def robust_volume_scores(
+    spark: SparkSession, data_dir: str, incident_day: date | None = None
+) -> DataFrame:
     """Score incident volume against the median week, which one past incident cannot move."""
-    return volume.robust_scores(compared_rows(read_table(spark, data_dir, "simple_log")))
+    return volume.robust_scores(simple_rows(spark, data_dir, incident_day))
 
 
 ROBUST_VOLUME_SCORES_SQL = f"""
@@ -148,9 +159,11 @@ ROBUST_VOLUME_SCORES_SQL = f"""
     GROUP BY instance, request_type HAVING depth >= 3"""
 
 
-def volume_band_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def volume_band_backtest(
+    spark: SparkSession, data_dir: str, incident_day: date | None = None
+) -> DataFrame:
     """Measure the volume band's false alarms by judging each history week against the others."""
-    return volume.band_backtest(compared_rows(read_table(spark, data_dir, "simple_log")))
+    return volume.band_backtest(simple_rows(spark, data_dir, incident_day))
 
 
 VOLUME_BAND_BACKTEST_SQL = f"""
@@ -175,11 +188,13 @@ VOLUME_BAND_BACKTEST_SQL = f"""
     FROM judged GROUP BY depth"""
 
 
-def silent_instances(spark: SparkSession, data_dir: str) -> DataFrame:
+def silent_instances(
+    spark: SparkSession, data_dir: str, incident_day: date | None = None
+) -> DataFrame:
     """List instances that usually work on the incident's weekdays and served nothing this time."""
-    rows = usable_rows(read_table(spark, data_dir, "simple_log"))
+    rows, last_day = simple_rows_until(spark, data_dir, incident_day)
     work_state = read_table(spark, data_dir, "work_state")
-    return traffic.silent_instances(rows, work_state, latest_day(rows))
+    return traffic.silent_instances(rows, work_state, last_day)
 
 
 SILENT_INSTANCES_SQL = f"""
@@ -194,10 +209,12 @@ SILENT_INSTANCES_SQL = f"""
                GROUP BY ALL) USING (instance)"""
 
 
-def baseline_shift_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+def baseline_shift_detection(
+    spark: SparkSession, data_dir: str, incident_day: date | None = None
+) -> DataFrame:
     """Find the week in which each series' volume stepped, making older history a poor baseline."""
-    rows = usable_rows(read_table(spark, data_dir, "simple_log"))
-    return volume.baseline_shifts(rows, latest_day(rows))
+    rows, last_day = simple_rows_until(spark, data_dir, incident_day)
+    return volume.baseline_shifts(rows, last_day)
 
 
 BASELINE_SHIFT_DETECTION_SQL = f"""

@@ -49,7 +49,7 @@ class Settings:
         percentile: The latency percentile, a whole number from 0 to 100.
         band_sigmas: The half-width of every band, in standard deviations.
         incident_day: The target's last day. By default each log uses its own latest day,
-            which costs one more scan of its key columns.
+            which costs one more scan of its key columns unless it is partitioned by day.
         strict_days: Stop on a row outside the compared days instead of ignoring it.
     """
 
@@ -67,6 +67,12 @@ class Settings:
         if not self.band_sigmas >= 0:
             raise ValueError(f"band_sigmas must be 0 or more, not {self.band_sigmas!r}")
 
+    def require_merged(self) -> "Settings":
+        """Return the settings for a job that has no per-datacenter mode, or refuse them."""
+        if self.by_dc:
+            raise ValueError("this job always merges datacenters")
+        return self
+
     @property
     def parent_keys(self) -> list[str]:
         """The columns that name what gets a score."""

@@ -1,39 +1,114 @@
 """The stored five-minute buckets of the logs, from which a report needs only 18 days."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import date
+from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from faultscope.functions.clock import compared_days
 from faultscope.operators import buckets
-from faultscope.sinks.table import Batch, StoredTable
+from faultscope.operators.deliveries import Deliveries
+from faultscope.runtime import run_together
+from faultscope.settings import HISTORY_WEEKS
+from faultscope.sinks.table import Batch, StoredTable, partition_value
+
+_SCHEMA = f"log_name string, {buckets.BUCKET_SCHEMA}, source_rows bigint"
 
 
 class BucketStore:
     """A bucket table divided by log and day, built in one go or fed batch by batch."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        schema = f"log_name string, {buckets.BUCKET_SCHEMA}, source_rows bigint"
-        self.table = StoredTable(spark, path, schema, ["log_name", "log_date"])
+        self.table = StoredTable(
+            spark, path, _SCHEMA, ["log_name", "log_date"], buckets.add_buckets
+        )
 
     def rebuild(self, logs: Mapping[str, DataFrame]) -> None:
         """Make the buckets of ``logs`` the table's whole content."""
-        self.table.replace(buckets.add_buckets(buckets.single_row_buckets(logs)))
+        receipts = {name: log.receipts() for name, log in compare_logs(logs, {}).items()}
+        forgotten = {name: {} for name in self.table.notes()}
+        self.table.replace(buckets.single_row_buckets(logs), notes=forgotten | receipts)
+
+    def catch_up(self, logs: Mapping[str, DataFrame]) -> None:
+        """Add the loads that the table lacks. A log that it has no receipts for is built anew."""
+        receipts = self.table.notes()
+        for name, log in compare_logs(logs, receipts).items():
+            new = buckets.single_row_buckets({name: log.rows(log.pending)})
+            if log.starts_over or name not in receipts:
+                own_days = days_of(self.table.partitions(), name)
+                self.table.replace(new, partitions=own_days, notes={name: log.receipts()})
+            elif log.pending:
+                self.table.append(new, notes={name: log.receipts()})
 
     def add(self, logs: Mapping[str, DataFrame], batch: Batch) -> None:
-        """Add a batch of log rows, however late, to the buckets that they belong to."""
-        self.table.merge(buckets.single_row_buckets(logs), buckets.add_buckets, batch)
+        """Add a batch of log rows, however late, as partial sums of their buckets."""
+        self.table.append(buckets.single_row_buckets(logs), batch)
 
     def latest_day(self, log_name: str) -> date | None:
         """Find a log's last day from the partitions' names, without reading a row."""
-        prefix = self.table.partition(log_name, "")
-        stored = (name for name in self.table.partitions() if name.startswith(prefix))
-        return max((date.fromisoformat(name.removeprefix(prefix)) for name in stored), default=None)
+        return max(days_of(self.table.partitions(), log_name).values(), default=None)
 
-    def as_log(self, log_name: str, incident_day: date | None = None) -> DataFrame:
+    def as_log(
+        self, log_name: str, incident_day: date | None = None, weeks: int = HISTORY_WEEKS
+    ) -> DataFrame:
         """Read only the days that a report compares. They give the same report as the raw log."""
         incident_day = incident_day or self.latest_day(log_name)
-        days = compared_days(incident_day) if incident_day else []
-        stored = self.table.read({self.table.partition(log_name, day) for day in days})
-        return stored.withColumnRenamed("bucket_start", "ts")
+        days = compared_days(incident_day, weeks) if incident_day else []
+        partitions = {self.table.partition(log_name, day) for day in days}
+        return self.table.read(partitions, folded=False).withColumnRenamed("bucket_start", "ts")
+
+
+class AgeingBucketStore:
+    """A bucket table that keeps five-minute rows only as far back as a report looks.
+
+    Older days are folded into one row per day. ``grain`` is 'bucket' or 'day'.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, kept_versions: int = 1) -> None:
+        self.table = StoredTable(
+            spark,
+            path,
+            f"{_SCHEMA}, grain string",
+            ["log_name", "grain", "log_date"],
+            partial(buckets.add_buckets, also_by=["grain"]),
+            kept_versions,
+        )
+
+    def add(
+        self, logs: Mapping[str, DataFrame], notes: Mapping[str, Any], anew: Iterable[str] = ()
+    ) -> None:
+        """Add log rows and fold the days that they push out, all in one commit.
+
+        Only days that get rows or age out are rewritten. The logs named in ``anew`` start empty.
+        """
+        new = buckets.single_row_buckets(logs).selectExpr("*", "'bucket' AS grain")
+        discarded = {name for log in anew for name in days_of(self.table.partitions(), log)}
+        stored, arriving = set(self.table.partitions()) - discarded, self.table.partitions_of(new)
+        oldest_kept, changed = {}, set()
+        for log in logs:
+            days, new_days = days_of(stored, log), set(days_of(arriving, log).values())
+            latest = max({*days.values(), *new_days}, default=date.max)
+            oldest_kept[log] = min(compared_days(latest))
+            for name, day in days.items():
+                is_unfolded = name == self.table.partition(log, "bucket", day)
+                if day in new_days or (is_unfolded and day < oldest_kept[log]):
+                    changed.add(name)
+        aged = buckets.with_age_grain(self.table.read(changed).unionByName(new), oldest_kept)
+        self.table.replace(aged, partitions=changed | discarded, notes=notes)
+
+
+def compare_logs(
+    logs: Mapping[str, DataFrame], receipts: Mapping[str, Any]
+) -> dict[str, Deliveries]:
+    """Hold each log against the receipts that a table has noted under its name."""
+    spark = next(iter(logs.values())).sparkSession
+    steps = (partial(Deliveries, log, receipts.get(name, {})) for name, log in logs.items())
+    return dict(zip(logs, run_together(spark, *steps), strict=True))
+
+
+def days_of(partitions: Iterable[str], log_name: str) -> dict[str, date]:
+    """Pick one log's partitions and give the day of each."""
+    own = (name for name in partitions if name.startswith(f"log_name={log_name}/"))
+    return {name: date.fromisoformat(partition_value(name)) for name in own}

@@ -1,7 +1,7 @@
 """Numbered commit files, which say what in a folder is finished.
 
 Data goes to a new subfolder that readers do not know yet; one small file, renamed into place,
-then makes all of it visible. Nothing is overwritten or removed, so a job may stop at any point.
+then makes all of it visible. Nothing is overwritten, so a job may stop at any point.
 """
 
 import json
@@ -25,6 +25,8 @@ class Folder:
         self.path = path.rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._last_seen = Commit(0, {})
+        self._made: set[str] = set()
 
     def find(self, pattern: str) -> list[str]:
         """List the entries that match a glob, relative to the folder."""
@@ -34,6 +36,10 @@ class Folder:
             for entry in self._files.globStatus(self._at(pattern)) or []
         ]
 
+    def size(self, name: str) -> int:
+        """Total the bytes under an entry."""
+        return self._files.getContentSummary(self._at(name)).getLength()
+
     def move(self, source: str, target: str) -> None:
         """Give an entry a name that is not taken."""
         destination = self._at(target)
@@ -43,22 +49,42 @@ class Folder:
         if not self._files.rename(self._at(source), destination):
             raise OSError(f"could not rename {source} to {target} in {self.path}")
 
-    def last_commit(self) -> Commit:
-        """Read the newest commit."""
-        in_name_order = self._files.globStatus(self._at("_commits/*.json"))
-        if not in_name_order:
-            return Commit(0, {})
-        newest = in_name_order[len(in_name_order) - 1].getPath()
-        return self.read_commit(int(newest.getName().removesuffix(".json")))
+    def new_subfolder(self, prefix: str) -> str:
+        """Name a subfolder that does not exist yet, and remember it as this object's own."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        self._made.add(name)
+        return name
 
-    def read_commit(self, number: int) -> Commit:
-        """Read one commit by its number."""
-        stream = self._files.open(self._at(f"_commits/{number:012d}.json"))
+    def remove_if_own(self, name: str) -> None:
+        """Remove a :meth:`new_subfolder` of this object, or a part of one, and nothing else."""
+        if name.partition("/")[0] in self._made:
+            self._files.delete(self._at(name), True)
+            self._made.discard(name)
+
+    def read_json(self, name: str) -> Any:
+        """Read a small JSON file."""
+        stream = self._files.open(self._at(name))
         try:
-            return Commit(number, json.loads(bytes(stream.readAllBytes())))
+            return json.loads(bytes(stream.readAllBytes()))
         finally:
             stream.close()
 
+    def read_commit(self, number: int) -> Commit:
+        """Read one commit by its number."""
+        return Commit(number, self.read_json(_commit_name(number)))
+
+    def last_commit(self) -> Commit:
+        """Read the newest commit. Numbers have no gaps, so a few probes find it without a list."""
+        number, step = self._last_seen.number, 1
+        while step:
+            if self._files.exists(self._at(_commit_name(number + step))):
+                number, step = number + step, 2 * step
+            else:
+                step //= 2
+        if number > self._last_seen.number:
+            self._last_seen = self.read_commit(number)
+        return self._last_seen
+
     def commit(self, after: Commit, content: dict[str, Any]) -> None:
         """Add the commit that follows ``after``; fail if that one exists already."""
         draft = f"_commits/{uuid.uuid4().hex}.draft"
@@ -67,7 +93,11 @@ class Folder:
             stream.write(json.dumps(content, indent=1).encode())
         finally:
             stream.close()
-        self.move(draft, f"_commits/{after.number + 1:012d}.json")
+        self.move(draft, _commit_name(after.number + 1))
 
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
+
+
+def _commit_name(number: int) -> str:
+    return f"_commits/{number:012d}.json"

@@ -45,11 +45,6 @@ class Edition:
         return reader.schema(schema).load(f"{self.path}/{name}")
 
 
-def is_published(spark: SparkSession, path: str) -> bool:
-    """Tell whether a folder has an edition."""
-    return bool(Folder(spark, path).last_commit().content)
-
-
 def publish(
     datasets: Mapping[str, DataFrame], path: str, file_format: str = "parquet", **notes: Any
 ) -> Edition:

@@ -1,16 +1,24 @@
 """Parquet tables that change one whole batch at a time."""
 
-from collections.abc import Callable, Collection, Sequence
-from typing import NamedTuple
+from collections import deque
+from collections.abc import Callable, Collection, Mapping, Sequence
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultscope.runtime import unique_name
 from faultscope.sinks.commits import Commit, Folder
 
+# Appends may spread a partition over this many folders before the smaller ones are merged.
+MAX_FOLDERS = 8
+# A reader may be this many commits behind before folders that it reads can expire.
+KEPT_VERSIONS = 4
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Each partition with some of the writes that hold its rows.
+_Layout = dict[str, list[str]]
+
 
 class Batch(NamedTuple):
     """Names one change, so that offering it again does nothing. A source's numbers must rise."""
@@ -25,15 +33,30 @@ class StoredTable:
     Rows and the note that their batch was applied become visible together, so a stop can neither
     lose nor double them. One job writes a table at a time. Partition columns hold dates, integers
     or plain words, and a partition is named by its path, such as ``log_date=2024-03-12``.
+
+    With ``fold``, which reduces partial results to one row per key, appending is an upsert that
+    writes only the new rows: they are folded into the old when read and when compacted.
+
+    A folder that this object wrote is removed ``kept_versions`` commits after it was superseded.
+    What earlier runs wrote is never removed; :meth:`unused_folders` lists it.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: Sequence[str] = (),
+        fold: Callable[[DataFrame], DataFrame] | None = None,
+        kept_versions: int = KEPT_VERSIONS,
     ) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._empty = spark.createDataFrame([], schema).limit(0)
         self._partition_by = list(partition_by)
+        self._fold = fold
+        self._kept_versions = kept_versions
+        self._superseded: deque[list[str]] = deque()
 
     def partition(self, *values: object) -> str:
         """Name the partition with these values of the partition columns."""
@@ -44,7 +67,7 @@ class StoredTable:
 
     def partitions(self) -> list[str]:
         """List the stored partitions in name order."""
-        return sorted(_partitions(self._folder.last_commit()))
+        return sorted(_layout(self._folder.last_commit()))
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """Name the partitions that ``rows`` fall into."""
@@ -55,78 +78,82 @@ class StoredTable:
         """Keep the rows that fall into ``partitions``."""
         return rows.where(self._partition_name().isin(*partitions))
 
-    def pending(self, *batches: Batch) -> list[Batch]:
-        """Return those of ``batches`` that have not been applied."""
-        current = self._folder.last_commit()
-        return [batch for batch in batches if not _applied(current, batch)]
+    def has_applied(self, batch: Batch) -> bool:
+        """Tell whether the table holds a batch already."""
+        return _applied(self._folder.last_commit(), batch)
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """Read the table, or only ``partitions``, as it is now; later commits do not show."""
-        return self._read(self._folder.last_commit(), partitions)
+    def notes(self) -> dict[str, Any]:
+        """Return what writers have noted together with their rows, the newest under each name."""
+        return self._folder.last_commit().content.get("notes", {})
 
-    def append(self, rows: DataFrame, *batches: Batch) -> None:
-        """Add rows."""
-        self._write(self._folder.last_commit(), rows, (), batches)
+    def read(self, partitions: Collection[str] | None = None, folded: bool = True) -> DataFrame:
+        """Read the table, or only ``partitions``, as it is now; later commits do not show.
 
-    def replace(
-        self, rows: DataFrame, *batches: Batch, partitions: Collection[str] | None = None
+        A reader that adds up the rows anyway can spare itself having them ``folded``.
+        """
+        layout = _layout(self._folder.last_commit(), partitions)
+        spread = {name: writes for name, writes in layout.items() if len(writes) > 1}
+        if not (spread and folded and self._fold):
+            return self._scan(layout)
+        whole = {name: writes for name, writes in layout.items() if name not in spread}
+        return self._scan(whole).union(self._folded(self._scan(spread)))
+
+    def append(
+        self, rows: DataFrame, batch: Batch | None = None, notes: Mapping[str, Any] | None = None
     ) -> None:
-        """Make ``rows`` the content of the table, or only of ``partitions``."""
-        self._write(self._folder.last_commit(), rows, partitions, batches)
+        """Add rows, and compact the partitions that now have over ``MAX_FOLDERS`` folders."""
+        self._write(self._folder.last_commit(), rows, {}, batch, notes)
+        self.compact(MAX_FOLDERS)
 
-    def merge(
+    def replace(
         self,
         rows: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        *batches: Batch,
+        batch: Batch | None = None,
         partitions: Collection[str] | None = None,
+        notes: Mapping[str, Any] | None = None,
     ) -> None:
-        """Upsert ``rows``, rewriting only the partitions that they fall into.
-
-        ``combine`` reduces stored and new rows, given together, to one row per key. A caller that
-        knows :meth:`partitions_of` these rows already passes them as ``partitions``.
-        """
+        """Make ``rows`` the content of the table, or only of ``partitions``."""
         current = self._folder.last_commit()
-        if partitions is None and _partitions(current):
-            partitions = self.partitions_of(rows)
-        both = self._read(current, partitions).union(rows.selectExpr(*self._empty.columns))
-        self._write(current, combine(both), partitions, batches)
+        self._write(current, rows, _layout(current, partitions), batch, notes)
 
     def insert_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose keys are not stored yet. A key must stay in its partition."""
-        current = self._folder.last_commit()
-        if _partitions(current):
-            rows = rows.join(self._read(current, self.partitions_of(rows)), list(keys), "left_anti")
-        self._write(current, rows, (), ())
+        if self.partitions():
+            rows = rows.join(self.read(self.partitions_of(rows)), list(keys), "left_anti")
+        self.append(rows)
 
-    def compact(self) -> None:
-        """Rewrite the partitions that appends have spread over several folders."""
-        current = self._folder.last_commit()
-        spread = {name for name, writes in _partitions(current).items() if len(writes) > 1}
-        if spread:
-            self._write(current, self._read(current, spread), spread, ())
+    def compact(self, max_folders: int = 1) -> None:
+        """Merge the smaller folders of each partition that has more than ``max_folders``.
+
+        A large folder is rewritten only once the smaller ones add up to its size, so a trickle of
+        late rows does not have their whole day rewritten again and again.
+        """
+        current, merged = self._folder.last_commit(), {}
+        for partition, writes in _layout(current).items():
+            if len(writes) > max_folders:
+                by_size = sorted((self._folder.size(f"{w}/{partition}"), w) for w in writes)
+                sizes, count = [size for size, _ in by_size], len(writes) - max_folders // 2
+                while count < len(sizes) and sizes[count] <= sum(sizes[:count]):
+                    count += 1
+                merged[partition] = [write for _, write in by_size[:count]]
+        if merged:
+            self._write(current, self._scan(merged), merged)
 
     def unused_folders(self) -> list[str]:
         """List the folders that the last commit does not name; ask while no job is writing."""
-        used = set(self._paths(self._folder.last_commit(), None))
-        written = (self._path(*entry) for entry in self._written("write=*"))
-        return [path for path in written if path not in used]
-
-    def _written(self, write: str) -> list[tuple[str, str]]:
-        """List the pairs of write and partition on disk; ``write`` may be a glob."""
-        found = self._folder.find(write + "/*=*" * len(self._partition_by))
-        return [(name, partition) for name, _, partition in (path.partition("/") for path in found)]
-
-    def _path(self, write: str, partition: str) -> str:
-        return f"{self._folder.path}/{write}/{partition}"
-
-    def _paths(self, commit: Commit, partitions: Collection[str] | None) -> list[str]:
-        return [
-            self._path(write, partition)
-            for partition, writes in _partitions(commit).items()
-            if partitions is None or partition in partitions
-            for write in writes
-        ]
+        used = set(self._paths(_layout(self._folder.last_commit())))
+        return [path for path in self._paths(self._written("write=*")) if path not in used]
+
+    def _written(self, write: str) -> _Layout:
+        """Find what is on disk; ``write`` may be a glob."""
+        layout = {}
+        for path in self._folder.find(write + "/*=*" * len(self._partition_by)):
+            name, _, partition = path.partition("/")
+            layout.setdefault(partition, []).append(name)
+        return layout
+
+    def _paths(self, layout: _Layout) -> list[str]:
+        return [f"{self._folder.path}/{w}/{name}" for name in layout for w in layout[name]]
 
     def _partition_name(self) -> Column:
         levels = (
@@ -135,47 +162,63 @@ class StoredTable:
         )
         return F.concat_ws("/", *levels)
 
-    def _read(self, commit: Commit, partitions: Collection[str] | None) -> DataFrame:
-        paths = self._paths(commit, partitions)
-        if not paths:
+    def _scan(self, layout: _Layout) -> DataFrame:
+        if not layout:
             return self._empty
         reader = self._spark.read.schema(self._empty.schema).option("basePath", self._folder.path)
-        return reader.parquet(*paths).selectExpr(*self._empty.columns)
+        return reader.parquet(*self._paths(layout)).selectExpr(*self._empty.columns)
+
+    def _folded(self, rows: DataFrame) -> DataFrame:
+        return (self._fold(rows) if self._fold else rows).selectExpr(*self._empty.columns)
 
     def _write(
         self,
         current: Commit,
         rows: DataFrame,
-        replaced: Collection[str] | None,
-        batches: Sequence[Batch],
+        replaced: _Layout,
+        batch: Batch | None = None,
+        notes: Mapping[str, Any] | None = None,
     ) -> None:
-        """Commit ``rows`` in place of the ``replaced`` partitions, where None means all."""
-        repeated = [batch for batch in batches if _applied(current, batch)]
-        if repeated and len(repeated) < len(batches):
-            raise ValueError(f"new batches are mixed with {repeated}, which the table has already")
-        if repeated:
+        """Commit ``rows`` in place of the ``replaced`` folders."""
+        if batch and _applied(current, batch):
             return
-        rows = rows.selectExpr(*self._empty.columns)
+        rows = self._folded(rows)
         if self._partition_by:
             # Rebalancing gives a small partition one file and splits a large one over tasks.
             rows = rows.hint("rebalance", *self._partition_by)
-        write = f"write={unique_name(f'v{current.number + 1}')}"
+        write = self._folder.new_subfolder(f"write=v{current.number + 1}")
         rows.write.partitionBy(self._partition_by).parquet(f"{self._folder.path}/{write}")
 
-        partitions = {
-            partition: writes
-            for partition, writes in _partitions(current).items()
-            if replaced is not None and partition not in replaced
+        layout = self._written(write)
+        for partition, writes in _layout(current).items():
+            if kept := [old for old in writes if old not in replaced.get(partition, ())]:
+                layout[partition] = kept + layout.get(partition, [])
+        content = {
+            "partitions": layout,
+            "applied": current.content.get("applied", {}) | dict([batch] if batch else []),
+            "notes": current.content.get("notes", {}) | dict(notes or {}),
         }
-        for _, partition in self._written(write):
-            partitions[partition] = [*partitions.get(partition, []), write]
-        applied = current.content.get("applied", {}) | dict(batches)
-        self._folder.commit(current, {"partitions": partitions, "applied": applied})
+        self._folder.commit(current, content)
+        self._expire(write, replaced, layout)
+
+    def _expire(self, write: str, replaced: _Layout, layout: _Layout) -> None:
+        """Note what a commit superseded, and remove what no recent version reads any more."""
+        used = {name for writes in layout.values() for name in writes}
+        parts = {f"{w}/{name}" if w in used else w for name in replaced for w in replaced[name]}
+        self._superseded.append(sorted(parts | {write} - used))
+        if len(self._superseded) > self._kept_versions:
+            for name in self._superseded.popleft():
+                self._folder.remove_if_own(name)
+
+
+def partition_value(partition: str) -> str:
+    """Give the value of a partition's last column, as text."""
+    return partition.rpartition("=")[2]
 
 
-def _partitions(commit: Commit) -> dict[str, list[str]]:
-    """Map each partition to the writes that hold its rows."""
-    return commit.content.get("partitions", {})
+def _layout(commit: Commit, partitions: Collection[str] | None = None) -> _Layout:
+    stored = commit.content.get("partitions", {})
+    return {name: stored[name] for name in stored if partitions is None or name in partitions}
 
 
 def _applied(commit: Commit, batch: Batch) -> bool:

@@ -8,25 +8,35 @@ from faultscope.runtime import checkpoint
 
 
 def read_raw_lines(spark: SparkSession, path: str, feed: str) -> DataFrame:
-    """Read a file, folder or glob as ``file_name``, ``line_no``, ``feed`` and ``raw_line``.
+    """Read a file, folder or glob as ``file_name``, ``line_no``, ``feed`` and ``raw_line``."""
+    lines = checkpoint(scan_lines(spark, path, feed))
+    return with_line_numbers(lines, lines).select("file_name", "line_no", "feed", "raw_line")
+
+
+def scan_lines(spark: SparkSession, path: str, feed: str) -> DataFrame:
+    """Read lines with their split and their order in it, but not yet their place in the file.
+
+    Store the result once before numbering it, because a second scan may give another order.
+    """
+    return spark.read.text(path, lineSep="\n").selectExpr(
+        "_metadata.file_path AS file_name",
+        "_metadata.file_block_start AS split_start",
+        "monotonically_increasing_id() AS read_order",
+        f"'{feed}' AS feed",
+        "binary(value) AS raw_line",
+    )
+
+
+def with_line_numbers(chosen: DataFrame, scanned: DataFrame) -> DataFrame:
+    """Give some ``chosen`` lines of a stored :func:`scan_lines` their ``line_no``.
 
     A large file is read in many splits. Each numbers its own lines, and only the splits' line
     counts meet to turn those numbers into positions in the file.
     """
-    # The checkpoint fixes the numbering, so that both uses below see the same one.
-    lines = checkpoint(
-        spark.read.text(path, lineSep="\n").selectExpr(
-            "_metadata.file_path AS file_name",
-            "_metadata.file_block_start AS split_start",
-            "monotonically_increasing_id() AS read_order",
-            "binary(value) AS raw_line",
-        )
-    )
-    splits = lines.groupBy("file_name", "split_start").agg(
-        *named(split_lines="count(*)", last_read="max(read_order)")
-    )
-    last_line_no = F.sum("split_lines").over(Window.partitionBy("file_name").orderBy("split_start"))
-    shifts = splits.withColumn("shift", last_line_no - F.col("last_read"))
-    return lines.join(shifts, ["file_name", "split_start"]).select(
-        "file_name", *named(line_no="read_order + shift"), F.lit(feed).alias("feed"), "raw_line"
+    split = ["file_name", "split_start"]
+    splits = scanned.groupBy(split).agg(*named(lines="count(*)", last_read="max(read_order)"))
+    last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split_start"))
+    shifts = splits.select(*split, (last_line_no - F.col("last_read")).alias("shift"))
+    return chosen.join(shifts, split).selectExpr(
+        "* EXCEPT (split_start, read_order, shift)", "read_order + shift AS line_no"
     )

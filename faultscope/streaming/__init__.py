@@ -1,6 +1,7 @@
 """Jobs that keep tables current from streams.
 
 Log rows can be weeks late and must still count. A watermark would either drop them or hold weeks
-of state in the executors, so these jobs keep their state in stored tables and merge each batch
-into the partitions that it touches. Arrival order and batch boundaries change no result.
+of state in the executors, so these jobs keep their state in stored tables. A batch appends its
+partial sums and revisits only what they can change, so it costs no more as the history grows.
+Arrival order and batch boundaries change no result.
 """

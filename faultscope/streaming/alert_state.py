@@ -5,37 +5,37 @@ from pyspark.sql import DataFrame, SparkSession
 from faultscope.functions.arithmetic import named, reaches, sums
 from faultscope.operators.combine import union_all
 from faultscope.operators.prepare import usable_rows
-from faultscope.runtime import materialize
+from faultscope.runtime import checkpoint, checkpoint_with
 from faultscope.settings import FAILING_ERROR_SHARE, HEALTHY_ERROR_SHARE
-from faultscope.sinks.table import Batch
+from faultscope.sinks.table import Batch, StoredTable, partition_value
 from faultscope.streaming.job import StreamJob
 
 _BUCKET = ("instance", "bucket_start", "log_date")
 _BUCKET_SCHEMA = "instance string, bucket_start timestamp_ntz, log_date date"
-_STATE = ("health", "health_before", "opened_at", "errors", "closes")
-_STATE_SCHEMA = (
-    "health string, health_before string, opened_at timestamp_ntz, errors bigint, closes boolean"
+_MARK_SCHEMA = (
+    "instance string, bucket_start timestamp_ntz, health string, health_before string,"
+    " open_since timestamp_ntz, errors bigint, next_day date"
+)
+_ALERT_SCHEMA = (
+    "instance string, opened_at timestamp_ntz, closed_at timestamp_ntz, errors bigint,"
+    " closed_on date"
 )
 
 
-def walk_buckets(buckets: DataFrame, earlier_marks: DataFrame) -> DataFrame:
-    """Walk each instance's buckets on from its last earlier mark, and return the new marks.
+def walk_buckets(buckets: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Walk each instance's buckets on from its mark in ``seeds``, if any; return the new marks.
 
     A mark is the state after a bucket that closes an alert or ends an instance's day: the health
-    of that bucket and the one before, and the alert that covers it with its errors so far.
+    of that bucket and the one before, the alert that covers it with its errors so far, and the
+    ``next_day`` on which the instance has a bucket. A seed is returned too, with its new next day.
     """
     health = f"""CASE WHEN {reaches("errors", FAILING_ERROR_SHARE, "requests")} THEN 'bad'
                       WHEN {reaches("errors", HEALTHY_ERROR_SHARE, "requests")} THEN 'neither'
                       ELSE 'good' END"""
     steps = buckets.where("requests > 0").selectExpr(*_BUCKET, "errors", f"{health} AS health")
-    # The last earlier mark joins the walk as a first bucket without a date.
-    last_mark = f"max_by(struct(bucket_start, {', '.join(_STATE)}), bucket_start)"
-    seeds = earlier_marks.groupBy("instance").agg(*named(mark=last_mark))
+    # A seed joins the walk as a first bucket without a date.
     seeds = seeds.selectExpr(
-        "instance",
-        *(f"mark.{name}" for name in ("bucket_start", "errors", "health")),
-        "mark.health_before AS seed_health",
-        "if(mark.closes, NULL, mark.opened_at) AS open_since",
+        "instance", "bucket_start", "errors", "health", "health_before AS seed_health", "open_since"
     )
 
     in_order = "OVER (PARTITION BY instance ORDER BY bucket_start)"
@@ -48,65 +48,75 @@ def walk_buckets(buckets: DataFrame, earlier_marks: DataFrame) -> DataFrame:
         .selectExpr(
             "*",
             f"coalesce(seed_health, lag(health) {in_order}) AS health_before",
-            f"NOT log_date <=> lead(log_date) {in_order} AS ends_day",
+            f"lead(log_date) {in_order} AS next_day",
         )
         .selectExpr("*", f"coalesce({calm}, false) AS calm")
         .selectExpr("*", f"count_if(calm) {in_order} - int(calm) AS cycle")
         .selectExpr("*", f"min({opens}) {in_cycle} AS opened_at")
         .selectExpr(
-            "* EXCEPT (errors)",
+            "* EXCEPT (errors, open_since)",
             f"sum(if(opened_at IS NULL, 0, errors)) {in_cycle} AS errors",
             "calm AND opened_at IS NOT NULL AS closes",
+            "if(calm, NULL, opened_at) AS open_since",
+            "coalesce(log_date != next_day, true) AS ends_day",
         )
     )
-    return walked.where("log_date IS NOT NULL AND (closes OR ends_day)").select(*_BUCKET, *_STATE)
+    return walked.where("closes OR ends_day")
 
 
 def alerts_of(marks: DataFrame) -> DataFrame:
-    """Give one row per alert from the last mark that it covers."""
-    alerts = marks.where("opened_at IS NOT NULL").groupBy("instance", "opened_at")
-    return alerts.agg(
-        *named(
-            closed_at="max(if(closes, bucket_start, NULL))", errors="max_by(errors, bucket_start)"
-        )
-    )
+    """Give the alerts that some marks close, and those that are open after an instance's last."""
+    ends = marks.where("closes OR (next_day IS NULL AND open_since IS NOT NULL)")
+    closed_at = "if(closes, bucket_start, NULL) AS closed_at"
+    alerts = ends.selectExpr("instance", "opened_at", closed_at, "errors")
+    return alerts.selectExpr("*", "date(closed_at) AS closed_on")
 
 
 class AlertStateJob(StreamJob):
-    """Keeps the alert table. A batch rewinds each of its instances to the first day it changes."""
+    """Keeps the alert table. A batch rewinds each of its instances to the first day it changes.
+
+    A mark is filed under the day that it leads into and an alert under the day that it closed, so
+    all that a rewind needs lies on or after its day. The partitions without a day hold each
+    instance's latest mark and the open alerts.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.buckets = self._table(
-            "buckets", f"{_BUCKET_SCHEMA}, requests bigint, errors bigint", ["log_date"]
-        )
-        self.marks = self._table("marks", f"{_BUCKET_SCHEMA}, {_STATE_SCHEMA}", ["log_date"])
-        self.alerts = self._table(
-            "alerts",
-            "instance string, opened_at timestamp_ntz, closed_at timestamp_ntz, errors bigint",
-        )
+        sums_schema = f"{_BUCKET_SCHEMA}, requests bigint, errors bigint"
+        self.buckets = self._table("buckets", sums_schema, ["log_date"], _add_buckets)
+        self.marks = self._table("marks", _MARK_SCHEMA, ["next_day"])
+        self.alerts = self._table("alerts", _ALERT_SCHEMA, ["closed_on"])
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         rows = usable_rows(arrivals)
         return rows.selectExpr(*_BUCKET, "request_count AS requests", "error_count AS errors")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        touched = self.buckets.partitions_of(rows)
-        if not touched:
+        rewinds = rows.groupBy("instance").agg(*named(rewind_to="min(log_date)"))
+        rewinds, earliest = checkpoint_with(rewinds, day="string(min(rewind_to))")
+        if earliest["day"] is None:
             return
-        self.buckets.merge(rows, _add_buckets, batch, partitions=touched)
-        rewinds, _ = materialize(rows.groupBy("instance").agg(*named(rewind_to="min(log_date)")))
-        days = [day for day in self.buckets.partitions() if day >= min(touched)]
-
-        redone = self.buckets.read(days).join(rewinds, "instance").where("log_date >= rewind_to")
-        marks = self.marks.read().join(rewinds, "instance", "left")
-        walked = walk_buckets(redone, marks.where("log_date < rewind_to"))
-        kept = self.marks.within(marks, days).where("rewind_to IS NULL OR log_date < rewind_to")
-        self.marks.replace(union_all([kept, walked]), batch, partitions=days)
-        self.alerts.replace(alerts_of(self.marks.read()), batch)
+        self.buckets.append(rows, batch)
+        stored = map(partition_value, self.buckets.partitions())
+        days = [None, *(day for day in stored if day >= earliest["day"])]
+
+        def revisited(table: StoredTable, day: str) -> DataFrame:
+            recent = table.read(set(map(table.partition, days))).join(rewinds, "instance", "left")
+            is_redone = f"rewind_to IS NOT NULL AND coalesce({day} >= rewind_to, true)"
+            return recent.selectExpr("*", f"{is_redone} AS is_redone")
+
+        buckets, marks = revisited(self.buckets, "log_date"), revisited(self.marks, "next_day")
+        seeds = marks.where("is_redone AND date(bucket_start) < rewind_to")
+        walked = checkpoint(walk_buckets(buckets.where("is_redone"), seeds))
+        for table, old, new in (
+            (self.marks, marks, walked.where("ends_day")),
+            (self.alerts, revisited(self.alerts, "closed_on"), alerts_of(walked)),
+        ):
+            both = union_all([old.where("NOT is_redone"), new])
+            table.replace(both, batch, partitions=set(map(table.partition, days)))
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
+        return self.alerts.read().drop("closed_on")
 
 
 def _add_buckets(buckets: DataFrame) -> DataFrame:

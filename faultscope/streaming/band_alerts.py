@@ -1,17 +1,21 @@
 """Check the target's buckets against stored bands while their rows are still arriving."""
 
 from dataclasses import replace
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from faultscope.functions.arithmetic import sums
-from faultscope.functions.clock import in_compared_periods
 from faultscope.operators.detail import anomaly_detail
 from faultscope.operators.prepare import usable_rows, with_incident_day
-from faultscope.settings import DEFAULTS, NOTABLE_ERROR_RATE, NOTABLE_LATENCY, SERIES_KEYS, Settings
-from faultscope.sinks.datasets import Edition, is_published, publish
-from faultscope.sinks.table import Batch
+from faultscope.settings import (
+    DEFAULTS,
+    NOTABLE_ERROR_RATE,
+    NOTABLE_LATENCY,
+    PERIOD_DAYS,
+    SERIES_KEYS,
+    Settings,
+)
+from faultscope.sinks.table import Batch, partition_value
 from faultscope.streaming.job import StreamJob
 
 _BUCKET = (*SERIES_KEYS, "bucket_start", "log_date")
@@ -21,7 +25,7 @@ _MEASURES = ("request_count", "error_count", "time_sum")
 
 def bucket_alerts(buckets: DataFrame, bands: DataFrame) -> DataFrame:
     """Give one row per bucket and metric at a notable level and twice its band's upper edge."""
-    observed = buckets.where("request_count > 0").join(bands, list(SERIES_KEYS))
+    observed = buckets.where("request_count > 0").join(bands, [*SERIES_KEYS, "incident_day"])
     observed = observed.selectExpr(
         "*", "time_sum / request_count AS latency", "error_count / request_count AS error_rate"
     )
@@ -35,40 +39,56 @@ def bucket_alerts(buckets: DataFrame, bands: DataFrame) -> DataFrame:
 
 
 class BandAlertsJob(StreamJob):
-    """Keeps the alerts of the target's buckets; one that later rows overturn is withdrawn.
+    """Keeps the alerts of every bucket from the first target on; later rows can withdraw one.
 
-    :meth:`store_bands` must have run once before the stream starts.
+    :meth:`store_bands` must have run once before the stream starts, and may run again for each new
+    day while it is running. A day is held against the bands of the first incident day from it on,
+    and against the newest bands until there are such.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._bands_path = f"{folder}/bands"
-        sums_schema = "request_count bigint, error_count bigint, time_sum double"
+        band_schema = (
+            "instance string, request_type string, total_time_max double, error_rate_max double,"
+            " incident_day date"
+        )
+        sums_schema = f"{_BUCKET_SCHEMA}, request_count bigint, error_count bigint, time_sum double"
         alert_schema = "metric string, requests bigint, observed double, band_max double"
-        self.buckets = self._table("buckets", f"{_BUCKET_SCHEMA}, {sums_schema}", ["log_date"])
+        self.bands = self._table("bands", band_schema, ["incident_day"])
+        self.buckets = self._table("buckets", sums_schema, ["log_date"], _add_buckets)
         self.alerts = self._table("alerts", f"{_BUCKET_SCHEMA}, {alert_schema}", ["log_date"])
 
     def store_bands(self, log: DataFrame, settings: Settings = DEFAULTS) -> None:
-        """Fix the target and its bands, with datacenters merged, unless that has been done."""
-        if is_published(self.spark, self._bands_path):
-            return
+        """Store or renew the bands of one incident day, with datacenters merged."""
         settings = with_incident_day(log, replace(settings, by_dc=False))
-        detail = anomaly_detail(log, settings)
-        bands = detail.select(*SERIES_KEYS, "total_time_max", "error_rate_max")
-        publish({"Bands": bands}, self._bands_path, incident_day=str(settings.incident_day))
+        day = str(settings.incident_day)
+        self.bands.replace(
+            anomaly_detail(log, settings).selectExpr("*", f"DATE '{day}' AS incident_day"),
+            partitions={self.bands.partition(day)},
+            notes={"days": sorted({*self.bands.notes().get("days", []), day})},
+        )
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        incident_day = Edition(self.spark, self._bands_path).notes["incident_day"]
-        in_target = in_compared_periods("log_date", date.fromisoformat(incident_day), weeks=0)
-        return usable_rows(arrivals).where(in_target).select(*_BUCKET, *_MEASURES)
+        if not self.bands.notes():
+            raise FileNotFoundError(f"no bands have been stored in {self.folder}")
+        return usable_rows(arrivals).select(*_BUCKET, *_MEASURES)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        days = self.buckets.partitions_of(rows)
-        if not days:
+        band_days = self.bands.notes()["days"]
+        rows = rows.where(f"log_date > DATE '{band_days[0]}' - {PERIOD_DAYS}")
+        touched = self.buckets.partitions_of(rows)
+        if not touched:
             return
-        self.buckets.merge(rows, _add_buckets, batch, partitions=days)
-        bands = Edition(self.spark, self._bands_path).read("Bands")
-        self.alerts.replace(bucket_alerts(self.buckets.read(days), bands), batch, partitions=days)
+        self.buckets.append(rows, batch)
+
+        judged_by = {
+            day: min((own for own in band_days if own >= day), default=band_days[-1])
+            for day in map(partition_value, touched)
+        }
+        pairs = ", ".join(f"DATE '{day}', DATE '{own}'" for day, own in judged_by.items())
+        buckets = self.buckets.read(touched).selectExpr("*", f"map({pairs})[log_date] incident_day")
+        bands = self.bands.read(set(map(self.bands.partition, judged_by.values())))
+        self.alerts.replace(bucket_alerts(buckets, bands), batch, partitions=touched)
 
     def result(self) -> DataFrame:
         return self.alerts.read().drop("log_date")

@@ -1,12 +1,18 @@
 """The bucket table, and the instance scores on top of it, kept current from a log stream."""
 
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faultscope.operators.detail import ACTIVE_ONLY_LOGS, anomaly_detail
+from faultscope.functions.arithmetic import named
+from faultscope.operators.detail import ACTIVE_ONLY_LOGS, judge, reported_series
+from faultscope.operators.metrics import REPORTED_METRICS
+from faultscope.operators.prepare import IS_HISTORY, compared_rows
+from faultscope.operators.profile import series_profile, with_new_targets
 from faultscope.operators.summary import instance_scores
-from faultscope.settings import DEFAULTS, Settings
+from faultscope.runtime import checkpoint_with
+from faultscope.settings import DEFAULTS, HISTORY_WEEKS, Settings
 from faultscope.sinks.bucket_store import BucketStore
 from faultscope.sinks.table import Batch
 from faultscope.sources.tables import LOG_KEYS, LOG_MEASURES
@@ -32,10 +38,11 @@ class BucketTableJob(StreamJob):
 
 
 class InstanceScoresJob(BucketTableJob):
-    """Also scores the latest day after each batch, from the 18 stored days that it compares.
+    """Also keeps each series' profile for the latest day, and from those the scores.
 
-    The scores are replaced as a whole: one row can move the incident day, or the full depth that
-    every band depends on, and instances that are no longer reported must go.
+    All 18 compared days are read only when the day moves. Until then a batch renews the target
+    values of its own series, and the history of those to which it brings late rows. The scores are
+    replaced as a whole, because one series can change the full depth that every band depends on.
     """
 
     def __init__(
@@ -47,7 +54,19 @@ class InstanceScoresJob(BucketTableJob):
     ) -> None:
         super().__init__(spark, folder, log_name)
         self.settings = settings
+        self._active_only = log_name in ACTIVE_ONLY_LOGS
         parent = ", ".join(f"{key} string" for key in settings.parent_keys)
+        statistics = ", ".join(
+            f"{metric.name}_{part} double"
+            for metric in REPORTED_METRICS
+            for part in ("history", "sigma", "target")
+        )
+        self.profiles = self._table(
+            "profiles",
+            f"{parent}, request_type string, depth int, history_requests bigint, {statistics},"
+            f" {'activity bigint,' if self._active_only else ''} incident_day date",
+            ["incident_day"],
+        )
         self.scores = self._table(
             "scores",
             f"{parent}, incident_day date, significant bigint, flagged bigint, score double",
@@ -56,15 +75,47 @@ class InstanceScoresJob(BucketTableJob):
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         super().apply(rows, batch)
         day = self.settings.incident_day or self.store.latest_day(self.log_name)
-        if day is None:
+        if day is None or self.scores.has_applied(batch):
             return
-        detail = anomaly_detail(
-            self.store.as_log(self.log_name, day),
-            replace(self.settings, incident_day=day),
-            active_only=self.log_name in ACTIVE_ONLY_LOGS,
-        )
-        scores = instance_scores(detail, self.settings.parent_keys)
-        self.scores.replace(scores.selectExpr("*", f"DATE '{day}' AS incident_day"), batch)
+        profiles = self._renewed_profiles(rows, day)
+        if profiles is None:
+            return
+        incident_day = f"DATE '{day}' AS incident_day"
+        self.profiles.replace(profiles.selectExpr("*", incident_day), batch)
+        reported = reported_series(self.profiles.read(), self.settings, self._active_only)
+        scores = instance_scores(judge(reported, self.settings), self.settings.parent_keys)
+        self.scores.replace(scores.selectExpr("*", incident_day), batch)
 
     def result(self) -> DataFrame:
         return self.scores.read()
+
+    def _renewed_profiles(self, rows: DataFrame, day: date) -> DataFrame | None:
+        """Give every series' profile after a batch, or None if the batch changes none."""
+        settings, keys = replace(self.settings, incident_day=day), self.settings.series_keys
+
+        def stored(weeks: int = HISTORY_WEEKS) -> DataFrame:
+            return compared_rows(self.store.as_log(self.log_name, day, weeks), settings)
+
+        if self.profiles.partitions() != [self.profiles.partition(day)]:
+            return self._profile(stored())
+
+        touched = compared_rows(rows, settings).groupBy(*keys)
+        touched, found = checkpoint_with(
+            touched.agg(*named(is_late=f"bool_or({IS_HISTORY})")),
+            series="count(*)",
+            late="count_if(is_late)",
+        )
+        if not found["series"]:
+            return None
+        target = stored(weeks=0).join(touched, keys, "left_semi")
+        profiles = self.profiles.read().drop("incident_day")
+        profiles = with_new_targets(profiles, target, keys, settings.percentile)
+        if not found["late"]:
+            return profiles
+        late = touched.where("is_late")
+        renewed = self._profile(stored().join(late, keys, "left_semi"))
+        return profiles.join(late, keys, "left_anti").union(renewed.select(profiles.columns))
+
+    def _profile(self, rows: DataFrame) -> DataFrame:
+        keys, percent = self.settings.series_keys, self.settings.percentile
+        return series_profile(rows, keys, percent=percent, count_activity=self._active_only)

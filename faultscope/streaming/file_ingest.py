@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from faultscope.functions.arithmetic import named, sums
 from faultscope.operators import parsing
-from faultscope.runtime import checkpoint, materialize, run_together
+from faultscope.runtime import checkpoint, checkpoint_with, run_together
 from faultscope.sinks.landing import log_landing
 from faultscope.sinks.table import Batch
 from faultscope.sources.tables import LOG_NAMES
@@ -27,30 +27,31 @@ class FileIngestJob(StreamJob):
     """Appends new lines to the typed table or the quarantine, and only counts redelivered ones.
 
     The ledger notes the lines seen as bits, 64 to a row, so that spotting a redelivery never reads
-    the lines themselves. It is divided into ``shards`` by file name, a number that must not change.
+    the lines themselves. It is divided into cohorts of the files that first came within the same
+    ``cohort_batches``. An index of file names tells a batch which cohorts it needs, if any.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, shards: int = 8) -> None:
+    def __init__(self, spark: SparkSession, folder: str, cohort_batches: int = 64) -> None:
         super().__init__(spark, folder)
-        self.shards = shards
+        self.cohort_batches = cohort_batches
         self.landing = log_landing(spark, folder)
         counts = ", ".join(f"{name} bigint" for name in _LEDGER_COUNTS)
-        schema = f"shard int, file_name string, feed string, word bigint, seen bigint, {counts}"
-        self.ledger = self._table("ledger", schema, ["shard"])
+        schema = f"cohort bigint, file_name string, feed string, word bigint, seen bigint, {counts}"
+        self.ledger = self._table("ledger", schema, ["cohort"])
+        self.files = self._table("files", "file_name string, cohort bigint")
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return arrivals.where(F.col("feed").isin(*LOG_NAMES)).selectExpr(
             *parsing.LINE_KEYS,
             "feed",
             "raw_line",
-            f"int(pmod(xxhash64(file_name), {self.shards})) AS shard",
             "shiftright(line_no, 6) AS word",
             "shiftleft(1L, int(line_no & 63)) AS bit",
         )
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        files, _ = materialize(rows.select("shard", "file_name").distinct())
-        earlier = self.ledger.read(self.ledger.partitions_of(files))
+        files = self._with_cohorts(rows.select("file_name").distinct(), batch)
+        earlier = self.ledger.read(self.ledger.partitions_of(files.where("is_known")))
         earlier = earlier.join(files, "file_name", "left_semi")
         seen = earlier.groupBy("file_name", "word").agg(*named(seen="bit_or(seen)"))
         lines = (
@@ -65,12 +66,25 @@ class FileIngestJob(StreamJob):
             self.spark,
             partial(self.landing.accepted.append, new.where(parsing.IS_ACCEPTED), batch),
             partial(self.landing.quarantine.append, parsing.rejected(new), batch),
+            partial(self.files.append, files.where("NOT is_known"), batch),
         )
         # The ledger commits last, so that a retried batch finds the same lines to be new.
-        entries = lines.groupBy("shard", "file_name", "feed", "word").agg(
+        entries = lines.groupBy("file_name", "feed", "word").agg(
             *named(seen="bit_or(bit)", **_LEDGER_COUNTS)
         )
-        self.ledger.append(entries, batch)
+        self.ledger.append(entries.join(files, "file_name"), batch)
 
     def result(self) -> DataFrame:
         return self.ledger.read().groupBy("file_name", "feed").agg(*sums(*_LEDGER_COUNTS))
+
+    def _with_cohorts(self, files: DataFrame, batch: Batch) -> DataFrame:
+        """Look files up in the index, of which the scan skips the parts with other names."""
+        files, names = checkpoint_with(files, first="min(file_name)", last="max(file_name)")
+        known = self.files.read().where(F.col("file_name").between(names["first"], names["last"]))
+        return checkpoint(
+            files.join(known, "file_name", "left").selectExpr(
+                "file_name",
+                "cohort IS NOT NULL AS is_known",
+                f"coalesce(cohort, {batch.number // self.cohort_batches}) AS cohort",
+            )
+        )

@@ -1,11 +1,12 @@
 """What the streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from faultscope.sinks.commits import Folder
 from faultscope.sinks.table import Batch, StoredTable
 
 
@@ -14,7 +15,7 @@ class StreamJob(ABC):
 
     After a stop Spark offers the unfinished batch again. Each table remembers the batches that it
     has taken, so only those that had not committed do the work a second time. Batch numbers come
-    from the progress, so starting over needs a new folder, not just new progress.
+    from the progress, so a stream whose progress was lost is stopped before it changes a table.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -38,11 +39,29 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(*streams).writeStream
         return (
-            writer.foreachBatch(lambda rows, number: self.apply(rows, Batch("stream", number)))
+            writer.foreachBatch(self._apply_numbered)
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger)
             .start()
         )
 
-    def _table(self, name: str, schema: str, partition_by: Sequence[str] = ()) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{name}", schema, partition_by)
+    def _apply_numbered(self, rows: DataFrame, number: int) -> None:
+        folder = Folder(self.spark, self.folder)
+        stream, first = folder.read_json("progress/metadata")["id"], folder.last_commit()
+        if not first.content:
+            folder.commit(first, {"stream": stream})
+        elif first.content["stream"] != stream:
+            raise ValueError(
+                f"the tables in {self.folder} were filled under other progress than this;"
+                " restore that progress or start in a new folder"
+            )
+        self.apply(rows, Batch("stream", number))
+
+    def _table(
+        self,
+        name: str,
+        schema: str,
+        partition_by: Sequence[str] = (),
+        fold: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> StoredTable:
+        return StoredTable(self.spark, f"{self.folder}/{name}", schema, partition_by, fold)

@@ -4,9 +4,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faultscope.functions.arithmetic import named
+from faultscope.functions.arithmetic import named, sums
 from faultscope.functions.clock import clock_floor
-from faultscope.operators.combine import stack
+from faultscope.operators.combine import union_all
 from faultscope.operators.prepare import usable_rows
 from faultscope.runtime import checkpoint, run_together
 from faultscope.sinks.table import Batch
@@ -19,55 +19,78 @@ class LateRowsJob(StreamJob):
 
     The frontier is the newest time in any earlier load. Spark's watermark moves only between
     batches; this one is stored per load, so the split does not depend on how loads are batched.
+    All tables are divided by the day of loading, and a batch looks back one such day.
     """
 
     def __init__(self, spark: SparkSession, folder: str, grace_hours: int = 2) -> None:
         super().__init__(spark, folder)
         self._is_late = f"coalesce(ts < frontier - INTERVAL {grace_hours} HOURS, false)"
-        self.loads = self._table(
-            "loads", "loaded_at timestamp_ntz, newest_ts timestamp_ntz, frontier timestamp_ntz"
+        times = "loaded_at timestamp_ntz, newest_ts timestamp_ntz, frontier timestamp_ntz"
+        counts = (
+            "dc string, load_date date, on_time_rows bigint, late_rows bigint,"
+            " late_requests bigint, oldest_late_ts timestamp_ntz"
         )
-        self.on_time = self._table("on_time", LOADED_LOG_SCHEMA)
-        self.late = self._table("late", LOADED_LOG_SCHEMA)
+        self.loads = self._table("loads", f"{times}, load_date date", ["load_date"])
+        self.on_time = self._table("on_time", f"{LOADED_LOG_SCHEMA}, load_date date", ["load_date"])
+        self.late = self._table("late", f"{LOADED_LOG_SCHEMA}, load_date date", ["load_date"])
+        self.counts = self._table("counts", counts, ["load_date"], _add_counts)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return usable_rows(arrivals).select(*LOG_KEYS, *LOG_MEASURES, "loaded_at")
+        loading = ("loaded_at", "date(loaded_at) AS load_date")
+        return usable_rows(arrivals).selectExpr(*LOG_KEYS, *LOG_MEASURES, *loading)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        arrived = rows.selectExpr("loaded_at", "ts AS newest_ts", "NULL AS frontier")
-        self.loads.merge(arrived, _load_frontiers, batch)
-        rows = rows.join(self.loads.read(), "loaded_at")
+        touched = self.loads.partitions_of(rows)
+        if not touched:
+            return
+        before = [day for day in self.loads.partitions() if day < min(touched)][-1:]
+        since = touched | {day for day in self.loads.partitions() if day > min(touched)}
+        arrived = rows.selectExpr("loaded_at", "load_date", "ts AS newest_ts")
+        loads = _load_frontiers(union_all([self.loads.read({*before, *since}), arrived]))
+        self.loads.replace(self.loads.within(loads, since), batch, partitions=since)
+
+        rows = rows.join(self.loads.read(touched).select("loaded_at", "frontier"), "loaded_at")
+        rows = rows.selectExpr("*", f"{self._is_late} AS is_late")
+        counts = rows.selectExpr(
+            "*",
+            "bigint(NOT is_late) AS on_time_rows",
+            "bigint(is_late) AS late_rows",
+            "if(is_late, request_count, 0) AS late_requests",
+            "if(is_late, ts, NULL) AS oldest_late_ts",
+        )
         run_together(
             self.spark,
-            partial(self.on_time.append, rows.where(f"NOT {self._is_late}"), batch),
-            partial(self.late.append, rows.where(self._is_late), batch),
+            partial(self.on_time.append, rows.where("NOT is_late"), batch),
+            partial(self.late.append, rows.where("is_late"), batch),
+            partial(self.counts.append, counts, batch),
         )
 
     def result(self) -> DataFrame:
-        rows = stack({"on_time": self.on_time.read(), "late": self.late.read()}, "arrival")
-        return rows.groupBy("dc", *named(load_date="date(loaded_at)")).agg(
-            *named(
-                on_time_rows="count_if(arrival = 'on_time')",
-                late_rows="count_if(arrival = 'late')",
-                late_requests="sum(if(arrival = 'late', request_count, 0))",
-                oldest_late_ts="min(if(arrival = 'late', ts, NULL))",
-            )
-        )
+        return self.counts.read()
+
+
+def _add_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("dc", "load_date").agg(
+        *sums("on_time_rows", "late_rows", "late_requests"),
+        *named(oldest_late_ts="min(oldest_late_ts)"),
+    )
 
 
 def _load_frontiers(loads: DataFrame) -> DataFrame:
     """Reduce to one row per load and give it the newest time of all earlier loads.
 
-    The maximum runs within each hour of loading and then over the hours, so that no task sorts
-    all loads even if every row is stamped on its own.
+    A stored load passes on its own frontier, which stands for the loads that were not read. The
+    maximum runs within each hour of loading and then over the hours, so that no task sorts all
+    loads even if every row is stamped on its own.
     """
-    newest = named(newest_ts="max(newest_ts)")
-    loads = loads.groupBy("loaded_at").agg(*newest)
+    loads = loads.groupBy("loaded_at", "load_date").agg(
+        *named(newest_ts="max(newest_ts)", reached="max(greatest(newest_ts, frontier))")
+    )
     loads = checkpoint(loads.selectExpr("*", f"{clock_floor('loaded_at', 60)} AS load_hour"))
     earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    before_hour = f"max(newest_ts) OVER (ORDER BY load_hour {earlier})"
-    within_hour = f"max(newest_ts) OVER (PARTITION BY load_hour ORDER BY loaded_at {earlier})"
-    hours = loads.groupBy("load_hour").agg(*newest).select("load_hour", *named(carried=before_hour))
-    return loads.join(hours, "load_hour").select(
+    before_hour = f"max(reached) OVER (ORDER BY load_hour {earlier})"
+    within_hour = f"max(reached) OVER (PARTITION BY load_hour ORDER BY loaded_at {earlier})"
+    hours = loads.groupBy("load_hour").agg(*named(reached="max(reached)"))
+    return loads.join(hours.select("load_hour", *named(carried=before_hour)), "load_hour").select(
         "*", *named(frontier=f"greatest(carried, {within_hour})")
     )

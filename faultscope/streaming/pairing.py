@@ -66,12 +66,12 @@ class PairingJob(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        error_schema = "log_name string, row_count bigint, errors bigint"
+        error_schema = f"{_MOMENT_SCHEMA}, log_name string, row_count bigint, errors bigint"
         pair_schema = (
             "pfe_errors bigint, partner_rows bigint, partner_errors bigint,"
             " first_partner_ts timestamp_ntz"
         )
-        self.errors = self._table("errors", f"{_MOMENT_SCHEMA}, {error_schema}", ["log_date"])
+        self.errors = self._table("errors", error_schema, ["log_date"], _add_errors)
         self.pairs = self._table("pairs", f"{_MOMENT_SCHEMA}, {pair_schema}", ["log_date"])
 
     def prepare(self, pfe: DataFrame, simple: DataFrame) -> DataFrame:
@@ -84,7 +84,7 @@ class PairingJob(StreamJob):
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         # Server errors are a small part of a batch, so it pays to pick them out only once.
         rows = checkpoint(rows)
-        self.errors.merge(rows, _add_errors, batch)
+        self.errors.append(rows, batch)
         days = rows.selectExpr(f"explode(array(date(ts - {_REACH}), date(ts + {_REACH}))) AS day")
         changed = self.pairs.partitions_of(days.selectExpr("day AS log_date"))
         neighbours = days.selectExpr("explode(array(day - 1, day, day + 1)) AS log_date")

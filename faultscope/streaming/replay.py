@@ -1,6 +1,9 @@
 """Feed stored tables to a streaming job, to fill its tables or to try it on past data."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 
 from faultscope.functions.clock import minute_number
 from faultscope.operators.combine import stack
@@ -9,17 +12,24 @@ from faultscope.sinks.commits import Folder
 from faultscope.streaming.job import StreamJob
 
 
-def replay(job: StreamJob, *tables: DataFrame, batches: int = 3) -> DataFrame:
+def replay(
+    job: StreamJob, *tables: DataFrame, batches: int = 3, set_up: Callable[[], None] | None = None
+) -> DataFrame:
     """Deliver each of ``tables`` to a file stream in ``batches`` and return the job's result.
 
     Rows with ``loaded_at`` arrive in that order and others in no particular one. The job restarts
-    from its checkpoint for each delivery, as a scheduled one would. Replaying into the same folder
-    again only finishes what a stop left undone.
+    from its checkpoint for each delivery, as a scheduled one would; ``set_up`` runs before the
+    first. Replaying the same rows into the same folder again only finishes what a stop left undone,
+    and other rows are refused.
     """
     folder = Folder(job.spark, f"{job.folder}/replay")
-    if not folder.last_commit().content:
-        rows = stack({str(at): table for at, table in enumerate(tables)}, "stream")
+    rows = stack({str(at): table for at, table in enumerate(tables)}, "stream")
+    if not (earlier := folder.last_commit().content):
+        if set_up:
+            set_up()
         _stage(rows, folder, batches)
+    elif earlier["checksum"] != rows.select(_checksum(rows)).first()[0]:
+        raise ValueError(f"{job.folder} holds the replay of other rows; use a new folder")
 
     def catch_up() -> None:
         streams = [
@@ -46,6 +56,12 @@ def _stage(rows: DataFrame, folder: Folder, batches: int) -> None:
     else:
         delivery = f"int(rand(0) * {batches})"
     staged = unique_name("staged")
-    numbered = rows.selectExpr("*", f"{delivery} AS delivery")
+    observed = Observation()
+    numbered = rows.observe(observed, _checksum(rows)).selectExpr("*", f"{delivery} AS delivery")
     numbered.write.partitionBy("delivery", "stream").parquet(f"{folder.path}/{staged}")
-    folder.commit(folder.last_commit(), {"staged": staged})
+    folder.commit(folder.last_commit(), {"staged": staged} | observed.get)
+
+
+def _checksum(rows: DataFrame) -> Column:
+    """An aggregate that changes with any row, but not with their order."""
+    return F.sum(F.xxhash64(*rows.columns).cast("decimal(38, 0)")).cast("string").alias("checksum")

@@ -35,7 +35,7 @@ def join_spans(spans: DataFrame, keys: Sequence[str], gap_minutes: int) -> DataF
 
 
 class SessionsJob(StreamJob):
-    """Stores sessions cut at midnight, so a late row rewrites one day; reading joins the pieces."""
+    """Stores each batch's sessions, cut at midnight; reading and compacting join the pieces."""
 
     def __init__(self, spark: SparkSession, folder: str, gap_minutes: int = 30) -> None:
         super().__init__(spark, folder)
@@ -44,7 +44,8 @@ class SessionsJob(StreamJob):
             "instance string, log_date date, first_ts timestamp_ntz, last_ts timestamp_ntz,"
             " row_count bigint, requests bigint, errors bigint"
         )
-        self.pieces = self._table("sessions", schema, ["log_date"])
+        within_days = partial(self._join, keys=["instance", "log_date"])
+        self.pieces = self._table("sessions", schema, ["log_date"], within_days)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return usable_rows(arrivals).selectExpr(
@@ -58,7 +59,7 @@ class SessionsJob(StreamJob):
         )
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self.pieces.merge(rows, partial(self._join, keys=["instance", "log_date"]), batch)
+        self.pieces.append(rows, batch)
 
     def result(self) -> DataFrame:
-        return self._join(self.pieces.read(), ["instance"])
+        return self._join(self.pieces.read(folded=False), ["instance"])

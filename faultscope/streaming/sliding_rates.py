@@ -20,7 +20,7 @@ class SlidingRatesJob(StreamJob):
             "dc string, window_start timestamp_ntz, week date, requests bigint, errors bigint,"
             " time_sum double"
         )
-        self.windows = self._table("windows", schema, ["week"])
+        self.windows = self._table("windows", schema, ["week"], _add_windows)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         windowed = usable_rows(arrivals).selectExpr(
@@ -33,7 +33,7 @@ class SlidingRatesJob(StreamJob):
         return windowed.selectExpr("*", "date(window_start) - weekday(window_start) AS week")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self.windows.merge(rows, _add_windows, batch)
+        self.windows.append(rows, batch)
 
     def result(self) -> DataFrame:
         return self.windows.read().selectExpr(

@@ -9,36 +9,29 @@ from faultscope.streaming.job import StreamJob
 
 
 class WorkStateJob(StreamJob):
-    """Upserts one row per instance, in ``shards`` by instance, a number that must not change.
+    """Upserts one row per instance. Columns are maxima, so order and repeats do not matter."""
 
-    Every column is a maximum, so neither the order of rows nor their repeats matter.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, shards: int = 8) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.shards = shards
         schema = (
             "instance string, state_day date, day_state boolean, biweek_state boolean,"
-            " last_working_day date, shard int"
+            " last_working_day date"
         )
-        self.states = self._table("states", schema, ["shard"])
+        self.states = self._table("states", schema, fold=_newest_states)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return dated_states(arrivals).selectExpr(
-            "*",
-            "if(day_state, state_day, NULL) AS last_working_day",
-            f"int(pmod(xxhash64(instance), {self.shards})) AS shard",
-        )
+        last_working_day = "if(day_state, state_day, NULL) AS last_working_day"
+        return dated_states(arrivals).selectExpr("*", last_working_day)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self.states.merge(rows, _newest_states, batch)
+        self.states.append(rows, batch)
 
     def result(self) -> DataFrame:
-        return self.states.read().drop("shard")
+        return self.states.read()
 
 
 def _newest_states(states: DataFrame) -> DataFrame:
-    return states.groupBy("instance", "shard").agg(
+    return states.groupBy("instance").agg(
         *named(
             state_day="max(state_day)",
             day_state="max(struct(state_day, day_state)).day_state",

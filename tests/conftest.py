@@ -2,9 +2,11 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 from inspect import signature
 from unittest.mock import patch
+from uuid import uuid4
 
 import pytest
 
+from faultscope.cli import folder_jobs
 from faultscope.sinks.commits import Folder
 from tests.odd_tables import odd_tables, write_tables
 from tests.support import local_session, stoppable
@@ -28,6 +30,13 @@ def data_dirs(tmp_path_factory):
     }
 
 
+@pytest.fixture(scope="session")
+def run_on(spark, tmp_path_factory):
+    """Run a job by name on a new data folder with the given rows; other tables are empty."""
+    jobs, root = folder_jobs(), tmp_path_factory.mktemp("cases")
+    return lambda name, **tables: jobs[name](spark, write_tables(root / uuid4().hex, **tables))
+
+
 @pytest.fixture
 def folder(tmp_path):
     return str(tmp_path / "output")

@@ -23,6 +23,7 @@ MINUTES = [0, 1, 4, 5, 10, 15, 20, 30, 35, 60, 125, 150, 155, 1405, 1420, 1430,
 
 def write_tables(folder, **tables):
     """Write a data folder; the tables that are not given are empty."""
+    folder.mkdir(exist_ok=True)
     for name, schema in SCHEMAS.items():
         pq.write_table(arrow_table(tables.get(name, []), schema), table_path(str(folder), name))
     return str(folder)

@@ -69,7 +69,7 @@ def frame(spark, rows, schema=LOADED_LOG_SCHEMA):
 
 def log_row(days_back, count=10, *, minute=600, time=None, size=None, **fields):
     """A log row some days before INCIDENT, with a latency of 2 and a size of 100 by default."""
-    ts = INCIDENT + timedelta(days=-days_back, minutes=minute)
+    ts = at(days_back, minute)
     row = {
         "dc": "d1",
         "ts": ts,
@@ -84,6 +84,14 @@ def log_row(days_back, count=10, *, minute=600, time=None, size=None, **fields):
     return tuple((row | fields).values())
 
 
+def day(days_back):
+    return INCIDENT.date() - timedelta(days=days_back)
+
+
+def at(days_back, minute=600):
+    return INCIDENT + timedelta(days=-days_back, minutes=minute)
+
+
 def by(result, *keys):
     """Index a result's rows by a key that must be unique."""
     rows = result.collect()

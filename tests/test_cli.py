@@ -1,8 +1,13 @@
 """The commands other than the report, which the worked example covers."""
 
+from datetime import date
+
+import pytest
+
 from faultscope.cli import main
 from faultscope.plans.ingest import WORK_STATE_INGEST_SQL
 from faultscope.streaming.buckets import BucketTableJob
+from tests.odd_tables import write_tables
 from tests.support import assert_matches_sql, assert_rows, frame, log_row
 
 
@@ -26,3 +31,23 @@ def test_a_stream_takes_only_the_files_that_came_since_its_last_run(spark, tmp_p
         main(["stream", "bucket_table", "--inbox", inbox, "--output", folder])
     buckets = BucketTableJob(spark, folder).result()
     assert_rows(buckets.select("request_count", "source_rows"), [(11, 2)])
+
+
+@pytest.mark.parametrize(
+    ("job", "options", "columns", "expected"),
+    [
+        ("latency_bands", ["--by-dc", "--percentile", "100"], ["dc", "history"], [("d1", 9)] * 2),
+        ("score_history_backfill", [], ["incident_day"], [(date(2024, 3, 9),)]),
+        ("history_coverage", [], ["coverage"], [("full",)]),
+    ],
+)
+def test_run_passes_options_to_the_job(spark, tmp_path, capsys, job, options, columns, expected):
+    rows = [log_row(0), log_row(3), log_row(10), log_row(10, minute=0, time=90)]
+    folders = ["--data", write_tables(tmp_path, simple_log=rows), "--output", f"{tmp_path}/out"]
+    main(["run", job, *folders, "--incident-day", "2024-03-09", *options])
+    assert_rows(spark.read.parquet(capsys.readouterr().out.strip()).select(columns), expected)
+
+
+def test_run_refuses_an_option_that_the_job_would_ignore(data_dirs, folder):
+    with pytest.raises(SystemExit, match="series_catalog does not take --by-dc"):
+        main(["run", "series_catalog", "--data", data_dirs["odd"], "--output", folder, "--by-dc"])

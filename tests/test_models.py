@@ -11,6 +11,7 @@ from faultscope.models.forecast import backtest_week
 from faultscope.models.joint_outliers import joint_outlier_scores
 from faultscope.models.root_causes import rank_root_causes
 from faultscope.models.traffic_shapes import cluster_shapes, traffic_shapes
+from faultscope.operators.detail import DETAIL_COLUMNS
 from faultscope.operators.prepare import usable_rows
 from faultscope.plans import models
 from faultscope.plans import shared_sql as sql
@@ -185,7 +186,7 @@ def test_planted_causes_are_found_and_their_shadows_are_not(spark):
     interfaces = [("pay", "billing"), ("pay", "billing"), ("refund", "billing"), ("list", None)]
 
     ranked = rank_root_causes(
-        frame(spark, series, schema),
+        frame(spark, series, schema).selectExpr("*", *(f"0D {c}" for c in DETAIL_COLUMNS[2:-1])),
         frame(spark, owners, SCHEMAS["customer_instances"]),
         frame(spark, [("d0", "Site", None), (None, "Lost", None)], SCHEMAS["datacenters"]),
         frame(spark, interfaces, SCHEMAS["interfaces"]),
@@ -201,6 +202,20 @@ def test_planted_causes_are_found_and_their_shadows_are_not(spark):
     assert sum(row.explained for row in rows) == sum(row[3] for row in series)
 
 
+def test_a_type_that_always_failed_is_chronic_and_not_a_cause(spark, tmp_path):
+    rows = [
+        log_row(back, instance=f"i{number}", request_type=kind, status=500 if fails else 200)
+        for number in range(30)
+        for back in (0, 7)
+        for kind, fails in {"legacy": True, "pay": back == 0, "list": False, "view": False}.items()
+    ]
+    ranked = models.root_cause_ranking(spark, write_tables(tmp_path, simple_log=rows))
+    assert_rows(
+        ranked.select("place", "cause_kind", "cause", "explained", "explained_share"),
+        [(1, "request_type", "pay", 30, 0.5), (2, "chronic", None, 30, 0.5)],
+    )
+
+
 @on_all_data
 def test_root_causes_account_for_every_flag_once(spark, data_dirs, data):
     statement = f"SELECT count(*) FROM {sql.both_details('dc, instance')} WHERE anomaly_adj = 1"

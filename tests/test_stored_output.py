@@ -10,14 +10,16 @@ import pytest
 from faultscope import Settings, anomaly_detail
 from faultscope.plans import ingest, report, stored
 from faultscope.runtime import shared_folder
-from faultscope.sinks.bucket_store import BucketStore
+from faultscope.sinks.bucket_store import AgeingBucketStore, BucketStore
 from faultscope.sinks.commits import Folder
 from faultscope.sinks.datasets import Edition, publish
-from faultscope.sinks.table import Batch, StoredTable
+from faultscope.sinks.table import KEPT_VERSIONS, MAX_FOLDERS, Batch, StoredTable
+from tests.odd_tables import write_tables
 from tests.support import (
     INCIDENT,
     assert_matches_sql,
     assert_rows,
+    day,
     frame,
     log_row,
     stopped_at_commit,
@@ -26,52 +28,68 @@ from tests.support import (
 pytestmark = pytest.mark.side_by_side
 
 
-def day(days_back):
-    return INCIDENT.date() - timedelta(days=days_back)
-
-
 def files_of(table, *values):
     return table.read({table.partition(*values)}).inputFiles()
 
 
-def test_a_table_takes_each_batch_once_and_readers_keep_their_snapshot(spark, folder):
+def totals_table(spark, folder):
+    """A table that sums amounts by part, and a function that gives it a numbered batch."""
     schema = "part int, amount bigint"
-    table = StoredTable(spark, folder, schema, ["part"])
 
-    def add(rows, number):
-        table.merge(
-            frame(spark, rows, schema),
-            lambda both: both.groupBy("part").sum("amount").toDF("part", "amount"),
-            Batch("test", number),
-        )
+    def add_up(rows):
+        return rows.groupBy("part").sum("amount").toDF("part", "amount")
+
+    table = StoredTable(spark, folder, schema, ["part"], add_up)
+    return table, lambda number, rows: table.append(frame(spark, rows, schema), Batch("t", number))
+
 
-    add([(1, 1), (2, 2), (None, 3)], 0)
-    snapshot, untouched = table.read(), files_of(table, 2)
+def test_a_table_takes_each_batch_once_and_readers_keep_their_snapshot(spark, folder):
+    table, add = totals_table(spark, folder)
+    add(0, [(1, 1), (2, 2), (None, 3)])
+    snapshot = table.read()
     for number in (1, 1, 0):
-        add([(1, 10), (None, 10), (4, 10)], number)
+        add(number, [(1, 10), (None, 10), (4, 10)])
 
     assert_rows(table.read(), [(1, 11), (2, 2), (None, 13), (4, 10)])
     assert_rows(snapshot, [(1, 1), (2, 2), (None, 3)])
-    assert files_of(table, 2) == untouched
+    assert set(snapshot.inputFiles()) < set(table.read().inputFiles())
 
 
 def test_compacting_keeps_rows_and_applied_batches_and_frees_folders(spark, folder):
-    schema = "part int, amount bigint"
-    table = StoredTable(spark, folder, schema, ["part"])
-    table.append(frame(spark, [(1, 1), (2, 2)], schema), Batch("test", 0))
-    table.append(frame(spark, [(1, 3)], schema), Batch("test", 1))
+    table, add = totals_table(spark, folder)
+    add(0, [(1, 1), (2, 2)])
+    add(1, [(1, 3)])
     assert table.unused_folders() == []
 
     table.compact()
-    table.append(frame(spark, [(1, 3)], schema), Batch("test", 1))
-    with pytest.raises(ValueError, match="new batches are mixed"):
-        table.append(frame(spark, [(1, 3), (1, 4)], schema), Batch("test", 1), Batch("test", 2))
-
-    assert_rows(table.read(), [(1, 1), (1, 3), (2, 2)])
-    assert len(files_of(table, 1)) == 1
+    add(1, [(1, 3)])
+    assert_rows(table.read(folded=False), [(1, 4), (2, 2)])
     assert [Path(path).name for path in table.unused_folders()] == ["part=1", "part=1"]
 
 
+def test_many_batches_leave_few_folders_and_remove_only_their_own(spark, folder):
+    totals_table(spark, folder)[1](0, [(1, 1)])
+    of_an_earlier_run = list(Path(folder).glob("write=*/part=1/*.parquet"))
+    table, add = totals_table(spark, folder)
+    for number in range(1, 30):
+        add(number, [(1, 1), (2, 1)] if number == 3 else [(1, 1)])
+        assert len(files_of(table, 1)) <= MAX_FOLDERS
+        assert len(list(Path(folder).glob("write=*"))) <= MAX_FOLDERS + KEPT_VERSIONS + 4
+
+    assert_rows(totals_table(spark, folder)[0].read(), [(1, 30), (2, 1)])
+    assert of_an_earlier_run and all(path.exists() for path in of_an_earlier_run)
+
+
+def test_a_trickle_of_rows_does_not_have_a_large_folder_rewritten(spark, folder):
+    table = StoredTable(spark, folder, "id bigint")
+    table.append(spark.range(0, 100_000, 1, 1))
+    (large,) = table.read().inputFiles()
+    for _ in range(2 * MAX_FOLDERS):
+        table.append(spark.range(0, 1, 1, 1))
+    assert large in table.read().inputFiles()
+    assert table.read().count() == 100_000 + 2 * MAX_FOLDERS
+
+
 def test_the_slower_of_two_writers_fails(spark, folder):
     shared = Folder(spark, folder)
     start = shared.last_commit()
@@ -140,35 +158,78 @@ def test_a_rebuilt_bucket_store_serves_a_report_from_the_compared_days_only(spar
 
 
 def test_deliveries_merge_once_and_leave_other_days_alone(spark, folder):
-    late = log_row(2, 5, loaded_at=INCIDENT)
-    log = frame(spark, [log_row(2), log_row(1), log_row(0), late])
+    rows = [log_row(2), log_row(1), log_row(0), log_row(2, 5, loaded_at=INCIDENT)]
     table = stored.delivery_table(spark, folder)
-    stored.merge_deliveries(table, log, [day(2), day(1)])
+    stored.merge_deliveries(table, frame(spark, rows[:2]))
     untouched = files_of(table, day(1))
 
     with stopped_at_commit(folder, 1):
-        stored.merge_deliveries(table, log, [day(0)])
-    stored.merge_deliveries(table, log, [day(1), day(0)])
-    stored.merge_deliveries(table, log, [day(0)])
+        stored.merge_deliveries(table, frame(spark, rows))
+    for offered in (rows, rows, rows[2:]):
+        stored.merge_deliveries(table, frame(spark, offered))
 
-    result = table.read().select("log_date", "request_count", "deliveries")
+    result = table.read().selectExpr("log_date", "request_count", "size(load_dates)")
     assert_rows(result, [(day(2), 15, 2), (day(1), 10, 1), (day(0), 10, 1)])
     assert files_of(table, day(1)) == untouched
 
 
-def test_a_backfill_continues_after_a_stop_and_a_rerun_replaces_one_day(spark, folder):
-    log = frame(spark, [log_row(back) for back in (0, 1, 2, 7, 8, 9)])
-    history = stored.score_history(spark, folder)
-    with stopped_at_commit(folder, 2):
-        stored.backfill_scores(history, log, [day(0), day(1)], days_per_pass=1)
-    finished = files_of(history, day(0))
+def test_a_log_that_has_lost_old_rows_may_grow_but_not_change(spark, folder):
+    table, noon = stored.delivery_table(spark, folder), INCIDENT + timedelta(hours=12)
+    stored.merge_deliveries(table, frame(spark, [log_row(1), log_row(0)]))
+    stored.merge_deliveries(table, frame(spark, [log_row(0, 5, loaded_at=noon)]))
+    with pytest.raises(ValueError, match="loads of 2024-03-12 changed"):
+        stored.merge_deliveries(table, frame(spark, [log_row(0)] * 3))
+    assert_rows(table.read().selectExpr("request_count", "size(load_dates)"), [(10, 1), (15, 1)])
+
 
-    stored.backfill_scores(history, log, [day(0), day(1)], days_per_pass=1)
-    assert_rows(history.read(), [(day(0), "A", 1, 1, 0, 0), (day(1), "A", 1, 1, 0, 0)])
+def test_days_fold_as_they_age_and_late_rows_join_their_day(spark, tmp_path, folder):
+    def run(name, rows):
+        data_dir = write_tables(tmp_path / name, simple_log=rows, pfe_log=[log_row(70)])
+        result = stored.bucket_table_retention(spark, data_dir, folder, recent=3)
+        return result.select("log_name", "starts_at", "grain", "request_count", "source_rows")
+
+    def start(days_back, hours=0):
+        return INCIDENT + timedelta(days=-days_back, hours=hours)
+
+    rows = [log_row(back, minute=60 * hour) for back in (59, 58, 57) for hour in (10, 11)]
+    assert run("before", [*rows, log_row(1)]).where("grain = 'day'").count() == 1
+    table = AgeingBucketStore(spark, folder).table
+    untouched = files_of(table, "simple", "bucket", day(57))
+
+    rows += [log_row(1), log_row(0), log_row(59, 5, loaded_at=INCIDENT)]
+    with stopped_at_commit(folder, 1):
+        run("stopped", rows)
+    folded = [("simple", start(59), "day", 25, 3), ("simple", start(58), "day", 20, 2)]
+    starts = [start(57, 10), start(57, 11), start(1, 10), start(0, 10)]
+    kept = [("simple", at, "bucket", 10, 1) for at in starts]
+    for name in ("resumed", "repeated"):
+        assert_rows(run(name, rows), [*folded, *kept, ("pfe", start(70, 10), "bucket", 10, 1)])
+    assert untouched and files_of(table, "simple", "bucket", day(57)) == untouched
+    assert len(files_of(table, "simple", "day", day(59))) == 1
+
+
+def test_an_ageing_table_keeps_one_superseded_version(spark, folder):
+    store = AgeingBucketStore(spark, folder)
+    for _ in range(4):
+        store.add({"simple": frame(spark, [log_row(0)])}, notes={})
+    assert len(store.table.unused_folders()) == 1
+    assert_rows(store.table.read().select("request_count"), [(40,)])
+
+
+def test_a_backfill_continues_after_a_stop_and_a_rerun_replaces_one_day(spark, tmp_path, folder):
+    def run(name, rows, *days):
+        data_dir = write_tables(tmp_path / name, simple_log=rows)
+        return stored.score_history_backfill(spark, data_dir, folder, days)
+
+    rows, history = [log_row(back) for back in (0, 2, 7, 8, 9)], stored.score_history(spark, folder)
+    with stopped_at_commit(folder, 2):
+        run("stopped", rows, day(0), day(1))
+    finished = files_of(history, day(1))
 
-    stored.score_days(history, frame(spark, [log_row(8, instance="B")]), [day(1)])
-    assert_rows(history.read(), [(day(0), "A", 1, 1, 0, 0), (day(1), "B", 1, 1, 1, 1)])
-    assert finished and files_of(history, day(0)) == finished
+    earlier = (day(1), "A", 1, 1, 1, 1)
+    assert_rows(run("resumed", rows, day(0), day(1)), [earlier, (day(0), "A", 1, 1, 1, 1)])
+    assert_rows(run("late", [*rows, log_row(1)], day(0)), [earlier, (day(0), "A", 1, 1, 0, 0)])
+    assert finished and files_of(history, day(1)) == finished
 
 
 def test_a_cluster_must_name_its_shared_folder():

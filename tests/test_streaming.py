@@ -1,11 +1,14 @@
 """Streams give the batch result whatever the arrival order, and wherever they were stopped."""
 
 import random
+import shutil
 from datetime import timedelta
 
 import pytest
 
-from faultscope import Settings
+from faultscope import Settings, anomaly_detail
+from faultscope.cli import main
+from faultscope.operators.summary import instance_scores
 from faultscope.plans import streams
 from faultscope.sinks.table import Batch
 from faultscope.sources.tables import RAW_LINES_SCHEMA, WORK_STATE_SCHEMA, read_table, table_path
@@ -32,16 +35,16 @@ pytestmark = pytest.mark.side_by_side
 
 # The tables that a job commits for each batch, and the commits that come before its first batch.
 COMMITS = {
-    "stream_bucket_table": (1, 1),
-    "stream_instance_scores": (2, 1),
-    "stream_file_ingest": (3, 1),
-    "stream_band_alerts": (2, 2),
-    "stream_sliding_error_rate": (1, 1),
-    "stream_log_pairing": (2, 1),
-    "stream_activity_sessions": (1, 1),
-    "stream_alert_state": (3, 1),
-    "stream_late_rows": (3, 1),
-    "stream_work_state_upsert": (1, 1),
+    "stream_bucket_table": (1, 2),
+    "stream_instance_scores": (3, 2),
+    "stream_file_ingest": (4, 2),
+    "stream_band_alerts": (2, 3),
+    "stream_sliding_error_rate": (1, 2),
+    "stream_log_pairing": (2, 2),
+    "stream_activity_sessions": (1, 2),
+    "stream_alert_state": (3, 2),
+    "stream_late_rows": (4, 2),
+    "stream_work_state_upsert": (1, 2),
 }
 
 
@@ -94,6 +97,44 @@ def test_a_running_job_picks_up_files_as_they_arrive(spark, shuffled_dir, tmp_pa
     assert_matches_sql(job.result(), getattr(streams, f"STREAM_{name.upper()}_SQL"), shuffled_dir)
 
 
+def test_a_running_stream_alerts_after_midnight_and_takes_up_new_bands(spark, tmp_path, folder):
+    # A week before the incident all went well, and the day after that half of all requests failed.
+    history = [log_row(7), log_row(6, 10, status=500)]
+    log = table_path(write_tables(tmp_path / "data", simple_log=history), "simple_log")
+    inbox, job = tmp_path / "inbox", BandAlertsJob(spark, folder)
+
+    def store_bands(day):
+        main(["store-bands", "--log", log, "--output", folder, "--incident-day", day])
+
+    def alerts_after(name, rows):
+        loaded = table_path(write_tables(tmp_path / name, simple_log=rows), "simple_log")
+        (inbox / f"{name}.parquet").hardlink_to(loaded)
+        query.processAllAvailable()
+        query.processAllAvailable()
+        return job.result().select("bucket_start", "observed", "band_max")
+
+    inbox.mkdir()
+    store_bands("2024-03-12")
+    query = start_live(spark, "band_alerts", [str(inbox)], folder, every="1 second")
+    try:
+        failing = [log_row(-1, minute=0, status=500), log_row(2, status=500)]
+        assert_rows(alerts_after("first", failing), [(minute(1440), 1, 0)])
+        store_bands("2024-03-13")
+        as_usual = [log_row(-1, status=500), log_row(-1)]
+        assert_rows(alerts_after("second", as_usual), [(minute(1440), 1, 0.5)])
+    finally:
+        query.stop()
+
+
+def test_tables_refuse_a_stream_that_has_lost_its_progress(spark, tmp_path, folder):
+    inbox, restored = str(tmp_path / "inbox"), str(tmp_path / "restored")
+    frame(spark, [log_row(0)]).write.parquet(inbox)
+    start_live(spark, "bucket_table", [inbox], folder).awaitTermination()
+    shutil.copytree(folder, restored, ignore=shutil.ignore_patterns("progress"))
+    with pytest.raises(Exception, match="filled under other progress"):
+        start_live(spark, "bucket_table", [inbox], restored).awaitTermination()
+
+
 def deliver(job, number, *tables, **schema):
     arrivals = [frame(job.spark, rows, **schema) for rows in tables]
     job.apply(job.prepare(*arrivals), Batch("test", number))
@@ -139,6 +180,26 @@ def test_scores_follow_the_incident_day_and_drop_what_is_no_longer_reported(spar
     assert_rows(deliver(job, 1, [log_row(0)]), [("B", INCIDENT.date(), 1, 1, 1)])
 
 
+@pytest.mark.parametrize("log_name", ["simple", "pfe"])
+def test_scores_renewed_in_part_equal_those_of_the_whole_log(spark, folder, log_name):
+    job, rows = InstanceScoresJob(spark, folder, log_name), odd_tables(seed=4)["simple_log"]
+    in_target = [row for row in rows[1::2] if row[1] and row[1] >= INCIDENT - timedelta(1)]
+    late = [row for row in rows[1::2] if row[1] and row[1] < INCIDENT - timedelta(1)]
+    seen = []
+    for number, arrivals in enumerate([rows[::2], in_target[::2], in_target[1::2] + late[:40], []]):
+        seen += arrivals
+        detail = anomaly_detail(frame(spark, seen), active_only=log_name == "pfe")
+        expected = instance_scores(detail, ["instance"]).drop("series")
+        assert_rows(deliver(job, number, arrivals).drop("incident_day"), expected)
+
+
+def test_the_frontier_outlasts_days_that_bring_only_late_rows(spark, folder):
+    job = LateRowsJob(spark, folder)
+    for number, back in enumerate([0, 9, 9, 5]):
+        counts = deliver(job, number, [log_row(back, loaded_at=INCIDENT + timedelta(number + 1))])
+    assert [row.late_rows for row in counts.sort("load_date").collect()] == [0, 1, 1, 1]
+
+
 def test_a_load_split_over_batches_is_not_its_own_frontier(spark, folder):
     job = LateRowsJob(spark, folder)
     deliver(job, 0, [log_row(0, minute=600, loaded_at=minute(660))])
@@ -156,7 +217,7 @@ def test_an_older_state_never_replaces_a_newer_one(spark, folder):
 
 
 def test_a_redelivered_line_is_stored_once(spark, folder):
-    job = FileIngestJob(spark, folder)
+    job = FileIngestJob(spark, folder, cohort_batches=1)
     # Made up for the test: equal text at three positions, and one cut line.
     lines = [("f", number, "pfe", b"d,,i,r,200,5,1,1") for number in (1, 63, 65)]
     lines.append(("f", 2, "pfe", b"d,2024-"))

@@ -6,10 +6,12 @@ break a batch of texts into short fragments that do not affect each other. Each
 is encoded once, and the results are concatenated.
 """
 
+import heapq
 import json
 import os
 import re
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
 
@@ -24,6 +26,7 @@ from faultscope.llm.frames import whole_text
 from faultscope.llm.word_boundaries import word_starts
 
 DEFAULT_FILE = "byte_bpe_50k.json"
+_LONGEST_SIDE_BY_SIDE = 4096
 _NO_MERGE = np.iinfo(np.int32).max
 
 
@@ -124,7 +127,11 @@ class Vocabulary:
         lengths = pc.binary_length(distinct).to_numpy()
         offsets = offsets_of(lengths)
         tokens = self.byte_tokens[np.frombuffer(distinct.buffers()[2], np.uint8, offsets[-1])]
-        tokens = self._merge(tokens, lengths)
+        is_short = lengths <= _LONGEST_SIDE_BY_SIDE
+        in_short = np.repeat(is_short, lengths)
+        tokens[in_short] = self._merge_side_by_side(tokens[in_short], lengths[is_short])
+        for start, end in zip(offsets[:-1][~is_short], offsets[1:][~is_short], strict=True):
+            tokens[start:end] = self._merge_by_queue(tokens[start:end].tolist())
         for content, token_id in self.added_tokens.items():
             if (at := distinct.index(content).as_py()) >= 0:
                 tokens[offsets[at] : offsets[at + 1]] = -1
@@ -133,8 +140,8 @@ class Vocabulary:
         token_offsets = pa.array(offsets_of(is_token)[offsets], pa.int32())
         return pa.ListArray.from_arrays(token_offsets, tokens[is_token]).take(fragments.indices)
 
-    def _merge(self, tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Merge all fragments side by side; return each token at its first byte and -1 elsewhere.
+    def _merge_side_by_side(self, tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Merge many fragments at once; return each token at its first byte and -1 elsewhere.
 
         In each pass every unfinished fragment merges its pair of lowest rank, wherever it occurs.
         """
@@ -163,6 +170,32 @@ class Vocabulary:
             ranks[changed] = self._ranks(tokens, is_last, changed)
         return result
 
+    def _merge_by_queue(self, tokens: list[int]) -> list[int]:
+        """Do the same for one long fragment, for which a pass per rank would take too long."""
+        size, made = len(tokens), self.merged_tokens.tolist()
+        after, before = list(range(1, size + 1)), list(range(-1, size))
+
+        def rank_at(at: int) -> int | None:
+            is_pair = at >= 0 and tokens[at] >= 0 and after[at] < size
+            return self._rank_by_key.get(tokens[at] << 32 | tokens[after[at]]) if is_pair else None
+
+        queue = [rank * size + at for at in range(size) if (rank := rank_at(at)) is not None]
+        heapq.heapify(queue)
+        while queue:
+            rank, at = divmod(heapq.heappop(queue), size)
+            if rank == rank_at(at):
+                tokens[at], tokens[after[at]] = made[rank], -1
+                after[at] = after[after[at]]
+                before[after[at]] = at
+                for changed in (before[at], at):
+                    if (rank := rank_at(changed)) is not None:
+                        heapq.heappush(queue, rank * size + changed)
+        return tokens
+
+    @cached_property
+    def _rank_by_key(self) -> dict[int, int]:
+        return dict(zip(self.pair_keys.tolist(), self.pair_ranks.tolist(), strict=True))
+
     def _ranks(self, tokens: np.ndarray, is_last: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Rank the pairs that start ``at`` some tokens."""
         keys = pa.array(_pair_key(tokens[at], tokens.take(at + 1, mode="clip"))).dictionary_encode()

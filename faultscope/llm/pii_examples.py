@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 
 from faultscope.llm.batches import with_computed
 from faultscope.llm.frames import bounded_sample, whole_text
-from faultscope.llm.pii_candidates import CUES, KINDS, Span, iban_remainder, is_card_number
+from faultscope.llm.pii_candidates import (
+    CUES,
+    KINDS,
+    Span,
+    certain_spans,
+    iban_remainder,
+    is_card_number,
+)
 
 SPANS_TYPE = "array<struct<kind: string, start: int, end: int>>"
 EXAMPLES = 3000
@@ -155,4 +162,5 @@ def _value(chance: random.Random, kind: str | None) -> str:
         country, account = value[:2].upper(), value[4:]
         check = 98 - iban_remainder(f"{country}00{account}".replace(" ", ""))
         return f"{country}{check:02}{account}"
-    return value
+    # A look-alike that happens to be a valid card number would only teach doubt about real ones.
+    return _value(chance, None) if kind is None and certain_spans(value) else value

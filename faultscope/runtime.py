@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from faultscope.functions.arithmetic import named
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
+_SPLIT_SKEW_SETTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 # None of these changes a result: every job also runs in a session built elsewhere.
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Split the join of a hot key even where that costs the next step a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    _SPLIT_SKEW_SETTING: "true",
     # A report generates about 140 classes, which the default of 100 would compile for every batch.
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
@@ -30,6 +30,15 @@ def session_builder() -> SparkSession.Builder:
     return SparkSession.builder.appName("faultscope").config(map=SESSION_DEFAULTS)
 
 
+def split_hot_keys(spark: SparkSession) -> None:
+    """Have the join of a hot key split even where that costs the next step a shuffle.
+
+    This is for sessions built elsewhere. One that has made its own choice keeps it.
+    """
+    if spark.conf.get(_SPLIT_SKEW_SETTING, None) is None:
+        spark.conf.set(_SPLIT_SKEW_SETTING, "true")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach and that outlives any of them.
 

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from faultscope.runtime import split_hot_keys
+
 LOG_NAMES = ("simple", "pfe")
 LOG_KEYS = ("dc", "ts", "instance", "request_type", "status")
 LOG_MEASURES = ("request_count", "time_sum", "size_sum")
@@ -40,7 +42,8 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read ``path`` with the schema declared for ``table``."""
+    """Read ``path`` with the schema declared for ``table``, whose keys may be hot."""
+    split_hot_keys(spark)
     return spark.read.schema(SCHEMAS[table]).parquet(path)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from faultscope.llm.batches import with_computed
 from faultscope.llm.frames import whole_text
-from faultscope.llm.html_lines import Line, page_lines
+from faultscope.llm.html_lines import Container, Line, page_lines
 
 
 class _Stretch(NamedTuple):
@@ -23,6 +23,14 @@ class _Stretch(NamedTuple):
     chars: int
     peak: int
 
+    @property
+    def container(self) -> Container:
+        return self.lines[0].container
+
+    @property
+    def has_headline(self) -> bool:
+        return any(line.tag == "h1" for line in self.lines)
+
 
 @dataclass(frozen=True)
 class LineBlocks:
@@ -46,20 +54,11 @@ class LineBlocks:
             return ""
         threshold = self.surge_share * max(stretch.peak for stretch in stretches)
         surges = [at for at, stretch in enumerate(stretches) if stretch.peak >= threshold]
-        headlines = [at for at, stretch in enumerate(stretches) if _has_headline(stretch)]
-        main = self._main_stretch(stretches, surges, headlines)
-
-        # The article goes on after an interruption in the same element, or in one styled alike.
-        containers = [stretch.lines[0].container for stretch in stretches]
-        own = containers[main]
-        parts = [at for at, container in enumerate(containers) if container == own]
-        if _is_styled(own.style):
-            parts += [at for at in surges if containers[at].style == own.style]
-        first, last = min(parts), max(parts)
-        if not any(first <= at <= last for at in headlines) and not own.is_article:
-            first = min([first, *(at for at in headlines if at == first - 1)])
-        kept = (line for stretch in stretches[first : last + 1] for line in stretch.lines)
-        return "\n\n".join(line.text for line in kept)
+        parts = _article_parts(stretches, surges, self._main_stretch(stretches, surges))
+        kept = stretches[min(parts) : max(parts) + 1]
+        if not any(stretch.has_headline for stretch in kept):
+            kept = _headline_before(stretches, min(parts)) + kept
+        return "\n\n".join(line.text for stretch in kept for line in stretch.lines)
 
     def _stretches(self, lines: list[Line]) -> list[_Stretch]:
         spaced: list[Line | None] = []
@@ -87,14 +86,17 @@ class LineBlocks:
             return len(line.text)
         return line.plain_chars if line.plain_chars >= (1 - self.link_share) * len(line.text) else 0
 
-    def _main_stretch(self, stretches: list[_Stretch], surges: list, headlines: list) -> int:
-        led = next((at for at in surges if headlines and at >= headlines[-1]), None)
+    def _main_stretch(self, stretches: list[_Stretch], surges: list[int]) -> int:
+        headlines = [at for at, stretch in enumerate(stretches) if stretch.has_headline]
+        led = [at for at in surges if headlines and at >= headlines[-1]][:2]
+        # A headline with a single paragraph may be only the teaser above the next surge.
+        if led and not (led[0] == headlines[-1] and len(stretches[led[0]].lines) <= 2):
+            led = led[:1]
 
         def weight(at: int) -> tuple[bool, float]:
             stretch = stretches[at]
-            is_article = stretch.lines[0].container.is_article
-            factor = self.landmark_weight if is_article or at == led else 1
-            return is_article and _has_headline(stretch), factor * stretch.chars
+            factor = self.landmark_weight if stretch.container.is_article or at in led else 1
+            return stretch.container.is_article and stretch.has_headline, factor * stretch.chars
 
         return max(range(len(stretches)), key=weight)
 
@@ -119,10 +121,33 @@ def extract_main_text(
     )
 
 
-def _has_headline(stretch: _Stretch) -> bool:
-    return any(line.tag == "h1" for line in stretch.lines)
+def _article_parts(stretches: list[_Stretch], surges: list[int], main: int) -> list[int]:
+    """List the stretches in which the article goes on after a dive.
 
-
-def _is_styled(style: tuple) -> bool:
-    """Whether likeness means anything, which it does not among elements without a class."""
-    return bool(style) and style[1] is not None
+    They are those of its own element and the surges just inside that. Its like siblings count too
+    if several of them surge, which takes more without a class, or if one headline heads them all.
+    """
+    own, containers = stretches[main].container, [stretch.container for stretch in stretches]
+    parts = [at for at, container in enumerate(containers) if container == own]
+    if own.is_article:
+        return parts
+    parts += [at for at in surges if own.element and containers[at].outer == own.element]
+
+    kind = (own.outer, own.style)
+    likes = {at for at, c in enumerate(containers) if c.element and (c.outer, c.style) == kind}
+    surging = {containers[at] for at in likes.intersection(surges)}
+    is_headed = any(s.has_headline and s.container.element == own.outer for s in stretches)
+    if len(surging) >= (2 if own.style[1] else 3) or (own.outer and is_headed):
+        parts += likes
+    return parts
+
+
+def _headline_before(stretches: list[_Stretch], first: int) -> list[_Stretch]:
+    """Find a headline right before the article, or further up in the element around it."""
+    own = stretches[first].container
+    for at in reversed(range(first)):
+        if stretches[at].has_headline:
+            above = stretches[at].container
+            is_beside = own.outer and own.outer in (above.element, above.outer)
+            return [stretches[at]] if is_beside or (at == first - 1 and not own.is_article) else []
+    return []

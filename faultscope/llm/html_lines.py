@@ -13,11 +13,11 @@ from typing import NamedTuple
 # Element names of the HTML standard, by the part that they play here.
 _UNRENDERED = "script style title textarea noscript noframes noembed iframe template".split()
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_LAYOUT = set("article body center div form main section td th".split())
+_LAYOUT = set("article center div form main section td th".split())
 _FURNITURE = set("aside audio button canvas dialog footer menu nav object select svg video".split())
 _BLOCKS = _LAYOUT | set(
-    "address aside blockquote caption dd details dialog dl dt fieldset figcaption figure footer"
-    " h1 h2 h3 h4 h5 h6 header hgroup hr li menu nav ol p pre summary table tr ul".split()
+    "address aside blockquote body caption dd details dialog dl dt fieldset figcaption figure"
+    " footer h1 h2 h3 h4 h5 h6 header hgroup hr li menu nav ol p pre summary table tr ul".split()
 )
 _ENDS_PREVIOUS = {
     "li": {"li"},
@@ -55,11 +55,18 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Container(NamedTuple):
-    """Where a line stands: ``element`` is one of a kind, ``style`` is shared by its likes."""
+    """The layout element that a line stands in, and the one around that, each by its position.
 
-    element: tuple
-    style: tuple
-    is_article: bool
+    ``style`` is its tag and class. The page itself is the element 0.
+    """
+
+    element: int | None
+    outer: int | None
+    style: tuple[str, str | None]
+
+    @property
+    def is_article(self) -> bool:
+        return self.style[0] == "article"
 
 
 class Line(NamedTuple):
@@ -104,7 +111,7 @@ def page_lines(page: str) -> list[Line]:
 
 class _Reader:
     def __init__(self) -> None:
-        page = Container((), (), False)
+        page = Container(0, None, ("body", None))
         self._stack = [_Element("", "", False, page, page)]
         self._open = Counter()
         self._pieces: list[tuple[str, bool]] = []
@@ -156,16 +163,16 @@ class _Reader:
         parent = self._stack[-1]
         in_link = parent.in_link or (tag == "a" and "href" in attributes)
         element = _Element(tag, parent.block, in_link, parent.for_text, parent.for_blocks)
-        outer, style = parent.for_blocks, (tag, attributes.get("class"), len(self._stack))
+        outer, style = parent.for_blocks, (tag, attributes.get("class"))
         if tag in _BLOCKS:
             element.block, element.for_text = tag, outer
         if tag == "article":
-            element.for_text = element.for_blocks = Container((position,), style, True)
+            element.for_text = element.for_blocks = Container(position, outer.element, style)
         elif tag in _LAYOUT and not outer.is_article and (attributes or tag != "section"):
-            element.for_blocks = Container((position,), style, False)
+            element.for_blocks = Container(position, outer.element, style)
             # Like siblings that hold bare text are the paragraphs of one container.
             if attributes or tag not in ("td", "th"):
-                element.for_text = Container((*outer.element, style), (*style, "bare"), False)
+                element.for_text = Container(None, outer.element, style)
 
         if self._is_furniture(tag, attributes):
             element.is_surely_furniture = True

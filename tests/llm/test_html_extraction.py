@@ -9,7 +9,7 @@ from faultscope.llm.html_extraction import LineBlocks, extract_main_text
 from faultscope.llm.queries import page_texts
 from tests.llm.support import column, prose, run_sql, sample_dir, table
 
-TITLE, FIRST, SHORT, LAST = "A headline", prose(1, 70), "Yes.", prose(2, 50)
+TITLE, FIRST, SHORT, LAST = "A headline", prose(1, 60), "Yes.", prose(2, 70)
 BLOCKS = [TITLE, FIRST, SHORT, LAST, SHORT]
 PARAGRAPHS = "".join(f"<p>{block}</p>" for block in BLOCKS[1:])
 BODY = f"<h1>{TITLE}</h1>{PARAGRAPHS}"
@@ -27,6 +27,14 @@ LAYOUTS = {
     "table": f"""<table><tr><td colspan=2>{NOISE}<tr><td>{LINKS}<td>{BODY}<td><p>{NOISE}
         <tr><td>{NOISE}</table>""",
     "headline_apart": f"<div>{NOISE}</div><div><h1>{TITLE}</h1></div><div>{PARAGRAPHS}</div>",
+    "byline_between": f"""<div>{NOISE}</div><div><h1>{TITLE}</h1><div class="by">Ann</div>
+        <div>{PARAGRAPHS}</div></div><div><p>{NOISE}</div>""",
+    "teaser_above": f"""<div class="head"><h1>{TITLE}</h1><p>{FIRST}</div>
+        <div class="body"><p>{SHORT}<p>{LAST}<p>{SHORT}</div><div><p>{NOISE}</div>""",
+    "body_inside": f"<div><h1>{TITLE}</h1><p>{FIRST}<p>{SHORT}<div><p>{LAST}<p>{SHORT}</div></div>",
+    "wrapped_paragraphs": f"<div><h1>{TITLE}</h1>"
+    + PARAGRAPHS.replace("<p>", "<div><p>").replace("</p>", "</p></div>")
+    + f"</div><div><div><p>{NOISE}</div></div>",
     "bare_divs": f"<div>{NOISE}</div><div><h1>{TITLE}</h1>"
     + PARAGRAPHS.replace("p>", "div>")
     + f"</div><div>{NOISE}</div>",

@@ -136,8 +136,8 @@ def _article_parts(stretches: list[_Stretch], surges: list[int], main: int) -> l
     kind = (own.outer, own.style)
     likes = {at for at, c in enumerate(containers) if c.element and (c.outer, c.style) == kind}
     surging = {containers[at] for at in likes.intersection(surges)}
-    is_headed = any(s.has_headline and s.container.element == own.outer for s in stretches)
-    if len(surging) >= (2 if own.style[1] else 3) or (own.outer and is_headed):
+    headed = [s.container.element for s in stretches[: main + 1] if s.has_headline]
+    if len(surging) >= (2 if own.style[1] else 3) or (own.outer and headed[-1:] == [own.outer]):
         parts += likes
     return parts
 

@@ -24,6 +24,7 @@ LAYOUTS = {
     "anonymous": f"""<div>{LINKS}</div><div>{NOISE}</div><div>{BODY}</div>
         <div><div><b>ann</b><p>{RANT}</p></div><div><p>{NOISE}</p></div></div><div>{NOISE}</div>""",
     "site_name_as_headline": f"<div><h1>Site</h1></div><div>{BODY}</div><div><p>{RANT}</div>",
+    "site_name_over_all": f"<div><h1>Site</h1><div><p>{NOISE}</div><div>{BODY}</div></div>",
     "table": f"""<table><tr><td colspan=2>{NOISE}<tr><td>{LINKS}<td>{BODY}<td><p>{NOISE}
         <tr><td>{NOISE}</table>""",
     "headline_apart": f"<div>{NOISE}</div><div><h1>{TITLE}</h1></div><div>{PARAGRAPHS}</div>",

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from faultscope.functions.arithmetic import named, reaches, sums
 from faultscope.operators.combine import union_all
 from faultscope.operators.prepare import usable_rows
-from faultscope.runtime import checkpoint, checkpoint_with
+from faultscope.runtime import checkpoint
 from faultscope.settings import FAILING_ERROR_SHARE, HEALTHY_ERROR_SHARE
 from faultscope.sinks.table import Batch, StoredTable, partition_value
 from faultscope.streaming.job import StreamJob
@@ -22,17 +22,32 @@ _ALERT_SCHEMA = (
 )
 
 
-def walk_buckets(buckets: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Walk each instance's buckets on from its mark in ``seeds``, if any; return the new marks.
+def steps_of(buckets: DataFrame) -> DataFrame:
+    """Give each bucket its health, and shorten a day's runs of equal health to four steps at most.
 
-    A mark is the state after a bucket that closes an alert or ends an instance's day: the health
-    of that bucket and the one before, the alert that covers it with its errors so far, and the
-    ``next_day`` on which the instance has a bucket. A seed is returned too, with its new next day.
+    Only the first three buckets of a run can open or close an alert. Its last stands for the rest.
     """
     health = f"""CASE WHEN {reaches("errors", FAILING_ERROR_SHARE, "requests")} THEN 'bad'
                       WHEN {reaches("errors", HEALTHY_ERROR_SHARE, "requests")} THEN 'neither'
                       ELSE 'good' END"""
-    steps = buckets.where("requests > 0").selectExpr(*_BUCKET, "errors", f"{health} AS health")
+    in_day = "OVER (PARTITION BY instance, log_date ORDER BY bucket_start)"
+    is_inner = " AND ".join(f"health <=> lag(health, {back}) {in_day}" for back in (3, 2, 1, -1))
+    return (
+        buckets.where("requests > 0")
+        .selectExpr(*_BUCKET, f"{health} AS health", f"sum(errors) {in_day} AS so_far")
+        .selectExpr("*", f"{is_inner} AS is_inner")
+        .where("NOT is_inner")
+        .selectExpr(*_BUCKET, "health", f"so_far - lag(so_far, 1, 0) {in_day} AS errors")
+    )
+
+
+def walk_steps(steps: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Walk each instance's steps on from its mark in ``seeds``, if any; return the new marks.
+
+    A mark is the state after a bucket that closes an alert or ends an instance's day: the health
+    of that bucket and the one before, the alert that covers it with its errors so far, and the
+    ``next_day`` on which the instance has a bucket. A seed is returned too, with its new next day.
+    """
     # A seed joins the walk as a first bucket without a date.
     seeds = seeds.selectExpr(
         "instance", "bucket_start", "errors", "health", "health_before AS seed_health", "open_since"
@@ -75,6 +90,7 @@ def alerts_of(marks: DataFrame) -> DataFrame:
 class AlertStateJob(StreamJob):
     """Keeps the alert table. A batch rewinds each of its instances to the first day it changes.
 
+    Buckets are read only for the days that get rows; later days are walked by their few steps.
     A mark is filed under the day that it leads into and an alert under the day that it closed, so
     all that a rewind needs lies on or after its day. The partitions without a day hold each
     instance's latest mark and the open alerts.
@@ -84,6 +100,8 @@ class AlertStateJob(StreamJob):
         super().__init__(spark, folder)
         sums_schema = f"{_BUCKET_SCHEMA}, requests bigint, errors bigint"
         self.buckets = self._table("buckets", sums_schema, ["log_date"], _add_buckets)
+        steps_schema = f"{_BUCKET_SCHEMA}, health string, errors bigint"
+        self.steps = self._table("steps", steps_schema, ["log_date"])
         self.marks = self._table("marks", _MARK_SCHEMA, ["next_day"])
         self.alerts = self._table("alerts", _ALERT_SCHEMA, ["closed_on"])
 
@@ -92,22 +110,30 @@ class AlertStateJob(StreamJob):
         return rows.selectExpr(*_BUCKET, "request_count AS requests", "error_count AS errors")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        rewinds = rows.groupBy("instance").agg(*named(rewind_to="min(log_date)"))
-        rewinds, earliest = checkpoint_with(rewinds, day="string(min(rewind_to))")
-        if earliest["day"] is None:
+        touched = self.buckets.partitions_of(rows)
+        if not touched:
             return
+        rewinds = checkpoint(rows.groupBy("instance").agg(*named(rewind_to="min(log_date)")))
         self.buckets.append(rows, batch)
-        stored = map(partition_value, self.buckets.partitions())
-        days = [None, *(day for day in stored if day >= earliest["day"])]
+        renewed = steps_of(self.buckets.read(touched).join(rewinds, "instance", "left_semi"))
+        others = self.steps.read(touched).join(rewinds, "instance", "left_anti")
+        self.steps.replace(others.unionByName(renewed), batch, partitions=touched)
+        self._walk_again(rewinds, since=min(touched), batch=batch)
+
+    def result(self) -> DataFrame:
+        return self.alerts.read().drop("closed_on")
+
+    def _walk_again(self, rewinds: DataFrame, since: str, batch: Batch) -> None:
+        days = [None, *(partition_value(day) for day in self.buckets.partitions() if day >= since)]
 
         def revisited(table: StoredTable, day: str) -> DataFrame:
             recent = table.read(set(map(table.partition, days))).join(rewinds, "instance", "left")
             is_redone = f"rewind_to IS NOT NULL AND coalesce({day} >= rewind_to, true)"
             return recent.selectExpr("*", f"{is_redone} AS is_redone")
 
-        buckets, marks = revisited(self.buckets, "log_date"), revisited(self.marks, "next_day")
+        steps, marks = revisited(self.steps, "log_date"), revisited(self.marks, "next_day")
         seeds = marks.where("is_redone AND date(bucket_start) < rewind_to")
-        walked = checkpoint(walk_buckets(buckets.where("is_redone"), seeds))
+        walked = checkpoint(walk_steps(steps.where("is_redone"), seeds))
         for table, old, new in (
             (self.marks, marks, walked.where("ends_day")),
             (self.alerts, revisited(self.alerts, "closed_on"), alerts_of(walked)),
@@ -115,9 +141,6 @@ class AlertStateJob(StreamJob):
             both = union_all([old.where("NOT is_redone"), new])
             table.replace(both, batch, partitions=set(map(table.partition, days)))
 
-    def result(self) -> DataFrame:
-        return self.alerts.read().drop("closed_on")
-
 
 def _add_buckets(buckets: DataFrame) -> DataFrame:
     return buckets.groupBy(*_BUCKET).agg(*sums("requests", "errors"))

@@ -64,6 +64,11 @@ def test_a_late_row_does_not_rewrite_its_day(cost_of, folder):
     assert cost_of("bucket_table", folder, log_rows(9), [log_row(7, instance="i1")]) == (0, 1)
 
 
+def test_a_late_row_does_not_have_the_buckets_of_later_days_read(cost_of, folder):
+    opened, _ = cost_of("alert_state", folder, log_rows(9), [log_row(8, instance="i1")])
+    assert opened < 9 * ROWS_PER_DAY / 3
+
+
 def test_a_new_file_opens_the_index_of_files_but_not_the_ledger(cost_of, folder):
     # Made up for the test: files of empty lines.
     old = [(f"day{n:02}", line, "pfe", b"") for n in range(60) for line in range(1, 640, 64)]

@@ -42,7 +42,7 @@ COMMITS = {
     "stream_sliding_error_rate": (1, 2),
     "stream_log_pairing": (2, 2),
     "stream_activity_sessions": (1, 2),
-    "stream_alert_state": (3, 2),
+    "stream_alert_state": (4, 2),
     "stream_late_rows": (4, 2),
     "stream_work_state_upsert": (1, 2),
 }
@@ -268,3 +268,15 @@ def test_alerts_are_right_after_every_batch_however_far_it_rewinds(spark, folder
         ]
         seen += rows
         assert_rows(deliver(job, number, rows), walk_alerts(seen))
+
+
+def test_long_runs_are_shortened_without_changing_an_alert(spark, folder):
+    job, rng, rows = AlertStateJob(spark, folder), random.Random(4), []
+    for instance in "ABCDEF":
+        runs = ([rng.choice([1, 20, 500])] * rng.randint(1, 20) for _ in range(60))
+        for bucket, errors in enumerate(errors for run in runs for errors in run):
+            place = {"instance": instance, "minute": 5 * bucket}
+            rows += [log_row(3, 1000, **place), log_row(3, errors, status=500, **place)]
+    assert_rows(deliver(job, 0, rows[100:]), walk_alerts(rows[100:]))
+    assert_rows(deliver(job, 1, rows[:100]), walk_alerts(rows))
+    assert job.steps.read().count() < job.buckets.read().count() / 3

@@ -14,6 +14,7 @@ from faultscope.llm.pii_examples import planted_examples
 from faultscope.llm.simhash import drop_near_duplicates
 from faultscope.llm.tables import read_corpus
 from faultscope.runtime import fresh_folder
+from faultscope.sinks.commits import Folder
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 MIN_LANGUAGE_SCORE = 0.5
@@ -81,10 +82,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, storing each result in the shared folder."""
-    docs, folder = read_corpus(spark, sf_dir, "documents"), fresh_folder(spark, "corpus")
+    """Apply the stages to the folder's ``documents``.
+
+    Each result is stored in the shared folder, where a lost executor cannot take it, and removed
+    once the next one is complete.
+    """
+    docs = read_corpus(spark, sf_dir, "documents")
+    folder, stored = Folder(spark, fresh_folder(spark, "corpus")), None
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        result, previous, stored = stage(spark, docs, sf_dir), stored, folder.new_subfolder(name)
+        result.write.parquet(f"{folder.path}/{stored}")
+        docs = spark.read.schema(result.schema).parquet(f"{folder.path}/{stored}")
+        if previous:
+            folder.remove_if_own(previous)
     return docs

@@ -55,6 +55,13 @@ def format_conversations(
     last, equal turns go by their formatted text, and a repeated row is a repeated turn. No rows
     give no rows.
     """
+    return join_turns(format_turns(turns, vocabulary, template), segment_turns)
+
+
+def format_turns(
+    turns: DataFrame, vocabulary: Vocabulary, template: Template = Template()
+) -> DataFrame:
+    """The first half of :func:`format_conversations`: flatten each turn, without a shuffle."""
 
     def flatten(roles: pa.Array, parts: pa.Array) -> tuple:
         pairs = zip(roles.to_pylist(), parts.to_pylist(), strict=True)
@@ -70,35 +77,11 @@ def format_conversations(
 
     turns = turns.select("conv_id", "turn", "role", "parts")
     flat = with_computed(turns, flatten, _TURN_SCHEMA, whole_text("role"), turns.parts)
-    return _join_turns(flat.drop("role", "parts"), segment_turns)
-
-
-def read_back(segments: DataFrame) -> DataFrame:
-    """Parse formatted conversations again and digest them, to compare with where they came from.
-
-    ``turns_sha256`` covers role, line feed, content and line feed of every turn, and
-    ``loss_sha256`` the unescaped text under the loss mask. A digest needs its conversation in
-    order, but segments stream through it one at a time.
-    """
-    bound_batches(segments.sparkSession)
-    identifier = StructField("conv_id", segments.schema["conv_id"].dataType)
-    schema = StructType([identifier, *StructType.fromDDL(_DIGEST_SCHEMA)])
-    row_type = pa.struct(list(to_arrow_schema(schema)))
+    return flat.drop("role", "parts")
 
-    def digest_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        digests = ((key, *_digest(own)) for key, own in groupby(rows, lambda row: row["conv_id"]))
-        for some in batched(digests, 4096):
-            yield pa.RecordBatch.from_struct_array(pa.array(some, row_type))
-
-    # Unlike repartition, a window reuses a partitioning by conversation that is already there.
-    place = F.row_number().over(Window.partitionBy("conv_id").orderBy("segment"))
-    ordered = segments.withColumn("place", place).sortWithinPartitions("conv_id", "segment")
-    return ordered.mapInArrow(digest_partition, schema)
 
-
-def _join_turns(flat: DataFrame, segment_turns: int) -> DataFrame:
-    """Concatenate turns, moving their offsets along. Even equal turns make bounded segments."""
+def join_turns(flat: DataFrame, segment_turns: int = SEGMENT_TURNS) -> DataFrame:
+    """The second half: concatenate turns into bounded segments, moving their offsets along."""
     flat = flat.withColumn("range", F.floor(F.coalesce("turn", F.lit(2**63 - 1)) / segment_turns))
     order = (F.asc_nulls_last("turn"), "formatted", "attachments")
     place = F.row_number().over(Window.partitionBy("conv_id", "range").orderBy(*order)) - 1
@@ -134,6 +117,30 @@ def _join_turns(flat: DataFrame, segment_turns: int) -> DataFrame:
     )
 
 
+def read_back(segments: DataFrame) -> DataFrame:
+    """Parse formatted conversations again and digest them, to compare with where they came from.
+
+    ``turns_sha256`` covers role, line feed, content and line feed of every turn, and
+    ``loss_sha256`` the unescaped text under the loss mask. A digest needs its conversation in
+    order, but segments stream through it one at a time.
+    """
+    bound_batches(segments.sparkSession)
+    identifier = StructField("conv_id", segments.schema["conv_id"].dataType)
+    schema = StructType([identifier, *StructType.fromDDL(_DIGEST_SCHEMA)])
+    row_type = pa.struct(list(to_arrow_schema(schema)))
+
+    def digest_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        digests = ((key, *_digest(own)) for key, own in groupby(rows, lambda row: row["conv_id"]))
+        for some in batched(digests, 4096):
+            yield pa.RecordBatch.from_struct_array(pa.array(some, row_type))
+
+    # Unlike repartition, a window reuses a partitioning by conversation that is already there.
+    place = F.row_number().over(Window.partitionBy("conv_id").orderBy("segment"))
+    ordered = segments.withColumn("place", place).sortWithinPartitions("conv_id", "segment")
+    return ordered.mapInArrow(digest_partition, schema)
+
+
 def _digest(segments: Iterator[dict]) -> tuple:
     turns, loss = hashlib.sha256(), hashlib.sha256()
     n_turns = loss_chars = formatted_chars = n_tokens = n_attachments = 0

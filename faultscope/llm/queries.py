@@ -64,9 +64,10 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format text-only conversations and digest what can be read back from the result."""
-    # The digests need each conversation in one task, so one shuffle serves every step.
-    typed = turns.repartition("conv_id").withColumn("parts", chat.text_parts("text"))
-    return chat.read_back(chat.format_conversations(typed, bpe.Vocabulary.load()))
+    typed = turns.withColumn("parts", chat.text_parts("text"))
+    flat = chat.format_turns(typed, bpe.Vocabulary.load())
+    # A digest needs its conversation in one task, so this one shuffle serves both later steps.
+    return chat.read_back(chat.join_turns(flat.repartition("conv_id")))
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,8 @@ from faultscope.llm.bpe import Vocabulary
 from faultscope.llm.chat import format_conversations, read_back, text_parts
 from faultscope.llm.chat_template import Template, TurnFlattener, escape, read_turns, unescape
 from faultscope.llm.queries import conversation_digests
-from faultscope.llm.tables import SCHEMAS
-from tests.llm.support import ODD_TEXTS, prose, table
+from faultscope.llm.tables import SCHEMAS, read_corpus
+from tests.llm.support import ODD_TEXTS, prose, sample_dir, table
 
 TYPED_SCHEMA = """conv_id int, turn int, role string, formatted int, parts array<struct<
     type: string, text: string, uri: string, width: int, height: int,
@@ -101,3 +101,9 @@ def test_odd_turns_read_back_exactly(spark):
     found = {row.conv_id: row[1:5] for row in conversation_digests(conversations).collect()}
     assert found == {1: digests(turns), None: digests([(None, "twice")] * 2)}
     assert conversation_digests(conversations.limit(0)).collect() == []
+
+
+@pytest.mark.side_by_side
+def test_the_texts_are_shuffled_once(spark):
+    digested = conversation_digests(read_corpus(spark, sample_dir(), "conversations"))
+    assert digested._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1

@@ -96,7 +96,9 @@ def drop_near_duplicates(
         F.col(id_col).alias("id"),
         F.xxhash64(whole_text(text_col)).alias("text_hash"),
     )
-    keyed = docs.withColumn(key, identity)
+    # Stored keys come back nullable. A cast in the join would have the texts shuffled twice.
+    as_stored = docs.select(identity).schema[0].dataType.toNullable()
+    keyed = docs.withColumn(key, identity.cast(as_stored))
     groups = near_duplicate_groups(keyed, key, text_col, shingle_words, radius)
     keepers = groups.where(F.col(key) == F.col("component_id")).select(key).distinct()
     return keyed.dropDuplicates([key]).join(keepers, key, "left_semi").drop(key)

@@ -87,6 +87,16 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert sorted(drop_near_duplicates(docs).collect(), key=str) == sorted(kept, key=str)
 
 
+@pytest.mark.side_by_side
+def test_the_texts_are_shuffled_once(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    kept = drop_near_duplicates(session.range(9).selectExpr("id AS doc_id", "string(id) AS text"))
+    plan = session._jvm.PythonSQLUtils.explainString(kept._jdf.queryExecution(), "formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*first#", plan)) == 1
+    assert not re.search(r"\) Exchange\nInput .*text#", plan)
+
+
 @pytest.mark.side_by_side
 def test_no_documents(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []

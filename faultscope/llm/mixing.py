@@ -19,6 +19,8 @@ from faultscope.runtime import materialize
 MAX_BROADCAST_BLOCKS = 500_000
 
 _BISECTIONS = 60
+_ENOUGH_BLOCKS = 4096
+_MAX_BLOCK_DOCUMENTS = 2**22
 
 
 @dataclass(frozen=True)
@@ -108,7 +110,7 @@ def mix_sources(
     their block, and a source without any tokens has no weight and is left out. Rows that agree in
     id and text, nulls included, are taken or left together. No rows give no rows.
 
-    With n documents each source has up to √n blocks, so no task sorts more than about √n rows.
+    A task sorts only a source's list of blocks or the hashes of one block, never a whole source.
     Only the different source sizes are collected, of which t tokens allow at most √(2t). The
     documents are not shuffled while at most ``max_broadcast_blocks`` blocks are chosen.
     """
@@ -117,7 +119,7 @@ def mix_sources(
     tokens = F.greatest(F.col(tokens_col) if tokens_col else word_count(text_col), F.lit(0))
     units = docs.groupBy(source.alias("source"), draw.alias("draw"))
     units, totals = materialize(units.agg(F.sum(tokens.cast("long")).alias("tokens")))
-    blocks_per_source = F.lit(math.isqrt(totals["rows"]) + 1)
+    blocks_per_source = F.lit(_blocks_per_source(totals["rows"]))
     units = units.withColumn("block", F.pmod("draw", blocks_per_source))
     plan, totals = materialize(_cut_last_blocks(_spend_budgets(units, target, seed), units))
 
@@ -134,6 +136,11 @@ def mix_sources(
     return copies.withColumns(added).drop(key, choice)
 
 
+def _blocks_per_source(documents: int) -> int:
+    """Keep blocks few enough to broadcast even for billions of documents, but bounded in size."""
+    return max(min(math.isqrt(documents), _ENOUGH_BLOCKS), documents // _MAX_BLOCK_DOCUMENTS) + 1
+
+
 def _spend_budgets(units: DataFrame, target: MixTarget, seed: int) -> DataFrame:
     """List each source's blocks, epoch by epoch, with the budget ``left`` when their turn comes."""
     blocks = units.groupBy("source", "block").agg(F.sum("tokens").alias("tokens"))

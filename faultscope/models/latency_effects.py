@@ -13,7 +13,7 @@ from faultscope.functions.arithmetic import named, sums
 from faultscope.operators.combine import union_all, with_group_value
 from faultscope.operators.latency import mean_latency
 from faultscope.operators.prepare import IS_ERROR
-from faultscope.runtime import materialize
+from faultscope.runtime import LoopState, materialize
 
 _SEARCHED = ("dc", "request_type")
 _MEMBER = ("factor", "member_name")
@@ -48,12 +48,13 @@ def _conjugate_gradients(cells: DataFrame, tolerance: float, max_passes: int) ->
     how fast that falls as all effects move along ``direction``.
     """
     gradients = _left_by_instances(cells.withColumnRenamed("centred", "value")).groupBy(*_MEMBER)
-    state, _ = materialize(gradients.agg(*sums(cells="1", gradient="leftover")))
+    vectors = LoopState(cells.sparkSession, "effects")
+    state, _ = vectors.replace(gradients.agg(*sums(cells="1", gradient="leftover")))
     state = state.selectExpr("*", "0D AS effect", "gradient / (cells + 1) AS direction")
     for _ in range(max_passes):
         pushed = _left_by_instances(_with_member_sum(cells, state, "direction"))
         members = union_all([state, pushed]).groupBy(*_MEMBER)
-        state, dot = materialize(
+        state, dot = vectors.replace(
             members.agg(
                 *sums("cells", "effect", "gradient", "direction"),
                 *named(response="sum(leftover) + sum(direction)"),

@@ -14,7 +14,7 @@ from faultscope.functions.arithmetic import named, sums
 from faultscope.operators.combine import stack, union_all, with_rank, with_variant_value
 from faultscope.operators.flags import IS_CHRONIC
 from faultscope.operators.impact import interface_names
-from faultscope.runtime import checkpoint, checkpoint_with, materialize
+from faultscope.runtime import LoopState, checkpoint, checkpoint_with, materialize
 from faultscope.settings import SERIES_KEYS
 
 _CAUSE = ["cause_kind", "cause"]
@@ -48,7 +48,8 @@ def rank_root_causes(
     # Smoothed and capped, so that a fleet flagged throughout still counts as unusual.
     usual_rate = min((fleet["flagged"] + 1) / (fleet["series"] + 2), 0.5)
 
-    members, _ = materialize(_memberships(judged, customers, interfaces))
+    in_play = LoopState(judged.sparkSession, "members")
+    members, _ = in_play.replace(_memberships(judged, customers, interfaces))
     candidates = members.groupBy(*_CAUSE).agg(*sums(series="1", flagged="anomaly_adj"))
     candidates = checkpoint(with_variant_value(candidates, "cause_kind", "cost", "ln(count(*))"))
 
@@ -62,7 +63,7 @@ def rank_root_causes(
         if not found["rows"]:
             break
         covered = members.join(chosen, _CAUSE, "left_semi")
-        members, _ = materialize(members.join(covered, "series_id", "left_anti"))
+        members, _ = in_play.replace(members.join(covered, "series_id", "left_anti"))
 
     causes = union_all(passes).join(candidates, _CAUSE)
     rest = members.sparkSession.range(1).selectExpr(

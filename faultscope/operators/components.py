@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from faultscope.functions.arithmetic import named
-from faultscope.runtime import materialize
+from faultscope.runtime import LoopState, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -15,8 +15,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     least node at once. No pass gathers a component or a node's neighbours in one place.
     """
     both_ways = "inline(array(struct(a, b), struct(b AS a, a AS b)))"
-    links, size = materialize(edges.where("a != b").selectExpr(both_ways).distinct())
-    components = links.toDF("node", "component").limit(0)
+    graph = LoopState(edges.sparkSession, "links")
+    links, size = graph.replace(edges.where("a != b").selectExpr(both_ways).distinct())
     passes = []
     while size["rows"]:
         leaders, _ = materialize(_leaders(links, number=len(passes)))
@@ -24,7 +24,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         contracted = links.join(leaders.toDF("a", "leader_a"), "a")
         contracted = contracted.join(leaders.toDF("b", "leader_b"), "b")
         contracted = contracted.selectExpr("leader_a AS a", "leader_b AS b").where("a != b")
-        links, size = materialize(contracted.distinct())
+        links, size = graph.replace(contracted.distinct())
+    components = links.toDF("node", "component").limit(0)
     for leaders in reversed(passes):
         later = components.toDF("leader", "component")
         components = leaders.join(later, "leader", "left").selectExpr(

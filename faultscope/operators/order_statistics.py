@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from faultscope.functions.arithmetic import named
-from faultscope.runtime import materialize
+from faultscope.runtime import LoopState
 
 # Bins about 1.6% wide. They keep the order of any two doubles and need no knowledge of the range.
 _LOGARITHMIC_BIN = "signum(value) * floor(log1p(abs(value) * 1024) * 64)"
@@ -36,8 +36,9 @@ def order_statistics(
     found = _bin_at_rank(bins.selectExpr("*", f"inline(array({wanted}))"), search)
     finer_bin = f"""if(members <= {max_bins}, value,
                        floor((value - low) / (high - low) * {max_bins})) AS finer_bin"""
+    narrowed = LoopState(values.sparkSession, "bins")
     while True:
-        found, progress = materialize(found, wide="count_if(low < high)")
+        found, progress = narrowed.replace(found, wide="count_if(low < high)")
         if not progress["wide"]:
             break
         inside = values.join(found.where("low < high"), [*keys, "first_bin"])

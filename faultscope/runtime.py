@@ -10,6 +10,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from faultscope.functions.arithmetic import named
+from faultscope.sinks.commits import Folder
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 _SPLIT_SKEW_SETTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
@@ -80,14 +81,30 @@ def checkpoint_with(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict
 def materialize(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`checkpoint_with`, but as a Parquet table, and always counting ``rows``.
 
-    This suits the state of a loop. A checkpoint inherits the planner's size estimate, which every
+    This suits the steps of a loop. A checkpoint inherits the planner's size estimate, which every
     pass of joins inflates; a table has a true size, which Spark checks before it broadcasts.
     """
-    spark = rows.sparkSession
-    path = fresh_folder(spark, "step")
-    observation = Observation()
-    rows.observe(observation, *named(rows="count(*)", **aggregates)).write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path), observation.get
+    return _store(rows, fresh_folder(rows.sparkSession, "step"), aggregates)
+
+
+class LoopState:
+    """A table that a loop replaces pass by pass; only its newest version stays on disk."""
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self._folder = Folder(spark, fresh_folder(spark, purpose))
+        self._version: str | None = None
+
+    def replace(self, rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+        """Store ``rows`` as :func:`materialize` does, and then remove the version before.
+
+        ``rows`` may be computed from that version, but nothing that is evaluated later.
+        """
+        version = self._folder.new_subfolder("pass")
+        stored = _store(rows, f"{self._folder.path}/{version}", aggregates)
+        if self._version:
+            self._folder.remove_if_own(self._version)
+        self._version = version
+        return stored
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
@@ -98,3 +115,11 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(steps)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]
+
+
+def _store(
+    rows: DataFrame, path: str, aggregates: dict[str, str]
+) -> tuple[DataFrame, dict[str, Any]]:
+    observation = Observation()
+    rows.observe(observation, *named(rows="count(*)", **aggregates)).write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get

@@ -2,8 +2,11 @@
 
 import random
 from itertools import combinations, pairwise
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from faultscope.operators.components import connected_components
 from faultscope.operators.cooccurrence import flagged_together
@@ -12,11 +15,25 @@ from faultscope.operators.order_statistics import order_statistics
 from faultscope.operators.prepare import compared_rows, usable_rows
 from faultscope.operators.timeline import incident_window
 from faultscope.operators.traffic import status_mix_shift
+from faultscope.runtime import LoopState
 from tests.support import assert_rows, frame, log_row
 
 pytestmark = pytest.mark.side_by_side
 
 
+def test_a_loop_keeps_only_its_newest_complete_state(spark):
+    state, rows = LoopState(spark, "numbers"), spark.range(3)
+    for _ in range(3):
+        rows, totals = state.replace(rows.selectExpr("2 * id AS id"), largest="max(id)")
+    with pytest.raises(AnalysisException):
+        state.replace(rows.select("id", "id"))
+
+    assert totals == {"rows": 3, "largest": 16}
+    assert_rows(rows, [(0,), (8,), (16,)])
+    version = Path(urlparse(rows.inputFiles()[0]).path).parent
+    assert list(version.parent.iterdir()) == [version]
+
+
 def test_order_statistics_split_crowded_bins_until_they_are_exact(spark):
     rng = random.Random(0)
     groups = {

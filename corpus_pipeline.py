@@ -13,23 +13,23 @@ from faultscope.llm.mixing import mix_sources
 from faultscope.llm.pii_examples import planted_examples
 from faultscope.llm.simhash import drop_near_duplicates
 from faultscope.llm.tables import read_corpus
-from faultscope.runtime import fresh_folder
-from faultscope.sinks.commits import Folder
+from faultscope.runtime import LoopState
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 MIN_LANGUAGE_SCORE = 0.5
-MIN_LANGUAGE_COVERAGE = 0.4
+MIN_TYPICALITY = 0.2
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are not recognisably in a language that the corpus has labels for.
 
-    Texts that are null or have no letter go, and so does everything if no document has a label.
-    A missing ``lang`` is filled with the prediction; a given one stays.
+    Gibberish and unknown scripts go even if they carry a label. So do texts that are null or have
+    no letter, and everything if no document has a label. A missing ``lang`` is filled with the
+    prediction; a given one stays.
     """
     docs = docs.select(*COLUMNS)
     judged = identify_languages(docs, fit_languages(docs))
-    is_sure = (judged.score >= MIN_LANGUAGE_SCORE) & (judged.coverage >= MIN_LANGUAGE_COVERAGE)
+    is_sure = (judged.score >= MIN_LANGUAGE_SCORE) & (judged.typicality >= MIN_TYPICALITY)
     kept = judged.where((judged.lang_pred != UNDETERMINED) & is_sure)
     return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)
 
@@ -88,11 +88,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     once the next one is complete.
     """
     docs = read_corpus(spark, sf_dir, "documents")
-    folder, stored = Folder(spark, fresh_folder(spark, "corpus")), None
-    for name, stage in STAGES:
-        result, previous, stored = stage(spark, docs, sf_dir), stored, folder.new_subfolder(name)
-        result.write.parquet(f"{folder.path}/{stored}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder.path}/{stored}")
-        if previous:
-            folder.remove_if_own(previous)
+    corpus = LoopState(spark, "corpus")
+    for _, stage in STAGES:
+        docs, _ = corpus.replace(stage(spark, docs, sf_dir))
     return docs

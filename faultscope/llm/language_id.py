@@ -22,11 +22,19 @@ _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 
 @dataclass(frozen=True)
 class NgramHashing:
-    """Lower-cased character n-grams up to ``longest``, hashed into 2 ** ``bits`` buckets."""
+    """Lower-cased character n-grams up to ``longest``, hashed into 2 ** ``bits`` buckets.
+
+    The digits 0 to 9 count as one character, since a number's value says nothing of a language.
+    """
 
     longest: int = 4
     bits: int = 18
 
+    @property
+    def log_noise(self) -> float:
+        """The log probability of every bucket in a text of random n-grams."""
+        return -self.bits * np.log(2)
+
     def sparse_rows(self, texts: Sequence[str]) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """Yield the texts-by-buckets count matrix as a sum of small compressed-row matrices.
 
@@ -41,6 +49,7 @@ class NgramHashing:
             size = min(_WINDOW_CHARS, offsets[-1] - start)
             window = joined[start : start + size + self.longest]
             chars = np.frombuffer(window.encode("utf-32-le"), np.uint32)
+            chars = np.where((chars > ord("0")) & (chars <= ord("9")), ord("0"), chars)
             first = offsets.searchsorted(start, "right") - 1
             rows = slice(first, offsets.searchsorted(start + size))
             row_starts, row_ends = (offsets[rows] - start).clip(0), offsets[1:][rows] - start
@@ -59,12 +68,14 @@ class LanguageModel:
     """What :func:`fit_languages` learned; ``languages`` are in ascending order.
 
     ``weights`` has a row per bucket. It holds the bucket's log probability in each language and
-    then a 1, or only zeros if no training text had the bucket.
+    then a 1, or only zeros if no training text had the bucket. ``usual_gains`` says by how much
+    log probability each language beats noise on an average n-gram of its training texts.
     """
 
     languages: tuple[str, ...]
     log_priors: np.ndarray
     weights: np.ndarray
+    usual_gains: np.ndarray
     hashing: NgramHashing
 
 
@@ -96,25 +107,29 @@ def fit_languages(
     weights[is_seen, :-1] = np.log(smoothed / smoothed.sum(axis=0))
     weights[is_seen, -1] = 1
     log_priors = np.log([size / sum(sizes.values()) for size in sizes.values()])
-    return LanguageModel(tuple(sizes), log_priors, weights, hashing)
+    usual_gains = (counts * weights[:, :-1]).sum(axis=0) / counts.sum(axis=0) - hashing.log_noise
+    return LanguageModel(tuple(sizes), log_priors, weights, usual_gains, hashing)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """Add ``lang_pred``, ``score`` and ``coverage`` from each whole text alone, without a shuffle.
+    """Add ``lang_pred`` and three measures from 0 to 1 for each whole text, without a shuffle.
 
     ``score`` is the posterior probability of ``lang_pred``; ties go to the first language by name.
-    ``coverage`` is the share of the text's n-grams that training saw, which is low for a script
-    that the model does not know. A text that is null or has no letter is ``und`` with both at 0,
-    as is every text if the model knows no language. All rows are kept, and the three columns
-    replace any of the same names.
+    It only compares the known languages, so it is high for gibberish too. ``typicality`` tells
+    those apart: it is 1 if the language explains the text as well as its training texts, and 0 if
+    no better than noise. ``coverage`` is the share of the text's n-grams that training saw.
+
+    A text that is null or has no letter is ``und`` with all three at 0, as is every text if the
+    model knows no language. All rows are kept, and the four columns replace any of the same names.
     """
     names = np.array([*model.languages, UNDETERMINED], object)
-    log_priors, hashing = model.log_priors, model.hashing
+    log_priors, usual_gains, hashing = model.log_priors, model.usual_gains, model.hashing
     weights = docs.sparkSession.sparkContext.broadcast(model.weights)
 
     def classify(batch: pa.Array) -> tuple[np.ndarray, ...]:
         texts = batch.to_pylist()
-        best, score, coverage = np.full(len(texts), -1), np.zeros(len(texts)), np.zeros(len(texts))
+        best = np.full(len(texts), -1)
+        score, coverage, typicality = np.zeros((3, len(texts)))
         lettered = [at for at, text in enumerate(texts) if any(map(str.isalpha, text))]
         if lettered and len(log_priors):
             sums, ngrams = _multiply([texts[at] for at in lettered], weights.value, hashing)
@@ -122,9 +137,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
             best[lettered] = joint.argmax(axis=1)
             score[lettered] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
             coverage[lettered] = sums[:, -1] / ngrams
-        return names[best], score, coverage
+            gains = sums[np.arange(len(sums)), best[lettered]] - sums[:, -1] * hashing.log_noise
+            typicality[lettered] = gains / ngrams / usual_gains[best[lettered]]
+        return names[best], score, coverage, typicality.clip(0, 1)
 
-    schema = "lang_pred string, score double, coverage double"
+    schema = "lang_pred string, score double, coverage double, typicality double"
     return with_computed(docs, classify, schema, whole_text(text_col))
 
 

@@ -121,9 +121,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus(spark, data_dir, "documents")
     held_out = F.crc32(docs.doc_id.cast("string").cast("binary")) % 4 == 2
     predicted = identify_languages(docs, fit_languages(docs.where(~held_out)))
-    return predicted.select(
-        "doc_id", held_out.eqNullSafe(True).alias("held_out"), "lang_pred", "score", "coverage"
-    )
+    predicted = predicted.withColumn("held_out", held_out.eqNullSafe(True))
+    return predicted.select("doc_id", "held_out", "lang_pred", "score", "coverage", "typicality")
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:

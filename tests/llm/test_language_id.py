@@ -55,6 +55,11 @@ def test_the_posterior_is_that_of_plain_naive_bayes(spark):
     assert row.score == pytest.approx(max(joint.values()) / sum(joint.values()), rel=1e-5)
     assert row.coverage == len(known) / 7
 
+    own = counts[row.lang_pred]
+    gain = {g: math.log(2**18 * (own[g] + 0.1) / (own.total() + 0.1 * len(seen))) for g in seen}
+    usual = sum(gain[gram] for gram in own.elements()) / own.total()
+    assert row.typicality == pytest.approx(sum(map(gain.get, known)) / 7 / usual, rel=1e-5)
+
 
 @pytest.mark.side_by_side
 def test_odd_texts_and_clashing_columns(spark, model):
@@ -66,12 +71,20 @@ def test_odd_texts_and_clashing_columns(spark, model):
     assert [row.lang_pred for row in rows[:6]] == ["und", "und", "und", "aa", "aa", "bb"]
     assert [row.score for row in rows[:3]] == [0, 0, 0]
     assert rows[6].coverage < 0.2
+    assert [row.typicality for row in rows[:3]] == [0, 0, 0]
+    assert rows[6].typicality < 0.2 < 0.8 < rows[3].typicality
 
 
 @pytest.mark.side_by_side
 def test_a_tie_goes_to_the_first_language(spark):
     tied = fit_languages(table(spark, [("same", "b"), ("same", "a")], SCHEMA))
-    assert identify_languages(documents(spark, ["same"]), tied).first()[2:] == ("a", 0.5, 1)
+    row = identify_languages(documents(spark, ["same"]), tied).first()
+    assert row[2:] == ("a", 0.5, 1, pytest.approx(1))
+
+
+def test_numbers_of_one_shape_have_the_same_ngrams():
+    first, second, other = bucket_counts(["in 1984/0", "in 2027/9", "in 202:/9"], NgramHashing())
+    assert first == second != other
 
 
 @pytest.mark.side_by_side

@@ -1,5 +1,7 @@
 """The documents here, and the address in one of them, are made up for the tests."""
 
+import random
+import string
 from collections import Counter
 
 import pytest
@@ -39,6 +41,16 @@ def test_every_stage_takes_effect(spark, folder):
     assert Counter(row.source for row in result) == {"small": 37, "large": 63}
 
 
+@pytest.mark.parametrize("clean", [1000, 10_000])
+def test_labelled_noise_is_rejected_and_prose_with_numbers_is_not(spark, clean):
+    texts = [f"{prose(n, 100)} {n}" for n in range(clean)]
+    texts.append(f"{prose(0, 6)} 5028 4410 97 {prose(1, 2)} 3316")
+    noise = ["".join(random.Random(0).choices(string.ascii_letters, k=500)), "日本語のテキストです"]
+    rows = [(n, text, "aa", "s", len(text)) for n, text in enumerate(texts + noise)]
+    kept = STAGES["language_id"](spark, table(spark, rows, SCHEMAS["documents"]), "")
+    assert sorted(row.doc_id for row in kept.select("doc_id").collect()) == list(range(len(texts)))
+
+
 def test_no_documents(spark, folder):
     assert run_on(spark, folder, []).collect() == []
 

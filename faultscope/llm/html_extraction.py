@@ -5,6 +5,7 @@ It begins where their sum *surges* and ends where it *dives* to nothing; menus a
 never surge, or lie beyond a dive.
 """
 
+import re
 from dataclasses import dataclass
 from itertools import accumulate, groupby
 from typing import NamedTuple
@@ -15,6 +16,14 @@ from faultscope.llm.batches import with_computed
 from faultscope.llm.frames import whole_text
 from faultscope.llm.html_lines import Container, Line, page_lines
 
+_HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+# How reader comments are commonly headed in English, German, French and Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"(\d+ |reader )?(comments|kommentare|commentaires|comentarios)( \(\d+\))?:?"
+    r"|\d+ (comment|replies|responses)|leave a (comment|reply)",
+    re.IGNORECASE,
+)
+
 
 class _Stretch(NamedTuple):
     """The lines between two dives, with their text outside headlines and its highest window."""
@@ -58,7 +67,8 @@ class LineBlocks:
         kept = stretches[min(parts) : max(parts) + 1]
         if not any(stretch.has_headline for stretch in kept):
             kept = _headline_before(stretches, min(parts)) + kept
-        return "\n\n".join(line.text for stretch in kept for line in stretch.lines)
+        lines = [line for stretch in kept for line in stretch.lines]
+        return "\n\n".join(line.text for line in lines[: _comments_start(lines)])
 
     def _stretches(self, lines: list[Line]) -> list[_Stretch]:
         spaced: list[Line | None] = []
@@ -151,3 +161,18 @@ def _headline_before(stretches: list[_Stretch], first: int) -> list[_Stretch]:
             is_beside = own.outer and own.outer in (above.element, above.outer)
             return [stretches[at]] if is_beside or (at == first - 1 and not own.is_article) else []
     return []
+
+
+def _comments_start(lines: list[Line]) -> int:
+    """Find where the last sections, if they are headed as reader comments, begin.
+
+    A section of that name belongs to the article if another of at least its rank follows.
+    """
+    start, highest = len(lines), len(_HEADINGS)
+    for at in reversed(range(1, len(lines))):
+        if lines[at].tag in _HEADINGS[:highest]:
+            if _COMMENTS_HEADING.fullmatch(lines[at].text):
+                start, highest = at, len(_HEADINGS)
+            else:
+                highest = _HEADINGS.index(lines[at].tag)
+    return start

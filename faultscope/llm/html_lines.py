@@ -8,13 +8,18 @@ import html
 import re
 from collections import Counter
 from dataclasses import dataclass
+from itertools import accumulate, compress
 from typing import NamedTuple
 
 # Element names of the HTML standard, by the part that they play here.
 _UNRENDERED = "script style title textarea noscript noframes noembed iframe template".split()
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _LAYOUT = set("article center div form main section td th".split())
-_FURNITURE = set("aside audio button canvas dialog footer menu nav object select svg video".split())
+_PAGE_FRAME = ("aside", "footer", "header", "menu", "nav")
+_FURNITURE = set(
+    "aside audio button canvas datalist dialog footer label menu nav object select svg"
+    " video".split()
+)
 _BLOCKS = _LAYOUT | set(
     "address aside blockquote body caption dd details dialog dl dt fieldset figcaption figure"
     " footer h1 h2 h3 h4 h5 h6 header hgroup hr li menu nav ol p pre summary table tr ul".split()
@@ -31,19 +36,20 @@ _ENDS_PREVIOUS = {
 
 # Words by which a class, id or role commonly announces that an element is not the article.
 _FURNITURE_WORDS = set(
-    "ad ads advert advertisement advertising adverts alert alertdialog banner breadcrumb"
-    " breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies"
-    " copyright dialog disqus foot footer gdpr masthead menu menubar modal nav navbar navigation"
-    " newsletter notice pager pagination popup promo recommended related replies reply respond"
-    " responses search share sharing sidebar signup social sponsor sponsored subscribe toolbar"
-    " topbar widget".split()
+    "ad ads adsbygoogle adslot advert advertisement advertising adverts alert alertdialog banner"
+    " breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie"
+    " cookies copyright dialog disqus foot footer gdpr masthead menu menubar modal nav navbar"
+    " navigation newsletter notice pager pagination popup promo recommended related replies reply"
+    " respond responses search share sharing sidebar signup social sponsor sponsored subscribe"
+    " toolbar topbar widget".split()
 )
 # Classes such as "has-sidebar" or "tag-social" describe the page, not the element.
 _DESCRIBES_PAGE = re.compile(r"\S*\b(?:has|with|without|no|tag|category)[-_]\S*")
 
 _MARKUP = re.compile(
-    rf"""<!--.*?(?:-->|\Z)
-    | <(?P<unrendered>{"|".join(_UNRENDERED)})(?=[\s>]).*?(?:</(?P=unrendered)\b[^>]*+>|\Z)
+    rf"""<!--(?:-?>|.*?(?:--!?>|\Z))
+    | <(?P<unrendered>{"|".join(_UNRENDERED)})(?=[\s/>])
+      (?:[^>]*+(?<=/)>|.*?(?:</(?P=unrendered)\b[^>]*+>?|\Z))
     | <(?P<slash>/?)(?P<tag>[a-z][^\s/>]*+)
       (?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)(?:>|\Z)
     | <[!?/][^>]*+(?:>|\Z)""",
@@ -78,6 +84,15 @@ class Line(NamedTuple):
     container: Container
 
 
+class _Suspect(NamedTuple):
+    """The lines of an element that looks like furniture, and the landmarks that lie in it."""
+
+    first: int
+    last: int
+    has_headline: bool
+    has_content: bool
+
+
 @dataclass(slots=True)
 class _Element:
     tag: str
@@ -96,7 +111,8 @@ def page_lines(page: str) -> list[Line]:
     Character references are decoded and white space is collapsed. Broken markup is read as a
     browser would roughly read it, in time linear in its length.
     """
-    reader, position = _Reader(), 0
+    lowered = page.lower()
+    reader, position = _Reader([tag for tag in _PAGE_FRAME if f"</{tag}" not in lowered]), 0
     for match in _MARKUP.finditer(page):
         if match.start() > position:
             reader.add_text(page[position : match.start()])
@@ -110,15 +126,16 @@ def page_lines(page: str) -> list[Line]:
 
 
 class _Reader:
-    def __init__(self) -> None:
+    def __init__(self, never_closed: list[str]) -> None:
         page = Container(0, None, ("body", None))
+        self._never_closed = never_closed
         self._stack = [_Element("", "", False, page, page)]
         self._open = Counter()
         self._pieces: list[tuple[str, bool]] = []
         self._lines: list[Line] = []
-        self._chars = self._landmarks = self._muted = 0
+        self._headlines = self._contents = self._muted = 0
         self._after_break = False
-        self._suspects: list[tuple[int, int, int]] = []
+        self._suspects: list[_Suspect] = []
 
     def add_text(self, raw: str) -> None:
         if not self._muted:
@@ -129,6 +146,9 @@ class _Reader:
         if tag in _BLOCKS:
             self._end_line()
             self.close("p")
+        if tag in ("article", "main"):
+            for frame in self._never_closed:
+                self.close(frame)
         while self._stack[-1].tag in _ENDS_PREVIOUS.get(tag, ()):
             self._pop()
         if tag == "br":
@@ -151,13 +171,7 @@ class _Reader:
         self._end_line()
         while len(self._stack) > 1:
             self._pop()
-        kept, position = [], 0
-        for first, last, landmark_chars in sorted(self._suspects):
-            # A form or a "sidebar-layout" that wraps the headline and most text is no furniture.
-            if 2 * landmark_chars <= self._chars:
-                kept += self._lines[position:first]
-                position = max(position, last)
-        return kept + self._lines[position:]
+        return _without_furniture(self._lines, self._suspects)
 
     def _push(self, tag: str, attributes: dict[str, str], position: int) -> None:
         parent = self._stack[-1]
@@ -178,9 +192,12 @@ class _Reader:
             element.is_surely_furniture = True
         elif tag == "form" or (attributes and self._is_named_as_furniture(tag, attributes)):
             element.is_surely_furniture = tag not in _BLOCKS
-            element.opened_at = (len(self._lines), self._chars, self._landmarks)
+            element.opened_at = (len(self._lines), self._headlines, self._contents)
         self._muted += element.is_surely_furniture
-        self._landmarks += tag in ("h1", "main")
+        if not self._muted:
+            heads_article = tag == "h2" and outer.is_article and not self._headlines
+            self._headlines += tag == "h1" or heads_article
+            self._contents += tag == "main" or (tag == "h1" and outer.is_article)
         self._open[tag] += 1
         self._stack.append(element)
 
@@ -192,9 +209,9 @@ class _Reader:
         if element.is_surely_furniture:
             self._muted -= 1
         elif element.opened_at:
-            first, chars, landmarks = element.opened_at
-            landmark_chars = self._chars - chars if self._landmarks > landmarks else 0
-            self._suspects.append((first, len(self._lines), landmark_chars))
+            first, headlines, contents = element.opened_at
+            landmarks = self._headlines > headlines, self._contents > contents
+            self._suspects.append(_Suspect(first, len(self._lines), *landmarks))
 
     def _end_line(self) -> None:
         if not self._pieces:
@@ -204,7 +221,6 @@ class _Reader:
             linked = sum(len(" ".join(piece.split())) for piece, in_link in pieces if in_link)
             element = self._stack[-1]
             self._lines.append(Line(text, len(text) - linked, element.block, element.for_text))
-            self._chars += len(text) - linked
 
     def _is_furniture(self, tag: str, attributes: dict[str, str]) -> bool:
         if tag == "header":
@@ -216,14 +232,45 @@ class _Reader:
         if tag in ("html", "body", "main") or self._open["pre"] or self._open["code"]:
             return False
         # The id of a heading repeats its words, which may be any.
-        keys = ("class", "role") if tag[1:].isdigit() else ("class", "id", "role")
+        keys = ("class", "role") if tag[1:].isdigit() else ("class", "id", "itemprop", "role")
         names = " ".join(attributes.get(key, "") for key in keys).split()
+        # A label of several words is a sentence, which may be about anything.
+        if (label := attributes.get("aria-label", "")).isalpha():
+            names.append(label)
         if "header" in names and not self._open["article"]:
             return True
         names = [name for name in names if not _DESCRIBES_PAGE.fullmatch(name)]
         return any(word.lower() in _FURNITURE_WORDS for word in _NAME_WORD.findall(" ".join(names)))
 
 
+def _without_furniture(lines: list[Line], suspects: list[_Suspect]) -> list[Line]:
+    """Drop the suspects' lines, sparing a form or a "sidebar-layout" that wraps the article.
+
+    That is one with the headline and most of the page's text. If the markup declares the main
+    content to be in it, the text of other furniture does not count against it.
+    """
+    is_free = _outside(len(lines), [s for s in suspects if not (s.has_headline or s.has_content)])
+    all_chars = [0, *accumulate(line.plain_chars for line in lines)]
+    free_chars = [0, *accumulate(line.plain_chars * free for line, free in zip(lines, is_free))]
+
+    def wraps_article(suspect: _Suspect) -> bool:
+        chars = free_chars if suspect.has_content else all_chars
+        has_most = 2 * (chars[suspect.last] - chars[suspect.first]) > chars[-1]
+        return has_most and (suspect.has_headline or suspect.has_content)
+
+    furniture = [suspect for suspect in suspects if not wraps_article(suspect)]
+    return list(compress(lines, _outside(len(lines), furniture)))
+
+
+def _outside(lines: int, suspects: list[_Suspect]) -> list[bool]:
+    """Say of each line whether it is in none of the suspects, however deeply those are nested."""
+    steps = [0] * (lines + 1)
+    for suspect in suspects:
+        steps[suspect.first] += 1
+        steps[suspect.last] -= 1
+    return [depth == 0 for depth in accumulate(steps[:-1])]
+
+
 def _decode(raw: str) -> str:
     """Decode character references, including numbers too long for Python to parse."""
     if "&#" in raw:

@@ -47,6 +47,17 @@ LAYOUTS = {
     "wrapped_in_a_form": f'<form><div class="sidebar-layout"><nav>{NOISE}</nav>{BODY}</div></form>',
     "replies_as_articles": f"<article>{BODY}<section><article><p>{RANT}</article></section>",
     "article_header": f'<article><header><h1><a href="/">{TITLE}</a></h1></header>{PARAGRAPHS}',
+    "headed_comments": f"""<div>{BODY}<h3>2 Comments</h3><h4>Ann</h4><p>{RANT}<p>{NOISE}
+        <h3>Leave a reply</h3><p>{NOISE}</div>""",
+    "labelled": f"""<article>{BODY}<div aria-label="Advertisement">{NOISE}</div>
+        <div itemprop="comment"><p>{RANT}</div><label>{NOISE}<input></label></article>""",
+    "wrapper_beside_long_comments": f"""<div class="content-sidebar-wrap">
+        <article>{BODY}</article></div><div id="comments"><p>{RANT}</div>""",
+    "lesser_headline": f"""<header><h1>Site</h1></header><div class="layout-sidebar">
+        <article class="post comments-open"><h2>{TITLE}</h2>{PARAGRAPHS}</article></div>""",
+    "unclosed_frame": f"<header>{NOISE}<nav>{LINKS}<article>{BODY}</article><footer>{RANT}",
+    "odd_comment_ends": f"<!-- {NOISE} --!><h1>{TITLE}</h1><!-->{PARAGRAPHS}",
+    "self_closed_script": f'<script src="a.js" />{BODY}<script/async>{RANT}</script>',
     "unseen": f"""<head><title>{RANT}</title><style>p>b{{}}</style></head>
         <script>"<p>{RANT}"</script>
         <!-- <p>{RANT} --><P HIDDEN>{RANT}</P>{BODY}<div style="display: none">{RANT}</div>""",
@@ -69,8 +80,10 @@ def test_the_whole_article_and_nothing_else(layout):
         (f"<p>&#{'9' * 5000};", "�"),
         ("<h1>Only a headline</h1>", "Only a headline"),
         (f"<nav>{NOISE}</nav>{LINKS}<footer>{NOISE}", ""),
+        (f"<div id=masthead><h1>Site</h1></div><div id=sidebar><h2>About</h2>{NOISE}</div>", ""),
+        ("<p>one<h2>Comments</h2><p>two<h2>Loops</h2>", "one\n\nComments\n\ntwo\n\nLoops"),
     ],
-    ids=range(8),
+    ids=range(10),
 )
 def test_text_inside_blocks(page, text):
     assert LineBlocks().main_text(page) == text
@@ -81,6 +94,10 @@ def test_endless_broken_markup_takes_no_time(piece):
     assert LineBlocks().main_text("<p>word " + piece * 20_000).startswith("word")
 
 
+def test_endless_unfinished_end_tags_take_no_time():
+    assert LineBlocks().main_text("<p>word <script>" + "</script " * 200_000) == "word"
+
+
 @pytest.mark.side_by_side
 def test_odd_pages_and_a_clashing_column(spark):
     long = [prose(seed, 100) for seed in range(1000)]

@@ -89,6 +89,9 @@ def drop_near_duplicates(
 
     It is the one with the least id, null counting as the greatest. Rows that share an id are told
     apart by their texts, and of rows that agree in both, any one stays.
+
+    Only the keys of the rows that go are joined to the texts. Those are therefore not shuffled if
+    Spark finds the stored keys small enough to broadcast and no row is repeated, and else once.
     """
     key = scratch_name()
     identity = F.struct(
@@ -100,8 +103,13 @@ def drop_near_duplicates(
     as_stored = docs.select(identity).schema[0].dataType.toNullable()
     keyed = docs.withColumn(key, identity.cast(as_stored))
     groups = near_duplicate_groups(keyed, key, text_col, shingle_words, radius)
-    keepers = groups.where(F.col(key) == F.col("component_id")).select(key).distinct()
-    return keyed.dropDuplicates([key]).join(keepers, key, "left_semi").drop(key)
+    verdicts = groups.groupBy(key, (F.col(key) != F.col("component_id")).alias("goes")).count()
+    surplus, totals = materialize(
+        verdicts.where("goes OR count > 1"), repeated="count_if(count > 1)"
+    )
+    if totals["repeated"]:
+        keyed = keyed.dropDuplicates([key])
+    return keyed.join(surplus.where("goes"), key, "left_anti").drop(key)
 
 
 def near_links(

@@ -88,13 +88,17 @@ def test_exactly_one_row_of_each_group_stays(spark):
 
 
 @pytest.mark.side_by_side
-def test_the_texts_are_shuffled_once(spark):
+@pytest.mark.parametrize(
+    ("broadcast_bytes", "doc_id", "shuffles"), [(2**20, "id", 0), (-1, "id", 1), (-1, "id % 8", 1)]
+)
+def test_the_texts_are_shuffled_at_most_once(spark, broadcast_bytes, doc_id, shuffles):
     session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    kept = drop_near_duplicates(session.range(9).selectExpr("id AS doc_id", "string(id) AS text"))
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    docs = session.range(9).selectExpr(f"{doc_id} AS doc_id", "string(id % 4) AS text")
+    kept = drop_near_duplicates(docs)
     plan = session._jvm.PythonSQLUtils.explainString(kept._jdf.queryExecution(), "formatted")
-    assert len(re.findall(r"\) Exchange\nInput .*first#", plan)) == 1
-    assert not re.search(r"\) Exchange\nInput .*text#", plan)
+    assert len(re.findall(r"\) Exchange\nInput .*(?:first|text)#", plan)) == shuffles
+    assert sorted(kept.collect()) == [(n, str(n)) for n in range(4)]
 
 
 @pytest.mark.side_by_side

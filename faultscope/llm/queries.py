@@ -5,19 +5,25 @@ Where DuckDB can state a result, or its leading columns, the SQL stands beside t
 
 import hashlib
 from itertools import pairwise
+from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultscope.llm import bpe, chat, pii
+from faultscope.functions.arithmetic import named
+from faultscope.llm import bpe, chat, merkle, pii
 from faultscope.llm.batches import offsets_of, with_computed
+from faultscope.llm.filter_audit import audit_filters, with_repeat_flag
+from faultscope.llm.frames import whole_text
 from faultscope.llm.html_extraction import extract_main_text
 from faultscope.llm.language_id import fit_languages, identify_languages
+from faultscope.llm.minhash import near_copy_groups
 from faultscope.llm.mixing import mix_sources
 from faultscope.llm.pii_candidates import CERTAIN_KINDS
 from faultscope.llm.pii_examples import planted_examples
 from faultscope.llm.sharding import balance_slots, with_positions
+from faultscope.llm.shingle_sets import MinHash
 from faultscope.llm.simhash import near_duplicate_groups
 from faultscope.llm.tables import read_corpus
 from faultscope.llm.top_k import quantize, top_inner_products
@@ -28,6 +34,10 @@ RECORD_OVERHEAD_BYTES = 8
 NEIGHBOURS = 5
 QUERY_EVERY = 50
 VECTOR_SCALE = 256
+MANIFEST_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
+WORD_PAIRS = MinHash(shingle_words=2)
+
+_WORD = r"[^\x20\x09-\x0D]+"
 
 BEST_MATCHES_SQL = f"""
 WITH vectors AS (
@@ -42,6 +52,60 @@ FROM vectors q JOIN vectors c ON q.vec_id % {QUERY_EVERY} = 0 AND q.vec_id != c.
 QUALIFY rank <= {NEIGHBOURS}
 """
 
+NEAR_COPIES_SQL = f"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}'), '{_WORD}') AS words
+    FROM documents),
+sets AS MATERIALIZED (
+    SELECT doc_id, len(shingles) AS size, shingles
+    FROM (SELECT doc_id, if(len(words) < 2, words, list_distinct(
+              [words[i] || ' ' || words[i + 1] FOR i IN range(1, len(words))])) AS shingles
+          FROM split)),
+held AS MATERIALIZED (SELECT doc_id, size, unnest(shingles) AS shingle FROM sets),
+links AS MATERIALIZED (
+    SELECT a.doc_id AS a, b.doc_id AS b FROM held a JOIN held b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size
+    HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))),
+reached AS (
+    SELECT doc_id, doc_id AS other FROM sets
+    UNION SELECT doc_id, b FROM reached JOIN links ON a = other)
+SELECT doc_id, size AS n_shingles, min(other) AS component_id, doc_id = min(other) AS kept
+FROM sets JOIN reached USING (doc_id) GROUP BY doc_id, size
+"""
+
+FILTER_INTERACTIONS_SQL = f"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS body,
+           regexp_extract_all(body, '{_WORD}') AS words
+    FROM documents),
+verdicts AS MATERIALIZED (
+    SELECT part, quality, toxic, concat(
+        if(len(words) < 50, 'A', ''),
+        if(100 * len(list_distinct(words)) < 65 * len(words), 'B', ''),
+        if(100 * len(regexp_extract_all(body, '[A-Z]')) > 5 * length(body), 'C', ''),
+        if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+        if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')) AS fails
+    FROM texts LEFT JOIN labels USING (doc_id)),
+orders AS (
+    SELECT '' AS filter_order
+    UNION ALL SELECT filter_order || letter FROM orders, unnest(split('ABCDE', '')) AS t(letter)
+    WHERE NOT contains(filter_order, letter)),
+fates AS (
+    SELECT *, filter_order[step] AS letter,
+           [i FOR i IN range(1, 7) IF i = 6 OR contains(fails, filter_order[i])][1] AS lost
+    FROM verdicts, orders, range(1, 6) AS t(step) WHERE length(filter_order) = 5)
+SELECT part, filter_order, step::INTEGER AS step,
+       count(*) FILTER (lost > step) AS kept,
+       count(*) FILTER (lost = step) AS removed,
+       count(*) FILTER (lost < step AND contains(fails, letter)) AS redundant,
+       count(*) FILTER (fails = letter) AS unique_fails,
+       count(*) FILTER (lost = step AND quality = 1) AS good_lost,
+       count(*) FILTER (lost = step AND toxic = 1) AS toxic_lost,
+       (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley
+FROM fates GROUP BY part, filter_order, step, letter
+"""
+
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the article of every page."""
@@ -152,6 +216,59 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def verified_documents(docs: DataFrame, received_col: str) -> DataFrame:
+    """Build the documents' manifest and hold the text that was received for each against it.
+
+    ``folded_root`` is what the received text and the document's witness hash to. The text is
+    ``verified`` if that is the manifest's root.
+    """
+    received = (received_col if field == "text" else field for field in MANIFEST_FIELDS)
+    docs = docs.withColumn("received_leaf", merkle.leaf_digest(*received))
+    entries = merkle.build_manifest(docs, MANIFEST_FIELDS, keep=["received_leaf"]).entries
+    folded = entries.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        merkle.witness_digest("witness").alias("proof_sha256"),
+        merkle.folded_root("received_leaf", "witness").alias("folded_root"),
+    )
+    return folded.withColumn("verified", folded.folded_root == folded.root)
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share four fifths of their word pairs, and keep one of each."""
+    return near_copy_groups(read_corpus(spark, data_dir, "documents"), WORD_PAIRS)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each source what five cleaning filters remove in each of their 120 orders.
+
+    They reject texts that are (A) short, (B) repetitive, (C) full of capitals, (D) marked by
+    symbols or (E) copies of an earlier one. Losses of documents labelled good or toxic are counted
+    apart; a document with several labels has any that one of them gives it.
+    """
+    docs = read_corpus(spark, data_dir, "documents").withColumn("text", whole_text("text"))
+    docs = docs.withColumn("words", F.regexp_extract_all("text", F.lit(_WORD), 0))
+    failures = {
+        "A": F.size("words") < 50,
+        "B": 100.0 * F.size(F.array_distinct("words")) < 65.0 * F.size("words"),
+        "C": 100.0 * F.regexp_count("text", F.lit("[A-Z]")) > 5.0 * F.length("text"),
+        "D": docs.text.rlike("[#$%&*|]"),
+    }
+    verdicts = docs.withColumns(failures | {"content": F.unhex(F.sha2("text", 256))})
+    verdicts, _ = materialize(verdicts.select("doc_id", "source", "content", *failures))
+
+    labels = read_corpus(spark, data_dir, "labels").groupBy("doc_id")
+    labels = labels.agg(*named(is_good="bool_or(quality = 1)", is_toxic="bool_or(toxic = 1)"))
+    verdicts = with_repeat_flag(verdicts, "content").join(labels, "doc_id", "left")
+    return audit_filters(
+        verdicts,
+        {name: F.col(name) for name in failures} | {"E": F.col("is_repeat")},
+        losses={"good_lost": F.col("is_good"), "toxic_lost": F.col("is_toxic")},
+    )
+
+
 def _digest_ids(ids: pa.ListArray) -> list[list[str]]:
     packed = ids.flatten().to_numpy().astype("<u4")
     bounds = pairwise(offsets_of(ids.value_lengths().to_numpy()))

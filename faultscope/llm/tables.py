@@ -9,6 +9,7 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
     "embeddings": "vec_id bigint, embedding array<float>",
+    "labels": "doc_id bigint, quality bigint, toxic bigint",
 }
 
 

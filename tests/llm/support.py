@@ -5,6 +5,7 @@ import random
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -52,3 +53,12 @@ def run_sql(statement, data_dir):
         for name in SCHEMAS:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         return connection.sql(statement).fetchall()
+
+
+def write_corpus(folder, **tables):
+    """Write a corpus folder from tuples; the tables that are not given are empty."""
+    for name, schema in SCHEMAS.items():
+        row_type = pa.struct(list(to_arrow_schema(StructType.fromDDL(schema))))
+        rows = pa.Table.from_struct_array(pa.array(tables.get(name, []), row_type))
+        pq.write_table(rows, f"{folder}/{name}.parquet")
+    return str(folder)

@@ -1,114 +1,71 @@
 """The main text of web pages, by the distribution of text over blocks of lines.
 
 Once markup is stripped, an article is a stretch where sliding windows of lines hold much text.
-It begins where their sum *surges* and ends where it *dives* to nothing; menus and other furniture
-never surge, or lie beyond a dive.
+It begins where their sum *surges* and ends where it *dives* to nothing; notices, captions and
+short comments never surge, or lie beyond a long dive.
 """
 
 import re
 from dataclasses import dataclass
 from itertools import accumulate, groupby
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from faultscope.llm.batches import with_computed
 from faultscope.llm.frames import whole_text
-from faultscope.llm.html_lines import Container, Line, page_lines
+from faultscope.llm.html_blocks import HEADINGS
+from faultscope.llm.html_lines import PARAGRAPH_CHARS, STORY_GAP, Line, page_lines
 
-_HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
-# How reader comments are commonly headed in English, German, French and Spanish.
+# How reader comments are counted or invited in English, German, French and Spanish.
 _COMMENTS_HEADING = re.compile(
-    r"(\d+ |reader )?(comments|kommentare|commentaires|comentarios)( \(\d+\))?:?"
-    r"|\d+ (comment|replies|responses)|leave a (comment|reply)",
+    r"\d+ (comments?|replies|responses|kommentare|commentaires|comentarios):?"
+    r"|(comments|kommentare|commentaires|comentarios) \(\d+\):?"
+    r"|reader comments:?|leave a (comment|reply)",
     re.IGNORECASE,
 )
 
 
-class _Stretch(NamedTuple):
-    """The lines between two dives, with their text outside headlines and its highest window."""
-
-    lines: list[Line]
-    chars: int
-    peak: int
-
-    @property
-    def container(self) -> Container:
-        return self.lines[0].container
-
-    @property
-    def has_headline(self) -> bool:
-        return any(line.tag == "h1" for line in self.lines)
-
-
 @dataclass(frozen=True)
 class LineBlocks:
     """How the distribution is read.
 
-    A window surges at ``surge_share`` of the page's highest, so a short article is found as well
-    as a long one. A line that is over ``link_share`` links counts as blank. The text of an
-    ``article`` element, or the first surge after the headline, weighs ``landmark_weight`` times as
-    much when the main stretch is chosen.
+    A window of ``window`` lines surges at ``surge`` characters, or at the page's highest sum if
+    that is less; a headline always surges. Surges form one passage, with all that lies between
+    them, until a dive lasts ``long_dive`` lines. Of several passages the longest is the article,
+    where one under a headline counts double for each of up to three paragraphs.
     """
 
     window: int = 3
-    surge_share: float = 0.25
-    link_share: float = 0.6
-    landmark_weight: float = 8
+    surge: int = 2 * PARAGRAPH_CHARS
+    long_dive: int = STORY_GAP
 
     def main_text(self, page: str) -> str:
         """Return the blocks from the article's first surge to its last dive."""
-        stretches = self._stretches(page_lines(page))
-        if not stretches:
-            return ""
-        threshold = self.surge_share * max(stretch.peak for stretch in stretches)
-        surges = [at for at, stretch in enumerate(stretches) if stretch.peak >= threshold]
-        parts = _article_parts(stretches, surges, self._main_stretch(stretches, surges))
-        kept = stretches[min(parts) : max(parts) + 1]
-        if not any(stretch.has_headline for stretch in kept):
-            kept = _headline_before(stretches, min(parts)) + kept
-        lines = [line for stretch in kept for line in stretch.lines]
-        return "\n\n".join(line.text for line in lines[: _comments_start(lines)])
-
-    def _stretches(self, lines: list[Line]) -> list[_Stretch]:
-        spaced: list[Line | None] = []
-        for _, neighbours in groupby(lines, lambda line: line.container):
-            spaced += [*[None] * self.window, *neighbours]
-        lengths = [self._length(line) for line in spaced]
-        totals = [0, *accumulate(lengths + [0] * self.window)]
-        windows = [totals[at + self.window] - totals[at] for at in range(len(spaced))]
-
-        stretches = []
-        for has_text, places in groupby(range(len(spaced)), lambda at: windows[at] > 0):
-            if has_text:
-                places = list(places)
-                # The first window that reaches the text has only its last line in it.
-                found = spaced[places[0] + self.window - 1 : places[-1] + 1]
-                chars = sum(self._length(line) for line in found if line.tag != "h1")
-                peak = min(chars, max(windows[at] for at in places))
-                stretches.append(_Stretch(found, chars, peak))
-        return stretches
-
-    def _length(self, line: Line | None) -> int:
-        if line is None:
-            return 0
-        if line.tag == "h1" and line.container.is_article:
-            return len(line.text)
-        return line.plain_chars if line.plain_chars >= (1 - self.link_share) * len(line.text) else 0
-
-    def _main_stretch(self, stretches: list[_Stretch], surges: list[int]) -> int:
-        headlines = [at for at, stretch in enumerate(stretches) if stretch.has_headline]
-        led = [at for at in surges if headlines and at >= headlines[-1]][:2]
-        # A headline with a single paragraph may be only the teaser above the next surge.
-        if led and not (led[0] == headlines[-1] and len(stretches[led[0]].lines) <= 2):
-            led = led[:1]
-
-        def weight(at: int) -> tuple[bool, float]:
-            stretch = stretches[at]
-            factor = self.landmark_weight if stretch.container.is_article or at in led else 1
-            return stretch.container.is_article and stretch.has_headline, factor * stretch.chars
-
-        return max(range(len(stretches)), key=weight)
+        lines = page_lines(page)
+        passages = self.passages(lines) or [(0, 0)]
+        start, stop = max(passages, key=lambda bounds: _weight(lines[slice(*bounds)]))
+        blocks = [line for line in lines[start:stop] if line.text]
+        has_tail = any(line.text for line in lines[stop : stop + self.long_dive])
+        return "\n\n".join(line.text for line in blocks[: _end_of_prose(blocks, has_tail)])
+
+    def passages(self, lines: list[Line]) -> list[tuple[int, int]]:
+        """Give the line at which each passage rises to its first surge, and that of its dive."""
+        lengths = [self.surge if line.tag == "h1" else line.length for line in lines]
+        totals = [0] * self.window + [*accumulate(lengths + [0] * (self.window - 1))]
+        # The sum at a place is that of the window which ends with its line.
+        sums = [after - before for before, after in zip(totals, totals[self.window :])]
+        threshold = min(self.surge, max(sums, default=0))
+
+        passages, goes_on = [], False
+        for has_text, run in groupby(enumerate(sums), lambda pair: pair[1] > 0):
+            places, heights = zip(*run, strict=True)
+            if not has_text:
+                goes_on &= len(places) + self.window - 1 < self.long_dive
+            elif max(heights) >= threshold:
+                start = passages.pop()[0] if goes_on else places[0]
+                passages.append((start, places[-1] - self.window + 2))
+                goes_on = True
+        return passages
 
 
 def extract_main_text(
@@ -120,8 +77,8 @@ def extract_main_text(
     """Add the article of each whole page, its blocks joined by blank lines, without a shuffle.
 
     A page that is null, empty or all furniture gives the empty text, and one without markup is a
-    single block. Of two stretches that weigh the same, the first is the article. Every row is
-    kept, and ``text_col`` replaces a column of that name.
+    single block. Of two passages that weigh the same, the first is the article. Every row is
+    kept, repeated or not, and ``text_col`` replaces a column of that name.
     """
     return with_computed(
         pages,
@@ -131,48 +88,20 @@ def extract_main_text(
     )
 
 
-def _article_parts(stretches: list[_Stretch], surges: list[int], main: int) -> list[int]:
-    """List the stretches in which the article goes on after a dive.
+def _weight(passage: list[Line]) -> int:
+    paragraphs = sum(line.length >= PARAGRAPH_CHARS for line in passage)
+    doublings = min(paragraphs, 3) if any(line.tag == "h1" for line in passage) else 0
+    return sum(line.length for line in passage) << doublings
 
-    They are those of its own element and the surges just inside that. Its like siblings count too
-    if several of them surge, which takes more without a class, or if one headline heads them all.
-    """
-    own, containers = stretches[main].container, [stretch.container for stretch in stretches]
-    parts = [at for at, container in enumerate(containers) if container == own]
-    if own.is_article:
-        return parts
-    parts += [at for at in surges if own.element and containers[at].outer == own.element]
-
-    kind = (own.outer, own.style)
-    likes = {at for at, c in enumerate(containers) if c.element and (c.outer, c.style) == kind}
-    surging = {containers[at] for at in likes.intersection(surges)}
-    headed = [s.container.element for s in stretches[: main + 1] if s.has_headline]
-    if len(surging) >= (2 if own.style[1] else 3) or (own.outer and headed[-1:] == [own.outer]):
-        parts += likes
-    return parts
-
-
-def _headline_before(stretches: list[_Stretch], first: int) -> list[_Stretch]:
-    """Find a headline right before the article, or further up in the element around it."""
-    own = stretches[first].container
-    for at in reversed(range(first)):
-        if stretches[at].has_headline:
-            above = stretches[at].container
-            is_beside = own.outer and own.outer in (above.element, above.outer)
-            return [stretches[at]] if is_beside or (at == first - 1 and not own.is_article) else []
-    return []
-
-
-def _comments_start(lines: list[Line]) -> int:
-    """Find where the last sections, if they are headed as reader comments, begin.
-
-    A section of that name belongs to the article if another of at least its rank follows.
-    """
-    start, highest = len(lines), len(_HEADINGS)
-    for at in reversed(range(1, len(lines))):
-        if lines[at].tag in _HEADINGS[:highest]:
-            if _COMMENTS_HEADING.fullmatch(lines[at].text):
-                start, highest = at, len(_HEADINGS)
+
+def _end_of_prose(blocks: list[Line], has_tail: bool) -> int:
+    """Cut off last sections headed as reader comments, and the heading of a tail left behind."""
+    first = next((at for at, line in enumerate(blocks) if line.tag not in HEADINGS), len(blocks))
+    end, highest = len(blocks), len(HEADINGS)
+    for at in reversed(range(first, len(blocks))):
+        if blocks[at].tag in HEADINGS[:highest]:
+            if (has_tail and at == end - 1) or _COMMENTS_HEADING.fullmatch(blocks[at].text):
+                end, highest = at, len(HEADINGS)
             else:
-                highest = _HEADINGS.index(lines[at].tag)
-    return start
+                highest = HEADINGS.index(blocks[at].tag)
+    return end

@@ -1,278 +1,212 @@
-"""Strip the markup of a page, leaving one line per block of text.
+"""Lay a page out as the lines over which the extractor slides its window.
 
-The line breaks of the source mean nothing, since pages are often minified. A line therefore
-remembers which layout element it stood in, from which the extractor spaces the lines out again.
+The line breaks of the source mean nothing, since pages are often minified. Here each block of text
+is a line, and the markup between two blocks leaves blank lines, as it does in a page that is
+printed with a tag per line: the more an element groups, the more it leaves at its edges.
 """
 
-import html
 import re
 from collections import Counter
-from dataclasses import dataclass
-from itertools import accumulate, compress
+from collections.abc import Iterable
+from dataclasses import replace
+from itertools import accumulate, compress, groupby
 from typing import NamedTuple
 
-# Element names of the HTML standard, by the part that they play here.
-_UNRENDERED = "script style title textarea noscript noframes noembed iframe template".split()
-_VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_LAYOUT = set("article center div form main section td th".split())
-_PAGE_FRAME = ("aside", "footer", "header", "menu", "nav")
-_FURNITURE = set(
-    "aside audio button canvas datalist dialog footer label menu nav object select svg"
-    " video".split()
-)
-_BLOCKS = _LAYOUT | set(
-    "address aside blockquote body caption dd details dialog dl dt fieldset figcaption figure"
-    " footer h1 h2 h3 h4 h5 h6 header hgroup hr li menu nav ol p pre summary table tr ul".split()
-)
-_ENDS_PREVIOUS = {
-    "li": {"li"},
-    "dt": {"dt", "dd"},
-    "dd": {"dt", "dd"},
-    "td": {"td", "th"},
-    "th": {"td", "th"},
-    "tr": {"td", "th", "tr"},
-    "a": {"a"},
-}
-
-# Words by which a class, id or role commonly announces that an element is not the article.
-_FURNITURE_WORDS = set(
-    "ad ads adsbygoogle adslot advert advertisement advertising adverts alert alertdialog banner"
-    " breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie"
-    " cookies copyright dialog disqus foot footer gdpr masthead menu menubar modal nav navbar"
-    " navigation newsletter notice pager pagination popup promo recommended related replies reply"
-    " respond responses search share sharing sidebar signup social sponsor sponsored subscribe"
-    " toolbar topbar widget".split()
+from faultscope.llm.html_blocks import HEADINGS, LAYOUT, Block, Element, read_page
+
+PARAGRAPH_CHARS = 80
+# Blank lines at an edge of an element with one block or several, before one of a series of signed
+# records, and around a whole story.
+WRAPPER_GAP, GROUP_GAP, RECORD_GAP, STORY_GAP = 1, 2, 3, 9
+
+_RIVAL_SHARE = 0.2
+_LINK_SHARE = 0.6
+_MENU_LINKS = 3
+
+# The elements and roles that the HTML and ARIA standards define as lying around the content.
+_FRAME_TAGS = {"aside", "dialog", "footer", "menu", "nav"}
+_FRAME_ROLES = set("alertdialog banner complementary contentinfo dialog menu navigation".split())
+# Words in a class or id that hint at adverts and reader comments, and at other furniture.
+_FOREIGN_WORDS = set("ad ads advert advertisement adverts comment commentlist comments".split())
+_FURNITURE_WORDS = _FOREIGN_WORDS | set(
+    "alert banner breadcrumb breadcrumbs consent cookie cookies copyright footer masthead menu"
+    " modal nav navbar navigation newsletter notice pagination popup promo related replies reply"
+    " search share sidebar signup social sponsored subscribe widget".split()
 )
 # Classes such as "has-sidebar" or "tag-social" describe the page, not the element.
-_DESCRIBES_PAGE = re.compile(r"\S*\b(?:has|with|without|no|tag|category)[-_]\S*")
-
-_MARKUP = re.compile(
-    rf"""<!--(?:-?>|.*?(?:--!?>|\Z))
-    | <(?P<unrendered>{"|".join(_UNRENDERED)})(?=[\s/>])
-      (?:[^>]*+(?<=/)>|.*?(?:</(?P=unrendered)\b[^>]*+>?|\Z))
-    | <(?P<slash>/?)(?P<tag>[a-z][^\s/>]*+)
-      (?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)(?:>|\Z)
-    | <[!?/][^>]*+(?:>|\Z)""",
-    re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
-)
-_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-_INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_DESCRIBES_PAGE = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
-class Container(NamedTuple):
-    """The layout element that a line stands in, and the one around that, each by its position.
-
-    ``style`` is its tag and class. The page itself is the element 0.
-    """
-
-    element: int | None
-    outer: int | None
-    style: tuple[str, str | None]
-
-    @property
-    def is_article(self) -> bool:
-        return self.style[0] == "article"
-
-
 class Line(NamedTuple):
-    """The text of one block, and how many of its characters lie outside links."""
-
-    text: str
-    plain_chars: int
-    tag: str
-    container: Container
-
+    """A block's text and tag, and the ``length`` that it adds to a window."""
 
-class _Suspect(NamedTuple):
-    """The lines of an element that looks like furniture, and the landmarks that lie in it."""
-
-    first: int
-    last: int
-    has_headline: bool
-    has_content: bool
-
-
-@dataclass(slots=True)
-class _Element:
-    tag: str
-    block: str
-    in_link: bool
-    for_text: Container
-    for_blocks: Container
-    # Set only for an element that may be page furniture: the reader's totals when it opened.
-    opened_at: tuple | None = None
-    is_surely_furniture: bool = False
+    text: str = ""
+    length: int = 0
+    tag: str = ""
 
 
 def page_lines(page: str) -> list[Line]:
-    """List the blocks of a page in order, without those that its markup declares as furniture.
+    """Give a page's blocks in order, with blank lines for its markup, menus and frame.
 
-    Character references are decoded and white space is collapsed. Broken markup is read as a
-    browser would roughly read it, in time linear in its length.
+    A name such as "sidebar" is only a hint. It blanks an element of little text, but dense prose
+    under it stays, and merely cannot begin a passage while the page has other prose.
     """
-    lowered = page.lower()
-    reader, position = _Reader([tag for tag in _PAGE_FRAME if f"</{tag}" not in lowered]), 0
-    for match in _MARKUP.finditer(page):
-        if match.start() > position:
-            reader.add_text(page[position : match.start()])
-        position = match.end()
-        if match["slash"]:
-            reader.close(match["tag"].lower())
-        elif match["tag"]:
-            reader.open(match["tag"].lower(), match["attributes"], position)
-    reader.add_text(page[position:])
-    return reader.finish()
-
-
-class _Reader:
-    def __init__(self, never_closed: list[str]) -> None:
-        page = Container(0, None, ("body", None))
-        self._never_closed = never_closed
-        self._stack = [_Element("", "", False, page, page)]
-        self._open = Counter()
-        self._pieces: list[tuple[str, bool]] = []
-        self._lines: list[Line] = []
-        self._headlines = self._contents = self._muted = 0
-        self._after_break = False
-        self._suspects: list[_Suspect] = []
-
-    def add_text(self, raw: str) -> None:
-        if not self._muted:
-            self._pieces.append((_decode(raw), self._stack[-1].in_link))
-            self._after_break &= raw.isspace()
-
-    def open(self, tag: str, attributes: str, position: int) -> None:
-        if tag in _BLOCKS:
-            self._end_line()
-            self.close("p")
-        if tag in ("article", "main"):
-            for frame in self._never_closed:
-                self.close(frame)
-        while self._stack[-1].tag in _ENDS_PREVIOUS.get(tag, ()):
-            self._pop()
-        if tag == "br":
-            if self._after_break:
-                self._end_line()
-            self.add_text(" ")
-            self._after_break = True
-        if tag not in _VOID and not (tag == "svg" and attributes.endswith("/")):
-            pairs = _ATTRIBUTE.findall(attributes)
-            self._push(tag, {key.lower(): value.strip("\"'") for key, value in pairs}, position)
-
-    def close(self, tag: str) -> None:
-        if tag in _BLOCKS:
-            self._end_line()
-        remaining = self._open[tag] - 1
-        while 0 <= remaining < self._open[tag]:
-            self._pop()
-
-    def finish(self) -> list[Line]:
-        self._end_line()
-        while len(self._stack) > 1:
-            self._pop()
-        return _without_furniture(self._lines, self._suspects)
-
-    def _push(self, tag: str, attributes: dict[str, str], position: int) -> None:
-        parent = self._stack[-1]
-        in_link = parent.in_link or (tag == "a" and "href" in attributes)
-        element = _Element(tag, parent.block, in_link, parent.for_text, parent.for_blocks)
-        outer, style = parent.for_blocks, (tag, attributes.get("class"))
-        if tag in _BLOCKS:
-            element.block, element.for_text = tag, outer
-        if tag == "article":
-            element.for_text = element.for_blocks = Container(position, outer.element, style)
-        elif tag in _LAYOUT and not outer.is_article and (attributes or tag != "section"):
-            element.for_blocks = Container(position, outer.element, style)
-            # Like siblings that hold bare text are the paragraphs of one container.
-            if attributes or tag not in ("td", "th"):
-                element.for_text = Container(None, outer.element, style)
-
-        if self._is_furniture(tag, attributes):
-            element.is_surely_furniture = True
-        elif tag == "form" or (attributes and self._is_named_as_furniture(tag, attributes)):
-            element.is_surely_furniture = tag not in _BLOCKS
-            element.opened_at = (len(self._lines), self._headlines, self._contents)
-        self._muted += element.is_surely_furniture
-        if not self._muted:
-            heads_article = tag == "h2" and outer.is_article and not self._headlines
-            self._headlines += tag == "h1" or heads_article
-            self._contents += tag == "main" or (tag == "h1" and outer.is_article)
-        self._open[tag] += 1
-        self._stack.append(element)
-
-    def _pop(self) -> None:
-        if self._stack[-1].tag in _BLOCKS:
-            self._end_line()
-        element = self._stack.pop()
-        self._open[element.tag] -= 1
-        if element.is_surely_furniture:
-            self._muted -= 1
-        elif element.opened_at:
-            first, headlines, contents = element.opened_at
-            landmarks = self._headlines > headlines, self._contents > contents
-            self._suspects.append(_Suspect(first, len(self._lines), *landmarks))
-
-    def _end_line(self) -> None:
-        if not self._pieces:
-            return
-        pieces, self._pieces = self._pieces, []
-        if text := " ".join("".join(piece for piece, _ in pieces).split()):
-            linked = sum(len(" ".join(piece.split())) for piece, in_link in pieces if in_link)
-            element = self._stack[-1]
-            self._lines.append(Line(text, len(text) - linked, element.block, element.for_text))
-
-    def _is_furniture(self, tag: str, attributes: dict[str, str]) -> bool:
-        if tag == "header":
-            return not (self._open["article"] or self._open["main"])
-        is_hidden = "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style", ""))
-        return tag in _FURNITURE or bool(is_hidden and tag not in ("html", "body"))
-
-    def _is_named_as_furniture(self, tag: str, attributes: dict[str, str]) -> bool:
-        if tag in ("html", "body", "main") or self._open["pre"] or self._open["code"]:
-            return False
-        # The id of a heading repeats its words, which may be any.
-        keys = ("class", "role") if tag[1:].isdigit() else ("class", "id", "itemprop", "role")
-        names = " ".join(attributes.get(key, "") for key in keys).split()
-        # A label of several words is a sentence, which may be about anything.
-        if (label := attributes.get("aria-label", "")).isalpha():
-            names.append(label)
-        if "header" in names and not self._open["article"]:
-            return True
-        names = [name for name in names if not _DESCRIBES_PAGE.fullmatch(name)]
-        return any(word.lower() in _FURNITURE_WORDS for word in _NAME_WORD.findall(" ".join(names)))
-
-
-def _without_furniture(lines: list[Line], suspects: list[_Suspect]) -> list[Line]:
-    """Drop the suspects' lines, sparing a form or a "sidebar-layout" that wraps the article.
-
-    That is one with the headline and most of the page's text. If the markup declares the main
-    content to be in it, the text of other furniture does not count against it.
-    """
-    is_free = _outside(len(lines), [s for s in suspects if not (s.has_headline or s.has_content)])
-    all_chars = [0, *accumulate(line.plain_chars for line in lines)]
-    free_chars = [0, *accumulate(line.plain_chars * free for line, free in zip(lines, is_free))]
-
-    def wraps_article(suspect: _Suspect) -> bool:
-        chars = free_chars if suspect.has_content else all_chars
-        has_most = 2 * (chars[suspect.last] - chars[suspect.first]) > chars[-1]
-        return has_most and (suspect.has_headline or suspect.has_content)
-
-    furniture = [suspect for suspect in suspects if not wraps_article(suspect)]
-    return list(compress(lines, _outside(len(lines), furniture)))
-
-
-def _outside(lines: int, suspects: list[_Suspect]) -> list[bool]:
-    """Say of each line whether it is in none of the suspects, however deeply those are nested."""
-    steps = [0] * (lines + 1)
-    for suspect in suspects:
-        steps[suspect.first] += 1
-        steps[suspect.last] -= 1
-    return [depth == 0 for depth in accumulate(steps[:-1])]
-
-
-def _decode(raw: str) -> str:
-    """Decode character references, including numbers too long for Python to parse."""
-    if "&#" in raw:
-        raw = re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", raw)
-    return html.unescape(raw)
+    blocks, elements = read_page(page)
+    named = [(own, words) for own in elements if (words := _furniture_words(own))]
+    counts = _Counts(blocks, elements)
+    furniture = [own for own, words in named if counts.is_furniture(own, words)]
+    is_gone = _covered(len(blocks), [*filter(_is_frame, elements), *furniture])
+    stays = [not any(why) for why in zip(is_gone, _in_menu(blocks), _is_byline(blocks))]
+
+    doubted = [own for own, _ in named if not own.landmark and not counts.wraps_story(own)]
+    is_doubted = _covered(len(blocks), doubted)
+    in_article = _covered(len(blocks), (own for own in elements if own.tag == "article"))
+    prose, has_other_prose = Counter(), False
+    for block, doubt, is_declared in compress(zip(blocks, is_doubted, in_article), stays):
+        prose[doubt] += len(block.unlinked) * _is_paragraph(block)
+        has_other_prose |= is_declared and not doubt
+    has_other_prose |= prose[False] >= max(2 * PARAGRAPH_CHARS, _RIVAL_SHARE * prose[True])
+    lines, gaps = [], _gaps(blocks, elements, stays)
+    for (block, doubt), gap in zip(compress(zip(blocks, is_doubted), stays), gaps):
+        length = 1 if doubt and has_other_prose else max(len(block.unlinked), 1)
+        lines += [*[Line()] * gap, Line(block.text, length, block.tag)]
+    return lines
+
+
+class _Counts:
+    """Running totals over the blocks, which describe an element in constant time."""
+
+    def __init__(self, blocks: list[Block], elements: list[Element]) -> None:
+        self._blocks = blocks
+        self._chars = [0, *accumulate(len(block.unlinked) for block in blocks)]
+        self._paragraphs = [0, *accumulate(map(_is_paragraph, blocks))]
+        self._headlines = [0, *accumulate(block.tag == "h1" for block in blocks)]
+        starts = {own.start for own in elements if own.tag in LAYOUT or own.tag == "li"}
+        self._groups = [0, *accumulate(at in starts for at in range(len(blocks)))]
+
+    def paragraphs(self, element: Element) -> int:
+        return self._paragraphs[element.stop] - self._paragraphs[element.start]
+
+    def has_headline(self, element: Element) -> bool:
+        is_titled_article = element.tag == "article" and self._blocks[element.start].tag == "h2"
+        return is_titled_article or self._headlines[element.stop] > self._headlines[element.start]
+
+    def wraps_story(self, element: Element) -> bool:
+        has_most = 2 * self._size(element) > self._chars[-1]
+        if self.has_headline(element):
+            return has_most or self._is_dense(element)
+        return element.tag == "form" and has_most and not self._headlines[-1]
+
+    def is_furniture(self, element: Element, words: set[str]) -> bool:
+        """Adverts, comments and forms may be dense too, so they must also read as a section."""
+        is_flat = self._groups[element.stop] == self._groups[element.start + 1]
+        is_section = is_flat and self._blocks[element.start].tag in HEADINGS
+        if words <= _FURNITURE_WORDS - _FOREIGN_WORDS:
+            is_titled = is_section and element.tag == "section" and element.landmark
+            is_prose = self._is_dense(element) or is_titled
+        else:
+            is_prose = self._is_dense(element) and is_section and element.tag != "form"
+        return not (is_prose or self.wraps_story(element))
+
+    def _size(self, element: Element) -> int:
+        return self._chars[element.stop] - self._chars[element.start]
+
+    def _is_dense(self, element: Element) -> bool:
+        return self.paragraphs(element) > 0 and self._size(element) >= 2 * PARAGRAPH_CHARS
+
+
+def _gaps(blocks: list[Block], elements: list[Element], stays: list[bool]) -> list[int]:
+    """Count the blank lines before each block that stays: the widest end and the widest start."""
+    places, blocks = [0, *accumulate(stays)], list(compress(blocks, stays))
+    groups = [
+        replace(own, start=places[own.start], stop=places[own.stop])
+        for own in elements
+        if own.tag in LAYOUT and places[own.stop] > places[own.start]
+    ]
+    opens = [GROUP_GAP * (block.tag == "h1") for block in blocks] + [0]
+    closes = [0] * len(opens)
+    for place, is_kept in zip(places, stays):
+        opens[place] = max(opens[place], 0 if is_kept else WRAPPER_GAP)
+
+    def record_style(group: Element) -> tuple | None:
+        first = blocks[group.start]
+        if group.stop - group.start > 1 and not (_is_paragraph(first) or first.tag in HEADINGS[:3]):
+            return group.depth, group.tag, group.attributes.get("class")
+        return None
+
+    counts, records = _Counts(blocks, groups), Counter(filter(None, map(record_style, groups)))
+    for group in groups:
+        flows = group.landmark == "article" or (group.landmark and group.tag == "section")
+        before = after = WRAPPER_GAP if flows or group.stop - group.start == 1 else GROUP_GAP
+        if records[record_style(group)] > 1:
+            before = RECORD_GAP
+        is_whole = counts.has_headline(group) and counts.paragraphs(group) > 1
+        stands_alone = is_whole and not group.landmark and group.tag != "section"
+        if stands_alone or group.tag in ("article", "main"):
+            before, after = STORY_GAP if counts.has_headline(group) else RECORD_GAP, STORY_GAP
+        opens[group.start] = max(opens[group.start], before)
+        closes[group.stop] = max(closes[group.stop], after)
+    return [ending + starting for ending, starting in zip(closes, opens, strict=True)]
+
+
+def _is_paragraph(block: Block) -> bool:
+    return len(block.unlinked) >= PARAGRAPH_CHARS and block.tag not in HEADINGS
+
+
+def _is_frame(element: Element) -> bool:
+    """An article within an article is, by the standard, a comment on it."""
+    if element.tag == "header":
+        return not element.landmark
+    is_reply = element.tag == element.landmark == "article"
+    return is_reply or element.tag in _FRAME_TAGS or element.attributes.get("role") in _FRAME_ROLES
+
+
+def _furniture_words(element: Element) -> set[str]:
+    if element.tag == "form":
+        return {"form"}
+    if element.tag in ("body", "main", "pre") or not element.attributes:
+        return set()
+    # The id of a heading repeats its words, and a label of several is a sentence about anything.
+    keys = ("class",) if element.tag in HEADINGS else ("class", "id", "itemprop")
+    names = " ".join(element.attributes.get(key, "") for key in keys).split()
+    names += filter(str.isalpha, [element.attributes.get("aria-label", "")])
+    if "header" in names and not element.landmark:
+        names.append("masthead")
+    words = _NAME_WORD.findall(" ".join(name for name in names if not _DESCRIBES_PAGE.search(name)))
+    return _FURNITURE_WORDS.intersection(map(str.lower, words))
+
+
+def _in_menu(blocks: list[Block]) -> list[bool]:
+    """Find the runs of like blocks that are little else than several links."""
+
+    def linked_tag(block: Block) -> str | None:
+        if not block.links or block.tag in HEADINGS[:2]:
+            return None
+        if block.tag == "p":
+            return None if any(map(str.isalnum, block.unlinked)) else block.tag
+        return block.tag if len(block.unlinked) < (1 - _LINK_SHARE) * len(block.text) else None
+
+    verdicts = []
+    for tag, run in groupby(blocks, linked_tag):
+        links = [block.links for block in run]
+        verdicts += [tag is not None and sum(links) >= _MENU_LINKS] * len(links)
+    return verdicts
+
+
+def _is_byline(blocks: list[Block]) -> list[bool]:
+    """Find a few bare words between a headline and the paragraph that follows."""
+    tags = ["", *(block.tag for block in blocks), ""]
+    return [
+        (before, after) == ("h1", "p") and block.tag in LAYOUT and not _is_paragraph(block)
+        for before, block, after in zip(tags, blocks, tags[2:])
+    ]
+
+
+def _covered(blocks: int, elements: Iterable[Element]) -> list[bool]:
+    """Say of each block whether it is in one of the elements, however deeply those are nested."""
+    steps = [0] * (blocks + 1)
+    for element in elements:
+        steps[element.start] += 1
+        steps[element.stop] -= 1
+    return [depth > 0 for depth in accumulate(steps[:-1])]

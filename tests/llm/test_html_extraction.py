@@ -4,8 +4,11 @@ import html
 import re
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from faultscope.llm.html_extraction import LineBlocks, extract_main_text
+from faultscope.llm.html_lines import Line
 from faultscope.llm.queries import page_texts
 from tests.llm.support import column, prose, run_sql, sample_dir, table
 
@@ -61,9 +64,96 @@ LAYOUTS = {
     "unseen": f"""<head><title>{RANT}</title><style>p>b{{}}</style></head>
         <script>"<p>{RANT}"</script>
         <!-- <p>{RANT} --><P HIDDEN>{RANT}</P>{BODY}<div style="display: none">{RANT}</div>""",
+    "sections_named_by_topic": f"""<article><h1>{TITLE}</h1><section id="binary-search">
+        <p>{FIRST}<p>{SHORT}</section><div id="related-work"><p>{LAST}<p>{SHORT}</div></article>""",
+    "body_in_a_widget": f'<div><h1>{TITLE}</h1></div><div class="text-widget">{PARAGRAPHS}</div>',
+    "wrapper_without_h1": f"""<div class="content-sidebar-wrap"><div><h2><a href="/">{TITLE}</a>
+        </h2>{PARAGRAPHS}</div></div><div>{NOISE}</div>""",
+    "unlike_sections": f"""<main><div class="a"><h1>{TITLE}</h1><p>{FIRST}</div><div class="b">
+        <p>{SHORT}<p>{LAST}</div><p>{SHORT}</main><div>{NOISE}</div>""",
+    "beside_a_teaser": f"""<article><h1>Also read</h1><p>{NOISE}</article>
+        <div><h2>{TITLE}</h2>{PARAGRAPHS}</div>""",
+    "discussion_inside": f"""<article>{BODY}<section><h2>Discussion</h2><div><b>ann</b>
+        <p>{NOISE}</div><div><b>bob</b><p>Agreed.</div></section></article>""",
+    "long_sidebar": f"""<div><h1>{TITLE}</h1></div><div>{PARAGRAPHS}</div>
+        <div class="left-sidebar"><p>{RANT}</div>""",
 }
 
 
+def article_element(page):
+    blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
+    words = (html.unescape(re.sub("<.*?>", "", block)).split() for block in blocks)
+    return "\n\n".join(" ".join(block) for block in words if block)
+
+
+def plain_passages(lengths, rule):
+    """From each surge, walk to the dives on both sides; join what no long dive keeps apart."""
+
+    def text_in(start, stop):
+        return sum(lengths[max(start, 0) : max(stop, 0)])
+
+    windows = range(1 - rule.window, len(lengths))
+    highest = max((text_in(at, at + rule.window) for at in windows), default=0)
+    passages = []
+    for at in windows:
+        if 0 < text_in(at, at + rule.window) >= min(rule.surge, highest):
+            start = stop = next(line for line in range(max(at, 0), len(lengths)) if lengths[line])
+            while text_in(start - rule.window, start):
+                start -= 1
+            while text_in(stop, stop + rule.window):
+                stop += 1
+            between = range(passages[-1][1], start) if passages else ()
+            if passages and all(text_in(line, line + rule.long_dive) for line in between):
+                start = passages.pop()[0]
+            passages.append((start, stop))
+    return passages
+
+
+def plain_main_text(page):
+    """The textbook steps, on a page whose only layout tags are bare divs."""
+    page = re.sub(r"<head>.*</head>|<!--.*?-->|<ul>.*?</ul>", "", " ".join(page.split()))
+    page = re.sub("</?div>", "\n\n", page).replace("<p>", "\n")
+    lines = [html.unescape(re.sub("<.*?>", "", line)).strip() for line in page.split("\n")]
+    passages = plain_passages(list(map(len, lines)), LineBlocks())
+    return "\n\n".join(filter(None, lines[passages[0][0] : passages[-1][1]]))
+
+
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.lists(st.sampled_from([0, 0, 0, 0, 3, 60, 100, 200]), max_size=60), st.integers(1, 4))
+def test_passages_are_those_of_a_plain_walk(lengths, window):
+    rule = LineBlocks(window, long_dive=5)
+    assert rule.passages([Line("", length) for length in lengths]) == plain_passages(lengths, rule)
+
+
+def test_the_distribution_alone_finds_the_sample_articles_among_bare_divs():
+    for (page,) in run_sql("SELECT html FROM pages", sample_dir()):
+        bare = re.sub(r"<(/?)(?:article|aside|div|footer|header|main|nav)\b.*?>", r"<\1div>", page)
+        assert LineBlocks().main_text(bare) == (article := article_element(page))
+        assert LineBlocks(window=12, long_dive=20).main_text(bare) != article
+        assert len(article) < 200 or plain_main_text(bare) == article
+
+
+def test_of_two_equal_passages_the_first_is_the_article():
+    assert LineBlocks().main_text("<article>one</article><article>two</article>") == "one"
+
+
+@pytest.mark.parametrize(
+    ("ending", "blocks"),
+    [
+        ('<p>We saw the <span class="search-term">lynx</span> today.', ["We saw the lynx today."]),
+        ('<p>See <a href="/r">the whole of the report</a>', ["See the whole of the report"]),
+        (f"<h2>Comments</h2><p>{RANT}", ["Comments", RANT]),
+        (f'<section id="code-comments"><h2>Comments</h2><p>{RANT}</section>', ["Comments", RANT]),
+        ('<section id="social-impact"><h2>Impact</h2><p>None.</section>', ["Impact", "None."]),
+        ("<div><table><tr><td>1<td>2</table></div><div><p>End.</div>", ["1", "2", "End."]),
+    ],
+    ids=range(6),
+)
+def test_an_article_keeps_its_ending(ending, blocks):
+    text = LineBlocks().main_text(f"<article>{BODY}{ending}</article><div>{NOISE}</div>")
+    assert text.split("\n\n") == BLOCKS + blocks
+
+
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_whole_article_and_nothing_else(layout):
     assert LineBlocks().main_text(LAYOUTS[layout]).split("\n\n") == BLOCKS
@@ -113,8 +203,6 @@ def test_odd_pages_and_a_clashing_column(spark):
 def test_the_sample_pages_give_their_article_elements(spark):
     expected = []
     for page_id, url, page in run_sql("SELECT * FROM pages ORDER BY 1", sample_dir()):
-        blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        words = (html.unescape(re.sub("<.*?>", "", block)).split() for block in blocks)
-        text = "\n\n".join(" ".join(block) for block in words if block)
+        text = article_element(page)
         expected.append((page_id, url, text, len(text)))
     assert sorted(page_texts(spark, sample_dir()).collect()) == expected

@@ -25,8 +25,8 @@ _LANES_PER_SLOT = 256
 class SlotMap:
     """One version of the map from slots to shards.
 
-    Records with equal ``group_col`` share a slot. The exception are groups that alone outweighed
-    half a shard when the map was made: those are spread over all slots by ``id_col``.
+    Records with equal ``group_col`` share a slot, except that the ``spread_groups`` which the
+    first version named are dealt over all slots by ``id_col``. No later version changes a slot.
     """
 
     id_col: str
@@ -46,12 +46,16 @@ class SlotMap:
         lists = {name: tuple(commit.content[name]) for name in ("shard_of_slot", "spread_groups")}
         return cls(**commit.content | lists)
 
+    @property
+    def is_spread(self) -> Column:
+        """Whether a record belongs to one of the ``spread_groups``."""
+        return F.array_contains(long_array(self.spread_groups), F.xxhash64(self.group_col))
+
     @property
     def slot(self) -> Column:
         """The slot of a record."""
         group = F.xxhash64(self.group_col)
-        is_spread = F.array_contains(long_array(self.spread_groups), group)
-        key = F.when(is_spread, F.xxhash64(group, self.id_col)).otherwise(group)
+        key = F.when(self.is_spread, F.xxhash64(group, self.id_col)).otherwise(group)
         return F.pmod(key, F.lit(len(self.shard_of_slot))).cast("int")
 
     def moved_slots(self, earlier: "SlotMap") -> list[int]:
@@ -69,36 +73,36 @@ def balance_slots(
     size_col: str = "size",
     slots: int = SLOTS,
     tolerance: float = TOLERANCE,
+    spread_over_bytes: int | None = None,
 ) -> SlotMap:
     """Store and return the next version of the map at ``path``, with near-equal bytes per shard.
 
     If there is a map already, it keeps its columns and slots, and a slot moves only out of a shard
     that is gone or more than ``tolerance`` off its share. Nothing is stored if nothing changes.
 
+    A group stays whole, so one that outweighs a shard's share makes its shard that much larger. To
+    spread the groups above some size instead, give ``spread_over_bytes`` for the first version.
+
     A null or negative size counts as 0, null groups are one group, and repeated rows count each
     time. Ties go to the lower number. Without records, each shard gets equally many slots. What
-    is collected is one sum per slot and fewer than two groups per shard.
+    is collected is one sum per slot, and the hash of each group to spread.
     """
+    total_size = F.sum(F.greatest(F.col(size_col).cast("long"), F.lit(0))).alias("bytes")
     folder = Folder(records.sparkSession, path)
     commit = folder.last_commit()
     current = SlotMap(id_col, group_col, 0, (-1,) * slots)
     if commit.number:
         current = SlotMap.load(records.sparkSession, path, commit.number)
+    elif spread_over_bytes is not None:
+        groups = records.groupBy(F.xxhash64(group_col)).agg(total_size)
+        heavy = dict(groups.where(F.col("bytes") > spread_over_bytes).collect())
+        current = replace(current, spread_groups=tuple(sorted(heavy)))
     if not 1 <= shards <= len(current.shard_of_slot):
         raise ValueError("shards must be from 1 to the number of slots")
 
-    total_size = F.sum(F.greatest(F.col(size_col).cast("long"), F.lit(0))).alias("bytes")
     sizes = dict(records.groupBy(current.slot).agg(total_size).collect())
-    heavy = sum(sizes.values()) / shards / 2
-    edited = replace(current, shards=shards)
-    if max(sizes.values(), default=0) > heavy:
-        groups = records.groupBy(F.xxhash64(current.group_col)).agg(total_size)
-        spread = {group for group, _ in groups.where(F.col("bytes") > heavy).collect()}
-        edited = replace(edited, spread_groups=tuple(sorted({*current.spread_groups, *spread})))
-        sizes = dict(records.groupBy(edited.slot).agg(total_size).collect())
-
     owners = _rebalanced(current.shard_of_slot, Counter(sizes), shards, tolerance)
-    edited = replace(edited, shard_of_slot=owners)
+    edited = replace(current, shards=shards, shard_of_slot=owners)
     if edited != current:
         edited = replace(edited, version=commit.number + 1)
         folder.commit(commit, asdict(edited))
@@ -106,9 +110,10 @@ def balance_slots(
 
 
 def assign_shards(records: DataFrame, slot_map: SlotMap) -> DataFrame:
-    """Add or replace each record's ``virtual_slot`` and ``shard``, without a shuffle."""
+    """Add or replace each record's ``virtual_slot``, ``shard`` and ``is_spread``; no shuffle."""
     shard = long_array(slot_map.shard_of_slot)[slot_map.slot].cast("int")
-    return records.withColumns({"virtual_slot": slot_map.slot, "shard": shard})
+    added = {"virtual_slot": slot_map.slot, "shard": shard, "is_spread": slot_map.is_spread}
+    return records.withColumns(added)
 
 
 def with_positions(records: DataFrame, slot_map: SlotMap) -> DataFrame:

@@ -6,6 +6,7 @@ import random
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import xxhash
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -44,6 +45,16 @@ def prose(seed, words, syllables="ba de fi go hu ka le mi no pu ra se ti vo"):
     return " ".join("".join(chance.choices(parts, k=chance.randint(1, 4))) for _ in range(words))
 
 
+def spark_hash(*values):
+    """Spark's ``xxhash64`` of texts, bytes and longs."""
+    state = 42
+    for value in values:
+        if isinstance(value, int):
+            value = value.to_bytes(8, "little", signed=True)
+        state = xxhash.xxh64_intdigest(value.encode() if isinstance(value, str) else value, state)
+    return state - 2**64 * (state >= 2**63)
+
+
 def column(rows, name, order="doc_id"):
     return [row[name] for row in sorted(rows.collect(), key=lambda row: row[order])]
 

@@ -1,3 +1,4 @@
+import os
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -12,7 +13,7 @@ from faultscope.llm.sharding import (
     with_positions,
     write_shards,
 )
-from tests.llm.support import run_sql, sample_dir, table
+from tests.llm.support import run_sql, sample_dir, spark_hash, table
 
 pytestmark = pytest.mark.side_by_side
 
@@ -54,13 +55,43 @@ def test_a_removed_shard_and_uneven_growth_are_evened_out(spark, folder):
     assert_even_and_gapless(rows, 5, within=0.01)
 
 
-def test_copies_stay_together_unless_they_would_swamp_a_shard(spark, folder):
+def test_a_heavy_group_is_spread_only_on_request_and_says_so(spark, folder):
     data = records(spark, 12_000, "if(id % 3 = 0, 'hot', string(id div 10))")
-    rows = with_positions(data, balance_slots(data, folder, 8)).collect()
+    whole = assign_shards(data, balance_slots(data, f"{folder}/whole", 8))
+    assert whole.select("text", "shard").distinct().count() == 1201
+    assert whole.where("is_spread").count() == 0
+
+    slot_map = balance_slots(data, f"{folder}/spread", 8, spread_over_bytes=50_000)
+    rows = with_positions(data, slot_map).collect()
     assert_even_and_gapless(rows, 8, within=0.01)
     shards = Counter(text for text, _ in {(row.text, row.shard) for row in rows})
     assert shards.pop("hot") == 8
     assert set(shards.values()) == {1}
+    assert all(row.is_spread == (row.text == "hot") for row in rows)
+
+
+def test_copying_the_moved_slots_gives_the_new_layout(spark, folder):
+    data = records(spark, 18_000, "if(id < 300, 'heavy', string(id))")
+    first = balance_slots(data, folder, 24)
+    grown = balance_slots(data, folder, 40, spread_over_bytes=1000)
+    moved = {slot: grown.shard_of_slot[slot] for slot in grown.moved_slots(first)}
+    before, after = (assign_shards(data, own).collect() for own in (first, grown))
+    assert [moved.get(row.virtual_slot, row.shard) for row in before] == [r.shard for r in after]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_the_shards_are_those_of_a_plain_slot_map(spark, scale):
+    data_dir = f"{os.environ['TEST_DATA_DIR']}/{scale}"
+    texts = dict(run_sql("SELECT doc_id, encode(text) FROM documents", data_dir))
+    slots, sizes, loads, owners = {}, Counter(), [0] * SHARDS, {}
+    for text in texts.values():
+        slots[text] = spark_hash(spark_hash(text)) % 4096
+        sizes[slots[text]] += len(text) + 8
+    for slot in sorted(sizes, key=lambda slot: (-sizes[slot], slot)):
+        owners[slot] = loads.index(min(loads))
+        loads[owners[slot]] += sizes[slot]
+    shards = dict(document_shards(spark, data_dir).select("doc_id", "shard").collect())
+    assert shards == {doc_id: owners[slots[text]] for doc_id, text in texts.items()}
 
 
 def test_odd_rows_and_clashing_columns(spark, folder):

@@ -5,6 +5,7 @@ follows Curtin and Ram, "Dual-tree fast exact max-kernel search" (2014).
 """
 
 import io
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +17,10 @@ from faultscope.llm.batches import offsets_of, ranges
 SCALE_FACTOR = 1.2
 LEAF_SIZE = 64
 
+# Stands for every score that is this low or lower.
+TOO_LOW = 1 - 2**63
+OVERFLOW = "a score among the best does not fit 64 bits: quantize more coarsely"
+
 _POINTS_AT_ONCE = 4096
 _EXACT_IN_DOUBLES = 2.0**53
 _ROUNDING_SLACK = 1e-6
@@ -81,22 +86,25 @@ class DualTreeSearch:
 
     No point under one node can score more with a query under another than a bound made of the two
     centres and covering radii. The pair is pruned if that is below the worst k-th score of the
-    queries in the node. ``scored`` counts the pairs of points that were not pruned.
+    queries in the node. ``scored`` counts the pairs of points that were not pruned. Scores
+    below ``kth_scores``, which each query is known to reach elsewhere, are not reported.
     """
 
-    def __init__(self, queries: CoverTree, data: CoverTree, k: int, skip_own_id: bool) -> None:
+    def __init__(
+        self,
+        queries: CoverTree,
+        data: CoverTree,
+        k: int,
+        skip_own_id: bool,
+        kth_scores: np.ndarray | int = _NO_SCORE,
+    ) -> None:
         self.scored = 0
+        self.kth_scores = np.full(len(queries.ids), kth_scores)
         self._queries, self._data, self._k, self._skip_own_id = queries, data, k, skip_own_id
-        shared = min(queries.points.shape[1], data.points.shape[1])
-        sides = [tree.points[:, :shared] for tree in (queries, data)]
-        self._query_norms, self._norms = (np.linalg.norm(s.astype(float), axis=1) for s in sides)
-        largest = self._query_norms.max() * self._norms.max()
-        if largest >= 2.0**63:
-            raise OverflowError("inner products may not fit 64 bits: quantize more coarsely")
-        exact_type = float if largest < _EXACT_IN_DOUBLES else np.int64
-        self._query_points, self._points = (side.astype(exact_type) for side in sides)
-        self._slack = largest * _ROUNDING_SLACK
-        self._kth_scores = np.full(len(queries.ids), _NO_SCORE)
+        self._width = min(queries.points.shape[1], data.points.shape[1])
+        sides = [tree.points[:, : self._width].astype(float) for tree in (queries, data)]
+        self._query_points, self._points = sides
+        self._query_norms, self._norms = (np.linalg.norm(side, axis=1) for side in sides)
 
     def run(self) -> np.ndarray:
         """Return three rows: query ids, point ids and their scores."""
@@ -113,6 +121,24 @@ class DualTreeSearch:
         queries, ids, scores = np.concatenate(found, axis=1)
         return np.stack((self._queries.ids[queries], ids, scores))
 
+    def may_reach(self, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
+        """Say of some other balls whether they may hold a point as good as a query's k-th."""
+        queries, centres = _equally_wide(self._queries.points, centres)
+        is_hopeful, pending = np.zeros(len(centres), bool), [(0, np.arange(len(centres)))]
+        while pending:
+            group, balls = pending.pop()
+            balls, members = balls[~is_hopeful[balls]], slice(*self._queries.spans[group])
+            centre, reach = queries[self._queries.centres[group]], self._queries.radii[group]
+            bounds = _best_possible(centre, reach, centres[balls], radii[balls])
+            if not len(balls := balls[bounds >= self.kth_scores[members].min()]):
+                continue
+            subgroups = self._queries.children(np.array([group]))
+            pending += [(subgroup, balls) for subgroup in subgroups]
+            if not len(subgroups):
+                bounds = _best_possible(queries[members], 0, centres[balls], radii[balls])
+                is_hopeful[balls] = (bounds >= self.kth_scores[members, None]).any(axis=0)
+        return is_hopeful
+
     def _seed_kth_scores(self) -> None:
         """Score each leaf of queries against its likeliest points, so that pruning starts early."""
         data_leaves = np.flatnonzero(np.diff(self._data.first_child) == 0)
@@ -130,14 +156,13 @@ class DualTreeSearch:
         return [np.arange(at, min(at + LEAF_SIZE, stop)) for at in range(start, stop, LEAF_SIZE)]
 
     def _bounds(self, group: int, nodes: np.ndarray) -> np.ndarray:
-        query, reach = self._queries.centres[group], self._queries.radii[group]
+        query, reach = self._query_points[self._queries.centres[group]], self._queries.radii[group]
         centres, radii = self._data.centres[nodes], self._data.radii[nodes]
-        leeway = reach * self._norms[centres] + radii * (self._query_norms[query] + reach)
-        return self._points[centres] @ self._query_points[query] + leeway + self._slack
+        return _best_possible(query, reach, self._points[centres], radii, self._norms[centres])
 
     def _narrow(self, group: int, nodes: np.ndarray, down_to: float) -> np.ndarray:
         """Prune data nodes for a group of queries, opening those wider than ``down_to``."""
-        worst = self._kth_scores[slice(*self._queries.spans[group])].min()
+        worst = self.kth_scores[slice(*self._queries.spans[group])].min()
         kept = [nodes[:0]]
         while len(nodes):
             nodes = nodes[self._bounds(group, nodes) >= worst]
@@ -154,7 +179,7 @@ class DualTreeSearch:
         best = np.zeros((3, 0), np.int64)
         for start in range(0, len(points), _POINTS_AT_ONCE):
             some = slice(start, start + _POINTS_AT_ONCE)
-            hopeful = points[some][bounds[some] >= self._kth_scores[queries].min()]
+            hopeful = points[some][bounds[some] >= self.kth_scores[queries].min()]
             if not len(hopeful):
                 break
             best = self._improve(queries, hopeful, best)
@@ -162,9 +187,9 @@ class DualTreeSearch:
 
     def _improve(self, queries: np.ndarray, points: np.ndarray, best: np.ndarray) -> np.ndarray:
         """Merge the scores of ``points`` into the queries' ``best`` and raise their k-th scores."""
-        scores = (self._query_points[queries] @ self._points[points].T).astype(np.int64)
+        scores = self._scores(queries, points)
         self.scored += scores.size
-        rows, columns = np.nonzero(scores >= self._kth_scores[queries, None])
+        rows, columns = np.nonzero(scores >= self.kth_scores[queries, None])
         hits = np.stack((queries[rows], self._data.ids[points[columns]], scores[rows, columns]))
         if self._skip_own_id:
             hits = hits[:, self._queries.ids[hits[0]] != hits[1]]
@@ -172,18 +197,72 @@ class DualTreeSearch:
         hits = hits[:, np.lexsort((hits[1], -hits[2], hits[0]))]
         ranks = np.arange(hits.shape[1]) - hits[0].searchsorted(hits[0])
         query, _, score = hits[:, ranks == self._k - 1]
-        self._kth_scores[query] = np.maximum(self._kth_scores[query], score)
+        self.kth_scores[query] = np.maximum(self.kth_scores[query], score)
         return hits[:, ranks < self._k]
 
+    def _scores(self, queries: np.ndarray, points: np.ndarray) -> np.ndarray:
+        """Multiply exactly: in doubles while they hold every sum, and else in wider integers."""
+        query_norms, norms = self._query_norms[queries], self._norms[points]
+        if query_norms.max() * norms.max() < _EXACT_IN_DOUBLES:
+            return (self._query_points[queries] @ self._points[points].T).astype(np.int64)
+        left = self._queries.points[queries, : self._width].astype(np.int64)
+        right = self._data.points[points, : self._width].astype(np.int64)
+        scores = left @ right.T
+        for row, column in np.argwhere(np.outer(query_norms, norms) >= 2.0**62):
+            is_own = self._queries.ids[queries[row]] == self._data.ids[points[column]]
+            if not (is_own and self._skip_own_id):
+                score = math.sumprod(left[row].tolist(), right[column].tolist())
+                if score >= 2**63:
+                    raise OverflowError(OVERFLOW)
+                scores[row, column] = max(score, TOO_LOW)
+        return scores
+
+
+def top_centres(points: np.ndarray, most: int) -> np.ndarray:
+    """Pick the centres of the finest level that has at most so many; near ones come together."""
+    if not len(points):
+        return np.zeros((1, 0), np.int64)
+    others, _ = _net(points.astype(float) - points[0], 0.5, most - 1)
+    centres = points[[0, *others]]
+    return CoverTree.build(np.arange(len(centres)), centres, leaf_size=1).points
+
+
+def nearest_centres(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Give the number of each point's nearest centre, and the distance to it."""
+    points, centres = _equally_wide(points, centres)
+    squares = np.einsum("ij,ij->i", centres, centres)
+    pieces = np.array_split(points, len(points) // _POINTS_AT_ONCE + 1)
+    nearest = np.concatenate([(squares - 2 * some @ centres.T).argmin(axis=1) for some in pieces])
+    return nearest, np.linalg.norm(points - centres[nearest], axis=1)
+
+
+def _equally_wide(*sides: np.ndarray) -> list[np.ndarray]:
+    width = max(side.shape[1] for side in sides)
+    return [np.pad(side.astype(float), [(0, 0), (0, width - side.shape[1])]) for side in sides]
+
+
+def _best_possible(
+    queries: np.ndarray,
+    reach: float,
+    centres: np.ndarray,
+    radii: np.ndarray,
+    norms: np.ndarray | None = None,
+) -> np.ndarray:
+    """Bound the products of all within ``reach`` of one or more queries with all in some balls."""
+    norms = np.linalg.norm(centres, axis=1) if norms is None else norms
+    longest = np.linalg.norm(queries, axis=-1, keepdims=True) + reach
+    slack = _ROUNDING_SLACK * longest * (norms + radii)
+    return queries @ centres.T + reach * norms + longest * radii + slack
+
 
-def _net(points: np.ndarray, reach: float) -> tuple[list[int], np.ndarray]:
+def _net(points: np.ndarray, reach: float, most: float = math.inf) -> tuple[list[int], np.ndarray]:
     """Add the furthest point as a centre until all are within ``reach``; the origin is the first.
 
-    Returns the added centres, which are over ``reach`` apart, and each point's nearest centre.
+    Returns up to ``most`` added centres, which are over ``reach`` apart, and each point's nearest.
     """
     squares = np.einsum("ij,ij->i", points, points)
     distances, nearest, centres = squares.copy(), np.zeros(len(points), int), []
-    while distances[furthest := distances.argmax()] > reach**2:
+    while len(centres) < most and distances[furthest := distances.argmax()] > reach**2:
         centres.append(furthest)
         to_new = squares - 2 * (points @ points[furthest]) + squares[furthest]
         nearest[to_new < distances] = len(centres)

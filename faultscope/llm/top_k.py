@@ -1,11 +1,14 @@
 """Exact top-k search by inner product, with cover trees over both queries and data.
 
-Both sides are dealt into blocks of bounded size, and each block is indexed once. Every query tree
-then meets every data tree in a task of its own, and the few best rows of each meeting are merged.
+The top of one cover tree, fitted on a sample of both sides, divides the space into cells.
+Neighbouring cells are packed into blocks of bounded size, and each block gets a tree of its own.
+A block of queries first scores the sample of the data, which gives it k-th scores to beat. It is
+then joined only with the data blocks that have a cell whose covering radius allows that.
 """
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -13,13 +16,40 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from faultscope.llm.batches import bound_batches
-from faultscope.llm.cover_tree import CoverTree, DualTreeSearch
-from faultscope.llm.frames import hash_bucket
-from faultscope.runtime import materialize
+from faultscope.llm.batches import bound_batches, offsets_of, ranges, with_computed
+from faultscope.llm.cover_tree import (
+    OVERFLOW,
+    TOO_LOW,
+    CoverTree,
+    DualTreeSearch,
+    nearest_centres,
+    top_centres,
+)
+from faultscope.llm.frames import hash_bucket, long_array
+from faultscope.runtime import materialize, run_together
 
 QUERY_BLOCK = 8192
 DATA_BLOCK = 16384
+# These two bound all that is collected or broadcast: the cells, and a sample of each side.
+MAX_CELLS = 2048
+SAMPLE_PER_CELL = 16
+
+_CELLS_PER_BLOCK = 4
+_LEAST_CELLS = 64
+
+
+@dataclass(frozen=True, eq=False)
+class SearchPlan:
+    """The trees of both sides, and the ``pairs`` of a ``query_block`` and a ``data_block`` to join.
+
+    ``meetings`` counts those pairs, and ``pruned`` the others.
+    """
+
+    query_trees: DataFrame
+    data_trees: DataFrame
+    pairs: DataFrame
+    meetings: int
+    pruned: int
 
 
 def quantize(vector: Column, scale: float) -> Column:
@@ -45,58 +75,138 @@ def top_inner_products(
     """Return ``query_id``, ``rank`` from 1, ``id_col`` and ``score`` of each query's k best rows.
 
     Ids and components are integers (see :func:`quantize`), so scores and ties are exact. Ties go
-    to the smaller id, and a query with fewer than ``k`` candidates gets them all. Vectors whose
-    lengths multiply to 2 ** 63 or more raise an error instead of overflowing.
+    to the smaller id, and a query with fewer than ``k`` candidates gets them all. Vectors may have
+    any length; only a score that belongs in the result and does not fit 64 bits is an error.
 
     A row with a null id, vector or component takes no part. A short vector ends in zeros. A
     repeated row counts once, and different queries under one id share a ranking. An empty side
     gives no rows. No other column is read or returned.
     """
-    if k < 1:
-        raise ValueError("k must be at least 1")
-    bound_batches(data.sparkSession)
-    query_trees, query_blocks = _index(queries, id_col, vector_col, query_block)
-    data_trees, data_blocks = _index(data, id_col, vector_col, data_block)
-
-    def each_of(blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1)))
-
-    query_trees = query_trees.toDF("row", "queries").withColumn("column", each_of(data_blocks))
-    data_trees = data_trees.toDF("column", "data").withColumn("row", each_of(query_blocks))
+    sides = (rows.select(id_col, vector_col) for rows in (queries, data))
+    plan = plan_search(*sides, k, skip_own_id, query_block, data_block)
     # A fixed number of tasks, or Spark would merge these few but laborious rows into one.
-    tasks = min(query_blocks * data_blocks, 16 * data.sparkSession.sparkContext.defaultParallelism)
-    cell = ["row", "column"]
-    meetings = query_trees.repartition(tasks, *cell).hint("merge")
-    meetings = meetings.join(data_trees.repartition(tasks, *cell), cell).select("queries", "data")
+    tasks = max(1, min(4 * plan.meetings, 16 * data.sparkSession.sparkContext.defaultParallelism))
+    pair = ["query_block", "data_block"]
+    partners = plan.pairs.groupBy("data_block").agg(F.collect_list("query_block").alias("partners"))
+    asking = plan.query_trees.withColumn("data_block", F.explode("partners"))
+    asked = plan.data_trees.join(partners, "data_block")
+    asked = asked.withColumn("query_block", F.explode("partners")).repartition(tasks, *pair)
+    meetings = asking.repartition(tasks, *pair).hint("merge").join(asked, pair)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for pair in zip(*batch.columns, strict=True):
-                trees = (CoverTree.from_bytes(tree.as_py()) for tree in pair)
-                best = DualTreeSearch(*trees, k, skip_own_id).run()
+            for *packed, seeds in zip(*batch.columns, strict=True):
+                trees = (CoverTree.from_bytes(tree.as_py()) for tree in packed)
+                best = DualTreeSearch(*trees, k, skip_own_id, seeds.values.to_numpy()).run()
                 yield pa.record_batch(list(best), ["query_id", "id", "score"])
 
+    meetings = meetings.select("queries", "data", "kth_scores")
     hits = meetings.mapInArrow(search, "query_id bigint, id bigint, score bigint")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     ranked = hits.withColumn("rank", rank).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", F.col("id").alias(id_col), "score")
-
-
-def _index(rows: DataFrame, id_col: str, vector_col: str, size: int) -> tuple[DataFrame, int]:
-    """Store a cover tree for each block of about ``size`` rows; also return the block count."""
-    vectors = rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
-    if not isinstance(vectors.schema["vector"].dataType.elementType, IntegralType):
-        raise TypeError(f"{vector_col} must hold integers: see quantize")
-    blocks = max(1, math.ceil(vectors.count() / size))
-    usable = vectors.where("id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)").distinct()
-    dealt = usable.withColumn("block", hash_bucket(blocks, "id", "vector")).groupBy("block")
-    return materialize(dealt.applyInArrow(_build_tree, "block bigint, tree binary"))[0], blocks
+    score = F.when(hits.score == TOO_LOW, F.raise_error(OVERFLOW)).otherwise(hits.score)
+    return ranked.select("query_id", "rank", F.col("id").alias(id_col), score.alias("score"))
 
 
-def _build_tree(block: pa.Table) -> pa.Table:
-    vectors = block["vector"].combine_chunks()
+def plan_search(
+    queries: DataFrame,
+    data: DataFrame,
+    k: int,
+    skip_own_id: bool = True,
+    query_block: int = QUERY_BLOCK,
+    data_block: int = DATA_BLOCK,
+) -> SearchPlan:
+    """Index two tables of id and vector, and prune the pairs of blocks that cannot matter."""
+    spark = data.sparkSession
+    bound_batches(spark)
+    asking, asked = run_together(
+        spark, lambda: _Side(queries, query_block), lambda: _Side(data, data_block)
+    )
+    cells = min(MAX_CELLS, max(_LEAST_CELLS, _CELLS_PER_BLOCK * max(asking.blocks, asked.blocks)))
+    samples = [side.sample(cells * SAMPLE_PER_CELL) for side in (asking, asked)]
+    centres = top_centres(_points(pa.concat_tables(samples)["vector"].combine_chunks()), cells)
+    (query_trees, _, _), (data_trees, data_offsets, radii) = run_together(
+        spark, lambda: asking.index(centres), lambda: asked.index(centres)
+    )
+    filled = np.flatnonzero(np.diff(data_offsets))
+    spans = np.column_stack((data_offsets[filled], data_offsets[filled + 1] - 1)) // data_block
+    sample_tree = _tree(samples[1]) if asked.count else None
+    top = spark.sparkContext.broadcast((sample_tree, centres[filled], radii[filled], spans))
+
+    def find_partners(trees: pa.Array) -> tuple[list, list]:
+        sample, cell_centres, cell_radii, blocks_of_cell = top.value
+        kth_scores, partners = [], []
+        for packed in trees.to_pylist():
+            search = DualTreeSearch(CoverTree.from_bytes(packed), sample, k, skip_own_id)
+            search.run()
+            first, last = blocks_of_cell[search.may_reach(cell_centres, cell_radii)].T
+            kth_scores.append(search.kth_scores)
+            partners.append(np.unique(ranges(first, last + 1)))
+        return kth_scores, partners
+
+    query_trees = query_trees.toDF("query_block", "queries").where(F.lit(asked.count > 0))
+    schema = "kth_scores array<bigint>, partners array<bigint>"
+    seeded = with_computed(query_trees, find_partners, schema, F.col("queries"))
+    seeded, found = materialize(seeded, meetings="coalesce(sum(size(partners)), 0)")
+    return SearchPlan(
+        seeded,
+        data_trees.toDF("data_block", "data"),
+        seeded.select("query_block", F.explode("partners").alias("data_block")),
+        found["meetings"],
+        found["rows"] * asked.blocks - found["meetings"],
+    )
+
+
+class _Side:
+    """The distinct usable vectors of the queries or of the data."""
+
+    def __init__(self, rows: DataFrame, block_size: int) -> None:
+        if not isinstance(rows.schema[1].dataType.elementType, IntegralType):
+            raise TypeError(f"{rows.columns[1]} must hold integers: see quantize")
+        vectors = rows.toDF("id", "v").selectExpr("bigint(id) id", "v::ARRAY<BIGINT> AS vector")
+        usable = vectors.where("id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)").distinct()
+        self._vectors, found = materialize(usable)
+        self._block_size, self.count = block_size, found["rows"]
+        self.blocks = math.ceil(self.count / block_size)
+
+    def sample(self, size: int) -> pa.Table:
+        thinned = self._vectors.where(hash_bucket(self.count // size + 1, "id", "vector") == 0)
+        return thinned.orderBy(F.xxhash64("vector", "id")).limit(size).toArrow()
+
+    def index(self, centres: np.ndarray) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+        """Give a tree for each block, where each cell's rows start, and the cells' radii.
+
+        A cell's rows take random places in its range, so a crowded cell fills many blocks.
+        """
+        shared = self._vectors.sparkSession.sparkContext.broadcast(centres)
+        routed = with_computed(
+            self._vectors,
+            lambda vectors: nearest_centres(_points(vectors), shared.value),
+            "cell int, distance double",
+            F.col("vector"),
+        )
+        counts, radii = np.zeros(len(centres), np.int64), np.zeros(len(centres))
+        measured = routed.groupBy("cell").agg(F.count("*"), F.max("distance"))
+        for cell, count, radius in measured.collect():
+            counts[cell], radii[cell] = count, radius
+        offsets = offsets_of(counts)
+        start, count = (long_array(own.tolist())[routed.cell] for own in (offsets, counts))
+        place = start + F.pmod(F.xxhash64("vector", "id"), count)
+        dealt = routed.select(F.floor(place / self._block_size).alias("block"), "id", "vector")
+        trees = dealt.groupBy("block").applyInArrow(_packed_tree, "block bigint, tree binary")
+        return trees, offsets, radii
+
+
+def _points(vectors: pa.ListArray) -> np.ndarray:
     lengths = vectors.value_lengths().to_numpy()
-    points = np.zeros((len(vectors), lengths.max()), np.int64)
+    points = np.zeros((len(vectors), lengths.max(initial=0)), np.int64)
     points[np.arange(points.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
-    tree = CoverTree.build(block["id"].to_numpy(), points)
-    return pa.table({"block": block["block"][:1], "tree": [tree.to_bytes()]})
+    return points
+
+
+def _tree(rows: pa.Table) -> CoverTree:
+    return CoverTree.build(rows["id"].to_numpy(), _points(rows["vector"].combine_chunks()))
+
+
+def _packed_tree(block: pa.Table) -> pa.Table:
+    return pa.table({"block": block["block"][:1], "tree": [_tree(block).to_bytes()]})

@@ -5,7 +5,7 @@ import pytest
 
 from faultscope.llm.cover_tree import SCALE_FACTOR, CoverTree, DualTreeSearch
 from faultscope.llm.queries import BEST_MATCHES_SQL, best_matches
-from faultscope.llm.top_k import quantize, top_inner_products
+from faultscope.llm.top_k import plan_search, quantize, top_inner_products
 from tests.llm.support import run_sql, sample_dir, table
 
 SCHEMA = "vec_id bigint, embedding array<bigint>"
@@ -59,10 +59,33 @@ def test_nodes_cover_their_points_and_siblings_keep_apart():
         assert (apart > radius / SCALE_FACTOR - 1e-9).all()
 
 
-def test_scores_that_could_overflow_are_refused():
+def test_best_scores_that_overflow_are_refused():
     tree = CoverTree.build(np.arange(2), np.full((2, 4), 2**40))
     with pytest.raises(OverflowError):
-        DualTreeSearch(tree, tree, 1, skip_own_id=True)
+        DualTreeSearch(tree, tree, 1, skip_own_id=True).run()
+
+
+@pytest.mark.side_by_side
+def test_long_vectors_are_ranked_while_the_wanted_scores_fit(spark):
+    vectors = [[256 * 20_000_000, 256], [256, 256], [128, 256], [-(2**60), 0]]
+    data = table(spark, list(enumerate(vectors)), SCHEMA)
+    best = top_inner_products(data.where("vec_id = 0"), data, 2)
+    assert sorted(best.collect()) == brute_force(np.array(vectors, object), [0], 2)
+    with pytest.raises(Exception, match="does not fit 64 bits"):
+        top_inner_products(data.where("vec_id = 0"), data, 3).collect()
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("name", ["clustered", "equal"])
+def test_most_pairs_of_clustered_blocks_never_meet_and_equal_vectors_are_spread(spark, name):
+    points = point_sets()[name]
+    data = table(spark, list(enumerate(points.tolist())), SCHEMA)
+    queries, sizes = data.where("vec_id % 10 = 0"), {"query_block": 15, "data_block": 100}
+    plan = plan_search(queries, data, 5, **sizes)
+    assert plan.data_trees.count() == len(points) / 100
+    assert plan.pruned > 3 * plan.meetings if name == "clustered" else plan.pruned == 0
+    best = top_inner_products(queries, data, 5, **sizes)
+    assert sorted(best.collect()) == brute_force(points, range(0, len(points), 10), 5)
 
 
 @pytest.mark.side_by_side

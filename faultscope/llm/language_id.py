@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultscope.llm.batches import bound_batches, offsets_of, with_computed
-from faultscope.llm.frames import whole_text
+from faultscope.llm.frames import hash_bucket, whole_text
+from faultscope.runtime import materialize
 
 UNDETERMINED = "und"
-MAX_MODEL_CELLS = 2**25
+BLOCK_LANGUAGES = 16
 
 _WINDOW_CHARS = 2**15
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
@@ -67,14 +68,16 @@ class NgramHashing:
 class LanguageModel:
     """What :func:`fit_languages` learned; ``languages`` are in ascending order.
 
-    ``weights`` has a row per bucket. It holds the bucket's log probability in each language and
-    then a 1, or only zeros if no training text had the bucket. ``usual_gains`` says by how much
-    log probability each language beats noise on an average n-gram of its training texts.
+    The matrix of log probabilities comes in ``blocks`` of ``BLOCK_LANGUAGES`` columns and one of
+    ones, each after the number of every bucket's row. Only the buckets of a block's own languages
+    have a row to themselves; those that no training text had share row 0, which is all zeros.
+    ``usual_gains`` says by how much log probability each language beats noise on an average n-gram
+    of its training texts.
     """
 
     languages: tuple[str, ...]
     log_priors: np.ndarray
-    weights: np.ndarray
+    blocks: tuple[tuple[np.ndarray, np.ndarray], ...]
     usual_gains: np.ndarray
     hashing: NgramHashing
 
@@ -90,25 +93,43 @@ def fit_languages(
 
     Rows with a null label or text teach nothing, and without any others the model knows no
     language. Each task sums its own counts before the shuffle, so a dominant language is no hot
-    key. Only the model is collected, and one of over ``MAX_MODEL_CELLS`` numbers is refused.
+    key. There may be any number of languages: they are collected, and later broadcast, in blocks
+    whose size depends on the hashing alone.
     """
-    labelled = docs.where(F.col(label_col).isNotNull() & F.col(text_col).isNotNull()).select(
-        F.col(label_col).cast("string").alias("label"), whole_text(text_col).alias("text")
-    )
-    most_languages = MAX_MODEL_CELLS >> hashing.bits
-    sizes = dict(sorted(labelled.groupBy("label").count().take(most_languages + 1)))
-    if len(sizes) > most_languages:
-        raise ValueError(f"over {most_languages} languages: hash into fewer bits")
-
-    counts = _count_ngrams(labelled, list(sizes), hashing)
-    is_seen = counts.any(axis=1)
-    smoothed = counts[is_seen] + smoothing
-    weights = np.zeros((len(counts), len(sizes) + 1), np.float32)
-    weights[is_seen, :-1] = np.log(smoothed / smoothed.sum(axis=0))
-    weights[is_seen, -1] = 1
-    log_priors = np.log([size / sum(sizes.values()) for size in sizes.values()])
-    usual_gains = (counts * weights[:, :-1]).sum(axis=0) / counts.sum(axis=0) - hashing.log_noise
-    return LanguageModel(tuple(sizes), log_priors, weights, usual_gains, hashing)
+    labelled = _labelled(docs, text_col, label_col)
+    sizes = dict(sorted(labelled.groupBy("label").count().collect()))
+    counted = list(_count_ngrams(labelled, list(sizes), hashing))
+    is_seen = np.zeros(2**hashing.bits + 1, np.int32)
+    for buckets, _ in counted:
+        is_seen[buckets] = 1
+
+    blocks, usual_gains = [], []
+    for buckets, counts in counted:
+        totals, row_of_bucket = counts.sum(axis=0, dtype=float), is_seen.copy()
+        row_of_bucket[buckets] = np.arange(len(buckets)) + 2
+        weights = np.ones((len(buckets) + 2, len(totals) + 1), np.float32)
+        smoothed = np.pad(counts, [(1, 0), (0, 0)]) + smoothing
+        weights[0], weights[1:, :-1] = 0, np.log(smoothed / (totals + smoothing * is_seen.sum()))
+        blocks.append((row_of_bucket, weights))
+        usual_gains.extend((counts / totals * weights[2:, :-1]).sum(axis=0) - hashing.log_noise)
+    log_priors = np.log(np.divide(list(sizes.values()), sum(sizes.values())))
+    return LanguageModel(tuple(sizes), log_priors, tuple(blocks), np.array(usual_gains), hashing)
+
+
+def typicality_bars(
+    docs: DataFrame, text_col: str = "text", label_col: str = "lang", below: float = 0.02
+) -> dict[str, float]:
+    """Find for each language the typicality ``below`` which that share of its unseen texts falls.
+
+    A related language is far more typical than noise, so only such a bar keeps it out. A quarter
+    of the labelled texts, with their copies, is held out; a language without any gets no bar.
+    """
+    labelled, is_held_out = _labelled(docs, text_col, label_col), hash_bucket(4, "text") == 0
+    model = fit_languages(labelled.where(~is_held_out), label_col="label")
+    judged = identify_languages(labelled.where(is_held_out), model).where("lang_pred = label")
+    # Rounding leaves the exact percentile only 101 values to count.
+    bars = judged.groupBy("label").agg(F.percentile(F.round("typicality", 2), below))
+    return dict(bars.collect())
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
@@ -124,7 +145,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     """
     names = np.array([*model.languages, UNDETERMINED], object)
     log_priors, usual_gains, hashing = model.log_priors, model.usual_gains, model.hashing
-    weights = docs.sparkSession.sparkContext.broadcast(model.weights)
+    shared = [docs.sparkSession.sparkContext.broadcast(block) for block in model.blocks]
 
     def classify(batch: pa.Array) -> tuple[np.ndarray, ...]:
         texts = batch.to_pylist()
@@ -132,12 +153,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
         score, coverage, typicality = np.zeros((3, len(texts)))
         lettered = [at for at, text in enumerate(texts) if any(map(str.isalpha, text))]
         if lettered and len(log_priors):
-            sums, ngrams = _multiply([texts[at] for at in lettered], weights.value, hashing)
-            joint = sums[:, :-1] + log_priors
+            blocks = [block.value for block in shared]
+            sums, known, ngrams = _multiply([texts[at] for at in lettered], blocks, hashing)
+            joint = sums + log_priors
             best[lettered] = joint.argmax(axis=1)
             score[lettered] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
-            coverage[lettered] = sums[:, -1] / ngrams
-            gains = sums[np.arange(len(sums)), best[lettered]] - sums[:, -1] * hashing.log_noise
+            coverage[lettered] = known / ngrams
+            gains = sums[np.arange(len(sums)), best[lettered]] - known * hashing.log_noise
             typicality[lettered] = gains / ngrams / usual_gains[best[lettered]]
         return names[best], score, coverage, typicality.clip(0, 1)
 
@@ -145,36 +167,60 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     return with_computed(docs, classify, schema, whole_text(text_col))
 
 
+def _labelled(docs: DataFrame, text_col: str, label_col: str) -> DataFrame:
+    usable = docs.where(F.col(label_col).isNotNull() & F.col(text_col).isNotNull())
+    labelled = usable.select(F.col(label_col).cast("string"), whole_text(text_col))
+    return labelled.toDF("label", "text")
+
+
 def _multiply(
-    texts: list[str], weights: np.ndarray, hashing: NgramHashing
-) -> tuple[np.ndarray, np.ndarray]:
-    """Multiply the texts' sparse count matrix by ``weights``; also count each text's n-grams."""
-    sums, ngrams = np.zeros((len(texts), weights.shape[1])), np.zeros(len(texts))
+    texts: list[str], blocks: list[tuple[np.ndarray, np.ndarray]], hashing: NgramHashing
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Multiply the texts' sparse count matrix by the model's; also count known and all n-grams."""
+    sums = [np.zeros((len(texts), weights.shape[1])) for _, weights in blocks]
+    ngrams = np.zeros(len(texts))
     for rows, row_starts, buckets in hashing.sparse_rows(texts):
-        sums[rows] += np.add.reduceat(weights.take(buckets, axis=0), row_starts, dtype=np.float64)
+        for own, (row_of_bucket, weights) in zip(sums, blocks, strict=True):
+            terms = weights.take(row_of_bucket.take(buckets), axis=0)
+            own[rows] += np.add.reduceat(terms, row_starts, dtype=np.float64)
         ngrams[rows] += np.add.reduceat(buckets < 2**hashing.bits, row_starts, dtype=np.int32)
-    return sums, ngrams
+    return np.hstack([own[:, :-1] for own in sums]), sums[0][:, -1], ngrams
 
 
-def _count_ngrams(labelled: DataFrame, languages: list[str], hashing: NgramHashing) -> np.ndarray:
-    """Count every bucket in every language; the last row, which stands for nothing, stays 0."""
-    size = 2**hashing.bits + 1
+def _count_ngrams(
+    labelled: DataFrame, languages: list[str], hashing: NgramHashing
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield for each block of languages the buckets that it has, and their counts by language."""
+    bits, numbers = hashing.bits, {name: number for number, name in enumerate(languages)}
 
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = defaultdict(lambda: np.zeros(size, np.int64))
+        counts = defaultdict(lambda: np.zeros(2**bits + 1, np.int64))
+
+        def hand_over() -> pa.RecordBatch:
+            label, by_bucket = counts.popitem()
+            seen = np.flatnonzero(by_bucket[:-1])
+            return pa.record_batch({"cell": numbers[label] << bits | seen, "n": by_bucket[seen]})
+
         for batch in batches:
             for label in batch["label"].unique():
                 texts = batch["text"].filter(pc.equal(batch["label"], label)).to_pylist()
                 for _, _, buckets in hashing.sparse_rows(texts):
                     np.add.at(counts[label.as_py()], buckets, 1)
-        for label, by_bucket in counts.items():
-            seen = np.flatnonzero(by_bucket[:-1])
-            cells = seen * len(languages) + languages.index(label)
-            yield pa.record_batch({"cell": cells, "count": by_bucket[seen]})
+                if len(counts) > BLOCK_LANGUAGES:
+                    yield hand_over()
+        while counts:
+            yield hand_over()
 
     bound_batches(labelled.sparkSession)
-    partial = labelled.mapInArrow(count_partition, "cell bigint, count bigint")
-    totals = partial.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
-    matrix = np.zeros((size, len(languages)), np.int64)
-    matrix.flat[totals["cell"].to_numpy()] = totals["count"].to_numpy()
-    return matrix
+    partial = labelled.mapInArrow(count_partition, "cell bigint, n bigint")
+    totals = partial.groupBy("cell").agg(F.sum("n").alias("n"))
+    if len(languages) > BLOCK_LANGUAGES:
+        totals, _ = materialize(totals)
+    for first in range(0, len(languages), BLOCK_LANGUAGES):
+        width = min(BLOCK_LANGUAGES, len(languages) - first)
+        own = totals.where(F.shiftright("cell", bits).between(first, first + width - 1)).toArrow()
+        columns, buckets = np.divmod(own["cell"].to_numpy(), 2**bits)
+        buckets, rows = np.unique(buckets, return_inverse=True)
+        counts = np.zeros((len(buckets), width), np.float32)
+        counts[rows, columns - first] = own["n"].to_numpy()
+        yield buckets, counts

@@ -1,11 +1,12 @@
 import math
+import zlib
 from collections import Counter
 
 import pytest
 
 from faultscope.llm.language_id import NgramHashing, fit_languages, identify_languages
 from faultscope.llm.queries import document_languages
-from tests.llm.support import column, documents, prose, run_sql, sample_dir, table
+from tests.llm.support import column, documents, prose, run_sql, sample_dir, table, write_corpus
 
 SYLLABLES = {"aa": "ba de fi go hu", "bb": "sch ü ein tz ung"}
 SCHEMA = "text string, lang string"
@@ -101,3 +102,30 @@ def test_held_out_accuracy_on_the_sample(spark):
     hits = [row.lang_pred == labels[row.doc_id] for row in rows if row.held_out]
     assert len(rows) == len(labels) and 0.2 < len(hits) / len(rows) < 0.3
     assert sum(hits) >= 0.99 * len(hits)
+
+
+@pytest.mark.side_by_side
+def test_two_hundred_languages_are_judged_as_by_plain_naive_bayes(spark, tmp_path):
+    alphabets = [" ".join(chr(0x4E00 + 2 * n + step) for step in range(4)) for n in range(200)]
+    docs = [(n, prose(n, 8, alphabets[n % 200]), f"l{n % 200:03}", None, 0) for n in range(1600)]
+    is_held_out = [zlib.crc32(b"%d" % n) % 4 == 2 for n in range(len(docs))]
+    vectors = bucket_counts([doc[1] for doc in docs], NgramHashing())
+    sizes = Counter(doc[2] for doc, is_out in zip(docs, is_held_out) if not is_out)
+    counts = {lang: Counter() for lang in sizes}
+    for n, _, lang, *_ in docs:
+        counts[lang].update({} if is_held_out[n] else vectors[n])
+    seen = set().union(*counts.values())
+    totals = {lang: own.total() + 0.1 * len(seen) for lang, own in counts.items()}
+
+    def log_joint(lang, vector):
+        shares = ((counts[lang][b] + 0.1) / totals[lang] for b in vector.elements() if b in seen)
+        return math.log(sizes[lang]) + sum(map(math.log, shares))
+
+    rows = sorted(document_languages(spark, write_corpus(tmp_path, documents=docs)).collect())
+    assert len(sizes) == 200 and [row.held_out for row in rows] == is_held_out
+    assert sum(row.lang_pred == docs[row.doc_id][2] for row in rows) > 0.99 * len(docs)
+    for row in rows[::23]:
+        joint = {lang: log_joint(lang, vectors[row.doc_id]) for lang in sorted(sizes)}
+        assert row.lang_pred == max(joint, key=joint.get)
+        odds = sum(math.exp(own - joint[row.lang_pred]) for own in joint.values())
+        assert row.score == pytest.approx(1 / odds, rel=1e-4)

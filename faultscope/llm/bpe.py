@@ -222,6 +222,16 @@ def encode(
     )
 
 
+def count_tokens(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> DataFrame:
+    """Like :func:`encode`, but add only ``n_tokens``, so that no ids leave Python."""
+    return with_computed(
+        docs,
+        lambda texts: [vocabulary.encode(texts.to_pylist()).value_lengths().to_numpy()],
+        "n_tokens bigint",
+        whole_text(text_col).cast("binary"),
+    )
+
+
 def decode(
     docs: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids", text_col: str = "text"
 ) -> DataFrame:

@@ -15,6 +15,8 @@ from faultscope.llm.batches import bound_batches, offsets_of, with_computed
 from faultscope.llm.bpe import Vocabulary
 from faultscope.llm.chat_template import Template, TurnFlattener, read_turns, unescape
 from faultscope.llm.frames import whole_text
+from faultscope.llm.ranking import with_place
+from faultscope.runtime import materialize
 
 SEGMENT_TURNS = 256
 
@@ -48,20 +50,32 @@ def format_conversations(
 
     The result has ``conv_id``, ``segment``, ``formatted``, the ``loss_spans`` to learn from, the
     ``attachments`` in order and ``n_tokens`` with placeholders expanded. Offsets are code points
-    of ``formatted``. A conversation is one row unless it outgrows ``segment_turns``: it is then
-    spread over tasks by turn, and its rows join up in the order of ``segment``.
+    of ``formatted``. A conversation is one row, however its turns are numbered, unless it has
+    over ``segment_turns`` of them. It is then spread over tasks, and each so many make a row.
 
     A null role, text or list of parts is empty, and null ids are one conversation. Null turns come
     last, equal turns go by their formatted text, and a repeated row is a repeated turn. No rows
     give no rows.
     """
-    return join_turns(format_turns(turns, vocabulary, template), segment_turns)
+    turns = turns.select("conv_id", "turn", "role", "parts")
+    sizes = turns.groupBy(F.col("conv_id").alias("long_id")).count()
+    long_ids, found = materialize(sizes.where(F.col("count") > segment_turns))
+    is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
+    by_turn, ties = F.asc_nulls_last("turn"), ("formatted", "attachments")
 
+    short = turns.join(long_ids, is_long, "anti") if found["rows"] else turns
+    place = F.row_number().over(Window.partitionBy("conv_id").orderBy(by_turn, *ties)) - 1
+    short = _flatten(short, vocabulary, template).withColumn("place", place)
+    if not found["rows"]:
+        return _join_turns(short, segment_turns)
+    long = _flatten(turns.join(long_ids, is_long, "semi"), vocabulary, template)
+    # The beginning of a text is enough to spread turns with equal numbers over ranges.
+    long = with_place(long, "conv_id", by_turn, F.left("formatted", F.lit(64)), then=ties)
+    return _join_turns(short, segment_turns).union(_join_turns(long, segment_turns))
 
-def format_turns(
-    turns: DataFrame, vocabulary: Vocabulary, template: Template = Template()
-) -> DataFrame:
-    """The first half of :func:`format_conversations`: flatten each turn, without a shuffle."""
+
+def _flatten(turns: DataFrame, vocabulary: Vocabulary, template: Template) -> DataFrame:
+    """Format each turn by itself, without a shuffle."""
 
     def flatten(roles: pa.Array, parts: pa.Array) -> tuple:
         pairs = zip(roles.to_pylist(), parts.to_pylist(), strict=True)
@@ -75,19 +89,13 @@ def format_turns(
             prose_tokens + [turn.fixed_tokens for turn in flat],
         )
 
-    turns = turns.select("conv_id", "turn", "role", "parts")
     flat = with_computed(turns, flatten, _TURN_SCHEMA, whole_text("role"), turns.parts)
     return flat.drop("role", "parts")
 
 
-def join_turns(flat: DataFrame, segment_turns: int = SEGMENT_TURNS) -> DataFrame:
-    """The second half: concatenate turns into bounded segments, moving their offsets along."""
-    flat = flat.withColumn("range", F.floor(F.coalesce("turn", F.lit(2**63 - 1)) / segment_turns))
-    order = (F.asc_nulls_last("turn"), "formatted", "attachments")
-    place = F.row_number().over(Window.partitionBy("conv_id", "range").orderBy(*order)) - 1
-    piece = F.floor(F.col("place") / segment_turns).alias("piece")
-    flat = flat.withColumn("place", place).withColumn("segment", F.struct("range", piece))
-
+def _join_turns(flat: DataFrame, segment_turns: int) -> DataFrame:
+    """Concatenate turns by their ``place`` into bounded segments, moving their offsets along."""
+    flat = flat.withColumn("segment", F.expr(f"place div {segment_turns}"))
     length = F.length("formatted")
     through = F.sum(length).over(Window.partitionBy("conv_id", "segment").orderBy("place"))
     offset = F.col("offset")

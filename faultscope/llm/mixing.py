@@ -13,7 +13,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faultscope.llm.frames import scratch_name, whole_text
+from faultscope.llm.bpe import Vocabulary, count_tokens
+from faultscope.llm.frames import hash_bucket, scratch_name, whole_text
 from faultscope.runtime import materialize
 
 MAX_BROADCAST_BLOCKS = 500_000
@@ -21,6 +22,7 @@ MAX_BROADCAST_BLOCKS = 500_000
 _BISECTIONS = 60
 _ENOUGH_BLOCKS = 4096
 _MAX_BLOCK_DOCUMENTS = 2**22
+_PLACES_PER_BLOCK = 2**40
 
 
 @dataclass(frozen=True)
@@ -41,20 +43,23 @@ class MixTarget:
     """What the mix should be like; at least one of ``entropy`` and ``max_epochs`` is needed.
 
     ``entropy`` is the least entropy of the weights, as a share of that of equal weights; the mix
-    is flattened no more than that takes. ``max_epochs`` limits how often a source is repeated. It
-    overrules ``entropy``, and alone it gives the flattest mix that it allows. ``budget`` is the
-    number of tokens wanted, by default as many as there are.
+    is flattened no more than that takes. ``gap_closed`` raises that target, where need be, to this
+    share of the way from the natural mix's entropy to that of equal weights. ``max_epochs`` limits
+    how often a source is repeated. It overrules both, and alone it gives the flattest mix that it
+    allows. ``budget`` is the number of tokens wanted, by default as many as there are.
     """
 
     entropy: float | None = 0.95
     max_epochs: float | None = 4
     budget: int | None = None
+    gap_closed: float = 0
 
     def __post_init__(self) -> None:
         if self.entropy is None and self.max_epochs is None:
             raise ValueError("name an entropy, a number of epochs or both")
-        if not 0 <= (self.entropy or 0) <= 1 or (self.budget or 0) < 0:
-            raise ValueError("entropy must be from 0 to 1, and the budget not negative")
+        shares = (self.entropy or 0, self.gap_closed)
+        if min(*shares, self.budget or 0) < 0 or max(shares) > 1:
+            raise ValueError("shares must be from 0 to 1, and the budget not negative")
 
     def solve(self, sources_by_tokens: dict[int, int]) -> Mix:
         """Find the exponent, given how many sources have each positive number of tokens."""
@@ -69,9 +74,13 @@ class MixTarget:
         def weights(exponent: float) -> np.ndarray:
             return tokens**exponent / (sources @ tokens**exponent)
 
+        def entropy(exponent: float) -> float:
+            return -sources @ (weights(exponent) * np.log(weights(exponent)))
+
         def is_flat_enough(exponent: float) -> bool:
-            entropy = -sources @ (weights(exponent) * np.log(weights(exponent)))
-            return entropy >= self.entropy * math.log(sources.sum())
+            natural, greatest = entropy(1.0), math.log(sources.sum())
+            raised = natural + self.gap_closed * (greatest - natural)
+            return entropy(exponent) >= max(self.entropy * greatest, raised)
 
         def repeats_little(exponent: float) -> bool:
             return (budget * weights(exponent) / tokens).max() <= self.max_epochs
@@ -83,6 +92,10 @@ class MixTarget:
         return Mix(exponent, float(sources @ tokens**exponent), budget)
 
 
+# Flattens any uneven mix; for a nearly even one it comes to about the square roots of the shares.
+TRAINING_MIX = MixTarget(gap_closed=0.75)
+
+
 def word_count(text_col: str) -> Column:
     """Count the words between white space: the usual stand-in for tokens before tokenizing."""
     return F.regexp_count(whole_text(text_col), F.lit(r"\S+")).cast("long")
@@ -97,18 +110,21 @@ def mix_sources(
     tokens_col: str | None = None,
     seed: int = 0,
     max_broadcast_blocks: int = MAX_BROADCAST_BLOCKS,
+    vocabulary: Vocabulary | None = None,
 ) -> DataFrame:
     """Drop and repeat documents so that each source fills its part of the budget.
 
-    Tokens are ``tokens_col`` or else the text's words. A source misses its part by at most half a
-    document, and no document is used again before all of its source have been used. Each copy has
-    its ``epoch`` from 0, its ``source_weight`` and a ``mix_position`` from 0 to 1; any range of
-    positions holds the sources at their weights, to within a block. These replace columns of the
-    same names. The result depends on the ``seed`` and not on the partitioning.
+    Tokens are ``tokens_col``, or else counted once with ``vocabulary``. Without either, words stand
+    in for them, which undercounts scripts without spaces. A source misses its part by at most half
+    a document, and no document is used again before all of its source have been used. Each copy
+    has its ``epoch`` from 0, its ``source_weight`` and a ``mix_position`` from 0 to 1, which
+    replace columns of the same names. Order by that position to train: any range of it holds the
+    sources at their weights. The result depends on the ``seed`` and not on the partitioning.
 
     A null source is a source of its own. Null or negative counts are 0; such documents go with
     their block, and a source without any tokens has no weight and is left out. Rows that agree in
-    id and text, nulls included, are taken or left together. No rows give no rows.
+    id and text, nulls included, are taken or left together, and a document of which the budget
+    covers exactly half is taken. No rows give no rows.
 
     A task sorts only a source's list of blocks or the hashes of one block, never a whole source.
     Only the different source sizes are collected, of which t tokens allow at most √(2t). The
@@ -116,15 +132,18 @@ def mix_sources(
     """
     source = F.struct(F.col(source_col).alias("name"))
     draw = F.xxhash64(F.lit(seed), id_col, whole_text(text_col))
-    tokens = F.greatest(F.col(tokens_col) if tokens_col else word_count(text_col), F.lit(0))
-    units = docs.groupBy(source.alias("source"), draw.alias("draw"))
-    units, totals = materialize(units.agg(F.sum(tokens.cast("long")).alias("tokens")))
+    given = F.col(tokens_col) if tokens_col else word_count(text_col)
+    units = docs.select(source, draw, text_col, given).toDF("source", "draw", "text", "n_tokens")
+    if vocabulary and not tokens_col:
+        units = count_tokens(units, vocabulary)
+    tokens = F.expr("sum(greatest(bigint(n_tokens), 0)) AS tokens")
+    units, totals = materialize(units.groupBy("source", "draw").agg(tokens))
     blocks_per_source = F.lit(_blocks_per_source(totals["rows"]))
     units = units.withColumn("block", F.pmod("draw", blocks_per_source))
     plan, totals = materialize(_cut_last_blocks(_spend_budgets(units, target, seed), units))
 
     key, choice = scratch_name(), scratch_name()
-    details = F.struct("epoch", "source_weight", "mix_position", "is_whole", "last_draw")
+    details = F.struct("epoch", "source_weight", "start", "span", "is_whole", "last_draw")
     plan = plan.select(F.struct("source", "block").alias(key), details.alias(choice))
     if totals["rows"] <= max_broadcast_blocks:
         plan = F.broadcast(plan)
@@ -132,7 +151,9 @@ def mix_sources(
     chosen = F.col(choice)
     copies = docs.withColumn(key, block).join(plan, key)
     copies = copies.where(chosen.is_whole | (draw <= chosen.last_draw))
-    added = {name: chosen[name] for name in ("epoch", "source_weight", "mix_position")}
+    added = {name: chosen[name] for name in ("epoch", "source_weight")}
+    within_block = hash_bucket(_PLACES_PER_BLOCK, draw, chosen.epoch) / _PLACES_PER_BLOCK
+    added["mix_position"] = chosen.start + chosen.span * within_block
     return copies.withColumns(added).drop(key, choice)
 
 
@@ -158,8 +179,11 @@ def _spend_budgets(units: DataFrame, target: MixTarget, seed: int) -> DataFrame:
     permutation = Window.partitionBy("source", "epoch").orderBy(shuffled, "block")
     spent = F.col("epoch") * size + F.sum("tokens").over(permutation) - F.col("tokens")
     turns = turns.withColumn("left", F.col("budget") - spent)
-    return turns.where("left > 0 OR tokens <= left").withColumns(
-        {"mix_position": F.expr("1 - left / budget"), "is_whole": F.expr("tokens <= left")}
+    return turns.where("left > 0 OR tokens <= left").selectExpr(
+        "*",
+        "1 - left / budget AS start",
+        "least(tokens, left) / budget AS span",
+        "tokens <= left AS is_whole",
     )
 
 

@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 from faultscope.llm.frames import count_below, let, whole_text
 
 _SEPARATORS = {"word": r"\s+", "character": ""}
+# Scripts that are written without spaces: Thai to Burmese, Khmer, and Chinese and Japanese.
+_UNSPACED = (
+    r"[\u0E00-\u109F\u1780-\u17FF\u2E80-\u9FFF\uF900-\uFAFF\uFF61-\uFF9F\x{20000}-\x{3FFFF}]"
+)
 
 # Arrays of longs sort far faster than arrays of structs, so fields are packed into 63 bits:
 # a k-mer is (identity, position) and a dart is (entry, volley, priority, index of its k-mer).
@@ -32,7 +36,10 @@ _OVERSUPPLY = 4
 
 @dataclass(frozen=True)
 class OrderMinHash:
-    """The shape of a fingerprint. Only fingerprints of one shape can be compared."""
+    """The shape of a fingerprint. Only fingerprints of one shape can be compared.
+
+    A ``unit`` is a word or a character. In a script without spaces, each character is a word.
+    """
 
     k: int = 2
     tuple_size: int = 2
@@ -47,6 +54,8 @@ class OrderMinHash:
 
     def of(self, text: Column) -> Column:
         """Fingerprint a text that is not null, as an array of ``entries`` integers."""
+        if self.unit == "word":
+            text = F.regexp_replace(text, _UNSPACED, " $0 ")
         units = F.array_remove(F.split(text, _SEPARATORS[self.unit]), "")
         return let(let(units, self._sorted_kmers), self._fingerprint)
 
@@ -135,8 +144,8 @@ def with_fingerprint(
     """Add the fingerprint of each whole text, without a shuffle.
 
     Equal texts have equal fingerprints. Null is the empty text, and a text of fewer than ``k``
-    units is its own single k-mer. Every row is kept, and ``fingerprint_col`` replaces a column of
-    that name.
+    units is its own single k-mer. K-mers of equal priority go by their hash and then by
+    their place. Every row is kept, and ``fingerprint_col`` replaces a column of that name.
     """
     return docs.withColumn(fingerprint_col, shape.of(whole_text(text_col)))
 

@@ -19,12 +19,14 @@ from faultscope.llm.frames import whole_text
 from faultscope.llm.html_extraction import extract_main_text
 from faultscope.llm.language_id import fit_languages, identify_languages
 from faultscope.llm.minhash import near_copy_groups
-from faultscope.llm.mixing import mix_sources
+from faultscope.llm.mixing import TRAINING_MIX, mix_sources
+from faultscope.llm.order_minhash import as_hex, likeness, with_fingerprint
 from faultscope.llm.pii_candidates import CERTAIN_KINDS
 from faultscope.llm.pii_examples import planted_examples
 from faultscope.llm.sharding import balance_slots, with_positions
 from faultscope.llm.shingle_sets import MinHash
 from faultscope.llm.simhash import near_duplicate_groups
+from faultscope.llm.successors import in_id_ranges, with_next
 from faultscope.llm.tables import read_corpus
 from faultscope.llm.top_k import quantize, top_inner_products
 from faultscope.runtime import fresh_folder, materialize
@@ -129,14 +131,13 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format text-only conversations and digest what can be read back from the result."""
     typed = turns.withColumn("parts", chat.text_parts("text"))
-    flat = chat.format_turns(typed, bpe.Vocabulary.load())
-    # A digest needs its conversation in one task, so this one shuffle serves both later steps.
-    return chat.read_back(chat.join_turns(flat.repartition("conv_id")))
+    return chat.read_back(chat.format_conversations(typed, bpe.Vocabulary.load()))
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten the mix of the documents' sources, keeping the number of words."""
-    return mix_sources(read_corpus(spark, data_dir, "documents"))
+    """Flatten the mix of the documents' sources at as many tokens, and put it in training order."""
+    docs = read_corpus(spark, data_dir, "documents")
+    return mix_sources(docs, TRAINING_MIX, vocabulary=bpe.Vocabulary.load()).orderBy("mix_position")
 
 
 def document_shards(spark: SparkSession, data_dir: str, map_dir: str | None = None) -> DataFrame:
@@ -189,6 +190,29 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", "held_out", "lang_pred", "score", "coverage", "typicality")
 
 
+def fingerprinted_neighbours(docs: DataFrame) -> DataFrame:
+    """Give each document's ``text`` and ``fingerprint`` beside those of the next by id."""
+    texts = in_id_ranges(docs.select("doc_id", whole_text("text").alias("text")))
+    return with_next(with_fingerprint(texts), "text", "fingerprint")
+
+
+def compared_fingerprints(neighbours: DataFrame) -> DataFrame:
+    """Hold :func:`fingerprinted_neighbours` that have an ``edited`` text against that and the next.
+
+    The likeness to an unrelated neighbour shows how much the likeness to an edition means.
+    """
+    both = with_fingerprint(neighbours, "edited", "edited_fingerprint")
+    return both.select(
+        "doc_id",
+        F.length("text").cast("long").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        as_hex(both.fingerprint).alias("fingerprint"),
+        as_hex(both.edited_fingerprint).alias("edited_fingerprint"),
+        likeness(both.fingerprint, both.edited_fingerprint).alias("near_edited"),
+        likeness(both.fingerprint, both.next_fingerprint).alias("near_next"),
+    )
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every document's personal data, with counts and a digest of the certain spans."""
     docs = read_corpus(spark, data_dir, "documents")

@@ -1,5 +1,7 @@
 """Number the rows of groups of any size, in built-in functions only."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,16 +12,18 @@ from faultscope.runtime import materialize
 _ROW_BITS = 33
 
 
-def with_place(rows: DataFrame, group: Column | str, *order: Column | str) -> DataFrame:
+def with_place(
+    rows: DataFrame, group: Column | str, *order: Column | str, then: Sequence[str] = ()
+) -> DataFrame:
     """Add each row's ``place`` in its group, from 0, and the group's ``width`` in rows.
 
     A window would sort a whole group in one task. Here the rows are sorted into ranges, which cut
     through large groups, and only a count per group and range is gathered. Null is a group like
-    any other, and rows that tie get neighbouring places.
+    any other. Rows that tie are ordered by the columns ``then``, which may be long, in one task.
     """
     serial, run, shift = scratch_name(), scratch_name(), scratch_name()
     group = F.col(group) if isinstance(group, str) else group
-    ranged = rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
+    ranged = rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order, *then)
     numbered, _ = materialize(ranged.withColumn(serial, F.monotonically_increasing_id()))
     own_run = F.struct(group.alias("group"), F.shiftright(serial, _ROW_BITS).alias("range"))
     numbered = numbered.withColumn(run, own_run).drop("width")

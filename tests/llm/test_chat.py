@@ -2,6 +2,8 @@
 
 import hashlib
 import math
+from itertools import groupby
+from operator import itemgetter
 
 import pytest
 from hypothesis import given, settings
@@ -12,7 +14,7 @@ from faultscope.llm.chat import format_conversations, read_back, text_parts
 from faultscope.llm.chat_template import Template, TurnFlattener, escape, read_turns, unescape
 from faultscope.llm.queries import conversation_digests
 from faultscope.llm.tables import SCHEMAS, read_corpus
-from tests.llm.support import ODD_TEXTS, prose, sample_dir, table
+from tests.llm.support import ODD_TEXTS, prose, run_sql, sample_dir, table
 
 TYPED_SCHEMA = """conv_id int, turn int, role string, formatted int, parts array<struct<
     type: string, text: string, uri: string, width: int, height: int,
@@ -93,6 +95,25 @@ def test_a_long_conversation_comes_in_bounded_segments(spark, vocabulary):
     assert [row[1:5] for row in read_back(segments).collect()] == [digests(turns)]
 
 
+@pytest.mark.side_by_side
+def test_only_the_number_of_turns_cuts_a_conversation(spark, vocabulary):
+    numbers = {1: [255, 256], 2: [-1, 1000, None], 3: [1, 2, 3, 4], None: [7] * 7}
+    rows = [(key, number, "user", "hi") for key, own in numbers.items() for number in own]
+    typed = table(spark, rows, SCHEMAS["conversations"]).withColumn("parts", text_parts("text"))
+    segments = format_conversations(typed, vocabulary, segment_turns=3).collect()
+    sizes = {(row.conv_id, row.segment): len(read_turns(row.formatted)) for row in segments}
+    of_null = {(None, 0): 3, (None, 1): 3, (None, 2): 1}
+    assert sizes == {(1, 0): 2, (2, 0): 3, (3, 0): 3, (3, 1): 1} | of_null
+
+
+@pytest.mark.side_by_side
+def test_the_sample_reads_back_exactly(spark):
+    rows = run_sql("SELECT conv_id, role, text FROM conversations ORDER BY 1, turn", sample_dir())
+    expected = {key: digests([row[1:] for row in own]) for key, own in groupby(rows, itemgetter(0))}
+    found = conversation_digests(read_corpus(spark, sample_dir(), "conversations")).collect()
+    assert {row.conv_id: row[1:5] for row in found} == expected
+
+
 @pytest.mark.side_by_side
 def test_odd_turns_read_back_exactly(spark):
     turns = [("assistant", text) for text in [*ODD_TEXTS, prose(1, 50_000), "<|im_end|>"]]

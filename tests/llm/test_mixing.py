@@ -1,10 +1,15 @@
 import math
+import os
+import struct
 from collections import Counter
 
 import pytest
+from tokenizers import Tokenizer
 
+from faultscope.llm.bpe import DEFAULT_FILE, Vocabulary
 from faultscope.llm.mixing import MixTarget, mix_sources
-from tests.llm.support import ODD_TEXTS, table
+from faultscope.llm.queries import mixed_documents
+from tests.llm.support import ODD_TEXTS, run_sql, sample_dir, spark_hash, table
 
 SIZES = {900: 1, 100: 1}
 
@@ -80,3 +85,54 @@ def test_given_token_counts_and_no_rows(spark):
     mixed = mix_sources(docs, MixTarget(None, 3, budget=60), tokens_col="n").collect()
     assert Counter(row.doc_id for row in mixed) == {1: 1, 2: 3}
     assert mix_sources(docs.limit(0)).collect() == []
+
+
+def plain_weights(sizes, gap_closed):
+    def weights(exponent):
+        total = sum(size**exponent for size in sizes.values())
+        return {source: size**exponent / total for source, size in sizes.items()}
+
+    def entropy(exponent):
+        return -sum(weight * math.log(weight) for weight in weights(exponent).values())
+
+    exponent, wanted = 0, entropy(1) + gap_closed * (entropy(0) - entropy(1))
+    for step in (0.5**n for n in range(1, 50)):
+        exponent += step * (entropy(exponent + step) >= wanted)
+    return weights(exponent)
+
+
+@pytest.mark.side_by_side
+def test_the_mix_of_the_sample_is_that_of_a_plain_walk_through_each_source(spark):
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{DEFAULT_FILE}")
+    docs = run_sql("SELECT doc_id, source, text FROM documents", sample_dir())
+    tokens = {n: len(tokenizer.encode(text, add_special_tokens=False)) for n, _, text in docs}
+    seed, sizes, expected = struct.pack("<i", 0), Counter(), []
+    draws = {n: spark_hash(seed, n, text) for n, _, text in docs}
+    for n, source, _ in docs:
+        sizes[source] += tokens[n]
+    for source, weight in plain_weights(sizes, 0.75).items():
+        turns = sorted(
+            (epoch, spark_hash(seed, source, struct.pack("<i", epoch), draws[n] % 32), draws[n], n)
+            for epoch in range(4)
+            for n, own, _ in docs
+            if own == source
+        )
+        left = round(weight * sizes.total())
+        for epoch, _, _, n in turns:
+            expected += [(n, epoch)] * (tokens[n] <= 2 * left)
+            left -= tokens[n]
+
+    rows = mixed_documents(spark, sample_dir()).collect()
+    assert sorted((row.doc_id, row.epoch) for row in rows) == sorted(expected)
+    assert rows == sorted(rows, key=lambda row: row.mix_position)
+    uses = Counter(row.doc_id for row in rows)
+    assert {uses[n] for n in tokens} == {0, 1, 2}
+
+
+@pytest.mark.side_by_side
+def test_a_source_without_spaces_is_weighed_by_its_tokens(spark):
+    rows = [(n, "日本語のテキスト" * 20, "ja") for n in range(50)]
+    rows += [(n, "word " * 50, "en") for n in range(50, 100)]
+    docs = table(spark, rows, "doc_id int, text string, source string")
+    uses = Counter(row.source for row in mix_sources(docs, vocabulary=Vocabulary.load()).collect())
+    assert uses["ja"] < 50 < uses["en"]

@@ -2,12 +2,14 @@ import random
 import re
 import struct
 from collections import Counter, defaultdict
-from itertools import pairwise
+from itertools import batched, pairwise
+from operator import eq
 
 import pytest
 import xxhash
 
 from faultscope.llm.order_minhash import OrderMinHash, as_hex, likeness, with_fingerprint
+from faultscope.llm.queries import compared_fingerprints, fingerprinted_neighbours
 from tests.llm.support import ODD_TEXTS, column, documents, prose, table
 
 pytestmark = pytest.mark.side_by_side
@@ -73,6 +75,24 @@ def test_characters_serve_texts_without_spaces(spark):
     assert 0.8 < likenesses(spark, [(text, text[:-20])], shape)[0] < 1
 
 
+def test_each_character_of_an_unspaced_script_is_a_word(spark):
+    text = "".join(map(chr, random.Random(1).choices(range(0x4E00, 0x5E00), k=2000)))
+    pairs = [(text, text[:-1] + "あ"), (text, text[::-1]), (f"ab{text}𠀀", f"ab {' '.join(text)} 𠀀")]
+    assert likenesses(spark, pairs) == pytest.approx([1, 0, 1], abs=0.01)
+
+
+def test_versions_and_neighbours_compare_as_their_plain_tuples_do(spark):
+    texts = [f"{prose(0, 30)} {prose(n, 5 + n)}" for n in range(40)]
+    paired = fingerprinted_neighbours(documents(spark, texts))
+    rows = sorted(compared_fingerprints(paired.selectExpr("*", "text || ' a b' edited")).collect())
+    for row, text, following in zip(rows, texts, [*texts[1:], texts[0]], strict=True):
+        others = map(plain_tuples, (f"{text} a b", following))
+        edited, after = (list(map(eq, plain_tuples(text), other)) for other in others)
+        entries = (batched(digits, 8) for digits in (row.fingerprint, row.edited_fingerprint))
+        assert list(map(eq, *entries)) == edited
+        assert (row.n_chars, *row[-2:]) == (len(text), sum(edited) / 64, sum(after) / 64)
+
+
 def test_odd_and_long_texts_and_a_clashing_column(spark):
     long = "again and " * 50_000
     docs = documents(spark, [*ODD_TEXTS, long, long, long + prose(1, 30_000)])

@@ -1,4 +1,4 @@
-"""Find and redact personal data by gradient boosting over candidate spans.
+"""Find and redact personal data and secrets by gradient boosting over candidate spans.
 
 Generators with high recall propose overlapping spans. Boosted trees score each by its format and
 context, and a threshold per kind, calibrated on held-out examples, selects the redactions. Spans
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from faultscope.llm.batches import with_computed
 from faultscope.llm.boosted_trees import BoostedTrees
-from faultscope.llm.frames import bounded_sample, whole_text
+from faultscope.llm.frames import bounded_sample, hash_bucket, whole_text
 from faultscope.llm.pii_candidates import (
     KINDS,
     TRIGGER,
@@ -72,18 +72,20 @@ def fit_detector(
     """Learn from rows of ``text`` and its true ``spans`` (kind, start, end); null means none.
 
     Candidates are described on the executors, and at most ``max_candidates`` of them are collected.
-    Those of three quarters of the texts fit the trees. The rest calibrate the probabilities and set
-    each kind's threshold: the lowest from 0.5 up at which ``precision`` is reached. Examples that
-    hold no candidate to learn from are refused.
+    Those of the examples marked ``held_out``, or else of a quarter of the texts, do not fit the
+    trees. They calibrate the probabilities and set each kind's threshold: the lowest from 0.5 up
+    at which ``precision`` is reached. Examples that hold no candidate to learn from are refused.
     """
-    texts = examples.select(whole_text("text").alias("text"), "spans")
+    marked = F.col("held_out") if "held_out" in examples.columns else hash_bucket(4, "text") == 0
+    texts = examples.select(whole_text("text"), "spans", marked.eqNullSafe(True))
+    texts = texts.toDF("text", "spans", "held_out")
     schema = "candidates array<struct<kind: string, features: array<float>, label: boolean>>"
     described = with_computed(texts, _describe_candidates, schema, texts.text, texts.spans)
-    candidates = described.select(F.xxhash64("text").alias("example"), F.inline("candidates"))
+    candidates = described.selectExpr("xxhash64(text) AS example", "held_out", "inline(candidates)")
     sample = bounded_sample(materialize(candidates)[0], max_candidates).toArrow()
 
     kinds, labels = sample["kind"].to_numpy(), sample["label"].to_numpy()
-    is_held_out = sample["example"].to_numpy() % 4 == 0
+    is_held_out = sample["held_out"].to_numpy()
     if is_held_out.all():
         raise ValueError("the examples hold no candidate span to learn from")
     rows = np.stack(sample["features"].to_numpy())

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 CERTAIN_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*CERTAIN_KINDS, "national_id", "iban")
+KINDS = (*CERTAIN_KINDS, "national_id", "iban", "secret")
 
 # No span of either sort exists in a text without a match of this pattern.
 TRIGGER = r"(?i)[0-9@]|[\[({]\s?at\s?[\])}]| dot "
@@ -26,6 +26,7 @@ _DOMAIN = re.compile(r" ?[\w-]++(?:(?:\.| ?[\[({]dot[\])}] ?| dot )[\w-]++)++",
 _COLON_RUN = re.compile(r"(?<![\w:])[0-9A-Fa-f]{0,4}+(?::[0-9A-Fa-f]{0,4}+){2,7}+(?![\w:])")
 _IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+")
 _IBAN_GROUP = re.compile(r"[A-Z0-9]+")
+_LONG_CODE = re.compile(r"(?<![\w+/-])[\w+/-]{20,}+={0,2}", re.ASCII)
 
 _CONTEXT_CHARS = 32
 # Words in English, German, French and Spanish that tend to precede each kind, or other numbers.
@@ -36,11 +37,14 @@ CUES = {
     "phone": "call cell fax handy mobile móvil phone portable tel telefon teléfono tél".split(),
     "national_id": "insurance security social ssn taxpayer".split(),
     "iban": "account bank compte cuenta iban konto".split(),
-    None: (
-        "bestellung build commande date doi factura facture invoice isbn order part pedido price"
-        " rechnung ref release section serial sku ticket total tracking version"
+    "secret": "apikey bearer clave key passwd password passwort secret token".split(),
+    "other": (
+        "bestellung build checksum commande commit date doi factura facture hash invoice isbn item"
+        " model order part pedido price rechnung ref release section serial sha sku ticket total"
+        " tracking version"
     ).split(),
 }
+_CUED_KIND = {word: kind for kind, words in CUES.items() for word in words}
 
 
 class Span(NamedTuple):
@@ -79,6 +83,9 @@ def candidate_spans(text: str) -> Iterator[Span]:
     for run in _IBAN.finditer(text):
         ends = (group.end() for group in _IBAN_GROUP.finditer(text, *run.span()))
         yield from (Span("iban", run.start(), end) for end in ends if end - run.start() >= 15)
+    for run in _LONG_CODE.finditer(text):
+        if _DIGITS.search(run[0]) and not run[0].isdigit():
+            yield Span("secret", *run.span())
 
 
 def features(text: str, span: Span) -> list[float]:
@@ -88,7 +95,9 @@ def features(text: str, span: Span) -> list[float]:
     after = text[span.end : span.end + _CONTEXT_CHARS]
     groups = _DIGITS.findall(value) or [""]
     sizes = [len(group) for group in groups]
-    words = re.findall(r"[^\W\d_]+", before.lower())[-3:]
+    # The nearest cue counts, unless another number has come since.
+    words = re.findall(r"[^\W\d_]+", re.split(r"\d\d", before.lower())[-1])[-4:]
+    cue = next((_CUED_KIND[word] for word in reversed(words) if word in _CUED_KIND), None)
     return [
         *(span.kind == kind for kind in KINDS),
         _passes_check(span.kind, value, groups),
@@ -108,8 +117,9 @@ def features(text: str, span: Span) -> list[float]:
         bool(re.search(r"(\w[./:-]|[+(#$€£]|\) ?)\Z", before) or re.match(r"[,./:-]\d", after)),
         bool(re.search(r"\d \Z", before)),
         bool(re.match(r" \d", after)),
-        any(word in CUES[span.kind] for word in words),
-        any(word in CUES[None] for word in words),
+        cue == span.kind,
+        cue == "other",
+        cue is None,
     ]
 
 
@@ -163,6 +173,8 @@ def _passes_check(kind: str, value: str, groups: list[str]) -> bool:
             return _are_bytes(groups)
         case "email":
             return value[-2:].isalpha()
+        case "secret":
+            return len(set(value)) >= 10
         case "national_id":
             return [len(group) for group in groups] == [3, 2, 4]
     return [len(group) for group in groups[-3:]] == [3, 3, 4]

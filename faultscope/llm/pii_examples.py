@@ -1,12 +1,15 @@
 """Labelled examples for a corpus that has none: invented values planted in its own wording.
 
-Half of the values are personal data, and half are dates, prices, versions and other numbers that
-resemble it. All are drawn at random and belong to nobody.
+Some values are personal data by their format, and some are dates, prices and other numbers that
+resemble it. The rest have formats that could be either, and are planted under both labels: only
+the word before them tells. All are drawn at random and belong to nobody.
 """
 
 import random
 import re
 import string
+import zlib
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,7 +19,6 @@ from faultscope.llm.batches import with_computed
 from faultscope.llm.frames import bounded_sample, whole_text
 from faultscope.llm.pii_candidates import (
     CUES,
-    KINDS,
     Span,
     certain_spans,
     iban_remainder,
@@ -27,10 +29,14 @@ SPANS_TYPE = "array<struct<kind: string, start: int, end: int>>"
 EXAMPLES = 3000
 PASSAGES = 500
 
+# Random formats fall into folds: one to calibrate on, three to fit on, and one left for testing.
+CALIBRATION_FOLD, TEST_FOLD = 0, 4
+
 _PASSAGE_CHARS = 200
+_JOINERS = (" ", " ", ": ", " is ", " no. ", " number is ", " = ", ' = "')
 
 # Formats by kind, with None for look-alikes. # is a digit, N a digit from 2, B a number up to 255,
-# X a hexadecimal digit, W a word, and Y, M and D a year, a month and a day.
+# X a hexadecimal digit, A a letter, W a word, and Y, M and D a year, a month and a day.
 _FORMATS = {
     "email": [
         "W.W@W.com",
@@ -107,54 +113,95 @@ _FORMATS = {
 
 
 def planted_examples(
-    docs: DataFrame, text_col: str = "text", examples: int = EXAMPLES, passages: int = PASSAGES
+    docs: DataFrame,
+    text_col: str = "text",
+    examples: int = EXAMPLES,
+    passages: int = PASSAGES,
+    folds: Sequence[int] = range(TEST_FOLD),
 ) -> DataFrame:
     """Make ``examples`` rows of ``text`` and ``spans`` from at most ``passages`` short passages.
 
     Only the passages' plain words are used, so no personal data of the corpus goes unlabelled.
-    An empty corpus gives examples too, with a filler word.
+    An empty corpus gives examples too, with a filler word. Each example takes its random formats
+    from one of ``folds``, and those of ``CALIBRATION_FOLD`` are marked as ``held_out``.
     """
     text = whole_text(text_col)
     middles = docs.select(F.substring(text, (F.length(text) / 2).cast("int"), _PASSAGE_CHARS))
     sampled = bounded_sample(middles.toDF("middle"), passages).collect()
     words = [word for row in sampled for word in row.middle.split() if word.rstrip(".,").isalpha()]
 
-    def plant(numbers: pa.Array) -> tuple[list, list]:
-        made = [_example(random.Random(n), words or ["and"]) for n in numbers.to_pylist()]
-        return [text for text, _ in made], [spans for _, spans in made]
+    def plant(numbers: pa.Array) -> list[list]:
+        made = [
+            _example(random.Random(n), words or ["and"], folds[n % len(folds)])
+            for n in numbers.to_pylist()
+        ]
+        return [[example[part] for example in made] for part in range(3)]
 
     numbers = docs.sparkSession.range(examples)
-    return with_computed(numbers, plant, f"text string, spans {SPANS_TYPE}", numbers.id).drop("id")
+    schema = f"text string, spans {SPANS_TYPE}, held_out boolean"
+    return with_computed(numbers, plant, schema, numbers.id).drop("id")
 
 
-def _example(chance: random.Random, words: list[str]) -> tuple[str, list[Span]]:
+def _example(chance: random.Random, words: list[str], fold: int) -> tuple[str, list[Span], bool]:
     """Write a sentence with a few values, which sometimes follow each other directly."""
     text, spans = "", []
     for _ in range(chance.randint(1, 3)):
-        kind = chance.choice([*KINDS, "phone", "phone"]) if chance.random() < 0.5 else None
-        if chance.random() < 0.8:
+        kind, cue, value = _ambiguous(chance, fold) if chance.random() < 0.35 else _typical(chance)
+        if cue or chance.random() < 0.7:
             text += " ".join(chance.choices(words, k=chance.randint(1, 6))) + " "
-            if chance.random() < 0.4:
-                text += chance.choice(CUES[kind]) + chance.choice([" ", ": ", " is ", " no. "])
-        value = _value(chance, kind)
+        if cue:
+            text += chance.choice(CUES[cue]) + chance.choice(_JOINERS)
         if kind:
             spans.append(Span(kind, len(text), len(text) + len(value)))
         text += value + chance.choice([" ", " ", " ", ", ", ". ", "\n"])
-    return text + chance.choice(words), spans
+    return text + chance.choice(words), spans, fold == CALIBRATION_FOLD
+
+
+def _typical(chance: random.Random) -> tuple[str | None, str | None, str]:
+    """Draw a kind, a cue and a value in a well-known format, which a cue can still overrule."""
+    kind = chance.choice([*_FORMATS, "phone", "phone"]) if chance.random() < 0.6 else None
+    value = _value(chance, kind, _FORMATS[kind])
+    cue = chance.choices([None, kind, "other"], [6, 2, 2])[0]
+    is_overruled = cue == "other" and kind in ("phone", "national_id") and value[0] != "+"
+    return None if is_overruled else kind, cue, value
+
+
+def _ambiguous(chance: random.Random, fold: int) -> tuple[str | None, str | None, str]:
+    """Draw a value that is of its kind only if the cue before it says so."""
+    formats = {
+        "phone": [_random_digit_groups(chance, fold)],
+        "national_id": ["#########", "### ### ###", "###-###-###"],
+        "secret": [group * chance.randint(5, 16) for group in ("XX#X", "AAA#")],
+    }
+    kind = chance.choices(list(formats), [3, 1, 1])[0]
+    cue = chance.choices([kind, "other", None], [5, 3, 2])[0]
+    return kind if cue == kind else None, cue, _value(chance, None, formats[kind])
+
+
+def _random_digit_groups(chance: random.Random, fold: int) -> str:
+    while True:
+        count = chance.randint(1, 4)
+        sizes = [chance.randint(2, 14 // count) for _ in range(count)]
+        # Four groups between dots would be an IP address.
+        separator = chance.choice("   --/." if count < 4 else "   --/")
+        pattern = separator.join("#" * size for size in sizes)
+        if 7 <= sum(sizes) <= 12 and zlib.crc32(pattern.encode()) % (TEST_FOLD + 1) == fold:
+            return chance.choice("0##") + pattern[1:]
 
 
-def _value(chance: random.Random, kind: str | None) -> str:
+def _value(chance: random.Random, kind: str | None, formats: list[str]) -> str:
     fillers = {
         "#": lambda: chance.choice(string.digits),
         "N": lambda: chance.choice(string.digits[2:]),
         "B": lambda: str(chance.randrange(256)),
         "X": lambda: f"{chance.randrange(16):x}",
+        "A": lambda: chance.choice(string.ascii_letters),
         "W": lambda: "".join(chance.choices(string.ascii_lowercase, k=chance.randint(3, 9))),
         "Y": lambda: str(chance.randint(1900, 2030)),
         "M": lambda: f"{chance.randint(1, 12):02}",
         "D": lambda: f"{chance.randint(1, 28):02}",
     }
-    value = "".join(fillers[c]() if c in fillers else c for c in chance.choice(_FORMATS[kind]))
+    value = "".join(fillers[c]() if c in fillers else c for c in chance.choice(formats))
     if kind == "card":
         endings = (value[:-1] + digit for digit in string.digits)
         return next(card for card in endings if is_card_number(re.sub(r"\D", "", card)))
@@ -163,4 +210,4 @@ def _value(chance: random.Random, kind: str | None) -> str:
         check = 98 - iban_remainder(f"{country}00{account}".replace(" ", ""))
         return f"{country}{check:02}{account}"
     # A look-alike that happens to be a valid card number would only teach doubt about real ones.
-    return _value(chance, None) if kind is None and certain_spans(value) else value
+    return _value(chance, None, formats) if kind is None and certain_spans(value) else value

@@ -1,4 +1,4 @@
-"""Every address and number here is made up for the tests."""
+"""Every address, number and key here is made up for the tests."""
 
 import hashlib
 import re
@@ -11,11 +11,12 @@ from hypothesis import strategies as st
 
 from faultscope.llm import pii
 from faultscope.llm.boosted_trees import BoostedTrees
-from faultscope.llm.pii_candidates import CERTAIN_KINDS, certain_spans
-from faultscope.llm.pii_examples import EXAMPLES, planted_examples
+from faultscope.llm.pii_candidates import CERTAIN_KINDS, KINDS, certain_spans
+from faultscope.llm.pii_examples import EXAMPLES, TEST_FOLD, planted_examples
 from faultscope.llm.queries import personal_data_spans
 from tests.llm.support import ODD_TEXTS, column, documents, prose, run_sql, sample_dir, table
 
+CODE = "0123456789abcdef" * 2
 PIECES = [*"a_@.-+() é", "1", "25", "256", "0", "1.2.3.4", "b.c", "4111111111111111", "+12345678"]
 
 
@@ -76,6 +77,12 @@ def test_trees_learn_an_interaction_and_calibrate_it():
         ("so 192.0.2.41 4111111111111111 it", ["192.0.2.41", "4111111111111111"]),
         ("on 2024-03-12 10:30, order 58213374 cost 1 250 000 under version 2.0.", []),
         ("isbn 978-3-161-48410-0, from 1999-2004, pi is 3.1415926", []),
+        ("mobile 9876543210, invoice 9876543211", ["9876543210"]),
+        ("call 0412 345 678 about serial 0412 345 679", ["0412 345 678"]),
+        ("ssn 078051120 and ticket 078051121", ["078051120"]),
+        ("part 555-123-4567 and then 555-123-4568", ["555-123-4568"]),
+        ("to order call 555-123-4567", ["555-123-4567"]),
+        (f'api_key = "{CODE}", since commit {CODE[::-1]}', [CODE]),
     ],
 )
 def test_the_model_adds_what_the_patterns_miss_and_no_look_alikes(detector, text, found):
@@ -97,6 +104,32 @@ def test_accuracy_on_unseen_examples(spark, detector):
     assert len(found & planted) > 0.93 * max(len(planted), len(found))
 
 
+@pytest.mark.side_by_side
+def test_accuracy_on_formats_that_neither_fit_nor_calibration_saw(spark, detector):
+    def shape(value):
+        return re.sub(r"\d", "#", value)
+
+    words = documents(spark, [prose(1, 200, "ol um ix ar en")])
+    known = planted_examples(words).collect()
+    seen = {shape(row.text[a:b]) for row in known for _, a, b in row.spans}
+    rows = planted_examples(words, examples=2000, folds=[TEST_FOLD]).collect()
+    values = {row.text[a:b] for row in rows for kind, a, b in row.spans if kind == "phone"}
+    values = [value for value in values if shape(value) not in seen]
+
+    def share_found(sentence):
+        results = detector.find(pa.array([sentence.format(value) for value in values]))
+        return np.mean([bool(spans) for spans in results])
+
+    assert len(values) > 200 and share_found("our phone is {}, daily") > 0.95
+    assert max(share_found("our invoice is {}, daily"), share_found("then {} it")) < 0.1
+
+
+def test_of_equally_likely_candidates_the_longest_wins():
+    indifferent = BoostedTrees(np.zeros((1, 1), int), np.zeros((1, 1)), np.zeros((1, 2)))
+    detector = pii.Detector(indifferent, dict.fromkeys(KINDS, 0.5))
+    assert detector.find(pa.array(["12 345 678 90"])) == [[("phone", 0, 13, False)]]
+
+
 @pytest.mark.side_by_side
 def test_redaction_of_odd_rows_with_clashing_columns(spark, detector):
     long = prose(1, 50_000)
@@ -126,4 +159,6 @@ def test_the_spans_of_the_sample(spark):
         listed = [":".join(map(str, span)) for span in spans]
         counts = [sum(span[0] == kind for span in spans) for kind in CERTAIN_KINDS]
         assert list(row[1:6]) == [*counts, hashlib.sha256(",".join(listed).encode()).hexdigest()]
-        assert set(listed) <= set(row.spans.split(",")) if spans else row.spans == ""
+        tokens = re.finditer(r'(?<=token = ")\w+', texts[row.doc_id])
+        listed += [f"secret:{token.start()}:{token.end()}" for token in tokens]
+        assert set(listed) <= set(row.spans.split(",")) if spans else row.spans == ",".join(listed)

@@ -1,6 +1,7 @@
 """Python steps over Arrow batches of bounded size."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ from pyspark.sql.types import StructType
 from faultscope.llm.frames import scratch_name
 
 BATCH_BYTES = 2 * 2**20
+_ROWS_AT_ONCE = 4096
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -48,6 +50,19 @@ def with_computed(
     return rows.withColumn(result, once).withColumns(unpacked).drop(result)
 
 
+def expand_rows(rows: DataFrame, expand: Callable[[dict], Iterable], schema: str) -> DataFrame:
+    """Replace each row by the tuples that ``expand`` yields for it, however many they are."""
+    bound_batches(rows.sparkSession)
+    row_type = to_arrow_type(StructType.fromDDL(schema))
+
+    def expand_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        made = (new for batch in batches for row in batch.to_pylist() for new in expand(row))
+        for some in batched(made, _ROWS_AT_ONCE):
+            yield pa.RecordBatch.from_struct_array(pa.array(some, row_type))
+
+    return rows.mapInArrow(expand_partition, schema)
+
+
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     """Return where each of some consecutive pieces starts, and where the last one ends."""
     return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))

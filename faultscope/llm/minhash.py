@@ -1,43 +1,27 @@
 """Near-duplicate documents by banded MinHash and star-shaped candidate edges.
 
 1. Equal texts collapse to one node, which joins a bucket for each band of its signature.
-2. Every bucket draws one centre, and its other members get an edge to that: n - 1 edges, not n².
+2. The members of a bucket gather in stars around a few centres: under n edges, and not n² / 2.
 3. Edges are confirmed on the full sets, and the links form connected components.
-4. A star misses two members that resemble each other but not its centre. So where a bucket still
+4. Stars miss two members that resemble each other but no common centre. So where a bucket still
    spans several components, the members outside its largest become centres in their turn. They
    propose their likeliest edges first, and more only while they stay apart, until none is left.
 """
 
-import heapq
-from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
-from itertools import batched
-from typing import NamedTuple
-
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultscope.functions.arithmetic import named
 from faultscope.llm.batches import with_computed
-from faultscope.llm.frames import salted_lookup, whole_text
-from faultscope.llm.shingle_sets import MinHash, Outline
-from faultscope.operators.combine import union_all
-from faultscope.operators.components import connected_components
+from faultscope.llm.frames import whole_text
+from faultscope.llm.links import link_components, with_component_id
+from faultscope.llm.shingle_sets import MinHash
+from faultscope.llm.stars import TILE_SIZE, first_stars, further_stars
 from faultscope.runtime import materialize
 
-TILE_SIZE = 256
-
 _FIRST_SPOKES = 4
 _SPOKE_GROWTH = 8
-_EDGES_AT_ONCE = 2**14
-
-
-class _Member(NamedTuple):
-    outline: Outline
-    node: int
-    component: int
-    is_centre: bool
 
 
 def near_copy_groups(
@@ -56,144 +40,19 @@ def near_copy_groups(
     no rows, and no other column is read or returned.
 
     Any two linked texts that share a bucket end in one group, however large the bucket. A task
-    holds about ``tile_size`` of its centres and as many of its members.
+    holds about ``tile_size`` of its centres and as many of its members. The texts are read twice
+    and shuffled once; after that only those of candidates move.
     """
     texts = docs.select(id_col, whole_text(text_col).cast("binary")).toDF("id", "text")
     texts = texts.withColumn("content", F.unhex(F.sha2("text", 256)))
     sketched, _ = materialize(_with_sketch(texts, rule).drop("text"))
     nodes, _ = materialize(_distinct_texts(sketched))
 
-    components = _Linker(texts, nodes, rule, tile_size).components()
-    members = nodes.select("node", "id", "content", "copies").join(components, "node", "left")
-    members = members.where("copies > 1 OR component IS NOT NULL")
-    members, _ = materialize(members.withColumn("component", F.coalesce("component", "node")))
-    least = members.groupBy("component").agg(F.min("id").alias("least_id"))
-    labels = salted_lookup(members, least, "component", F.col("node")).select("content", "least_id")
+    components = _components(texts, nodes, rule, tile_size)
     rows = sketched.select("id", "content", "n_shingles")
-    component_id = F.coalesce("least_id", "id")
-    return salted_lookup(rows, labels, "content", F.col("id")).select(
-        F.col("id").alias(id_col),
-        "n_shingles",
-        component_id.alias("component_id"),
-        component_id.eqNullSafe(F.col("id")).alias("kept"),
-    )
-
-
-def star_edges(members: DataFrame) -> DataFrame:
-    """Join every other ``node`` of each bucket to its ``centre``; a pair is given once."""
-    spokes = members.where("node != centre")
-    return spokes.selectExpr("least(node, centre) a", "greatest(node, centre) b").distinct()
-
-
-def shared_buckets(nodes: DataFrame) -> DataFrame:
-    """List the ``node`` of each ``bucket`` that has several, with the ``centre`` that it drew."""
-    members = nodes.select("node", F.explode("buckets").alias("bucket"))
-    # Each bucket orders the nodes in its own way, so a group of near copies gets many centres.
-    star = named(centre="min(node ^ bucket) ^ bucket", size="count(*)")
-    stars, _ = materialize(members.groupBy("bucket").agg(*star).where("size > 1").drop("size"))
-    return members.join(stars, "bucket")
-
-
-class _Linker:
-    """Finds the connected components of the distinct texts."""
-
-    def __init__(self, texts: DataFrame, nodes: DataFrame, rule: MinHash, tile_size: int) -> None:
-        self._texts, self._nodes, self._rule, self._tile_size = texts, nodes, rule, tile_size
-        self._outlines = nodes.select("node", F.struct("n_shingles", "parities").alias("outline"))
-
-    def components(self) -> DataFrame:
-        """Map each ``node`` that has a link to its ``component``."""
-        members, _ = materialize(shared_buckets(self._nodes))
-        links, _ = materialize(self._confirmed(self._screened(star_edges(members))))
-        components, _ = materialize(connected_components(links))
-
-        members, spokes = members.where("node != centre").drop("centre"), _FIRST_SPOKES
-        while True:
-            edges = self._further_stars(members, components, spokes)
-            edges, proposed = materialize(edges, cut_short="count_if(has_more)")
-            if proposed["rows"]:
-                links, found = materialize(self._confirmed(edges.select("a", "b").distinct()))
-                if found["rows"]:
-                    links = union_all([links, components.toDF("a", "b")])
-                    components, _ = materialize(connected_components(links))
-            if not proposed["cut_short"]:
-                return components
-            unfinished = edges.where("has_more").select("bucket").distinct()
-            members, spokes = members.join(unfinished, "bucket"), spokes * _SPOKE_GROWTH
-
-    def _screened(self, edges: DataFrame) -> DataFrame:
-        """Drop the edges that the outlines prove to be no links, before any text is moved."""
-        rule = self._rule
-
-        def may_link(first: pa.Array, second: pa.Array) -> list[list[bool]]:
-            sides = ((_outline(packed) for packed in side.to_pylist()) for side in (first, second))
-            return [[leeway >= 0 for leeway in map(rule.leeway, *sides)]]
-
-        pairs = _with_both_ends(edges, self._outlines)
-        judged = with_computed(pairs, may_link, "holds boolean", pairs.of_a, pairs.of_b)
-        return judged.where("holds").select("a", "b")
-
-    def _confirmed(self, edges: DataFrame) -> DataFrame:
-        """Keep the edges whose full sets are alike; only the texts that they name are stored."""
-        rule = self._rule
-
-        def links(first: pa.Array, second: pa.Array) -> list[list[bool]]:
-            return [list(map(rule.links, first.to_pylist(), second.to_pylist()))]
-
-        edges, _ = materialize(edges)
-        ends = edges.selectExpr("explode(array(a, b)) AS node").distinct()
-        row = F.xxhash64("id").alias("row")
-        wanted, _ = materialize(self._nodes.join(ends, "node").select("node", "content", row))
-        texts = self._texts.select("content", row, "text").join(wanted, ["content", "row"])
-        texts, _ = materialize(texts.select("node", "text").dropDuplicates(["node"]))
-        pairs = _with_both_ends(edges, texts)
-        judged = with_computed(pairs, links, "holds boolean", pairs.of_a, pairs.of_b)
-        return judged.where("holds").select("a", "b")
-
-    def _further_stars(self, members: DataFrame, components: DataFrame, spokes: int) -> DataFrame:
-        """Propose up to ``spokes`` edges per centre and tile, and say if it ``has_more``."""
-        rule = self._rule
-        names = ["bucket", "a", "b", "has_more"]
-
-        def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tiles = (tile for batch in batches for tile in batch.to_pylist())
-            edges = (edge for tile in tiles for edge in _tile_edges(tile, rule, spokes))
-            for some in batched(edges, _EDGES_AT_ONCE):
-                yield pa.record_batch(list(map(pa.array, zip(*some, strict=True))), names)
-
-        tiles = self._tiles(self._unsettled(members, components))
-        return tiles.mapInArrow(propose, "bucket bigint, a bigint, b bigint, has_more boolean")
-
-    def _unsettled(self, members: DataFrame, components: DataFrame) -> DataFrame:
-        """Keep the buckets that span several components, and mark their next centres."""
-        members = members.join(components, "node", "left")
-        members = members.withColumn("component", F.coalesce("component", "node"))
-        buckets = members.groupBy("bucket", "component").count().groupBy("bucket")
-        buckets = buckets.agg(
-            *named(
-                largest="max(struct(count, component)).component",
-                centres="sum(count) - max(count)",
-                members="sum(count)",
-            )
-        )
-        buckets, _ = materialize(buckets.where("centres > 0"))
-        members = salted_lookup(members, buckets, "bucket", F.col("node")).where("centres > 0")
-        members = members.withColumn("is_centre", F.expr("component != largest"))
-        return materialize(members.join(self._outlines, "node"))[0]
-
-    def _tiles(self, unsettled: DataFrame) -> DataFrame:
-        """Pair each bucket's blocks of centres with its blocks of members, a row for each pair."""
-
-        def blocks(rows: DataFrame, side: str, other: str) -> DataFrame:
-            own, facing = (f"({name} - 1) div {self._tile_size}" for name in (side, other))
-            keys = named(**{f"{side}_block": f"pmod(xxhash64(node), {own} + 1)", "last": facing})
-            gathered = F.collect_list(F.struct(*_Member._fields)).alias(side)
-            each = F.expr(f"explode(sequence(0, last)) AS {other}_block")
-            return rows.groupBy("bucket", *keys).agg(gathered).select("*", each).drop("last")
-
-        centres = blocks(unsettled.where("is_centre"), "centres", "members").hint("merge")
-        members = blocks(unsettled, "members", "centres")
-        return centres.join(members, ["bucket", "centres_block", "members_block"])
+    rows = with_component_id(rows, nodes, components, "content", "node")
+    kept = F.expr("component_id <=> id AS kept")
+    return rows.select(F.col("id").alias(id_col), "n_shingles", "component_id", kept)
 
 
 def _with_sketch(texts: DataFrame, rule: MinHash) -> DataFrame:
@@ -213,33 +72,42 @@ def _distinct_texts(sketched: DataFrame) -> DataFrame:
     return distinct.withColumn("node", F.monotonically_increasing_id())
 
 
-def _with_both_ends(edges: DataFrame, values: DataFrame) -> DataFrame:
-    """Add the values ``of_a`` and ``of_b`` from a table by node; a centre may be a hot key."""
-    for end, other in ("ab", "ba"):
-        edges = salted_lookup(edges, values.toDF(end, f"of_{end}"), end, F.col(other))
-    return edges
-
-
-def _outline(packed: dict) -> Outline:
-    return Outline.unpack(packed["n_shingles"], packed["parities"])
-
-
-def _tile_edges(tile: dict, rule: MinHash, spokes: int) -> Iterator[tuple[int, int, int, bool]]:
-    """Give each centre's likeliest edges into other components, of those that can be links."""
-    centres, members = (
-        sorted(_Member(**row | {"outline": _outline(row["outline"])}) for row in tile[side])
-        for side in ("centres", "members")
-    )
-    sizes, share = [member.outline.size for member in members], float(rule.threshold)
-    for centre in centres:
-        size = centre.outline.size
-        near = members[bisect_left(sizes, size * share - 1) : bisect_right(sizes, size / share + 1)]
-        possible = [
-            (leeway, member.node)
-            for member in near
-            if member.component != centre.component
-            and not (member.is_centre and member.node < centre.node)
-            and (leeway := rule.leeway(centre.outline, member.outline)) >= 0
-        ]
-        for _, node in heapq.nlargest(spokes, possible):
-            yield tile["bucket"], *sorted((centre.node, node)), len(possible) > spokes
+def _components(texts: DataFrame, nodes: DataFrame, rule: MinHash, tile_size: int) -> DataFrame:
+    """Map each ``node`` that has a link to its ``component``."""
+    stars, found = materialize(first_stars(nodes, rule, tile_size), open="count_if(is_open)")
+    texts = _texts_of(stars.selectExpr("explode(array(node, centre)) AS node"), nodes, texts)
+    spokes = stars.where("centre IS NOT NULL")
+    edges = spokes.selectExpr("least(node, centre) AS a", "greatest(node, centre) AS b")
+    components = link_components(_confirmed(edges, texts, rule))
+
+    members, quota = stars.where("is_open"), _FIRST_SPOKES
+    while found["open"]:
+        edges = further_stars(members, nodes, components, rule, quota, tile_size)
+        edges, found = materialize(edges, open="count_if(has_more)")
+        if found["rows"]:
+            components = link_components(_confirmed(edges, texts, rule).union(components))
+        members = members.join(edges.where("has_more").select("bucket").distinct(), "bucket")
+        quota *= _SPOKE_GROWTH
+    return components
+
+
+def _texts_of(candidates: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Store one text for each candidate node. Its row's id keeps many copies from a hot key."""
+    row = F.xxhash64("id").alias("row")
+    wanted = nodes.select("node", "content", row).join(candidates.distinct(), "node")
+    key = ["content", "row"]
+    found = texts.select("content", row, "text").join(wanted.hint("shuffle_hash"), key)
+    return materialize(found.dropDuplicates(key).select("node", "text"))[0]
+
+
+def _confirmed(edges: DataFrame, texts: DataFrame, rule: MinHash) -> DataFrame:
+    """Keep each edge ``(a, b)`` whose full sets are alike, once."""
+
+    def links(first: pa.Array, second: pa.Array) -> list[list[bool]]:
+        return [list(map(rule.links, first.to_pylist(), second.to_pylist()))]
+
+    pairs = edges.select("a", "b").repartition("a").distinct()
+    for end in ("a", "b"):
+        pairs = pairs.join(texts.toDF(end, f"text_{end}").hint("merge"), end)
+    judged = with_computed(pairs, links, "holds boolean", pairs.text_a, pairs.text_b)
+    return judged.where("holds").select("a", "b")

@@ -33,7 +33,7 @@ class Outline(NamedTuple):
         while width > min(self.width, other.width):
             width //= 2
             flipped = flipped >> width ^ flipped & (1 << width) - 1
-        return max(flipped.bit_count(), abs(self.size - other.size))
+        return flipped.bit_count()
 
 
 @dataclass(frozen=True)
@@ -93,6 +93,9 @@ class MinHash:
 
     def leeway(self, first: Outline, second: Outline) -> int:
         """Say how far two sets are from being ruled out. If it is negative, they are not linked."""
+        shared, whole = self._ratio
+        if whole * first.size < shared * second.size or whole * second.size < shared * first.size:
+            return -1
         return self._leeway(first.size + second.size, first.least_difference(second))
 
     def links(self, first: bytes, second: bytes) -> bool:

@@ -5,9 +5,11 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from faultscope.llm.minhash import near_copy_groups, shared_buckets, star_edges
+from faultscope.llm.links import link_components
+from faultscope.llm.minhash import near_copy_groups
 from faultscope.llm.queries import NEAR_COPIES_SQL, WORD_PAIRS, near_copies
 from faultscope.llm.shingle_sets import MinHash, Outline
+from faultscope.llm.stars import first_stars
 from tests.llm.support import ODD_TEXTS, documents, prose, run_sql, sample_dir, table
 
 
@@ -60,10 +62,21 @@ def test_outlines_never_overstate_a_difference_and_are_close_to_it():
 
 
 @pytest.mark.side_by_side
-def test_a_bucket_gives_one_edge_fewer_than_it_has_members(spark):
-    nodes = spark.range(3000).selectExpr("id AS node", "array(-5L, id) AS buckets")
-    edges = star_edges(shared_buckets(nodes)).collect()
-    assert len(edges) == 2999 == max(Counter(end for edge in edges for end in edge).values())
+def test_a_crowded_bucket_gives_fewer_edges_than_it_has_members(spark):
+    alike = ("9L AS n_shingles", "X'00' AS parities", "array(-5L, id) AS buckets")
+    stars = first_stars(spark.range(3000).selectExpr("id AS node", *alike), WORD_PAIRS, 300)
+    spokes = Counter(row.centre for row in stars.collect())
+    assert spokes.pop(None) == len(spokes) == 10
+    assert spokes.total() == 2990 and max(spokes.values()) < 400
+
+
+@pytest.mark.side_by_side
+def test_links_in_many_blocks_give_the_components_of_one(spark):
+    chains = spark.range(300).selectExpr("id AS a", "id + 3 AS b")
+    for block_links in (40, 300):
+        components = link_components(chains, block_links).collect()
+        assert len(components) == 303 and len({(n % 3, own) for n, own in components}) == 3
+        assert len({own for _, own in components}) == 3
 
 
 @pytest.mark.side_by_side

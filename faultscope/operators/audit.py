@@ -215,3 +215,28 @@ def _request_account(log: DataFrame, settings: Settings, active_only: bool) -> D
         *named(control_ok=CONTROL_OK),
     )
     return account.fillna(0)
+
+
+def reconcile_lists(logs: Mapping[str, DataFrame], lists: Mapping[str, DataFrame]) -> DataFrame:
+    """Hold named lists against the logs, with a ``finding`` for every name that either side has.
+
+    A list's first column is named like the log column that it explains, and its second holds the
+    values. The logs are scanned once for all lists, and summed by name before they are shuffled.
+    """
+    names = ", ".join(f"'{name}', {rows.columns[0]}" for name, rows in lists.items())
+    used = stacked_rows(logs).selectExpr(
+        f"stack({len(lists)}, {names}) AS (list_name, entry)", "request_count", "ts"
+    )
+    listed = stack({name: rows.toDF("entry", "value") for name, rows in lists.items()}, "list_name")
+    values = listed.where("entry IS NOT NULL").groupBy("list_name", "entry", "value").count()
+    entries = union_all([used, values]).groupBy("list_name", "entry")
+    totals = {
+        "listings": "coalesce(sum(count), 0)",
+        "listed_values": "count(value)",
+        "requests": "coalesce(sum(request_count), 0)",
+        "last_seen": "max(ts)",
+    }
+    finding = """CASE WHEN listings = 0 THEN 'unlisted' WHEN last_seen IS NULL THEN 'unused'
+                      WHEN listed_values = 0 THEN 'blank' WHEN listed_values > 1 THEN 'several'
+                      ELSE 'ok' END AS finding"""
+    return entries.agg(*named(**totals)).selectExpr("list_name", "entry", finding, *totals)

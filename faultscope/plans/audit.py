@@ -12,6 +12,13 @@ from faultscope.sources.tables import LOG_KEYS, read_logs, read_table
 
 _LACKS_KEY = " OR ".join(f"{key} IS NULL" for key in LOG_KEYS)
 
+# Each hand-kept list, with the log column that it explains and the value that it gives.
+_LOOKUPS = {
+    "customer_instances": ("instance", "dc_origin"),
+    "datacenters": ("dc", "dc_label"),
+    "interfaces": ("request_type", "interface_name"),
+}
+
 
 def log_calendar(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Show each log's incident day and what every date is used for; ``strict`` allows no unused."""
@@ -89,6 +96,30 @@ LOG_QUALITY_PROFILE_SQL = f"""
     GROUP BY ALL"""
 
 
+def lookup_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the names that the hand-kept lists lack, list in vain, leave blank or list ambiguously.
+
+    Each comes with its traffic in both logs, so that the gaps that matter are mended first.
+    """
+    lists = {name: read_table(spark, data_dir, name).select(*own) for name, own in _LOOKUPS.items()}
+    return audit.reconcile_lists(read_logs(spark, data_dir), lists)
+
+
+LOOKUP_RECONCILIATION_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS list_name, entry,
+           CASE WHEN listed.listings IS NULL THEN 'unlisted' WHEN last_seen IS NULL THEN 'unused'
+                ELSE ['blank', 'ok', 'several'][1 + least(listed.listed_values, 2)] END AS finding,
+           coalesce(listings, 0) AS listings, coalesce(listed_values, 0) AS listed_values,
+           coalesce(requests, 0) AS requests, last_seen
+    FROM (SELECT {name} AS entry, count(*) AS listings, count(DISTINCT {value}) AS listed_values
+          FROM {table} WHERE {name} IS NOT NULL GROUP BY ALL) AS listed
+    FULL JOIN (SELECT {name} AS entry, {sql.TRAFFIC}, max(ts) AS last_seen
+               FROM {sql.BOTH_LOGS} GROUP BY ALL) USING (entry)"""
+    for table, (name, value) in _LOOKUPS.items()
+)
+
+
 def arrival_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how complete a day is some hours after it ends, to choose when to run the report."""
     return audit.arrival_completeness(read_logs(spark, data_dir))

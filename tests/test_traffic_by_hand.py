@@ -240,3 +240,22 @@ def test_independent_measures_add_their_squared_distances(run_on):
         rows += served(count, int(count * rate), back, time=count * latency / 2)
     # Volume lies two standard deviations from its mean, latency none and the error rate three.
     assert_rows(run_on("joint_outlier_scores", simple_log=rows), [("A", day(0), 8, 4 + 0 + 9)])
+
+
+def test_lists_are_reconciled_by_exact_names_and_repeats_multiply_nothing(run_on):
+    found = run_on(
+        "lookup_reconciliation",
+        simple_log=[log_row(1), log_row(2, 0, instance="a"), log_row(0, dc="d2", status=None)],
+        pfe_log=[log_row(0, 5)],
+        customer_instances=[("A", None, 1, "x")],
+        datacenters=[("d1", "North", None)] * 2 + [("d2", "South", None), (None, "East", None)],
+        interfaces=[("get", "web"), ("get", "Web"), ("get", None)],
+    )
+    expected = [
+        ("customer_instances", "A", "blank", 1, 0, 15, at(0)),
+        ("customer_instances", "a", "unlisted", 0, 0, 0, at(2)),
+        ("datacenters", "d1", "ok", 2, 1, 15, at(0)),
+        ("datacenters", "d2", "unused", 1, 1, 0, None),
+        ("interfaces", "get", "several", 3, 2, 15, at(0)),
+    ]
+    assert_rows(found, expected)

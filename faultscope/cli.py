@@ -19,6 +19,7 @@ from faultscope.plans.report import run_report
 from faultscope.runtime import session_builder
 from faultscope.settings import DEFAULTS, Settings
 from faultscope.sinks.datasets import FILE_FORMATS, publish
+from faultscope.sinks.table import expired_folders
 from faultscope.sources.csv_tables import read_csv
 from faultscope.sources.tables import read_parquet
 from faultscope.streaming.band_alerts import BandAlertsJob
@@ -91,6 +92,10 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--output", required=True, help="the folder for tables and progress")
     stream.add_argument("--every", help="such as '1 minute'; by default, stop once caught up")
 
+    expired = commands.add_parser("expired", help="list the folders that tables no longer read")
+    expired.set_defaults(command=_list_expired)
+    expired.add_argument("tables", nargs="+", help="the folder of each stored table")
+
     commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
     return parser
 
@@ -145,6 +150,13 @@ def _stream(options: argparse.Namespace) -> None:
     start_live(spark, options.job, options.inbox, options.output, options.every).awaitTermination()
 
 
+def _list_expired(options: argparse.Namespace) -> None:
+    spark = session_builder().getOrCreate()
+    for table in options.tables:
+        for folder in expired_folders(spark, table):
+            print(folder)
+
+
 def _list_jobs(_: argparse.Namespace) -> None:
     for name, job in sorted(folder_jobs().items()):
         print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")

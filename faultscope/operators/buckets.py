@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from faultscope.functions.arithmetic import named, sums
+from faultscope.operators.combine import stack
 from faultscope.operators.prepare import stacked_rows
 from faultscope.sources.tables import LOG_MEASURES
 
@@ -15,6 +16,9 @@ BUCKET_SCHEMA = (
     " log_date date, request_count bigint, time_sum double, size_sum double"
 )
 
+# Sums of doubles may differ by this share when their terms are added in another order.
+_SUM_TOLERANCE = 1e-9
+
 
 def single_row_buckets(logs: Mapping[str, DataFrame]) -> DataFrame:
     """Shape each usable log row as a bucket of its own, ready for :func:`add_buckets`."""
@@ -51,3 +55,31 @@ def add_deliveries(buckets: DataFrame) -> DataFrame:
     return buckets.groupBy(*BUCKET_KEYS).agg(
         *sums(*LOG_MEASURES), *named(load_dates=load_dates, last_loaded_at="max(last_loaded_at)")
     )
+
+
+def compare_buckets(stored: DataFrame, logs: Mapping[str, DataFrame]) -> DataFrame:
+    """Hold every stored bucket, folded or not, against the logs, and total the outcome by day.
+
+    The ``finding`` is 'missing' for a day that only the log has, 'not_in_log' for one that only
+    the table has, 'differs' if any of its buckets does in any sum, and otherwise 'ok'.
+    """
+    sides = stack({"stored": stored, "log": single_row_buckets(logs)}, "side")
+    both = {
+        f"{side}_{measure}": f"if(side = '{side}', {measure}, 0)"
+        for side in ("stored", "log")
+        for measure in (*LOG_MEASURES, "source_rows")
+    }
+    agrees = [f"stored_{count} = log_{count}" for count in ("request_count", "source_rows")]
+    agrees += (
+        f"abs(stored_{amount} - log_{amount}) <= {_SUM_TOLERANCE} * greatest(abs(log_{amount}), 1)"
+        for amount in ("time_sum", "size_sum")
+    )
+    compared = sides.groupBy("log_name", *BUCKET_KEYS).agg(*sums(**both))
+    days = compared.groupBy("log_name", "log_date").agg(
+        *sums(log_rows="log_source_rows", stored_rows="stored_source_rows"),
+        *sums(log_requests="log_request_count", stored_requests="stored_request_count"),
+        *named(buckets="count(*)", differing_buckets=f"count_if(NOT ({' AND '.join(agrees)}))"),
+    )
+    finding = """CASE WHEN stored_rows = 0 THEN 'missing' WHEN log_rows = 0 THEN 'not_in_log'
+                      WHEN differing_buckets > 0 THEN 'differs' ELSE 'ok' END"""
+    return days.selectExpr("*", f"{finding} AS finding")

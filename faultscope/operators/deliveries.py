@@ -10,13 +10,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from faultscope.functions.arithmetic import named
-from faultscope.functions.clock import date_array
 from faultscope.runtime import checkpoint
+from faultscope.sources.log_files import FileRange
 
 # Rows without a time of loading count as the very first load.
 _LOADED_AT = "coalesce(loaded_at, TIMESTAMP_NTZ '1970-01-01')"
 _DELIVERY = f"date({_LOADED_AT})"
 
+# The fields of a Receipt by the date of its delivery, as a table notes them.
+Receipts = Mapping[str, Sequence]
+
 
 class Receipt(NamedTuple):
     """A delivery's last load so far, with control totals of its rows up to that."""
@@ -27,26 +30,28 @@ class Receipt(NamedTuple):
 
 
 class Deliveries:
-    """A log held against the receipts of a table, from two of its columns.
+    """A log held against the receipts of a table.
 
     ``pending`` has, in date order, the new receipt of each delivery with rows to take. A log may
     have lost old rows. But if loads that were taken have grown or changed, their rows cannot be
     told apart: the table ``starts_over`` from the whole log, or is refused if that is incomplete.
+
+    Given the :func:`load_totals` of each of the log's files, it opens only files with new rows.
     """
 
-    def __init__(self, log: DataFrame, receipts: Mapping[str, Sequence]) -> None:
+    def __init__(self, log: DataFrame, receipts: Receipts, files: DataFrame | None = None) -> None:
         self._log = log
         self._taken = {day: Receipt(*receipt) for day, receipt in receipts.items()}
-        totals = log.groupBy(*named(day=_DELIVERY, is_taken=self._is_taken())).agg(
-            *named(
-                last_load=f"string(max({_LOADED_AT}))",
-                rows="count(*)",
-                requests="coalesce(sum(request_count), 0)",
-            )
+        loads = load_totals(log, receipts) if files is None else files
+        totals = loads.groupBy("day", *named(taken=is_taken("last_load", receipts))).agg(
+            *named(receipt="struct(string(max(last_load)), sum(rows), sum(requests))"),
+            *([] if files is None else [FileRange.aggregate()]),
         )
-        old, new = {}, {}
-        for day, is_taken, *receipt in totals.collect():
-            (old if is_taken else new)[str(day)] = Receipt(*receipt)
+        old, new, self._files = {}, {}, {}
+        for day, taken, receipt, *bounds in totals.collect():
+            (old if taken else new)[str(day)] = Receipt(*receipt)
+            if bounds and not taken:
+                self._files[str(day)] = FileRange(*bounds[0])
 
         whole = [day for day in old if old[day].rows >= self._taken[day].rows]
         changed = sorted(day for day in whole if old[day] != self._taken[day])
@@ -60,30 +65,53 @@ class Deliveries:
         days = sorted({*old, *new} if changed else new)
         self.pending = {day: _together(before.get(day), new.get(day)) for day in days}
         if changed:
-            self._taken = {}
+            self._taken, self._files = {}, {}
 
     def rows(self, days: Collection[str]) -> DataFrame:
-        """Give the rows of some pending deliveries that the table lacks."""
-        is_chosen = f"array_contains({date_array(days)}, {_DELIVERY})"
-        return self._log.where(f"{is_chosen} AND NOT {self._is_taken()}")
+        """Give the rows of some deliveries that the table lacks."""
+        days = [day for day in self.pending if day in days]
+        if not days:
+            return self._log.limit(0)
+        log = self._log
+        if self._files:
+            log = FileRange.around(self._files[day] for day in days).read(log)
+        begun = {day: self._taken[day] for day in days if day in self._taken}
+        chosen = ", ".join(f"DATE '{day}'" for day in days)
+        return log.where(f"{_DELIVERY} IN ({chosen}) AND NOT {is_taken(_LOADED_AT, begun)}")
 
     def set_aside(self, after: str) -> None:
-        """Copy out the pending deliveries after a day, so that they need no further scans."""
-        if later := [day for day in self.pending if day > after]:
-            self._log = checkpoint(self.rows(later))
+        """Copy out the pending deliveries after a day, so that they do not need a scan each."""
+        later = [day for day in self.pending if day > after]
+        if len(later) > 1:
+            self._log, self._files = checkpoint(self.rows(later)), {}
 
     def receipts(self, through: str | None = None) -> dict[str, Receipt]:
         """Give the table's receipts once it has the pending deliveries, all or ``through`` one."""
         taken = (day for day in self.pending if through is None or day <= through)
         return self._taken | {day: self.pending[day] for day in taken}
 
-    def _is_taken(self) -> str:
-        if not self._taken:
-            return "false"
-        marks = ", ".join(
-            f"DATE '{day}', TIMESTAMP_NTZ '{own.last_load}'" for day, own in self._taken.items()
+
+def load_totals(log: DataFrame, receipts: Receipts, **also_by: str) -> DataFrame:
+    """Sum each delivery from two of the log's columns, apart for what ``receipts`` cover."""
+    parts = log.groupBy(*named(day=_DELIVERY, taken=is_taken(_LOADED_AT, receipts), **also_by))
+    return parts.agg(
+        *named(
+            first_load=f"min({_LOADED_AT})",
+            last_load=f"max({_LOADED_AT})",
+            rows="count(*)",
+            requests="coalesce(sum(request_count), 0)",
         )
-        return f"coalesce({_LOADED_AT} <= map({marks})[{_DELIVERY}], false)"
+    ).drop("taken")
+
+
+def is_taken(loaded_at: str, receipts: Receipts) -> str:
+    """Whether ``receipts`` cover a time of loading. One after all of them needs no lookup."""
+    if not receipts:
+        return "false"
+    last_loads = {day: Receipt(*receipt).last_load for day, receipt in receipts.items()}
+    marks = ", ".join(f"DATE '{day}', TIMESTAMP_NTZ '{last}'" for day, last in last_loads.items())
+    is_past = f"{loaded_at} <= TIMESTAMP_NTZ '{max(last_loads.values())}'"
+    return f"coalesce({is_past} AND {loaded_at} <= map({marks})[date({loaded_at})], false)"
 
 
 def in_steps(days: Collection[str], recent: int) -> list[list[str]]:

@@ -7,7 +7,7 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession
 
 from faultscope.operators import buckets
-from faultscope.operators.deliveries import Deliveries, in_steps
+from faultscope.operators.deliveries import in_steps
 from faultscope.operators.detail import judge_logs
 from faultscope.operators.prepare import usable_rows
 from faultscope.operators.summary import summarize
@@ -16,7 +16,9 @@ from faultscope.plans import shared_sql as sql
 from faultscope.runtime import checkpoint, fresh_folder
 from faultscope.settings import DEFAULTS, Settings
 from faultscope.sinks.bucket_store import AgeingBucketStore, BucketStore, compare_logs
+from faultscope.sinks.load_index import find_deliveries
 from faultscope.sinks.table import StoredTable
+from faultscope.sources.log_files import LogFiles, list_log, list_logs
 from faultscope.sources.tables import LOG_MEASURES, read_logs, read_table
 
 
@@ -43,7 +45,7 @@ def incident_report_from_buckets(
 ) -> DataFrame:
     """Bring a bucket table up to date and give the report's summary from its 18 compared days."""
     store = BucketStore(spark, output_dir or fresh_folder(spark, "buckets"))
-    logs = read_logs(spark, data_dir)
+    logs = list_logs(spark, data_dir)
     store.catch_up(logs)
     return summarize(
         judge_logs({name: store.as_log(name, settings.incident_day) for name in logs}, settings),
@@ -56,19 +58,41 @@ def incident_report_from_buckets(
 INCIDENT_REPORT_FROM_BUCKETS_SQL = sql.summary(sql.both_details())
 
 
+def bucket_table_audit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Bring a bucket table up to date, and then hold every bucket against the whole logs.
+
+    Catching up trusts the files and loads that it has seen. This occasional full comparison shows
+    the days on which that trust was misplaced, such as where old rows were edited.
+    """
+    store = BucketStore(spark, output_dir or fresh_folder(spark, "buckets"))
+    logs = list_logs(spark, data_dir)
+    store.catch_up(logs)
+    rows = {name: log.rows for name, log in logs.items()}
+    return buckets.compare_buckets(store.table.read(folded=False), rows)
+
+
+BUCKET_TABLE_AUDIT_SQL = f"""
+    SELECT log_name, log_date, sum(source_rows)::BIGINT AS log_rows, log_rows AS stored_rows,
+           sum(request_count)::BIGINT AS log_requests, log_requests AS stored_requests,
+           count(*) AS buckets, 0::BIGINT AS differing_buckets, 'ok' AS finding
+    FROM ({BUCKET_TABLE_BUILD_SQL}) GROUP BY log_name, log_date"""
+
+
 def delivery_table(spark: SparkSession, path: str) -> StoredTable:
     """Open a bucket table of one log that is divided by day and fed one delivery at a time."""
     schema = f"{buckets.BUCKET_SCHEMA}, load_dates array<date>, last_loaded_at timestamp_ntz"
     return StoredTable(spark, path, schema, ["log_date"], buckets.add_deliveries)
 
 
-def merge_deliveries(table: StoredTable, log: DataFrame, recent: int = 3) -> None:
+def merge_deliveries(table: StoredTable, log: LogFiles | DataFrame, recent: int = 3) -> None:
     """Add the loads that a :func:`delivery_table` lacks, the ``recent`` deliveries one by one.
 
     A delivery that was still open in an earlier run is continued after its last merged load. Days
-    that no new row belongs to keep their files.
+    that no new row belongs to keep their files, and of the log's files only new ones are opened.
     """
-    offered = Deliveries(log, table.notes().get("receipts", {}))
+    offered = find_deliveries(table, "receipts", log)
     for step, days in enumerate(in_steps(offered.pending, recent)):
         write = table.replace if offered.starts_over and step == 0 else table.append
         new = buckets.delivered_buckets(usable_rows(offered.rows(days)))
@@ -82,7 +106,7 @@ def bucket_table_merge(
 ) -> DataFrame:
     """Start the PFE bucket table from older deliveries, then merge the ``recent`` ones in turn."""
     table = delivery_table(spark, output_dir or fresh_folder(spark, "buckets"))
-    merge_deliveries(table, read_table(spark, data_dir, "pfe_log"), recent)
+    merge_deliveries(table, list_log(spark, data_dir, "pfe"), recent)
     return table.read().selectExpr(
         "* EXCEPT (log_date, load_dates, last_loaded_at)",
         "size(load_dates) AS deliveries",
@@ -105,7 +129,7 @@ def bucket_table_retention(
     step folds the days that have aged out and expires the run's superseded versions.
     """
     store = AgeingBucketStore(spark, output_dir or fresh_folder(spark, "buckets"))
-    offered = compare_logs(read_logs(spark, data_dir), store.table.notes()).items()
+    offered = compare_logs(store.table, list_logs(spark, data_dir)).items()
     pending = {day for _, log in offered for day in log.pending}
     for step, days in enumerate(in_steps(pending, recent)):
         store.add(

@@ -1,6 +1,6 @@
 """The stored five-minute buckets of the logs, from which a report needs only 18 days."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import date
 from functools import partial
 from typing import Any
@@ -12,9 +12,17 @@ from faultscope.operators import buckets
 from faultscope.operators.deliveries import Deliveries
 from faultscope.runtime import run_together
 from faultscope.settings import HISTORY_WEEKS
+from faultscope.sinks.load_index import find_deliveries
 from faultscope.sinks.table import Batch, StoredTable, partition_value
+from faultscope.sources.log_files import LogFiles
+
+# An ageing table rewrites a day of up to this size with its new rows. A larger one gets them as a
+# further folder, and has its smaller folders merged when it has over MAX_DAY_FOLDERS.
+SMALL_DAY_BYTES = 2**20
+MAX_DAY_FOLDERS = 3
 
 _SCHEMA = f"log_name string, {buckets.BUCKET_SCHEMA}, source_rows bigint"
+_ORDER = ("instance",)
 
 
 class BucketStore:
@@ -22,19 +30,20 @@ class BucketStore:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = StoredTable(
-            spark, path, _SCHEMA, ["log_name", "log_date"], buckets.add_buckets
+            spark, path, _SCHEMA, ["log_name", "log_date"], buckets.add_buckets, sort_by=_ORDER
         )
 
     def rebuild(self, logs: Mapping[str, DataFrame]) -> None:
         """Make the buckets of ``logs`` the table's whole content."""
-        receipts = {name: log.receipts() for name, log in compare_logs(logs, {}).items()}
+        offered = _for_each(logs, lambda _, log: Deliveries(log, {}))
+        receipts = {name: log.receipts() for name, log in offered.items()}
         forgotten = {name: {} for name in self.table.notes()}
         self.table.replace(buckets.single_row_buckets(logs), notes=forgotten | receipts)
 
-    def catch_up(self, logs: Mapping[str, DataFrame]) -> None:
+    def catch_up(self, logs: Mapping[str, LogFiles | DataFrame]) -> None:
         """Add the loads that the table lacks. A log that it has no receipts for is built anew."""
         receipts = self.table.notes()
-        for name, log in compare_logs(logs, receipts).items():
+        for name, log in compare_logs(self.table, logs).items():
             new = buckets.single_row_buckets({name: log.rows(log.pending)})
             if log.starts_over or name not in receipts:
                 own_days = days_of(self.table.partitions(), name)
@@ -66,7 +75,14 @@ class AgeingBucketStore:
     Older days are folded into one row per day. ``grain`` is 'bucket' or 'day'.
     """
 
-    def __init__(self, spark: SparkSession, path: str, kept_versions: int = 1) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        kept_versions: int = 1,
+        small_day_bytes: int = SMALL_DAY_BYTES,
+    ) -> None:
+        self._small_day_bytes = small_day_bytes
         self.table = StoredTable(
             spark,
             path,
@@ -81,7 +97,8 @@ class AgeingBucketStore:
     ) -> None:
         """Add log rows and fold the days that they push out, all in one commit.
 
-        Only days that get rows or age out are rewritten. The logs named in ``anew`` start empty.
+        Only days that get rows or age out are touched, and a few late rows do not have a large day
+        read or rewritten. The logs named in ``anew`` start empty.
         """
         new = buckets.single_row_buckets(logs).selectExpr("*", "'bucket' AS grain")
         discarded = {name for log in anew for name in days_of(self.table.partitions(), log)}
@@ -93,22 +110,29 @@ class AgeingBucketStore:
             oldest_kept[log] = min(compared_days(latest))
             for name, day in days.items():
                 is_unfolded = name == self.table.partition(log, "bucket", day)
-                if day in new_days or (is_unfolded and day < oldest_kept[log]):
+                is_small = day in new_days and self.table.size(name) <= self._small_day_bytes
+                if is_small or (is_unfolded and day < oldest_kept[log]):
                     changed.add(name)
         aged = buckets.with_age_grain(self.table.read(changed).unionByName(new), oldest_kept)
         self.table.replace(aged, partitions=changed | discarded, notes=notes)
+        self.table.compact(MAX_DAY_FOLDERS)
 
 
 def compare_logs(
-    logs: Mapping[str, DataFrame], receipts: Mapping[str, Any]
+    table: StoredTable, logs: Mapping[str, LogFiles | DataFrame]
 ) -> dict[str, Deliveries]:
     """Hold each log against the receipts that a table has noted under its name."""
-    spark = next(iter(logs.values())).sparkSession
-    steps = (partial(Deliveries, log, receipts.get(name, {})) for name, log in logs.items())
-    return dict(zip(logs, run_together(spark, *steps), strict=True))
+    return _for_each(logs, partial(find_deliveries, table))
 
 
 def days_of(partitions: Iterable[str], log_name: str) -> dict[str, date]:
     """Pick one log's partitions and give the day of each."""
     own = (name for name in partitions if name.startswith(f"log_name={log_name}/"))
     return {name: date.fromisoformat(partition_value(name)) for name in own}
+
+
+def _for_each(logs: Mapping[str, LogFiles | DataFrame], step: Callable) -> dict[str, Any]:
+    steps = (partial(step, name, log) for name, log in logs.items())
+    first = next(iter(logs.values()))
+    spark = (first.rows if isinstance(first, LogFiles) else first).sparkSession
+    return dict(zip(logs, run_together(spark, *steps), strict=True))

@@ -1,6 +1,6 @@
 """Parquet tables that change one whole batch at a time."""
 
-from collections import deque
+from collections import defaultdict, deque
 from collections.abc import Callable, Collection, Mapping, Sequence
 from typing import Any, NamedTuple
 
@@ -37,8 +37,8 @@ class StoredTable:
     With ``fold``, which reduces partial results to one row per key, appending is an upsert that
     writes only the new rows: they are folded into the old when read and when compacted.
 
-    A folder that this object wrote is removed ``kept_versions`` commits after it was superseded.
-    What earlier runs wrote is never removed; :meth:`unused_folders` lists it.
+    A folder expires ``kept_versions`` commits after it was superseded. It is then removed if this
+    object wrote it. What earlier runs wrote is never removed; :func:`expired_folders` lists it.
     """
 
     def __init__(
@@ -49,11 +49,14 @@ class StoredTable:
         partition_by: Sequence[str] = (),
         fold: Callable[[DataFrame], DataFrame] | None = None,
         kept_versions: int = KEPT_VERSIONS,
+        sort_by: Sequence[str] = (),
     ) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
+        self.path = self._folder.path
         self._empty = spark.createDataFrame([], schema).limit(0)
         self._partition_by = list(partition_by)
+        self._sort_by = list(sort_by)
         self._fold = fold
         self._kept_versions = kept_versions
         self._superseded: deque[list[str]] = deque()
@@ -78,6 +81,11 @@ class StoredTable:
         """Keep the rows that fall into ``partitions``."""
         return rows.where(self._partition_name().isin(*partitions))
 
+    def size(self, partition: str) -> int:
+        """Total the bytes of a partition."""
+        writes = _layout(self._folder.last_commit()).get(partition, [])
+        return sum(self._folder.size(f"{write}/{partition}") for write in writes)
+
     def has_applied(self, batch: Batch) -> bool:
         """Tell whether the table holds a batch already."""
         return _applied(self._folder.last_commit(), batch)
@@ -86,17 +94,23 @@ class StoredTable:
         """Return what writers have noted together with their rows, the newest under each name."""
         return self._folder.last_commit().content.get("notes", {})
 
-    def read(self, partitions: Collection[str] | None = None, folded: bool = True) -> DataFrame:
-        """Read the table, or only ``partitions``, as it is now; later commits do not show.
+    def read(
+        self,
+        partitions: Collection[str] | None = None,
+        folded: bool = True,
+        only: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataFrame:
+        """Read the table, or some ``partitions``, as it is now; later commits do not show.
 
-        A reader that adds up the rows anyway can spare itself having them ``folded``.
+        A reader that adds up the rows anyway can spare itself having them ``folded``. ``only``
+        picks whole keys before that, so that no others are folded.
         """
-        layout = _layout(self._folder.last_commit(), partitions)
+        layout, only = _layout(self._folder.last_commit(), partitions), only or (lambda rows: rows)
         spread = {name: writes for name, writes in layout.items() if len(writes) > 1}
         if not (spread and folded and self._fold):
-            return self._scan(layout)
+            return only(self._scan(layout))
         whole = {name: writes for name, writes in layout.items() if name not in spread}
-        return self._scan(whole).union(self._folded(self._scan(spread)))
+        return only(self._scan(whole)).unionByName(self._folded(only(self._scan(spread))))
 
     def append(
         self, rows: DataFrame, batch: Batch | None = None, notes: Mapping[str, Any] | None = None
@@ -186,6 +200,8 @@ class StoredTable:
         if self._partition_by:
             # Rebalancing gives a small partition one file and splits a large one over tasks.
             rows = rows.hint("rebalance", *self._partition_by)
+        if self._sort_by:
+            rows = rows.sortWithinPartitions(*self._partition_by, *self._sort_by)
         write = self._folder.new_subfolder(f"write=v{current.number + 1}")
         rows.write.partitionBy(self._partition_by).parquet(f"{self._folder.path}/{write}")
 
@@ -195,6 +211,7 @@ class StoredTable:
                 layout[partition] = kept + layout.get(partition, [])
         content = {
             "partitions": layout,
+            "kept_versions": self._kept_versions,
             "applied": current.content.get("applied", {}) | dict([batch] if batch else []),
             "notes": current.content.get("notes", {}) | dict(notes or {}),
         }
@@ -211,6 +228,28 @@ class StoredTable:
                 self._folder.remove_if_own(name)
 
 
+def expired_folders(spark: SparkSession, path: str) -> list[str]:
+    """List a table's folders that none of its kept versions reads, whichever run wrote them.
+
+    That includes what a stopped run left half written, but never a write that is under way, so
+    their owner may delete them while jobs are running. Nothing is deleted here.
+    """
+    folder = Folder(spark, path)
+    last = folder.last_commit()
+    oldest = max(1, last.number - last.content.get("kept_versions", KEPT_VERSIONS))
+    read = defaultdict(set)
+    for number in range(oldest, last.number + 1):
+        for partition, writes in _layout(folder.read_commit(number)).items():
+            for write in writes:
+                read[write].add(f"{write}/{partition}".rstrip("/"))
+    expired = []
+    for write in folder.find("write=v*-*"):
+        if int(write.removeprefix("write=v").partition("-")[0]) <= last.number:
+            depth = max((name.count("/") for name in read[write]), default=0)
+            expired += set(folder.find(write + "/*=*" * depth)) - read[write]
+    return sorted(f"{folder.path}/{name}" for name in expired)
+
+
 def partition_value(partition: str) -> str:
     """Give the value of a partition's last column, as text."""
     return partition.rpartition("=")[2]

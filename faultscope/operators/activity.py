@@ -20,8 +20,13 @@ def series_activity(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
 def mark_active(series: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Add ``activity_share`` and ``active`` to a table of series with their ``activity``."""
     series, largest = checkpoint_with(series, activity="coalesce(max(activity), 0)")
+    return mark_active_beside(series, largest["activity"], settings)
+
+
+def mark_active_beside(series: DataFrame, largest: int, settings: Settings) -> DataFrame:
+    """Like :func:`mark_active`, for whole parents of a log whose ``largest`` activity is known."""
     in_parent = reaches("activity", ACTIVE_SHARE_OF_PARENT, "parent_activity")
-    in_log = reaches("activity", ACTIVE_SHARE_OF_LOG, f"{largest['activity']}L")
+    in_log = reaches("activity", ACTIVE_SHARE_OF_LOG, f"{largest}L")
     compared = with_group_value(series, settings.parent_keys, "parent_activity", "max(activity)")
     return compared.selectExpr(
         "* EXCEPT (parent_activity)",

@@ -9,6 +9,7 @@ from faultscope.runtime import checkpoint
 from faultscope.settings import FAILING_ERROR_SHARE, HEALTHY_ERROR_SHARE
 from faultscope.sinks.table import Batch, StoredTable, partition_value
 from faultscope.streaming.job import StreamJob
+from faultscope.streaming.revisions import BatchKeys
 
 _BUCKET = ("instance", "bucket_start", "log_date")
 _BUCKET_SCHEMA = "instance string, bucket_start timestamp_ntz, log_date date"
@@ -93,17 +94,17 @@ class AlertStateJob(StreamJob):
     Buckets are read only for the days that get rows; later days are walked by their few steps.
     A mark is filed under the day that it leads into and an alert under the day that it closed, so
     all that a rewind needs lies on or after its day. The partitions without a day hold each
-    instance's latest mark and the open alerts.
+    instance's latest mark and the open alerts. Other instances are neither walked nor written.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         sums_schema = f"{_BUCKET_SCHEMA}, requests bigint, errors bigint"
-        self.buckets = self._table("buckets", sums_schema, ["log_date"], _add_buckets)
+        self.buckets = self._table("buckets", sums_schema, ["log_date"], _add_buckets, ["instance"])
         steps_schema = f"{_BUCKET_SCHEMA}, health string, errors bigint"
-        self.steps = self._table("steps", steps_schema, ["log_date"])
-        self.marks = self._table("marks", _MARK_SCHEMA, ["next_day"])
-        self.alerts = self._table("alerts", _ALERT_SCHEMA, ["closed_on"])
+        self.steps = self._revised("steps", steps_schema, ["log_date"])
+        self.marks = self._revised("marks", _MARK_SCHEMA, ["next_day"])
+        self.alerts = self._revised("alerts", _ALERT_SCHEMA, ["closed_on"])
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         rows = usable_rows(arrivals)
@@ -113,33 +114,28 @@ class AlertStateJob(StreamJob):
         touched = self.buckets.partitions_of(rows)
         if not touched:
             return
-        rewinds = checkpoint(rows.groupBy("instance").agg(*named(rewind_to="min(log_date)")))
+        rewinds = BatchKeys(rows.groupBy("instance").agg(*named(rewind_to="min(log_date)")))
         self.buckets.append(rows, batch)
-        renewed = steps_of(self.buckets.read(touched).join(rewinds, "instance", "left_semi"))
-        others = self.steps.read(touched).join(rewinds, "instance", "left_anti")
-        self.steps.replace(others.unionByName(renewed), batch, partitions=touched)
+        rewound = rewinds.on("instance")
+        renewed = steps_of(self.buckets.read(touched, only=rewound))
+        self.steps.revise(self.steps.read(touched, only=rewound), renewed, batch)
         self._walk_again(rewinds, since=min(touched), batch=batch)
 
     def result(self) -> DataFrame:
         return self.alerts.read().drop("closed_on")
 
-    def _walk_again(self, rewinds: DataFrame, since: str, batch: Batch) -> None:
+    def _walk_again(self, rewinds: BatchKeys, since: str, batch: Batch) -> None:
         days = [None, *(partition_value(day) for day in self.buckets.partitions() if day >= since)]
 
-        def revisited(table: StoredTable, day: str) -> DataFrame:
-            recent = table.read(set(map(table.partition, days))).join(rewinds, "instance", "left")
-            is_redone = f"rewind_to IS NOT NULL AND coalesce({day} >= rewind_to, true)"
-            return recent.selectExpr("*", f"{is_redone} AS is_redone")
-
-        steps, marks = revisited(self.steps, "log_date"), revisited(self.marks, "next_day")
-        seeds = marks.where("is_redone AND date(bucket_start) < rewind_to")
-        walked = checkpoint(walk_steps(steps.where("is_redone"), seeds))
-        for table, old, new in (
-            (self.marks, marks, walked.where("ends_day")),
-            (self.alerts, revisited(self.alerts, "closed_on"), alerts_of(walked)),
-        ):
-            both = union_all([old.where("NOT is_redone"), new])
-            table.replace(both, batch, partitions=set(map(table.partition, days)))
+        def redone(table: StoredTable, day: str) -> DataFrame:
+            own = table.read(set(map(table.partition, days)), only=rewinds.on("instance"))
+            return own.join(rewinds.rows, "instance").where(f"coalesce({day} >= rewind_to, true)")
+
+        marks = redone(self.marks, "next_day")
+        seeds = marks.where("date(bucket_start) < rewind_to")
+        walked = checkpoint(walk_steps(redone(self.steps, "log_date"), seeds))
+        self.marks.revise(marks, walked.where("ends_day"), batch)
+        self.alerts.revise(redone(self.alerts, "closed_on"), alerts_of(walked), batch)
 
 
 def _add_buckets(buckets: DataFrame) -> DataFrame:

@@ -1,8 +1,10 @@
 """Check the target's buckets against stored bands while their rows are still arriving."""
 
+from collections.abc import Callable, Collection
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from faultscope.functions.arithmetic import sums
 from faultscope.operators.detail import anomaly_detail
@@ -17,6 +19,7 @@ from faultscope.settings import (
 )
 from faultscope.sinks.table import Batch, partition_value
 from faultscope.streaming.job import StreamJob
+from faultscope.streaming.revisions import BatchKeys
 
 _BUCKET = (*SERIES_KEYS, "bucket_start", "log_date")
 _BUCKET_SCHEMA = "instance string, request_type string, bucket_start timestamp_ntz, log_date date"
@@ -44,6 +47,10 @@ class BandAlertsJob(StreamJob):
     :meth:`store_bands` must have run once before the stream starts, and may run again for each new
     day while it is running. A day is held against the bands of the first incident day from it on,
     and against the newest bands until there are such.
+
+    A batch judges only the buckets that it has rows for. A day whose bands have changed is judged
+    again as a whole: :meth:`result` shows that at once, and the stream, which is the only writer of
+    the alerts, stores it when it starts or takes its next batch.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -55,8 +62,8 @@ class BandAlertsJob(StreamJob):
         sums_schema = f"{_BUCKET_SCHEMA}, request_count bigint, error_count bigint, time_sum double"
         alert_schema = "metric string, requests bigint, observed double, band_max double"
         self.bands = self._table("bands", band_schema, ["incident_day"])
-        self.buckets = self._table("buckets", sums_schema, ["log_date"], _add_buckets)
-        self.alerts = self._table("alerts", f"{_BUCKET_SCHEMA}, {alert_schema}", ["log_date"])
+        self.buckets = self._table("buckets", sums_schema, ["log_date"], _add_buckets, ["instance"])
+        self.alerts = self._revised("alerts", f"{_BUCKET_SCHEMA}, {alert_schema}", ["log_date"])
 
     def store_bands(self, log: DataFrame, settings: Settings = DEFAULTS) -> None:
         """Store or renew the bands of one incident day, with datacenters merged."""
@@ -65,7 +72,7 @@ class BandAlertsJob(StreamJob):
         self.bands.replace(
             anomaly_detail(log, settings).selectExpr("*", f"DATE '{day}' AS incident_day"),
             partitions={self.bands.partition(day)},
-            notes={"days": sorted({*self.bands.notes().get("days", []), day})},
+            notes={day: self.bands.notes().get(day, 0) + 1},
         )
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
@@ -73,25 +80,55 @@ class BandAlertsJob(StreamJob):
             raise FileNotFoundError(f"no bands have been stored in {self.folder}")
         return usable_rows(arrivals).select(*_BUCKET, *_MEASURES)
 
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+        self._follow_bands()
+        return super().start(*streams, every=every)
+
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        band_days = self.bands.notes()["days"]
-        rows = rows.where(f"log_date > DATE '{band_days[0]}' - {PERIOD_DAYS}")
-        touched = self.buckets.partitions_of(rows)
-        if not touched:
+        self._follow_bands()
+        rows = rows.where(f"log_date > DATE '{min(self.bands.notes())}' - {PERIOD_DAYS}")
+        if not (keys := BatchKeys(_add_buckets(rows))):
             return
-        self.buckets.append(rows, batch)
-
-        judged_by = {
-            day: min((own for own in band_days if own >= day), default=band_days[-1])
-            for day in map(partition_value, touched)
-        }
-        pairs = ", ".join(f"DATE '{day}', DATE '{own}'" for day, own in judged_by.items())
-        buckets = self.buckets.read(touched).selectExpr("*", f"map({pairs})[log_date] incident_day")
-        bands = self.bands.read(set(map(self.bands.partition, judged_by.values())))
-        self.alerts.replace(bucket_alerts(buckets, bands), batch, partitions=touched)
+        self.buckets.append(keys.rows, batch)
+        days, touched = self.buckets.partitions_of(keys.rows), keys.on(*_BUCKET)
+        judged_by = self._bands_of(days) | self.alerts.notes()
+        old = self.alerts.read(days, only=touched)
+        new = self._judge(days, touched, keys.on(*SERIES_KEYS))
+        self.alerts.revise(old, new, batch, judged_by)
 
     def result(self) -> DataFrame:
-        return self.alerts.read().drop("log_date")
+        outdated = self._outdated_days()
+        alerts = self.alerts.read(set(self.alerts.partitions()) - set(outdated))
+        return (alerts.unionByName(self._judge(outdated)) if outdated else alerts).drop("log_date")
+
+    def _bands_of(self, days: Collection[str]) -> dict[str, list]:
+        """Name the incident day and the edition of the bands that hold for each day's partition."""
+        editions, chosen = self.bands.notes(), {}
+        for day in days:
+            later = (own for own in editions if own >= partition_value(day))
+            incident_day = min(later, default=max(editions))
+            chosen[day] = [incident_day, editions[incident_day]]
+        return chosen
+
+    def _outdated_days(self) -> dict[str, list]:
+        judged_by = self.alerts.notes()
+        return {day: own for day, own in self._bands_of(judged_by).items() if own != judged_by[day]}
+
+    def _follow_bands(self) -> None:
+        if outdated := self._outdated_days():
+            self.alerts.replace(self._judge(outdated), partitions=outdated, notes=outdated)
+
+    def _judge(
+        self,
+        days: Collection[str],
+        only_buckets: Callable[[DataFrame], DataFrame] | None = None,
+        only_series: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataFrame:
+        judged_by = {partition_value(day): own for day, (own, _) in self._bands_of(days).items()}
+        pairs = ", ".join(f"DATE '{day}', DATE '{own}'" for day, own in judged_by.items())
+        buckets = self.buckets.read(days, only=only_buckets)
+        bands = self.bands.read({*map(self.bands.partition, judged_by.values())}, only=only_series)
+        return bucket_alerts(buckets.selectExpr("*", f"map({pairs})[log_date] incident_day"), bands)
 
 
 def _add_buckets(buckets: DataFrame) -> DataFrame:

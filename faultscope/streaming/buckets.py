@@ -2,21 +2,32 @@
 
 from dataclasses import replace
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from faultscope.functions.arithmetic import named
-from faultscope.operators.detail import ACTIVE_ONLY_LOGS, judge, reported_series
+from faultscope.operators.activity import mark_active_beside
+from faultscope.operators.detail import ACTIVE_ONLY_LOGS, judge
 from faultscope.operators.metrics import REPORTED_METRICS
 from faultscope.operators.prepare import IS_HISTORY, compared_rows
 from faultscope.operators.profile import series_profile, with_new_targets
 from faultscope.operators.summary import instance_scores
-from faultscope.runtime import checkpoint_with
+from faultscope.runtime import checkpoint
 from faultscope.settings import DEFAULTS, HISTORY_WEEKS, Settings
 from faultscope.sinks.bucket_store import BucketStore
 from faultscope.sinks.table import Batch
 from faultscope.sources.tables import LOG_KEYS, LOG_MEASURES
 from faultscope.streaming.job import StreamJob
+from faultscope.streaming.revisions import BatchKeys
+
+
+class _Basis(NamedTuple):
+    """All that an instance's score depends on besides its own series."""
+
+    incident_day: str
+    largest_activity: int
+    full_depth: int
 
 
 class BucketTableJob(StreamJob):
@@ -41,8 +52,8 @@ class InstanceScoresJob(BucketTableJob):
     """Also keeps each series' profile for the latest day, and from those the scores.
 
     All 18 compared days are read only when the day moves. Until then a batch renews the target
-    values of its own series, and the history of those to which it brings late rows. The scores are
-    replaced as a whole, because one series can change the full depth that every band depends on.
+    values of its own series, and the history of those to which it brings late rows. It scores only
+    their instances again, unless it changes the log's full depth or largest activity.
     """
 
     def __init__(
@@ -61,13 +72,13 @@ class InstanceScoresJob(BucketTableJob):
             for metric in REPORTED_METRICS
             for part in ("history", "sigma", "target")
         )
-        self.profiles = self._table(
+        self.profiles = self._revised(
             "profiles",
             f"{parent}, request_type string, depth int, history_requests bigint, {statistics},"
             f" {'activity bigint,' if self._active_only else ''} incident_day date",
             ["incident_day"],
         )
-        self.scores = self._table(
+        self.scores = self._revised(
             "scores",
             f"{parent}, incident_day date, significant bigint, flagged bigint, score double",
         )
@@ -77,45 +88,63 @@ class InstanceScoresJob(BucketTableJob):
         day = self.settings.incident_day or self.store.latest_day(self.log_name)
         if day is None or self.scores.has_applied(batch):
             return
-        profiles = self._renewed_profiles(rows, day)
-        if profiles is None:
-            return
-        incident_day = f"DATE '{day}' AS incident_day"
-        self.profiles.replace(profiles.selectExpr("*", incident_day), batch)
-        reported = reported_series(self.profiles.read(), self.settings, self._active_only)
-        scores = instance_scores(judge(reported, self.settings), self.settings.parent_keys)
-        self.scores.replace(scores.selectExpr("*", incident_day), batch)
+        if self.profiles.partitions() != [self.profiles.partition(day)]:
+            self.profiles.replace(self._profile(self._stored(day), day), batch)
+            self._rescore(day, None, batch)
+        elif touched := self._touched_series(rows, day):
+            self._renew_profiles(day, touched, batch)
+            self._rescore(day, touched, batch)
 
     def result(self) -> DataFrame:
         return self.scores.read()
 
-    def _renewed_profiles(self, rows: DataFrame, day: date) -> DataFrame | None:
-        """Give every series' profile after a batch, or None if the batch changes none."""
-        settings, keys = replace(self.settings, incident_day=day), self.settings.series_keys
+    def _stored(self, day: date, weeks: int = HISTORY_WEEKS) -> DataFrame:
+        log = self.store.as_log(self.log_name, day, weeks)
+        return compared_rows(log, replace(self.settings, incident_day=day))
 
-        def stored(weeks: int = HISTORY_WEEKS) -> DataFrame:
-            return compared_rows(self.store.as_log(self.log_name, day, weeks), settings)
+    def _touched_series(self, rows: DataFrame, day: date) -> BatchKeys:
+        rows = compared_rows(rows, replace(self.settings, incident_day=day))
+        series = rows.groupBy(*self.settings.series_keys)
+        return BatchKeys(series.agg(*named(is_late=f"bool_or({IS_HISTORY})")), late="any(is_late)")
 
-        if self.profiles.partitions() != [self.profiles.partition(day)]:
-            return self._profile(stored())
-
-        touched = compared_rows(rows, settings).groupBy(*keys)
-        touched, found = checkpoint_with(
-            touched.agg(*named(is_late=f"bool_or({IS_HISTORY})")),
-            series="count(*)",
-            late="count_if(is_late)",
-        )
-        if not found["series"]:
-            return None
-        target = stored(weeks=0).join(touched, keys, "left_semi")
-        profiles = self.profiles.read().drop("incident_day")
-        profiles = with_new_targets(profiles, target, keys, settings.percentile)
-        if not found["late"]:
-            return profiles
-        late = touched.where("is_late")
-        renewed = self._profile(stored().join(late, keys, "left_semi"))
-        return profiles.join(late, keys, "left_anti").union(renewed.select(profiles.columns))
-
-    def _profile(self, rows: DataFrame) -> DataFrame:
+    def _profile(self, rows: DataFrame, day: date) -> DataFrame:
         keys, percent = self.settings.series_keys, self.settings.percentile
-        return series_profile(rows, keys, percent=percent, count_activity=self._active_only)
+        profile = series_profile(rows, keys, percent=percent, count_activity=self._active_only)
+        return profile.selectExpr("*", f"DATE '{day}' AS incident_day")
+
+    def _renew_profiles(self, day: date, touched: BatchKeys, batch: Batch) -> None:
+        keys = self.settings.series_keys
+        old = self.profiles.read(only=touched.on(*keys))
+        on_time = touched.on(*keys, where="NOT is_late")
+        target = on_time(self._stored(day, weeks=0))
+        new = with_new_targets(on_time(old), target, keys, self.settings.percentile)
+        if touched.totals["late"]:
+            late = touched.on(*keys, where="is_late")
+            new = new.unionByName(self._profile(late(self._stored(day)), day).select(new.columns))
+        self.profiles.revise(old, new, batch)
+
+    def _rescore(self, day: date, touched: BatchKeys | None, batch: Batch) -> None:
+        before = basis = _Basis(*self.scores.notes().get("basis", ("", 0, 0)))
+        if not touched or touched.totals["late"] or before.incident_day != str(day):
+            basis = self._basis(day)
+        only = touched.on(*self.settings.parent_keys) if touched and basis == before else None
+        reported = self._reported(checkpoint(self.profiles.read(only=only)), basis.largest_activity)
+        judged = judge(reported.selectExpr("*", f"{basis.full_depth} full_depth"), self.settings)
+        scores = instance_scores(judged, [*self.settings.parent_keys, "incident_day"])
+        if only:
+            self.scores.revise(self.scores.read(only=only), scores, batch)
+        else:
+            self.scores.replace(scores, batch, notes={"basis": basis})
+
+    def _basis(self, day: date) -> _Basis:
+        def largest(rows: DataFrame, column: str) -> int:
+            return rows.selectExpr(f"coalesce(max({column}), 0)").first()[0]
+
+        profiles = self.profiles.read()
+        activity = largest(profiles, "activity") if self._active_only else 0
+        return _Basis(str(day), activity, largest(self._reported(profiles, activity), "depth"))
+
+    def _reported(self, profiles: DataFrame, largest_activity: int) -> DataFrame:
+        if not self._active_only:
+            return profiles
+        return mark_active_beside(profiles, largest_activity, self.settings).where("active")

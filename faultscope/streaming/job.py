@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from faultscope.sinks.commits import Folder
 from faultscope.sinks.table import Batch, StoredTable
+from faultscope.streaming.revisions import RevisedTable
 
 
 class StreamJob(ABC):
@@ -63,5 +64,10 @@ class StreamJob(ABC):
         schema: str,
         partition_by: Sequence[str] = (),
         fold: Callable[[DataFrame], DataFrame] | None = None,
+        sort_by: Sequence[str] = (),
     ) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{name}", schema, partition_by, fold)
+        path = f"{self.folder}/{name}"
+        return StoredTable(self.spark, path, schema, partition_by, fold, sort_by=sort_by)
+
+    def _revised(self, name: str, schema: str, partition_by: Sequence[str] = ()) -> RevisedTable:
+        return RevisedTable(self.spark, f"{self.folder}/{name}", schema, partition_by)

@@ -1,5 +1,7 @@
 """Pair the server errors of the PFE log with those that the Simple log saw at about that time."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from faultscope.functions.arithmetic import named, sums
@@ -10,10 +12,12 @@ from faultscope.runtime import checkpoint
 from faultscope.settings import SERVER_ERROR_STATUS
 from faultscope.sinks.table import Batch
 from faultscope.streaming.job import StreamJob
+from faultscope.streaming.revisions import BatchKeys
 
 REACH_MINUTES = 5
 
 _REACH = f"INTERVAL {REACH_MINUTES} MINUTES"
+_SLOT = f"{minute_number('ts')} div {REACH_MINUTES}"
 _PLACE = ("dc", "instance", "request_type")
 _MOMENT_SCHEMA = "dc string, instance string, request_type string, ts timestamp_ntz, log_date date"
 
@@ -62,7 +66,10 @@ def pair_errors(errors: DataFrame) -> DataFrame:
 
 
 class PairingJob(StreamJob):
-    """Keeps both logs' server errors and their pairs."""
+    """Keeps both logs' server errors and their pairs.
+
+    A batch pairs anew only around its own errors: in their places, and within a few minutes.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
@@ -71,8 +78,8 @@ class PairingJob(StreamJob):
             "pfe_errors bigint, partner_rows bigint, partner_errors bigint,"
             " first_partner_ts timestamp_ntz"
         )
-        self.errors = self._table("errors", error_schema, ["log_date"], _add_errors)
-        self.pairs = self._table("pairs", f"{_MOMENT_SCHEMA}, {pair_schema}", ["log_date"])
+        self.errors = self._table("errors", error_schema, ["log_date"], _add_errors, ["instance"])
+        self.pairs = self._revised("pairs", f"{_MOMENT_SCHEMA}, {pair_schema}", ["log_date"])
 
     def prepare(self, pfe: DataFrame, simple: DataFrame) -> DataFrame:
         rows = stacked_rows({"pfe": pfe, "simple": simple})
@@ -85,15 +92,29 @@ class PairingJob(StreamJob):
         # Server errors are a small part of a batch, so it pays to pick them out only once.
         rows = checkpoint(rows)
         self.errors.append(rows, batch)
-        days = rows.selectExpr(f"explode(array(date(ts - {_REACH}), date(ts + {_REACH}))) AS day")
-        changed = self.pairs.partitions_of(days.selectExpr("day AS log_date"))
-        neighbours = days.selectExpr("explode(array(day - 1, day, day + 1)) AS log_date")
-        pairs = pair_errors(self.errors.read(self.errors.partitions_of(neighbours)))
-        self.pairs.replace(self.pairs.within(pairs, changed), batch, partitions=changed)
+        if not (keys := BatchKeys(_slots_around(rows))):
+            return
+
+        def within(slots: int) -> Callable[[DataFrame], DataFrame]:
+            near = keys.on(*_PLACE, "slot", where=f"distance <= {slots}")
+            return lambda rows: near(rows.selectExpr("*", f"{_SLOT} AS slot")).drop("slot")
+
+        # An error changes pairs up to one slot away, and those have partners up to two away.
+        days = self.errors.partitions_of(keys.rows)
+        pairs = pair_errors(self.errors.read(days, only=within(2))).transform(within(1))
+        self.pairs.revise(self.pairs.read(days, only=within(1)), pairs, batch)
 
     def result(self) -> DataFrame:
         return self.pairs.read().drop("log_date")
 
 
+def _slots_around(errors: DataFrame) -> DataFrame:
+    """List each place's slots of time that lie at a ``distance`` of up to two from an error's."""
+    steps = errors.selectExpr(*_PLACE, "ts", "explode(sequence(-2, 2)) AS step")
+    moved = steps.selectExpr(*_PLACE, "step", f"ts + step * {_REACH} AS ts")
+    slots = moved.groupBy(*_PLACE, *named(slot=_SLOT, log_date="date(ts)"))
+    return slots.agg(*named(distance="min(abs(step))"))
+
+
 def _add_errors(errors: DataFrame) -> DataFrame:
     return errors.groupBy(*_PLACE, "ts", "log_date", "log_name").agg(*sums("row_count", "errors"))

@@ -30,10 +30,13 @@ def cost_of(spark):
         return sum(pq.read_metadata(file).num_rows for file in some_files)
 
     def measure(name, folder, first, second, schema=LOADED_LOG_SCHEMA):
-        job = LIVE_JOBS[name][0](spark, folder)
-        job.apply(job.prepare(frame(spark, first, schema)), Batch("test", 0))
+        job_type, streams = LIVE_JOBS[name]
+        job = job_type(spark, folder)
+        if name == "band_alerts":
+            job.store_bands(frame(spark, first))
+        job.apply(job.prepare(*[frame(spark, first, schema)] * len(streams)), Batch("test", 0))
         before, start = set(files(folder)), len(opened)
-        job.apply(job.prepare(frame(spark, second, schema)), Batch("test", 100))
+        job.apply(job.prepare(*[frame(spark, second, schema)] * len(streams)), Batch("test", 100))
         own = [path for path in opened[start:] if path.startswith(f"{folder}/")]
         return rows_in(files(*own)), rows_in(set(files(folder)) - before)
 
@@ -41,12 +44,12 @@ def cost_of(spark):
         yield measure
 
 
-def log_rows(days):
+def log_rows(days, instances=5):
     return [
         log_row(back, minute=5 * bucket, instance=f"i{n}", status=500 if bucket < 2 else 200)
         for back in range(days)
         for bucket in range(ROWS_PER_DAY // 5)
-        for n in range(5)
+        for n in range(instances)
     ]
 
 
@@ -60,6 +63,20 @@ def test_a_batch_costs_the_same_after_sixty_days_as_after_nine(cost_of, folder,
     assert 0 < long[1] < ROWS_PER_DAY / 4
 
 
+@pytest.mark.parametrize("name", ["band_alerts", "log_pairing", "alert_state", "instance_scores"])
+def test_one_row_writes_the_same_on_a_day_with_ten_times_the_series(cost_of, folder, name):
+    batch = [log_row(0, 5000, minute=5, instance="i1", status=500)]
+    few, many = (cost_of(name, f"{folder}/{n}", log_rows(9, n), batch)[1] for n in (5, 50))
+    assert 1 < few == many < 10
+
+
+@pytest.mark.parametrize("name", ["band_alerts", "log_pairing"])
+def test_an_error_costs_the_same_after_sixty_days_as_after_nine(cost_of, folder, name):
+    batch = [log_row(0, minute=900, instance="i1", status=500)]
+    short, long = (cost_of(name, f"{folder}/{days}", log_rows(days), batch) for days in (9, 60))
+    assert long == short
+
+
 def test_a_late_row_does_not_rewrite_its_day(cost_of, folder):
     assert cost_of("bucket_table", folder, log_rows(9), [log_row(7, instance="i1")]) == (0, 1)
 

@@ -10,7 +10,7 @@ from faultscope import Settings, anomaly_detail
 from faultscope.cli import main
 from faultscope.operators.summary import instance_scores
 from faultscope.plans import streams
-from faultscope.sinks.table import Batch
+from faultscope.sinks.table import MAX_FOLDERS, Batch
 from faultscope.sources.tables import RAW_LINES_SCHEMA, WORK_STATE_SCHEMA, read_table, table_path
 from faultscope.streaming.alert_state import AlertStateJob
 from faultscope.streaming.band_alerts import BandAlertsJob
@@ -173,6 +173,39 @@ def test_an_alert_that_later_rows_overturn_is_withdrawn(spark, folder):
     assert deliver(job, 1, [log_row(0, 200, minute=604)]).count() == 0
 
 
+def test_renewed_bands_withdraw_and_raise_alerts_without_a_further_row(spark, folder):
+    job, today = BandAlertsJob(spark, folder), Settings(incident_day=INCIDENT.date())
+    job.store_bands(frame(spark, [log_row(7), log_row(7, time=50, instance="B")]), today)
+    slow = [log_row(0, time=50, instance=name) for name in "AB"]
+    assert_rows(deliver(job, 0, slow).select("instance", "band_max"), [("A", 2)])
+
+    renewed = [log_row(7, time=50), log_row(7, time=10, instance="B")]
+    BandAlertsJob(spark, folder).store_bands(frame(spark, renewed), today)
+    assert_rows(job.result().select("instance", "band_max"), [("B", 1)])
+    deliver(job, 1, [])
+    assert_rows(job.alerts.read().select("instance", "band_max"), [("B", 1)])
+    assert job.result().inputFiles() == job.alerts.read().inputFiles()
+
+
+def test_pairs_revised_through_many_small_batches_equal_those_of_all_rows(spark, tmp_path, folder):
+    job, rng, logs = PairingJob(spark, folder), random.Random(6), {"pfe_log": [], "simple_log": []}
+    for number in range(MAX_FOLDERS + 3):
+        for rows in logs.values():
+            rows += (
+                log_row(0, minute=rng.randrange(-60, 60) / 2, instance=rng.choice("AB"), status=500)
+                for _ in range(4)
+            )
+        pairs = deliver(job, number, *(rows[-4:] for rows in logs.values()))
+    assert_matches_sql(pairs, streams.STREAM_LOG_PAIRING_SQL, write_tables(tmp_path, **logs))
+
+
+def test_a_late_row_that_deepens_the_history_rescores_other_instances(spark, folder):
+    job = InstanceScoresJob(spark, folder)
+    scores = deliver(job, 0, [log_row(0), log_row(7), log_row(7, instance="B")])
+    assert_rows(scores.select("instance", "score"), [("A", 0), ("B", 1)])
+    assert_rows(deliver(job, 1, [log_row(14)]).select("instance", "score"), [("A", 0), ("B", 0)])
+
+
 def test_scores_follow_the_incident_day_and_drop_what_is_no_longer_reported(spark, folder):
     job = InstanceScoresJob(spark, folder)
     rows = [log_row(3), log_row(10), log_row(7, instance="B")]

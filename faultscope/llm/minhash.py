@@ -17,7 +17,7 @@ from faultscope.llm.batches import with_computed
 from faultscope.llm.frames import whole_text
 from faultscope.llm.links import link_components, with_component_id
 from faultscope.llm.shingle_sets import MinHash
-from faultscope.llm.stars import TILE_SIZE, first_stars, further_stars
+from faultscope.llm.stars import TILE_SIZE, first_stars, further_stars, without_loners
 from faultscope.runtime import materialize
 
 _FIRST_SPOKES = 4
@@ -74,13 +74,17 @@ def _distinct_texts(sketched: DataFrame) -> DataFrame:
 
 def _components(texts: DataFrame, nodes: DataFrame, rule: MinHash, tile_size: int) -> DataFrame:
     """Map each ``node`` that has a link to its ``component``."""
-    stars, found = materialize(first_stars(nodes, rule, tile_size), open="count_if(is_open)")
+    stars, found = materialize(
+        first_stars(nodes, rule, tile_size), open="count_if(is_open)", crowded="any(tiles > 1)"
+    )
     texts = _texts_of(stars.selectExpr("explode(array(node, centre)) AS node"), nodes, texts)
     spokes = stars.where("centre IS NOT NULL")
     edges = spokes.selectExpr("least(node, centre) AS a", "greatest(node, centre) AS b")
     components = link_components(_confirmed(edges, texts, rule))
 
     members, quota = stars.where("is_open"), _FIRST_SPOKES
+    if found["crowded"]:
+        members = without_loners(members, texts, rule)
     while found["open"]:
         edges = further_stars(members, nodes, components, rule, quota, tile_size)
         edges, found = materialize(edges, open="count_if(has_more)")

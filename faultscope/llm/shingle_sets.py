@@ -55,6 +55,11 @@ class MinHash:
         if min(self.shingle_words, self.bands, self.rows) < 1 or not 0 < self.threshold <= 1:
             raise ValueError("sizes must be positive, and the threshold above 0 and at most 1")
 
+    @cached_property
+    def ratio(self) -> tuple[int, int]:
+        """The threshold in whole numbers, so that no comparison is rounded."""
+        return Fraction(str(self.threshold)).as_integer_ratio()
+
     def sketch(self, text: bytes) -> tuple[int, np.ndarray, bytes]:
         """Give a text's number of shingles, its bucket in each band and its packed parities."""
         hashes = self.shingle_hashes(text)
@@ -93,7 +98,7 @@ class MinHash:
 
     def leeway(self, first: Outline, second: Outline) -> int:
         """Say how far two sets are from being ruled out. If it is negative, they are not linked."""
-        shared, whole = self._ratio
+        shared, whole = self.ratio
         if whole * first.size < shared * second.size or whole * second.size < shared * first.size:
             return -1
         return self._leeway(first.size + second.size, first.least_difference(second))
@@ -104,7 +109,7 @@ class MinHash:
         return bool(ours) and self._leeway(len(ours) + len(theirs), len(ours ^ theirs)) >= 0
 
     def _leeway(self, sizes: int, difference: int) -> int:
-        shared, whole = self._ratio
+        shared, whole = self.ratio
         return whole * (sizes - difference) - shared * (sizes + difference)
 
     def _shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
@@ -112,10 +117,6 @@ class MinHash:
         span = min(self.shingle_words, len(words))
         return set(zip(*(islice(words, skip, None) for skip in range(span))))
 
-    @cached_property
-    def _ratio(self) -> tuple[int, int]:
-        return Fraction(str(self.threshold)).as_integer_ratio()
-
     @cached_property
     def _probe_orders(self) -> np.ndarray:
         bins = self.bands * self.rows

@@ -9,16 +9,21 @@ from collections.abc import Iterable, Iterator
 from functools import partial
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultscope.functions.arithmetic import named
-from faultscope.llm.batches import expand_rows
+from faultscope.llm.batches import expand_rows, with_computed
 from faultscope.llm.shingle_sets import MinHash, Outline
 from faultscope.runtime import materialize
 
 TILE_SIZE = 256
 
+_TILE = ["bucket", "tile", "tiles", "smallest"]
+_WITNESSES = 8
+
 
 class _Member(NamedTuple):
     node: int
@@ -31,18 +36,42 @@ def first_stars(nodes: DataFrame, rule: MinHash, tile_size: int = TILE_SIZE) ->
     """Give each ``node`` of a ``bucket`` an edge to at most one ``centre``, or else null.
 
     A node ``is_open`` if it may have a link in the bucket that no edge covers. One with neither
-    an edge nor that doubt is left out. ``tile`` is its number among the bucket's ``tiles``.
+    an edge nor that doubt is left out. ``tile`` is its number among the bucket's ``tiles``, and
+    ``smallest`` the size of the bucket's smallest set.
     """
-    members = nodes.select("node", F.explode("buckets").alias("bucket"))
-    shared = members.groupBy("bucket").count().where("count > 1")
-    shared, _ = materialize(shared.selectExpr("bucket", f"(count - 1) div {tile_size} + 1 tiles"))
-    members = members.join(shared, "bucket").join(_outlines(nodes), "node")
-    tiles = members.groupBy("bucket", "tiles", *named(tile="pmod(xxhash64(node, bucket), tiles)"))
+    members = nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
+    sizes = named(tiles=f"(count(*) - 1) div {tile_size} + 1", smallest="min(n_shingles)")
+    shared = members.groupBy("bucket").agg(*sizes, *named(is_shared="count(*) > 1"))
+    shared, _ = materialize(shared.where("is_shared"))
+    members = members.drop("n_shingles").join(shared, "bucket").join(_outlines(nodes), "node")
+    tiles = members.withColumn("tile", F.expr("pmod(xxhash64(node, bucket), tiles)")).groupBy(_TILE)
     tiles = tiles.agg(*named(members="collect_list(struct(node, n_shingles, parities))"))
-    schema = "bucket long, tile long, tiles long, node long, centre long, is_open boolean"
+    schema = "".join(f"{name} long, " for name in (*_TILE, "node", "centre")) + "is_open boolean"
     return expand_rows(tiles, partial(_first_edges, rule), schema)
 
 
+def without_loners(members: DataFrame, texts: DataFrame, rule: MinHash) -> DataFrame:
+    """Take those members out of buckets of several tiles that provably have no link there.
+
+    A passage or template crowds a bucket with texts that also have much of their own. What no other
+    member has cannot be shared, so one count of their shingles spares comparing each with all.
+    """
+
+    def hashes(batch: pa.Array) -> list[list]:
+        return [[rule.shingle_hashes(text).view(np.int64) for text in batch.to_pylist()]]
+
+    texts = texts.join(members.where("tiles > 1").select("node").distinct(), "node")
+    held = with_computed(texts, hashes, "hashes array<bigint>", texts.text)
+    holders = held.selectExpr("node", "size(hashes) size", "explode(hashes) hash").groupBy("hash")
+    holders = holders.agg(*named(node="min(node)", size="min(size)", holders="count(*)"))
+    private, _ = materialize(holders.where("holders = 1").groupBy("node", "size").count())
+    shared, whole = rule.ratio
+    least_union = "count + greatest(size - count, smallest)"
+    is_loner = f"tiles > 1 AND {whole} * (size - count) < {shared} * ({least_union})"
+    members = members.join(private, "node", "left").where(f"({is_loner}) IS NOT TRUE")
+    return members.drop("size", "count")
+
+
 def further_stars(
     members: DataFrame,
     nodes: DataFrame,
@@ -88,13 +117,14 @@ def further_stars(
 
 
 def _first_edges(rule: MinHash, tile: dict) -> Iterator[tuple]:
-    """Draw a centre, give it all members that may link with it, and go on with the rest."""
+    """Give the most typical member all that may link with it, and go on with the rest."""
 
     def may_link(first: _Member, second: _Member) -> bool:
         return rule.leeway(first.outline, second.outline) >= 0
 
-    # Each bucket has an order of its own, so a group of near copies gets many different centres.
-    members = sorted(_unpack(tile["members"]), key=lambda own: hash((own.node, tile["bucket"])))
+    members = sorted(_unpack(tile["members"]))
+    witnesses = [member.outline for member in members[:_WITNESSES]]
+    members.sort(key=lambda member: sum(map(member.outline.least_difference, witnesses)))
     rest, centre_of = members, {}
     while rest:
         centre, *rest = rest
@@ -111,7 +141,7 @@ def _first_edges(rule: MinHash, tile: dict) -> Iterator[tuple]:
             unseen = (other for other in spokes if centre_of[other.node] != node)
         is_open = tile["tiles"] > 1 or any(may_link(member, other) for other in unseen)
         if is_open or node in centre_of:
-            yield tile["bucket"], tile["tile"], tile["tiles"], node, centre_of.get(node), is_open
+            yield *map(tile.get, _TILE), node, centre_of.get(node), is_open
 
 
 def _further_edges(rule: MinHash, spokes: int, tile: dict) -> Iterator[tuple]:

@@ -9,8 +9,8 @@ from faultscope.llm.links import link_components
 from faultscope.llm.minhash import near_copy_groups
 from faultscope.llm.queries import NEAR_COPIES_SQL, WORD_PAIRS, near_copies
 from faultscope.llm.shingle_sets import MinHash, Outline
-from faultscope.llm.stars import first_stars
-from tests.llm.support import ODD_TEXTS, documents, prose, run_sql, sample_dir, table
+from faultscope.llm.stars import first_stars, without_loners
+from tests.llm.support import ODD_TEXTS, column, documents, prose, run_sql, sample_dir, table
 
 
 def shingles(text, size):
@@ -70,6 +70,14 @@ def test_a_crowded_bucket_gives_fewer_edges_than_it_has_members(spark):
     assert spokes.total() == 2990 and max(spokes.values()) < 400
 
 
+@pytest.mark.side_by_side
+def test_texts_with_too_much_of_their_own_leave_a_crowded_bucket(spark):
+    texts = [numbered(*range(40), *range(100 * own, 101 * own)) for own in (0, 5, 10, 11, 30)]
+    texts = documents(spark, texts).selectExpr("doc_id AS node", "binary(text) AS text")
+    members = texts.selectExpr("node", "2 AS tiles", "40 AS smallest")
+    assert column(without_loners(members, texts, MinHash(1)), "node", "node") == [0, 1, 2]
+
+
 @pytest.mark.side_by_side
 def test_links_in_many_blocks_give_the_components_of_one(spark):
     chains = spark.range(300).selectExpr("id AS a", "id + 3 AS b")

@@ -1,15 +1,21 @@
 """Turn a table of raw documents into a mixed, tokenized training corpus.
 
 Each stage is a function of ``(spark, docs, sf_dir)`` and works on all that the one before it kept.
-All but the last return ``COLUMNS``, and none reads any other. An empty table gives an empty table.
+All but the last return ``COLUMNS``, and none reads any other. Every stage takes a text whole,
+however long it is, and an empty table gives an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultscope.llm import bpe, pii
-from faultscope.llm.language_id import UNDETERMINED, fit_languages, identify_languages
-from faultscope.llm.mixing import mix_sources
+from faultscope.llm.language_id import (
+    UNDETERMINED,
+    fit_languages,
+    identify_languages,
+    typicality_bars,
+)
+from faultscope.llm.mixing import TRAINING_MIX, mix_sources
 from faultscope.llm.pii_examples import planted_examples
 from faultscope.llm.simhash import drop_near_duplicates
 from faultscope.llm.tables import read_corpus
@@ -18,19 +24,28 @@ from faultscope.runtime import LoopState
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 MIN_LANGUAGE_SCORE = 0.5
 MIN_TYPICALITY = 0.2
+# A text without a label must reach this share of the bar that held-out texts set.
+BAR_SHARE = 0.9
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are not recognisably in a language that the corpus has labels for.
 
-    Gibberish and unknown scripts go even if they carry a label. So do texts that are null or have
-    no letter, and everything if no document has a label. A missing ``lang`` is filled with the
-    prediction; a given one stays.
+    Gibberish and unknown scripts go even if they carry a label, and so do texts that are null or
+    have no letter. A given ``lang`` stays. A document without one gets the prediction only if it is
+    about as typical of that language as held-out texts are, and goes otherwise. If no document has
+    a label, nothing can be judged and all pass as ``und``. Repeats of a row share its fate.
     """
     docs = docs.select(*COLUMNS)
-    judged = identify_languages(docs, fit_languages(docs))
-    is_sure = (judged.score >= MIN_LANGUAGE_SCORE) & (judged.typicality >= MIN_TYPICALITY)
-    kept = judged.where((judged.lang_pred != UNDETERMINED) & is_sure)
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs.withColumn("lang", F.coalesce("lang", F.lit(UNDETERMINED)))
+    bars = {} if docs.where("lang IS NULL").isEmpty() else typicality_bars(docs)
+    judged = identify_languages(docs, model)
+    bar_of = F.create_map(*(F.lit(part) for pair in bars.items() for part in pair))
+    own_bar = F.when(judged.lang.isNull(), bar_of.cast("map<string, double>")[judged.lang_pred])
+    is_typical = judged.typicality >= F.greatest(BAR_SHARE * own_bar, F.lit(MIN_TYPICALITY))
+    kept = judged.where((judged.score >= MIN_LANGUAGE_SCORE) & is_typical)
     return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)
 
 
@@ -43,7 +58,10 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by markers and recount ``n_chars``; other rows stay as they are."""
+    """Replace personal data and secrets by markers, and recount ``n_chars``.
+
+    Other rows, those with a null text among them, stay as they are, and so do repeats of a row.
+    """
     docs = docs.select(*COLUMNS)
     redacted = pii.redact(docs, pii.fit_detector(planted_examples(docs)))
     n_chars = F.when(redacted.n_redactions > 0, F.length("text")).otherwise(redacted.n_chars)
@@ -51,15 +69,20 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_to_target(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out large sources and repeat small ones; a repeated document keeps its ``doc_id``.
+    """Thin out sources with many tokens, repeat those with few, and put all in training order.
 
-    A null source is a source of its own, and a source without a word is left out.
+    Any stretch of the result holds the sources at their weights. A repeated document keeps its
+    ``doc_id``. A null source is a source of its own, and one without a token is left out.
     """
-    return mix_sources(docs.select(*COLUMNS)).select(*COLUMNS)
+    mixed = mix_sources(docs.select(*COLUMNS), TRAINING_MIX, vocabulary=bpe.Vocabulary.load())
+    return mixed.orderBy("mix_position").select(*COLUMNS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ids, and say whether they decode to it; null is empty."""
+    """Replace each text by its token ids, and say whether they decode to it.
+
+    A null text is empty, and a repeated row is encoded each time.
+    """
     vocabulary = bpe.Vocabulary.load()
     encoded = bpe.encode(docs.select(*COLUMNS), vocabulary)
     return bpe.decode(encoded, vocabulary, text_col="decoded").selectExpr(

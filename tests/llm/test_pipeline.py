@@ -3,13 +3,14 @@
 import random
 import string
 from collections import Counter
+from itertools import batched, pairwise
 
 import pytest
 
 import corpus_pipeline
 from faultscope.llm import bpe
-from faultscope.llm.tables import SCHEMAS
-from tests.llm.support import prose, table
+from faultscope.llm.tables import SCHEMAS, read_corpus
+from tests.llm.support import prose, sample_dir, table
 
 pytestmark = pytest.mark.side_by_side
 
@@ -51,6 +52,28 @@ def test_labelled_noise_is_rejected_and_prose_with_numbers_is_not(spark, clean):
     assert sorted(row.doc_id for row in kept.select("doc_id").collect()) == list(range(len(texts)))
 
 
+def test_a_corpus_without_labels_passes_as_undetermined(spark):
+    docs = table(spark, [(n, prose(n, 20), None, "s", 1) for n in range(9)], SCHEMAS["documents"])
+    assert [row.lang for row in STAGES["language_id"](spark, docs, "").collect()] == ["und"] * 9
+
+
+def test_unlabelled_texts_of_other_languages_do_not_get_the_only_label(spark):
+    docs = read_corpus(spark, sample_dir(), "documents")
+    truth = dict(docs.select("doc_id", "lang").collect())
+    hidden = "if(lang = 'en' AND doc_id % 3 > 0, lang, NULL) AS lang"
+    kept = STAGES["language_id"](spark, docs.selectExpr("* EXCEPT (lang)", hidden), "")
+    found = Counter(truth[row.doc_id] for row in kept.collect())
+    assert set(found) == {"en"} and found["en"] >= 0.99 * Counter(truth.values())["en"]
+
+
+def test_every_tenth_of_the_mix_holds_the_target_weights(spark):
+    rows = [(n, "a b c", "aa", "small" if n < 600 else "large", 5) for n in range(6000)]
+    mixed = STAGES["source_mixing"](spark, table(spark, rows, SCHEMAS["documents"]), "").collect()
+    for tenth in batched(mixed, 600):
+        assert sum(row.source == "small" for row in tenth) / 600 == pytest.approx(0.369, abs=0.02)
+    assert sum(first.doc_id == second.doc_id for first, second in pairwise(mixed)) < 3
+
+
 def test_no_documents(spark, folder):
     assert run_on(spark, folder, []).collect() == []
 

@@ -6,19 +6,15 @@ decision diagram per part, and every order is then read from that diagram and no
 
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import batched
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from faultscope.llm.batches import expand_rows
 from faultscope.llm.decision_diagram import Diagram
 from faultscope.llm.frames import scratch_name
 
 _COUNTS = ("kept", "removed", "redundant", "unique_fails")
-_STEPS_AT_ONCE = 4096
 
 
 def audit_filters(
@@ -52,20 +48,12 @@ def audit_filters(
     counted = docs.groupBy(part.alias("part"), mask.alias("mask")).agg(weight.alias("weight"))
     parts = counted.groupBy("part").agg(F.collect_list(F.struct("mask", "weight")).alias("masks"))
 
-    counts = ", ".join(f"`{name}` bigint" for name in (*_COUNTS, *losses, "shapley"))
-    schema = StructType.fromDDL(f"part string, filter_order string, step int, {counts}")
-    row_type = pa.struct(list(to_arrow_schema(schema)))
-
-    def steps(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            diagram = Diagram({own["mask"]: own["weight"] for own in row["masks"]}, len(names))
-            yield from ((row["part"], *step) for step in _steps(diagram, names, separator))
+    def steps(row: dict) -> Iterator[tuple]:
+        diagram = Diagram({own["mask"]: own["weight"] for own in row["masks"]}, len(names))
+        return ((row["part"], *step) for step in _steps(diagram, names, separator))
 
-    def audit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in batched(steps(batches), _STEPS_AT_ONCE):
-            yield pa.RecordBatch.from_struct_array(pa.array(some, row_type))
-
-    return parts.mapInArrow(audit, schema)
+    counts = ", ".join(f"`{name}` bigint" for name in (*_COUNTS, *losses, "shapley"))
+    return expand_rows(parts, steps, f"part string, filter_order string, step int, {counts}")
 
 
 def with_repeat_flag(rows: DataFrame, content_col: str, id_col: str = "doc_id") -> DataFrame:

@@ -94,7 +94,7 @@ def _parser() -> argparse.ArgumentParser:
 
     expired = commands.add_parser("expired", help="list the folders that tables no longer read")
     expired.set_defaults(command=_list_expired)
-    expired.add_argument("tables", nargs="+", help="the folder of each stored table")
+    expired.add_argument("--output", required=True, help="the folder of a job or stream")
 
     commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
     return parser
@@ -151,10 +151,8 @@ def _stream(options: argparse.Namespace) -> None:
 
 
 def _list_expired(options: argparse.Namespace) -> None:
-    spark = session_builder().getOrCreate()
-    for table in options.tables:
-        for folder in expired_folders(spark, table):
-            print(folder)
+    for folder in expired_folders(session_builder().getOrCreate(), options.output):
+        print(folder)
 
 
 def _list_jobs(_: argparse.Namespace) -> None:

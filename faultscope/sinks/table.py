@@ -2,6 +2,7 @@
 
 from collections import defaultdict, deque
 from collections.abc import Callable, Collection, Mapping, Sequence
+from itertools import chain
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -229,12 +230,23 @@ class StoredTable:
 
 
 def expired_folders(spark: SparkSession, path: str) -> list[str]:
-    """List a table's folders that none of its kept versions reads, whichever run wrote them.
+    """List what no kept version of the tables in or under ``path`` reads, whichever run wrote it.
 
     That includes what a stopped run left half written, but never a write that is under way, so
-    their owner may delete them while jobs are running. Nothing is deleted here.
+    their owner may delete these folders while jobs are running. Nothing is deleted here.
     """
     folder = Folder(spark, path)
+    inner = sorted(name for name in folder.find("[a-z]*") if name.isidentifier())
+    nested = (expired_folders(spark, f"{folder.path}/{name}") for name in inner)
+    return [*_expired(folder), *chain.from_iterable(nested)]
+
+
+def partition_value(partition: str) -> str:
+    """Give the value of a partition's last column, as text."""
+    return partition.rpartition("=")[2]
+
+
+def _expired(folder: Folder) -> list[str]:
     last = folder.last_commit()
     oldest = max(1, last.number - last.content.get("kept_versions", KEPT_VERSIONS))
     read = defaultdict(set)
@@ -250,11 +262,6 @@ def expired_folders(spark: SparkSession, path: str) -> list[str]:
     return sorted(f"{folder.path}/{name}" for name in expired)
 
 
-def partition_value(partition: str) -> str:
-    """Give the value of a partition's last column, as text."""
-    return partition.rpartition("=")[2]
-
-
 def _layout(commit: Commit, partitions: Collection[str] | None = None) -> _Layout:
     stored = commit.content.get("partitions", {})
     return {name: stored[name] for name in stored if partitions is None or name in partitions}

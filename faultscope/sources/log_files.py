@@ -27,6 +27,8 @@ class LogFiles(NamedTuple):
     def at(cls, spark: SparkSession, path: str, table: str = "simple_log") -> "LogFiles":
         """List a Parquet file or folder, which may be partitioned in any way."""
         listing = spark.read.format("binaryFile").load(path).select(*named(**FILE_IDENTITY))
+        # Spark would size the tasks by the files' bytes, none of which are read.
+        listing = listing.coalesce(spark.sparkContext.defaultParallelism)
         return cls(listing, read_parquet(spark, path, table))
 
 

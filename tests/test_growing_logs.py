@@ -159,10 +159,11 @@ def test_separate_runs_stay_bounded_if_their_owner_deletes_what_expired(spark, t
 
 def test_abandoned_writes_expire_and_one_under_way_does_not(spark, folder, capsys):
     def replace():
-        StoredTable(spark, folder, "id bigint", kept_versions=1).replace(spark.range(0, 1, 1, 1))
+        table = StoredTable(spark, f"{folder}/stored/ids", "id bigint", kept_versions=1)
+        table.replace(spark.range(0, 1, 1, 1))
 
     def expired():
-        main(["expired", folder])
+        main(["expired", "--output", folder])
         return [Path(path).name.partition("-")[0] for path in capsys.readouterr().out.split()]
 
     replace()
@@ -173,4 +174,4 @@ def test_abandoned_writes_expire_and_one_under_way_does_not(spark, folder, capsy
     assert expired() == ["write=v2"]
     replace()
     assert expired() == ["write=v1", "write=v2"]
-    assert len(list(Path(folder).glob("write=*"))) == 4
+    assert len(list(Path(folder).rglob("write=*"))) == 4

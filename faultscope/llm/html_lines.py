@@ -6,10 +6,10 @@ printed with a tag per line: the more an element groups, the more it leaves at i
 """
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable
 from dataclasses import replace
-from itertools import accumulate, compress, groupby
+from itertools import accumulate, compress, groupby, pairwise
 from typing import NamedTuple
 
 from faultscope.llm.html_blocks import HEADINGS, LAYOUT, Block, Element, read_page
@@ -22,9 +22,12 @@ WRAPPER_GAP, GROUP_GAP, RECORD_GAP, STORY_GAP = 1, 2, 3, 9
 _RIVAL_SHARE = 0.2
 _LINK_SHARE = 0.6
 _MENU_LINKS = 3
+_SIGNATURE = re.compile(r".{0,39}[^.?!]")
 
-# The elements and roles that the HTML and ARIA standards define as lying around the content.
+# The elements and roles that the HTML and ARIA standards define as lying around the content, and
+# the names that a div had in their place before.
 _FRAME_TAGS = {"aside", "dialog", "footer", "menu", "nav"}
+_FRAME_NAMES = {"footer", "menu", "nav", "sidebar"}
 _FRAME_ROLES = set("alertdialog banner complementary contentinfo dialog menu navigation".split())
 # Words in a class or id that hint at adverts and reader comments, and at other furniture.
 _FOREIGN_WORDS = set("ad ads advert advertisement adverts comment commentlist comments".split())
@@ -49,8 +52,9 @@ class Line(NamedTuple):
 def page_lines(page: str) -> list[Line]:
     """Give a page's blocks in order, with blank lines for its markup, menus and frame.
 
-    A name such as "sidebar" is only a hint. It blanks an element of little text, but dense prose
-    under it stays, and merely cannot begin a passage while the page has other prose.
+    A word such as "social" in a name is only a hint. It blanks an element of little text, but dense
+    prose under it stays, and merely cannot surge while the page has other prose. The same holds for
+    a series of signed records, which is what reader comments look like without a name.
     """
     blocks, elements = read_page(page)
     named = [(own, words) for own in elements if (words := _furniture_words(own))]
@@ -59,15 +63,12 @@ def page_lines(page: str) -> list[Line]:
     is_gone = _covered(len(blocks), [*filter(_is_frame, elements), *furniture])
     stays = [not any(why) for why in zip(is_gone, _in_menu(blocks), _is_byline(blocks))]
 
-    doubted = [own for own, _ in named if not own.landmark and not counts.wraps_story(own)]
-    is_doubted = _covered(len(blocks), doubted)
+    records = _signed_records(blocks, elements)
+    is_doubted = _covered(len(blocks), records + [own for own, _ in named if counts.is_apart(own)])
     in_article = _covered(len(blocks), (own for own in elements if own.tag == "article"))
-    prose, has_other_prose = Counter(), False
-    for block, doubt, is_declared in compress(zip(blocks, is_doubted, in_article), stays):
-        prose[doubt] += len(block.unlinked) * _is_paragraph(block)
-        has_other_prose |= is_declared and not doubt
-    has_other_prose |= prose[False] >= max(2 * PARAGRAPH_CHARS, _RIVAL_SHARE * prose[True])
-    lines, gaps = [], _gaps(blocks, elements, stays)
+    has_other_prose = _has_other_prose(compress(zip(blocks, is_doubted, in_article), stays))
+
+    lines, gaps = [], _gaps(blocks, elements, records, stays)
     for (block, doubt), gap in zip(compress(zip(blocks, is_doubted), stays), gaps):
         length = 1 if doubt and has_other_prose else max(len(block.unlinked), 1)
         lines += [*[Line()] * gap, Line(block.text, length, block.tag)]
@@ -89,25 +90,35 @@ class _Counts:
         return self._paragraphs[element.stop] - self._paragraphs[element.start]
 
     def has_headline(self, element: Element) -> bool:
-        is_titled_article = element.tag == "article" and self._blocks[element.start].tag == "h2"
-        return is_titled_article or self._headlines[element.stop] > self._headlines[element.start]
+        is_outer_article = element.tag == "article" != element.landmark
+        is_titled = is_outer_article and self._blocks[element.start].tag == "h2"
+        return is_titled or self._headlines[element.stop] > self._headlines[element.start]
+
+    def is_furniture(self, element: Element, words: set[str]) -> bool:
+        """Adverts and comments may be dense too, so they must also read as a section to stay."""
+        if not words <= _FURNITURE_WORDS:
+            is_prose = False
+        elif words & _FOREIGN_WORDS:
+            is_prose = self._is_dense(element) and self._is_section(element)
+        else:
+            is_declared = element.tag == "section" and element.landmark
+            is_prose = self._is_dense(element) or (is_declared and self._is_section(element))
+        return not (is_prose or self._wraps_story(element))
 
-    def wraps_story(self, element: Element) -> bool:
+    def is_apart(self, element: Element) -> bool:
+        """Whether nothing shows an element to be the story or a part of it."""
+        is_part = element.landmark == "article" or (element.landmark and self._is_section(element))
+        return not (is_part or self._wraps_story(element))
+
+    def _wraps_story(self, element: Element) -> bool:
         has_most = 2 * self._size(element) > self._chars[-1]
         if self.has_headline(element):
             return has_most or self._is_dense(element)
         return element.tag == "form" and has_most and not self._headlines[-1]
 
-    def is_furniture(self, element: Element, words: set[str]) -> bool:
-        """Adverts, comments and forms may be dense too, so they must also read as a section."""
+    def _is_section(self, element: Element) -> bool:
         is_flat = self._groups[element.stop] == self._groups[element.start + 1]
-        is_section = is_flat and self._blocks[element.start].tag in HEADINGS
-        if words <= _FURNITURE_WORDS - _FOREIGN_WORDS:
-            is_titled = is_section and element.tag == "section" and element.landmark
-            is_prose = self._is_dense(element) or is_titled
-        else:
-            is_prose = self._is_dense(element) and is_section and element.tag != "form"
-        return not (is_prose or self.wraps_story(element))
+        return is_flat and self._blocks[element.start].tag in HEADINGS
 
     def _size(self, element: Element) -> int:
         return self._chars[element.stop] - self._chars[element.start]
@@ -116,63 +127,93 @@ class _Counts:
         return self.paragraphs(element) > 0 and self._size(element) >= 2 * PARAGRAPH_CHARS
 
 
-def _gaps(blocks: list[Block], elements: list[Element], stays: list[bool]) -> list[int]:
+def _has_other_prose(blocks: Iterable[tuple[Block, bool, bool]]) -> bool:
+    """Whether the story lies outside the doubted blocks; each also says if it is in an article."""
+    prose, before = Counter(), ""
+    for block, is_doubted, in_article in blocks:
+        if block.tag == "p" and not is_doubted and (in_article or (before == "h1" and prose[True])):
+            return True
+        prose[is_doubted] += len(block.unlinked) * _is_paragraph(block)
+        before = block.tag
+    return prose[False] >= max(2 * PARAGRAPH_CHARS, _RIVAL_SHARE * prose[True])
+
+
+def _gaps(
+    blocks: list[Block], elements: list[Element], records: list[Element], stays: list[bool]
+) -> list[int]:
     """Count the blank lines before each block that stays: the widest end and the widest start."""
     places, blocks = [0, *accumulate(stays)], list(compress(blocks, stays))
+    tags = [block.tag for block in blocks] + [""]
     groups = [
         replace(own, start=places[own.start], stop=places[own.stop])
         for own in elements
         if own.tag in LAYOUT and places[own.stop] > places[own.start]
     ]
-    opens = [GROUP_GAP * (block.tag == "h1") for block in blocks] + [0]
-    closes = [0] * len(opens)
-    for place, is_kept in zip(places, stays):
-        opens[place] = max(opens[place], 0 if is_kept else WRAPPER_GAP)
+    opens, closes, counts = [0] * len(tags), [0] * len(tags), _Counts(blocks, groups)
 
-    def record_style(group: Element) -> tuple | None:
-        first = blocks[group.start]
-        if group.stop - group.start > 1 and not (_is_paragraph(first) or first.tag in HEADINGS[:3]):
-            return group.depth, group.tag, group.attributes.get("class")
-        return None
+    def widen(gaps: list[int], place: int, gap: int) -> None:
+        gaps[place] = max(gaps[place], gap)
 
-    counts, records = _Counts(blocks, groups), Counter(filter(None, map(record_style, groups)))
     for group in groups:
         flows = group.landmark == "article" or (group.landmark and group.tag == "section")
         before = after = WRAPPER_GAP if flows or group.stop - group.start == 1 else GROUP_GAP
-        if records[record_style(group)] > 1:
-            before = RECORD_GAP
         is_whole = counts.has_headline(group) and counts.paragraphs(group) > 1
-        stands_alone = is_whole and not group.landmark and group.tag != "section"
-        if stands_alone or group.tag in ("article", "main"):
+        goes_on = group.landmark or group.tag == "section" or tags[group.stop] == "h2"
+        if group.tag in ("article", "main"):
             before, after = STORY_GAP if counts.has_headline(group) else RECORD_GAP, STORY_GAP
-        opens[group.start] = max(opens[group.start], before)
-        closes[group.stop] = max(closes[group.stop], after)
+        elif is_whole and not goes_on:
+            before = after = STORY_GAP
+        elif tags[group.stop - 1] in HEADINGS[:2]:
+            after = 0
+        widen(opens, group.start, before)
+        widen(closes, group.stop, after)
+    for place, is_kept in zip(places, stays):
+        widen(opens, place, GROUP_GAP if tags[place] == "h1" else 0 if is_kept else WRAPPER_GAP)
+    for record in records:
+        widen(opens, places[record.start], RECORD_GAP * stays[record.start])
+    if tags.count("h1") == 1 and closes[tags.index("h1")]:
+        widen(opens, tags.index("h1"), STORY_GAP)
     return [ending + starting for ending, starting in zip(closes, opens, strict=True)]
 
 
+def _signed_records(blocks: list[Block], elements: list[Element]) -> list[Element]:
+    """Find the series of like groups that each begin with a name or a date."""
+    series = defaultdict(list)
+    for own in elements:
+        if own.tag in LAYOUT and own.stop - own.start > 1:
+            first, second = blocks[own.start : own.start + 2]
+            if _SIGNATURE.fullmatch(first.text) and not {first.tag, second.tag} & {*HEADINGS[:3]}:
+                series[own.depth, own.attributes.get("class"), first.tag, second.tag].append(own)
+    pairs = (pair for alike in series.values() for pair in pairwise(alike))
+    return [own for pair in pairs if pair[0].stop == pair[1].start for own in pair]
+
+
 def _is_paragraph(block: Block) -> bool:
     return len(block.unlinked) >= PARAGRAPH_CHARS and block.tag not in HEADINGS
 
 
 def _is_frame(element: Element) -> bool:
-    """An article within an article is, by the standard, a comment on it."""
     if element.tag == "header":
         return not element.landmark
-    is_reply = element.tag == element.landmark == "article"
-    return is_reply or element.tag in _FRAME_TAGS or element.attributes.get("role") in _FRAME_ROLES
+    return element.tag in _FRAME_TAGS or element.attributes.get("role") in _FRAME_ROLES
 
 
 def _furniture_words(element: Element) -> set[str]:
-    if element.tag == "form":
-        return {"form"}
+    """Give the hints in an element's names, or its tag if it is furniture unless it has the story.
+
+    An article within an article is, by the standard, a comment on it.
+    """
+    if element.tag == "form" or element.tag == element.landmark == "article":
+        return {element.tag}
     if element.tag in ("body", "main", "pre") or not element.attributes:
         return set()
     # The id of a heading repeats its words, and a label of several is a sentence about anything.
     keys = ("class",) if element.tag in HEADINGS else ("class", "id", "itemprop")
     names = " ".join(element.attributes.get(key, "") for key in keys).split()
+    is_page_header = "header" in names and not element.landmark
+    if element.tag == "div" and (is_page_header or _FRAME_NAMES.intersection(names)):
+        return {element.tag}
     names += filter(str.isalpha, [element.attributes.get("aria-label", "")])
-    if "header" in names and not element.landmark:
-        names.append("masthead")
     words = _NAME_WORD.findall(" ".join(name for name in names if not _DESCRIBES_PAGE.search(name)))
     return _FURNITURE_WORDS.intersection(map(str.lower, words))
 

@@ -74,7 +74,11 @@ LAYOUTS = {
     "beside_a_teaser": f"""<article><h1>Also read</h1><p>{NOISE}</article>
         <div><h2>{TITLE}</h2>{PARAGRAPHS}</div>""",
     "discussion_inside": f"""<article>{BODY}<section><h2>Discussion</h2><div><b>ann</b>
-        <p>{NOISE}</div><div><b>bob</b><p>Agreed.</div></section></article>""",
+        <p>{RANT}</div><div><b>bob</b><p>Agreed.</div></section></article>""",
+    "article_in_a_wrapper_article": f'<article class="page"><article>{BODY}</article></article>',
+    "long_notice_above": f"<div><p>{RANT}</div><h1>{TITLE}</h1><div>{PARAGRAPHS}</div>",
+    "lesser_headline_apart": f"<div><h2>{TITLE}</h2></div><div>{PARAGRAPHS}</div>",
+    "sidebar_in_main": f'<main><div>{BODY}</div><div class="sidebar"><h3>Me</h3><p>{RANT}</main>',
     "long_sidebar": f"""<div><h1>{TITLE}</h1></div><div>{PARAGRAPHS}</div>
         <div class="left-sidebar"><p>{RANT}</div>""",
 }
@@ -133,6 +137,16 @@ def test_the_distribution_alone_finds_the_sample_articles_among_bare_divs():
         assert len(article) < 200 or plain_main_text(bare) == article
 
 
+def test_a_story_goes_on_under_a_subheading_after_a_dive():
+    page = f'<div class="a">{BODY}</div><div class="b"><h2>More</h2><p>{RANT}</div><div>{NOISE}'
+    assert LineBlocks().main_text(page).split("\n\n") == [*BLOCKS, "More", RANT]
+
+
+def test_a_short_story_outweighs_a_long_notice_above_it():
+    page = f'<div class="cookie-bar"><p>{RANT}</div><div><h1>{TITLE}</h1><p>{SHORT}</div>'
+    assert LineBlocks().main_text(page).split("\n\n") == [TITLE, SHORT]
+
+
 def test_of_two_equal_passages_the_first_is_the_article():
     assert LineBlocks().main_text("<article>one</article><article>two</article>") == "one"
 

@@ -91,7 +91,7 @@ def build_manifest(
         leaf_digest(*fields).alias("digest"),
         F.struct(id_col, *keep).alias("record"),
     )
-    leaves = with_place(leaves, "tree", F.col("record")[id_col], "digest")
+    leaves = with_place(materialize(leaves)[0], "tree", F.col("record")[id_col], "digest")
     by_source = _Forest(leaves, arity, block_height)
     subroots = by_source.roots.selectExpr("0 AS tree", "digest", "tree AS record")
     whole = _Forest(with_place(subroots, "tree", "record"), arity, block_height)

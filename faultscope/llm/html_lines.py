@@ -90,7 +90,7 @@ class _Counts:
         return self._paragraphs[element.stop] - self._paragraphs[element.start]
 
     def has_headline(self, element: Element) -> bool:
-        is_outer_article = element.tag == "article" != element.landmark
+        is_outer_article = element.tag == "article" and element.landmark != "article"
         is_titled = is_outer_article and self._blocks[element.start].tag == "h2"
         return is_titled or self._headlines[element.stop] > self._headlines[element.start]
 
@@ -177,13 +177,13 @@ def _gaps(
 
 
 def _signed_records(blocks: list[Block], elements: list[Element]) -> list[Element]:
-    """Find the series of like groups that each begin with a name or a date."""
+    """Find the series of like groups that each begin with a bare name or date."""
     series = defaultdict(list)
     for own in elements:
-        if own.tag in LAYOUT and own.stop - own.start > 1:
+        if own.tag == blocks[own.start].tag == "div" and own.stop - own.start > 1:
             first, second = blocks[own.start : own.start + 2]
-            if _SIGNATURE.fullmatch(first.text) and not {first.tag, second.tag} & {*HEADINGS[:3]}:
-                series[own.depth, own.attributes.get("class"), first.tag, second.tag].append(own)
+            if _SIGNATURE.fullmatch(first.text) and second.tag not in HEADINGS:
+                series[own.depth, own.attributes.get("class"), second.tag].append(own)
     pairs = (pair for alike in series.values() for pair in pairwise(alike))
     return [own for pair in pairs if pair[0].stop == pair[1].start for own in pair]
 

@@ -160,8 +160,9 @@ def test_of_two_equal_passages_the_first_is_the_article():
         (f'<section id="code-comments"><h2>Comments</h2><p>{RANT}</section>', ["Comments", RANT]),
         ('<section id="social-impact"><h2>Impact</h2><p>None.</section>', ["Impact", "None."]),
         ("<div><table><tr><td>1<td>2</table></div><div><p>End.</div>", ["1", "2", "End."]),
+        (f"<div><h4>Step</h4><p>{LAST}</div>" * 2, ["Step", LAST] * 2),
     ],
-    ids=range(6),
+    ids=range(7),
 )
 def test_an_article_keeps_its_ending(ending, blocks):
     text = LineBlocks().main_text(f"<article>{BODY}{ending}</article><div>{NOISE}</div>")

@@ -110,6 +110,7 @@ _FORMATS = {
         "W-N######",
     ],
 }
+_WELL_KNOWN = {re.sub("[0N]", "#", own) for own in _FORMATS["phone"] + _FORMATS["national_id"]}
 
 
 def planted_examples(
@@ -185,7 +186,8 @@ def _random_digit_groups(chance: random.Random, fold: int) -> str:
         # Four groups between dots would be an IP address.
         separator = chance.choice("   --/." if count < 4 else "   --/")
         pattern = separator.join("#" * size for size in sizes)
-        if 7 <= sum(sizes) <= 12 and zlib.crc32(pattern.encode()) % (TEST_FOLD + 1) == fold:
+        in_fold = zlib.crc32(pattern.encode()) % (TEST_FOLD + 1) == fold
+        if in_fold and 7 <= sum(sizes) <= 12 and pattern not in _WELL_KNOWN:
             return chance.choice("0##") + pattern[1:]
 
 

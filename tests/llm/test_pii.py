@@ -81,6 +81,7 @@ def test_trees_learn_an_interaction_and_calibrate_it():
         ("call 0412 345 678 about serial 0412 345 679", ["0412 345 678"]),
         ("ssn 078051120 and ticket 078051121", ["078051120"]),
         ("part 555-123-4567 and then 555-123-4568", ["555-123-4568"]),
+        ("and 912-34-5678 too", ["912-34-5678"]),
         ("to order call 555-123-4567", ["555-123-4567"]),
         (f'api_key = "{CODE}", since commit {CODE[::-1]}', [CODE]),
     ],

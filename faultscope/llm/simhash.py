@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from faultscope.llm.batches import bound_batches, with_computed
 from faultscope.llm.bk_tree import BKTree
-from faultscope.llm.frames import hash_bucket, long_array, salted_lookup, scratch_name, whole_text
+from faultscope.llm.frames import hash_bucket, long_array, scratch_name, whole_text
+from faultscope.llm.links import least_connected, link_components, with_component_id
 from faultscope.operators.combine import union_all
-from faultscope.operators.components import connected_components
 from faultscope.runtime import materialize
 
 SHINGLE_WORDS = 3
@@ -66,15 +66,11 @@ def near_duplicate_groups(
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     signed, _ = materialize(with_simhash(texts, "text", shingle_words).drop("text"))
-    distinct, _ = materialize(signed.groupBy("fingerprint").agg(F.min("id").alias("id")))
-
-    components = connected_components(near_links(distinct.select("fingerprint"), radius))
-    members = distinct.join(components.toDF("fingerprint", "component"), "fingerprint", "left")
-    own_if_alone = F.coalesce("component", "fingerprint")
-    members, _ = materialize(members.withColumn("component", own_if_alone))
-    least = members.groupBy("component").agg(F.min("id").alias("component_id"))
-    labels = salted_lookup(members.drop("id"), least, "component", F.col("fingerprint"))
-    labelled = salted_lookup(signed, labels.drop("component"), "fingerprint", F.col("id"))
+    collapsed = (F.min("id").alias("id"), F.count("*").alias("copies"))
+    distinct, _ = materialize(signed.groupBy("fingerprint").agg(*collapsed))
+
+    components = link_components(near_links(distinct.select("fingerprint"), radius))
+    labelled = with_component_id(signed, distinct, components, "fingerprint", "fingerprint")
     return labelled.select(F.col("id").alias(id_col), "fingerprint", "component_id")
 
 
@@ -142,8 +138,8 @@ def near_links(
         for batch in batches:
             for row in zip(*batch.columns, strict=True):
                 nodes, edges, block = (array.values.to_numpy() for array in row)
-                a, b = _spanning_stars(*BKTree(nodes, edges).within(block, radius))
-                yield pa.record_batch({"a": a, "b": b})
+                a, b = least_connected(*BKTree(nodes, edges).within(block, radius))
+                yield pa.record_batch({"a": a[a != b], "b": b[a != b]})
 
     searches = probes.join(trees, "shard").select("nodes", "edges", "probes")
     return searches.mapInArrow(search, "a bigint, b bigint")
@@ -197,16 +193,3 @@ def _finer_masks(mask: int, radius: int) -> list[int]:
 def _build_trees(shards: pa.ListArray) -> tuple[list, list]:
     trees = [BKTree.build(members.values.to_numpy()) for members in shards]
     return [tree.nodes for tree in trees], [tree.edges for tree in trees]
-
-
-def _spanning_stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Replace links by one from each node to the least node that they connect it with."""
-    nodes, ends = np.unique(np.concatenate((a, b)), return_inverse=True)
-    ends, root = ends.reshape(2, -1), np.arange(len(nodes))
-    while (ends[0] != ends[1]).any():
-        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-        while (root[root] != root).any():
-            root = root[root]
-        ends = root[ends]
-    is_leaf = root != np.arange(len(nodes))
-    return nodes[is_leaf], nodes[root[is_leaf]]

@@ -16,6 +16,7 @@ from faultscope.llm.bpe import Vocabulary
 from faultscope.llm.chat_template import Template, TurnFlattener, read_turns, unescape
 from faultscope.llm.frames import whole_text
 from faultscope.llm.ranking import with_place
+from faultscope.operators.combine import union_all
 from faultscope.runtime import materialize
 
 SEGMENT_TURNS = 256
@@ -57,6 +58,19 @@ def format_conversations(
     last, equal turns go by their formatted text, and a repeated row is a repeated turn. No rows
     give no rows.
     """
+    return union_all(format_by_length(turns, vocabulary, template, segment_turns))
+
+
+def format_by_length(
+    turns: DataFrame,
+    vocabulary: Vocabulary,
+    template: Template = Template(),
+    segment_turns: int = SEGMENT_TURNS,
+) -> list[DataFrame]:
+    """Give the rows of :func:`format_conversations` apart for short and any long conversations.
+
+    The short ones are partitioned by conversation, which a union would hide from a later step.
+    """
     turns = turns.select("conv_id", "turn", "role", "parts")
     sizes = turns.groupBy(F.col("conv_id").alias("long_id")).count()
     long_ids, found = materialize(sizes.where(F.col("count") > segment_turns))
@@ -67,11 +81,11 @@ def format_conversations(
     place = F.row_number().over(Window.partitionBy("conv_id").orderBy(by_turn, *ties)) - 1
     short = _flatten(short, vocabulary, template).withColumn("place", place)
     if not found["rows"]:
-        return _join_turns(short, segment_turns)
+        return [_join_turns(short, segment_turns)]
     long = _flatten(turns.join(long_ids, is_long, "semi"), vocabulary, template)
     # The beginning of a text is enough to spread turns with equal numbers over ranges.
     long = with_place(long, "conv_id", by_turn, F.left("formatted", F.lit(64)), then=ties)
-    return _join_turns(short, segment_turns).union(_join_turns(long, segment_turns))
+    return [_join_turns(short, segment_turns), _join_turns(long, segment_turns)]
 
 
 def _flatten(turns: DataFrame, vocabulary: Vocabulary, template: Template) -> DataFrame:

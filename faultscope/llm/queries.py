@@ -29,6 +29,7 @@ from faultscope.llm.simhash import near_duplicate_groups
 from faultscope.llm.successors import in_id_ranges, with_next
 from faultscope.llm.tables import read_corpus
 from faultscope.llm.top_k import quantize, top_inner_products
+from faultscope.operators.combine import union_all
 from faultscope.runtime import fresh_folder, materialize
 
 SHARDS = 24
@@ -131,7 +132,7 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format text-only conversations and digest what can be read back from the result."""
     typed = turns.withColumn("parts", chat.text_parts("text"))
-    return chat.read_back(chat.format_conversations(typed, bpe.Vocabulary.load()))
+    return union_all(map(chat.read_back, chat.format_by_length(typed, bpe.Vocabulary.load())))
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

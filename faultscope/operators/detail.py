@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
+from datetime import date
 from functools import partial
 from typing import Any
 
@@ -50,13 +51,16 @@ def judge_logs(logs: Mapping[str, DataFrame], settings: Settings = DEFAULTS) ->
     return judge(stack(for_each_log(reported_profile, logs, settings)), settings, ["log_name"])
 
 
-def judge_logs_checked(logs: Mapping[str, DataFrame], settings: Settings) -> tuple[DataFrame, bool]:
+def judge_logs_checked(
+    logs: Mapping[str, DataFrame], settings: Settings, latest_days: Mapping[str, date] | None = None
+) -> tuple[DataFrame, bool]:
     """Like :func:`judge_logs`, and say whether the control sum of every log holds.
 
     It holds if the history volumes of all series, times their depths, add up to the requests that
-    a plain sum over the log's history days gives.
+    a plain sum over the log's history days gives. A log whose latest day is known already does not
+    have to wait for that sum.
     """
-    checked = for_each_log(_checked_profile, logs, settings)
+    checked = for_each_log(_checked_profile, logs, settings, latest_days)
     profiles = stack({name: profile for name, (profile, _) in checked.items()})
     return judge(profiles, settings, ["log_name"]), all(holds for _, holds in checked.values())
 
@@ -65,10 +69,13 @@ def for_each_log(
     step: Callable[[DataFrame, Settings, bool], Any],
     logs: Mapping[str, DataFrame],
     settings: Settings,
+    latest_days: Mapping[str, date] | None = None,
 ) -> dict[str, Any]:
     """Run a step on all logs at once, telling it whether only active series are judged."""
-    spark = next(iter(logs.values())).sparkSession
-    steps = [partial(step, log, settings, name in ACTIVE_ONLY_LOGS) for name, log in logs.items()]
+    spark, steps = next(iter(logs.values())).sparkSession, []
+    for name, log in logs.items():
+        own = replace(settings, incident_day=settings.incident_day or (latest_days or {}).get(name))
+        steps.append(partial(step, log, own, name in ACTIVE_ONLY_LOGS))
     return dict(zip(logs, run_together(spark, *steps), strict=True))
 
 
@@ -105,8 +112,17 @@ def _whole_profile(log: DataFrame, settings: Settings, count_activity: bool) ->
 def _checked_profile(
     log: DataFrame, settings: Settings, active_only: bool
 ) -> tuple[DataFrame, bool]:
-    incident_day, expected = history_requests(log, settings)
-    settings, observed = replace(settings, incident_day=incident_day), Observation()
-    rebuilt = named(requests="coalesce(sum(bigint(round(total_history * depth))), 0)")
-    profile = _whole_profile(log, settings, active_only).observe(observed, *rebuilt)
-    return reported_series(profile, settings, active_only), observed.get["requests"] == expected
+    def profile_of(incident_day: date) -> tuple[DataFrame, int]:
+        dated, observed = replace(settings, incident_day=incident_day), Observation()
+        rebuilt = named(requests="coalesce(sum(bigint(round(total_history * depth))), 0)")
+        profile = _whole_profile(log, dated, active_only).observe(observed, *rebuilt)
+        return reported_series(profile, dated, active_only), observed.get["requests"]
+
+    plain_sum = partial(history_requests, log, settings)
+    if settings.incident_day:
+        both = run_together(log.sparkSession, partial(profile_of, settings.incident_day), plain_sum)
+        (profile, rebuilt), (_, expected) = both
+    else:
+        incident_day, expected = plain_sum()
+        profile, rebuilt = profile_of(incident_day)
+    return profile, rebuilt == expected

@@ -2,6 +2,8 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -12,6 +14,13 @@ from faultscope.runtime import checkpoint
 from faultscope.settings import DEFAULTS, Settings
 
 
+class JudgedLogs(NamedTuple):
+    """The stored details of both logs, and the verdict of their control sums."""
+
+    details: DataFrame
+    control_ok: bool
+
+
 @dataclass(frozen=True)
 class Report:
     """The three tables of a report, each in key order, and the verdict of its control sum."""
@@ -33,8 +42,22 @@ def build_report(
     settings: Settings = DEFAULTS,
 ) -> Report:
     """Judge the logs 'simple' and 'pfe' and score every instance that either one reports."""
-    details, control_ok = judge_logs_checked(logs, settings)
-    details = checkpoint(details)
+    return assemble_report(judge_for_report(logs, settings), work_state, customers, settings)
+
+
+def judge_for_report(
+    logs: Mapping[str, DataFrame], settings: Settings, latest_days: Mapping[str, date] | None = None
+) -> JudgedLogs:
+    """The first half of :func:`build_report`, which needs only the logs."""
+    details, control_ok = judge_logs_checked(logs, settings, latest_days)
+    return JudgedLogs(checkpoint(details), control_ok)
+
+
+def assemble_report(
+    judged: JudgedLogs, work_state: DataFrame, customers: DataFrame, settings: Settings
+) -> Report:
+    """The second half, which starts no job."""
+    details, control_ok = judged
 
     def detail_of(log_name: str) -> DataFrame:
         rows = details.where(f"log_name = '{log_name}'")

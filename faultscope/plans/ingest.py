@@ -1,12 +1,15 @@
 """From raw Latin-1 CSV lines to typed tables, a quarantine and the report."""
 
+from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
+from faultscope.functions.arithmetic import named
 from faultscope.operators import parsing
 from faultscope.operators.combine import union_all
-from faultscope.operators.summary import build_report
+from faultscope.operators.prepare import HAS_KEYS
+from faultscope.operators.summary import JudgedLogs, assemble_report, judge_for_report
 from faultscope.plans import shared_sql as sql
 from faultscope.plans.report import publish_report
 from faultscope.runtime import checkpoint, fresh_folder, run_together
@@ -120,31 +123,45 @@ def run_report_from_lines(
 ) -> Edition:
     """Report on the readable lines of the logs and of the work-state and customer lists.
 
-    The others are published as 'Quarantine'.
+    The others are published as 'Quarantine'. The logs are judged without waiting for the lists,
+    which one job parses meanwhile.
     """
-    parsed, *lists = run_together(
-        log_lines.sparkSession,
-        partial(_store_by_feed_and_day, parsing.parse_log_lines(log_lines)),
-        partial(checkpoint, parsing.parse_work_state_lines(list_lines)),
-        partial(checkpoint, parsing.parse_customer_lines(list_lines)),
-    )
-    logs = {name: parsed.where(f"feed = '{name}' AND {parsing.IS_ACCEPTED}") for name in LOG_NAMES}
-    report = build_report(logs, *(rows.where(parsing.IS_ACCEPTED) for rows in lists), settings)
+
+    def judge_log_lines() -> tuple[DataFrame, JudgedLogs]:
+        parsed, latest_days = _store_by_feed_and_day(parsing.parse_log_lines(log_lines))
+        logs = {name: _accepted(parsed, name) for name in LOG_NAMES}
+        return parsed, judge_for_report(logs, settings, latest_days)
+
+    def parse_lists() -> DataFrame:
+        parsers = (parsing.parse_work_state_lines, parsing.parse_customer_lines)
+        return checkpoint(union_all(parse(list_lines) for parse in parsers))
+
+    (parsed, judged), lists = run_together(log_lines.sparkSession, judge_log_lines, parse_lists)
+    work_state, customers = _accepted(lists, "work_state"), _accepted(lists, "customers")
+    report = assemble_report(judged, work_state, customers, settings)
     unreadable = parsed.where(parsing.IS_REJECTED)
     if "line_no" not in parsed.columns:
         unreadable = with_line_numbers(unreadable, parsed)
-    quarantine = union_all(map(parsing.rejected, [unreadable, *lists]))
+    quarantine = parsing.rejected(union_all([unreadable, lists]))
     return publish_report(report, output_dir, file_format, Quarantine=quarantine)
 
 
-def _store_by_feed_and_day(parsed: DataFrame) -> DataFrame:
+def _accepted(parsed: DataFrame, feed: str) -> DataFrame:
+    return parsed.where(f"feed = '{feed}' AND {parsing.IS_ACCEPTED}")
+
+
+def _store_by_feed_and_day(parsed: DataFrame) -> tuple[DataFrame, dict[str, date]]:
     """Store parsed log lines so that readers skip the feeds, days and columns that they don't need.
 
     Days are a sort order and not folders: without a shuffle, each task would write a file per day.
+    Each log's latest day is noted in the same pass, so that no later job has to look for it.
     """
     spark, path = parsed.sparkSession, fresh_folder(parsed.sparkSession, "parsed")
-    parsed.sortWithinPartitions("feed", "log_date").write.partitionBy("feed").parquet(path)
-    return spark.read.schema(parsed.schema).parquet(path)
+    is_usable, observed = f"{parsing.IS_ACCEPTED} AND {HAS_KEYS}", Observation()
+    latest = {log: f"max(if(feed = '{log}' AND {is_usable}, log_date, NULL))" for log in LOG_NAMES}
+    in_order = parsed.observe(observed, *named(**latest)).sortWithinPartitions("feed", "log_date")
+    in_order.write.partitionBy("feed").parquet(path)
+    return spark.read.schema(parsed.schema).parquet(path), observed.get
 
 
 def incident_report_from_files(

@@ -5,7 +5,7 @@
 3. Edges are confirmed on the full sets, and the links form connected components.
 4. Stars miss two members that resemble each other but no common centre. So where a bucket still
    spans several components, the members outside its largest become centres in their turn. They
-   propose their likeliest edges first, and more only while they stay apart, until none is left.
+   propose their likeliest edges first, and all their others only if they still stay apart.
 """
 
 import pyarrow as pa
@@ -20,8 +20,7 @@ from faultscope.llm.shingle_sets import MinHash
 from faultscope.llm.stars import TILE_SIZE, first_stars, further_stars, without_loners
 from faultscope.runtime import materialize
 
-_FIRST_SPOKES = 4
-_SPOKE_GROWTH = 8
+_LIKELIEST_SPOKES = 4
 
 
 def near_copy_groups(
@@ -82,16 +81,19 @@ def _components(texts: DataFrame, nodes: DataFrame, rule: MinHash, tile_size: in
     edges = spokes.selectExpr("least(node, centre) AS a", "greatest(node, centre) AS b")
     components = link_components(_confirmed(edges, texts, rule))
 
-    members, quota = stars.where("is_open"), _FIRST_SPOKES
+    members = stars.where("is_open AND tiles = 1")
     if found["crowded"]:
-        members = without_loners(members, texts, rule)
-    while found["open"]:
-        edges = further_stars(members, nodes, components, rule, quota, tile_size)
+        members = members.unionByName(without_loners(stars.where("tiles > 1"), texts, rule))
+    for spokes in (_LIKELIEST_SPOKES, None):
+        if not found["open"]:
+            break
+        members = members.drop("component").join(components, "node", "left")
+        members, _ = materialize(members.withColumn("component", F.coalesce("component", "node")))
+        edges = further_stars(members, nodes, rule, spokes, tile_size)
         edges, found = materialize(edges, open="count_if(has_more)")
         if found["rows"]:
             components = link_components(_confirmed(edges, texts, rule).union(components))
         members = members.join(edges.where("has_more").select("bucket").distinct(), "bucket")
-        quota *= _SPOKE_GROWTH
     return components
 
 
@@ -110,7 +112,7 @@ def _confirmed(edges: DataFrame, texts: DataFrame, rule: MinHash) -> DataFrame:
     def links(first: pa.Array, second: pa.Array) -> list[list[bool]]:
         return [list(map(rule.links, first.to_pylist(), second.to_pylist()))]
 
-    pairs = edges.select("a", "b").repartition("a").distinct()
+    pairs = edges.select("a", "b").distinct()
     for end in ("a", "b"):
         pairs = pairs.join(texts.toDF(end, f"text_{end}").hint("merge"), end)
     judged = with_computed(pairs, links, "holds boolean", pairs.text_a, pairs.text_b)

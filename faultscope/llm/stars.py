@@ -4,7 +4,6 @@ A bucket is cut into tiles of bounded size, and each tile is one row for one tas
 proposed only if the outlines of its two sets do not already prove that it is no link.
 """
 
-import heapq
 from collections.abc import Iterable, Iterator
 from functools import partial
 from typing import NamedTuple
@@ -51,7 +50,7 @@ def first_stars(nodes: DataFrame, rule: MinHash, tile_size: int = TILE_SIZE) ->
 
 
 def without_loners(members: DataFrame, texts: DataFrame, rule: MinHash) -> DataFrame:
-    """Take those members out of buckets of several tiles that provably have no link there.
+    """Take those members out of crowded buckets that provably have no link there.
 
     A passage or template crowds a bucket with texts that also have much of their own. What no other
     member has cannot be shared, so one count of their shingles spares comparing each with all.
@@ -60,33 +59,30 @@ def without_loners(members: DataFrame, texts: DataFrame, rule: MinHash) -> DataF
     def hashes(batch: pa.Array) -> list[list]:
         return [[rule.shingle_hashes(text).view(np.int64) for text in batch.to_pylist()]]
 
-    texts = texts.join(members.where("tiles > 1").select("node").distinct(), "node")
+    texts = texts.join(members.select("node").distinct(), "node")
     held = with_computed(texts, hashes, "hashes array<bigint>", texts.text)
     holders = held.selectExpr("node", "size(hashes) size", "explode(hashes) hash").groupBy("hash")
     holders = holders.agg(*named(node="min(node)", size="min(size)", holders="count(*)"))
     private, _ = materialize(holders.where("holders = 1").groupBy("node", "size").count())
     shared, whole = rule.ratio
     least_union = "count + greatest(size - count, smallest)"
-    is_loner = f"tiles > 1 AND {whole} * (size - count) < {shared} * ({least_union})"
-    members = members.join(private, "node", "left").where(f"({is_loner}) IS NOT TRUE")
-    return members.drop("size", "count")
+    is_loner = f"{whole} * (size - count) < {shared} * ({least_union})"
+    private = private.withColumnRenamed("node", "holder")
+    return members.join(private, F.expr(f"node = holder AND {is_loner}"), "anti")
 
 
 def further_stars(
     members: DataFrame,
     nodes: DataFrame,
-    components: DataFrame,
     rule: MinHash,
-    spokes: int,
+    spokes: int | None,
     tile_size: int = TILE_SIZE,
 ) -> DataFrame:
-    """Make a centre of every open member outside its bucket's largest component.
+    """Make a centre of every open member outside its bucket's largest ``component``.
 
-    In each tile it proposes its likeliest ``spokes`` edges ``(a, b)`` into other components, and
-    says whether it ``has_more``. Buckets that lie within one component cost nothing.
+    In each tile it proposes its likeliest ``spokes`` edges ``(a, b)`` into other components, or
+    all of them, and says whether it ``has_more``. Buckets within one component cost nothing.
     """
-    members = members.join(components, "node", "left")
-    members = members.withColumn("component", F.coalesce("component", "node"))
     buckets = members.groupBy("bucket", "tiles", "component").count().groupBy("bucket", "tiles")
     largest, others = "max(struct(count, component)).component", "sum(count) - max(count)"
     buckets = buckets.agg(*named(largest=largest, others=others)).where("others > 0")
@@ -144,7 +140,7 @@ def _first_edges(rule: MinHash, tile: dict) -> Iterator[tuple]:
             yield *map(tile.get, _TILE), node, centre_of.get(node), is_open
 
 
-def _further_edges(rule: MinHash, spokes: int, tile: dict) -> Iterator[tuple]:
+def _further_edges(rule: MinHash, spokes: int | None, tile: dict) -> Iterator[tuple]:
     members = _unpack(tile["members"])
     for centre in _unpack(tile["centres"]):
         possible = [
@@ -154,8 +150,9 @@ def _further_edges(rule: MinHash, spokes: int, tile: dict) -> Iterator[tuple]:
             and not (member.is_centre and member.node < centre.node)
             and (leeway := rule.leeway(centre.outline, member.outline)) >= 0
         ]
-        for _, node in heapq.nlargest(spokes, possible):
-            yield tile["bucket"], centre.node, node, len(possible) > spokes
+        likeliest = sorted(possible, reverse=True)[:spokes]
+        for _, node in likeliest:
+            yield tile["bucket"], centre.node, node, len(possible) > len(likeliest)
 
 
 def _outlines(nodes: DataFrame) -> DataFrame:

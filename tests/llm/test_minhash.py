@@ -74,7 +74,7 @@ def test_a_crowded_bucket_gives_fewer_edges_than_it_has_members(spark):
 def test_texts_with_too_much_of_their_own_leave_a_crowded_bucket(spark):
     texts = [numbered(*range(40), *range(100 * own, 101 * own)) for own in (0, 5, 10, 11, 30)]
     texts = documents(spark, texts).selectExpr("doc_id AS node", "binary(text) AS text")
-    members = texts.selectExpr("node", "2 AS tiles", "40 AS smallest")
+    members = texts.selectExpr("node", "40 AS smallest")
     assert column(without_loners(members, texts, MinHash(1)), "node", "node") == [0, 1, 2]
 
 

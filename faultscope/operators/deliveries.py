@@ -68,7 +68,10 @@ class Deliveries:
             self._taken, self._files = {}, {}
 
     def rows(self, days: Collection[str]) -> DataFrame:
-        """Give the rows of some deliveries that the table lacks."""
+        """Give the rows of some deliveries that the table lacks, up to their new receipts.
+
+        A later load, from a file that arrived after the listing, is left for the next run.
+        """
         days = [day for day in self.pending if day in days]
         if not days:
             return self._log.limit(0)
@@ -76,8 +79,8 @@ class Deliveries:
         if self._files:
             log = FileRange.around(self._files[day] for day in days).read(log)
         begun = {day: self._taken[day] for day in days if day in self._taken}
-        chosen = ", ".join(f"DATE '{day}'" for day in days)
-        return log.where(f"{_DELIVERY} IN ({chosen}) AND NOT {is_taken(_LOADED_AT, begun)}")
+        chosen = {day: self.pending[day] for day in days}
+        return log.where(f"{is_taken(_LOADED_AT, chosen)} AND NOT {is_taken(_LOADED_AT, begun)}")
 
     def set_aside(self, after: str) -> None:
         """Copy out the pending deliveries after a day, so that they do not need a scan each."""

@@ -19,7 +19,7 @@ from faultscope.sinks.bucket_store import AgeingBucketStore, BucketStore, compar
 from faultscope.sinks.load_index import find_deliveries
 from faultscope.sinks.table import StoredTable
 from faultscope.sources.log_files import LogFiles, list_log, list_logs
-from faultscope.sources.tables import LOG_MEASURES, read_logs, read_table
+from faultscope.sources.tables import LOG_MEASURES, read_table
 
 
 def bucket_table_build(
@@ -27,7 +27,7 @@ def bucket_table_build(
 ) -> DataFrame:
     """Store both logs as five-minute buckets, replacing what was there, and return the table."""
     store = BucketStore(spark, output_dir or fresh_folder(spark, "buckets"))
-    store.rebuild(read_logs(spark, data_dir))
+    store.rebuild(list_logs(spark, data_dir))
     return store.table.read()
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faultscope.functions.clock import compared_days
 from faultscope.operators import buckets
-from faultscope.operators.deliveries import Deliveries
+from faultscope.operators.deliveries import Deliveries, Receipts
 from faultscope.runtime import run_together
 from faultscope.settings import HISTORY_WEEKS
 from faultscope.sinks.load_index import find_deliveries
@@ -33,12 +33,19 @@ class BucketStore:
             spark, path, _SCHEMA, ["log_name", "log_date"], buckets.add_buckets, sort_by=_ORDER
         )
 
-    def rebuild(self, logs: Mapping[str, DataFrame]) -> None:
-        """Make the buckets of ``logs`` the table's whole content."""
-        offered = _for_each(logs, lambda _, log: Deliveries(log, {}))
-        receipts = {name: log.receipts() for name, log in offered.items()}
+    def rebuild(self, logs: Mapping[str, LogFiles | DataFrame]) -> None:
+        """Make the buckets of ``logs`` the table's whole content.
+
+        Their files are indexed meanwhile, so that even the first catch-up opens only new ones.
+        """
         forgotten = {name: {} for name in self.table.notes()}
-        self.table.replace(buckets.single_row_buckets(logs), notes=forgotten | receipts)
+
+        def receipts() -> dict[str, Receipts]:
+            offered = _for_each(logs, partial(find_deliveries, self.table, anew=True))
+            return forgotten | {name: log.receipts() for name, log in offered.items()}
+
+        rows = {name: _rows_of(log) for name, log in logs.items()}
+        self.table.replace(buckets.single_row_buckets(rows), notes=receipts)
 
     def catch_up(self, logs: Mapping[str, LogFiles | DataFrame]) -> None:
         """Add the loads that the table lacks. A log that it has no receipts for is built anew."""
@@ -133,6 +140,9 @@ def days_of(partitions: Iterable[str], log_name: str) -> dict[str, date]:
 
 def _for_each(logs: Mapping[str, LogFiles | DataFrame], step: Callable) -> dict[str, Any]:
     steps = (partial(step, name, log) for name, log in logs.items())
-    first = next(iter(logs.values()))
-    spark = (first.rows if isinstance(first, LogFiles) else first).sparkSession
+    spark = _rows_of(next(iter(logs.values()))).sparkSession
     return dict(zip(logs, run_together(spark, *steps), strict=True))
+
+
+def _rows_of(log: LogFiles | DataFrame) -> DataFrame:
+    return log.rows if isinstance(log, LogFiles) else log

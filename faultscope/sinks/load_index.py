@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from faultscope.functions.arithmetic import named
+from faultscope.operators.combine import union_all
 from faultscope.operators.deliveries import Deliveries, Receipts, is_taken, load_totals
 from faultscope.sinks.table import StoredTable
 from faultscope.sources.log_files import FILE_IDENTITY, FileRange, LogFiles
@@ -13,6 +14,7 @@ _SCHEMA = (
     " rows: bigint, requests: bigint>>"
 )
 _FILE = list(FILE_IDENTITY)
+_LOADS = ("path", "modified", "inline(loads)")
 
 
 class LoadIndex:
@@ -39,20 +41,31 @@ class LoadIndex:
             entries = unknown.join(_loads_by_file(rows, receipts), _FILE, "left")
             entries = entries.selectExpr("*", f"{edition + 1} AS edition")
             self.table.append(entries, notes={"edition": edition + 1})
-        present = self.table.read().join(log.listing, _FILE, "semi")
-        return present.selectExpr("path", "modified", "inline(loads)")
+        return self.table.read().join(log.listing, _FILE, "semi").selectExpr(*_LOADS)
 
+    def renew(self, log: LogFiles) -> DataFrame:
+        """Forget what is known, and give the totals of exactly the files that ``log.rows`` reads.
 
-def find_deliveries(table: StoredTable, name: str, log: LogFiles | DataFrame) -> Deliveries:
-    """Hold a log against the receipts that ``table`` has noted under ``name``.
+        A listed file without rows keeps its bare entry, so that it is not taken for new later.
+        """
+        summed = _loads_by_file(log.rows, {}).selectExpr("*", "1 AS edition")
+        listed = log.listing.selectExpr("*", "0 AS edition")
+        self.table.replace(union_all([summed, listed]), notes={"edition": 1})
+        return self.table.read().selectExpr(*_LOADS)
+
+
+def find_deliveries(
+    table: StoredTable, name: str, log: LogFiles | DataFrame, anew: bool = False
+) -> Deliveries:
+    """Hold a log against the receipts that ``table`` has under ``name``, or ``anew`` against none.
 
     Files are looked up in an index beside the table. A plain DataFrame has to be summed whole.
     """
-    receipts = table.notes().get(name, {})
+    receipts = {} if anew else table.notes().get(name, {})
     if isinstance(log, DataFrame):
         return Deliveries(log, receipts)
     index = LoadIndex(log.rows.sparkSession, f"{table.path}/load_index/{name}")
-    return Deliveries(log.rows, receipts, index.loads(log, receipts))
+    return Deliveries(log.rows, receipts, index.renew(log) if anew else index.loads(log, receipts))
 
 
 def _loads_by_file(rows: DataFrame, receipts: Receipts) -> DataFrame:

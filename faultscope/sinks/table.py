@@ -2,12 +2,14 @@
 
 from collections import defaultdict, deque
 from collections.abc import Callable, Collection, Mapping, Sequence
+from functools import partial
 from itertools import chain
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faultscope.runtime import run_together
 from faultscope.sinks.commits import Commit, Folder
 
 # Appends may spread a partition over this many folders before the smaller ones are merged.
@@ -19,6 +21,7 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # Each partition with some of the writes that hold its rows.
 _Layout = dict[str, list[str]]
+_Notes = Mapping[str, Any] | Callable[[], Mapping[str, Any]] | None
 
 
 class Batch(NamedTuple):
@@ -125,9 +128,12 @@ class StoredTable:
         rows: DataFrame,
         batch: Batch | None = None,
         partitions: Collection[str] | None = None,
-        notes: Mapping[str, Any] | None = None,
+        notes: _Notes = None,
     ) -> None:
-        """Make ``rows`` the content of the table, or only of ``partitions``."""
+        """Make ``rows`` the content of the table, or only of ``partitions``.
+
+        ``notes`` that take jobs of their own may be a function, which runs beside the write.
+        """
         current = self._folder.last_commit()
         self._write(current, rows, _layout(current, partitions), batch, notes)
 
@@ -192,7 +198,7 @@ class StoredTable:
         rows: DataFrame,
         replaced: _Layout,
         batch: Batch | None = None,
-        notes: Mapping[str, Any] | None = None,
+        notes: _Notes = None,
     ) -> None:
         """Commit ``rows`` in place of the ``replaced`` folders."""
         if batch and _applied(current, batch):
@@ -204,7 +210,11 @@ class StoredTable:
         if self._sort_by:
             rows = rows.sortWithinPartitions(*self._partition_by, *self._sort_by)
         write = self._folder.new_subfolder(f"write=v{current.number + 1}")
-        rows.write.partitionBy(self._partition_by).parquet(f"{self._folder.path}/{write}")
+        save = partial(rows.write.partitionBy(self._partition_by).parquet, f"{self.path}/{write}")
+        if callable(notes):
+            _, notes = run_together(self._spark, save, notes)
+        else:
+            save()
 
         layout = self._written(write)
         for partition, writes in _layout(current).items():

@@ -10,7 +10,7 @@ import pytest
 
 from faultscope.cli import main
 from faultscope.plans import stored
-from faultscope.sinks.bucket_store import MAX_DAY_FOLDERS, AgeingBucketStore
+from faultscope.sinks.bucket_store import MAX_DAY_FOLDERS, AgeingBucketStore, BucketStore
 from faultscope.sinks.table import StoredTable, expired_folders
 from faultscope.sources.log_files import LogFiles
 from faultscope.sources.tables import LOADED_LOG_SCHEMA, SCHEMAS, table_path
@@ -83,6 +83,39 @@ def test_one_more_load_opens_no_earlier_file(spark, tmp_path, folder, name, days
     assert set(Path(folder).rglob("*")) == written
 
 
+@pytest.mark.side_by_side
+def test_the_first_load_after_a_build_opens_no_earlier_file(spark, tmp_path, folder):
+    logs = GrowingLogs(tmp_path)
+    logs.load("empty", [])
+    for back in range(9, 0, -1):
+        logs.load_day(back)
+    stored.bucket_table_build(spark, str(logs.root), folder)
+    logs.make_unreadable()
+    logs.load_day(0)
+    stored.incident_report_from_buckets(spark, str(logs.root), folder)
+    logs.assert_matches(BucketStore(spark, folder).table.read(), "bucket_table_build")
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("first_run", [BucketStore.rebuild, BucketStore.catch_up])
+@pytest.mark.parametrize("hour", [1, 3], ids=["earlier load", "later load"])
+def test_a_file_that_arrives_during_the_listing_counts_once(
+    spark, tmp_path, folder, first_run, hour
+):
+    logs, store = GrowingLogs(tmp_path), BucketStore(spark, folder)
+    path = table_path(logs.root, "simple_log")
+    logs.load("a", [log_row(1, 1, loaded_at=at(0, minute=0))])
+    logs.load("c", [log_row(1, 10, loaded_at=at(0, minute=120))])
+    listing = LogFiles.at(spark, path).listing
+
+    # A file that is renamed into place keeps the time at which it was written.
+    logs.load("b", [log_row(1, 100, loaded_at=at(0, minute=60 * hour))])
+    shutil.copystat(f"{path}/a.parquet", f"{path}/b.parquet")
+    first_run(store, {"simple": LogFiles(listing, LogFiles.at(spark, path).rows)})
+    store.catch_up({"simple": LogFiles.at(spark, path)})
+    assert store.table.read().select("request_count").collect() == [(111,)]
+
+
 @pytest.mark.side_by_side
 def test_a_load_is_found_in_the_partitions_of_old_days(spark, tmp_path, folder):
     logs = GrowingLogs(tmp_path)

@@ -9,7 +9,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable
 from dataclasses import replace
-from itertools import accumulate, compress, groupby, pairwise
+from itertools import accumulate, compress, filterfalse, groupby, pairwise
 from typing import NamedTuple
 
 from faultscope.llm.html_blocks import HEADINGS, LAYOUT, Block, Element, read_page
@@ -60,7 +60,10 @@ def page_lines(page: str) -> list[Line]:
     named = [(own, words) for own in elements if (words := _furniture_words(own))]
     counts = _Counts(blocks, elements)
     furniture = [own for own, words in named if counts.is_furniture(own, words)]
-    is_gone = _covered(len(blocks), [*filter(_is_frame, elements), *furniture])
+    blanked = [*filter(_is_frame, elements), *furniture]
+    if not any(own.tag in ("article", "main") for own in elements):
+        blanked = _without_titles(blanked, blocks)
+    is_gone = _covered(len(blocks), blanked)
     stays = [not any(why) for why in zip(is_gone, _in_menu(blocks), _is_byline(blocks))]
 
     records = _signed_records(blocks, elements)
@@ -198,6 +201,29 @@ def _is_frame(element: Element) -> bool:
     return element.tag in _FRAME_TAGS or element.attributes.get("role") in _FRAME_ROLES
 
 
+def _is_header(element: Element) -> bool:
+    names = " ".join(element.attributes.get(key, "") for key in ("class", "id")).split()
+    return "header" in (element.tag, *names) and element.attributes.get("role") not in _FRAME_ROLES
+
+
+def _without_titles(blanked: list[Element], blocks: list[Block]) -> list[Element]:
+    """Spare the story's own header: it has a title but no menu, and runs straight into prose."""
+    others = _covered(len(blocks), filterfalse(_is_header, blanked))
+    clutter = [0, *accumulate(map(max, others, _in_menu(blocks)))]
+    titles = [0, *accumulate(block.tag in HEADINGS[:2] for block in blocks)]
+    last_headline = max((at for at, block in enumerate(blocks) if block.tag == "h1"), default=0)
+
+    def is_title(own: Element) -> bool:
+        return (
+            last_headline < own.stop < len(blocks)
+            and titles[own.stop] > titles[own.start]
+            and clutter[own.stop + 1] == clutter[own.start]
+            and _is_paragraph(blocks[own.stop])
+        )
+
+    return list(filterfalse(is_title, blanked))
+
+
 def _furniture_words(element: Element) -> set[str]:
     """Give the hints in an element's names, or its tag if it is furniture unless it has the story.
 

@@ -78,6 +78,13 @@ LAYOUTS = {
     "article_in_a_wrapper_article": f'<article class="page"><article>{BODY}</article></article>',
     "long_notice_above": f"<div><p>{RANT}</div><h1>{TITLE}</h1><div>{PARAGRAPHS}</div>",
     "lesser_headline_apart": f"<div><h2>{TITLE}</h2></div><div>{PARAGRAPHS}</div>",
+    "header_of_a_post": f"""<header><h1>Site</h1></header><div><header><h1>{TITLE}</h1></header>
+        <div>{PARAGRAPHS}</div><footer>{NOISE}</footer></div>""",
+    "lesser_header_of_a_post": f"""<div id="header"><h1>Site</h1></div>
+        <div><div class="header"><h2>{TITLE}</h2></div>{PARAGRAPHS}</div>""",
+    "header_of_a_document": f"<header><h1>{TITLE}</h1></header>{PARAGRAPHS}<footer>{RANT}</footer>",
+    "site_header_above_a_notice": f"""<header><h1>Site</h1></header><div><p>{RANT}</div>
+        <div>{BODY}</div>""",
     "sidebar_in_main": f'<main><div>{BODY}</div><div class="sidebar"><h3>Me</h3><p>{RANT}</main>',
     "long_sidebar": f"""<div><h1>{TITLE}</h1></div><div>{PARAGRAPHS}</div>
         <div class="left-sidebar"><p>{RANT}</div>""",
@@ -147,6 +154,15 @@ def test_a_short_story_outweighs_a_long_notice_above_it():
     assert LineBlocks().main_text(page).split("\n\n") == [TITLE, SHORT]
 
 
+@pytest.mark.parametrize(
+    "header",
+    [f"<header><h1>Site</h1>{LINKS}</header>", '<header role="banner"><h1>Site</h1></header>'],
+    ids=["with a menu", "declared"],
+)
+def test_the_header_of_a_site_does_not_title_an_untitled_story(header):
+    assert LineBlocks().main_text(f"{header}<div>{PARAGRAPHS}</div>").split("\n\n") == BLOCKS[1:]
+
+
 def test_of_two_equal_passages_the_first_is_the_article():
     assert LineBlocks().main_text("<article>one</article><article>two</article>") == "one"
 

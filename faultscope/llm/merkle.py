@@ -27,6 +27,30 @@ WITNESS_TYPE = "array<struct<left: string, right: string>>"
 _WITNESSES_AT_ONCE = 256
 
 
+@dataclass(frozen=True)
+class Recipe:
+    """Which columns a manifest commits to, and the shape of its trees."""
+
+    fields: Sequence[str]
+    source_col: str
+    id_col: str
+    keep: Sequence[str]
+    arity: int
+    block_height: int
+
+    def __post_init__(self) -> None:
+        if self.arity < 2 or self.block_height < 1:
+            raise ValueError("arity must be at least 2, and block_height at least 1")
+
+    def leaves(self, records: DataFrame) -> DataFrame:
+        """Reduce each record to its source's ``tree``, its ``digest`` and a short ``record``."""
+        return records.select(
+            F.struct(F.col(self.source_col).alias("source")).alias("tree"),
+            leaf_digest(*self.fields).alias("digest"),
+            F.struct(*dict.fromkeys((self.id_col, *self.keep))).alias("record"),
+        )
+
+
 @dataclass(frozen=True, eq=False)
 class Manifest:
     """What :func:`build_manifest` found. A dataset without records has no ``root``.
@@ -34,11 +58,14 @@ class Manifest:
     ``sources`` has each ``source`` with its number of ``records`` and its ``subroot``. ``entries``
     has each record's ``leaf``, ``subroot``, ``root`` and ``witness``: from the leaf upwards, the
     digests to the ``left`` and ``right`` of its path. All digests are lowercase hexadecimal.
+    The ``leaves`` and the ``recipe`` are enough to grow all that again without the records.
     """
 
     root: str | None
     sources: DataFrame
     entries: DataFrame
+    leaves: DataFrame
+    recipe: Recipe
 
 
 def leaf_digest(*fields: str) -> Column:
@@ -84,15 +111,25 @@ def build_manifest(
     Only digests are shuffled, never texts or the records' witnesses. A task holds one block of
     ``arity ** block_height`` nodes at a time, however large a source is.
     """
-    if arity < 2 or block_height < 1:
-        raise ValueError("arity must be at least 2, and block_height at least 1")
-    leaves = records.select(
-        F.struct(F.col(source_col).alias("source")).alias("tree"),
-        leaf_digest(*fields).alias("digest"),
-        F.struct(id_col, *keep).alias("record"),
-    )
-    leaves = with_place(materialize(leaves)[0], "tree", F.col("record")[id_col], "digest")
-    by_source = _Forest(leaves, arity, block_height)
+    recipe = Recipe(list(fields), source_col, id_col, list(keep), arity, block_height)
+    return manifest_of_leaves(materialize(recipe.leaves(records))[0], recipe)
+
+
+def extend_manifest(manifest: Manifest, records: DataFrame) -> Manifest:
+    """Give the manifest that the earlier records and these would have if built together.
+
+    Only the new records are read and hashed; the trees are grown again from stored digests. Ids
+    may lie anywhere among the earlier ones, and a record that is offered again is a further leaf.
+    """
+    added, _ = materialize(manifest.recipe.leaves(records))
+    return manifest_of_leaves(manifest.leaves.unionByName(added), manifest.recipe)
+
+
+def manifest_of_leaves(leaves: DataFrame, recipe: Recipe) -> Manifest:
+    """Grow the trees and witnesses over stored :meth:`Recipe.leaves`, which may be in any order."""
+    id_col, arity, block_height = recipe.id_col, recipe.arity, recipe.block_height
+    placed = with_place(leaves, "tree", F.col("record")[id_col], "digest")
+    by_source = _Forest(placed, arity, block_height)
     subroots = by_source.roots.selectExpr("0 AS tree", "digest", "tree AS record")
     whole = _Forest(with_place(subroots, "tree", "record"), arity, block_height)
     root = next((row.digest for row in whole.roots.collect()), None)
@@ -105,12 +142,14 @@ def build_manifest(
         "root": F.lit(root).cast("string"),
         "witness": F.col("entry.witness"),
     }
-    kept = {name: F.col("entry.record")[name] for name in (id_col, *keep)} | added
+    kept = {name: F.col("entry.record")[name] for name in (id_col, *recipe.keep)} | added
     entries = by_source.witnessed(crowns).select(F.struct("*").alias("entry"))
     return Manifest(
         root,
         by_source.roots.selectExpr("tree.source", "leaves AS records", "digest AS subroot"),
         entries.select(*(column.alias(name) for name, column in kept.items())),
+        leaves,
+        recipe,
     )
 
 

@@ -1,5 +1,6 @@
 """Sets of word shingles, their one-permutation MinHash, and an exact bound on their likeness."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property
@@ -13,6 +14,7 @@ _EMPTY_BIN = np.iinfo(np.uint64).max
 # The odd multipliers of the SplitMix64 generator.
 _MULTIPLIERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 _LEAST_PARITY_BITS = 256
+_THRESHOLD_STEPS = 10**6
 
 
 class Outline(NamedTuple):
@@ -35,6 +37,29 @@ class Outline(NamedTuple):
             flipped = flipped >> width ^ flipped & (1 << width) - 1
         return flipped.bit_count()
 
+    def words(self) -> np.ndarray:
+        """Give the parities in words of 64."""
+        return np.frombuffer(self.parities.to_bytes(self.width // 8, "little"), np.uint64)
+
+
+class Outlines:
+    """Many outlines as arrays, so that another can be held against all of them at once."""
+
+    def __init__(self, outlines: Sequence[Outline]) -> None:
+        self.sizes = np.array([outline.size for outline in outlines], np.int64)
+        widths = np.array([outline.width for outline in outlines])
+        alike = (np.flatnonzero(widths == width) for width in np.unique(widths))
+        self._by_width = [(own, np.stack([outlines[at].words() for at in own])) for own in alike]
+
+    def least_differences(self, other: Outline) -> np.ndarray:
+        """Give each one's :meth:`Outline.least_difference` from ``other``."""
+        differences, theirs = np.zeros_like(self.sizes), other.words()[np.newaxis]
+        for places, ours in self._by_width:
+            words = min(ours.shape[1], theirs.shape[1])
+            flipped = _folded(ours, words) ^ _folded(theirs, words)
+            differences[places] = np.bitwise_count(flipped).sum(axis=1)
+        return differences
+
 
 @dataclass(frozen=True)
 class MinHash:
@@ -103,6 +128,16 @@ class MinHash:
             return -1
         return self._leeway(first.size + second.size, first.least_difference(second))
 
+    def leeways(self, one: Outline, many: Outlines) -> np.ndarray:
+        """Like :meth:`leeway`, for one set against many.
+
+        The threshold is rounded down to millionths, which loses no link and cannot overflow.
+        """
+        shared = self.ratio[0] * _THRESHOLD_STEPS // self.ratio[1]
+        sizes = many.sizes + one.size
+        differences = np.maximum(many.least_differences(one), abs(many.sizes - one.size))
+        return _THRESHOLD_STEPS * (sizes - differences) - shared * (sizes + differences)
+
     def links(self, first: bytes, second: bytes) -> bool:
         """Compare the full sets of two texts, word for word."""
         ours, theirs = self._shingles(first), self._shingles(second)
@@ -123,6 +158,13 @@ class MinHash:
         return _scrambled(np.arange(bins * bins, dtype=np.uint64)).reshape(bins, bins).argsort()
 
 
+def _folded(parities: np.ndarray, words: int) -> np.ndarray:
+    """Merge the hash classes of each row until they fill only ``words`` words."""
+    if parities.shape[1] == words:
+        return parities
+    return np.bitwise_xor.reduce(parities.reshape(len(parities), -1, words), axis=1)
+
+
 def _scrambled(values: np.ndarray) -> np.ndarray:
     for multiplier in _MULTIPLIERS:
         values = (values ^ values >> 31) * multiplier

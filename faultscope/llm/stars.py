@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from faultscope.functions.arithmetic import named
 from faultscope.llm.batches import expand_rows, with_computed
-from faultscope.llm.shingle_sets import MinHash, Outline
+from faultscope.llm.shingle_sets import MinHash, Outline, Outlines
 from faultscope.runtime import materialize
 
 TILE_SIZE = 256
@@ -142,16 +142,17 @@ def _first_edges(rule: MinHash, tile: dict) -> Iterator[tuple]:
 
 def _further_edges(rule: MinHash, spokes: int | None, tile: dict) -> Iterator[tuple]:
     members = _unpack(tile["members"])
+    if not (members and tile["centres"]):
+        return
+    outlines = Outlines([member.outline for member in members])
+    nodes, components, is_centre = np.array([(m.node, m.component, m.is_centre) for m in members]).T
     for centre in _unpack(tile["centres"]):
-        possible = [
-            (leeway, member.node)
-            for member in members
-            if member.component != centre.component
-            and not (member.is_centre and member.node < centre.node)
-            and (leeway := rule.leeway(centre.outline, member.outline)) >= 0
-        ]
-        likeliest = sorted(possible, reverse=True)[:spokes]
-        for _, node in likeliest:
+        leeways = rule.leeways(centre.outline, outlines)
+        # Of two centres, the lesser proposes the edge between them.
+        is_ours = (components != centre.component) & ((is_centre == 0) | (nodes > centre.node))
+        possible = np.flatnonzero(is_ours & (leeways >= 0))
+        likeliest = possible[np.lexsort((nodes[possible], leeways[possible]))][::-1][:spokes]
+        for node in nodes[likeliest].tolist():
             yield tile["bucket"], centre.node, node, len(possible) > len(likeliest)
 
 

@@ -8,7 +8,7 @@ import pytest
 from faultscope.llm.links import link_components
 from faultscope.llm.minhash import near_copy_groups
 from faultscope.llm.queries import NEAR_COPIES_SQL, WORD_PAIRS, near_copies
-from faultscope.llm.shingle_sets import MinHash, Outline
+from faultscope.llm.shingle_sets import MinHash, Outline, Outlines
 from faultscope.llm.stars import first_stars, without_loners
 from tests.llm.support import ODD_TEXTS, column, documents, prose, run_sql, sample_dir, table
 
@@ -61,6 +61,19 @@ def test_outlines_never_overstate_a_difference_and_are_close_to_it():
     assert max(shares) <= 1 and np.mean(shares) > 0.7
 
 
+@pytest.mark.parametrize("threshold", [0.8, 1 / 3, 1])
+def test_many_outlines_at_once_are_judged_like_each_alone(threshold):
+    rule, sizes = MinHash(1, threshold), [1, 4, 5, 15, 100, 100, 125, 128, 160, 300, 900, 5000]
+    texts = [numbered(*range(size)).encode() for size in sizes] + [numbered(7, 8, 9).encode()]
+    outlines = [Outline.unpack(*rule.sketch(text)[::2]) for text in texts]
+    many = Outlines(outlines)
+    for text, one in zip(texts, outlines, strict=True):
+        assert many.least_differences(one).tolist() == list(map(one.least_difference, outlines))
+        may_link = rule.leeways(one, many) >= 0
+        assert may_link.tolist() == [rule.leeway(one, other) >= 0 for other in outlines]
+        assert may_link[[rule.links(text, other) for other in texts]].all()
+
+
 @pytest.mark.side_by_side
 def test_a_crowded_bucket_gives_fewer_edges_than_it_has_members(spark):
     alike = ("9L AS n_shingles", "X'00' AS parities", "array(-5L, id) AS buckets")

@@ -3,18 +3,22 @@
 Every source has a tree of its own, and the sources' subroots form the tree above. A tree's leaves
 are cut into aligned blocks, and a task appends each block's leaves to an empty frontier. The
 blocks' roots are appended in the same way, tier by tier, until one is left. A leaf's witness is
-what it gathered inside its block, followed by what the block's root gathered above.
+what it gathered inside its block, followed by what the block's root gathered above. Records that
+come later are appended behind the stored roots of the full blocks.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faultscope.functions.arithmetic import named
 from faultscope.llm.batches import with_computed
+from faultscope.llm.frames import salted_lookup
 from faultscope.llm.ranking import with_place
 from faultscope.llm.witnesses import grow
 from faultscope.operators.combine import union_all
@@ -42,6 +46,16 @@ class Recipe:
         if self.arity < 2 or self.block_height < 1:
             raise ValueError("arity must be at least 2, and block_height at least 1")
 
+    @property
+    def block_size(self) -> int:
+        """The number of nodes in a full block."""
+        return self.arity**self.block_height
+
+    @property
+    def leaf_id(self) -> Column:
+        """A leaf's id, wrapped so that null compares as the least."""
+        return F.struct(F.col("record")[self.id_col].alias("id"))
+
     def leaves(self, records: DataFrame) -> DataFrame:
         """Reduce each record to its source's ``tree``, its ``digest`` and a short ``record``."""
         return records.select(
@@ -58,13 +72,15 @@ class Manifest:
     ``sources`` has each ``source`` with its number of ``records`` and its ``subroot``. ``entries``
     has each record's ``leaf``, ``subroot``, ``root`` and ``witness``: from the leaf upwards, the
     digests to the ``left`` and ``right`` of its path. All digests are lowercase hexadecimal.
-    The ``leaves`` and the ``recipe`` are enough to grow all that again without the records.
+    The ``leaves`` and the ``recipe`` are enough to grow all that again without the records, and
+    the roots of the leaves' ``blocks`` let it grow further without starting over.
     """
 
     root: str | None
     sources: DataFrame
     entries: DataFrame
     leaves: DataFrame
+    blocks: DataFrame
     recipe: Recipe
 
 
@@ -118,20 +134,46 @@ def build_manifest(
 def extend_manifest(manifest: Manifest, records: DataFrame) -> Manifest:
     """Give the manifest that the earlier records and these would have if built together.
 
-    Only the new records are read and hashed; the trees are grown again from stored digests. Ids
-    may lie anywhere among the earlier ones, and a record that is offered again is a further leaf.
+    A full block that ends before its source's least new id keeps its root, as does every block of
+    a source without new records. Only the other blocks' digests are sorted and hashed again, so
+    ascending ids reopen at most one block a source. No earlier text is read. Ids may also lie
+    among the earlier ones, and a record that is offered again is a further leaf.
     """
-    added, _ = materialize(manifest.recipe.leaves(records))
-    return manifest_of_leaves(manifest.leaves.unionByName(added), manifest.recipe)
+    recipe = manifest.recipe
+    added, _ = materialize(recipe.leaves(records))
+    firsts = added.groupBy("tree").agg(F.min(recipe.leaf_id).alias("first_id"))
+    is_closed = f"first_id IS NULL OR (leaves = {recipe.block_size} AND last_id < first_id)"
+    blocks = manifest.blocks.join(firsts, "tree", "left")
+    blocks, _ = materialize(blocks.selectExpr("* EXCEPT (first_id)", f"{is_closed} AS is_closed"))
+    closed = blocks.where("is_closed").drop("is_closed")
+    reopened = blocks.where("NOT is_closed").selectExpr("tree", "place AS block")
+
+    earlier = manifest.leaves.withColumn("block", F.expr(f"place div {recipe.block_size}"))
+    settled = earlier.join(reopened, reopened.columns, "anti").drop("block")
+    loose = earlier.join(reopened, reopened.columns, "semi").select(added.columns).union(added)
+    starts = closed.groupBy("tree").agg(*named(start="sum(leaves)"))
+    tail = salted_lookup(_in_order(loose, recipe), starts, "tree", F.col("place"))
+    tail, _ = materialize(tail.withColumn("place", F.expr("place + nvl(start, 0)")).drop("start"))
+    blocks = closed.unionByName(_leaf_blocks(tail, recipe.leaf_id, recipe))
+    return _manifest(settled.unionByName(tail), blocks, recipe)
 
 
 def manifest_of_leaves(leaves: DataFrame, recipe: Recipe) -> Manifest:
     """Grow the trees and witnesses over stored :meth:`Recipe.leaves`, which may be in any order."""
-    id_col, arity, block_height = recipe.id_col, recipe.arity, recipe.block_height
-    placed = with_place(leaves, "tree", F.col("record")[id_col], "digest")
-    by_source = _Forest(placed, arity, block_height)
+    placed = _in_order(leaves, recipe)
+    return _manifest(placed, _leaf_blocks(placed, recipe.leaf_id, recipe), recipe)
+
+
+def _in_order(leaves: DataFrame, recipe: Recipe) -> DataFrame:
+    """Give each leaf its ``place`` among those of its tree."""
+    return with_place(leaves, "tree", F.col("record")[recipe.id_col], "digest").drop("width")
+
+
+def _manifest(leaves: DataFrame, blocks: DataFrame, recipe: Recipe) -> Manifest:
+    by_source = _Forest(leaves, blocks, recipe)
     subroots = by_source.roots.selectExpr("0 AS tree", "digest", "tree AS record")
-    whole = _Forest(with_place(subroots, "tree", "record"), arity, block_height)
+    subroots = with_place(subroots, "tree", "record").drop("width")
+    whole = _Forest(subroots, _leaf_blocks(subroots, F.col("record"), recipe), recipe)
     root = next((row.digest for row in whole.roots.collect()), None)
 
     nothing_above = whole.roots.select("tree", F.array().cast(WITNESS_TYPE).alias("witness"))
@@ -142,85 +184,98 @@ def manifest_of_leaves(leaves: DataFrame, recipe: Recipe) -> Manifest:
         "root": F.lit(root).cast("string"),
         "witness": F.col("entry.witness"),
     }
-    kept = {name: F.col("entry.record")[name] for name in (id_col, *recipe.keep)} | added
+    kept = {name: F.col("entry.record")[name] for name in (recipe.id_col, *recipe.keep)} | added
     entries = by_source.witnessed(crowns).select(F.struct("*").alias("entry"))
     return Manifest(
         root,
         by_source.roots.selectExpr("tree.source", "leaves AS records", "digest AS subroot"),
         entries.select(*(column.alias(name) for name, column in kept.items())),
         leaves,
+        by_source.tiers[0].blocks,
         recipe,
     )
 
 
+class _Tier(NamedTuple):
+    """Nodes, and the stored roots of their blocks; both have ``tree``, ``place`` and ``digest``."""
+
+    nodes: DataFrame
+    blocks: DataFrame
+
+
 class _Forest:
-    """A tree over each ``tree``'s nodes, which have a ``digest``, a ``place`` and a ``width``."""
+    """A tree over each ``tree``'s nodes, grown upwards from the roots of their blocks."""
 
-    def __init__(self, nodes: DataFrame, arity: int, block_height: int) -> None:
-        self._arity, self._block_height = arity, block_height
-        self._tiers, finished = [], []
-        nodes = nodes.withColumn("leaves", F.lit(1))
+    def __init__(self, nodes: DataFrame, blocks: DataFrame, recipe: Recipe) -> None:
+        self._recipe, self.tiers = recipe, []
         while True:
-            self._tiers.append(nodes)
-            above, found = materialize(self._block_roots(nodes), open="count_if(width > 1)")
-            finished.append(above.where("width = 1"))
-            nodes = above.where("width > 1")
+            blocks, found = materialize(blocks, open="count_if(NOT is_root)")
+            self.tiers.append(_Tier(nodes, blocks))
             if not found["open"]:
                 break
-        self.roots = union_all(finished).select("tree", "digest", "leaves")
+            nodes = blocks.where("NOT is_root")
+            blocks = _block_roots(nodes, recipe)
+        self.roots = union_all(tier.blocks.where("is_root") for tier in self.tiers)
 
     def witnessed(self, crowns: DataFrame) -> DataFrame:
         """Give each node its ``tree_root`` and a ``witness`` that ends in its tree's crown."""
-        crowned = self.roots.join(crowns, "tree")
-        tops = crowned.selectExpr("tree", "0L place", "1L width", "digest AS tree_root", "witness")
-        known = tops
-        for nodes in reversed(self._tiers):
-            blocks = self._blocks(nodes).join(known, ["tree", "place", "width"])
-            witnessed = self._extend_witnesses(blocks)
-            known = tops.unionByName(witnessed.select(tops.columns))
+        from_above = []
+        for nodes, blocks in reversed(self.tiers):
+            crowned = blocks.where("is_root").join(crowns, "tree")
+            tops = crowned.selectExpr("tree", "place", "digest AS tree_root", "witness")
+            gathered = _gathered(nodes, nodes.columns, self._recipe)
+            gathered = gathered.join(union_all([tops, *from_above]), ["tree", "place"])
+            witnessed = _extend_witnesses(gathered, self._recipe.arity)
+            from_above = [witnessed.select(tops.columns)]
         return witnessed
 
-    def _blocks(self, nodes: DataFrame) -> DataFrame:
-        """Gather aligned blocks, each with its own place and width in the tier above."""
-        size = self._arity**self._block_height
-        node = F.struct("place", *(name for name in nodes.columns if name != "place"))
-        above = (F.expr(f"place div {size} AS place"), F.expr(f"(width - 1) div {size} + 1 width"))
-        blocks = nodes.select("tree", *above, node.alias("node")).groupBy("tree", "place", "width")
-        in_order = F.sort_array(F.collect_list("node"))
-        blocks = blocks.agg(in_order.alias("nodes"), F.sum("node.leaves").alias("leaves"))
-        # A short last block must still reach the height of the full ones beside it.
-        return blocks.withColumn("height", F.expr(f"if(width > 1, {self._block_height}, 0)"))
-
-    def _block_roots(self, nodes: DataFrame) -> DataFrame:
-        arity = self._arity
-
-        def roots(digests: pa.Array, heights: pa.Array) -> list[list[str]]:
-            blocks = zip(digests.to_pylist(), heights.to_pylist(), strict=True)
-            return [[grow(own, arity, height, witnessed=False).digest for own, height in blocks]]
-
-        blocks = self._blocks(nodes.drop("record"))
-        rooted = with_computed(blocks, roots, "digest string", blocks.nodes.digest, blocks.height)
-        return rooted.drop("nodes", "height")
-
-    def _extend_witnesses(self, blocks: DataFrame) -> DataFrame:
-        """Witness each block's nodes up to its root, and go on with that root's own witness."""
-        arity = self._arity
-
-        def witnesses(batch: pa.RecordBatch) -> Iterator[list[tuple[str, str]]]:
-            for block in batch.select(["digests", "height", "witness"]).to_pylist():
-                beyond = [(step["left"], step["right"]) for step in block["witness"]]
-                for own in grow(block["digests"], arity, block["height"], witnessed=True).witnesses:
-                    yield [(step.left, step.right) for step in own] + beyond
-
-        def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                tree_roots = batch["tree_root"].take(batch["nodes"].value_parent_indices())
-                nodes = pa.record_batch({"node": batch["nodes"].flatten(), "tree_root": tree_roots})
-                for number, some in enumerate(batched(witnesses(batch), _WITNESSES_AT_ONCE)):
-                    own = nodes.slice(number * _WITNESSES_AT_ONCE, len(some))
-                    yield own.append_column("witness", pa.array(some, batch["witness"].type))
-
-        schema = blocks.selectExpr("nodes[0] AS node", "tree_root", "witness").schema
-        given = ("nodes", "nodes.digest AS digests", "height", "tree_root", "witness")
-        extended = blocks.selectExpr(*given).mapInArrow(extend, schema)
-        return extended.select("node.*", "tree_root", "witness")
+
+def _gathered(nodes: DataFrame, fields: Sequence[str], recipe: Recipe, **totals: str) -> DataFrame:
+    """Gather some ``fields`` of the nodes in aligned blocks, placed as in the tier above."""
+    in_order = F.sort_array(F.collect_list(F.struct(*dict.fromkeys(("place", *fields)))))
+    blocks = nodes.groupBy("tree", F.expr(f"place div {recipe.block_size} AS block"))
+    blocks = blocks.agg(in_order.alias("nodes"), *named(**totals))
+    # A short last block must still reach the height of the full ones before it.
+    height = f"if(block > 0, {recipe.block_height}, 0) AS height"
+    return blocks.selectExpr("* EXCEPT (block)", "block AS place", height)
+
+
+def _leaf_blocks(leaves: DataFrame, leaf_id: Column, recipe: Recipe) -> DataFrame:
+    return _block_roots(leaves.withColumns({"leaves": F.lit(1), "last_id": leaf_id}), recipe)
+
+
+def _block_roots(nodes: DataFrame, recipe: Recipe) -> DataFrame:
+    """Hash each block. One that comes first and is not full ``is_root`` of its whole tree."""
+    arity = recipe.arity
+
+    def roots(digests: pa.Array, heights: pa.Array) -> list[list[str]]:
+        blocks = zip(digests.to_pylist(), heights.to_pylist(), strict=True)
+        return [[grow(own, arity, height, witnessed=False).digest for own, height in blocks]]
+
+    blocks = _gathered(nodes, ["digest"], recipe, leaves="sum(leaves)", last_id="max(last_id)")
+    rooted = with_computed(blocks, roots, "digest string", blocks.nodes.digest, blocks.height)
+    is_root = f"place = 0 AND size(nodes) < {recipe.block_size} AS is_root"
+    return rooted.selectExpr("* EXCEPT (nodes, height)", is_root)
+
+
+def _extend_witnesses(blocks: DataFrame, arity: int) -> DataFrame:
+    """Witness each block's nodes up to its root, and go on with that root's own witness."""
+
+    def witnesses(batch: pa.RecordBatch) -> Iterator[list[tuple[str, str]]]:
+        for block in batch.select(["digests", "height", "witness"]).to_pylist():
+            beyond = [(step["left"], step["right"]) for step in block["witness"]]
+            for own in grow(block["digests"], arity, block["height"], witnessed=True).witnesses:
+                yield [(step.left, step.right) for step in own] + beyond
+
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tree_roots = batch["tree_root"].take(batch["nodes"].value_parent_indices())
+            nodes = pa.record_batch({"node": batch["nodes"].flatten(), "tree_root": tree_roots})
+            for number, some in enumerate(batched(witnesses(batch), _WITNESSES_AT_ONCE)):
+                own = nodes.slice(number * _WITNESSES_AT_ONCE, len(some))
+                yield own.append_column("witness", pa.array(some, batch["witness"].type))
+
+    schema = blocks.selectExpr("nodes[0] AS node", "tree_root", "witness").schema
+    given = ("nodes", "nodes.digest AS digests", "height", "tree_root", "witness")
+    extended = blocks.selectExpr(*given).mapInArrow(extend, schema)
+    return extended.select("node.*", "tree_root", "witness")

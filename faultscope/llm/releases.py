@@ -14,7 +14,7 @@ from faultscope.llm.merkle import Manifest, Recipe, manifest_of_leaves
 from faultscope.operators.combine import stack
 from faultscope.sinks.datasets import Edition, publish
 
-_DATASETS = ("sources", "entries", "leaves")
+_DATASETS = ("sources", "entries", "leaves", "blocks")
 _FINDING = """CASE WHEN matching < least(listed, found) THEN 'altered'
                    WHEN found < listed THEN 'missing' WHEN found > listed THEN 'unlisted'
                    ELSE 'intact' END AS finding"""

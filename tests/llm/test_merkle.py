@@ -1,10 +1,11 @@
 from collections import Counter
+from dataclasses import replace
 from hashlib import sha256
 from itertools import batched
 
 import pytest
 
-from faultscope.llm.merkle import build_manifest, folded_root
+from faultscope.llm.merkle import build_manifest, extend_manifest, folded_root
 from faultscope.llm.queries import MANIFEST_FIELDS, verified_documents
 from faultscope.llm.ranking import with_place
 from faultscope.llm.tables import read_corpus
@@ -50,6 +51,10 @@ def plain_manifest(records, arity=16):
     ]
 
 
+def records_of(**ids_by_source):
+    return [(n, source, "x", 1, "t") for source, ids in ids_by_source.items() for n in ids]
+
+
 def entries_of(manifest):
     return Counter((*row[:4], tuple(map(tuple, row.witness))) for row in manifest.entries.collect())
 
@@ -87,6 +92,50 @@ def test_block_roots_are_appended_over_several_tiers(spark, arity, block_height)
     assert dict(manifest.sources.select("source", "records").collect()) == sizes
 
 
+@pytest.mark.side_by_side
+def test_records_added_at_any_place_give_the_manifest_of_all(spark):
+    # Blocks hold four leaves. Each source names the ids that it starts with and gains twice.
+    steps = {
+        "appended": (range(10), [10, 11, 12], range(13, 40)),
+        "full": (range(16), [], [16]),
+        "filled": (range(3), [3], [4]),
+        "lone": ([5], [6], []),
+        "untouched": (range(6), [], []),
+        "inserted": (range(0, 40, 2), [17], [-1]),
+        "tied": (range(8), [3], [7, 7]),
+        "nameless": ([None] * 5, [1], [None]),
+        "new": ([], range(5), [2]),
+    }
+    first, *later = (
+        records_of(**{source: ids[step] for source, ids in steps.items()}) for step in range(3)
+    )
+    manifest = build_manifest(table(spark, first, SCHEMA), MANIFEST_FIELDS, arity=2, block_height=2)
+    records = first
+    for number, added in enumerate(later):
+        added = [(*record[:-1], f"text {number}") for record in added]
+        manifest, records = extend_manifest(manifest, table(spark, added, SCHEMA)), records + added
+    assert entries_of(manifest) == Counter(plain_manifest(records, 2))
+    sizes = manifest.sources.select("source", "records").collect()
+    assert dict(sizes) == Counter(record[1] for record in records)
+
+
+@pytest.mark.side_by_side
+def test_the_root_after_an_append_needs_only_the_leaves_of_open_blocks(spark):
+    first, added = records_of(a=range(35), b=range(20)), records_of(a=range(35, 50), c=[1])
+    manifest = build_manifest(table(spark, first, SCHEMA), MANIFEST_FIELDS, block_height=1)
+    edge = replace(manifest, leaves=manifest.leaves.where("tree.source = 'a' AND place >= 32"))
+    grown = extend_manifest(edge, table(spark, added, SCHEMA))
+    assert grown.root == plain_manifest(first + added)[0][3]
+
+
+@pytest.mark.side_by_side
+def test_adding_no_records_changes_nothing(spark):
+    records = records_of(a=range(5), b=[1])
+    manifest = build_manifest(table(spark, records, SCHEMA), MANIFEST_FIELDS)
+    same = extend_manifest(manifest, table(spark, [], SCHEMA))
+    assert entries_of(same) == Counter(plain_manifest(records))
+
+
 @pytest.mark.side_by_side
 def test_odd_records_and_clashing_columns(spark):
     sources = [None, "", "Z", "a", "￿", "😀"]

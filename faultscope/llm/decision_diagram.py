@@ -5,11 +5,13 @@ the total of the counts below it. Two adjacent levels can be swapped without tou
 (Rudell, 1993), which is how one diagram comes to show every order of its filters.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from operator import add
 from typing import NamedTuple
 
 Weight = tuple[int, ...]
+Path = list[tuple[int, Weight, Weight]]
 
 
 class Node(NamedTuple):
@@ -23,18 +25,25 @@ class Node(NamedTuple):
 class Diagram:
     """The counts of one or more failure masks, in which bit i stands for filter i.
 
-    ``order`` lists the filters from the root down, and ``levels`` ends with the terminal nodes.
+    ``order`` lists the filters from the root down, and ``levels`` ends with the terminal nodes. A
+    level has at most a node for each mask that occurs, and one for all those that do not.
     """
 
     def __init__(self, weights: Mapping[int, Sequence[int]], filters: int) -> None:
         self.order = list(range(filters))
         self.levels: list[list[Node]] = [[] for _ in range(filters + 1)]
-        nothing = (0,) * len(next(iter(weights.values())))
-        terminals = [Node(tuple(weights.get(mask, nothing))) for mask in range(2**filters)]
-        numbers = self._store(filters, terminals)
+        empty = Node((0,) * len(next(iter(weights.values()))))
+        nodes = {mask: Node(tuple(weight)) for mask, weight in weights.items()}
         for level in reversed(range(filters)):
-            children = zip(numbers[: 2**level], numbers[2**level :], strict=True)
-            numbers = self._store(level, [self._branch(level, *pair) for pair in children])
+            # The empty node is stored first, so a path that no mask takes leads to number 0.
+            bit = 2**level
+            untaken = [empty] if len(nodes) < 2 * bit else []
+            numbers = self._store(level + 1, [*untaken, *nodes.values()])[len(untaken) :]
+            below = defaultdict(int, zip(nodes, numbers, strict=True))
+            paths = {mask % bit for mask in nodes}
+            nodes = {path: self._branch(level, below[path], below[path + bit]) for path in paths}
+            empty = self._branch(level, 0, 0)
+        self._store(0, [nodes[0]])
 
     def swap(self, level: int) -> None:
         """Exchange a level with the next. Its nodes keep their numbers, weights and meaning."""
@@ -48,6 +57,12 @@ class Diagram:
         self.levels[level] = [Node(node.weight, next(numbers), next(numbers)) for node in upper]
         self.order[level : level + 2] = self.order[level + 1], self.order[level]
 
+    def reorder(self, order: Sequence[int]) -> None:
+        """Bring the filters into an order with the fewest swaps: each rises to its place."""
+        for place, question in enumerate(order):
+            for level in reversed(range(place, self.order.index(question))):
+                self.swap(level)
+
     def all_pass_path(self) -> Iterator[tuple[int, Weight, Weight]]:
         """Yield each filter in order, with what it keeps and removes of what has come so far."""
         node = self.levels[0][0]
@@ -55,7 +70,13 @@ class Diagram:
             yield question, below[node.passed].weight, below[node.failed].weight
             node = below[node.passed]
 
-    def paths_of_all_orders(self) -> Iterator[list[tuple[int, Weight, Weight]]]:
+    def paths_of(self, orders: Iterable[Sequence[int]]) -> Iterator[Path]:
+        """Yield the all-pass path of each of some orders."""
+        for order in orders:
+            self.reorder(order)
+            yield list(self.all_pass_path())
+
+    def paths_of_all_orders(self) -> Iterator[Path]:
         """Yield the all-pass path of every order, each one swap away from the one before."""
         yield list(self.all_pass_path())
         for level in plain_changes(len(self.order)):

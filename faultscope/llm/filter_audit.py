@@ -5,13 +5,14 @@ decision diagram per part, and every order is then read from that diagram and no
 """
 
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultscope.llm.batches import expand_rows
-from faultscope.llm.decision_diagram import Diagram
+from faultscope.llm.decision_diagram import Diagram, Weight
 from faultscope.llm.frames import scratch_name
 
 _COUNTS = ("kept", "removed", "redundant", "unique_fails")
@@ -23,34 +24,38 @@ def audit_filters(
     part_col: str = "source",
     losses: Mapping[str, Column] | None = None,
     separator: str = "",
+    orders: Iterable[Sequence[str]] | None = None,
 ) -> DataFrame:
     """Give a row for each ``part``, ``filter_order`` and ``step`` from 1, zeros included.
 
     ``failures`` names the filters and says which documents fail each. An order is their names
-    joined by ``separator``, so n filters give n * n! rows a part. These count its documents:
+    joined by ``separator``. All orders of n filters give n * n! rows a part, so for a long recipe
+    name the ``orders`` of interest; one named twice counts once. The rows count a part's documents:
 
     - ``kept`` after the step, and ``removed`` by it;
     - ``redundant``: they fail its filter but were removed earlier;
     - ``unique_fails``: they fail its filter and no other;
     - each of ``losses``: they are removed here and meet that condition;
-    - ``shapley``: what its filter removes, summed over all orders; n! times its Shapley value.
+    - ``shapley``: what its filter removes, summed over the orders. Divided by their number, that is
+      its Shapley value if they are all orders, and an estimate of it if they are drawn at random.
 
     A null condition is not met, and a null part is the empty one. Repeated rows count each time,
     no rows give no rows, and no other column is read. A part's documents are summed on the map
-    side to at most 2 ** n rows, however many they are.
+    side, however many they are, to one row for each set of filters that are failed together.
     """
     if not failures:
         raise ValueError("name at least one filter")
     names, losses = list(failures), losses or {}
-    mask = sum(F.when(fails, 2**bit).otherwise(0) for bit, fails in enumerate(failures.values()))
+    chosen = None if orders is None else _numbered(orders, names)
+    mask = F.concat(*(F.when(failures[name], "1").otherwise("0") for name in reversed(names)))
     part = F.coalesce(F.col(part_col).cast("string"), F.lit(""))
     weight = F.array(F.count("*"), *map(F.count_if, losses.values()))
     counted = docs.groupBy(part.alias("part"), mask.alias("mask")).agg(weight.alias("weight"))
     parts = counted.groupBy("part").agg(F.collect_list(F.struct("mask", "weight")).alias("masks"))
 
     def steps(row: dict) -> Iterator[tuple]:
-        diagram = Diagram({own["mask"]: own["weight"] for own in row["masks"]}, len(names))
-        return ((row["part"], *step) for step in _steps(diagram, names, separator))
+        weights = {int(own["mask"], 2): own["weight"] for own in row["masks"]}
+        return ((row["part"], *step) for step in _steps(weights, names, separator, chosen))
 
     counts = ", ".join(f"`{name}` bigint" for name in (*_COUNTS, *losses, "shapley"))
     return expand_rows(parts, steps, f"part string, filter_order string, step int, {counts}")
@@ -70,19 +75,26 @@ def with_repeat_flag(rows: DataFrame, content_col: str, id_col: str = "doc_id")
     return keyed.join(firsts, key, "left").withColumn("is_repeat", is_repeat).drop(key, is_first)
 
 
-def _steps(diagram: Diagram, names: Sequence[str], separator: str) -> Iterator[tuple]:
-    """Tour the orders twice: for the filters' totals, and then for the rows that repeat them.
-
-    A filter removes all that fail it when it comes first, and those that fail only it when last.
-    """
-    shapley, all_fails, unique_fails = Counter(), {}, {}
-    for path in diagram.paths_of_all_orders():
-        removals = [(question, removed[0]) for question, _, removed in path]
-        shapley.update(dict(removals))
-        all_fails.update(removals[:1])
-        unique_fails.update(removals[-1:])
-    for path in diagram.paths_of_all_orders():
+def _numbered(orders: Iterable[Sequence[str]], names: list[str]) -> list[list[int]]:
+    distinct = list(dict.fromkeys(map(tuple, orders)))
+    if any(sorted(order) != sorted(names) for order in distinct):
+        raise ValueError(f"an order must name each of {names} once")
+    return [list(map(names.index, order)) for order in distinct]
+
+
+def _steps(
+    weights: Mapping[int, Weight], names: list[str], separator: str, orders: list[list[int]] | None
+) -> Iterator[tuple]:
+    """Tour the orders twice: for the filters' totals, and then for the rows that repeat them."""
+    diagram, bits = Diagram(weights, len(names)), [2**question for question in range(len(names))]
+    tour = diagram.paths_of_all_orders if orders is None else partial(diagram.paths_of, orders)
+    documents = Counter({mask: weight[0] for mask, weight in weights.items()})
+    all_fails = [sum(count for mask, count in documents.items() if mask & bit) for bit in bits]
+    shapley = Counter()
+    for path in tour():
+        shapley.update({question: removed[0] for question, _, removed in path})
+    for path in tour():
         order = separator.join(names[question] for question, _, _ in path)
         for step, (question, (kept, *_), (removed, *lost)) in enumerate(path, 1):
-            overlaps = all_fails[question] - removed, unique_fails[question]
+            overlaps = all_fails[question] - removed, documents[bits[question]]
             yield order, step, kept, removed, *overlaps, *lost, shapley[question]

@@ -1,5 +1,6 @@
 import math
 import random
+from collections import Counter
 from itertools import permutations
 
 import pytest
@@ -36,6 +37,39 @@ def test_equal_sub_diagrams_stay_shared_through_swaps():
         assert [len(level) for level in diagram.levels] == [1, 2, 2, 2, 2, 2]
 
 
+def test_a_diagram_of_many_filters_is_no_wider_than_its_masks_in_any_order():
+    chance = random.Random(0)
+    counts = {chance.getrandbits(40) & chance.getrandbits(40): n + 1 for n in range(50)}
+    diagram = Diagram({mask: [count] for mask, count in counts.items()}, 40)
+    orders = [chance.sample(range(40), 40) for _ in range(5)]
+    for order, path in zip(orders, diagram.paths_of(orders), strict=True):
+        assert path == applied_in_order(counts, order)
+        assert max(map(len, diagram.levels)) <= len(counts) + 1
+
+
+@pytest.mark.side_by_side
+def test_chosen_orders_of_seventy_filters_equal_filtering_one_by_one(spark):
+    numbers, chance = set(range(500)), random.Random(1)
+    failing = {str(d): {n for n in numbers if n % d == 0} for d in range(5, 75)}
+    orders = [chance.sample(list(failing), 70) for _ in range(3)]
+    steps, totals = [], Counter()
+    for order in orders:
+        left = numbers
+        for step, name in enumerate(order, 1):
+            removed, left = len(left & failing[name]), left - failing[name]
+            alone = failing[name].difference(*(failing[own] for own in order if own != name))
+            counts = len(left), removed, len(failing[name]) - removed, len(alone)
+            steps.append((name, ("s", " ".join(order), step, *counts)))
+            totals[name] += removed
+
+    docs = spark.range(500).withColumn("source", F.lit("s"))
+    failures = {name: F.expr(f"id % {name} = 0") for name in failing}
+    audit = audit_filters(docs, failures, separator=" ", orders=orders + orders[:1])
+    assert sorted(audit.collect()) == sorted((*row, totals[name]) for name, row in steps)
+    with pytest.raises(ValueError, match="once"):
+        audit_filters(docs, failures, orders=[orders[0][1:]])
+
+
 @pytest.mark.side_by_side
 def test_two_filters_by_hand_with_nulls_and_clashing_columns(spark):
     rows = [(None, True, True, True)] * 2 + [("", True, None, None), ("", False, False, True)]

@@ -51,8 +51,8 @@ def plain_manifest(records, arity=16):
     ]
 
 
-def records_of(**ids_by_source):
-    return [(n, source, "x", 1, "t") for source, ids in ids_by_source.items() for n in ids]
+def records_of(ids_by_source, text="t"):
+    return [(n, source, "x", 1, text) for source, ids in ids_by_source.items() for n in ids]
 
 
 def entries_of(manifest):
@@ -105,14 +105,15 @@ def test_records_added_at_any_place_give_the_manifest_of_all(spark):
         "tied": (range(8), [3], [7, 7]),
         "nameless": ([None] * 5, [1], [None]),
         "new": ([], range(5), [2]),
+        None: (range(9), [9], [10]),
     }
     first, *later = (
-        records_of(**{source: ids[step] for source, ids in steps.items()}) for step in range(3)
+        records_of({source: ids[step] for source, ids in steps.items()}, f"text {step}")
+        for step in range(3)
     )
     manifest = build_manifest(table(spark, first, SCHEMA), MANIFEST_FIELDS, arity=2, block_height=2)
     records = first
-    for number, added in enumerate(later):
-        added = [(*record[:-1], f"text {number}") for record in added]
+    for added in later:
         manifest, records = extend_manifest(manifest, table(spark, added, SCHEMA)), records + added
     assert entries_of(manifest) == Counter(plain_manifest(records, 2))
     sizes = manifest.sources.select("source", "records").collect()
@@ -121,7 +122,8 @@ def test_records_added_at_any_place_give_the_manifest_of_all(spark):
 
 @pytest.mark.side_by_side
 def test_the_root_after_an_append_needs_only_the_leaves_of_open_blocks(spark):
-    first, added = records_of(a=range(35), b=range(20)), records_of(a=range(35, 50), c=[1])
+    first = records_of({"a": range(35), "b": range(20)})
+    added = records_of({"a": range(35, 50), "c": [1]})
     manifest = build_manifest(table(spark, first, SCHEMA), MANIFEST_FIELDS, block_height=1)
     edge = replace(manifest, leaves=manifest.leaves.where("tree.source = 'a' AND place >= 32"))
     grown = extend_manifest(edge, table(spark, added, SCHEMA))
@@ -130,7 +132,7 @@ def test_the_root_after_an_append_needs_only_the_leaves_of_open_blocks(spark):
 
 @pytest.mark.side_by_side
 def test_adding_no_records_changes_nothing(spark):
-    records = records_of(a=range(5), b=[1])
+    records = records_of({"a": range(5), "b": [1]})
     manifest = build_manifest(table(spark, records, SCHEMA), MANIFEST_FIELDS)
     same = extend_manifest(manifest, table(spark, [], SCHEMA))
     assert entries_of(same) == Counter(plain_manifest(records))

@@ -49,19 +49,22 @@ def period_sums(
     metrics: Sequence[Metric],
     count_activity: bool = False,
     period: str = "weeks_back",
+    tasks: int | None = None,
 ) -> DataFrame:
     """Sum rows per series and ``period``, with a sorted sample for each bucket metric.
 
     ``count_activity`` adds ``activity``, the number of distinct pairs of bucket and status.
+    ``tasks`` fixes how many tasks gather the series' buckets, for a caller that multiplies them.
     """
-    measures = list(_MEASURES)
+    measures, by_series = list(_MEASURES), [tasks, *keys] if tasks else keys
     if count_activity:
-        by_status = status_buckets(rows, [*keys, period]).repartition(*keys)
+        by_status = status_buckets(rows, [*keys, period]).repartition(*by_series)
         rows = with_outcome(by_status).selectExpr("*", "1L AS activity")
         measures.append("activity")
     samples = {m.sample: sorted_sample(bucket_value(m)) for m in metrics if m.by_bucket}
     if samples:
-        rows = rows.groupBy(*keys, period, "bucket_start").agg(*sums(*measures)).repartition(*keys)
+        buckets = rows.groupBy(*keys, period, "bucket_start").agg(*sums(*measures))
+        rows = buckets.repartition(*by_series)
     return rows.groupBy(*keys, period).agg(*sums(*measures), *named(**samples))
 
 

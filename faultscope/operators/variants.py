@@ -1,5 +1,6 @@
 """The report under other days, cutoffs and parameters."""
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date, timedelta
@@ -18,9 +19,12 @@ from faultscope.operators.metrics import REPORTED_METRICS
 from faultscope.operators.prepare import compared_rows, latest_day, usable_rows, with_incident_day
 from faultscope.operators.profile import period_sums, pool_periods, profile_periods, series_profile
 from faultscope.operators.summary import instance_scores
-from faultscope.runtime import checkpoint, run_together
+from faultscope.runtime import checkpoint, run_together, task_count
 from faultscope.settings import DEFAULTS, SERIES_KEYS, Settings
 
+# About what a log row adds to a task for each incident day that compares it.
+_COMPARED_ROW_BYTES = 64
+
 
 def last_days(log: DataFrame, days: int) -> list[date]:
     """List the calendar dates that end on a log's latest day, newest first."""
@@ -47,14 +51,18 @@ def details_by_day(
     """Judge every series once for each ``incident_day``; later rows play no role in a day's flags.
 
     The log is summed once per series and day. Only those sums are then handed to the incident
-    days that compare them, two in any week, and that needs no further shuffle.
+    days that compare them, two in any week, and that needs no further shuffle. Spark would size
+    the tasks by the sums before they multiply, up to 18 times, so the rows are counted first.
     """
     keys, variant_keys = settings.series_keys, ["incident_day", *settings.series_keys]
-    needed = date_array({day for own in incident_days for day in compared_days(own)})
+    uses = Counter(day for own in set(incident_days) for day in compared_days(own))
+    needed = date_array(uses)
     rows = usable_rows(log).where(f"log_date BETWEEN array_min({needed}) AND array_max({needed})")
+    compared = sum(uses[day] * count for day, count in rows.groupBy("log_date").count().collect())
+    tasks = task_count(log.sparkSession, compared * _COMPARED_ROW_BYTES)
     offset = "datediff(incident_day, log_date)"
     days = (
-        period_sums(rows, keys, REPORTED_METRICS, period="log_date")
+        period_sums(rows, keys, REPORTED_METRICS, period="log_date", tasks=tasks)
         .withColumn("incident_day", F.explode(F.expr(date_array(set(incident_days)))))
         .where(is_compared(offset))
         .selectExpr("*", f"{offset} div 7 AS weeks_back")

@@ -1,5 +1,7 @@
 """Sessions, the cluster's shared folder, checkpoints and side-by-side Spark jobs."""
 
+import math
+import re
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -14,6 +16,7 @@ from faultscope.sinks.commits import Folder
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 _SPLIT_SKEW_SETTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+_TASK_SIZE_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 # None of these changes a result: every job also runs in a session built elsewhere.
 SESSION_DEFAULTS = {
@@ -40,6 +43,17 @@ def split_hot_keys(spark: SparkSession) -> None:
         spark.conf.set(_SPLIT_SKEW_SETTING, "true")
 
 
+def task_count(spark: SparkSession, size: int) -> int:
+    """Count the tasks that share ``size`` bytes so that none exceeds the session's advisory size.
+
+    Cores that would stay idle get a task too, as long as each has an eighth of that size.
+    """
+    setting = spark.conf.get(_TASK_SIZE_SETTING, "64m").lower()
+    number, unit = re.search(r"(\d+)([kmgtp]?)", setting).groups()
+    tasks = size / (int(number) * 1024 ** "bkmgtp".index(unit or "b"))
+    return max(math.ceil(tasks), min(int(8 * tasks), spark.sparkContext.defaultParallelism), 1)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach and that outlives any of them.
 

@@ -98,10 +98,11 @@ def reported_series(profile: DataFrame, settings: Settings, active_only: bool) -
 def judge(profile: DataFrame, settings: Settings, scope: Sequence[str] = ()) -> DataFrame:
     """Add significance, bands, deviations and flags to a profile that has its full depth.
 
-    ``scope`` columns keep apart analyses that share the table, such as two logs.
+    ``scope`` columns keep apart analyses that share the table, such as two logs. The bands come
+    first, so that a caller who needs only flags does not shuffle the profile behind them.
     """
-    profile = with_significance(profile, [*scope, *settings.parent_keys])
-    return with_flags(with_bands(profile, REPORTED_METRICS, settings.band_sigmas))
+    banded = with_bands(profile, REPORTED_METRICS, settings.band_sigmas)
+    return with_flags(with_significance(banded, [*scope, *settings.parent_keys]))
 
 
 def _whole_profile(log: DataFrame, settings: Settings, count_activity: bool) -> DataFrame:

@@ -64,15 +64,21 @@ def with_flags(banded: DataFrame) -> DataFrame:
     )
 
 
-def flag_reasons(detail: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give one row per flagged series and metric that fired, with the band edge it crossed."""
-    candidates = ", ".join(
-        f"""struct({rule} AS fired, '{name}' AS metric,
-            if({name}_delta_pct < 0, 'down', 'up') AS direction,
-            {name}_history AS history, {name}_target AS target,
+def flag_reasons(detail: DataFrame, keys: Sequence[str], figures: bool = True) -> DataFrame:
+    """Give one row per flagged series and metric that fired, with the band edge it crossed.
+
+    Without ``figures`` a row has only the metric and its direction. Spark cannot prune the others
+    afterwards, and would carry all five bands through the shuffles that come before.
+    """
+
+    def candidate(name: str, rule: str) -> str:
+        reason = f"""{rule} AS fired, '{name}' AS metric,
+            if({name}_delta_pct < 0, 'down', 'up') AS direction"""
+        values = f"""{name}_history AS history, {name}_target AS target,
             if({name}_delta_pct < 0, {name}_min, {name}_max) AS band_edge,
-            {name}_delta_pct AS delta_pct)"""
-        for name, rule in ADJUSTED_RULES.items()
-    )
+            {name}_delta_pct AS delta_pct"""
+        return f"struct({reason}, {values})" if figures else f"struct({reason})"
+
+    candidates = ", ".join(candidate(name, rule) for name, rule in ADJUSTED_RULES.items())
     reasons = detail.where("total_in_stat").selectExpr(*keys, f"inline(array({candidates}))")
     return reasons.where("fired").drop("fired")

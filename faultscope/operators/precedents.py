@@ -22,7 +22,7 @@ def similar_incidents(details: DataFrame, today: date, top: int = 5) -> DataFram
     the symptoms that they share, so each past count is paired once per datacenter at most. Days
     whose target overlaps today's are no precedent.
     """
-    reasons = flag_reasons(details, [*_PROFILE, "request_type"])
+    reasons = flag_reasons(details, [*_PROFILE, "request_type"], figures=False)
     counts = checkpoint(reasons.groupBy(*_PROFILE, *_SYMPTOM).agg(*sums(series="1D")))
     counts = with_group_value(counts, _PROFILE, "squares", "sum(series * series)")
     past = counts.where(f"incident_day <= DATE '{today}' - {PERIOD_DAYS}").selectExpr(

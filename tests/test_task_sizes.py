@@ -1,5 +1,6 @@
 """A larger log makes more tasks, not larger ones, and shuffles carry only what is needed."""
 
+import re
 from unittest.mock import patch
 
 import pytest
@@ -21,6 +22,18 @@ def small_tasks(spark):
     return session
 
 
+@pytest.fixture
+def shuffles(capsys):
+    """List the columns that each shuffle of a plan carries, from the scan onwards."""
+
+    def carried(rows):
+        rows.explain("formatted")
+        inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+        return [re.findall(r"(\w+)#", columns) for columns in inputs]
+
+    return carried
+
+
 def log_rows(days, instances):
     return [log_row(back, instance=f"i{n}") for back in range(days) for n in range(instances)]
 
@@ -46,3 +59,10 @@ def test_precedents_do_not_depend_on_the_size_of_tasks(small_tasks, data_dirs):
     small_tasks.conf.set(TASK_SIZE, "256k")
     found = impact.similar_incidents(small_tasks, data_dirs["odd"])
     assert_matches_sql(found, impact.SIMILAR_INCIDENTS_SQL, data_dirs["odd"])
+
+
+def test_daily_scores_do_not_shuffle_the_profile_behind_the_bands(small_tasks, shuffles):
+    scores = variants.scores_by_day(frame(small_tasks, log_rows(9, 2)), [day(0), day(1)])
+    carried = {column for columns in shuffles(scores) for column in columns}
+    assert "total_delta_pct" in carried
+    assert not [column for column in carried if column.endswith(("_sigma", "_history"))]

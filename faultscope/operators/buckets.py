@@ -11,6 +11,8 @@ from faultscope.operators.prepare import stacked_rows
 from faultscope.sources.tables import LOG_MEASURES
 
 BUCKET_KEYS = ("bucket_start", "dc", "instance", "request_type", "status", "log_date")
+# The keys in the order of storage, which keeps a series' day together so that it compresses well.
+BUCKET_ORDER = ("log_date", "instance", "dc", "request_type", "status", "bucket_start")
 BUCKET_SCHEMA = (
     "bucket_start timestamp_ntz, dc string, instance string, request_type string, status int,"
     " log_date date, request_count bigint, time_sum double, size_sum double"

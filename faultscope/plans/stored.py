@@ -83,7 +83,9 @@ BUCKET_TABLE_AUDIT_SQL = f"""
 def delivery_table(spark: SparkSession, path: str) -> StoredTable:
     """Open a bucket table of one log that is divided by day and fed one delivery at a time."""
     schema = f"{buckets.BUCKET_SCHEMA}, load_dates array<date>, last_loaded_at timestamp_ntz"
-    return StoredTable(spark, path, schema, ["log_date"], buckets.add_deliveries)
+    return StoredTable(
+        spark, path, schema, ["log_date"], buckets.add_deliveries, keys=buckets.BUCKET_ORDER
+    )
 
 
 def merge_deliveries(table: StoredTable, log: LogFiles | DataFrame, recent: int = 3) -> None:

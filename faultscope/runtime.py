@@ -4,8 +4,9 @@ import math
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from itertools import compress
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -17,6 +18,16 @@ from faultscope.sinks.commits import Folder
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 _SPLIT_SKEW_SETTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 _TASK_SIZE_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_TASK_SETTINGS = (
+    "spark.sql.shuffle.partitions",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+)
+
+# A shuffle into more tasks than this buffers each input split, so only the session may ask for it.
+_UNBUFFERED_TASKS = 200
+
+# About what a row of a log's keys and sums adds to a task.
+_ROW_BYTES = 100
 
 # None of these changes a result: every job also runs in a session built elsewhere.
 SESSION_DEFAULTS = {
@@ -54,6 +65,20 @@ def task_count(spark: SparkSession, size: int) -> int:
     return max(math.ceil(tasks), min(int(8 * tasks), spark.sparkContext.defaultParallelism), 1)
 
 
+def in_key_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal rows to evenly filled tasks by ranges of ``keys``, ready to be grouped by them.
+
+    Grouping alone would first hold every key of a whole input split in one task. ``rows`` are
+    counted and sampled before they are shuffled, so they should be a plain scan.
+    """
+    spark, varies = rows.sparkSession, (f"min(hash({key})) < max(hash({key}))" for key in keys)
+    count, *varying = rows.selectExpr("count(*)", *varies).first()
+    allowed = max(_UNBUFFERED_TASKS, *(int(spark.conf.get(name, "1")) for name in _TASK_SETTINGS))
+    tasks = min(task_count(spark, count * _ROW_BYTES), allowed)
+    # Spark drops a constant from a grouping but not from a range, and would then shuffle again.
+    return rows.repartitionByRange(tasks, *(list(compress(keys, varying)) or keys))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach and that outlives any of them.
 

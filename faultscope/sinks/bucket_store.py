@@ -22,7 +22,6 @@ SMALL_DAY_BYTES = 2**20
 MAX_DAY_FOLDERS = 3
 
 _SCHEMA = f"log_name string, {buckets.BUCKET_SCHEMA}, source_rows bigint"
-_ORDER = ("instance",)
 
 
 class BucketStore:
@@ -30,7 +29,12 @@ class BucketStore:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = StoredTable(
-            spark, path, _SCHEMA, ["log_name", "log_date"], buckets.add_buckets, sort_by=_ORDER
+            spark,
+            path,
+            _SCHEMA,
+            ["log_name", "log_date"],
+            buckets.add_buckets,
+            keys=buckets.BUCKET_ORDER,
         )
 
     def rebuild(self, logs: Mapping[str, LogFiles | DataFrame]) -> None:
@@ -97,6 +101,7 @@ class AgeingBucketStore:
             ["log_name", "grain", "log_date"],
             partial(buckets.add_buckets, also_by=["grain"]),
             kept_versions,
+            keys=buckets.BUCKET_ORDER,
         )
 
     def add(

@@ -9,7 +9,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultscope.runtime import run_together
+from faultscope.runtime import in_key_ranges, run_together
 from faultscope.sinks.commits import Commit, Folder
 
 # Appends may spread a partition over this many folders before the smaller ones are merged.
@@ -40,6 +40,8 @@ class StoredTable:
 
     With ``fold``, which reduces partial results to one row per key, appending is an upsert that
     writes only the new rows: they are folded into the old when read and when compacted.
+    A table with nearly as many keys as rows also names the ``keys`` that ``fold`` groups by. Its
+    rows are shuffled before they are folded, and the task that folds a range of keys writes it.
 
     A folder expires ``kept_versions`` commits after it was superseded. It is then removed if this
     object wrote it. What earlier runs wrote is never removed; :func:`expired_folders` lists it.
@@ -54,6 +56,7 @@ class StoredTable:
         fold: Callable[[DataFrame], DataFrame] | None = None,
         kept_versions: int = KEPT_VERSIONS,
         sort_by: Sequence[str] = (),
+        keys: Sequence[str] = (),
     ) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
@@ -62,6 +65,7 @@ class StoredTable:
         self._partition_by = list(partition_by)
         self._sort_by = list(sort_by)
         self._fold = fold
+        self._keys = list(dict.fromkeys([*partition_by, *sort_by, *keys])) if keys else []
         self._kept_versions = kept_versions
         self._superseded: deque[list[str]] = deque()
 
@@ -114,7 +118,10 @@ class StoredTable:
         if not (spread and folded and self._fold):
             return only(self._scan(layout))
         whole = {name: writes for name, writes in layout.items() if name not in spread}
-        return only(self._scan(whole)).unionByName(self._folded(only(self._scan(spread))))
+        parts = only(self._scan(spread))
+        if self._keys:
+            parts = parts.repartition(*self._keys)
+        return only(self._scan(whole)).unionByName(self._folded(parts))
 
     def append(
         self, rows: DataFrame, batch: Batch | None = None, notes: Mapping[str, Any] | None = None
@@ -192,6 +199,18 @@ class StoredTable:
     def _folded(self, rows: DataFrame) -> DataFrame:
         return (self._fold(rows) if self._fold else rows).selectExpr(*self._empty.columns)
 
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        """Fold rows, and bring those of each file together in its order."""
+        if self._keys:
+            return self._folded(in_key_ranges(rows, self._keys)).sortWithinPartitions(*self._keys)
+        rows = self._folded(rows)
+        if self._partition_by:
+            # Rebalancing gives a small partition one file and splits a large one over tasks.
+            rows = rows.hint("rebalance", *self._partition_by)
+        if self._sort_by:
+            rows = rows.sortWithinPartitions(*self._partition_by, *self._sort_by)
+        return rows
+
     def _write(
         self,
         current: Commit,
@@ -203,12 +222,7 @@ class StoredTable:
         """Commit ``rows`` in place of the ``replaced`` folders."""
         if batch and _applied(current, batch):
             return
-        rows = self._folded(rows)
-        if self._partition_by:
-            # Rebalancing gives a small partition one file and splits a large one over tasks.
-            rows = rows.hint("rebalance", *self._partition_by)
-        if self._sort_by:
-            rows = rows.sortWithinPartitions(*self._partition_by, *self._sort_by)
+        rows = self._laid_out(rows)
         write = self._folder.new_subfolder(f"write=v{current.number + 1}")
         save = partial(rows.write.partitionBy(self._partition_by).parquet, f"{self.path}/{write}")
         if callable(notes):

@@ -1,13 +1,17 @@
 """A larger log makes more tasks, not larger ones, and shuffles carry only what is needed."""
 
 import re
+from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from faultscope.operators import variants
 from faultscope.plans import impact
 from faultscope.runtime import checkpoint, task_count
+from faultscope.sinks.bucket_store import AgeingBucketStore, BucketStore
 from tests.support import assert_matches_sql, day, frame, log_row
 
 TASK_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -34,6 +38,14 @@ def shuffles(capsys):
     return carried
 
 
+@pytest.fixture
+def written():
+    """Record the rows of every Parquet write."""
+    tables, write = [], DataFrameWriter.parquet
+    with patch.object(DataFrameWriter, "parquet", lambda w, p: tables.append(w._df) or write(w, p)):
+        yield tables
+
+
 def log_rows(days, instances):
     return [log_row(back, instance=f"i{n}") for back in range(days) for n in range(instances)]
 
@@ -66,3 +78,27 @@ def test_daily_scores_do_not_shuffle_the_profile_behind_the_bands(small_tasks, s
     carried = {column for columns in shuffles(scores) for column in columns}
     assert "total_delta_pct" in carried
     assert not [column for column in carried if column.endswith(("_sigma", "_history"))]
+
+
+def test_buckets_are_shuffled_once_and_summed_only_then(small_tasks, folder, shuffles, written):
+    store = AgeingBucketStore(small_tasks, folder, small_day_bytes=0)
+    for _ in range(2):
+        store.add({"simple": frame(small_tasks, log_rows(2, 3))}, notes={})
+    for rows in (*written, store.table.read()):
+        (carried,) = shuffles(rows)
+        assert "request_count" in carried
+    assert [row.source_rows for row in store.table.read().collect()] == [2] * 6
+
+
+def test_a_large_day_is_folded_in_several_tasks_without_splitting_a_key(small_tasks, folder):
+    rows = [log_row(70, minute=at, instance=f"i{n}") for at in (0, 600) for n in range(2000)]
+    store = AgeingBucketStore(small_tasks, folder)
+    store.add({"simple": frame(small_tasks, [*rows, log_row(0)])}, notes={})
+    folded = store.table.read().where("grain = 'day'")
+    assert [row.source_rows for row in folded.collect()] == [2] * 2000
+    assert max(pq.read_metadata(file).num_rows for file in Path(folder).rglob("*.parquet")) < 330
+
+
+def test_the_buckets_of_a_single_log_are_shuffled_once(small_tasks, folder, shuffles, written):
+    BucketStore(small_tasks, folder).catch_up({"pfe": frame(small_tasks, log_rows(2, 500))})
+    assert [len(shuffles(rows)) for rows in written] == [1]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from faultscope.functions.arithmetic import named, sums
 from faultscope.operators.combine import stack
 from faultscope.operators.prepare import stacked_rows
+from faultscope.runtime import in_key_ranges
 from faultscope.sources.tables import LOG_MEASURES
 
 BUCKET_KEYS = ("bucket_start", "dc", "instance", "request_type", "status", "log_date")
@@ -24,8 +25,9 @@ _SUM_TOLERANCE = 1e-9
 
 def single_row_buckets(logs: Mapping[str, DataFrame]) -> DataFrame:
     """Shape each usable log row as a bucket of its own, ready for :func:`add_buckets`."""
-    rows = stacked_rows(logs)
-    return rows.selectExpr("log_name", *BUCKET_KEYS, *LOG_MEASURES, "1L AS source_rows")
+    # What neighbouring rows mostly share stands together, so a shuffle compresses it as one piece.
+    shared = ("log_name", "log_date", "1L AS source_rows", "status", "bucket_start")
+    return stacked_rows(logs).selectExpr(*shared, "dc", "instance", "request_type", *LOG_MEASURES)
 
 
 def add_buckets(buckets: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
@@ -64,8 +66,11 @@ def compare_buckets(stored: DataFrame, logs: Mapping[str, DataFrame]) -> DataFra
 
     The ``finding`` is 'missing' for a day that only the log has, 'not_in_log' for one that only
     the table has, 'differs' if any of its buckets does in any sum, and otherwise 'ok'.
+
+    The two sides meet in ranges of the stored order, and get sums of their own only after that.
     """
-    sides = stack({"stored": stored, "log": single_row_buckets(logs)}, "side")
+    keys = ["log_name", *BUCKET_ORDER]
+    sides = in_key_ranges(stack({"log": single_row_buckets(logs), "stored": stored}, "side"), keys)
     both = {
         f"{side}_{measure}": f"if(side = '{side}', {measure}, 0)"
         for side in ("stored", "log")
@@ -76,7 +81,7 @@ def compare_buckets(stored: DataFrame, logs: Mapping[str, DataFrame]) -> DataFra
         f"abs(stored_{amount} - log_{amount}) <= {_SUM_TOLERANCE} * greatest(abs(log_{amount}), 1)"
         for amount in ("time_sum", "size_sum")
     )
-    compared = sides.groupBy("log_name", *BUCKET_KEYS).agg(*sums(**both))
+    compared = sides.groupBy(*keys).agg(*sums(**both))
     days = compared.groupBy("log_name", "log_date").agg(
         *sums(log_rows="log_source_rows", stored_rows="stored_source_rows"),
         *sums(log_requests="log_request_count", stored_requests="stored_request_count"),

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from faultscope.operators import variants
+from faultscope.operators import buckets, variants
 from faultscope.plans import impact
 from faultscope.runtime import checkpoint, task_count
 from faultscope.sinks.bucket_store import AgeingBucketStore, BucketStore
@@ -102,3 +102,13 @@ def test_a_large_day_is_folded_in_several_tasks_without_splitting_a_key(small_ta
 def test_the_buckets_of_a_single_log_are_shuffled_once(small_tasks, folder, shuffles, written):
     BucketStore(small_tasks, folder).catch_up({"pfe": frame(small_tasks, log_rows(2, 500))})
     assert [len(shuffles(rows)) for rows in written] == [1]
+
+
+def test_an_audit_shuffles_each_measure_once_and_finds_one_changed_bucket(small_tasks, shuffles):
+    rows = log_rows(1, 1000)
+    kept, log = (frame(small_tasks, [*rows, log_row(0, size=size)]) for size in (1, 2))
+    found = buckets.compare_buckets(buckets.single_row_buckets({"pfe": kept}), {"pfe": log})
+    measures = set(shuffles(found)[0]) - {"side", "log_name", *buckets.BUCKET_KEYS}
+    assert measures == {"request_count", "time_sum", "size_sum", "source_rows"}
+    (only,) = found.collect()
+    assert (only.buckets, only.differing_buckets, only.finding) == (1001, 1, "differs")

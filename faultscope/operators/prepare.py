@@ -111,9 +111,20 @@ def compared_rows(
     return rows.where(compared).selectExpr("*", f"{weeks_back} AS weeks_back")
 
 
+def spread_by_bucket(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle the status and measures of log rows by ``keys`` and bucket, ready to be summed.
+
+    A log has nearly as many buckets as rows. Summing before the shuffle would save little of it,
+    and have one task hold all the buckets of an input split.
+    """
+    bucket = [*keys, "bucket_start"]
+    return rows.select(*bucket, "status", *LOG_MEASURES).repartition(*bucket)
+
+
 def status_buckets(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sum the measures per ``keys``, bucket and status."""
-    return rows.groupBy(*keys, "bucket_start", "status").agg(*sums(*LOG_MEASURES))
+    groups = spread_by_bucket(rows, keys).groupBy(*keys, "bucket_start", "status")
+    return groups.agg(*sums(*LOG_MEASURES))
 
 
 def traffic(rows: DataFrame, *keys: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Reduce the compared rows to one row per series: its usual level, spread and target value.
 
-Log rows are shuffled once, by series *and bucket* after a map-side sum, so a series that holds
+Log rows are shuffled once, by series *and bucket*, and then summed, so a series that holds
 much of the log spreads over the cluster. That leaves it at most 9 x 576 buckets, which is what
 makes exact percentiles safe. One more shuffle, by series, serves every later grouping.
 """
@@ -22,6 +22,7 @@ from faultscope.operators.prepare import (
     IS_ERROR,
     IS_HISTORY,
     IS_TARGET,
+    spread_by_bucket,
     status_buckets,
     with_outcome,
 )
@@ -63,6 +64,8 @@ def period_sums(
         measures.append("activity")
     samples = {m.sample: sorted_sample(bucket_value(m)) for m in metrics if m.by_bucket}
     if samples:
+        if not count_activity:
+            rows = with_outcome(spread_by_bucket(rows, [*keys, period]))
         buckets = rows.groupBy(*keys, period, "bucket_start").agg(*sums(*measures))
         rows = buckets.repartition(*by_series)
     return rows.groupBy(*keys, period).agg(*sums(*measures), *named(**samples))

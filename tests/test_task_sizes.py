@@ -112,3 +112,10 @@ def test_an_audit_shuffles_each_measure_once_and_finds_one_changed_bucket(small_
     assert measures == {"request_count", "time_sum", "size_sum", "source_rows"}
     (only,) = found.collect()
     assert (only.buckets, only.differing_buckets, only.finding) == (1001, 1, "differs")
+
+
+def test_restated_scores_sum_no_buckets_before_the_first_shuffle(small_tasks, shuffles):
+    with patch.object(variants, "checkpoint", wraps=checkpoint) as saved:
+        variants.restated_scores(frame(small_tasks, log_rows(9, 2)))
+    by_bucket, _ = shuffles(saved.call_args.args[0].select("*"))
+    assert by_bucket[-5:] == ["bucket_start", "status", "request_count", "time_sum", "size_sum"]

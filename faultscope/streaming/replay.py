@@ -1,13 +1,14 @@
 """Feed stored tables to a streaming job, to fill its tables or to try it on past data."""
 
 from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultscope.functions.clock import minute_number
 from faultscope.operators.combine import stack
-from faultscope.runtime import unique_name
+from faultscope.runtime import materialize, run_together, unique_name
 from faultscope.sinks.commits import Folder
 from faultscope.streaming.job import StreamJob
 
@@ -48,18 +49,32 @@ def replay(
 
 
 def _stage(rows: DataFrame, folder: Folder, batches: int) -> None:
-    """Write every row, unchanged, into the folder of the delivery that will bring it."""
-    if "loaded_at" in rows.columns:
-        minute = minute_number("loaded_at")
-        first, last = rows.selectExpr(f"nvl(min({minute}), 0)", f"nvl(max({minute}), 0)").first()
-        delivery = f"({minute} - ({first})) * {batches} div {last - first + 1}"
-    else:
-        delivery = f"int(rand(0) * {batches})"
-    staged = unique_name("staged")
-    observed = Observation()
-    numbered = rows.observe(observed, _checksum(rows)).selectExpr("*", f"{delivery} AS delivery")
-    numbered.write.partitionBy("delivery", "stream").parquet(f"{folder.path}/{staged}")
-    folder.commit(folder.last_commit(), {"staged": staged} | observed.get)
+    """Write every row, unchanged, into the folder of the delivery that will bring it.
+
+    Each folder has a write of its own, since a partitioned one sorts a task's whole input.
+    """
+    numbered, staged = _with_delivery(rows, batches), unique_name("staged")
+    parts = numbered.groupBy("delivery", "stream").agg(_checksum(rows)).collect()
+
+    def write(delivery: int, stream: str) -> None:
+        own = numbered.where(f"delivery = {delivery} AND stream = '{stream}'")
+        path = f"{folder.path}/{staged}/delivery={delivery}/stream={stream}"
+        own.drop("delivery", "stream").write.parquet(path)
+
+    if parts:
+        run_together(rows.sparkSession, *(partial(write, p.delivery, p.stream) for p in parts))
+    checksum = str(sum(int(part.checksum) for part in parts)) if parts else None
+    folder.commit(folder.last_commit(), {"staged": staged, "checksum": checksum})
+
+
+def _with_delivery(rows: DataFrame, batches: int) -> DataFrame:
+    """Number each row's ``delivery``. A random one is stored, so that every reading sees it."""
+    if "loaded_at" not in rows.columns:
+        return materialize(rows.selectExpr("*", f"int(rand(0) * {batches}) AS delivery"))[0]
+    minute = minute_number("loaded_at")
+    first, last = rows.selectExpr(f"nvl(min({minute}), 0)", f"nvl(max({minute}), 0)").first()
+    delivery = f"({minute} - ({first})) * {batches} div {last - first + 1}"
+    return rows.selectExpr("*", f"{delivery} AS delivery")
 
 
 def _checksum(rows: DataFrame) -> Column:

@@ -2,7 +2,7 @@
 
 import re
 from pathlib import Path
-from unittest.mock import patch
+from unittest.mock import Mock, patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +12,8 @@ from faultscope.operators import buckets, variants
 from faultscope.plans import impact
 from faultscope.runtime import checkpoint, task_count
 from faultscope.sinks.bucket_store import AgeingBucketStore, BucketStore
-from tests.support import assert_matches_sql, day, frame, log_row
+from faultscope.streaming.replay import replay
+from tests.support import assert_matches_sql, assert_rows, day, frame, log_row
 
 TASK_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
@@ -119,3 +120,12 @@ def test_restated_scores_sum_no_buckets_before_the_first_shuffle(small_tasks, sh
         variants.restated_scores(frame(small_tasks, log_rows(9, 2)))
     by_bucket, _ = shuffles(saved.call_args.args[0].select("*"))
     assert by_bucket[-5:] == ["bucket_start", "status", "request_count", "time_sum", "size_sum"]
+
+
+@pytest.mark.parametrize("dropped", [(), ("loaded_at",)])
+def test_a_replay_delivers_every_row_once_without_a_sorting_write(spark, folder, dropped):
+    log = frame(spark, 2 * log_rows(9, 5)).drop(*dropped)
+    with patch.object(DataFrameWriter, "partitionBy", side_effect=AssertionError("this sorts")):
+        replay(Mock(spark=spark, folder=folder), log)
+    deliveries = [spark.read.parquet(f"{folder}/replay/inbox/{n}/stream=0") for n in range(3)]
+    assert_rows([row for delivery in deliveries for row in delivery.collect()], log)

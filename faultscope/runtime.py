@@ -16,6 +16,7 @@ from faultscope.functions.arithmetic import named
 from faultscope.sinks.commits import Folder
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
+_BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 _SPLIT_SKEW_SETTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 _TASK_SIZE_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 _TASK_SETTINGS = (
@@ -59,12 +60,16 @@ def task_count(spark: SparkSession, size: int) -> int:
 
     Cores that would stay idle get a task too, as long as each has an eighth of that size.
     """
-    setting = spark.conf.get(_TASK_SIZE_SETTING, "64m").lower()
-    number, unit = re.search(r"(\d+)([kmgtp]?)", setting).groups()
-    tasks = size / (int(number) * 1024 ** "bkmgtp".index(unit or "b"))
+    tasks = size / _bytes(spark.conf.get(_TASK_SIZE_SETTING, "64m"))
     return max(math.ceil(tasks), min(int(8 * tasks), spark.sparkContext.defaultParallelism), 1)
 
 
+def broadcast_if_small(rows: DataFrame, size: int) -> DataFrame:
+    """Have joins broadcast ``rows`` if the session allows that for their measured ``size``."""
+    is_small = size <= _bytes(rows.sparkSession.conf.get(_BROADCAST_SETTING))
+    return rows.hint("broadcast") if is_small else rows
+
+
 def in_key_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Deal rows to evenly filled tasks by ranges of ``keys``, ready to be grouped by them.
 
@@ -156,6 +161,11 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     return [future.result() for future in futures]
 
 
+def _bytes(setting: str) -> int:
+    number, unit = re.search(r"(-?\d+)([kmgtp]?)", setting.lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
 def _store(
     rows: DataFrame, path: str, aggregates: dict[str, str]
 ) -> tuple[DataFrame, dict[str, Any]]:

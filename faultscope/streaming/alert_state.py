@@ -126,10 +126,11 @@ class AlertStateJob(StreamJob):
 
     def _walk_again(self, rewinds: BatchKeys, since: str, batch: Batch) -> None:
         days = [None, *(partition_value(day) for day in self.buckets.partitions() if day >= since)]
+        with_rewind = rewinds.on("instance", how="inner")
 
         def redone(table: StoredTable, day: str) -> DataFrame:
             own = table.read(set(map(table.partition, days)), only=rewinds.on("instance"))
-            return own.join(rewinds.rows, "instance").where(f"coalesce({day} >= rewind_to, true)")
+            return with_rewind(own).where(f"coalesce({day} >= rewind_to, true)")
 
         marks = redone(self.marks, "next_day")
         seeds = marks.where("date(bucket_start) < rewind_to")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from faultscope.functions.arithmetic import sums
-from faultscope.runtime import checkpoint_with
+from faultscope.runtime import broadcast_if_small, checkpoint_with
 from faultscope.sinks.table import Batch, StoredTable
 
 
@@ -20,18 +20,25 @@ class BatchKeys:
 
     def __init__(self, keys: DataFrame, **aggregates: str) -> None:
         bounds = {"first": "min(instance)", "last": "max(instance)"}
-        self.rows, self.totals = checkpoint_with(keys, **bounds, **aggregates)
+        texts = ", ".join(name for name, kind in keys.dtypes if kind == "string")
+        size = f"nvl(sum(octet_length(concat_ws('', {texts})) + {8 * len(keys.columns)}), 0)"
+        self.rows, self.totals = checkpoint_with(keys, **bounds, bytes=size, **aggregates)
 
     def __bool__(self) -> bool:
         return self.totals["first"] is not None
 
-    def on(self, *columns: str, where: str = "true") -> Callable[[DataFrame], DataFrame]:
+    def on(
+        self, *columns: str, where: str = "true", how: str = "semi"
+    ) -> Callable[[DataFrame], DataFrame]:
         """Make a step that keeps the rows which agree in ``columns`` with a key ``where`` holds.
 
         Tables are sorted by instance, so a batch of few instances skips most of their pages.
+        The keys go by their measured size: Spark takes them to be about as large as their batch,
+        and would shuffle and sort every table that meets them. An 'inner' join adds their columns.
         """
         is_near = F.col("instance").between(self.totals["first"], self.totals["last"])
-        return lambda rows: rows.where(is_near).join(self.rows.where(where), list(columns), "semi")
+        keys = broadcast_if_small(self.rows.where(where), self.totals["bytes"])
+        return lambda rows: rows.where(is_near).join(keys, list(columns), how)
 
 
 class RevisedTable(StoredTable):

@@ -12,6 +12,8 @@ from faultscope.operators import buckets, variants
 from faultscope.plans import impact
 from faultscope.runtime import checkpoint, task_count
 from faultscope.sinks.bucket_store import AgeingBucketStore, BucketStore
+from faultscope.sinks.table import Batch
+from faultscope.streaming import alert_state
 from faultscope.streaming.replay import replay
 from tests.support import assert_matches_sql, assert_rows, day, frame, log_row
 
@@ -129,3 +131,23 @@ def test_a_replay_delivers_every_row_once_without_a_sorting_write(spark, folder,
         replay(Mock(spark=spark, folder=folder), log)
     deliveries = [spark.read.parquet(f"{folder}/replay/inbox/{n}/stream=0") for n in range(3)]
     assert_rows([row for delivery in deliveries for row in delivery.collect()], log)
+
+
+@pytest.mark.parametrize(
+    ("limit", "instances", "is_sorted"), [("1k", 5, False), ("1k", 100, True), ("-1", 5, True)]
+)
+def test_an_alert_walk_broadcasts_its_instances_by_their_own_size(
+    small_tasks, folder, capsys, limit, instances, is_sorted
+):
+    small_tasks.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    rows = [
+        log_row(0, minute=5 * (n // instances), instance=f"i{n % instances}", status=500)
+        for n in range(1000)
+    ]
+    job = alert_state.AlertStateJob(small_tasks, folder)
+    with patch.object(alert_state, "checkpoint", wraps=checkpoint) as saved:
+        job.apply(job.prepare(frame(small_tasks, rows)), Batch("stream"))
+    saved.call_args.args[0].select("*").explain()
+    assert ("SortMergeJoin" in capsys.readouterr().out) == is_sorted
+    alerts = [(row.closed_at, row.errors) for row in job.result().collect()]
+    assert alerts == [(None, 10 * (1000 // instances - 1))] * instances
